@@ -1,0 +1,55 @@
+"""Wire formats of a topic."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from postsieve.functions import documents
+
+
+@dataclass(frozen=True)
+class Codec:
+    """Turns a message (a variant) into bytes and back; ``decode`` gives null for bad bytes."""
+
+    encode: Callable[[Column], Column]
+    decode: Callable[[Column], Column]
+
+
+JSON = Codec(
+    encode=lambda message: F.to_json(message).cast("binary"),
+    decode=lambda value: documents.parse(F.try_validate_utf8(value.cast("string"))),
+)
+
+_CSV_CELL = r'\G("(?:[^"]++|"")*+"|),'
+
+
+def csv(names: Sequence[str]) -> Codec:
+    """The named string fields as one comma-separated record in UTF-8.
+
+    Every string is quoted and null is an empty cell. ``from_csv`` cannot be used to read this,
+    as it takes a quoted empty string for null too.
+    """
+
+    def encode(message: Column) -> Column:
+        cells = [_quoted(documents.string(message, name)) for name in names]
+        return F.array_join(F.array(*cells), ",", null_replacement="").cast("binary")
+
+    def decode(value: Column) -> Column:
+        record = F.try_validate_utf8(value.cast("string"))
+        cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_CELL), 1)
+        is_whole = (F.size(cells) == len(names)) & (F.array_join(cells, ",") == record)
+        values = {name: _unquoted(F.get(cells, place)) for place, name in enumerate(names)}
+        return documents.only_if(is_whole, documents.object_from(values))
+
+    return Codec(encode, decode)
+
+
+def _quoted(value: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell != "", F.replace(inner, F.lit('""'), F.lit('"')))
