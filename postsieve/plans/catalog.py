@@ -14,11 +14,12 @@ from postsieve.plans import (
     moderation,
     operations,
     scoring,
+    steps,
 )
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingestion, moderation, messaging, scoring, abuse, operations, live, learning)
+MODULES = (ingestion, moderation, messaging, scoring, abuse, operations, live, learning, steps)
 
 PLANS: dict[str, Plan] = {
     name: member

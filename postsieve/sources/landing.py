@@ -1,5 +1,6 @@
 """Files that land from outside: search results as JSON lines, and word lists as plain text."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
-from postsieve.operators.frames import with_pinned
+from postsieve.operators import forum
+from postsieve.operators.frames import union_all, with_pinned
+from postsieve.sources.tables import Sink
 
 UNREADABLE_LINE = schemas.struct(file=schemas.STRING, line=schemas.STRING)
 
@@ -39,6 +42,16 @@ def read_json_lines(
     )
 
 
+def scan_pages(spark: SparkSession, folders: Mapping[str, str], unreadable: Sink) -> DataFrame:
+    """The forum records in a folder of JSON lines for each kind; bad lines are set aside."""
+    landed = {
+        kind: read_json_lines(spark, folder, forum.PAGE_SCHEMAS[kind])
+        for kind, folder in folders.items()
+    }
+    unreadable.append(union_all(files.unreadable for files in landed.values()))
+    return forum.records({kind: files.rows for kind, files in landed.items()})
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` of one hand-kept text file, such as the abbreviation list."""
     content = F.regexp_replace("value", r"\n\z", "")

@@ -17,8 +17,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that comes
     millions of times does not swamp one task. The clock is fixed per batch, also on a retry.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.groupBy(stream.columns).agg((F.min(batch_time) == F.max(batch_time)).alias("_new"))
+    timed = stream.withColumn("_batch", F.current_timestamp())
+    seen = timed.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
     return seen.where("_new").drop("_new")
 
 
