@@ -1,0 +1,143 @@
+"""The command line: ``python -m postsieve <command>``, or the same through ``spark-submit``.
+
+A topic is a folder or ``kafka://host:port``. A table is a folder or a ``jdbc:`` URL. Input whose
+name ends in ``.parquet`` is read as Parquet; other landed input is JSON lines, and other word
+lists are plain text.
+"""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from postsieve import commands
+from postsieve.jobs.train import TRAINERS
+from postsieve.operators import forum
+from postsieve.operators.tweets import TweetSearch
+from postsieve.plans.catalog import PLANS
+from postsieve.session import build_session
+
+Options = Callable[[argparse.ArgumentParser], object]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("postsieve").setLevel(logging.INFO)
+    options.command(commands.Setup(build_session(dict(options.conf)), options))
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    plain = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser(prog="postsieve", description=__doc__, formatter_class=plain)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *groups: Options, epilog: str | None = None) -> None:
+        name, about = run.__name__.replace("_", "-"), inspect.getdoc(run)
+        sub = subparsers.add_parser(name, help=about, description=about, epilog=epilog, formatter_class=plain)
+        sub.set_defaults(command=run)
+        for add in (*groups, _connections):
+            add(sub)
+
+    source = _option("--source", "the topic to read", required=True)
+    target = _option("--target", "the topic to publish to", required=True)
+    table = _option("--table", "the post table", required=True)
+    model = _option("--model", "the saved model", required=True)
+    output = _option("--output", "the folder of the table to write", required=True)
+    dead_letters = _option("--dead-letters", "the folder for unusable input", required=True)
+    service = (source, dead_letters, _streaming, _reader_group)
+
+    command(commands.ingest, _landed, target, dead_letters)
+    command(commands.ingest_unique_tweets, _tweets, target, _streaming)
+    command(commands.preprocess, *service, target, _word_lists)
+    command(commands.classify, *service, target, model)
+    command(commands.store, *service, table)
+    command(commands.moderate, *service, table, _word_lists, model)
+    command(commands.moderate_sources, _landed, table, dead_letters, _word_lists, model)
+    command(commands.replay, source, target, _load_run)
+    command(commands.train, _word_lists, model, _training)
+    command(commands.rescore, table, output, _word_lists, model)
+    command(commands.backfill, source, table, _word_lists, model)
+    command(commands.publish_verdicts, table, output, _option("--day", "only this day, yyyy-MM-dd"))
+    command(commands.rebuild_topic, table, target)
+    listing = (f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items())
+    command(commands.run, _plan, epilog="\n".join(["plans:", *listing]))
+    return parser
+
+
+def _option(flag: str, about: str, **settings) -> Options:
+    return lambda parser: parser.add_argument(flag, help=about, **settings)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a whole number above 0, not {text!r}")
+    return int(text)
+
+
+def _connections(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("connections")
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    group.add_argument("--conf", help="a Spark setting", **pairs)
+    group.add_argument("--kafka-option", help="an option of the Kafka connector", **pairs)
+    password = f"the password is read from ${commands.PASSWORD_VARIABLE}"
+    group.add_argument("--jdbc-option", help=f"a JDBC option; {password}", **pairs)
+    group.add_argument("--jdbc-table", default="posts", help="the table's name in the database")
+
+
+def _streaming(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="the folder for the stream's progress")
+    parser.add_argument("--follow", action="store_true", help="keep running when all is read")
+    parser.add_argument("--poll-seconds", type=float, help="the time between looks for new input")
+
+
+def _reader_group(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--offsets", help="an offset table to start from and to commit to")
+    parser.add_argument("--group", help="the reader group in it; by default the command's name")
+
+
+def _word_lists(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--abbreviations", required=True, help="lines of token,expansion")
+    parser.add_argument("--stop-words", required=True, help="one word per line")
+    parser.add_argument("--strip-retweet-marker", action="store_true", help="remove RT first")
+
+
+def _tweets(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--tweets", required=required, help="landed tweets")
+    parser.add_argument("--language", default=TweetSearch.language, help="the wanted language tag")
+    parser.add_argument("--look-back-seconds", type=_positive, default=TweetSearch.look_back_seconds)
+
+
+def _landed(parser: argparse.ArgumentParser) -> None:
+    _tweets(parser, required=False)
+    parser.add_argument("--submissions", help="landed pages of submissions")
+    parser.add_argument("--comments", help="landed pages of comments")
+    parser.add_argument("--cursors", help="the cursor table, needed for either kind of page")
+    parser.add_argument("--community", default=forum.COMMUNITY, help="the wanted subreddit")
+    parser.add_argument("--page-size", type=_positive, help="take one page, not all that is unread")
+
+
+def _load_run(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--copies", type=_positive, default=1, help="copies of each post")
+    parser.add_argument("--run-name", help="the tag of the copies; JSON null if unset")
+
+
+def _training(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--labelled", required=True, help="the Parquet table of labelled posts")
+    parser.add_argument("--set-aside", help="the folder for rows without text or label")
+    parser.add_argument("--family", choices=[*TRAINERS, commands.TUNED], default="linear")
+
+
+def _plan(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("plan", choices=PLANS, metavar="plan", help="one of the plans below")
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--output", help="a new folder for the result; else its start is shown")

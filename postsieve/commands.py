@@ -1,0 +1,227 @@
+"""What each command of the command line does."""
+
+import os
+from argparse import Namespace
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from postsieve import schemas
+from postsieve.functions import times
+from postsieve.jobs import ingest as ingest_jobs
+from postsieve.jobs import replay as replay_jobs
+from postsieve.jobs import train as train_jobs
+from postsieve.jobs import upkeep
+from postsieve.jobs.ingest import Feed, ForumFeed, TweetFeed
+from postsieve.models.classifiers import Classifier, load_classifier
+from postsieve.models.moderator import Moderator
+from postsieve.operators import forum
+from postsieve.operators.cleaning import Cleaner
+from postsieve.operators.frames import local_rows
+from postsieve.operators.tweets import TweetSearch
+from postsieve.operators.wordlists import log_rejected_lines
+from postsieve.plans.catalog import PLANS
+from postsieve.sources import landing
+from postsieve.sources.cursors import CursorStore
+from postsieve.sources.database import SqlTable
+from postsieve.sources.files import Location
+from postsieve.sources.tables import AppendTable, VersionedTable
+from postsieve.sources.topics import FolderTopic, KafkaTopic, Source, Topic
+from postsieve.streaming import services, tweets
+from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription
+from postsieve.streaming.runs import Run
+
+PASSWORD_VARIABLE = "POSTSIEVE_DB_PASSWORD"
+TUNED = "tuned-linear"
+
+_KAFKA = "kafka://"
+
+
+@dataclass(frozen=True)
+class Setup:
+    """Turns the parsed options into the library's sources, sinks and models."""
+
+    spark: SparkSession
+    options: Namespace
+
+    def topic(self, address: str, name: str) -> Topic:
+        if address.startswith(_KAFKA):
+            settings = dict(self.options.kafka_option)
+            return KafkaTopic(self.spark, address.removeprefix(_KAFKA), name, options=settings)
+        return FolderTopic(self.spark, address, name)
+
+    def table(self) -> AppendTable | SqlTable:
+        if not self.options.table.startswith("jdbc:"):
+            return AppendTable(self.spark, self.options.table, schemas.STORED_POST)
+        settings = dict(self.options.jdbc_option)
+        if PASSWORD_VARIABLE in os.environ:
+            settings["password"] = os.environ[PASSWORD_VARIABLE]
+        return SqlTable(self.spark, self.options.table, self.options.jdbc_table, settings)
+
+    def dead_letters(self, name: str = "records", schema: StructType = schemas.DEAD_LETTER) -> AppendTable:
+        return AppendTable(self.spark, f"{self.options.dead_letters}/{name}", schema)
+
+    def run(self, default_poll_seconds: float = Run.poll_seconds) -> Run:
+        poll = self.options.poll_seconds
+        return Run(self.options.checkpoint, self.options.follow, default_poll_seconds if poll is None else poll)
+
+    def consumer(self, topic_name: str) -> services.Consumer:
+        topic = self.topic(self.options.source, topic_name)
+        # The Kafka reader itself waits for enough records, so it is polled without a pause.
+        run = self.run(0) if isinstance(topic, KafkaTopic) else self.run()
+        return services.Consumer([self._subscribed(topic)], self.dead_letters().append, run)
+
+    def cleaner(self) -> Cleaner:
+        lines = self._parquet(self.options.abbreviations, schemas.ABBREVIATION_LINE)
+        words = self._parquet(self.options.stop_words, schemas.STOP_WORD)
+        lines = lines or landing.read_numbered_lines(self.spark, self.options.abbreviations)
+        words = words or landing.read_words(self.spark, self.options.stop_words)
+        log_rejected_lines(lines)
+        return Cleaner.load(lines, words, self.options.strip_retweet_marker)
+
+    def classifier(self) -> Classifier:
+        return load_classifier(self.spark, self.options.model)
+
+    def moderator(self) -> Moderator:
+        return Moderator(self.cleaner(), self.classifier())
+
+    def search(self) -> TweetSearch:
+        return TweetSearch(self.options.language, self.options.look_back_seconds)
+
+    def feeds(self) -> list[Feed]:
+        options = self.options
+        folders = {forum.SUBMISSION: options.submissions, forum.COMMENT: options.comments}
+        if not (options.tweets or any(folders.values())):
+            raise SystemExit("give at least one of --tweets, --submissions and --comments")
+        if any(folders.values()) and not options.cursors:
+            raise SystemExit("forum pages need --cursors")
+
+        feeds: list[Feed] = []
+        if options.tweets:
+            feeds.append(TweetFeed(self._landed(options.tweets, schemas.TWEET), self.search()))
+        pages = {kind: self._landed(path, forum.PAGE_SCHEMAS[kind]) for kind, path in folders.items() if path}
+        if pages:
+            cursors = CursorStore(self.spark, options.cursors)
+            feeds.append(ForumFeed.open(pages, cursors, options.community, options.page_size))
+        return feeds
+
+    def _subscribed(self, topic: Topic) -> Source:
+        if not self.options.offsets:
+            return topic
+        group = self.options.group or self.options.command.__name__
+        subscription = local_rows(self.spark, [(group, topic.name)], "group_id string, topic string")
+        offsets = OffsetStore(self.spark, self.options.offsets)
+        groups = ReaderGroups.resume(offsets, subscription, topic.read(), self.options.checkpoint)
+        return Subscription(groups, group, topic)
+
+    def _landed(self, path: str, schema: StructType) -> DataFrame:
+        if table := self._parquet(path, schema):
+            return table
+        files = landing.read_json_lines(self.spark, path, schema)
+        self.dead_letters("lines", landing.UNREADABLE_LINE).append(files.unreadable)
+        return files.rows
+
+    def _parquet(self, path: str, schema: StructType) -> DataFrame | None:
+        return Location(self.spark, path).read(schema, spread=True) if _is_parquet(path) else None
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def ingest(setup: Setup) -> None:
+    """Publish landed tweets, forum records or both to the raw topic."""
+    ingest_jobs.publish(setup.feeds(), setup.topic(setup.options.target, "raw"))
+
+
+def ingest_unique_tweets(setup: Setup) -> None:
+    """Publish tweets to the raw topic as they land, each only once."""
+    path, raw = setup.options.tweets, setup.topic(setup.options.target, "raw")
+    if _is_parquet(path):
+        landed = Location(setup.spark, path).stream(schemas.TWEET)
+    else:
+        landed = landing.read_json_lines(setup.spark, path, schemas.TWEET, streaming=True).rows
+    tweets.publish_unique(landed, raw, setup.run(), setup.search()).awaitTermination()
+
+
+def preprocess(setup: Setup) -> None:
+    """Clean the posts of the raw topic and publish them to the preprocessed topic."""
+    target = setup.topic(setup.options.target, "preprocessed")
+    services.preprocess(setup.consumer("raw"), setup.cleaner(), target).awaitTermination()
+
+
+def classify(setup: Setup) -> None:
+    """Judge the posts of the preprocessed topic and publish them to the result topic."""
+    target = setup.topic(setup.options.target, "result")
+    services.classify(setup.consumer("preprocessed"), setup.classifier(), target).awaitTermination()
+
+
+def store(setup: Setup) -> None:
+    """Append the posts of the result topic to the table."""
+    services.store(setup.consumer("result"), setup.table()).awaitTermination()
+
+
+def moderate(setup: Setup) -> None:
+    """Clean, judge and store the posts of the raw topic in one stream."""
+    services.moderate(setup.consumer("raw"), setup.moderator(), setup.table()).awaitTermination()
+
+
+def moderate_sources(setup: Setup) -> None:
+    """Take landed tweets and forum records to the table in one batch."""
+    ingest_jobs.moderate(setup.feeds(), setup.moderator(), setup.table(), setup.dead_letters())
+
+
+def replay(setup: Setup) -> None:
+    """Publish tagged copies of everything in a raw topic, to put the services under load."""
+    options = setup.options
+    source, target = setup.topic(options.source, "raw"), setup.topic(options.target, "raw")
+    replay_jobs.replay(source, target, options.copies, options.run_name)
+
+
+def train(setup: Setup) -> None:
+    """Train a model on labelled posts and save it in a new folder."""
+    spark, options = setup.spark, setup.options
+    labelled = Location(spark, options.labelled).read(schemas.LABELLED_POST, spread=True)
+    set_aside = options.set_aside and AppendTable(spark, options.set_aside, schemas.LABELLED_POST)
+    examples = train_jobs.prepare(labelled, setup.cleaner(), set_aside)
+    if options.family == TUNED:
+        train_jobs.tune(examples, options.model)
+    else:
+        train_jobs.train_and_test(examples, train_jobs.TRAINERS[options.family], options.model)
+
+
+def rescore(setup: Setup) -> None:
+    """Clean and judge the whole table again, and write the corrected table beside it."""
+    corrected = upkeep.rescored(setup.table().read(), setup.moderator())
+    VersionedTable(setup.spark, setup.options.output, schemas.STORED_POST).replace(corrected)
+
+
+def backfill(setup: Setup) -> None:
+    """Add the posts of the raw topic whose link never reached the table."""
+    raw, table = setup.topic(setup.options.source, "raw"), setup.table()
+    upkeep.backfill(raw.usable_posts(), table.read(), setup.moderator(), table)
+
+
+def publish_verdicts(setup: Setup) -> None:
+    """Write the table for analysts, replacing only the days that are published."""
+    rows = setup.table().read()
+    if setup.options.day:
+        rows = rows.where(times.is_on("injected_to_db_at", date.fromisoformat(setup.options.day)))
+    target = VersionedTable(setup.spark, setup.options.output, upkeep.VERDICT_ROW, "day")
+    target.replace(upkeep.verdict_rows(rows))
+
+
+def rebuild_topic(setup: Setup) -> None:
+    """Turn the rows of the table back into messages of a result topic."""
+    upkeep.rebuild_topic(setup.table().read(), setup.topic(setup.options.target, "result"))
+
+
+def run(setup: Setup) -> None:
+    """Run a ready-made job or report over a folder of tables."""
+    result = PLANS[setup.options.plan](setup.spark, setup.options.data)
+    if setup.options.output:
+        result.write.parquet(setup.options.output)
+    else:
+        result.show(truncate=60)

@@ -5,6 +5,7 @@ top level as a ``map<string, variant>``, the form in which objects are edited.
 """
 
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,12 +36,13 @@ def only_if(condition: Column, value: Column) -> Column:
 
 def member(document: Column | str, key: str) -> Column:
     """The value under a top-level key; null if the key is missing or this is no object."""
-    return F.try_variant_get(document, f"$['{key}']", "variant")
+    return F.try_variant_get(document, _path(key), "variant")
 
 
 def string(document: Column | str, key: str) -> Column:
     """The JSON string under a top-level key; values of other types are null, not coerced."""
-    return _member_of_type(document, key, "STRING")
+    # Any JSON value can be read as a string, but only a string can be read as bytes.
+    return F.try_variant_get(document, _path(key), "binary").cast("string")
 
 
 def strings(document: Column | str, *keys: str) -> list[Column]:
@@ -50,17 +52,13 @@ def strings(document: Column | str, *keys: str) -> list[Column]:
 
 def object_text(document: Column | str, key: str) -> Column:
     """The object under a top-level key as ``canonical_text``, in a column of the same name."""
-    return canonical_text(F.try_variant_get(document, f"$['{key}']", _FIELDS)).alias(key)
+    return canonical_text(F.try_variant_get(document, _path(key), _FIELDS)).alias(key)
 
 
 def boolean(document: Column | str, key: str) -> Column:
     """The JSON boolean under a top-level key; values of other types are null, not coerced."""
-    return _member_of_type(document, key, "BOOLEAN")
-
-
-def _member_of_type(document: Column | str, key: str, sql_type: str) -> Column:
-    has_type = F.schema_of_variant(member(document, key)) == sql_type
-    return F.when(has_type, F.try_variant_get(document, f"$['{key}']", sql_type))
+    is_boolean = F.schema_of_variant(member(document, key)) == "BOOLEAN"
+    return F.when(is_boolean, F.try_variant_get(document, _path(key), "boolean"))
 
 
 def is_object(value: Column | str) -> Column:
@@ -84,16 +82,15 @@ def fields(value: Column | str) -> Column:
 
 
 def fields_from(values: Mapping[str, Column]) -> Column:
-    """Fields made of ordinary columns, SQL null becoming JSON null."""
-    if not values:
-        return F.create_map().cast(_FIELDS)
-    return object_from(values).cast(_FIELDS)
+    """Fields made of scalar or variant columns, SQL null becoming JSON null."""
+    null = F.parse_json(F.lit("null"))
+    pairs = [(F.lit(key), F.coalesce(value.cast("variant"), null)) for key, value in values.items()]
+    return F.create_map(*chain.from_iterable(pairs)).cast(_FIELDS)
 
 
 def object_from(values: Mapping[str, Column]) -> Column:
     """An object made of ordinary columns, SQL null becoming JSON null."""
-    pairs = [part for key, value in values.items() for part in (F.lit(key), value)]
-    return F.to_variant_object(F.named_struct(*pairs))
+    return F.to_variant_object(F.struct([value.alias(key) for key, value in values.items()]))
 
 
 def without(base: Column, keys: Iterable[str]) -> Column:
@@ -117,3 +114,7 @@ def canonical_text(object_fields: Column) -> Column:
     marked = F.regexp_replace(text, r"[\ud7ff\ue000-\uffff]", "\ud7ff$0")
     sorted_again = F.regexp_replace(F.to_json(F.parse_json(marked)), r"\ud7ff(.)", "$1")
     return F.coalesce(only_if(~text.rlike(r"[\ue000-\uffff]"), text), sorted_again)
+
+
+def _path(key: str) -> str:
+    return f"$['{key}']"

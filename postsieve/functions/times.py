@@ -1,5 +1,7 @@
 """UTC times on the wire and in reports. No result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,13 @@ def day(time: Column | str) -> Column:
     return F.date_from_unix_date(day_number(time))
 
 
+def is_on(name: str, utc_day: date) -> Column:
+    """Whether the time in the named column falls on a day, as a range that reaches the scan."""
+    start = (utc_day - date(1970, 1, 1)).days * DAY
+    first, after = (F.timestamp_seconds(F.lit(second)) for second in (start, start + DAY))
+    return (F.col(name) >= first) & (F.col(name) < after)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in whole microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postsieve.models.moderator import Moderator
 from postsieve.operators import forum, paging, posts, records, tweets
-from postsieve.operators.frames import union_all
+from postsieve.operators.frames import local_rows, union_all
 from postsieve.operators.tweets import TweetSearch
 from postsieve.session import checkpointed
 from postsieve.sources.cursors import CursorStore
@@ -35,9 +35,13 @@ class TweetFeed:
 
 @dataclass(frozen=True)
 class ForumFeed:
-    """The forum ``records`` that one run takes on, and the cursors it ``started_from``."""
+    """The forum ``records`` that one run takes on, and the cursors it ``started_from``.
+
+    ``seconds`` holds the same records without their content, and is far cheaper to read.
+    """
 
     records: DataFrame
+    seconds: DataFrame
     cursors: CursorStore
     started_from: dict[str, int]
 
@@ -53,15 +57,15 @@ class ForumFeed:
         _log_failed_pages(pages)
         started_from = cursors.values()
         unread = forum.unread(pages, started_from, community)
-        if page_size is not None:
-            unread = paging.oldest_page(unread, list(pages), page_size)
-        return cls(unread, cursors, started_from)
+        seconds = forum.unread(forum.without_content(pages), started_from, community)
+        is_taken = F.lit(True) if page_size is None else paging.on_oldest_page(seconds, page_size)
+        return cls(unread.where(is_taken), seconds.where(is_taken), cursors, started_from)
 
     def posts(self) -> DataFrame:
         return forum.to_posts(self.records)
 
     def mark_ingested(self) -> None:
-        self.cursors.advance(self.records)
+        self.cursors.advance(self.seconds)
 
 
 Feed = TweetFeed | ForumFeed
@@ -102,8 +106,8 @@ def recover_cursors(
     Returns ``kind, old_cursor, new_records, last_created_utc`` for every kind.
     """
     before = cursors.read().withColumnRenamed("last_created_utc", "old")
-    unread = forum.unread(pages, cursors.values(), community).select("kind", "created_utc")
-    kinds = before.sparkSession.range(1).select(F.explode(F.lit(list(pages))).alias("kind"))
+    unread = forum.unread(forum.without_content(pages), cursors.values(), community)
+    kinds = local_rows(before.sparkSession, [(kind,) for kind in pages], "kind string")
     old_cursor = F.coalesce(F.max("old"), F.lit(0))
     moves = checkpointed(
         union_all([before, unread, kinds])

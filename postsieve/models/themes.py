@@ -1,54 +1,70 @@
-"""Recurring themes in flagged posts, found by latent Dirichlet allocation."""
+"""Recurring themes in flagged posts, found by clustering their TF-IDF vectors."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.functions import times
-from postsieve.models.vocabulary import COUNTS, Vocabulary, fit_vocabulary, slots
+from postsieve.functions import text, times
+from postsieve.models.vocabulary import Vocabulary, fit_vocabulary, slots
+from postsieve.operators.frames import top_per_group, union_all
 from postsieve.session import stashed
 
-THEME_ROW = "theme int, leading_words string, day date, posts long, share double"
-
 # A word in fewer texts than this, or in more than this share of them, says nothing about a theme.
 _MIN_TEXTS = 3
-_MAX_SHARE = 0.3
+_MAX_SHARE = 0.08
 
 
 def flagged_themes(
-    live: DataFrame, themes: int = 8, leading: int = 10, max_terms: int = 20_000, passes: int = 30
+    live: DataFrame, themes: int = 12, leading: int = 10, max_share: float = _MAX_SHARE
 ) -> DataFrame:
-    """Per theme and day of posting: its flagged ``posts`` and their ``share`` of the day's.
+    """Per ``theme`` and day of posting: its flagged ``posts`` and their ``share`` of the day's.
 
-    The model is fitted on distinct texts, so that one pasted message cannot become a theme. Each
-    post goes to its strongest theme; posts without a telling word have the theme null.
+    Each text counts once in the clustering, so that one pasted message cannot become a theme.
+    Posts without a telling word have the theme null, and those without a time the day null.
     """
-    flagged = live.where(F.col("flagged") & F.isnotnull("preprocessed_text"))
-    by_day = flagged.groupBy("preprocessed_text", times.day("created_at").alias("day")).count()
     texts = stashed(
-        by_day.groupBy("preprocessed_text").agg(F.collect_list(F.struct("day", "count")).alias("days"))
+        live.where(F.col("flagged") & F.isnotnull("preprocessed_text"))
+        .groupBy("preprocessed_text", times.day("created_at").alias("day"))
+        .agg(F.count("*").alias("posts"))
+        .groupBy("preprocessed_text")
+        .agg(F.collect_list(F.struct("day", "posts")).alias("days"))
+        .sortWithinPartitions("preprocessed_text")
     )
-    telling = fit_vocabulary(texts).where(F.col("doc_count").between(_MIN_TEXTS, _MAX_SHARE * texts.count()))
-    vocabulary = Vocabulary.load(telling.orderBy(F.desc("doc_count"), "term").limit(max_terms))
-    counted = vocabulary.with_vectors(texts, "preprocessed_text")
-    model = LDA(
-        featuresCol=COUNTS, k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1e-3, learningDecay=0.1,
-        docConcentration=[0.1], optimizeDocConcentration=False, seed=0
-    ).fit(counted)
-    mix = vector_to_array("topicDistribution")
-    theme = F.when(F.size(slots(COUNTS)) > 0, F.array_position(mix, F.array_max(mix)).cast("int"))
+    text_count = texts.count()
+    is_telling = F.col("doc_count").between(_MIN_TEXTS, max(_MIN_TEXTS, max_share * text_count))
+    terms = stashed(fit_vocabulary(texts).where(is_telling))
+    themed = stashed(_with_theme(Vocabulary.load(terms).with_features(texts), themes))
+
     volumes = (
-        model.transform(counted)
-        .select(theme.alias("theme"), F.inline("days"))
+        themed.select("theme", F.inline("days"))
         .groupBy("theme", "day")
-        .agg(F.sum("count").alias("posts"))
+        .agg(F.sum("posts").alias("posts"))
     )
-    words = (
-        model.describeTopics(leading)
-        .select((F.col("topic") + 1).alias("theme"), F.posexplode("termIndices").alias("at", "slot"))
-        .join(vocabulary.slot_names(), "slot")
-        .groupBy("theme")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "term")))["term"], " ").alias("leading_words"))
+    share = F.col("posts") / F.sum("posts").over(Window.partitionBy("day"))
+    return volumes.join(_leading_words(themed, terms, text_count, leading), "theme", "left").select(
+        "theme", "leading_words", "day", "posts", share.alias("share")
     )
-    return volumes.join(words, "theme", "left")
+
+
+def _with_theme(featured: DataFrame, themes: int) -> DataFrame:
+    """Spherical k-means: texts are close if their vectors point the same way."""
+    featured = stashed(featured)
+    has_words = F.size(slots("features")) > 0
+    worded, wordless = featured.where(has_words), featured.where(~has_words)
+    if worded.isEmpty():
+        return wordless.withColumn("theme", F.lit(None).cast("int")).drop("features")
+    clusters = KMeans(k=themes, distanceMeasure="cosine", maxIter=30, seed=0).fit(worded)
+    numbered = clusters.transform(worded).withColumn("theme", F.col("prediction") + 1)
+    return union_all([numbered, wordless]).drop("features", "prediction")
+
+
+def _leading_words(themed: DataFrame, terms: DataFrame, text_count: int, count: int) -> DataFrame:
+    """The words that are both common in a theme and more common there than elsewhere."""
+    sizes = themed.groupBy("theme").agg(F.count("*").alias("size"))
+    term = F.explode(F.array_distinct(text.terms("preprocessed_text"))).alias("term")
+    held = themed.select("theme", term).groupBy("theme", "term").count()
+    inside, overall = F.col("count") / F.col("size"), F.col("doc_count") / text_count
+    order = [(inside * F.log(inside / overall)).desc(), "term"]
+    best = top_per_group(held.join(terms, "term").join(sizes, "theme"), ["theme"], order, count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("leading_words"))

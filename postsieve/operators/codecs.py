@@ -3,22 +3,26 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions import documents
+from postsieve.operators import posts
 
 
 @dataclass(frozen=True)
 class Codec:
-    """Turns a message (a variant) into bytes and back; ``decode`` gives null for bad bytes."""
+    """``encode`` gives the bytes of each post in a post frame.
 
-    encode: Callable[[Column], Column]
+    ``decode`` turns such bytes into a message, a variant, or into null if it cannot read them.
+    """
+
+    encode: Callable[[DataFrame], Column]
     decode: Callable[[Column], Column]
 
 
 JSON = Codec(
-    encode=lambda message: F.to_json(message).cast("binary"),
+    encode=lambda post_frame: posts.as_json(post_frame).cast("binary"),
     decode=lambda value: documents.parse(F.try_validate_utf8(value.cast("string"))),
 )
 
@@ -32,8 +36,8 @@ def csv(names: Sequence[str]) -> Codec:
     as it takes a quoted empty string for null too.
     """
 
-    def encode(message: Column) -> Column:
-        cells = [_quoted(documents.string(message, name)) for name in names]
+    def encode(post_frame: DataFrame) -> Column:
+        cells = [_quoted(posts.string_field(post_frame, name)) for name in names]
         return F.array_join(F.array(*cells), ",", null_replacement="").cast("binary")
 
     def decode(value: Column) -> Column:

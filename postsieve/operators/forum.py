@@ -43,7 +43,7 @@ def records(pages: Pages) -> DataFrame:
 
 
 def _unnest(kind: str, pages: DataFrame) -> DataFrame:
-    own_fields = PAGE_SCHEMAS[kind]["data"].dataType.elementType.names
+    own_fields = pages.schema["data"].dataType.elementType.names
     fields = [
         f"record.{name}" if name in own_fields else F.lit(None).cast("string").alias(name)
         for name in RECORD_FIELDS
@@ -57,6 +57,12 @@ def _unnest(kind: str, pages: DataFrame) -> DataFrame:
     )
 
 
+def without_content(pages: Pages) -> Pages:
+    """The pages with only what cursors need of each record, so that no text is even read."""
+    slim = F.arrays_zip(*[F.col(f"data.{name}").alias(name) for name in ("created_utc", "subreddit")])
+    return {kind: frame.withColumn("data", slim) for kind, frame in pages.items()}
+
+
 def in_community(forum_records: DataFrame, community: str = COMMUNITY) -> DataFrame:
     """The records of one subreddit, spelled exactly so."""
     return forum_records.where(F.col("subreddit") == community)

@@ -1,14 +1,17 @@
 """Connected components and PageRank over DataFrames of edges ``source, target``."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.frames import cached, union_all
 from postsieve.session import checkpointed, stashed
 
-# A node's outgoing edges are cut into lists of about this length, which different tasks serve.
-_EDGES_PER_SHARD = 10_000
-_STEPS_PER_CYCLE = 10
+# A node's outgoing edges are cut into shards of about this size, which different tasks serve.
+_EDGES_PER_SHARD = 100_000
+_CHANGES = [f"change_{step}" for step in range(13)]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,74 +70,73 @@ def page_rank(
     cycle of power steps their results are mixed into a better start for the next (reduced rank
     extrapolation). Cycles go on until the summed error of all ranks is below ``tolerance``.
     """
-    shards = stashed(_shards(nodes, edges, damping, edges_per_shard))
-    ranks = shards.where(F.isnull("targets")).select("node", "shards", F.lit(1.0).alias("x0"))
-    steps = [f"x{step}" for step in range(1, _STEPS_PER_CYCLE + 1)]
-    previous_change = float("inf")
-    while True:
-        for name in steps:
-            ranks = _with_power_step(ranks, shards, name)
-        ranks = stashed(ranks)
-        total, change, products = _progress(ranks, ["x0", *steps])
-        if change * damping / (1 - damping) <= tolerance * total:
-            return ranks.select("node", (F.col(steps[-1]) / total).alias("rank"))
-        if change > damping * previous_change:
-            # Mixing has stopped helping. Plain steps always converge.
-            start = F.col(steps[-1])
-        else:
-            start = sum(F.col(name) * share for name, share in zip(steps, _best_mix(products)))
-        previous_change = min(change, previous_change)
-        ranks = ranks.select("node", "shards", start.alias("x0"))
-
-
-def _shards(nodes: DataFrame, edges: DataFrame, damping: float, edges_per_shard: int) -> DataFrame:
-    """Each node's ``targets`` in bounded lists numbered from 1, and a shard 0 that has none."""
-    degrees = checkpointed(
-        edges.groupBy("source").agg(
-            F.ceil(F.count("*") / edges_per_shard).alias("shards"),
-            (damping / F.count("*")).alias("share"),
-        )
-    )
-    shard = F.pmod(F.xxhash64("target"), "shards") + 1
-    outgoing = (
-        edges.join(degrees, "source")
-        .groupBy(F.col("source").alias("node"), shard.alias("shard"), "share")
-        .agg(F.collect_list("target").alias("targets"))
-    )
-    own = nodes.join(degrees.withColumnRenamed("source", "node"), "node", "left").select(
-        "node", F.lit(0).alias("shard"), F.coalesce("shards", F.lit(0)).alias("shards")
-    )
-    return own.unionByName(outgoing, allowMissingColumns=True)
-
-
-def _with_power_step(ranks: DataFrame, shards: DataFrame, name: str) -> DataFrame:
-    """Add the next iterate. Shard 0 carries a node's columns to itself, so one pass is enough."""
-    carried = ranks.columns[1:]
-    is_own = F.col("shard") == 0
-    return (
-        ranks.withColumn("shard", F.explode(F.sequence(F.lit(0), "shards")))
-        .join(shards.drop("shards"), ["node", "shard"])
-        .withColumn("node", F.explode(F.coalesce("targets", F.array("node"))))
-        .groupBy("node")
-        .agg(
-            *[F.max(F.when(is_own, F.col(column))).alias(column) for column in carried],
-            F.sum(F.when(is_own, 1.0).otherwise(F.col(carried[-1]) * F.col("share"))).alias(name),
+    ranks, sharded = _sharded(nodes, edges, damping, edges_per_shard)
+    # Partitioned once and kept, the edges stay where they are and only ranks are shuffled.
+    with cached(sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
+        # ``change`` is what the next power step would add to ``rank``.
+        ranks = ranks.withColumns({"rank": F.lit(0.0), "change": F.lit(1.0)})
+        while True:
+            cycle = _run_cycle(ranks, links)
+            # The last plain step competes with the mix, so no cycle is worse than power iteration.
+            plain = np.eye(len(_CHANGES))[-1]
+            candidates = [_mixed(cycle, plain), _mixed(cycle, _best_mix(cycle))]
+            change, total, best = min((*_sums(each), at) for at, each in enumerate(candidates))
+            ranks = candidates[best]
+            if change / (1 - damping) <= tolerance * total:
+                return ranks.select("node", (F.col("rank") / total).alias("rank"))
+
+
+def _sharded(
+    nodes: DataFrame, edges: DataFrame, damping: float, edges_per_shard: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each node's number of ``shards``, and each edge's ``shard`` and ``share`` of its source."""
+    out = edges.groupBy(F.col("source").alias("node")).count()
+    degree = F.coalesce("count", F.lit(1))
+    sized = stashed(
+        nodes.join(out, "node", "left").select(
+            "node", F.ceil(degree / edges_per_shard).alias("shards"), (damping / degree).alias("share")
         )
     )
+    targets = sized.select("node", "shards").toDF("target", "target_shards")
+    links = edges.withColumnRenamed("source", "node").join(sized, "node").join(targets, "target")
+    shard = F.pmod(F.xxhash64("target"), "shards").alias("shard")
+    return sized.drop("share"), stashed(links.select("node", shard, "share", *targets.columns))
+
+
+def _run_cycle(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``rank`` beside the changes that successive power steps make to it."""
+    changes = [ranks]
+    while len(changes) < len(_CHANGES):
+        flows = changes[-1].withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        inflow = flows.join(links, ["node", "shard"]).groupBy("target", "target_shards")
+        changes.append(checkpointed(inflow.agg(F.expr("sum(change * share)")).toDF("node", "shards", "change")))
+    named = union_all(step.withColumnRenamed("change", name) for step, name in zip(changes, _CHANGES))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("rank", *_CHANGES)]
+    return stashed(named.groupBy("node", "shards").agg(*sums))
+
+
+def _best_mix(cycle: DataFrame) -> np.ndarray:
+    """The weights that sum to 1 and make the weighted sum of the cycle's changes shortest."""
+    pairs = combinations_with_replacement(_CHANGES, 2)
+    sums = cycle.selectExpr([f"coalesce(sum({left} * {right}), 0)" for left, right in pairs]).first()
+    products = np.zeros((len(_CHANGES), len(_CHANGES)))
+    products[np.triu_indices_from(products)] = sums
+    lengths = np.sqrt(np.diag(products)).clip(min=1e-100)
+    cosines = (products + np.triu(products, 1).T) / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-14 * np.eye(len(lengths)), 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _mixed(cycle: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The weighted mean of the ranks before each step, and the change that is due to it."""
 
+    def weighted(factors: np.ndarray) -> str:
+        return " + ".join(f"{name} * {factor:.17e}" for name, factor in zip(_CHANGES, factors))
 
-def _progress(ranks: DataFrame, iterates: list[str]) -> tuple[float, float, np.ndarray]:
-    """The last iterate's sum, the size of the last change and the dot products of all changes."""
-    changes = [f"({after} - {before})" for before, after in zip(iterates, iterates[1:])]
-    products = [f"{left} * {right}" for left in changes for right in changes]
-    terms = [iterates[-1], f"abs{changes[-1]}", *products]
-    total, change, *sums = ranks.selectExpr([f"coalesce(sum({term}), 0)" for term in terms]).first()
-    return total, change, np.reshape(sums, (len(changes), len(changes)))
+    rank, change = f"rank + {weighted(1 - np.cumsum(weights))}", weighted(weights)
+    return cycle.selectExpr("node", "shards", f"{rank} AS rank", f"{change} AS change")
 
 
-def _best_mix(products: np.ndarray) -> list[float]:
-    """The weights that sum to 1 and make the weighted sum of the changes shortest."""
-    lengths = np.sqrt(np.diag(products))
-    cosines = products / np.outer(lengths, lengths)
-    weights = np.linalg.solve(cosines + 1e-13 * np.eye(len(lengths)), 1 / lengths) / lengths
-    return (weights / weights.sum()).tolist()
+def _sums(ranks: DataFrame) -> tuple[float, float]:
+    """The summed size of the changes still due, and the sum of the ranks."""
+    return ranks.selectExpr("coalesce(sum(abs(change)), 0)", "coalesce(sum(rank), 0)").first()

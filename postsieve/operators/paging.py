@@ -6,20 +6,20 @@ and then all others of the same second.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.forum import PAGE_SIZE, by_kind
+from postsieve.operators.forum import KINDS, PAGE_SIZE, by_kind
 from postsieve.session import checkpointed
 
 # Pages are cut in blocks of about three days, which bounds the distinct seconds of one task.
 _BLOCK_SECONDS = 1 << 18
 
 
-def oldest_page(unread: DataFrame, kinds: list[str], page_size: int = PAGE_SIZE) -> DataFrame:
-    """The first page of each of ``kinds``."""
-    last_second = {kind: _last_second(unread, kind, page_size) for kind in kinds}
-    return unread.where(F.col("created_utc") <= by_kind(last_second))
+def on_oldest_page(unread: DataFrame, page_size: int = PAGE_SIZE) -> Column:
+    """A test that holds for those of the ``unread`` records that are on their kind's first page."""
+    last_second = {kind: _last_second(unread, kind, page_size) for kind in KINDS}
+    return F.col("created_utc") <= by_kind(last_second)
 
 
 def _last_second(unread: DataFrame, kind: str, page_size: int) -> int | None:

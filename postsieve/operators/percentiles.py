@@ -1,7 +1,7 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` keeps every distinct value of a group in the memory of one task. Here the
-values are counted and ranked in blocks, and only the few at the wanted ranks meet.
+Spark's ``percentile`` keeps every distinct value of a group in the memory of one task. Here a first
+pass counts the values in blocks, and a second looks only inside the blocks that hold a wanted rank.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.operators.frames import join_groups
-from postsieve.session import checkpointed
+from postsieve.session import stashed
 
-# Blocks widen with the value. A group has at most a few hundred thousand of them, and a block
-# of day-long waits in microseconds holds at most a few million distinct values.
-_BLOCKS_PER_DOUBLING = 8_192
+# A block spans 0.07% of its values, so a group has a few ten thousand blocks however large it is.
+_BLOCKS_PER_DOUBLING = 1_024
 
 
 def exact_percentiles(
@@ -25,17 +24,20 @@ def exact_percentiles(
     ``value`` is a column of whole numbers without nulls, and results are divided by ``unit``.
     The share q interpolates linearly at position q(n-1) of the n sorted values.
     """
-    counts = checkpointed(
-        rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("copies"))
-    )
-    magnitude = F.floor(F.log2(F.abs("value") + 1) * _BLOCKS_PER_DOUBLING)
-    counts = counts.withColumn("block", magnitude * F.sign("value").cast("long"))
+    magnitude = F.floor(F.log2(F.abs(value) + 1) * _BLOCKS_PER_DOUBLING)
+    block = (magnitude * F.sign(value).cast("long")).alias("block")
+    values = rows.select(*keys, block, F.col(value).alias("value"))
     positions = {name: (F.col("count") - 1) * share for name, share in shares.items()}
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
+    wanted = stashed(_ranked_blocks(values, keys).where(F.exists(F.array(*ranks), _covers)))
 
-    wanted = _ranked_blocks(counts, keys).where(F.exists(F.array(*ranks), _covers)).drop("copies")
+    counts = (
+        join_groups(values, wanted, [*keys, "block"])
+        .groupBy(*keys, "block", "first_rank", "count", "mean", "value")
+        .agg(F.count("*").alias("copies"))
+    )
     in_block = Window.partitionBy(*keys, "block").orderBy("value")
-    ranked = join_groups(counts, wanted, [*keys, "block"]).withColumn(
+    ranked = counts.withColumn(
         "first_rank", F.col("first_rank") + F.sum("copies").over(in_block) - F.col("copies")
     )
     return ranked.groupBy(*keys).agg(
@@ -45,11 +47,10 @@ def exact_percentiles(
     )
 
 
-def _ranked_blocks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _ranked_blocks(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each block's size and first rank, beside the count and mean of its whole group."""
-    blocks = counts.groupBy(*keys, "block").agg(
-        F.sum("copies").alias("copies"),
-        F.sum(F.col("value").cast("double") * F.col("copies")).alias("total"),
+    blocks = values.groupBy(*keys, "block").agg(
+        F.count("*").alias("copies"), F.sum(F.col("value").cast("double")).alias("total")
     )
     group = Window.partitionBy(*keys)
     count = F.sum("copies").over(group)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from postsieve import schemas
 from postsieve.functions import documents, times
@@ -79,14 +79,12 @@ def tag_run(posts: DataFrame, run_name: str | None) -> DataFrame:
     return posts.withColumn("extras", F.to_variant_object(tagged))
 
 
-def as_message(posts: DataFrame) -> Column:
-    """Each post as one JSON object, null fields included."""
-    updates = _updates(posts)
-    if "message" not in posts.columns:
-        return documents.object_from(updates)
-    if not updates:
-        return F.col("message")
-    return F.to_variant_object(_fields_except(posts, ()))
+def as_json(posts: DataFrame) -> Column:
+    """Each post as the text of one JSON object, null fields included."""
+    if "message" in posts.columns:
+        return F.to_json(_fields_except(posts, ()))
+    fields = F.struct([f"`{field.name}`" for field in _updates(posts)])
+    return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
 def fold_extras(posts: DataFrame, columns: Sequence[str]) -> Column:
@@ -118,12 +116,17 @@ def _arrived(posts: DataFrame) -> Column | str:
     return "message" if "message" in posts.columns else F.parse_json(F.lit("{}"))
 
 
-def _updates(posts: DataFrame, skip: Sequence[str] = ()) -> dict[str, Column]:
-    names = [name for name in posts.columns if name not in (*ENVELOPE, *skip)]
-    return {name: F.col(f"`{name}`") for name in names}
+def _updates(posts: DataFrame, skip: Sequence[str] = ()) -> list[StructField]:
+    return [field for field in posts.schema if field.name not in (*ENVELOPE, *skip)]
 
 
 def _fields_except(posts: DataFrame, names: Sequence[str]) -> Column:
-    updates = _updates(posts, skip=names)
+    updates = {field.name: _json_value(field) for field in _updates(posts, skip=names)}
     untouched = documents.without(documents.fields(_arrived(posts)), [*names, *updates])
     return F.map_concat(untouched, documents.fields_from(updates))
+
+
+def _json_value(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+    return F.to_variant_object(value) if is_nested else value

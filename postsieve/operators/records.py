@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.functions import documents
-from postsieve.functions.codecs import JSON, Codec
+from postsieve.operators.codecs import JSON, Codec
 from postsieve.operators import posts
 from postsieve.operators.frames import with_pinned
 
@@ -61,7 +61,7 @@ def check(
         F.when(~is_received(), "transport")
         .when(value_bytes() == 0, "empty")
         .when(F.isnull("message"), F.when(is_text, "bad_json").otherwise("bad_utf8"))
-        .when(~documents.is_object("message"), "not_object")
+        .when(~_is_object(), "not_object")
         .when(lacks_text, "no_text")
         .when(~extras_fit, "bad_extras")
     )
@@ -84,7 +84,7 @@ def decode(records: DataFrame, codec: Codec = JSON) -> DataFrame:
     A payload that is not one object is marked ``corrupt`` and has nulls throughout.
     """
     messages = with_message(records, codec).select(*posts.POSITION, "message")
-    readable = documents.is_object("message")
+    readable = _is_object()
     rest = documents.without(documents.fields("message"), [*_DECODED.names, "extras"])
     return messages.select(
         *posts.POSITION,
@@ -111,7 +111,7 @@ def encode(post_frame: DataFrame, codec: Codec = JSON) -> DataFrame:
     headers = F.create_map(*origin).cast("map<string,string>")
     return post_frame.select(
         "key" if "key" in present else F.lit(None).cast("string").alias("key"),
-        codec.encode(posts.as_message(post_frame)).alias("value"),
+        codec.encode(post_frame).alias("value"),
         (F.map_concat(headers, "headers") if "headers" in present else headers).alias("headers"),
     )
 
@@ -122,3 +122,8 @@ def source_position() -> list[Column]:
         F.col("headers")[f"source_{name}"].cast("long").alias(name)
         for name in ("partition_id", "msg_offset")
     ]
+
+
+def _is_object() -> Column:
+    """Finding one key that nearly all messages have is much cheaper than the general test."""
+    return F.isnotnull(documents.string("message", "type")) | documents.is_object("message")

@@ -51,7 +51,7 @@ def page_through_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "ingest-backlog")
     feed = ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors")))
     ingest.publish([feed], work.topic("raw"))
-    return paging.page_log(feed.records, feed.started_from)
+    return paging.page_log(feed.seconds, feed.started_from)
 
 
 def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

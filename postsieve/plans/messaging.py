@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import schemas
-from postsieve.functions import codecs, documents
+from postsieve.functions import documents
 from postsieve.jobs import upkeep
-from postsieve.operators import posts, records
+from postsieve.operators import codecs, posts, records
 from postsieve.operators.frames import union_all
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import topics

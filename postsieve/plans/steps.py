@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import schemas
-from postsieve.functions import text, times
+from postsieve.functions import documents, text, times
 from postsieve.models import moderator
 from postsieve.operators import cleaning, forum, paging, posts, tweets
 from postsieve.operators.frames import union_all
@@ -75,7 +75,7 @@ def oldest_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each kind that the next scheduled call would take."""
     data = Dataset(spark, data_dir)
     unread = forum.unread(data.pages(), cursor_values(data.table("fetch_cursors")))
-    return paging.oldest_page(unread, list(forum.KINDS))
+    return unread.where(paging.on_oldest_page(unread))
 
 
 def normalize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,8 @@ def predict_hate_speech(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``extras`` of each raw post as an unnamed load run would tag them."""
     tagged = posts.tag_run(Dataset(spark, data_dir).topic("raw").usable_posts(), run_name=None)
-    return tagged.select(*_RECORD, F.to_json("extras").alias("extras"))
+    extras = documents.canonical_text(posts.extras_fields(tagged))
+    return tagged.select(*_RECORD, extras.alias("extras"))
 
 
 def fold_extras(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import schemas
-from postsieve.functions.codecs import JSON, Codec
+from postsieve.operators.codecs import JSON, Codec
 from postsieve.operators import posts, records
 from postsieve.sources.tables import AppendTable
 

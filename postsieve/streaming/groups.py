@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
-from postsieve.functions.codecs import Codec
+from postsieve.operators.codecs import Codec
 from postsieve.sources.files import Location
 from postsieve.sources.tables import KeyedTable, aggregated
 from postsieve.sources.topics import Source, Topic

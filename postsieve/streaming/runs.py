@@ -1,5 +1,6 @@
 """Starting a stream whose batches are handed to ordinary batch code."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Run:
             writer = writer.trigger(processingTime=f"{round(self.poll_seconds * 1000)} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _defaults(spark, _STATE_DEFAULTS):
+        with _STARTING, _defaults(spark, _STATE_DEFAULTS):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def wait(self, query: StreamingQuery, on_idle: Callable[[], None] = lambda: None) -> None:

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from postsieve.plans.dataset import Workspace
 from postsieve.session import build_session
+from tests import builders
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,13 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture
+def work(spark, tmp_path) -> Workspace:
+    return Workspace(spark, str(tmp_path / "work"))
+
+
+@pytest.fixture(scope="session")
+def moderator(spark):
+    return builders.moderator(spark)
