@@ -1,67 +1,71 @@
-"""The command line: ``python -m postsieve <command>``, or the same through ``spark-submit``.
-
-A topic is a folder or ``kafka://host:port``. A table is a folder or a ``jdbc:`` URL. Input whose
-name ends in ``.parquet`` is read as Parquet; other landed input is JSON lines, and other word
-lists are plain text.
-"""
+"""The commands and their options."""
 
 import argparse
 import inspect
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import date
+from functools import partial
 
-from postsieve import commands
+from postsieve.cli import commands
+from postsieve.cli.wiring import PASSWORD_VARIABLE
 from postsieve.jobs.train import TRAINERS
 from postsieve.operators import forum
 from postsieve.operators.tweets import TweetSearch
 from postsieve.plans.catalog import PLANS
-from postsieve.session import build_session
 
 Options = Callable[[argparse.ArgumentParser], object]
 
+_ABOUT = """\
+Hate-speech moderation of social-media posts on Spark.
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments`` name."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("postsieve").setLevel(logging.INFO)
-    options.command(commands.Setup(build_session(dict(options.conf)), options))
+A topic is a folder or kafka://host:port. A table is a folder or a jdbc: URL.
+Input whose name ends in .parquet is read as Parquet; other landed input is
+JSON lines, and other word lists are plain text."""
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    plain = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser(prog="postsieve", description=__doc__, formatter_class=plain)
+    plain = {"formatter_class": argparse.RawDescriptionHelpFormatter}
+    parser = argparse.ArgumentParser(prog="postsieve", description=_ABOUT, **plain)
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *groups: Options, epilog: str | None = None) -> None:
         name, about = run.__name__.replace("_", "-"), inspect.getdoc(run)
-        sub = subparsers.add_parser(name, help=about, description=about, epilog=epilog, formatter_class=plain)
+        sub = subparsers.add_parser(name, help=about, description=about, epilog=epilog, **plain)
         sub.set_defaults(command=run)
         for add in (*groups, _connections):
             add(sub)
 
-    source = _option("--source", "the topic to read", required=True)
-    target = _option("--target", "the topic to publish to", required=True)
+    source = _option("--source", "where the topic to read is", required=True)
+    target = _option("--target", "where the topic to publish to is", required=True)
     table = _option("--table", "the post table", required=True)
     model = _option("--model", "the saved model", required=True)
-    output = _option("--output", "the folder of the table to write", required=True)
+    output = _option("--output", "the folder to write to", required=True)
     dead_letters = _option("--dead-letters", "the folder for unusable input", required=True)
+    day = _option("--day", "only this day, as yyyy-MM-dd", type=date.fromisoformat)
+    tracker = _option("tracker", "what to keep", choices=commands.TABLE_TRACKERS)
     service = (source, dead_letters, _streaming, _reader_group)
+    landed = (partial(_tweets, required=False), partial(_pages, required=False), _cursors)
 
-    command(commands.ingest, _landed, target, dead_letters)
-    command(commands.ingest_unique_tweets, _tweets, target, _streaming)
+    command(commands.ingest, *landed, target, dead_letters)
+    command(commands.ingest_unique_tweets, _tweets, target, dead_letters, _streaming)
     command(commands.preprocess, *service, target, _word_lists)
     command(commands.classify, *service, target, model)
     command(commands.store, *service, table)
     command(commands.moderate, *service, table, _word_lists, model)
-    command(commands.moderate_sources, _landed, table, dead_letters, _word_lists, model)
+    command(commands.moderate_sources, *landed, table, dead_letters, _word_lists, model)
     command(commands.replay, source, target, _load_run)
+    command(commands.mirror, source, target, output, _streaming)
     command(commands.train, _word_lists, model, _training)
     command(commands.rescore, table, output, _word_lists, model)
     command(commands.backfill, source, table, _word_lists, model)
-    command(commands.publish_verdicts, table, output, _option("--day", "only this day, yyyy-MM-dd"))
+    command(commands.publish_verdicts, table, output, day)
     command(commands.rebuild_topic, table, target)
+    command(commands.track_throughput, source, output, _streaming)
+    command(commands.track_hate_rate, *service, output, _word_lists, model)
+    command(commands.track_latest, *service, output)
+    command(commands.track_table, tracker, table, output, _streaming)
+    command(commands.track_replies, _pages, output, dead_letters, _streaming, _word_lists, model)
     listing = (f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items())
     command(commands.run, _plan, epilog="\n".join(["plans:", *listing]))
     return parser
@@ -89,7 +93,7 @@ def _connections(parser: argparse.ArgumentParser) -> None:
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     group.add_argument("--conf", help="a Spark setting", **pairs)
     group.add_argument("--kafka-option", help="an option of the Kafka connector", **pairs)
-    password = f"the password is read from ${commands.PASSWORD_VARIABLE}"
+    password = f"the password is read from ${PASSWORD_VARIABLE}"
     group.add_argument("--jdbc-option", help=f"a JDBC option; {password}", **pairs)
     group.add_argument("--jdbc-table", default="posts", help="the table's name in the database")
 
@@ -114,13 +118,20 @@ def _word_lists(parser: argparse.ArgumentParser) -> None:
 def _tweets(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--tweets", required=required, help="landed tweets")
     parser.add_argument("--language", default=TweetSearch.language, help="the wanted language tag")
-    parser.add_argument("--look-back-seconds", type=_positive, default=TweetSearch.look_back_seconds)
+    parser.add_argument(
+        "--look-back-seconds",
+        type=_positive,
+        default=TweetSearch.look_back_seconds,
+        help="how old a tweet may be when it is fetched",
+    )
+
+
+def _pages(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--submissions", required=required, help="landed pages of submissions")
+    parser.add_argument("--comments", required=required, help="landed pages of comments")
 
 
-def _landed(parser: argparse.ArgumentParser) -> None:
-    _tweets(parser, required=False)
-    parser.add_argument("--submissions", help="landed pages of submissions")
-    parser.add_argument("--comments", help="landed pages of comments")
+def _cursors(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--cursors", help="the cursor table, needed for either kind of page")
     parser.add_argument("--community", default=forum.COMMUNITY, help="the wanted subreddit")
     parser.add_argument("--page-size", type=_positive, help="take one page, not all that is unread")

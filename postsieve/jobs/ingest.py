@@ -11,7 +11,7 @@ from postsieve.models.moderator import Moderator
 from postsieve.operators import forum, paging, posts, records, tweets
 from postsieve.operators.frames import local_rows, union_all
 from postsieve.operators.tweets import TweetSearch
-from postsieve.session import checkpointed
+from postsieve.scratch import checkpointed
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.tables import Sink
 from postsieve.sources.topics import Topic
@@ -92,7 +92,7 @@ def moderate(feeds: list[Feed], moderator: Moderator, table: Sink, dead_letters:
     def write(new_posts: DataFrame) -> None:
         stamped = posts.stamp(new_posts, "raw")
         textless = records.encode(stamped.where(F.isnull("text")))
-        dead_letters.append(textless.withColumns({"topic": F.lit("raw"), "reason": F.lit("no_text")}))
+        dead_letters.append(textless.selectExpr("*", "'raw' AS topic", "'no_text' AS reason"))
         table.append(moderator.to_table_rows(stamped.where(F.isnotnull("text")), table.schema))
 
     ingest(feeds, write)

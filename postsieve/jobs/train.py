@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from postsieve.models import training, tuning
 from postsieve.models.classifiers import Classifier, load_classifier
 from postsieve.operators.cleaning import Cleaner
-from postsieve.session import stashed
+from postsieve.operators.frames import cached
+from postsieve.scratch import stashed
 from postsieve.sources.files import Location
 from postsieve.sources.tables import Sink
 
@@ -26,12 +27,16 @@ def prepare(labelled: DataFrame, cleaner: Cleaner, set_aside: Sink | None = None
 
 
 def train_and_test(examples: DataFrame, trainer: Trainer, path: str) -> DataFrame:
-    """Train on four fifths, save, and predict the held-out fifth with the model as loaded back."""
+    """Train on four fifths, save, and predict the held-out fifth with the model as loaded back.
+
+    The held-out confusion counts are logged, and kept as JSON in the model's ``_held_out`` folder.
+    """
     train, held_out = training.split(examples)
     trainer(train).save(path)
     predictions = training.predict(held_out, load_classifier(examples.sparkSession, path))
-    confusion = predictions.agg(*training.confusion_counts()).first()
-    log.info("saved the model to %s; held-out counts: %s", path, confusion.asDict())
+    with cached(predictions.agg(*training.confusion_counts())) as confusion:
+        confusion.write.json(f"{path}/_held_out")
+        log.info("saved the model to %s; held-out counts: %s", path, confusion.first().asDict())
     return predictions.select("label_id", "actual", "score", "predicted")
 
 

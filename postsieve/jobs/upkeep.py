@@ -10,7 +10,7 @@ from postsieve.operators import posts, records, stored
 from postsieve.operators.frames import with_pinned
 from postsieve.operators.posts import VERDICT
 from postsieve.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP
-from postsieve.session import stashed
+from postsieve.scratch import stashed
 from postsieve.sources.tables import Sink
 from postsieve.sources.topics import Topic
 
@@ -31,11 +31,11 @@ VERDICT_ROW = schemas.struct(
 
 def rescored(stored_posts: DataFrame, moderator: Moderator) -> DataFrame:
     """The table with cleaned texts and verdicts made anew. Rows without text stay as they are."""
-    rows = stored.with_parsed_extras(stored_posts).withColumnRenamed("preprocessed_text", "old_text")
+    rows = stored.with_parsed_extras(stored_posts).withColumnRenamed("preprocessed_text", "old")
     verdict = documents.fields_from({VERDICT: F.col(VERDICT)})
     extras = documents.canonical_text(documents.merged(documents.fields("parsed_extras"), verdict))
     renewed = {
-        "preprocessed_text": F.coalesce("preprocessed_text", "old_text"),
+        "preprocessed_text": F.coalesce("preprocessed_text", "old"),
         "extras": F.coalesce(documents.only_if(F.isnotnull("text"), extras), "extras"),
     }
     return moderator.judge(rows).withColumns(renewed).select(stored_posts.columns)

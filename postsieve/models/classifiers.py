@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import schemas
-from postsieve.models import vocabulary as vectors
-from postsieve.models.vocabulary import MAX_BROADCAST_TERMS, Vocabulary
+from postsieve.functions import vectors
+from postsieve.models.vocabulary import (
+    COUNTS,
+    COUNTS_BY_IDF,
+    MAX_BROADCAST_TERMS,
+    WEIGHTED,
+    Vocabulary,
+)
 from postsieve.operators.frames import with_pinned
 from postsieve.sources.files import Location
 
@@ -49,7 +55,7 @@ class LinearClassifier:
 
     def score_in_detail(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
         """Add ``score`` and ``known_terms``, the number of distinct terms behind it."""
-        known = F.size(vectors.slots(vectors.COUNTS)).cast("long").alias("known_terms")
+        known = F.size(vectors.slots(COUNTS)).cast("long").alias("known_terms")
         return self._scored(rows, column).select(*rows.columns, known, "score")
 
     def explain(self, rows: DataFrame, count: int, column: str = "preprocessed_text") -> DataFrame:
@@ -59,13 +65,13 @@ class LinearClassifier:
         ordered by term.
         """
         flagged = self._scored(rows, column).where(F.col("score") > 0)
-        flagged = flagged.withColumn("_length", vectors.length(vectors.COUNTS_BY_IDF))
+        flagged = flagged.withColumn("_length", vectors.length(COUNTS_BY_IDF))
 
         def share(slot: Column, weighted: Column) -> Column:
             part = F.try_divide(weighted, "_length")
             return F.struct(-F.round(part, 9), slot.alias("slot"), part.alias("contribution"))
 
-        shares = F.zip_with(vectors.slots(vectors.WEIGHTED), vectors.values(vectors.WEIGHTED), share)
+        shares = F.zip_with(vectors.slots(WEIGHTED), vectors.values(WEIGHTED), share)
         raising = F.sort_array(F.filter(shares, lambda one: one["contribution"] > 0))
         leading = flagged.select(
             *rows.columns, "score", F.posexplode(F.slice(raising, 1, count)).alias("_at", "_share")
@@ -78,7 +84,7 @@ class LinearClassifier:
         self.terms.write.parquet(path)
 
     def _scored(self, rows: DataFrame, column: str) -> DataFrame:
-        margin = F.try_divide(vectors.total(vectors.WEIGHTED), vectors.length(vectors.COUNTS_BY_IDF))
+        margin = F.try_divide(vectors.total(WEIGHTED), vectors.length(COUNTS_BY_IDF))
         score = F.coalesce(margin, F.lit(0.0)) + self.intercept
         return with_pinned(self.vocabulary.with_vectors(rows, column), "score", score)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import text
 from postsieve.operators.frames import top_per_group
-from postsieve.session import checkpointed, stashed
+from postsieve.scratch import checkpointed, stashed
 
 # How many words on either side make up a word's context.
 _REACH = 5
@@ -16,7 +16,7 @@ _CONTEXT_FLOOR = 0.05
 def suggest_abbreviations(
     cleaned: DataFrame, known_terms: DataFrame, abbreviations: DataFrame, min_uses: int = 5
 ) -> DataFrame:
-    """The likeliest ``expansion`` of each frequent unknown ``token`` that is short for a known word.
+    """The likeliest ``expansion`` of each frequent unknown ``token`` that shortens a known term.
 
     Every known word is shortened in the ways people abbreviate, and the outcomes are looked up
     among the unknown tokens, so words are never compared all against all. Where several words
@@ -26,9 +26,8 @@ def suggest_abbreviations(
     """
     texts = stashed(cleaned.select("preprocessed_text").distinct())
     texts = texts.select(text.terms("preprocessed_text").alias("words"))
-    usage = checkpointed(
-        texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    )
+    uses = texts.select(F.explode("words").alias("word"))
+    usage = checkpointed(uses.groupBy("word").agg(F.count("*").alias("uses")))
     known = known_terms.select(F.col("term").alias("word"))
     tokens = (
         usage.where(F.col("uses") >= min_uses)
@@ -42,7 +41,8 @@ def suggest_abbreviations(
         .withColumn("token", F.explode(_short_forms(F.col("expansion"))))
         .join(tokens, "token")
     )
-    rated = pairs.join(_context_similarity(pairs, texts, usage), ["token", "expansion"], "left").withColumns(
+    by_context = _context_similarity(pairs, texts, usage)
+    rated = pairs.join(by_context, ["token", "expansion"], "left").withColumns(
         {
             "spelling_similarity": F.length("token") / F.length("expansion"),
             "context_similarity": F.zeroifnull("context_similarity"),
@@ -52,7 +52,8 @@ def suggest_abbreviations(
     score = F.col("spelling_similarity") * evidence * F.sqrt("expansion_uses")
     shared = rated.withColumn("confidence", score / F.sum(score).over(Window.partitionBy("token")))
     return top_per_group(shared, ["token"], [F.desc("confidence"), "expansion"], 1).select(
-        "token", "expansion", "uses", "spelling_similarity", "context_similarity", "confidence"
+        *("token", "expansion", "uses", "expansion_uses"),
+        *("spelling_similarity", "context_similarity", "confidence"),
     )
 
 

@@ -4,14 +4,16 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.functions import text, times
-from postsieve.models.vocabulary import Vocabulary, fit_vocabulary, slots
+from postsieve.functions import text, times, vectors
+from postsieve.models.vocabulary import Vocabulary, fit_vocabulary
 from postsieve.operators.frames import top_per_group, union_all
-from postsieve.session import stashed
+from postsieve.scratch import stashed
 
 # A word in fewer texts than this, or in more than this share of them, says nothing about a theme.
 _MIN_TEXTS = 3
 _MAX_SHARE = 0.08
+# The length of the cluster centres, which every task holds.
+_MAX_TERMS = 100_000
 
 
 def flagged_themes(
@@ -32,7 +34,8 @@ def flagged_themes(
     )
     text_count = texts.count()
     is_telling = F.col("doc_count").between(_MIN_TEXTS, max(_MIN_TEXTS, max_share * text_count))
-    terms = stashed(fit_vocabulary(texts).where(is_telling))
+    telling = fit_vocabulary(texts).where(is_telling)
+    terms = stashed(telling.orderBy(F.desc("doc_count"), "term").limit(_MAX_TERMS))
     themed = stashed(_with_theme(Vocabulary.load(terms).with_features(texts), themes))
 
     volumes = (
@@ -49,7 +52,7 @@ def flagged_themes(
 def _with_theme(featured: DataFrame, themes: int) -> DataFrame:
     """Spherical k-means: texts are close if their vectors point the same way."""
     featured = stashed(featured)
-    has_words = F.size(slots("features")) > 0
+    has_words = F.size(vectors.slots("features")) > 0
     worded, wordless = featured.where(has_words), featured.where(~has_words)
     if worded.isEmpty():
         return wordless.withColumn("theme", F.lit(None).cast("int")).drop("features")

@@ -24,7 +24,7 @@ from postsieve.models.classifiers import (
 )
 from postsieve.models.vocabulary import Vocabulary, fit_vocabulary
 from postsieve.operators.cleaning import Cleaner
-from postsieve.session import checkpointed, stashed
+from postsieve.scratch import checkpointed, stashed
 
 log = logging.getLogger(__name__)
 

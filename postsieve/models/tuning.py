@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postsieve.models import training
 from postsieve.models.training import ClassCounts
 from postsieve.models.vocabulary import Vocabulary, fit_vocabulary
-from postsieve.session import stashed
+from postsieve.scratch import stashed
 
 PENALTIES = (0.0001, 0.001, 0.01)
 

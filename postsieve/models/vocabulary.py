@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.functions import text
+from postsieve.functions.vectors import length, slots, values
 from postsieve.operators.frames import collect_if_small
 from postsieve.operators.running import with_row_numbers
-from postsieve.session import stashed
+from postsieve.scratch import checkpointed, stashed
 
 # A vocabulary within these bounds is broadcast; a larger one is joined.
 MAX_BROADCAST_TERMS = 1_000_000
@@ -32,26 +33,6 @@ def fit_vocabulary(cleaned: DataFrame, column: str = "preprocessed_text") -> Dat
     return counted.withColumn("idf", F.log((1 + documents) / (1 + F.col("doc_count"))) + 1)
 
 
-def slots(vector: Column | str) -> Column:
-    """The occupied slots of a sparse vector, in rising order."""
-    return F.unwrap_udt(vector)["indices"]
-
-
-def values(vector: Column | str) -> Column:
-    """The values in the occupied slots of a sparse vector."""
-    return F.unwrap_udt(vector)["values"]
-
-
-def total(vector: Column | str) -> Column:
-    """The sum of a vector. It is taken in slot order, so word order cannot change a result."""
-    return F.aggregate(values(vector), F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def length(vector: Column | str) -> Column:
-    """The Euclidean length of a vector."""
-    return F.sqrt(F.aggregate(values(vector), F.lit(0.0), lambda so_far, v: so_far + v * v))
-
-
 class Vocabulary(ABC):
     """Frozen terms, each with a vector ``slot``, an ``idf`` and, in a classifier, a ``weight``."""
 
@@ -141,7 +122,8 @@ class BroadcastVocabulary(Vocabulary):
 def _count_vectorizer(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
     """``CountVectorizerModel.from_vocabulary`` with one call to the JVM, not one per term."""
     java_terms = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms))
-    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+    java_model = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms)
+    return CountVectorizerModel(java_model)
 
 
 class JoinedVocabulary(Vocabulary):
@@ -167,7 +149,8 @@ class JoinedVocabulary(Vocabulary):
 
         keyed = rows.withColumn("_digest", F.unhex(F.sha2(column, 256)))
         texts = keyed.select("_digest", column).distinct()
-        matched = (
+        # Computed first, so that adaptive execution can split the copies of a very common text.
+        matched = checkpointed(
             texts.select("_digest", F.explode(text.terms(column)).alias("term"))
             .groupBy("_digest", "term")
             .count()

@@ -59,7 +59,8 @@ def _unnest(kind: str, pages: DataFrame) -> DataFrame:
 
 def without_content(pages: Pages) -> Pages:
     """The pages with only what cursors need of each record, so that no text is even read."""
-    slim = F.arrays_zip(*[F.col(f"data.{name}").alias(name) for name in ("created_utc", "subreddit")])
+    needed = ("created_utc", "subreddit")
+    slim = F.arrays_zip(*[F.col(f"data.{name}").alias(name) for name in needed])
     return {kind: frame.withColumn("data", slim) for kind, frame in pages.items()}
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.frames import cached, union_all
-from postsieve.session import checkpointed, stashed
+from postsieve.scratch import checkpointed, stashed
 
 # A node's outgoing edges are cut into shards of about this size, which different tasks serve.
 _EDGES_PER_SHARD = 100_000
+_SHARD = ["node", "shard"]
+# One column for each power step of a cycle.
 _CHANGES = [f"change_{step}" for step in range(13)]
 
 
@@ -21,11 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond", 2014), so long chains need few passes. No neighbour list is ever gathered, and the
     per-node side of each join is computed first so that adaptive execution can split a hub.
     """
-    links = stashed(
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-        .distinct()
-    )
+    ordered = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    links = stashed(ordered.where("high != low").distinct())
     while True:
         nodes = checkpointed(_neighbourhoods(links))
         if nodes.where(~F.col("settled")).isEmpty():
@@ -72,7 +71,7 @@ def page_rank(
     """
     ranks, sharded = _sharded(nodes, edges, damping, edges_per_shard)
     # Partitioned once and kept, the edges stay where they are and only ranks are shuffled.
-    with cached(sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
+    with cached(sharded.repartition(*_SHARD).sortWithinPartitions(*_SHARD)) as links:
         # ``change`` is what the next power step would add to ``rank``.
         ranks = ranks.withColumns({"rank": F.lit(0.0), "change": F.lit(1.0)})
         while True:
@@ -94,7 +93,9 @@ def _sharded(
     degree = F.coalesce("count", F.lit(1))
     sized = stashed(
         nodes.join(out, "node", "left").select(
-            "node", F.ceil(degree / edges_per_shard).alias("shards"), (damping / degree).alias("share")
+            "node",
+            F.ceil(degree / edges_per_shard).alias("shards"),
+            (damping / degree).alias("share"),
         )
     )
     targets = sized.select("node", "shards").toDF("target", "target_shards")
@@ -108,17 +109,18 @@ def _run_cycle(ranks: DataFrame, links: DataFrame) -> DataFrame:
     changes = [ranks]
     while len(changes) < len(_CHANGES):
         flows = changes[-1].withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        inflow = flows.join(links, ["node", "shard"]).groupBy("target", "target_shards")
-        changes.append(checkpointed(inflow.agg(F.expr("sum(change * share)")).toDF("node", "shards", "change")))
-    named = union_all(step.withColumnRenamed("change", name) for step, name in zip(changes, _CHANGES))
+        targets = flows.join(links, _SHARD).groupBy("target", "target_shards")
+        inflow = targets.agg(F.expr("sum(change * share)")).toDF("node", "shards", "change")
+        changes.append(checkpointed(inflow))
+    named = [step.withColumnRenamed("change", name) for step, name in zip(changes, _CHANGES)]
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("rank", *_CHANGES)]
-    return stashed(named.groupBy("node", "shards").agg(*sums))
+    return stashed(union_all(named).groupBy("node", "shards").agg(*sums))
 
 
 def _best_mix(cycle: DataFrame) -> np.ndarray:
     """The weights that sum to 1 and make the weighted sum of the cycle's changes shortest."""
     pairs = combinations_with_replacement(_CHANGES, 2)
-    sums = cycle.selectExpr([f"coalesce(sum({left} * {right}), 0)" for left, right in pairs]).first()
+    sums = cycle.selectExpr([f"coalesce(sum({a} * {b}), 0)" for a, b in pairs]).first()
     products = np.zeros((len(_CHANGES), len(_CHANGES)))
     products[np.triu_indices_from(products)] = sums
     lengths = np.sqrt(np.diag(products)).clip(min=1e-100)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.forum import KINDS, PAGE_SIZE, by_kind
-from postsieve.session import checkpointed
+from postsieve.scratch import checkpointed
 
 # Pages are cut in blocks of about three days, which bounds the distinct seconds of one task.
 _BLOCK_SECONDS = 1 << 18

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.operators.frames import join_groups
-from postsieve.session import stashed
+from postsieve.scratch import stashed
 
 # A block spans 0.07% of its values, so a group has a few ten thousand blocks however large it is.
 _BLOCKS_PER_DOUBLING = 1_024

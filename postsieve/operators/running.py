@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.operators.frames import join_groups
-from postsieve.session import checkpointed
+from postsieve.scratch import checkpointed
 
 Aggregate = Callable[[Column | str], Column]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import text
 from postsieve.operators.frames import collect_if_small
+from postsieve.scratch import checkpointed, stashed
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ def word_list(entries: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordLis
     """The lookup that suits the size of ``entries``, which has ``word`` and ``replacement``."""
     small = collect_if_small(entries, max_inline, MAX_INLINE_BYTES)
     if small is None:
-        return JoinedWordList(entries.distinct())
+        return JoinedWordList(stashed(entries.distinct()))
     return InlineWordList(dict(zip(small["word"].to_pylist(), small["replacement"].to_pylist())))
 
 
@@ -103,7 +104,11 @@ def _sql_string(value: str) -> str:
 
 @dataclass(frozen=True)
 class JoinedWordList:
-    """A list of any size, joined to the words of each distinct array in a batch."""
+    """A list of any size, joined to the words of each distinct array in a batch.
+
+    Both lookups are computed before they are joined, which lets adaptive execution split the rows
+    of a very common word or text.
+    """
 
     entries: DataFrame
 
@@ -116,7 +121,7 @@ class JoinedWordList:
     def _rewrite(self, rows: DataFrame, column: str, outcome: Column) -> DataFrame:
         keyed = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(column), 256)))
         words = keyed.select("_digest", column).distinct()
-        rewritten = (
+        rewritten = checkpointed(
             words.select("_digest", F.posexplode_outer(column).alias("position", "word"))
             .join(self.entries, "word", "left")
             .groupBy("_digest")

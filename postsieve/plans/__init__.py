@@ -1,6 +1,7 @@
 """Ready-made jobs and reports over one folder of Parquet tables.
 
-A *plan* is a function ``(spark, data_dir) -> DataFrame``. Plans that write do so in a fresh folder
-under ``spark.checkpoint.dir`` and return what they read back; they never change ``data_dir``.
+A *plan* is a function ``(spark, data_dir) -> DataFrame``. Plans that write return what they
+read back, and never change ``data_dir``. They write to a new folder under ``spark.checkpoint.dir``
+or, if ``spark.postsieve.workspaces`` is set, go on where they stopped in a folder under that.
 Beside each module, its ``_sql`` twin states the same results in DuckDB SQL for the tests.
 """

@@ -56,7 +56,7 @@ def offender_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily sketches of authors and estimate from them their number per day and overall."""
-    work = Workspace.fresh(spark, "author-sketches")
+    work = Workspace.open(spark, "author-sketches")
     daily = VersionedTable(spark, work.path("sketches"), sketches.AUTHOR_SKETCH, partition_by="day")
     daily.replace(sketches.author_sketches(Dataset(spark, data_dir).live_posts()))
     day_and_all = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
@@ -64,7 +64,7 @@ def distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_flagged_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent words of flagged posts, in memory that does not grow with the vocabulary."""
+    """The most frequent words of flagged posts, from a sketch of fixed size."""
     return sketches.frequent_flagged_words(Dataset(spark, data_dir).live_posts())
 
 

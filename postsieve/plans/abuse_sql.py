@@ -58,7 +58,8 @@ texts AS (
            count(*) FILTER (flagged) OVER () AS f, count(*) FILTER (NOT flagged) OVER () AS u
     FROM live WHERE preprocessed_text IS NOT NULL
 )
-SELECT word, count(*) FILTER (flagged) AS flagged_posts, count(*) FILTER (NOT flagged) AS other_posts,
+SELECT word, count(*) FILTER (flagged) AS flagged_posts,
+       count(*) FILTER (NOT flagged) AS other_posts,
        (flagged_posts + 0.5) / (max(f) - flagged_posts + 0.5)
            / ((other_posts + 0.5) / (max(u) - other_posts + 0.5)) AS odds_ratio
 FROM (SELECT flagged, f, u, unnest(words) AS word FROM texts)

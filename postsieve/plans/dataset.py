@@ -1,6 +1,8 @@
 """The input folder of a plan, and the folder in which it writes."""
 
+import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from postsieve.models.moderator import Moderator
 from postsieve.operators import forum, posts, stored
 from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.wordlists import parse_abbreviations
-from postsieve.session import fresh_path
+from postsieve.scratch import fresh_path
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable
@@ -20,6 +22,11 @@ from postsieve.sources.topics import FolderTopic, Source
 from postsieve.streaming.runs import Run
 from postsieve.streaming.services import Consumer
 
+log = logging.getLogger(__name__)
+
+# The session setting that gives plans a lasting home, so that running one again resumes it.
+WORKSPACES = "spark.postsieve.workspaces"
+
 TABLES = {
     "tweets": schemas.TWEET,
     "submission_pages": schemas.SUBMISSION_PAGE,
@@ -99,12 +106,20 @@ class Workspace:
     folder: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> "Workspace":
-        return cls(spark, fresh_path(spark, label))
+    def open(cls, spark: SparkSession, label: str) -> "Workspace":
+        """The plan's lasting workspace if the session names a home for those, else a new one."""
+        home = spark.conf.get(WORKSPACES, None)
+        folder = f"{home.rstrip('/')}/{label}" if home else fresh_path(spark, label)
+        log.info("writing to %s", folder)
+        return cls(spark, folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A path for something that every run makes anew, such as a model."""
+        return self.path(f"{name}-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}")
+
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, self.path(f"topics/{name}"), name)
 

@@ -1,4 +1,4 @@
-"""Getting tweets and forum records into the raw topic, and checking on the calls that fetch them."""
+"""Getting tweets and forum records into the raw topic, and checking the calls behind them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from postsieve.reports import ingestion
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fresh, original Indonesian tweets to the raw topic and read the messages back."""
     feed = TweetFeed(Dataset(spark, data_dir).table("tweets", spread=True))
-    return _published(Workspace.fresh(spark, "ingest-tweets"), [feed])
+    return _published(Workspace.open(spark, "ingest-tweets"), [feed])
 
 
 def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +29,14 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish tweets, submissions and comments to one raw topic under one schema."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "ingest-all")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-all")
     forum_feed = ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors")))
     return _published(work, [TweetFeed(data.table("tweets", spread=True)), forum_feed])
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled call: publish the oldest unread page of each kind and store the new cursors."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "ingest-page")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-page")
     cursors = work.cursors(data.table("fetch_cursors"))
     feed = ForumFeed.open(data.pages(), cursors, page_size=forum.PAGE_SIZE)
     ingest.publish([feed], work.topic("raw"))
@@ -48,7 +48,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_through_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all unread forum records at once, and log the pages that this stands for."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "ingest-backlog")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-backlog")
     feed = ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors")))
     ingest.publish([feed], work.topic("raw"))
     return paging.page_log(feed.seconds, feed.started_from)
@@ -56,7 +56,7 @@ def page_through_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the cursor table from the landed pages, without publishing anything."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "advance-cursor")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "advance-cursor")
     return ingest.recover_cursors(data.pages(), work.cursors(data.table("fetch_cursors")))
 
 
@@ -76,7 +76,7 @@ def fetch_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, f"ingest-{kind}s")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, f"ingest-{kind}s")
     feed = ForumFeed.open(data.pages(kind, spread=True), work.cursors(data.table("fetch_cursors")))
     return _published(work, [feed], F.col("key").alias("message_key"))
 
@@ -85,7 +85,8 @@ def _published(work: Workspace, feeds: list[Feed], *more: Column) -> DataFrame:
     raw = work.topic("raw")
     ingest.publish(feeds, raw)
     return raw.messages().select(
-        *documents.strings("message", "text", "author", "link", "created_at", "social_media", "type"),
+        *documents.strings("message", "text", "author", "link", "created_at"),
+        *documents.strings("message", "social_media", "type"),
         documents.object_text("message", "extras"),
         *documents.strings("message", "injected_to_raw_at"),
         *more,

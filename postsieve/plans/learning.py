@@ -15,46 +15,47 @@ from postsieve.operators.frames import local_rows
 from postsieve.operators.posts import VERDICT
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import evaluation
-from postsieve.session import stashed
+from postsieve.scratch import stashed
 from postsieve.sources.files import Location
 from postsieve.streaming import services
 
 
 def fit_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary and idf values on the training posts, save them and read them back."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "fit-tfidf")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "fit-tfidf")
     training_rows, _ = training.split(_prepared(data, work, data.cleaner()))
-    saved = Location(spark, work.path("vocabulary"))
+    saved = Location(spark, work.new_path("vocabulary"))
     fit_vocabulary(training_rows).write.parquet(saved.path)
     return saved.read(schemas.FITTED_TERM)
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the logistic regression, and give its predictions for the held-out posts."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "train-linear")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "train-linear")
     examples = _prepared(data, work, data.cleaner())
-    return train.train_and_test(examples, training.train_linear, work.path("model"))
+    return train.train_and_test(examples, training.train_linear, work.new_path("model"))
 
 
 def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save boosted trees, and give their predictions for the held-out posts."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "train-boosted")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "train-boosted")
     examples = _prepared(data, work, data.cleaner())
-    return train.train_and_test(examples, training.train_boosted, work.path("model"))
+    return train.train_and_test(examples, training.train_boosted, work.new_path("model"))
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the penalty by five-fold cross-validation, save that model and give all trials."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "tune")
-    trials = train.tune(_prepared(data, work, data.cleaner()), work.path("model"))
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "tune")
+    trials = train.tune(_prepared(data, work, data.cleaner()), work.new_path("model"))
     best = tuning.best_penalty(trials)
     rows = [(str(t.penalty), t.fold, t.posts, t.log_loss, t.penalty == best) for t in trials]
-    return local_rows(spark, rows, "penalty string, fold int, posts long, log_loss double, chosen boolean")
+    schema = "penalty string, fold int, posts long, log_loss double, chosen boolean"
+    return local_rows(spark, rows, schema)
 
 
 def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all labelled posts, then judge the raw stream with the saved model."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "train-and-serve")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "train-and-serve")
     cleaner, target = data.cleaner(), work.topic("result")
     classifier = train.load_or_train(
         Location(spark, work.folder),
@@ -89,10 +90,10 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a curve from the frozen model's scores to probabilities, and apply it."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "calibrate")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "calibrate")
     scored = stashed(data.model().score(data.examples()).select("label_id", "score", "actual"))
     calibration = Calibration.fit(scored)
-    calibration.save(spark, work.path("calibration"))
+    calibration.save(spark, work.new_path("calibration"))
     probability = calibration.probability(F.col("score")).alias("probability")
     return scored.select("label_id", "score", probability)
 

@@ -8,7 +8,8 @@ judged AS (
 ),
 {sql.cleaned("judged")}, {sql.scored()}"""
 
-SCORED_EXAMPLES = f"WITH {_EXAMPLES} SELECT label_id, actual, score, {sql.TERMS} AS terms FROM scored"
+SCORED_EXAMPLES = f"""
+WITH {_EXAMPLES} SELECT label_id, actual, score, {sql.TERMS} AS terms FROM scored"""
 
 FIT_TFIDF = f"""
 WITH {_EXAMPLES},

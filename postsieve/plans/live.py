@@ -1,4 +1,4 @@
-"""Tables that streams keep up to date. Each plan works off its input and returns the final state."""
+"""Tables that streams keep up to date. Each plan drains its input and returns the last state."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from postsieve.streaming.replies import FlaggedReplies
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes and failed reads per topic and minute."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "throughput")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "throughput")
     minutes = TopicThroughput(spark, work.path("minutes"))
     minutes.follow(data.stream("topic_records"), work.run()).awaitTermination()
     return minutes.read()
@@ -22,7 +22,7 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of hate speech per platform, judged from the raw stream."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "hate-rate")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "hate-rate")
     hours = HourlyHateRate(spark, work.path("hours"))
     hours.follow(work.consumer("hours", data.topic("raw")), data.moderator()).awaitTermination()
     return hours.read()
@@ -30,15 +30,16 @@ def stream_hate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each wanted tweet once, however often it is fetched, and read the posts back."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "unique-tweets")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "unique-tweets")
     raw = work.topic("raw")
     tweets.publish_unique(data.stream("tweets"), raw, work.run()).awaitTermination()
-    return raw.messages().select(documents.strings("message", "link", "author", "text", "created_at"))
+    post = documents.strings("message", "link", "author", "text", "created_at")
+    return raw.messages().select(post)
 
 
 def stream_offender_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever an author reaches three flagged posts within 24 hours."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "alerts")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "alerts")
     alerts = OffenderAlerts(spark, work.path("offenders"))
     alerts.follow(data.stream("stored_posts", spread=True), work.run()).awaitTermination()
     return alerts.read()
@@ -46,7 +47,7 @@ def stream_offender_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hateful_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of posting by one author that contain hate speech."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "sessions")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "sessions")
     sessions = PostingSessions(spark, work.path("slots"))
     sessions.follow(data.stream("stored_posts", spread=True), work.run()).awaitTermination()
     return sessions.read().where(F.col("flagged") > 0)
@@ -54,7 +55,7 @@ def stream_hateful_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quarter of an hour, the five hashtags most used in the past hour's flagged posts."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "trending")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "trending")
     trending = TrendingHashtags(spark, work.path("hashtags"))
     trending.follow(data.stream("stored_posts", spread=True), work.run()).awaitTermination()
     return trending.read()
@@ -62,7 +63,7 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flagged_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hateful replies in a thread's first day, with the author they answer."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "replies")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "replies")
     replies = FlaggedReplies(spark, work.path("threads"))
     pages = {kind: data.stream(f"{kind}_pages", spread=True) for kind in forum.KINDS}
     replies.follow(pages, data.moderator(), work.run()).awaitTermination()

@@ -7,7 +7,8 @@ from postsieve.plans.shared_sql import STORED
 TOPIC_THROUGHPUT = """
 SELECT topic, date_trunc('minute', produced_at) AS minute_start,
        count(*) - count(transport_error) AS messages,
-       coalesce(sum(octet_length(value)) FILTER (transport_error IS NULL), 0)::BIGINT AS total_bytes,
+       coalesce(sum(octet_length(value)) FILTER (transport_error IS NULL), 0)::BIGINT
+           AS total_bytes,
        count(transport_error) AS errors
 FROM topic_records GROUP BY topic, minute_start"""
 
@@ -50,7 +51,8 @@ FROM numbered GROUP BY social_media, author, burst HAVING bool_or(numbered.flagg
 STREAM_TRENDING_HASHTAGS = f"""
 WITH {STORED},
 used AS (
-    SELECT time_bucket(INTERVAL 15 MINUTES, created_at) AS quarter, unnest({sql.HASHTAGS}) AS hashtag
+    SELECT time_bucket(INTERVAL 15 MINUTES, created_at) AS quarter,
+           unnest({sql.HASHTAGS}) AS hashtag
     FROM live WHERE flagged AND created_at IS NOT NULL
 )
 SELECT window_start,

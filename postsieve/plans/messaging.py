@@ -25,7 +25,7 @@ _DELIVERY = schemas.struct(
 
 def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all topic records into usable ones and dead letters, and give each record's reason."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "route-errors")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "route-errors")
     usable, rejected = work.table("usable", schemas.TOPIC_RECORD), work.dead_letters()
     delivery.route(data.topic(None), usable, rejected, work.run()).awaitTermination()
     return union_all([usable.read(), rejected.read()]).select(*posts.POSITION, "reason")
@@ -38,7 +38,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the result topic from the stored table and read the messages back."""
-    target = Workspace.fresh(spark, "encode").topic("result")
+    target = Workspace.open(spark, "encode").topic("result")
     upkeep.rebuild_topic(Dataset(spark, data_dir).table("stored_posts", spread=True), target)
     return target.messages().select(
         F.col("value").cast("string").alias("message"),
@@ -51,7 +51,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every reader group go on from its committed offsets, and return what each was given."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "resume")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "resume")
     offsets = OffsetStore(spark, work.path("group_offsets"))
     offsets.merge(data.table("group_offsets"), "initial")
     subscriptions = data.table("group_offsets").select("group_id", "topic").distinct()
@@ -69,9 +69,9 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plug a caller's stage into the raw stream; this one publishes each line of a post alone."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "custom-stage")
-    target = work.topic("lines")
-    services.relay(work.consumer("lines", data.topic("raw")), _split_lines, target).awaitTermination()
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "custom-stage")
+    consumer, target = work.consumer("lines", data.topic("raw")), work.topic("lines")
+    services.relay(consumer, _split_lines, target).awaitTermination()
     return target.messages().select(
         *records.source_position(),
         documents.member("message", "line_no").cast("int").alias("line_no"),
@@ -80,8 +80,8 @@ def custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_codec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send raw posts through a topic in a caller's own format, comma-separated, and read them back."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "custom-codec")
+    """Send raw posts through a topic in a caller's own format, CSV, and read them back."""
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "custom-codec")
     names = ["author", "link", "text", "created_at", "injected_to_raw_at"]
     target = FolderTopic(spark, work.path("raw_csv"), "raw_csv", codecs.csv(names))
     target.append(records.encode(data.topic("raw").usable_posts(), target.codec))
@@ -91,7 +91,7 @@ def custom_codec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all topics to a second location, and sum the reports of the batches per topic."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "mirror")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "mirror")
     reports = work.table("reports", delivery.BATCH_REPORT)
     delivery.mirror(
         source=data.stream("topic_records"),

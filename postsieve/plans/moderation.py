@@ -14,11 +14,11 @@ from postsieve.operators.frames import local_rows
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import latency
 from postsieve.session import is_local
-from postsieve.sources.database import SqlTable
+from postsieve.sources.database import SqlTable, embedded_database
 from postsieve.sources.tables import VersionedTable
 from postsieve.sources.topics import Source
 from postsieve.streaming import services
-from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription
+from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from postsieve.streaming.latest import LatestPosts
 
 # Session settings that name the database of ``materialize_to_sql``.
@@ -31,18 +31,19 @@ SERVICE_GROUPS = {"preprocessor": "raw", "analyzer": "preprocessed", "materializ
 
 def preprocess_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning service over the raw topic and read back what it published."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "preprocess")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "preprocess")
     consumer, target = work.consumer("preprocess", data.topic("raw")), work.topic("preprocessed")
     services.preprocess(consumer, data.cleaner(), target).awaitTermination()
     return target.messages().select(
         *records.source_position(),
-        *documents.strings("message", "link", "text", "preprocessed_text", "injected_to_preprocessed_at"),
+        *documents.strings("message", "link", "text", "preprocessed_text"),
+        *documents.strings("message", "injected_to_preprocessed_at"),
     )
 
 
 def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classifying service over the preprocessed topic and read back what it published."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "classify")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "classify")
     consumer, target = work.consumer("classify", data.topic("preprocessed")), work.topic("result")
     services.classify(consumer, data.model(), target).awaitTermination()
     return target.messages().select(
@@ -55,7 +56,7 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the storing service over the result topic and return the table it filled."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "store")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "store")
     services.store(work.consumer("store", data.topic("result")), work.table()).awaitTermination()
     return work.table().read()
 
@@ -66,8 +67,11 @@ def materialize_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is named by ``spark.postsieve.jdbc.url``. A local session may leave that unset and
     gets an embedded Derby database, which only its own process can see.
     """
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "store-sql")
-    url = spark.conf.get(JDBC_URL, None) or _embedded_database(work)
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "store-sql")
+    url = spark.conf.get(JDBC_URL, None)
+    if url is None and not is_local(spark):
+        raise RuntimeError(f"set {JDBC_URL} to a database that all executors can reach")
+    url = url or embedded_database(spark, work.folder)
     table = SqlTable(spark, url, spark.conf.get(JDBC_TABLE, "posts"))
     table.create()
     services.store(work.consumer("store", data.topic("result")), table).awaitTermination()
@@ -76,7 +80,7 @@ def materialize_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moderate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, classify and store the raw topic in one stream, and return the table."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "moderate")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "moderate")
     consumer = work.consumer("moderate", data.topic("raw"))
     services.moderate(consumer, data.moderator(), work.table()).awaitTermination()
     return work.table().read()
@@ -84,28 +88,29 @@ def moderate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moderate_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the backlog of all three topics through the three services, and return the table."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "moderate-staged")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "moderate-staged")
     return _drain_services(data, work, {name: data.topic(name) for name in SERVICE_GROUPS.values()})
 
 
 def restart_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the three services from their committed offsets, and return the rows this adds."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "restart")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "restart")
     offsets = OffsetStore(spark, work.path("group_offsets"))
     offsets.merge(data.table("group_offsets"), "initial")
-    subscriptions = local_rows(spark, SERVICE_GROUPS.items(), "group_id string, topic string")
+    subscriptions = subscribed(spark, SERVICE_GROUPS)
     groups = ReaderGroups.resume(
         offsets, subscriptions, data.table("topic_records"), work.path("checkpoints")
     )
     backlog = {
-        name: Subscription(groups, group, data.topic(name)) for group, name in SERVICE_GROUPS.items()
+        name: Subscription(groups, group, data.topic(name))
+        for group, name in SERVICE_GROUPS.items()
     }
     return _drain_services(data, work, backlog)
 
 
 def moderate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take landed tweets and forum pages to the table in one batch run, and return the table."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "moderate-sources")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "moderate-sources")
     feeds = [
         TweetFeed(data.table("tweets", spread=True)),
         ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors"))),
@@ -116,7 +121,7 @@ def moderate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw topic twice as the run ``r1`` and read the copies back."""
-    target = Workspace.fresh(spark, "replay").topic("raw")
+    target = Workspace.open(spark, "replay").topic("raw")
     replay.replay(Dataset(spark, data_dir).topic("raw"), target, copies=2, run_name="r1")
     return target.messages().select(
         *records.source_position(),
@@ -129,7 +134,7 @@ def replay_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw topic through the three services and report the real latency of each hop."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "load-run")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "load-run")
     replay.replay(data.topic("raw"), work.topic("raw"), run_name="r1")
     measured = latency.stage_latency(_drain_services(data, work, {}))
     hops = local_rows(spark, [(hop,) for hop in stored.HOPS_AND_TOTAL], "hop string")
@@ -140,7 +145,7 @@ def replay_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and classify the stored table again, write the corrected table and return it."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "rescore")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "rescore")
     target = VersionedTable(spark, work.path("posts"), schemas.STORED_POST)
     target.replace(upkeep.rescored(data.table("stored_posts", spread=True), data.moderator()))
     return target.read()
@@ -148,7 +153,7 @@ def rescore_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw posts whose link never reached the table to a copy of it, and return them."""
-    data, table = Dataset(spark, data_dir), Workspace.fresh(spark, "backfill").table()
+    data, table = Dataset(spark, data_dir), Workspace.open(spark, "backfill").table()
     table.append(data.table("stored_posts"), "initial")
     added = upkeep.backfill(data.topic("raw").usable_posts(), table.read(), data.moderator(), table)
     return added.select(
@@ -159,7 +164,7 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the result topic into the stored posts, keeping one current row per link."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "latest-posts")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "latest-posts")
     latest = LatestPosts(spark, work.path("latest_posts"))
     latest.merge(data.table("stored_posts", spread=True), "initial")
     latest.follow(work.consumer("latest", data.topic("result"))).awaitTermination()
@@ -168,7 +173,7 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_verdict_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analysts' table, split by day, and return it."""
-    data, work = Dataset(spark, data_dir), Workspace.fresh(spark, "verdicts")
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "verdicts")
     target = VersionedTable(spark, work.path("verdicts"), upkeep.VERDICT_ROW, partition_by="day")
     target.replace(upkeep.verdict_rows(data.table("stored_posts")))
     return target.read()
@@ -181,13 +186,8 @@ def _drain_services(data: Dataset, work: Workspace, backlog: Mapping[str, Source
         earlier = [backlog[topic]] if topic in backlog else []
         return work.consumer(topic, work.topic(topic), *earlier)
 
-    services.preprocess(consumer("raw"), data.cleaner(), work.topic("preprocessed")).awaitTermination()
-    services.classify(consumer("preprocessed"), data.model(), work.topic("result")).awaitTermination()
+    cleaner, model = data.cleaner(), data.model()
+    services.preprocess(consumer("raw"), cleaner, work.topic("preprocessed")).awaitTermination()
+    services.classify(consumer("preprocessed"), model, work.topic("result")).awaitTermination()
     services.store(consumer("result"), work.table()).awaitTermination()
     return work.table().read()
-
-
-def _embedded_database(work: Workspace) -> str:
-    if not is_local(work.spark):
-        raise RuntimeError(f"set {JDBC_URL} to a database that all executors can reach")
-    return f"jdbc:derby:{work.path('database').removeprefix('file:')};create=true"

@@ -1,4 +1,4 @@
-"""The results of ``moderation`` in DuckDB SQL, without the columns that hold the time of the run."""
+"""The results of ``moderation`` in DuckDB SQL, without the columns that hold the run's clock."""
 
 from postsieve.plans import shared_sql as sql
 from postsieve.plans.ingestion_sql import INGEST_ALL_SOURCES

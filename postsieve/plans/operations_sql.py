@@ -47,7 +47,8 @@ SELECT hop, date_trunc('minute', moment) AS minute_start, count(*) FILTER (step
        count(*) FILTER (step = -1) AS exited,
        sum(sum(step)) OVER (PARTITION BY hop ORDER BY minute_start)::BIGINT AS waiting
 FROM (
-    SELECT hop, unnest([entry_at, exit_at]) AS moment, unnest([1, -1]) AS step FROM hops WHERE ms >= 0
+    SELECT hop, unnest([entry_at, exit_at]) AS moment, unnest([1, -1]) AS step
+    FROM hops WHERE ms >= 0
 ) GROUP BY hop, minute_start"""
 
 STAGE_STALLS = f"""
@@ -60,8 +61,9 @@ held AS (
 )
 SELECT hop, min(entry_at) AS stall_start, max(exit_at) AS stall_end, count(*) AS posts,
        max(ms) / 1000 AS longest_wait_seconds
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY hop ORDER BY entry_at) AS stall FROM held)
-GROUP BY hop, stall"""
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY hop ORDER BY entry_at) AS stall FROM held
+) GROUP BY hop, stall"""
 
 LATENCY_BY_TEXT_LENGTH = f"""
 WITH {_HOPS}

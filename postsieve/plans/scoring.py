@@ -1,11 +1,13 @@
 """Cleaning and scoring with the given word lists and frozen model, and reports on both."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.models import suggestions
 from postsieve.operators.posts import VERDICT
-from postsieve.operators.wordlists import log_rejected_lines
+from postsieve.operators.wordlists import InlineWordList, log_rejected_lines
 from postsieve.plans.dataset import Dataset
 from postsieve.reports import verdicts, words
 
@@ -74,8 +76,11 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """New dictionary entries for frequent unknown tokens, by spelling and by context."""
     data = Dataset(spark, data_dir)
-    known = data.table("model_terms")
-    return suggestions.suggest_abbreviations(data.cleaned_raw(), known, data.abbreviations())
+    # Stop words are abbreviated like any others, so they stay in the texts and count as known.
+    cleaner = replace(data.cleaner(), stop_words=InlineWordList({}))
+    known = data.table("model_terms").select("term").union(data.table("stop_words"))
+    cleaned = cleaner.clean(data.topic_fields("raw", "text"))
+    return suggestions.suggest_abbreviations(cleaned, known, data.abbreviations())
 
 
 def flagged_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

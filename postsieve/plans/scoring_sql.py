@@ -13,7 +13,8 @@ from postsieve.plans.shared_sql import (
 )
 
 CLEAN_TEXT = f"""
-WITH {DICTIONARY}, {sql.cleaned("labelled_posts")} SELECT label_id, preprocessed_text FROM cleaned"""
+WITH {DICTIONARY}, {sql.cleaned("labelled_posts")}
+SELECT label_id, preprocessed_text FROM cleaned"""
 
 LOAD_ABBREVIATIONS = f"WITH {DICTIONARY} SELECT * FROM dictionary"
 
@@ -38,7 +39,8 @@ SELECT url, preprocessed_text, preprocessed_text <> by_default AS changed FROM c
 
 
 def _matches(pattern: str, *earlier: str) -> str:
-    return f"sum(len(regexp_extract_all({sql.stripped('lower(text)', *earlier)}, '{pattern}')))::BIGINT"
+    rest = sql.stripped("lower(text)", *earlier)
+    return f"sum(len(regexp_extract_all({rest}, '{pattern}')))::BIGINT"
 
 
 CLEANING_EFFECT = f"""

@@ -101,7 +101,8 @@ def cleaned(source: str, name: str = "cleaned", text: str = "text") -> str:
     WITH pieces AS (SELECT DISTINCT {text} AS whole, {tokens(text)} AS parts FROM {source}),
     words AS (
         SELECT whole, place, coalesce(expansion, token) AS word
-        FROM (SELECT whole, unnest(parts) AS token, generate_subscripts(parts, 1) AS place FROM pieces)
+        FROM (SELECT whole, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
+              FROM pieces)
         LEFT JOIN dictionary USING (token)
     ),
     joined AS (
@@ -229,7 +230,8 @@ unread AS (
     WHERE subreddit = 'indonesia' AND created_utc > coalesce(last_created_utc, 0)
 )"""
 FORUM_TEXT = (
-    "if(kind = 'comment', body, '[' || coalesce(title, 'None') || '] ' || coalesce(selftext, 'None'))"
+    "if(kind = 'comment', body,"
+    " '[' || coalesce(title, 'None') || '] ' || coalesce(selftext, 'None'))"
 )
 FORUM_POST = f"""
     {FORUM_TEXT} AS text, author,

@@ -105,6 +105,17 @@ def format_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stamp_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tweet with the stamp it would get if it were published the moment it was fetched."""
+    fetched = Dataset(spark, data_dir).table("tweets").select("url", "fetched_at")
+    return posts.stamp(fetched, "raw", clock=F.col("fetched_at"))
+
+
+def message_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key under which each labelled text would be published."""
+    return _texts(spark, data_dir).select("label_id", text.message_key("text").alias("message_key"))
+
+
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled texts in lower case."""
     return _applied(spark, data_dir, F.lower("text"))
@@ -180,7 +191,8 @@ def to_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shown(post_frame: DataFrame) -> DataFrame:
-    return post_frame.withColumn("extras", F.to_json("extras")).withColumnRenamed("key", "message_key")
+    readable = post_frame.withColumn("extras", F.to_json("extras"))
+    return readable.withColumnRenamed("key", "message_key")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ WITH {FORUM}
 SELECT records.* FROM records LEFT JOIN fetch_cursors USING (kind)
 WHERE created_utc > coalesce(last_created_utc, 0)"""
 OLDEST_PAGE = f"""
-WITH {FORUM} SELECT * FROM unread QUALIFY rank() OVER (PARTITION BY kind ORDER BY created_utc) <= 500"""
+WITH {FORUM}
+SELECT * FROM unread QUALIFY rank() OVER (PARTITION BY kind ORDER BY created_utc) <= 500"""
 
 _FORUM_POSTS = f"WITH {FORUM} SELECT {sql.FORUM_POST}, md5(text)[:16] AS message_key FROM records"
 NORMALIZE_SUBMISSIONS = f"{_FORUM_POSTS} WHERE kind = 'submission'"
@@ -38,6 +39,12 @@ SELECT tweet_date, strftime(tweet_date, '%Y-%m-%d %H:%M:%S') AS as_created_at,
        strftime(tweet_date, '%Y-%m-%dT%H:%M:%SZ') AS as_search_bound
 FROM tweets"""
 
+STAMP_STAGE = """
+SELECT url, fetched_at, strftime(fetched_at, '%Y-%m-%d %H:%M:%S.%f') AS injected_to_raw_at
+FROM tweets"""
+
+MESSAGE_KEY = "SELECT label_id, md5(text)[:16] AS message_key FROM labelled_posts"
+
 
 def _applied(step: str) -> str:
     return f"SELECT label_id, {step} AS text FROM labelled_posts"
@@ -69,11 +76,13 @@ SELECT label_id, row_number() OVER (PARTITION BY label_id ORDER BY word_no)::INT
 FROM ({_one_per_word(sql.tokens())}) ANTI JOIN stop_words USING (word)"""
 
 PREDICT_HATE_SPEECH = f"""
-WITH {sql.SCORED_PREPROCESSED} SELECT partition_id, msg_offset, flagged AS is_hate_speech FROM scored"""
+WITH {sql.SCORED_PREPROCESSED}
+SELECT partition_id, msg_offset, flagged AS is_hate_speech FROM scored"""
 
 TAG_ATTEMPT = f"""
 WITH {CHECKED}
-SELECT partition_id, msg_offset, {sql.canonical(OWN_EXTRAS, "MAP {'attempt': NULL::JSON}")} AS extras
+SELECT partition_id, msg_offset,
+       {sql.canonical(OWN_EXTRAS, "MAP {'attempt': NULL::JSON}")} AS extras
 FROM usable WHERE topic = 'raw'"""
 
 FOLD_EXTRAS = f"""
@@ -82,4 +91,5 @@ SELECT partition_id, msg_offset, {sql.canonical(OWN_EXTRAS, sql.OVERFLOW)} AS ex
 FROM usable WHERE topic = 'result'"""
 
 TO_TABLE_ROWS = f"""
-WITH {CHECKED} SELECT {RESULT_ROW}, produced_at AS injected_to_db_at FROM usable WHERE topic = 'result'"""
+WITH {CHECKED}
+SELECT {RESULT_ROW}, produced_at AS injected_to_db_at FROM usable WHERE topic = 'result'"""

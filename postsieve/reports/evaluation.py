@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.models.training import confusion_counts
 from postsieve.operators.running import running_sums
-from postsieve.session import checkpointed
+from postsieve.scratch import checkpointed
 
 _LEVELS_PER_BLOCK = 1_000
 

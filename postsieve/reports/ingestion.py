@@ -11,11 +11,12 @@ from postsieve.operators.tweets import TweetSearch
 
 
 def fetch_yield(tweets: DataFrame, search: TweetSearch = TweetSearch()) -> DataFrame:
-    """Per search call: its tweets by the first filter they fail, and the links it published first."""
+    """Per search call: its tweets by the first filter they fail, and its new links."""
+    is_stale = ~F.coalesce(search.is_recent(), F.lit(False))
     outcomes = {
         "other_language": ~F.coalesce(search.in_language(), F.lit(False)),
         "retweets": search.in_language() & ~search.is_original(),
-        "too_old": search.in_language() & search.is_original() & ~F.coalesce(search.is_recent(), F.lit(False)),
+        "too_old": search.in_language() & search.is_original() & is_stale,
         "published": search.matches(),
     }
     calls = tweets.groupBy("fetch_id").agg(

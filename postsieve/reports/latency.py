@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions import times
+from postsieve.functions.times import MICROS_PER_MILLI, MICROS_PER_SECOND
 from postsieve.operators import stored
 from postsieve.operators.frames import join_groups
 from postsieve.operators.percentiles import exact_percentiles
@@ -15,7 +16,7 @@ PERCENTILES_MS = {"p50_ms": 0.5, "p75_ms": 0.75, "p95_ms": 0.95, "p99_ms": 0.99,
 def stage_latency(stored_posts: DataFrame, *keys: str) -> DataFrame:
     """Per ``keys`` and hop: the number, mean and exact percentiles of the latencies."""
     hops = stored.explode_hops(stored_posts, stored.HOPS_AND_TOTAL)
-    summary = exact_percentiles(hops, [*keys, "hop"], "micros", PERCENTILES_MS, times.MICROS_PER_MILLI)
+    summary = exact_percentiles(hops, [*keys, "hop"], "micros", PERCENTILES_MS, MICROS_PER_MILLI)
     return summary.withColumnsRenamed({"count": "posts", "mean": "mean_ms"})
 
 
@@ -23,11 +24,10 @@ def latency_by_text_length(stored_posts: DataFrame) -> DataFrame:
     """Median and 95th percentile per hop and ``length_class``, a power of two."""
     length = F.length("text")
     highest_bit = F.pow(2, F.length(F.bin(length)) - 1).cast("long")
-    classed = stored_posts.where(F.isnotnull("text")).withColumn("length_class", F.least(length, highest_bit))
+    texts = stored_posts.where(F.isnotnull("text"))
+    hops = stored.explode_hops(texts.withColumn("length_class", F.least(length, highest_bit)))
     shares = {name: PERCENTILES_MS[name] for name in ("p50_ms", "p95_ms")}
-    summary = exact_percentiles(
-        stored.explode_hops(classed), ["hop", "length_class"], "micros", shares, times.MICROS_PER_MILLI
-    )
+    summary = exact_percentiles(hops, ["hop", "length_class"], "micros", shares, MICROS_PER_MILLI)
     return summary.withColumnRenamed("count", "posts").drop("mean")
 
 
@@ -41,10 +41,10 @@ def ingest_freshness(live: DataFrame, late_seconds: int = times.HOUR) -> DataFra
     keys, shares = ["type", "day"], {"p50_seconds": 0.5, "p95_seconds": 0.95}
     counts = delays.groupBy(keys).agg(
         F.count("*").alias("posts"),
-        F.count_if(F.col("micros") > late_seconds * times.MICROS_PER_SECOND).alias("late_posts"),
+        F.count_if(F.col("micros") > late_seconds * MICROS_PER_SECOND).alias("late_posts"),
         F.count_if(F.col("micros") < 0).alias("future_posts"),
     )
-    summary = exact_percentiles(delays, keys, "micros", shares, times.MICROS_PER_SECOND)
+    summary = exact_percentiles(delays, keys, "micros", shares, MICROS_PER_SECOND)
     return join_groups(counts, summary.select(*keys, *shares), keys)
 
 
@@ -76,7 +76,8 @@ def stage_backlog(stored_posts: DataFrame) -> DataFrame:
     """Per hop and minute: the posts that entered, those that left and those still ``waiting``."""
     passages = stored.explode_hops(stored_posts).where(F.col("micros") >= 0)
     events = passages.select("hop", F.posexplode(F.array("start", "end")).alias("is_exit", "at"))
-    minutes = events.groupBy("hop", times.period_start("at", times.MINUTE).alias("minute_start")).agg(
+    minute_start = times.period_start("at", times.MINUTE).alias("minute_start")
+    minutes = events.groupBy("hop", minute_start).agg(
         F.sum(1 - F.col("is_exit")).alias("entered"), F.sum("is_exit").alias("exited")
     )
     change = {"waiting": F.col("entered") - F.col("exited")}
@@ -88,7 +89,8 @@ def stage_stalls(stored_posts: DataFrame, held_seconds: int = times.MINUTE) -> D
 
     Waits that begin in the same period of that length always overlap, so they are merged first.
     """
-    held = stored.explode_hops(stored_posts).where(F.col("micros") > held_seconds * times.MICROS_PER_SECOND)
+    is_held = F.col("micros") > held_seconds * MICROS_PER_SECOND
+    held = stored.explode_hops(stored_posts).where(is_held)
     periods = held.groupBy("hop", times.period_number("start", held_seconds).alias("period")).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
@@ -103,6 +105,6 @@ def stage_stalls(stored_posts: DataFrame, held_seconds: int = times.MINUTE) -> D
         F.min("start").alias("stall_start"),
         F.max("end").alias("stall_end"),
         F.sum("posts").alias("posts"),
-        (F.max("longest") / times.MICROS_PER_SECOND).alias("longest_wait_seconds"),
+        (F.max("longest") / MICROS_PER_SECOND).alias("longest_wait_seconds"),
     )
     return stalls.drop("stall")

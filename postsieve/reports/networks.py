@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators import graphs, stored
-from postsieve.session import checkpointed, stashed
+from postsieve.scratch import checkpointed, stashed
 
 
 def flagged_mention_groups(live: DataFrame) -> DataFrame:
-    """Each account tied to others by flagged mentions, with the name and size of its whole group."""
-    mentions = _tweets(live.where("flagged")).select("account", F.explode("targets").alias("target"))
-    ends = F.least("account", "target").alias("source"), F.greatest("account", "target").alias("target")
-    ties = stashed(mentions.select(*ends).distinct())
+    """Each account tied to others by flagged mentions, with the name and size of its group."""
+    mentions = _tweets(live.where("flagged")).select("account", F.explode("targets").alias("other"))
+    ends = F.least("account", "other"), F.greatest("account", "other")
+    ties = stashed(mentions.select(*ends).toDF("source", "target").distinct())
     members = graphs.connected_components(ties).toDF("account", "group_name")
     sizes = checkpointed(members.groupBy("group_name").agg(F.count("*").alias("group_size")))
     neighbours = (

@@ -19,10 +19,11 @@ def audit(stored_posts: DataFrame) -> DataFrame:
         F.equal_null("type", F.lit(kind)) & F.equal_null("social_media", F.lit(platform))
         for kind, platform in schemas.PLATFORM_OF_TYPE.items()
     ]
+    is_reversed = [F.col(end) < F.col(start) for start, end in stored.HOPS.values()]
     defects = {
         "missing_text": F.isnull("text") | F.isnull("preprocessed_text"),
         "missing_time": reduce(or_, map(F.isnull, time_columns)),
-        "out_of_order": reduce(or_, [F.col(end) < F.col(start) for start, end in stored.HOPS.values()]),
+        "out_of_order": reduce(or_, is_reversed),
         "no_verdict": F.isnull("verdict"),
         "bad_type": ~reduce(or_, is_known_type),
     }
@@ -43,9 +44,8 @@ def audit(stored_posts: DataFrame) -> DataFrame:
 def extras_key_profile(stored_posts: DataFrame) -> DataFrame:
     """Each top-level key of ``extras`` by JSON type: how common it is and when it was seen."""
     all_rows = stored_posts.agg(F.count("*")).scalar()
-    members = stored.with_parsed_extras(stored_posts).select(
-        "injected_to_db_at", F.explode(documents.fields("parsed_extras")).alias("extras_key", "value")
-    )
+    member = F.explode(documents.fields("parsed_extras")).alias("extras_key", "value")
+    members = stored.with_parsed_extras(stored_posts).select("injected_to_db_at", member)
     return members.groupBy("extras_key", documents.json_type("value").alias("json_type")).agg(
         F.count("*").alias("posts"),
         (F.count("*") / all_rows).alias("share"),

@@ -39,6 +39,7 @@ def daily_latency(stored_posts: DataFrame) -> DataFrame:
 
 def author_sketches(live: DataFrame) -> DataFrame:
     """Per platform and day of posting: HyperLogLog sketches of all authors and of flagged ones."""
+    flagged_author = F.when(F.col("flagged"), F.col("author"))
     return (
         live.where(F.isnotnull("created_at") & F.isnotnull(stored.known_author()))
         # The sketch would skip an empty name, but not its hash.
@@ -47,13 +48,13 @@ def author_sketches(live: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("posts"),
             F.hll_sketch_agg("author", _LOG_REGISTERS).alias("authors"),
-            F.hll_sketch_agg(F.when(F.col("flagged"), F.col("author")), _LOG_REGISTERS).alias("flagged_authors"),
+            F.hll_sketch_agg(flagged_author, _LOG_REGISTERS).alias("flagged_authors"),
         )
     )
 
 
 def distinct_authors(sketches: DataFrame, period: Column) -> DataFrame:
-    """Combine daily sketches into estimates per platform and ``period``, any function of ``day``."""
+    """Estimates from daily sketches, per platform and ``period``, any function of ``day``."""
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
         for name in ("authors", "flagged_authors")
@@ -70,6 +71,7 @@ def frequent_flagged_words(live: DataFrame, error: float = 0.001) -> DataFrame:
     """
     word = F.explode(text.stored_words("preprocessed_text")).alias("word")
     leaders = F.expr(f"approx_top_k(word, {round(2 / error)}, {round(10 / error)})")
-    summary = live.where("flagged").select(word).agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
+    words = live.where("flagged").select(word)
+    summary = words.agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
     estimates = summary.select(F.inline("leaders").alias("word", "uses"), "total_words")
     return estimates.where(F.col("uses") >= 1.5 * error * F.col("total_words"))

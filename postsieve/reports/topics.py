@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.functions import times
 from postsieve.operators.records import is_received, value_bytes
 from postsieve.operators.running import running_sums, with_row_numbers
-from postsieve.session import checkpointed
+from postsieve.scratch import checkpointed
 
 _PARTITION = ["topic", "partition_id"]
 
@@ -84,10 +84,11 @@ def one_minute_rate(records: DataFrame, horizon_minutes: int = 30) -> DataFrame:
     day = F.floor(F.col("minute") / (times.DAY // times.MINUTE))
     totals = {"total_messages": "messages", "total_bytes": "bytes"}
     age = F.col("age")
+    minute_start = F.timestamp_seconds((F.col("minute") + age) * times.MINUTE)
     return (
         running_sums(minutes, ["topic"], "minute", day, totals)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(horizon_minutes - 1))))
-        .groupBy("topic", F.timestamp_seconds((F.col("minute") + age) * times.MINUTE).alias("minute_start"))
+        .groupBy("topic", minute_start.alias("minute_start"))
         .agg(
             *[F.max(F.when(age == 0, F.col(name))).alias(name) for name in totals],
             F.sum(F.col("message_rate") * F.exp(-age)).alias("messages_per_second"),

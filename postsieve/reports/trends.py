@@ -3,7 +3,7 @@
 All reports take the rows that ``postsieve.operators.stored.live`` gives.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import text, times
@@ -11,7 +11,7 @@ from postsieve.operators import stored
 from postsieve.operators.frames import top_per_group
 from postsieve.operators.stored import ACCOUNT
 from postsieve.reports.verdicts import flag_counts
-from postsieve.session import checkpointed
+from postsieve.scratch import checkpointed
 
 
 def daily_hate_rate(live: DataFrame) -> DataFrame:
@@ -35,9 +35,10 @@ def hate_spikes(
         .agg(F.count("*").alias("flagged"))
     )
     in_order = Window.partitionBy("social_media").orderBy("hour")
+    before = in_order.rangeBetween(-baseline_hours, -1)
     compared = hours.withColumns(
         {
-            "recent": F.zeroifnull(F.sum("flagged").over(in_order.rangeBetween(-baseline_hours, -1))),
+            "recent": F.zeroifnull(F.sum("flagged").over(before)),
             "hours_known": F.col("hour") - F.min("hour").over(in_order),
         }
     )
@@ -61,7 +62,9 @@ def top_flagged_authors(live: DataFrame, count: int = 100) -> DataFrame:
             F.max(F.when(F.col("flagged"), F.col("created_at"))).alias("flagged_at"),
         )
     )
-    authors = links.groupBy(*ACCOUNT).agg(*flag_counts(), F.max("flagged_at").alias("last_flagged_at"))
+    authors = links.groupBy(*ACCOUNT).agg(
+        *flag_counts(), F.max("flagged_at").alias("last_flagged_at")
+    )
     offenders = authors.where(F.col("flagged") > 0)
     return top_per_group(offenders, ["social_media"], [F.desc("flagged"), "author"], count).select(
         "social_media", "place", "author", "posts", "flagged", "flagged_rate", "last_flagged_at"
@@ -102,7 +105,7 @@ def flagged_term_odds(live: DataFrame, min_posts: int = 5) -> DataFrame:
     common = checkpointed(counts.where(F.expr("flagged_posts + other_posts") >= min_posts))
     totals = common.where(F.col("word") == "")
 
-    def odds(name: str):
+    def odds(name: str) -> Column:
         return (F.col(name) + 0.5) / (totals.select(name).scalar() - F.col(name) + 0.5)
 
     ratio = odds("flagged_posts") / odds("other_posts")

@@ -31,7 +31,11 @@ def review_queue(scored: DataFrame, size: int = 50) -> DataFrame:
     candidates = (
         scored.where(F.col("score") > 0)
         .groupBy(times.day("produced_at").alias("day"), "social_media", "preprocessed_text")
-        .agg(F.min("link").alias("link"), F.count("*").alias("copies"), F.max("score").alias("score"))
+        .agg(
+            F.min("link").alias("link"),
+            F.count("*").alias("copies"),
+            F.max("score").alias("score"),
+        )
     )
     order = [F.round("score", 6).desc(), "preprocessed_text"]
     return top_per_group(candidates, ["day", "social_media"], order, size).select(

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions import text, times
@@ -60,9 +60,11 @@ def cleaning_effect(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
-def abbreviation_usage(posts: DataFrame, abbreviations: DataFrame, stop_words: DataFrame) -> DataFrame:
+def abbreviation_usage(
+    posts: DataFrame, abbreviations: DataFrame, stop_words: DataFrame
+) -> DataFrame:
     """Per dictionary entry: its ``uses`` in ``text`` and the ``posts`` they are spread over."""
-    used = _word_counts(_explode_uses(with_tokens(posts.select("text"), "token", "text"), "token"), ["token"])
+    used = _word_counts(with_tokens(posts.select("text"), "token", "text"), "token")
     stops = stop_words.groupBy(F.col("word").alias("expansion")).agg(F.lit(True).alias("stops"))
     return (
         abbreviations.join(used, "token", "left")
@@ -75,10 +77,9 @@ def abbreviation_usage(posts: DataFrame, abbreviations: DataFrame, stop_words: D
 def unknown_terms(cleaned: DataFrame, model: LinearClassifier) -> DataFrame:
     """Every term of ``preprocessed_text`` that the model lacks, and the posts it turns up in."""
     scored = model.score(cleaned).withColumn("term", text.terms("preprocessed_text"))
-    uses = _explode_uses(scored.select("produced_at", "score", "term"), "term")
     counts = _word_counts(
-        uses,
-        ["term"],
+        scored.select("produced_at", "score", "term"),
+        "term",
         F.count_if(F.col("is_first_use") & (F.col("score") > 0)).alias("flagged_posts"),
         F.min("produced_at").alias("first_seen"),
     )
@@ -114,15 +115,16 @@ def vocabulary_coverage(cleaned: DataFrame, model: LinearClassifier) -> DataFram
     return days.withColumn("coverage", F.try_divide(F.expr("terms - unknown_uses"), "terms"))
 
 
-def _explode_uses(rows: DataFrame, column: str) -> DataFrame:
-    """One row per word of the array ``column``, marking one use of each word in each row."""
+def _word_counts(rows: DataFrame, column: str, *more: Column) -> DataFrame:
+    """Per word of the arrays in ``column``: its ``uses``, the ``posts`` holding it, and ``more``.
+
+    Sorting each array marks one use per post as ``is_first_use``, so no distinct count is needed.
+    """
     ordered = with_pinned(rows, "_words", F.sort_array(column)).drop(column)
     uses = ordered.select("*", F.posexplode("_words").alias("_at", column))
     is_first_use = ~F.equal_null(F.get("_words", F.col("_at") - 1), column)
-    return uses.withColumn("is_first_use", is_first_use).drop("_words", "_at")
-
-
-def _word_counts(uses: DataFrame, keys: list[str], *more) -> DataFrame:
-    return uses.groupBy(keys).agg(
-        F.count("*").alias("uses"), F.count_if("is_first_use").alias("posts"), *more
+    return (
+        uses.withColumn("is_first_use", is_first_use)
+        .groupBy(column)
+        .agg(F.count("*").alias("uses"), F.count_if("is_first_use").alias("posts"), *more)
     )

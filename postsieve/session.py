@@ -1,14 +1,10 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate data."""
+"""The Spark session."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows the planning of each micro-batch.
@@ -26,38 +22,3 @@ def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postsieve-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/postsieve/{label}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
-def stashed(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table: compact, and of a size the planner knows."""
-    path = fresh_path(rows.sparkSession, "stash")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

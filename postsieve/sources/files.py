@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 # The session setting that bounds how much a stream over files takes into one batch.
 MAX_BATCH_BYTES = "spark.postsieve.stream.maxBatchBytes"
-_DEFAULT_BATCH_BYTES_PER_CORE = 256 << 20
+_DEFAULT_BATCH_BYTES_PER_CORE = 64 << 20
+
+BATCH_PREFIX = "batch="
 
 _MIN_TASK_BYTES = 128 << 10
 _MAX_TASK_BYTES = 128 << 20
@@ -69,30 +71,52 @@ class Location:
         elif not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {draft.path} to {target.path}")
 
+    def write_until_exit(self, rows: DataFrame) -> None:
+        """Write a temporary table. That fails if the path exists, so only it is ever removed."""
+        rows.write.mode("errorifexists").parquet(self.path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def holds_rows(self) -> bool:
+        """Whether the output of one Parquet write has rows; without any it is one empty file."""
+        if self.entry_count() > 2:
+            return True
+        parts = [self / name for name in self.children()]
+        return any(not part._is_file() or part._row_groups() > 0 for part in parts)
+
     def read(self, schema: StructType, spread: bool = False) -> DataFrame:
         """Scan the Parquet data here. ``spread`` keeps all cores busy even if it has few parts."""
-        rows = self.spark.read.schema(schema).parquet(self.path).select(schema.names)
-        return self._spread(rows) if spread else rows
+        reader = self.spark.read.schema(schema)
+        rows = reader.parquet(self.path, recursiveFileLookup=not self._is_partitioned())
+        return (self._spread(rows) if spread else rows).select(schema.names)
 
     def stream(self, schema: StructType, spread: bool = False) -> DataFrame:
         """Like ``read``, as a stream of the files that are here and those that arrive."""
         default_bytes = _DEFAULT_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(schema).options(
-            recursiveFileLookup=True,
+            recursiveFileLookup=not self._is_partitioned(),
             maxBytesPerTrigger=self.spark.conf.get(MAX_BATCH_BYTES, str(default_bytes)),
         )
-        # The file source takes a single file only if it is written as a pattern.
-        rows = reader.parquet(re.sub("([^/]+)$", r"{\1}", self.path) if self._is_file() else self.path)
-        return self._spread(rows) if spread else rows
+        # The file source takes a single file only if its name is written as a pattern.
+        path = re.sub("([^/]+)$", r"{\1}", self.path) if self._is_file() else self.path
+        rows = reader.parquet(path)
+        return (self._spread(rows) if spread else rows).select(schema.names)
+
+    def _is_partitioned(self) -> bool:
+        """Whether subfolders are named ``column=value``, other than those of appended batches."""
+
+        def count(pattern: str) -> int:
+            return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
+
+        return not self._is_file() and count("*=*") > count(f"{BATCH_PREFIX}*")
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Deal out the rows of a small input that few tasks would read; never shuffle a large one."""
+        """Deal out a small input that few tasks would read; a large one is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
         summary = self._file_system.getContentSummary(self._hadoop_path)
         tasks = min(cores, math.ceil(summary.getLength() / _MIN_TASK_BYTES))
         parts = self._row_groups() if self._is_file() else summary.getFileCount()
-        is_enough = 2 * max(parts, summary.getLength() / _MAX_TASK_BYTES) > tasks
-        return rows if is_enough or tasks == 0 else rows.repartition(tasks)
+        is_enough = 2 * max(1, parts, summary.getLength() / _MAX_TASK_BYTES) > tasks
+        return rows if is_enough else rows.repartition(tasks)
 
     def _row_groups(self) -> int:
         parquet = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader

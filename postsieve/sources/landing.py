@@ -56,7 +56,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` of one hand-kept text file, such as the abbreviation list."""
     content = F.regexp_replace("value", r"\n\z", "")
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(content, "\n")))
-    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
+    return lines.selectExpr("bigint(pos + 1) AS line_no", "col AS line")
 
 
 def read_words(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.sources.files import Location
+from postsieve.sources.files import BATCH_PREFIX, Location
 
 
 class Sink(Protocol):
@@ -40,7 +40,12 @@ class _ParquetTable:
             rows.write.parquet(path)
         else:
             # Rebalancing gives few files per partition and still splits a very large partition.
-            rows.hint("rebalance", self.partition_by).write.parquet(path, partitionBy=self.partition_by)
+            balanced = rows.hint("rebalance", self.partition_by)
+            balanced.write.partitionBy(self.partition_by).parquet(path)
+
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -55,16 +60,20 @@ class AppendTable(_ParquetTable):
 
         def write(path: str) -> bool:
             self._write(rows, path)
-            return not self.spark.read.schema(self.schema).parquet(path).isEmpty()
+            return Location(self.spark, path).holds_rows()
 
-        self.location.commit(f"batch={batch_key or 'once-' + uuid.uuid4().hex}", write)
+        self.location.commit(BATCH_PREFIX + (batch_key or f"once-{uuid.uuid4().hex}"), write)
 
     def has_batch(self, batch_key: str) -> bool:
-        return (self.location / f"batch={batch_key}").exists()
+        return (self.location / (BATCH_PREFIX + batch_key)).exists()
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self.location.read(self.schema) if self.location.exists() else self._no_rows()
+        if not self.location.exists():
+            return self._no_rows()
+        if self.partition_by is None:
+            return self.location.read(self.schema)
+        return self._scan(self.location.path)
 
 
 class VersionedTable(_ParquetTable):
@@ -82,10 +91,7 @@ class VersionedTable(_ParquetTable):
     def read(self) -> DataFrame:
         """The current rows."""
         current = [history[-1] for history in self._histories()]
-        if not current:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*current).select(self.schema.names)
+        return self._scan(*current) if current else self._no_rows()
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
@@ -173,6 +179,6 @@ def aggregated(keys: Sequence[str], **aggregates: Callable) -> Combine:
 
 
 def near_days(rows: DataFrame, before: int = 0, after: int = 0) -> Column:
-    """A test for a ``day`` number near one of those in ``rows``, in a form that prunes partitions."""
+    """A test for a ``day`` number near one in ``rows``, in a form that prunes partitions."""
     days = {day for (day,) in rows.select("day").distinct().collect()}
     return F.col("day").isin({day + step for day in days for step in range(-before, after + 1)})

@@ -25,7 +25,9 @@ class TopicThroughput:
 
     def __init__(self, spark: SparkSession, path: str):
         # The stream emits running counts, so a minute's greatest are its newest.
-        newest = aggregated(["topic", "minute_start"], messages=F.max, total_bytes=F.max, errors=F.max)
+        newest = aggregated(
+            ["topic", "minute_start"], messages=F.max, total_bytes=F.max, errors=F.max
+        )
         self._minutes = KeyedTable(spark, path, self.SCHEMA, newest)
 
     def follow(self, records: DataFrame, run: Run) -> StreamingQuery:
@@ -85,8 +87,8 @@ class TrendingHashtags:
     def follow(self, stored_posts: DataFrame, run: Run) -> StreamingQuery:
         """Count a stream of table rows, ranking again only the windows that a batch touches."""
         flagged = stored.live(stored_posts).where("flagged")
-        window = F.window("created_at", "1 hour", "15 minutes")
-        uses = stored.explode_hashtags(flagged).select(window["start"].alias("window_start"), "hashtag")
+        window_start = F.window("created_at", "1 hour", "15 minutes")["start"].alias("window_start")
+        uses = stored.explode_hashtags(flagged).select(window_start, "hashtag")
         return run.start(uses.withColumn("day", times.day_number("window_start")), self._add)
 
     def read(self) -> DataFrame:
@@ -96,10 +98,11 @@ class TrendingHashtags:
         counted = uses.groupBy(uses.columns).agg(F.count("*").alias("flagged_posts"))
         with cached(counted):
             self._counts.merge(counted, batch_key)
-            touched = self._counts.read().where(near_days(counted))
-            touched = touched.join(counted.select("window_start").distinct(), "window_start", "semi")
+            nearby = self._counts.read().where(near_days(counted))
+            touched = nearby.join(counted.select("window_start").distinct(), "window_start", "semi")
             order = [F.desc("flagged_posts"), "hashtag"]
-            self._ranking.merge(top_per_group(touched, ["window_start"], order, self._places), batch_key)
+            leaders = top_per_group(touched, ["window_start"], order, self._places)
+            self._ranking.merge(leaders, batch_key)
 
     @staticmethod
     def _best_per_place(rankings: DataFrame) -> DataFrame:

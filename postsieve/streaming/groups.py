@@ -1,5 +1,6 @@
 """Reader groups: independent readers of a topic whose progress is a table of offsets."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
 from postsieve.operators.codecs import Codec
+from postsieve.operators.frames import local_rows
 from postsieve.sources.files import Location
 from postsieve.sources.tables import KeyedTable, aggregated
 from postsieve.sources.topics import Source, Topic
@@ -21,6 +23,11 @@ def reads_from_start() -> Column:
     return F.col("group_id").startswith("multiplier")
 
 
+def subscribed(spark: SparkSession, topic_of_group: Mapping[str, str]) -> DataFrame:
+    """Subscriptions, as rows of ``group_id, topic``."""
+    return local_rows(spark, topic_of_group.items(), "group_id string, topic string")
+
+
 class OffsetStore(KeyedTable):
     """The first offset that each group has not yet read in each partition; it never goes back."""
 
@@ -67,7 +74,7 @@ class ReaderGroups:
         self.offsets.merge(_next_offsets(delivered, _READER).unionByName(self.starts))
 
     def deliver(self, stream: DataFrame, on_records: BatchHandler, run: Run) -> StreamingQuery:
-        """Serve all subscriptions from one scan, giving a record once to each group that needs it."""
+        """Serve all subscriptions from one stream; each group gets its unread records once."""
 
         def handle(batch: DataFrame, batch_key: str) -> None:
             delivered = self.unread(batch.join(self.subscriptions, "topic"))

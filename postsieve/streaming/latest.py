@@ -39,4 +39,5 @@ class LatestPosts:
     @classmethod
     def _winners(cls, versions: DataFrame) -> DataFrame:
         winner = F.max(F.struct("injected_to_raw_at", "flagged", "text", "author")).alias("winner")
-        return versions.groupBy("link").agg(winner).select("link", "winner.*").select(cls.SCHEMA.names)
+        winners = versions.groupBy("link").agg(winner).select("link", "winner.*")
+        return winners.select(cls.SCHEMA.names)

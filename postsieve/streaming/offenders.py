@@ -43,7 +43,7 @@ def with_recent_strikes(strikes: DataFrame) -> DataFrame:
 
     # A strike is met twice: when it happens, and a day later when it expires.
     events = strikes.withColumn("expires", F.explode(F.array(F.lit(False), F.lit(True))))
-    at = F.when(F.col("expires"), times.shifted("created_at", times.DAY)).otherwise(F.col("created_at"))
+    at = F.coalesce(F.when(F.col("expires"), times.shifted("created_at", times.DAY)), "created_at")
     events = events.withColumn("at", at).withColumn("hour", times.period_number("at", times.HOUR))
     in_hour = Window.partitionBy(*ACCOUNT, "hour")
     so_far = in_hour.orderBy("at", F.desc("expires"))
@@ -80,8 +80,8 @@ class OffenderAlerts:
     def follow(self, stored_posts: DataFrame, run: Run) -> StreamingQuery:
         """Keep the alerts up to date, looking again only at the accounts and days of each batch."""
         flagged = _attributable(stored_posts).where("flagged")
-        strikes = flagged.select(*ACCOUNT, "created_at", times.day_number("created_at").alias("day"))
-        return run.start(strikes, self._add)
+        day = times.day_number("created_at").alias("day")
+        return run.start(flagged.select(*ACCOUNT, "created_at", day), self._add)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -103,7 +103,9 @@ class PostingSessions:
     and slots are joined when read, so a late post that bridges two sessions needs no special care.
     """
 
-    SLOT = schemas.struct(_ACCOUNT, slot=LONG, first=TIMESTAMP, last=TIMESTAMP, posts=LONG, flagged=LONG)
+    SLOT = schemas.struct(
+        _ACCOUNT, slot=LONG, first=TIMESTAMP, last=TIMESTAMP, posts=LONG, flagged=LONG
+    )
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * times.MINUTE):
         summed = aggregated([*ACCOUNT, "slot"], first=F.min, last=F.max, posts=F.sum, flagged=F.sum)

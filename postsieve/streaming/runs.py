@@ -32,7 +32,9 @@ class Run:
     follow: bool = False
     poll_seconds: float = 2.0
 
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each batch and a key that stays the same if the batch is retried."""
         spark = stream.sparkSession
 
@@ -42,7 +44,7 @@ class Run:
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(keyed)
         if self.follow:
-            writer = writer.trigger(processingTime=f"{round(self.poll_seconds * 1000)} milliseconds")
+            writer = writer.trigger(processingTime=f"{self.poll_seconds:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
         with _STARTING, _defaults(spark, _STATE_DEFAULTS):

@@ -23,15 +23,22 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def publish_unique(
-    tweet_stream: DataFrame, target: Topic, run: Run, search: TweetSearch = TweetSearch()
+    tweet_stream: DataFrame,
+    target: Topic,
+    run: Run,
+    search: TweetSearch = TweetSearch(),
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Publish the wanted tweets, leaving out those that an overlapping search already returned.
 
-    An edited text under the same link is a new post.
+    An edited text under the same link is a new post. Published tweets are remembered for good,
+    unless a ``lateness`` such as ``7 days`` says that older ones no longer need publishing.
     """
-    wanted = tweet_stream.where(search.matches()).select(
-        "url", "username", "rendered_content", times.period_start("tweet_date", 1).alias("tweet_date")
-    )
+    second = times.period_start("tweet_date", 1).alias("tweet_date")
+    wanted = tweet_stream.where(search.matches())
+    wanted = wanted.select("url", "username", "rendered_content", second)
+    if lateness is not None:
+        wanted = wanted.withWatermark("tweet_date", lateness)
     return run.start(
         first_sightings(wanted),
         lambda batch, key: target.publish(tweets.to_posts(batch), key),

@@ -87,7 +87,8 @@ class _Maker(random.Random):
         return "".join(self.choice(_PIECES) + self.choice(_GAPS) for _ in range(self.randrange(8)))
 
     def labelled(self, label_id: int) -> tuple:
-        return label_id, self.choice(_TYPES)[1], self.maybe(self.text()), self.choice([0, 0, 1, 2, None])
+        label = self.choice([0, 0, 1, 2, None])
+        return label_id, self.choice(_TYPES)[1], self.maybe(self.text()), label
 
     def tweet(self) -> dict:
         call = self.randrange(6)
@@ -148,12 +149,13 @@ class _Maker(random.Random):
             **self.verdict(),
             **self.choice([*overflow, {"key": 1, "topic": 2, "message": 3, "score": 4, "Text": 5}]),
         }
+        minute = self.choice([0, 0, 29, 30, 119, 120, 3000, self.random() * 200])
         return record(
             offset,
             _BROKEN_PAYLOADS[offset // 3] if offset < 3 * len(_BROKEN_PAYLOADS) else message,
             self.choice(["raw", "raw", "raw", "preprocessed", "result", "other"]),
             partition_id=self.choice([0, 0, 1, 2]),
-            produced_at=at(minutes=self.choice([0, 0, 29, 30, 119, 120, 3000, self.random() * 200])),
+            produced_at=at(minutes=minute),
             transport_error=self.choice([None] * 30 + ["timed out", ""]),
         )
 

@@ -22,7 +22,8 @@ def test_running_sums_and_maxima_carry_over_blocks(spark):
     values = {key: [chance.randint(-9, 99) for _ in range(60)] for key in ("a", None)}
     rows = [(key, place, value) for key in values for place, value in enumerate(values[key])]
     scan = ["key"], "place", F.floor(F.col("place") / 7)
-    summed = running.running_sums(frame(spark, "key string, place int, n long", rows), *scan, {"sum": "n"})
+    plain = frame(spark, "key string, place int, n long", rows)
+    summed = running.running_sums(plain, *scan, {"sum": "n"})
     both = running.earlier_maxima(summed, *scan, {"max": "n"})
     expected = [
         (key, place, n, sum(values[key][: place + 1]), max(values[key][:place], default=None))
@@ -35,7 +36,7 @@ def test_row_numbers_run_through_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sizes = {"hot": 900, "cold": 3, None: 40}
-    expected = [(key, 0, -place, size - place) for key, size in sizes.items() for place in range(size)]
+    expected = [(key, 0, -n, size - n) for key, size in sizes.items() for n in range(size)]
     rows = frame(session, "key string, time int, id int", [row[:3] for row in expected])
     assert_same_rows(running.with_row_numbers(rows, ["key"], ["time", "id"], "number"), expected)
 
@@ -110,7 +111,8 @@ def solved_page_rank(nodes: list[str], edges: set[tuple[str, str]]) -> dict[str,
 )
 def test_page_rank_solves_its_equations(spark, edges):
     nodes = [str(number) for number in range(32)]
-    ranks = graphs.page_rank(frame(spark, "node string", zip(nodes)), frame(spark, EDGE, edges), edges_per_shard=4)
+    graph = frame(spark, "node string", zip(nodes)), frame(spark, EDGE, edges)
+    ranks = graphs.page_rank(*graph, edges_per_shard=4)
     assert dict(rows_of(ranks)) == pytest.approx(solved_page_rank(nodes, edges), rel=1e-7)
 
 

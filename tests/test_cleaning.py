@@ -24,11 +24,11 @@ CLEANED = {
     "#a,b c # d": "c d",
     "budi@mail.example": "budi example",
     "café naïve": "caf na ve",
-    "#tag satu #tag\u001cdua #tag​tiga": "satu dua",
+    "#tag\u00a0satu #tag\u001cdua #tag\u200btiga": "satu dua",
     "@http://x.y z": "z",
     "@anihttp://x.y z": "z",
     "macet_total 24/7 macet": "macet total 24 7 macet",
-    "İstanbul Kota": "i stanbul kota",
+    "İstanbul \u212aota": "i stanbul kota",
     "!!! 😡": "",
     "": "",
     None: None,
@@ -56,7 +56,7 @@ def test_a_very_long_text_is_cleaned_to_its_end(spark):
 
 def test_the_retweet_marker_goes_only_on_request(spark):
     cleaner = builders.cleaner(spark, strip_retweet_marker=True)
-    expected = {"RT halo": "halo", "START now": "sta now", "rt Rt RT": "rt rt rt"}
+    expected = {"RT halo": "halo", "START\u00a0now": "sta now", "rt Rt RT": "rt rt rt"}
     assert_same_rows(cleaner.clean(texts(spark, expected)), list(expected.items()))
 
 
@@ -88,12 +88,13 @@ def test_the_fused_tokenizer_equals_its_two_steps(spark, values):
 
 def test_markup_is_found_as_cleaning_meets_it(spark):
     rows = texts(spark, ["#A! http://x/#b #c@d @E,@e", None])
-    found = with_markup(with_markup(rows, "tags", "text", text.HASHTAG), "names", "text", text.MENTION)
+    tagged = with_markup(rows, "tags", "text", text.HASHTAG)
+    found = with_markup(tagged, "names", "text", text.MENTION)
     assert rows_of(found.drop("text")) == [(["#a!", "#c@d"], ["@e", "@e"]), ([], [])]
 
 
 def test_abbreviation_lines_are_parsed_and_rejects_reported(spark, caplog):
-    content = ["a,old", "", " a ,\tnew one\r,extra", "b;c", '"q,r"', ",", "B,"]
+    content = ["a,old", "", " a\u00a0,\tnew one\r,extra", "b;c", '"q,r"', ",", "B,"]
     lines = frame(spark, schemas.ABBREVIATION_LINE, enumerate(content, 1))
     expected = [("a", "new one", 3), ('"q', 'r"', 5), ("", "", 6), ("B", "", 7)]
     assert_same_rows(wordlists.parse_abbreviations(lines), expected)

@@ -4,10 +4,17 @@ import json
 
 import pytest
 
-from postsieve import cli, commands, schemas
+from postsieve import schemas
+from postsieve.cli.parser import build_parser
+from postsieve.cli.wiring import Wiring
 from postsieve.jobs.upkeep import VERDICT_ROW
+from postsieve.operators.forum import KINDS
 from postsieve.sources.tables import AppendTable, VersionedTable
 from postsieve.sources.topics import FolderTopic
+from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput
+from postsieve.streaming.latest import LatestPosts
+from postsieve.streaming.offenders import PostingSessions
+from postsieve.streaming.replies import FlaggedReplies
 from tests.builders import MODEL_TERMS, at, frame, land, messages, stored_post
 from tests.comparing import rows_of
 
@@ -19,8 +26,8 @@ JUDGED = [("baik", '{"is_hate_speech":false}'), ("bodoh banget", '{"is_hate_spee
 @pytest.fixture
 def postsieve(spark, tmp_path):
     """Runs a command line in which ``@name`` is a path in the test's folder."""
-    moment = "2024-03-09T22:00:00Z"
-    tweet = {"lang": "id", "rendered_content": "Bodoh bgt", "tweet_date": moment, "fetched_at": moment}
+    now = "2024-03-09T22:00:00Z"
+    tweet = {"lang": "id", "rendered_content": "Bodoh bgt", "tweet_date": now, "fetched_at": now}
     comment = {"body": "yang baik", "subreddit": "indonesia", "created_utc": 5}
     (tmp_path / "tweets.json").write_text(json.dumps({**tweet, "url": "t"}) + "\nnot json\n")
     (tmp_path / "comments.json").write_text(json.dumps({"status": 200, "data": [comment]}))
@@ -29,8 +36,8 @@ def postsieve(spark, tmp_path):
     land(tmp_path / "model", schemas.MODEL_TERM, MODEL_TERMS)
 
     def run(line: str) -> None:
-        options = cli.build_parser().parse_args(line.replace("@", f"{tmp_path}/").split())
-        options.command(commands.Setup(spark, options))
+        options = build_parser().parse_args(line.replace("@", f"{tmp_path}/").split())
+        options.command(Wiring(spark, options))
 
     return run
 
@@ -55,10 +62,10 @@ def test_the_services_one_by_one(spark, tmp_path, postsieve, table):
 
 
 def test_a_load_run_through_the_single_stream(postsieve, table):
-    postsieve("ingest-unique-tweets --tweets @tweets.js* --target @raw --checkpoint @progress/1")
+    stream = "--dead-letters @dead --checkpoint @progress"
+    postsieve(f"ingest-unique-tweets --tweets @tweets.js* --target @raw {stream}/1")
     postsieve("replay --source @raw --target @copies --copies 2 --run-name trial")
-    service = "--source @copies --dead-letters @dead --checkpoint @progress/2"
-    postsieve(f"moderate {service} --table @posts {LISTS} --model @model")
+    postsieve(f"moderate --source @copies {stream}/2 --table @posts {LISTS} --model @model")
     assert judged(table) == [("bodoh banget", '{"attempt":"trial","is_hate_speech":true}')] * 2
 
 
@@ -91,6 +98,24 @@ def test_publishing_a_day_again_replaces_only_that_day(spark, tmp_path, postsiev
     assert sorted((row.day.day, row.copies) for row in verdicts.collect()) == [(9, 1), (10, 2)]
 
 
+def test_the_live_tables(spark, tmp_path, postsieve, table, small_tables):
+    source = f"--source {small_tables}/topic_records.parquet"
+    pages = " ".join(f"--{kind}s {small_tables}/{kind}_pages.parquet" for kind in KINDS)
+    judging = f"--dead-letters @dead {LISTS} --model {small_tables}/model_terms.parquet"
+    table.append(frame(spark, schemas.STORED_POST, [stored_post(created_at=at())]))
+    lines = {
+        TopicThroughput: "track-throughput --source @mirror",
+        HourlyHateRate: f"track-hate-rate {source} {judging}",
+        LatestPosts: f"track-latest {source} --dead-letters @dead",
+        PostingSessions: "track-table sessions --table @posts",
+        FlaggedReplies: f"track-replies {pages} {judging}",
+    }
+    postsieve(f"mirror {source} --target @mirror --output @log --checkpoint @progress/mirror")
+    for kind, line in lines.items():
+        postsieve(f"{line} --output @{kind.__name__} --checkpoint @progress/{kind.__name__}")
+        assert not kind(spark, str(tmp_path / kind.__name__)).read().isEmpty(), line
+
+
 def test_running_a_plan_by_name(spark, tmp_path, postsieve, small_tables):
     postsieve(f"run daily_hate_rate --data {small_tables} --output @report")
     assert "rate_7d" in spark.read.parquet(str(tmp_path / "report")).columns

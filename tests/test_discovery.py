@@ -20,7 +20,8 @@ def test_hidden_dictionary_entries_are_suggested(spark, tables):
     dictionary = dict(rows_of(data.abbreviations().select("token", "expansion")))
     known = set(data.table("model_terms").toArrow()["term"].to_pylist())
     unexpanded = builders.cleaner(spark, [], []).clean(data.topic_fields("raw", "text"))
-    found = suggest_abbreviations(unexpanded, data.table("model_terms"), data.abbreviations().limit(0))
+    none_listed = data.abbreviations().limit(0)
+    found = suggest_abbreviations(unexpanded, data.table("model_terms"), none_listed)
     checkable = [row[:2] for row in rows_of(found) if dictionary.get(row[0]) in known]
     assert len(checkable) >= 50
     assert sum(dictionary[token] == word for token, word in checkable) >= 0.75 * len(checkable)
@@ -30,9 +31,10 @@ def test_context_decides_between_words_that_shorten_alike(spark):
     texts = [f"lampu {word} nyala n{n}" for word in ("merah", "mrh") for n in range(6)]
     texts += [f"harga murah sekali m{n}" for n in range(12)] + ["hrg"] * 9 + ["", None]
     texts += [f"skl x{n}" for n in range(6)]
-    known = frame(spark, "term string", zip(["merah", "murah", "harga", "sekali", "lampu", "nyala"]))
+    known = frame(spark, "term string", zip("merah murah harga sekali lampu nyala".split()))
     listed = frame(spark, "token string", [("skl",)])
-    found = suggest_abbreviations(frame(spark, "preprocessed_text string", zip(texts)), known, listed)
+    cleaned = frame(spark, "preprocessed_text string", zip(texts))
+    found = suggest_abbreviations(cleaned, known, listed)
     assert [row[:3] for row in rows_of(found)] == [("mrh", "merah", 6)]
 
 
@@ -48,7 +50,10 @@ def test_planted_themes_are_found_and_every_flagged_post_counts(spark):
         for _ in range(60)
     ]
     texts += [texts[0]] * 500 + ["", "langka"]
-    rows = [stored_post(preprocessed_text=text, created_at=at(days=n % 2)) for n, text in enumerate(texts)]
+    rows = [
+        stored_post(preprocessed_text=text, created_at=at(days=n % 2))
+        for n, text in enumerate(texts)
+    ]
     rows += [stored_post(False, preprocessed_text="bola1"), stored_post()]
     found = themes_of(spark, rows, themes=3, leading=8, max_share=0.5)
 

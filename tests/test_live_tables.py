@@ -73,11 +73,13 @@ def test_late_posts_reorder_a_ranking(after):
     assert leaders("#b #0") == [(1, "#b", 2), (2, "#0", 1), (3, "#a", 1)]
 
 
-def test_published_tweets_are_remembered(work, stream_with):
+@pytest.mark.parametrize("lateness", [None, "7 days"])
+def test_published_tweets_are_remembered(work, stream_with, lateness):
     def published_after(*texts):
-        rows = [{"lang": "id", "fetched_at": at(), "tweet_date": at(), "rendered_content": text} for text in texts]
-        stream = stream_with(schemas.TWEET, *rows)
-        tweets.publish_unique(stream, work.topic("raw"), work.run()).awaitTermination()
+        fresh = {"lang": "id", "fetched_at": at(), "tweet_date": at()}
+        stream = stream_with(schemas.TWEET, *[fresh | {"rendered_content": text} for text in texts])
+        query = tweets.publish_unique(stream, work.topic("raw"), work.run(), lateness=lateness)
+        query.awaitTermination()
         return sorted(str(message["text"]) for message in messages(work.topic("raw")))
 
     assert published_after("a", "a", None) == ["None", "a"]
@@ -86,10 +88,11 @@ def test_published_tweets_are_remembered(work, stream_with):
 
 def test_a_reply_is_reported_once_both_sides_are_there(spark, work, stream_with, moderator):
     def delays_after(submitted, commented):
-        thread = "/r/x/comments/t/"
+        openings = page(1, *submitted, permalink="/r/x/comments/t/")
+        answers = page(1, *commented, permalink="/r/x/comments/t/1/", body="bodoh")
         pages = {
-            "submission": stream_with(schemas.SUBMISSION_PAGE, page(1, *submitted, permalink=thread), name="s"),
-            "comment": stream_with(schemas.COMMENT_PAGE, page(1, *commented, permalink=thread, body="bodoh")),
+            "submission": stream_with(schemas.SUBMISSION_PAGE, openings, name="submissions"),
+            "comment": stream_with(schemas.COMMENT_PAGE, answers, name="comments"),
         }
         replies = FlaggedReplies(spark, work.path("live"))
         replies.follow(pages, moderator, work.run()).awaitTermination()
@@ -114,7 +117,8 @@ def test_an_older_version_arriving_late_changes_nothing(spark, work, tmp_path):
         post = {"link": "l", "text": text, "injected_to_raw_at": f"{year}-01-01 00:00:00"}
         folder = land(tmp_path / "in", schemas.TOPIC_RECORD, [record(0, post, "result")])
         latest = LatestPosts(spark, work.path("live"))
-        latest.follow(work.consumer("main", FolderTopic(spark, folder, "result"))).awaitTermination()
+        consumer = work.consumer("main", FolderTopic(spark, folder, "result"))
+        latest.follow(consumer).awaitTermination()
         return [row.text for row in latest.read().collect()]
 
     assert text_after("first", 2022) == ["first"]

@@ -1,7 +1,7 @@
 """JSON, times and codecs on the wire. All payloads, the broken ones too, are made up."""
 
 import json
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +14,7 @@ from postsieve.operators import codecs, posts, records
 from tests.builders import START, frame, naive, record
 from tests.comparing import assert_same_rows, rows_of
 
-PRINTABLE = st.text(st.characters(codec="utf-8", min_codepoint=32) | st.sampled_from("😡ｚ퟿"))
+PRINTABLE = st.text(st.characters(codec="utf-8", min_codepoint=32) | st.sampled_from("😡ｚ\ud7ff"))
 JSON_OBJECTS = st.dictionaries(
     PRINTABLE,
     st.recursive(
@@ -27,8 +27,8 @@ JSON_OBJECTS = st.dictionaries(
 
 
 def post_frame(spark, *payloads):
-    rows = frame(spark, schemas.TOPIC_RECORD, [record(*each, "result") for each in enumerate(payloads)])
-    return records.usable(records.check(rows))
+    rows = [record(*each, "result") for each in enumerate(payloads)]
+    return records.usable(records.check(frame(spark, schemas.TOPIC_RECORD, rows)))
 
 
 def test_each_unusable_record_gets_the_first_reason_that_applies(spark):
@@ -113,23 +113,26 @@ def test_columns_that_a_stage_adds_are_laid_over_the_message(spark):
 def test_decoding_undoes_encoding(spark, codec):
     values = [None, "", "null", '"', '""', ",", '","', "\\", " a\r\n", "é😡\x00", 'x"' * 100_000]
     rows = [(left, right) for left in values for right in values[:-1]]
-    decoded = records.with_message(records.encode(frame(spark, "a string, b string", rows), codec), codec)
+    encoded = records.encode(frame(spark, "a string, b string", rows), codec)
+    decoded = records.with_message(encoded, codec)
     assert_same_rows(decoded.select(documents.strings("message", "a", "b")), rows)
 
 
 def test_a_malformed_csv_record_decodes_to_null(spark):
-    rows = frame(spark, "value binary", zip([b'"a"', b'"a","b","c"', b'a,"b"', b'"a","b', b"\xff,"]))
+    malformed = [b'"a"', b'"a","b","c"', b'a,"b"', b'"a","b', b"\xff,"]
+    rows = frame(spark, "value binary", zip(malformed))
     assert records.with_message(rows, codecs.csv(["a", "b"])).dropna().isEmpty()
 
 
-def test_times_are_written_in_utc(spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 0, 1_000, UTC), datetime(1969, 12, 31, 23, 59, 59, 9, UTC)]
+@pytest.mark.parametrize(
+    "moment",
+    [datetime(2024, 3, 10, 2, 30, 0, 1_000, UTC), datetime(1969, 12, 31, 23, 59, 59, 9, UTC)],
+)
+def test_times_are_written_in_utc(spark, moment):
     forms = [form("at") for form in (times.format_seconds, times.format_micros, times.format_iso)]
-    written = frame(spark, "at timestamp", zip(moments)).select(*forms, times.day("at"))
-    assert rows_of(written) == [
-        ("1969-12-31 23:59:59", "1969-12-31 23:59:59.000009", "1969-12-31T23:59:59Z", date(1969, 12, 31)),
-        ("2024-03-10 02:30:00", "2024-03-10 02:30:00.001000", "2024-03-10T02:30:00Z", date(2024, 3, 10)),
-    ]
+    written = frame(spark, "at timestamp", [(moment,)]).select(*forms, times.day("at"))
+    patterns = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%SZ"]
+    assert rows_of(written) == [(*map(moment.strftime, patterns), moment.date())]
 
 
 def test_only_real_times_of_the_exact_form_are_read(spark):

@@ -93,7 +93,8 @@ def test_boosted_trees_score_alike_after_loading(spark, work):
     assert isinstance(loaded, BoostedClassifier)
     own = trained.trees.transform(trained.vocabulary.with_features(rows)).collect()
     expected = [(row.label_id, float(row.probability[1]), row.actual) for row in own]
-    assert_same_rows(training.predict(rows, loaded).select("label_id", "score", "predicted"), expected)
+    predictions = training.predict(rows, loaded)
+    assert_same_rows(predictions.select("label_id", "score", "predicted"), expected)
 
 
 def test_held_out_posts_leave_no_trace_in_the_model(spark, work):
@@ -130,7 +131,8 @@ def fold_loss(rows: list[tuple], fold: int, penalty: float) -> float:
     held = Counter(term for row, out in zip(rows, held_out) if not out for term in set(row[3]))
     idf = np.log((1 + size) / (1 + np.array(list(held.values())))) + 1
     raw = np.array([[row[3].count(term) for term in held] for row in rows]) * idf
-    features = np.c_[raw / np.linalg.norm(raw, axis=1, keepdims=True).clip(1e-99), np.ones(len(rows))]
+    lengths = np.linalg.norm(raw, axis=1, keepdims=True).clip(1e-99)
+    features = np.c_[raw / lengths, np.ones(len(rows))]
     ridge = np.r_[np.full(len(held), penalty * size), 0]
     margins = features[held_out] @ newton_logistic(features[~held_out], labels[~held_out], ridge)
     return np.logaddexp(0, np.where(labels[held_out], -margins, margins)).mean()
@@ -148,7 +150,8 @@ def test_cross_validation_reaches_the_exact_optimum(spark, small_tables):
 
 
 def test_a_fold_whose_training_lacks_a_class_has_no_loss(spark):
-    trials = tuning.cross_validate(examples(spark, ("", True), ("", False), ("", False)), [0.1, 1.0])
+    rows = examples(spark, ("", True), ("", False), ("", False))
+    trials = tuning.cross_validate(rows, [0.1, 1.0])
     assert [trial.log_loss for trial in trials] == pytest.approx([None] * 2 + [math.log(2)] * 4)
     assert tuning.best_penalty(trials) == 1.0
     assert tuning.best_penalty(trials[:2]) is None
@@ -158,13 +161,16 @@ def test_calibration_reaches_the_exact_optimum(spark, tables):
     ids, actual, scores, _ = zip(*rows_of(run_sql(tables, learning_sql.SCORED_EXAMPLES)))
     features = np.c_[scores, np.ones(len(scores))]
     fitted = 1 / (1 + np.exp(-features @ newton_logistic(features, np.array(actual), np.ones(2))))
-    assert_same_rows(learning.calibrate_scores(spark, tables), list(zip(ids, scores, fitted.tolist())))
+    expected = list(zip(ids, scores, fitted.tolist()))
+    assert_same_rows(learning.calibrate_scores(spark, tables), expected)
 
 
 def test_calibration_copes_with_one_class_and_is_saved(spark, work):
     scores = np.array([-2.0, 0.5, 900.0])
-    fitted = Calibration.fit(frame(spark, "score double, actual boolean", [(s, True) for s in scores]))
+    rows = [(score, True) for score in scores]
+    fitted = Calibration.fit(frame(spark, "score double, actual boolean", rows))
     missing = 1 - 1 / (1 + np.exp(-(fitted.slope * scores + fitted.offset)))
-    assert (fitted.slope, fitted.offset) == pytest.approx((missing @ scores, missing.sum()), abs=1e-5)
+    assert fitted.slope == pytest.approx(missing @ scores, abs=1e-5)
+    assert fitted.offset == pytest.approx(missing.sum(), abs=1e-5)
     fitted.save(spark, work.path("curve"))
     assert Calibration.load(spark, work.path("curve")) == fitted

@@ -85,7 +85,9 @@ def test_a_load_run_measures_real_latencies(result_of):
         assert 0 < row["p50_ms"] <= row["p95_ms"] <= row["p99_ms"]
 
 
-@pytest.mark.parametrize("other", [[(1, 0.5)], [(1, 0.5)] * 3, [(1, 0.5), (1, 0.6)], [(True, 0.5)] * 2])
+@pytest.mark.parametrize(
+    "other", [[(1, 0.5)], [(1, 0.5)] * 3, [(1, 0.5), (1, 0.6)], [(True, 0.5)] * 2]
+)
 def test_the_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"a": [1, 1], "b": [0.5, 0.5]}), other)

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from postsieve import schemas
 from postsieve.models.moderator import Moderator
-from postsieve.operators.frames import local_rows
+from postsieve.plans import messaging, moderation
+from postsieve.plans.dataset import WORKSPACES
 from postsieve.sources.database import SqlTable
 from postsieve.sources.topics import FolderTopic
 from postsieve.streaming import delivery, services
-from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription
+from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from tests import builders
 from tests.builders import frame, land, messages, record
 from tests.comparing import assert_same_rows, rows_of
@@ -21,7 +22,8 @@ from tests.comparing import assert_same_rows, rows_of
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Adds records to the raw topic and returns that topic."""
-    return lambda *rows: FolderTopic(spark, land(tmp_path / "in", schemas.TOPIC_RECORD, rows), "raw")
+    folder = tmp_path / "in"
+    return lambda *rows: FolderTopic(spark, land(folder, schemas.TOPIC_RECORD, rows), "raw")
 
 
 def stored_texts(table) -> list[str]:
@@ -44,8 +46,9 @@ def test_unknown_keys_travel_through_both_topics(work, arrive, moderator):
 
 def test_a_crash_after_the_write_repeats_and_loses_nothing(work, arrive, moderator):
     consumer = work.consumer("main", arrive(record(0, {"text": "a"}), record(1, b"\xff")))
+    crashing = replace(consumer, on_error=fail)
     with pytest.raises(StreamingQueryException, match="made-up outage"):
-        services.moderate(replace(consumer, on_error=fail), moderator, work.table()).awaitTermination()
+        services.moderate(crashing, moderator, work.table()).awaitTermination()
     assert stored_texts(work.table()) == ["a"]
 
     arrive(record(2, {"text": "b"}), record(3, {"text": "a"}))
@@ -67,7 +70,9 @@ def test_a_failed_insert_is_retried_by_the_restart(spark, work, arrive, tmp_path
 
 
 def test_lists_and_models_too_large_to_broadcast_serve_a_stream(spark, work, arrive):
-    joined = Moderator(builders.cleaner(spark, max_inline=0), builders.classifier(spark, max_broadcast=0))
+    joined = Moderator(
+        builders.cleaner(spark, max_inline=0), builders.classifier(spark, max_broadcast=0)
+    )
     raw = arrive(record(0, {"text": "yg bodoh bgt"}), record(1, {"text": ""}))
     services.moderate(work.consumer("main", raw), joined, work.table()).awaitTermination()
     assert rows_of(work.table().read().select("preprocessed_text", "extras")) == [
@@ -104,7 +109,7 @@ def test_groups_resume_independently(spark, work, arrive):
     offsets, given = OffsetStore(spark, work.path("offsets")), []
     offsets.merge(frame(spark, schemas.GROUP_OFFSET, [("service", "raw", 0, 5)]))
     names = [("service", "raw"), ("multiplier-0", "raw")]
-    subscriptions = local_rows(spark, names, "group_id string, topic string")
+    subscriptions = subscribed(spark, dict(names))
 
     def run() -> list[tuple]:
         def note(delivered, _):
@@ -128,7 +133,7 @@ def test_committed_offsets_outlive_a_lost_checkpoint(spark, work, arrive):
     raw = arrive(record(0, {"text": "read"}), record(1, {"text": "unread"}))
     offsets = OffsetStore(spark, work.path("offsets"))
     offsets.merge(frame(spark, schemas.GROUP_OFFSET, [("service", "raw", 0, 1)]))
-    subscriptions = local_rows(spark, [("service", "raw")], "group_id string, topic string")
+    subscriptions = subscribed(spark, {"service": "raw"})
     for start in ("first", "second"):
         groups = ReaderGroups.resume(offsets, subscriptions, raw.read(), work.run(start).checkpoint)
         consumer = work.consumer(start, Subscription(groups, "service", raw))
@@ -136,8 +141,19 @@ def test_committed_offsets_outlive_a_lost_checkpoint(spark, work, arrive):
     assert stored_texts(work.table()) == ["unread"]
 
 
+@pytest.mark.parametrize("plan", [messaging.route_errors, moderation.restart_services])
+def test_a_plan_with_a_lasting_workspace_resumes(spark, small_tables, tmp_path, plan):
+    session = spark.newSession()
+    session.conf.set(WORKSPACES, str(tmp_path))
+    first = rows_of(plan(session, small_tables))
+    written = set(tmp_path.rglob("*.parquet"))
+    assert first and rows_of(plan(session, small_tables)) == first
+    assert set(tmp_path.rglob("*.parquet")) == written
+
+
 def test_a_mirror_counts_a_retried_batch_once(spark, work, arrive):
-    raw = arrive(record(0, b"\xffab"), record(1, None), record(2, b"x", transport_error="timed out"))
+    lost = record(2, b"x", transport_error="timed out")
+    raw = arrive(record(0, b"\xffab"), record(1, None), lost)
     target, idle = FolderTopic(spark, work.path("mirror"), None), []
     reports = work.table("reports", delivery.BATCH_REPORT)
     failures = work.table("failures", delivery.FAILURE)
@@ -148,7 +164,9 @@ def test_a_mirror_counts_a_retried_batch_once(spark, work, arrive):
 
     with pytest.raises(StreamingQueryException):
         delivery.mirror(raw.stream(), target, failures, work.run(), report_and_fail)
-    delivery.mirror(raw.stream(), target, failures, work.run(), reports.append, lambda: idle.append(1))
+    delivery.mirror(
+        raw.stream(), target, failures, work.run(), reports.append, lambda: idle.append(1)
+    )
     assert idle
     assert_same_rows(reports.read(), [("raw", 2, 3, 1)])
     assert_same_rows(failures.read(), [("raw", 0, 2, "timed out")])

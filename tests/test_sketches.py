@@ -33,13 +33,15 @@ def test_latency_sketches_hold_once_they_have_to_compress(spark):
     count = 400_003
     waited = F.timestamp_micros(-(F.col("id") * 7_919 % count))
     stamps = dict.fromkeys(stored.STAMPS, F.timestamp_micros(F.lit(0))) | {stored.STAMPS[0]: waited}
-    (row,) = rows_of(sketches.daily_latency(spark.range(count).withColumns(stamps)).where("hop = 'total'"))
+    estimated = sketches.daily_latency(spark.range(count).withColumns(stamps))
+    (row,) = rows_of(estimated.where("hop = 'total'"))
     assert_near_their_ranks(row[3:], [micros / 1000 for micros in range(count)])
 
 
 def test_author_estimates_are_close(spark, tables):
     exact = rows_of(run_sql(tables, abuse_sql.EXACT_DISTINCT_AUTHORS))
-    for truth, row in zip(exact, rows_of(abuse.distinct_authors_approx(spark, tables)), strict=True):
+    estimated = rows_of(abuse.distinct_authors_approx(spark, tables))
+    for truth, row in zip(exact, estimated, strict=True):
         assert row[:3] == truth[:3]
         for estimate, count in zip(row[3:], truth[3:]):
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
@@ -47,7 +49,8 @@ def test_author_estimates_are_close(spark, tables):
 
 def test_an_author_active_on_several_days_counts_once(spark):
     names = ["", *map(str, range(19_999))]
-    rows = [stored_post(False, author=name, created_at=at(days=day)) for name in names for day in (0, 1)]
+    days = at(), at(days=1)
+    rows = [stored_post(False, author=name, created_at=day) for name in names for day in days]
     daily = sketches.author_sketches(stored.live(frame(spark, schemas.STORED_POST, rows)))
     overall = sketches.distinct_authors(daily, F.lit("all")).first()
     assert (overall.posts, overall.flagged_authors) == (40_000, 0)
@@ -56,7 +59,8 @@ def test_an_author_active_on_several_days_counts_once(spark):
 
 def assert_frequent_words(reported: list[tuple], exact: dict[str, int]) -> None:
     total = sum(exact.values())
-    assert {word for word, uses in exact.items() if uses >= 0.002 * total} <= {row[0] for row in reported}
+    frequent = {word for word, uses in exact.items() if uses >= 0.002 * total}
+    assert frequent <= {row[0] for row in reported}
     for word, uses, total_words in reported:
         assert total_words == total and exact[word] >= 0.001 * total
         assert abs(uses - exact[word]) <= 0.001 * total

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.operators import forum
-from postsieve.session import shared_folder
+from postsieve.scratch import shared_folder
 from postsieve.sources import landing, topics
 from postsieve.sources.database import SqlTable
 from postsieve.sources.tables import AppendTable, KeyedTable, VersionedTable, aggregated
 from postsieve.sources.topics import FolderTopic, KafkaTopic
-from tests.builders import at, frame, messages, stored_post
+from tests.builders import at, frame, messages, record, stored_post
 from tests.comparing import assert_same_rows, rows_of
 
 COUNTS = schemas.struct(name=schemas.STRING, total=schemas.LONG)
@@ -77,7 +77,18 @@ def test_topics_can_share_a_folder_and_number_their_records(spark, tmp_path, cou
     for topic in (first, second, first):
         topic.publish(counts(("a", 1), (None, 2)).coalesce(1))
     assert len(set(rows_of(first.read().select("partition_id", "msg_offset")))) == 4
-    assert [set(each) for each in messages(second)] == [{"name", "total", "injected_to_second_at"}] * 2
+    keys = {"name", "total", "injected_to_second_at"}
+    assert [set(each) for each in messages(second)] == [keys, keys]
+
+
+def test_a_table_split_by_topic_is_read_and_streamed(spark, tmp_path, work):
+    rows = frame(spark, schemas.TOPIC_RECORD, [record(0, b"a"), record(1, b"b", "result")])
+    rows.write.partitionBy("topic").parquet(str(tmp_path / "split"))
+    raw = FolderTopic(spark, str(tmp_path / "split"), "raw")
+    streamed = work.table("streamed", schemas.TOPIC_RECORD)
+    work.run().start(raw.stream(), streamed.append).awaitTermination()
+    for source in (raw, streamed):
+        assert_same_rows(source.read(), rows.where("topic = 'raw'"))
 
 
 def test_kafka_options_override_the_defaults(spark):
