@@ -1,7 +1,13 @@
 """The command line: ``python -m postsieve <command>``, or the same through ``spark-submit``."""
 
 import logging
-from collections.abc import Sequence
+import signal
+import threading
+from argparse import Namespace
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from postsieve.cli.parser import build_parser
 from postsieve.cli.wiring import Wiring
@@ -13,4 +19,41 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("postsieve").setLevel(logging.INFO)
-    options.command(Wiring(build_session(dict(options.conf)), options))
+    execute(build_session(dict(options.conf)), options)
+
+
+def execute(spark: SparkSession, options: Namespace) -> None:
+    """Run a parsed command. One that follows its input writes what still waits before it exits."""
+    if getattr(options, "follow", False):
+        with _signals_stop_streams(spark):
+            options.command(Wiring(spark, options))
+        options = Namespace(**{**vars(options), "follow": False})
+    options.command(Wiring(spark, options))
+
+
+@contextmanager
+def _signals_stop_streams(spark: SparkSession) -> Iterator[None]:
+    """Let SIGINT and SIGTERM stop the streams, also those that are only about to start."""
+    finished = threading.Event()
+
+    def stop_streams() -> None:
+        while not finished.wait(0.1):
+            for query in spark.streams.active:
+                query.stop()
+
+    # The handler interrupts a call into the JVM, so it must leave its own calls to a thread.
+    stopper = threading.Thread(target=stop_streams)
+
+    def on_signal(*_) -> None:
+        if stopper.ident is None:
+            stopper.start()
+
+    previous = {kind: signal.signal(kind, on_signal) for kind in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for kind, handler in previous.items():
+            signal.signal(kind, handler)
+        finished.set()
+        if stopper.is_alive():
+            stopper.join()

@@ -1,7 +1,5 @@
 """Connected components and PageRank over DataFrames of edges ``source, target``."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,9 @@ from postsieve.scratch import checkpointed, stashed
 
 # A node's outgoing edges are cut into shards of about this size, which different tasks serve.
 _EDGES_PER_SHARD = 100_000
-_SHARD = ["node", "shard"]
-# One column for each power step of a cycle.
-_CHANGES = [f"change_{step}" for step in range(13)]
+# Power steps run in legs, each ending in a checkpoint, and a cycle of legs ends in a mix.
+_STEPS_PER_LEG = 5
+_LEGS_PER_CYCLE = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,79 +64,93 @@ def page_rank(
 
     A node without outgoing edges spreads its rank over all nodes. That only rescales the solution
     of ``x = 1 + damping * inflow(x)``, so this is solved and normalised at the end. After each
-    cycle of power steps their results are mixed into a better start for the next (reduced rank
+    cycle of power steps their results are mixed into a far better one (reduced rank
     extrapolation). Cycles go on until the summed error of all ranks is below ``tolerance``.
     """
-    ranks, sharded = _sharded(nodes, edges, damping, edges_per_shard)
+    ranks, links = _sharded(nodes, edges, damping, edges_per_shard)
+    # Without a hub, one step's output is already partitioned for the next.
+    keys = ["node"] if ranks.where("shards > 1").isEmpty() else ["node", "shard"]
+    shrink = damping**_STEPS_PER_LEG
     # Partitioned once and kept, the edges stay where they are and only ranks are shuffled.
-    with cached(sharded.repartition(*_SHARD).sortWithinPartitions(*_SHARD)) as links:
-        # ``change`` is what the next power step would add to ``rank``.
-        ranks = ranks.withColumns({"rank": F.lit(0.0), "change": F.lit(1.0)})
+    with cached(links.repartition(*keys).sortWithinPartitions(*keys)) as placed:
         while True:
-            cycle = _run_cycle(ranks, links)
-            # The last plain step competes with the mix, so no cycle is worse than power iteration.
-            plain = np.eye(len(_CHANGES))[-1]
-            candidates = [_mixed(cycle, plain), _mixed(cycle, _best_mix(cycle))]
-            change, total, best = min((*_sums(each), at) for at, each in enumerate(candidates))
-            ranks = candidates[best]
-            if change / (1 - damping) <= tolerance * total:
+            ranks, change, total = _extrapolate(_run_cycle(ranks, placed.hint("merge"), keys))
+            if change * shrink / (1 - shrink) <= tolerance * total:
                 return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def _sharded(
     nodes: DataFrame, edges: DataFrame, damping: float, edges_per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each node's number of ``shards``, and each edge's ``shard`` and ``share`` of its source."""
+    """Each node's first ``rank`` and number of ``shards``, and each edge's ``shard`` and ``share``.
+
+    Every node gets an edge to itself that carries nothing, so that no step can drop it.
+    """
     out = edges.groupBy(F.col("source").alias("node")).count()
-    degree = F.coalesce("count", F.lit(1))
-    sized = stashed(
-        nodes.join(out, "node", "left").select(
+    shards = F.ceil(F.coalesce("count", F.lit(1)) / edges_per_shard)
+    sized = stashed(nodes.join(out, "node", "left").withColumn("shards", shards))
+    targets = sized.selectExpr("node AS target", "shards AS target_shards")
+    links = (
+        edges.withColumnRenamed("source", "node")
+        .join(sized, "node")
+        .join(targets, "target")
+        .select(
             "node",
-            F.ceil(degree / edges_per_shard).alias("shards"),
-            (damping / degree).alias("share"),
+            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+            (damping / F.col("count")).alias("share"),
+            *targets.columns,
         )
     )
-    targets = sized.select("node", "shards").toDF("target", "target_shards")
-    links = edges.withColumnRenamed("source", "node").join(sized, "node").join(targets, "target")
-    shard = F.pmod(F.xxhash64("target"), "shards").alias("shard")
-    return sized.drop("share"), stashed(links.select("node", shard, "share", *targets.columns))
-
-
-def _run_cycle(ranks: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's ``rank`` beside the changes that successive power steps make to it."""
-    changes = [ranks]
-    while len(changes) < len(_CHANGES):
-        flows = changes[-1].withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        targets = flows.join(links, _SHARD).groupBy("target", "target_shards")
-        inflow = targets.agg(F.expr("sum(change * share)")).toDF("node", "shards", "change")
-        changes.append(checkpointed(inflow))
-    named = [step.withColumnRenamed("change", name) for step, name in zip(changes, _CHANGES)]
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("rank", *_CHANGES)]
-    return stashed(union_all(named).groupBy("node", "shards").agg(*sums))
-
-
-def _best_mix(cycle: DataFrame) -> np.ndarray:
-    """The weights that sum to 1 and make the weighted sum of the cycle's changes shortest."""
-    pairs = combinations_with_replacement(_CHANGES, 2)
-    sums = cycle.selectExpr([f"coalesce(sum({a} * {b}), 0)" for a, b in pairs]).first()
-    products = np.zeros((len(_CHANGES), len(_CHANGES)))
-    products[np.triu_indices_from(products)] = sums
-    lengths = np.sqrt(np.diag(products)).clip(min=1e-100)
-    cosines = (products + np.triu(products, 1).T) / np.outer(lengths, lengths)
-    weights = np.linalg.solve(cosines + 1e-14 * np.eye(len(lengths)), 1 / lengths) / lengths
-    return weights / weights.sum()
+    loops = sized.selectExpr("node", "0", "0", "node", "shards")
+    return sized.selectExpr("node", "shards", "1D AS rank"), stashed(links.union(loops))
+
+
+def _run_cycle(ranks: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Each node's rank at the start, ``rank_0``, and after each leg of power steps."""
+    legs = [ranks.withColumnRenamed("rank", "rank_0")]
+    for leg in range(1, _LEGS_PER_CYCLE + 1):
+        for _ in range(_STEPS_PER_LEG):
+            ranks = _power_step(ranks, links, keys)
+        ranks = checkpointed(ranks)
+        legs.append(ranks.withColumnRenamed("rank", f"rank_{leg}"))
+    kept = [F.max(f"rank_{leg}").alias(f"rank_{leg}") for leg in range(len(legs))]
+    return stashed(union_all(legs).groupBy("node", "shards").agg(*kept))
+
 
+def _power_step(ranks: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    flows = ranks.selectExpr("node", "rank", "explode(sequence(0, shards - 1)) AS shard")
+    targets = flows.join(links, keys).groupBy("target")
+    received = targets.agg(F.max("target_shards"), F.expr("1 + sum(rank * share)"))
+    return received.toDF("node", "shards", "rank")
 
-def _mixed(cycle: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The weighted mean of the ranks before each step, and the change that is due to it."""
 
-    def weighted(factors: np.ndarray) -> str:
-        return " + ".join(f"{name} * {factor:.17e}" for name, factor in zip(_CHANGES, factors))
+def _extrapolate(cycle: DataFrame) -> tuple[DataFrame, float, float]:
+    """The best mix of a cycle's ranks, the size of the change that led to it, and its sum.
 
-    rank, change = f"rank + {weighted(1 - np.cumsum(weights))}", weighted(weights)
-    return cycle.selectExpr("node", "shards", f"{rank} AS rank", f"{change} AS change")
+    The last leg alone competes with the mix, so no cycle does worse than plain power iteration.
+    """
+    ranks = [f"rank_{leg + 1}" for leg in range(_LEGS_PER_CYCLE)]
+    changes = [f"(rank_{leg + 1} - rank_{leg})" for leg in range(_LEGS_PER_CYCLE)]
+    products = _sums(cycle, [f"{left} * {right}" for left in changes for right in changes])
+    weights = _shortest_mix(np.reshape(products, (len(changes), len(changes))))
+
+    def mixed(terms: list[str]) -> str:
+        return " + ".join(f"{term} * {weight:.17e}" for term, weight in zip(terms, weights))
+
+    candidates = [(ranks[-1], changes[-1]), (mixed(ranks), mixed(changes))]
+    change, total, best = min(
+        (*_sums(cycle, [f"abs({step})", rank]), rank) for rank, step in candidates
+    )
+    return cycle.selectExpr("node", "shards", f"{best} AS rank"), change, total
+
+
+def _shortest_mix(products: np.ndarray) -> np.ndarray:
+    """Given vectors' dot products: the weights that sum to 1 and make their sum shortest."""
+    lengths = np.sqrt(np.diag(products)).clip(min=1e-100)
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-14 * np.eye(len(lengths)), 1 / lengths) / lengths
+    return weights / weights.sum()
 
 
-def _sums(ranks: DataFrame) -> tuple[float, float]:
-    """The summed size of the changes still due, and the sum of the ranks."""
-    return ranks.selectExpr("coalesce(sum(abs(change)), 0)", "coalesce(sum(rank), 0)").first()
+def _sums(rows: DataFrame, terms: list[str]) -> tuple[float, ...]:
+    return tuple(rows.selectExpr([f"coalesce(sum({term}), 0)" for term in terms]).first())

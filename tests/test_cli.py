@@ -1,12 +1,15 @@
 """The commands, from landed files to tables. All posts are made up."""
 
 import json
+import signal
+import threading
+import time
 
 import pytest
 
 from postsieve import schemas
+from postsieve.cli import execute
 from postsieve.cli.parser import build_parser
-from postsieve.cli.wiring import Wiring
 from postsieve.jobs.upkeep import VERDICT_ROW
 from postsieve.operators.forum import KINDS
 from postsieve.sources.tables import AppendTable, VersionedTable
@@ -15,7 +18,7 @@ from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput
 from postsieve.streaming.latest import LatestPosts
 from postsieve.streaming.offenders import PostingSessions
 from postsieve.streaming.replies import FlaggedReplies
-from tests.builders import MODEL_TERMS, at, frame, land, messages, stored_post
+from tests.builders import MODEL_TERMS, at, frame, land, messages, record, stored_post
 from tests.comparing import rows_of
 
 LANDED = "--tweets @tweets.json --comments @comments.json --cursors @cursors --dead-letters @dead"
@@ -36,8 +39,7 @@ def postsieve(spark, tmp_path):
     land(tmp_path / "model", schemas.MODEL_TERM, MODEL_TERMS)
 
     def run(line: str) -> None:
-        options = build_parser().parse_args(line.replace("@", f"{tmp_path}/").split())
-        options.command(Wiring(spark, options))
+        execute(spark, build_parser().parse_args(line.replace("@", f"{tmp_path}/").split()))
 
     return run
 
@@ -69,6 +71,20 @@ def test_a_load_run_through_the_single_stream(postsieve, table):
     assert judged(table) == [("bodoh banget", '{"attempt":"trial","is_hate_speech":true}')] * 2
 
 
+def test_a_terminated_service_first_writes_what_waits(tmp_path, postsieve, table):
+    def add_a_post_and_terminate():
+        while not table.location.children():
+            time.sleep(0.1)
+        land(tmp_path / "result", schemas.TOPIC_RECORD, [record(1, {"text": "last"}, "result")])
+        signal.pthread_kill(threading.main_thread().ident, signal.SIGTERM)
+
+    land(tmp_path / "result", schemas.TOPIC_RECORD, [record(0, {"text": "first"}, "result")])
+    threading.Thread(target=add_a_post_and_terminate, daemon=True).start()
+    stream = "--checkpoint @progress --follow --poll-seconds 86400"
+    postsieve(f"store --source @result --table @posts --dead-letters @dead {stream}")
+    assert rows_of(table.read().select("text")) == [("first",), ("last",)]
+
+
 def test_training_then_rescoring(spark, tmp_path, postsieve, table):
     postsieve(f"moderate-sources {LANDED} --table @posts {LISTS} --model @model")
     assert judged(table) == JUDGED
