@@ -131,8 +131,10 @@ def track_hate_rate(use: Wiring) -> None:
 
 
 def track_latest(use: Wiring) -> None:
-    """Keep a table of the newest version of each post in the result topic."""
-    _wait(LatestPosts(use.spark, use.options.output).follow(use.consumer("result")))
+    """Keep a table of the newest version of each post, stored or in the result topic."""
+    latest = LatestPosts(use.spark, use.options.output)
+    latest.start_from(use.table().read())
+    _wait(latest.follow(use.consumer("result")))
 
 
 def track_table(use: Wiring) -> None:

@@ -63,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.rebuild_topic, table, target)
     command(commands.track_throughput, source, output, _streaming)
     command(commands.track_hate_rate, *service, output, _word_lists, model)
-    command(commands.track_latest, *service, output)
+    command(commands.track_latest, *service, table, output)
     command(commands.track_table, tracker, table, output, _streaming)
     command(commands.track_replies, _pages, output, dead_letters, _streaming, _word_lists, model)
     listing = (f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items())

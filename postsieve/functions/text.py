@@ -17,18 +17,14 @@ TERM = "[a-z0-9]{2,}"
 
 @dataclass(frozen=True)
 class Markup:
-    """A piece of social-media syntax: a literal ``lead`` followed by the pattern ``tail``.
+    """Social-media syntax: its ``pattern``, and the ``lead`` that each match starts with.
 
     Most texts hold none, so a plain search for the lead comes before the regular expression.
     Each method reads ``text`` more than once: pass a column, not a costly expression.
     """
 
+    pattern: str
     lead: str
-    tail: str
-
-    @property
-    def pattern(self) -> str:
-        return self.lead + self.tail
 
     def strip(self, text: Column | str) -> Column:
         """``text`` with one space in place of each piece."""
@@ -45,10 +41,12 @@ class Markup:
         return F.contains(text, F.lit(self.lead))
 
 
-URL = Markup("http", f"{NON_SPACE}+")
-HASHTAG = Markup("#", f"{NON_SPACE}+")
-MENTION = Markup("@", r"\w+")
-RETWEET_MARKER = Markup("RT", SPACE)
+# The patterns of everything that cleaning replaces by a space.
+URL = Markup(f"http{NON_SPACE}+", lead="http")
+HASHTAG = Markup(f"#{NON_SPACE}+", lead="#")
+MENTION = Markup("@[a-zA-Z0-9_]+", lead="@")
+RETWEET_MARKER = Markup(f"RT{SPACE}", lead="RT")
+NON_ALPHANUMERIC = "[^a-zA-Z0-9]"
 
 # What cleaning removes from the lower-cased text, in this order.
 REMOVED_MARKUP = (URL, HASHTAG, MENTION)
@@ -56,7 +54,7 @@ REMOVED_MARKUP = (URL, HASHTAG, MENTION)
 
 def strip_non_alphanumeric(text: Column | str) -> Column:
     """One space for every character that is not an ASCII letter or digit."""
-    return F.regexp_replace(text, r"\P{Alnum}", " ")
+    return F.regexp_replace(text, NON_ALPHANUMERIC, " ")
 
 
 def tokenize(text: Column | str) -> Column:

@@ -27,10 +27,12 @@ WEIGHTED = "_weighted"
 
 def fit_vocabulary(cleaned: DataFrame, column: str = "preprocessed_text") -> DataFrame:
     """``term, doc_count, idf`` for every term, with ``idf = ln((1 + N) / (1 + doc_count)) + 1``."""
-    documents = cleaned.count()
-    held = cleaned.select(F.explode(F.array_distinct(text.terms(column))).alias("term"))
-    counted = held.groupBy("term").agg(F.count("*").alias("doc_count"))
-    return counted.withColumn("idf", F.log((1 + documents) / (1 + F.col("doc_count"))) + 1)
+    # Every text also counts under the empty term, which gives N in the same pass.
+    held = F.explode(F.array_union(text.terms(column), F.array(F.lit("")))).alias("term")
+    counts = checkpointed(cleaned.select(held).groupBy("term").agg(F.count("*").alias("doc_count")))
+    texts = counts.agg(F.max("doc_count")).first()[0] or 0
+    idf = F.log((1 + texts) / (1 + F.col("doc_count"))) + 1
+    return counts.where(F.col("term") != "").withColumn("idf", idf)
 
 
 class Vocabulary(ABC):

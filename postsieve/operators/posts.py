@@ -54,9 +54,11 @@ def string_field(posts: DataFrame, name: str) -> Column:
 
 def typed_field(posts: DataFrame, field: StructField) -> Column:
     """A string, boolean or timestamp field; null if it is missing, mistyped or malformed."""
-    if field.dataType == schemas.TIMESTAMP:
+    if field.name in posts.columns and posts.schema[field.name].dataType == field.dataType:
+        value = F.col(field.name)
+    elif field.dataType == schemas.TIMESTAMP:
         value = times.parse(string_field(posts, field.name))
-    elif field.dataType == schemas.STRING or field.name in posts.columns:
+    elif field.dataType == schemas.STRING:
         value = string_field(posts, field.name)
     elif field.dataType == schemas.BOOLEAN:
         value = documents.boolean(_arrived(posts), field.name)

@@ -19,6 +19,7 @@ from postsieve.sources.cursors import CursorStore
 from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable
 from postsieve.sources.topics import FolderTopic, Source
+from postsieve.streaming.groups import OffsetStore
 from postsieve.streaming.runs import Run
 from postsieve.streaming.services import Consumer
 
@@ -132,7 +133,13 @@ class Workspace:
     def cursors(self, initial: DataFrame) -> CursorStore:
         """A written copy of a cursor table."""
         store = CursorStore(self.spark, self.path("cursors"))
-        store.merge(initial, "initial")
+        store.start_from(initial)
+        return store
+
+    def offsets(self, initial: DataFrame) -> OffsetStore:
+        """A written copy of an offset table."""
+        store = OffsetStore(self.spark, self.path("group_offsets"))
+        store.start_from(initial)
         return store
 
     def run(self, name: str = "main") -> Run:

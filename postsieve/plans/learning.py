@@ -23,7 +23,7 @@ from postsieve.streaming import services
 def fit_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary and idf values on the training posts, save them and read them back."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "fit-tfidf")
-    training_rows, _ = training.split(_prepared(data, work, data.cleaner()))
+    training_rows, _ = training.split(data.examples())
     saved = Location(spark, work.new_path("vocabulary"))
     fit_vocabulary(training_rows).write.parquet(saved.path)
     return saved.read(schemas.FITTED_TERM)

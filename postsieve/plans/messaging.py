@@ -12,7 +12,7 @@ from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import topics
 from postsieve.sources.topics import FolderTopic
 from postsieve.streaming import delivery, services
-from postsieve.streaming.groups import OffsetStore, ReaderGroups
+from postsieve.streaming.groups import ReaderGroups
 
 _DELIVERY = schemas.struct(
     group_id=schemas.STRING,
@@ -52,8 +52,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every reader group go on from its committed offsets, and return what each was given."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "resume")
-    offsets = OffsetStore(spark, work.path("group_offsets"))
-    offsets.merge(data.table("group_offsets"), "initial")
+    offsets = work.offsets(data.table("group_offsets"))
     subscriptions = data.table("group_offsets").select("group_id", "topic").distinct()
     groups = ReaderGroups.resume(
         offsets, subscriptions, data.table("topic_records"), work.path("checkpoints")
@@ -110,6 +109,22 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.consumer_lag(data.table("topic_records"), data.table("group_offsets"))
 
 
+def retention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unread records that each group loses, or will within a day, to a week's retention."""
+    data = Dataset(spark, data_dir)
+    return topics.retention_risk(data.table("topic_records"), data.table("group_offsets"))
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic's traffic is spread over its partitions."""
+    return topics.partition_balance(Dataset(spark, data_dir).table("topic_records"))
+
+
+def dead_letter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the share of each topic's records that is unusable, and why."""
+    return topics.dead_letter_trend(records.check(Dataset(spark, data_dir).topic(None).read()))
+
+
 def count_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """When every hundredth message of a topic came, and how long that hundred took."""
     return topics.progress_log(Dataset(spark, data_dir).table("topic_records"))

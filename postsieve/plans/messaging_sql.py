@@ -62,6 +62,29 @@ LEFT JOIN (SELECT *, max(produced_at) OVER (PARTITION BY topic) AS newest_at FRO
   ON r.topic = g.topic AND r.partition_id = g.partition_id AND msg_offset >= next_offset
 GROUP BY group_id, g.topic, g.partition_id"""
 
+RETENTION_RISK = f"""
+WITH aged AS (
+    SELECT *, {sql.seconds("produced_at", "max(produced_at) OVER (PARTITION BY topic)")} / 3600
+           AS age
+    FROM topic_records
+)
+SELECT group_id, topic, count(*) AS unread, count(*) FILTER (age > 168) AS expired,
+       count(*) FILTER (age > 144 AND age <= 168) AS expiring, 168 - max(age) AS hours_left
+FROM aged JOIN group_offsets USING (topic, partition_id)
+WHERE msg_offset >= next_offset GROUP BY group_id, topic"""
+
+PARTITION_BALANCE = f"""
+SELECT *, total_bytes / nullif(avg(total_bytes) OVER (PARTITION BY topic), 0) AS load FROM (
+    SELECT topic, partition_id, count(*) AS messages, sum({_BYTES})::BIGINT AS total_bytes
+    FROM topic_records WHERE transport_error IS NULL GROUP BY ALL
+)"""
+
+DEAD_LETTER_TREND = f"""
+WITH {CHECKED}
+SELECT topic, produced_at::DATE AS day, reason, count(*) AS records, min(produced_at) AS first_at,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic, day) AS share
+FROM routed GROUP BY topic, day, reason QUALIFY reason IS NOT NULL"""
+
 COUNT_PROGRESS = f"""
 WITH marks AS (
     SELECT topic,

@@ -18,7 +18,7 @@ from postsieve.sources.database import SqlTable, embedded_database
 from postsieve.sources.tables import VersionedTable
 from postsieve.sources.topics import Source
 from postsieve.streaming import services
-from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
+from postsieve.streaming.groups import ReaderGroups, Subscription, subscribed
 from postsieve.streaming.latest import LatestPosts
 
 # Session settings that name the database of ``materialize_to_sql``.
@@ -95,8 +95,7 @@ def moderate_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the three services from their committed offsets, and return the rows this adds."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "restart")
-    offsets = OffsetStore(spark, work.path("group_offsets"))
-    offsets.merge(data.table("group_offsets"), "initial")
+    offsets = work.offsets(data.table("group_offsets"))
     subscriptions = subscribed(spark, SERVICE_GROUPS)
     groups = ReaderGroups.resume(
         offsets, subscriptions, data.table("topic_records"), work.path("checkpoints")
@@ -166,7 +165,7 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the result topic into the stored posts, keeping one current row per link."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "latest-posts")
     latest = LatestPosts(spark, work.path("latest_posts"))
-    latest.merge(data.table("stored_posts", spread=True), "initial")
+    latest.start_from(data.table("stored_posts", spread=True))
     latest.follow(work.consumer("latest", data.topic("result"))).awaitTermination()
     return latest.read()
 

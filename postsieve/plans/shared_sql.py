@@ -8,7 +8,7 @@ SPACE = r"[\x09-\x0d\x1c-\x1f\x85\p{Z}]"
 NON_SPACE = r"[^\x09-\x0d\x1c-\x1f\x85\p{Z}]"
 URL = f"http{NON_SPACE}+"
 HASHTAG = f"#{NON_SPACE}+"
-MENTION = "@[[:word:]]+"
+MENTION = "@[a-zA-Z0-9_]+"
 
 TABLE_TEXTS = ("author", "link", "social_media", "type", "text", "preprocessed_text")
 TABLE_TIMES = (

@@ -62,7 +62,7 @@ LOWERCASE_TEXT = _applied("lower(text)")
 STRIP_URLS = _applied(sql.stripped("text", sql.URL))
 STRIP_HASHTAGS = _applied(sql.stripped("text", sql.HASHTAG))
 STRIP_MENTIONS = _applied(sql.stripped("text", sql.MENTION))
-STRIP_NON_ALPHANUMERIC = _applied(sql.stripped("text", "[^[:alnum:]]"))
+STRIP_NON_ALPHANUMERIC = _applied(sql.stripped("text", "[^a-zA-Z0-9]"))
 TOKENIZE = _one_per_word(_PIECES)
 JOIN_TOKENS = _applied(f"trim({sql.stripped('text', sql.SPACE + '+')}, ' ')")
 

@@ -1,12 +1,12 @@
 """Monitoring of topics and their readers, from the records themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import times
 from postsieve.operators.records import is_received, value_bytes
 from postsieve.operators.running import running_sums, with_row_numbers
-from postsieve.scratch import checkpointed
+from postsieve.scratch import checkpointed, stashed
 
 _PARTITION = ["topic", "partition_id"]
 
@@ -19,8 +19,7 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     reader = ["group_id", *_PARTITION]
     sized = records.select(*_PARTITION, "msg_offset", "produced_at", value_bytes().alias("bytes"))
     unread = (
-        sized.join(offsets, _PARTITION)
-        .where(F.col("msg_offset") >= F.col("next_offset"))
+        _unread(sized, offsets)
         .groupBy(reader)
         .agg(
             F.count("*").alias("lag_records"),
@@ -28,10 +27,9 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
             F.min("produced_at").alias("oldest_unread_at"),
         )
     )
-    newest = records.groupBy("topic").agg(F.max("produced_at").alias("newest_at"))
     return (
         offsets.join(unread, reader, "left")
-        .join(newest, "topic", "left")
+        .join(_newest(records), "topic", "left")
         .select(
             *reader,
             "lag_records",
@@ -43,6 +41,47 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
+def retention_risk(
+    records: DataFrame, offsets: DataFrame, retention_hours: int = 168, warning_hours: int = 24
+) -> DataFrame:
+    """Per group and topic: the unread records that retention has taken, or is about to take.
+
+    Age is measured from the topic's newest record. Groups with nothing unread are left out.
+    """
+    readers = stashed(offsets.join(_newest(records), "topic"))
+    hours_left = retention_hours - times.seconds_between("produced_at", "newest_at") / times.HOUR
+    return (
+        _unread(records, readers)
+        .groupBy("group_id", "topic")
+        .agg(
+            F.count("*").alias("unread"),
+            F.count_if(hours_left < 0).alias("expired"),
+            F.count_if((hours_left >= 0) & (hours_left < warning_hours)).alias("expiring"),
+            F.min(hours_left).alias("hours_left"),
+        )
+    )
+
+
+def partition_balance(records: DataFrame) -> DataFrame:
+    """Each partition's traffic, and its ``load`` in bytes relative to its topic's average."""
+    partitions = (
+        records.where(is_received())
+        .groupBy(_PARTITION)
+        .agg(F.count("*").alias("messages"), F.sum(value_bytes()).alias("total_bytes"))
+    )
+    average = F.avg("total_bytes").over(Window.partitionBy("topic"))
+    return partitions.withColumn("load", F.try_divide("total_bytes", average))
+
+
+def dead_letter_trend(checked: DataFrame) -> DataFrame:
+    """Per topic, day and reason: the unusable records and their share of the day's records."""
+    outcomes = checked.groupBy("topic", times.day("produced_at").alias("day"), "reason").agg(
+        F.count("*").alias("records"), F.min("produced_at").alias("first_at")
+    )
+    share = F.col("records") / F.sum("records").over(Window.partitionBy("topic", "day"))
+    return outcomes.withColumn("share", share).where(F.isnotnull("reason"))
+
+
 def progress_log(records: DataFrame, every: int = 100) -> DataFrame:
     """When each topic received every ``every``-th message, and how long that stretch took."""
     order = ["produced_at", "partition_id", "msg_offset"]
@@ -96,3 +135,11 @@ def one_minute_rate(records: DataFrame, horizon_minutes: int = 30) -> DataFrame:
         )
         .where(F.isnotnull("total_messages"))
     )
+
+
+def _unread(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    return records.join(offsets, _PARTITION).where(F.col("msg_offset") >= F.col("next_offset"))
+
+
+def _newest(records: DataFrame) -> DataFrame:
+    return records.groupBy("topic").agg(F.max("produced_at").alias("newest_at"))

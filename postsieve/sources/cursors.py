@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.operators.forum import KINDS
-from postsieve.sources.tables import KeyedTable, aggregated
+from postsieve.sources.tables import KeyedTable, by_column
 
 
 def cursor_values(cursors: DataFrame) -> dict[str, int]:
@@ -18,7 +18,7 @@ class CursorStore(KeyedTable):
     """The cursor table. A cursor only ever moves forward, so repeating a write is harmless."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.CURSOR, aggregated(["kind"], last_created_utc=F.max))
+        super().__init__(spark, path, schemas.CURSOR, ["kind"], by_column(last_created_utc=F.max))
 
     def values(self) -> dict[str, int]:
         """The cursors of both kinds; a missing or empty store counts as 0."""

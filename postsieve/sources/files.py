@@ -66,10 +66,13 @@ class Location:
         if target.exists():
             return
         draft = self / "_drafts" / uuid.uuid4().hex
-        if write(draft.path) is False:
+        try:
+            is_wanted = write(draft.path) is not False
+            if is_wanted and not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
+                raise OSError(f"could not move {draft.path} to {target.path}")
+        finally:
+            # Only a withdrawn or failed draft, which this very call made, is still there.
             self._file_system.delete(draft._hadoop_path, True)
-        elif not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {draft.path} to {target.path}")
 
     def write_until_exit(self, rows: DataFrame) -> None:
         """Write a temporary table. That fails if the path exists, so only it is ever removed."""

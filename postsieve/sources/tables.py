@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve.operators.frames import join_groups
 from postsieve.sources.files import BATCH_PREFIX, Location
 
 
@@ -109,15 +110,20 @@ class VersionedTable(_ParquetTable):
         return list(histories.values())
 
 
-Combine = Callable[[DataFrame], DataFrame]
+Fold = Callable[[GroupedData], DataFrame]
+
+
+def by_column(**aggregates: Callable[[str], Column]) -> Fold:
+    """A ``fold`` that reduces each named column with its own function."""
+    return lambda groups: groups.agg(*[fold(name).alias(name) for name, fold in aggregates.items()])
 
 
 class KeyedTable:
-    """A table with one row per key, upserted by one process at a time.
+    """A table with one row per value of ``keys``, upserted by one process at a time.
 
-    ``combine`` reduces any rows of the table's schema to one per key. A merge writes only its own
-    rows, so its cost does not grow with the table; reads combine them with the last snapshot.
-    Once the changes rival that snapshot in size they are folded into a new one.
+    ``fold`` reduces the rows of each key to one, in any order and grouping; a table of nothing but
+    keys needs none. A merge writes only its own rows, so its cost does not grow with the table.
+    Reads apply the changes to the last snapshot, and once they rival it in size a new one is taken.
     """
 
     def __init__(
@@ -125,34 +131,60 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        combine: Combine,
+        keys: Sequence[str],
+        fold: Fold | None = None,
         partition_by: str | None = None,
         check_every: int = 32,
     ):
-        self.location = Location(spark, path)
+        self._location = Location(spark, path)
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema, partition_by)
-        self._combine = combine
+        self._keys = list(keys)
+        self._fold = fold
         self._check_every = check_every
-        self._writing = threading.RLock()
+        self._writing = threading.Lock()
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the first snapshot, unless there is one already."""
+        with self._writing:
+            if self._snapshots.version() == 0:
+                self._snapshots.replace(self._folded(rows))
 
     def merge(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Insert the new keys of ``rows`` and update the others, exactly once per ``batch_key``."""
         with self._writing:
-            # Folding only before a new batch keeps the last batch, which may be retried, by name.
+            # A snapshot is taken only before a new batch, so a retried one is still known by name.
             if batch_key and self._changes().has_batch(batch_key):
                 return
-            if self._is_worth_folding():
-                self._snapshots.replace(self.read())
-            self._changes().append(self._combine(rows), batch_key)
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters on key columns reach the files."""
-        return self._combine(self._snapshots.read().unionByName(self._changes().read()))
+            if self._is_snapshot_due():
+                self._snapshots.replace(self.read().hint("rebalance"))
+            self._changes().append(self._folded(rows), batch_key)
+
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current row of every key, or ``only`` of the keys that pass a test.
+
+        While the changes are small enough for Spark to broadcast, the snapshot is not shuffled.
+        """
+        wanted = F.lit(True) if only is None else only
+        snapshot, changes = self._snapshots.read().where(wanted), self._changes()
+        if not changes.location.exists():
+            return snapshot
+        changed = changes.read().where(wanted)
+        kept, replaced = (
+            join_groups(snapshot, changed.select(self._keys), self._keys, how)
+            for how in ("anti", "semi")
+        )
+        return kept.union(self._folded(replaced.union(changed)))
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
-        folded = [self._changes_path(version) for version in range(self._snapshots.version())]
-        return self._snapshots.superseded() + folded
+        applied = [self._changes_path(version) for version in range(self._snapshots.version())]
+        return self._snapshots.superseded() + applied
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        names = self._snapshots.schema.names
+        if self._fold is None:
+            return rows.select(names).distinct()
+        return self._fold(rows.groupBy(self._keys)).select(names)
 
     def _changes(self) -> AppendTable:
         base = self._snapshots
@@ -160,9 +192,9 @@ class KeyedTable:
         return AppendTable(base.spark, path, base.schema, base.partition_by)
 
     def _changes_path(self, version: int) -> str:
-        return (self.location / f"changes-{version:08d}").path
+        return (self._location / f"changes-{version:08d}").path
 
-    def _is_worth_folding(self) -> bool:
+    def _is_snapshot_due(self) -> bool:
         changes = self._changes().location
         batches = changes.entry_count()
         if batches == 0 or batches % self._check_every:
@@ -171,13 +203,6 @@ class KeyedTable:
         return 2 * changes.size() >= snapshot.size()
 
 
-def aggregated(keys: Sequence[str], **aggregates: Callable) -> Combine:
-    """A ``combine`` that groups by ``keys`` and folds each named column with its function."""
-    return lambda rows: rows.groupBy(*keys).agg(
-        *[aggregate(name).alias(name) for name, aggregate in aggregates.items()]
-    )
-
-
 def near_days(rows: DataFrame, before: int = 0, after: int = 0) -> Column:
     """A test for a ``day`` number near one in ``rows``, in a form that prunes partitions."""
     days = {day for (day,) in rows.select("day").distinct().collect()}

@@ -1,6 +1,6 @@
 """Live counts by event time. A row counts in its own period however late it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from postsieve.models.moderator import Moderator
 from postsieve.operators import posts, stored
 from postsieve.operators.frames import cached, top_per_group
 from postsieve.schemas import INT, LONG, STRING, TIMESTAMP
-from postsieve.sources.tables import KeyedTable, aggregated, near_days
+from postsieve.sources.tables import KeyedTable, by_column, near_days
 from postsieve.streaming.delivery import traffic
 from postsieve.streaming.runs import Run
 from postsieve.streaming.services import Consumer
@@ -25,10 +25,8 @@ class TopicThroughput:
 
     def __init__(self, spark: SparkSession, path: str):
         # The stream emits running counts, so a minute's greatest are its newest.
-        newest = aggregated(
-            ["topic", "minute_start"], messages=F.max, total_bytes=F.max, errors=F.max
-        )
-        self._minutes = KeyedTable(spark, path, self.SCHEMA, newest)
+        newest = by_column(messages=F.max, total_bytes=F.max, errors=F.max)
+        self._minutes = KeyedTable(spark, path, self.SCHEMA, ["topic", "minute_start"], newest)
 
     def follow(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Keep the table up to date from a stream of topic records."""
@@ -48,8 +46,8 @@ class HourlyHateRate:
     SCHEMA = schemas.struct(social_media=STRING, hour_start=TIMESTAMP, posts=LONG, flagged=LONG)
 
     def __init__(self, spark: SparkSession, path: str):
-        summed = aggregated(["social_media", "hour_start"], posts=F.sum, flagged=F.sum)
-        self._hours = KeyedTable(spark, path, self.SCHEMA, summed)
+        summed = by_column(posts=F.sum, flagged=F.sum)
+        self._hours = KeyedTable(spark, path, self.SCHEMA, ["social_media", "hour_start"], summed)
 
     def follow(self, raw: Consumer, moderator: Moderator) -> StreamingQuery:
         """Judge the raw posts as they arrive and add them to their hours."""
@@ -79,9 +77,11 @@ class TrendingHashtags:
     RANKING = schemas.struct(window_start=TIMESTAMP, place=INT, hashtag=STRING, flagged_posts=LONG)
 
     def __init__(self, spark: SparkSession, path: str, places: int = 5):
-        summed = aggregated(["day", "window_start", "hashtag"], flagged_posts=F.sum)
-        self._counts = KeyedTable(spark, f"{path}/counts", self.COUNTS, summed, partition_by="day")
-        self._ranking = KeyedTable(spark, f"{path}/ranking", self.RANKING, self._best_per_place)
+        keys, summed = ["day", "window_start", "hashtag"], by_column(flagged_posts=F.sum)
+        self._counts = KeyedTable(spark, f"{path}/counts", self.COUNTS, keys, summed, "day")
+        self._ranking = KeyedTable(
+            spark, f"{path}/ranking", self.RANKING, ["window_start", "place"], self._best_holder
+        )
         self._places = places
 
     def follow(self, stored_posts: DataFrame, run: Run) -> StreamingQuery:
@@ -98,17 +98,17 @@ class TrendingHashtags:
         counted = uses.groupBy(uses.columns).agg(F.count("*").alias("flagged_posts"))
         with cached(counted):
             self._counts.merge(counted, batch_key)
-            nearby = self._counts.read().where(near_days(counted))
+            nearby = self._counts.read(near_days(counted))
             touched = nearby.join(counted.select("window_start").distinct(), "window_start", "semi")
             order = [F.desc("flagged_posts"), "hashtag"]
             leaders = top_per_group(touched, ["window_start"], order, self._places)
             self._ranking.merge(leaders, batch_key)
 
     @staticmethod
-    def _best_per_place(rankings: DataFrame) -> DataFrame:
+    def _best_holder(places: GroupedData) -> DataFrame:
         """Counts only grow, so of all who ever held a place the best is the current holder."""
         standing = F.struct(-F.col("flagged_posts"), "hashtag")
-        return rankings.groupBy("window_start", "place").agg(
+        return places.agg(
             F.min_by("hashtag", standing).alias("hashtag"),
             F.max("flagged_posts").alias("flagged_posts"),
         )

@@ -11,7 +11,7 @@ from postsieve import schemas
 from postsieve.operators.codecs import Codec
 from postsieve.operators.frames import local_rows
 from postsieve.sources.files import Location
-from postsieve.sources.tables import KeyedTable, aggregated
+from postsieve.sources.tables import KeyedTable, by_column
 from postsieve.sources.topics import Source, Topic
 from postsieve.streaming.runs import BatchHandler, Run
 
@@ -32,7 +32,7 @@ class OffsetStore(KeyedTable):
     """The first offset that each group has not yet read in each partition; it never goes back."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.GROUP_OFFSET, aggregated(_READER, next_offset=F.max))
+        super().__init__(spark, path, schemas.GROUP_OFFSET, _READER, by_column(next_offset=F.max))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The current state of every post: one row per link, kept up to date from the result topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,21 +23,26 @@ class LatestPosts:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self.SCHEMA, self._winners)
+        self._table = KeyedTable(spark, path, self.SCHEMA, ["link"], _winners)
 
-    def merge(self, stored_posts: DataFrame, batch_key: str | None = None) -> None:
-        """Insert the new links of rows of the post table, and update those that they beat."""
-        self._table.merge(stored.annotate(stored_posts).where(F.isnotnull("link")), batch_key)
+    def start_from(self, stored_posts: DataFrame) -> None:
+        """Fill a new table from the post table."""
+        self._table.start_from(_versions(stored_posts))
 
     def follow(self, results: Consumer) -> StreamingQuery:
-        """Merge each batch of the result topic."""
-        return results.start(lambda batch, key: self.merge(posts.to_table_rows(batch), key))
+        """Merge each batch of the result topic: insert new links and update beaten ones."""
+        return results.start(
+            lambda batch, key: self._table.merge(_versions(posts.to_table_rows(batch)), key)
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @classmethod
-    def _winners(cls, versions: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("injected_to_raw_at", "flagged", "text", "author")).alias("winner")
-        winners = versions.groupBy("link").agg(winner).select("link", "winner.*")
-        return winners.select(cls.SCHEMA.names)
+
+def _versions(stored_posts: DataFrame) -> DataFrame:
+    return stored.annotate(stored_posts).where(F.isnotnull("link"))
+
+
+def _winners(links: GroupedData) -> DataFrame:
+    winner = F.max(F.struct("injected_to_raw_at", "flagged", "text", "author"))
+    return links.agg(winner.alias("winner")).select("link", "winner.*")

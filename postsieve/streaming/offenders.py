@@ -8,13 +8,13 @@ from postsieve import schemas
 from postsieve.functions import times
 from postsieve.operators import stored
 from postsieve.operators.frames import cached, join_groups
+from postsieve.operators.running import with_row_numbers
 from postsieve.operators.stored import ACCOUNT
 from postsieve.schemas import LONG, STRING, TIMESTAMP
-from postsieve.sources.tables import KeyedTable, aggregated, near_days
+from postsieve.sources.tables import KeyedTable, by_column, near_days
 from postsieve.streaming.runs import Run
 
 _ACCOUNT = schemas.struct(social_media=STRING, author=STRING)
-_HOURS_PER_DAY = 24
 
 
 def _attributable(stored_posts: DataFrame) -> DataFrame:
@@ -25,40 +25,19 @@ def _attributable(stored_posts: DataFrame) -> DataFrame:
 def with_recent_strikes(strikes: DataFrame) -> DataFrame:
     """For distinct ``social_media, author, created_at``: the strikes of the 24 hours up to each.
 
-    Adds their number ``strikes`` and the earliest, ``first_strike_at``. The span is the rest of
-    the same clock hour a day before, 23 whole hours, and this hour so far. Whole hours are read
-    from hourly totals, so no task sees more than two hours of one account's strikes.
+    Adds their number ``strikes`` and the earliest, ``first_strike_at``. Each strike is two events:
+    it happens, and a day later it expires. Its number among the events, less its number among
+    the strikes, is how many have expired. Both numbers come from range sorts, so a flood from one
+    account is spread over many tasks.
     """
-    hour = times.period_number("created_at", times.HOUR).alias("hour")
-    hours = strikes.groupBy(*ACCOUNT, hour).agg(
-        F.count("*").alias("strikes"), F.min("created_at").alias("first")
-    )
-    between = Window.partitionBy(*ACCOUNT).orderBy("hour").rangeBetween(1 - _HOURS_PER_DAY, -1)
-    whole_hours = hours.select(
-        *ACCOUNT,
-        "hour",
-        F.coalesce(F.sum("strikes").over(between), F.lit(0)).alias("between"),
-        F.coalesce(F.min("first").over(between), "first").alias("first_since"),
-    )
-
-    # A strike is met twice: when it happens, and a day later when it expires.
-    events = strikes.withColumn("expires", F.explode(F.array(F.lit(False), F.lit(True))))
-    at = F.coalesce(F.when(F.col("expires"), times.shifted("created_at", times.DAY)), "created_at")
-    events = events.withColumn("at", at).withColumn("hour", times.period_number("at", times.HOUR))
-    in_hour = Window.partitionBy(*ACCOUNT, "hour")
-    so_far = in_hour.orderBy("at", F.desc("expires"))
-    still_ahead = in_hour.orderBy(F.desc("at"), "expires")
-    edges = events.withColumns(
-        {
-            "this_hour": F.count_if(~F.col("expires")).over(so_far),
-            "day_before": F.count_if("expires").over(still_ahead),
-            "first_before": F.min(F.when(F.col("expires"), F.col("created_at"))).over(still_ahead),
-        }
-    )
-    return join_groups(edges.where(~F.col("expires")), whole_hours, [*ACCOUNT, "hour"]).select(
-        *strikes.columns,
-        F.expr("day_before + between + this_hour").alias("strikes"),
-        F.coalesce("first_before", "first_since").alias("first_strike_at"),
+    numbered = with_row_numbers(strikes, ACCOUNT, ["created_at"], "strike_no")
+    moments = F.array(times.shifted("created_at", times.DAY), "created_at")
+    events = numbered.select("*", F.posexplode(moments).alias("happens", "at"))
+    ordered = with_row_numbers(events, ACCOUNT, ["at", "happens"], "event_no")
+    spans = ordered.where("happens = 1").withColumn("expired", F.expr("event_no - strike_no"))
+    firsts = numbered.selectExpr(*ACCOUNT, "strike_no - 1 AS expired", "created_at AS first")
+    return join_groups(spans, firsts, [*ACCOUNT, "expired"]).selectExpr(
+        *strikes.columns, "strike_no - expired AS strikes", "first AS first_strike_at"
     )
 
 
@@ -70,10 +49,10 @@ class OffenderAlerts:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = 3):
         # A late strike can only raise an alert's count and move its first strike back.
-        revised = aggregated([*ACCOUNT, "created_at"], strikes=F.max, first_strike_at=F.min)
-        self._alerts = KeyedTable(spark, f"{path}/alerts", self.ALERT, revised)
+        keys, revised = [*ACCOUNT, "created_at"], by_column(strikes=F.max, first_strike_at=F.min)
+        self._alerts = KeyedTable(spark, f"{path}/alerts", self.ALERT, keys, revised)
         self._strikes = KeyedTable(
-            spark, f"{path}/strikes", self.STRIKE, lambda rows: rows.distinct(), partition_by="day"
+            spark, f"{path}/strikes", self.STRIKE, self.STRIKE.names, partition_by="day"
         )
         self._threshold = threshold
 
@@ -89,7 +68,7 @@ class OffenderAlerts:
     def _add(self, strikes: DataFrame, batch_key: str) -> None:
         with cached(strikes):
             self._strikes.merge(strikes, batch_key)
-            nearby = self._strikes.read().where(near_days(strikes, before=1, after=1))
+            nearby = self._strikes.read(near_days(strikes, before=1, after=1))
             news = strikes.groupBy(*ACCOUNT).agg(F.min("created_at").alias("news_from"))
             counted = with_recent_strikes(join_groups(nearby, news, ACCOUNT))
             is_alert = F.col("strikes") >= self._threshold
@@ -108,8 +87,8 @@ class PostingSessions:
     )
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * times.MINUTE):
-        summed = aggregated([*ACCOUNT, "slot"], first=F.min, last=F.max, posts=F.sum, flagged=F.sum)
-        self._slots = KeyedTable(spark, path, self.SLOT, summed)
+        summed = by_column(first=F.min, last=F.max, posts=F.sum, flagged=F.sum)
+        self._slots = KeyedTable(spark, path, self.SLOT, [*ACCOUNT, "slot"], summed)
         self._gap_seconds = gap_seconds
 
     def follow(self, stored_posts: DataFrame, run: Run) -> StreamingQuery:

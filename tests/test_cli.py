@@ -122,7 +122,7 @@ def test_the_live_tables(spark, tmp_path, postsieve, table, small_tables):
     lines = {
         TopicThroughput: "track-throughput --source @mirror",
         HourlyHateRate: f"track-hate-rate {source} {judging}",
-        LatestPosts: f"track-latest {source} --dead-letters @dead",
+        LatestPosts: f"track-latest {source} --table @posts --dead-letters @dead",
         PostingSessions: "track-table sessions --table @posts",
         FlaggedReplies: f"track-replies {pages} {judging}",
     }

@@ -13,7 +13,7 @@ from postsieve.operators import forum
 from postsieve.scratch import shared_folder
 from postsieve.sources import landing, topics
 from postsieve.sources.database import SqlTable
-from postsieve.sources.tables import AppendTable, KeyedTable, VersionedTable, aggregated
+from postsieve.sources.tables import AppendTable, KeyedTable, VersionedTable, by_column
 from postsieve.sources.topics import FolderTopic, KafkaTopic
 from tests.builders import at, frame, messages, record, stored_post
 from tests.comparing import assert_same_rows, rows_of
@@ -62,8 +62,8 @@ def test_replacing_a_partition_leaves_the_others(spark, tmp_path, counts):
 @pytest.mark.parametrize("partition_by", [None, "name"])
 def test_merges_count_once_also_across_snapshots(spark, tmp_path, counts, partition_by):
     def opened() -> KeyedTable:
-        summed = aggregated(["name"], total=F.sum)
-        return KeyedTable(spark, str(tmp_path), COUNTS, summed, partition_by, check_every=2)
+        summed = ["name"], by_column(total=F.sum)
+        return KeyedTable(spark, str(tmp_path), COUNTS, *summed, partition_by, check_every=2)
 
     for batch in range(5):
         for _ in ("first try", "retry"):
@@ -72,6 +72,14 @@ def test_merges_count_once_also_across_snapshots(spark, tmp_path, counts, partit
     assert opened().superseded()
 
 
+def test_a_table_is_started_only_once(spark, tmp_path, counts):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], by_column(total=F.sum))
+    table.start_from(counts(("kept", 1), ("updated", 1), ("updated", 1)))
+    table.merge(counts(("updated", 5), ("inserted", 9)))
+    table.start_from(counts(("kept", 100)))
+    assert_same_rows(table.read(), [("kept", 1), ("updated", 7), ("inserted", 9)])
+
+
 def test_topics_can_share_a_folder_and_number_their_records(spark, tmp_path, counts):
     first, second = (FolderTopic(spark, str(tmp_path / "t"), name) for name in ("first", "second"))
     for topic in (first, second, first):
