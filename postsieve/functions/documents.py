@@ -12,18 +12,32 @@ from pyspark.sql import functions as F
 
 _FIELDS = "map<string,variant>"
 
+# Spark reads JSON nested 1,000 deep, but overflows its stack, and loses the executor, writing it.
+MAX_DEPTH = 256
+_PARSER_DEPTH = 1_000
+
 
 def parse(text: Column | str) -> Column:
-    """The value of ``text`` if it is exactly one standard JSON value, else null.
+    """The value of ``text`` if it is one standard JSON value within ``MAX_DEPTH``, else null.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first of two array elements, and counts only if the second, its own hash, is
     reached.
     """
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-    return only_if(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    opening = F.when(~_is_too_deep(text), "[")
+    sealed = F.concat(opening, text, F.lit(","), seal.cast("string"), F.lit("]"))
+    pair = F.try_parse_json(sealed).try_cast("array<variant>")
+    return only_if(F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal, F.get(pair, 0))
+
+
+def _is_too_deep(text: Column | str) -> Column:
+    """Lets the parser's own limit decide, for the rare text with that many opening brackets."""
+    size = F.octet_length(text)
+    openings = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    padding = _PARSER_DEPTH - MAX_DEPTH
+    padded = F.concat(F.lit("[" * padding), text, F.lit("]" * padding))
+    return (size > 2 * MAX_DEPTH) & (openings > MAX_DEPTH) & F.isnull(F.json_array_length(padded))
 
 
 def only_if(condition: Column, value: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.operators.frames import join_groups
+from postsieve.operators.frames import join_groups, union_all
 from postsieve.sources.files import BATCH_PREFIX, Location
 
 
@@ -147,7 +147,8 @@ class KeyedTable:
         """Make ``rows`` the first snapshot, unless there is one already."""
         with self._writing:
             if self._snapshots.version() == 0:
-                self._snapshots.replace(self._folded(rows))
+                merged_so_far = self._changes().read()
+                self._snapshots.replace(self._folded(union_all([rows, merged_so_far])))
 
     def merge(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Insert the new keys of ``rows`` and update the others, exactly once per ``batch_key``."""

@@ -59,6 +59,18 @@ def test_each_unusable_record_gets_the_first_reason_that_applies(spark):
     assert records.usable(checked).count() + records.dead_letters(checked).count() == len(rows)
 
 
+def test_hostile_payloads_become_dead_letters_instead_of_failing_the_task(spark):
+    def nested(depth: int) -> bytes:
+        return b'{"a":' * depth + b"1" + b"}" * depth
+
+    fine = [nested(documents.MAX_DEPTH), json.dumps({"a": [[]] * 999, "b": "[" * 999}).encode()]
+    hostile = [nested(documents.MAX_DEPTH + 1), nested(990), rb'{"\ud800": 1, "\ud801": 2}']
+    rows = posts.to_table_rows(post_frame(spark, *fine, *hostile).repartition(2))
+    assert sorted(row.extras for row in rows.collect()) == sorted(
+        each.decode().replace(" ", "") for each in fine
+    )
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(JSON_OBJECTS, min_size=3, max_size=6))
 def test_canonical_text_is_sorted_compact_json(spark, objects):
@@ -126,7 +138,11 @@ def test_a_malformed_csv_record_decodes_to_null(spark):
 
 @pytest.mark.parametrize(
     "moment",
-    [datetime(2024, 3, 10, 2, 30, 0, 1_000, UTC), datetime(1969, 12, 31, 23, 59, 59, 9, UTC)],
+    [
+        datetime(2024, 3, 10, 2, 30, 0, 1_000, UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 9, UTC),
+        datetime(9999, 12, 31, 23, 59, 59, 999_999, UTC),
+    ],
 )
 def test_times_are_written_in_utc(spark, moment):
     forms = [form("at") for form in (times.format_seconds, times.format_micros, times.format_iso)]
