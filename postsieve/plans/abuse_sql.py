@@ -1,4 +1,4 @@
-"""The results of ``abuse`` in DuckDB SQL, and the exact counts that its sketches estimate."""
+"""The results of ``abuse`` in DuckDB SQL, and the exact facts behind those it cannot state."""
 
 from postsieve.plans.shared_sql import FLAG_COUNTS, HASHTAGS, MENTIONED, STORED
 
@@ -97,6 +97,11 @@ WITH {STORED}
 SELECT lower(author) AS account, flagged, coalesce({MENTIONED}, []) AS mentioned
 FROM live WHERE social_media = 'twitter' AND author IS NOT NULL"""
 
+FLAGGED_TEXTS_BY_DAY = f"""
+WITH {STORED}
+SELECT created_at::DATE AS day, count(*) AS posts
+FROM live WHERE flagged AND preprocessed_text IS NOT NULL GROUP BY day"""
+
 EXACT_DISTINCT_AUTHORS = f"""
 WITH {STORED}
 SELECT social_media, period, count(*) AS posts, count(DISTINCT author) AS authors,

@@ -1,12 +1,17 @@
 """One local Spark session for all tests, and the sample tables named by ``TEST_DATA_DIR``."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+import pyarrow as pa
 import pytest
 
+from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import Workspace
 from postsieve.session import build_session
-from tests import builders
+from postsieve.sources.files import MAX_BATCH_BYTES
+from tests import awkward_tables, builders
 
 # Tests run many tiny jobs, which never repay the optimising compiler.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -43,6 +48,36 @@ def tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def folders(small_tables, tables, tmp_path_factory) -> dict[str, str]:
+    """The folder of each dataset that plans are run on."""
+    awkward = awkward_tables.write(tmp_path_factory.mktemp("awkward"))
+    return {"small": small_tables, "sample": tables, "awkward": awkward}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def result_of(request, spark, folders):
+    """Gives a plan's result on a dataset, with streams taking one file per batch.
+
+    Tiny jobs leave most cores idle, so the results for all selected tests that have the parameters
+    ``plan`` and ``dataset`` are computed in the background from the start.
+    """
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES, "1")
+    pool = ThreadPoolExecutor(3)
+
+    def compute(plan: str, dataset: str) -> pa.Table:
+        return PLANS[plan](session, folders[dataset]).toArrow()
+
+    started = cache(lambda plan, dataset: pool.submit(compute, plan, dataset))
+    for test in request.session.items:
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if {"plan", "dataset"} <= parameters.keys():
+            started(parameters["plan"], parameters["dataset"])
+    yield lambda plan, dataset: started(plan, dataset).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def work(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "work"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postsieve.operators import graphs, paging, running
 from postsieve.operators.percentiles import exact_percentiles
-from postsieve.plans import abuse, abuse_sql
+from postsieve.plans import abuse_sql
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -116,13 +116,16 @@ def test_page_rank_solves_its_equations(spark, edges):
     assert dict(rows_of(ranks)) == pytest.approx(solved_page_rank(nodes, edges), rel=1e-7)
 
 
-def test_influence_is_the_page_rank_of_the_mention_graph(spark, tables):
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+@pytest.mark.parametrize("plan", ["offender_influence"])
+def test_influence_is_the_page_rank_of_the_mention_graph(result_of, folders, plan, dataset):
     flagged, edges = defaultdict(int), set()
-    for account, is_flagged, mentioned in rows_of(run_sql(tables, abuse_sql.MENTIONS_BY_TWEET)):
+    tweets = run_sql(folders[dataset], abuse_sql.MENTIONS_BY_TWEET)
+    for account, is_flagged, mentioned in rows_of(tweets):
         flagged[account] += is_flagged
         edges |= {(account, other) for other in mentioned if other != account}
     nodes = list({*flagged, *(target for _, target in edges)})
-    result = rows_of(abuse.offender_influence(spark, tables))
+    result = rows_of(result_of(plan, dataset))
     assert sorted(row[:2] for row in result) == sorted((node, flagged[node]) for node in nodes)
     influence = {account: value for account, _, value in result}
     assert influence == pytest.approx(solved_page_rank(nodes, edges), rel=1e-7)

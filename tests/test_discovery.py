@@ -9,10 +9,11 @@ from postsieve import schemas
 from postsieve.models.suggestions import suggest_abbreviations
 from postsieve.models.themes import flagged_themes
 from postsieve.operators import stored
+from postsieve.plans import abuse_sql, scoring_sql
 from postsieve.plans.dataset import Dataset
 from tests import builders
 from tests.builders import at, frame, stored_post
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 def test_hidden_dictionary_entries_are_suggested(spark, tables):
@@ -27,6 +28,17 @@ def test_hidden_dictionary_entries_are_suggested(spark, tables):
     assert sum(dictionary[token] == word for token, word in checkable) >= 0.75 * len(checkable)
 
 
+@pytest.mark.parametrize("plan, dataset", [("suggest_abbreviations", "sample")])
+def test_suggestions_are_new_entries_for_known_words(result_of, tables, plan, dataset):
+    def words(statement: str) -> set[str]:
+        return {row[0] for row in rows_of(run_sql(tables, statement))}
+
+    known = words("SELECT term FROM model_terms UNION SELECT word FROM stop_words")
+    tokens, expansions = zip(*[row[:2] for row in rows_of(result_of(plan, dataset))])
+    assert len(set(tokens)) == len(tokens) and set(expansions) <= known
+    assert set(tokens).isdisjoint(known | words(scoring_sql.LOAD_ABBREVIATIONS))
+
+
 def test_context_decides_between_words_that_shorten_alike(spark):
     texts = [f"lampu {word} nyala n{n}" for word in ("merah", "mrh") for n in range(6)]
     texts += [f"harga murah sekali m{n}" for n in range(12)] + ["hrg"] * 9 + ["", None]
@@ -65,6 +77,13 @@ def test_planted_themes_are_found_and_every_flagged_post_counts(spark):
     assert sum(row.share for row in found) == pytest.approx(2)
 
 
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+@pytest.mark.parametrize("plan", ["flagged_themes"])
+def test_the_volumes_of_a_day_sum_to_its_flagged_posts(result_of, folders, plan, dataset):
+    days = result_of(plan, dataset).group_by("day").aggregate([("posts", "sum")])
+    assert_same_rows(days, run_sql(folders[dataset], abuse_sql.FLAGGED_TEXTS_BY_DAY))
+
+
 def test_too_few_posts_have_no_theme(spark):
     (row,) = themes_of(spark, [stored_post(preprocessed_text="satu")])
     assert (row.theme, row.posts) == (None, 1)

@@ -75,9 +75,10 @@ def test_a_model_without_terms_or_intercept_scores_zero(spark):
     assert_same_rows(builders.classifier(spark, []).score(cleaned(spark, ["abc"])), [("abc", 0.0)])
 
 
-@pytest.mark.parametrize("plan", [learning.train_classifier, learning.train_boosted_classifier])
-def test_trained_models_beat_the_majority_class_on_held_out_posts(spark, tables, plan):
-    ids, actual, scores, predicted = map(np.array, zip(*rows_of(plan(spark, tables))))
+@pytest.mark.parametrize("dataset", ["sample"])
+@pytest.mark.parametrize("plan", ["train_classifier", "train_boosted_classifier"])
+def test_trained_models_beat_the_majority_class_when_held_out(result_of, tables, plan, dataset):
+    ids, actual, scores, predicted = map(np.array, zip(*rows_of(result_of(plan, dataset))))
     usable = rows_of(run_sql(tables, learning_sql.SCORED_EXAMPLES))
     assert list(zip(ids, actual)) == [row[:2] for row in usable if row[0] % 5 == 0]
     assert area_under_roc(scores, actual) >= 0.82
@@ -116,8 +117,9 @@ def test_a_saved_model_is_not_trained_again(spark, work):
     assert train.load_or_train(models, "model", pytest.fail).intercept == -0.5
 
 
-def test_the_served_model_agrees_with_the_frozen_one(spark, tables):
-    served = rows_of(learning.train_and_serve(spark, tables))
+@pytest.mark.parametrize("plan, dataset", [("train_and_serve", "sample")])
+def test_the_served_model_agrees_with_the_frozen_one(result_of, tables, plan, dataset):
+    served = rows_of(result_of(plan, dataset))
     frozen = rows_of(run_sql(tables, scoring_sql.SCORE_POSTS))
     assert [row[:2] for row in served] == [row[:2] for row in frozen]
     assert area_under_roc([row[3] for row in served], [row[4] for row in frozen]) >= 0.7
@@ -138,9 +140,11 @@ def fold_loss(rows: list[tuple], fold: int, penalty: float) -> float:
     return np.logaddexp(0, np.where(labels[held_out], -margins, margins)).mean()
 
 
-def test_cross_validation_reaches_the_exact_optimum(spark, small_tables):
-    rows = rows_of(run_sql(small_tables, learning_sql.SCORED_EXAMPLES))
-    trials, totals = rows_of(learning.tune_classifier(spark, small_tables)), Counter()
+@pytest.mark.parametrize("dataset", ["small", "awkward"])
+@pytest.mark.parametrize("plan", ["tune_classifier"])
+def test_cross_validation_reaches_the_exact_optimum(result_of, folders, plan, dataset):
+    rows = rows_of(run_sql(folders[dataset], learning_sql.SCORED_EXAMPLES))
+    trials, totals = rows_of(result_of(plan, dataset)), Counter()
     assert len(trials) == 15
     for penalty, fold, posts, loss, _ in trials:
         assert posts == sum(row[0] % 5 == fold for row in rows)

@@ -1,7 +1,6 @@
 """Every plan that SQL can describe gives the rows of its DuckDB twin."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -9,8 +8,6 @@ import pytest
 
 from postsieve.operators.stored import STAMPS
 from postsieve.plans.catalog import PLANS
-from postsieve.sources.files import MAX_BATCH_BYTES
-from tests import awkward_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, statement_for
 
 STATED = [name for name in PLANS if statement_for(name)]
@@ -18,41 +15,18 @@ STATED = [name for name in PLANS if statement_for(name)]
 # The columns that depend on the run, which the SQL leaves out.
 OPEN_COLUMNS = {*STAMPS, "message", "batches", "mean_ms", "p50_ms", "p95_ms", "p99_ms"}
 
+on_both_datasets = pytest.mark.parametrize("dataset", ["sample", "awkward"])
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, tables, tmp_path_factory):
-    if request.param == "sample":
-        return tables
-    return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
-
-@pytest.fixture(scope="module")
-def result_of(request, spark, folder):
-    """Runs the selected plans a few at a time, with streams taking one file per batch."""
-    wanted = [
-        test.callspec.params["name"]
-        for test in request.session.items
-        if test.originalname == "test_plan_gives_the_rows_of_its_sql"
-    ]
-
-    def compute(name: str) -> pa.Table:
-        return PLANS[name](spark, folder).toArrow()
-
-    spark.conf.set(MAX_BATCH_BYTES, "1")
-    pool = ThreadPoolExecutor(4)
-    started = {name: pool.submit(compute, name) for name in dict.fromkeys(wanted)}
-    yield lambda name: started[name].result() if name in started else compute(name)
-    pool.shutdown(cancel_futures=True)
-    spark.conf.unset(MAX_BATCH_BYTES)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_plan_gives_the_rows_of_its_sql(result_of, folder, name):
-    actual, expected = result_of(name), run_sql(folder, statement_for(name))
+@on_both_datasets
+@pytest.mark.parametrize("plan", STATED)
+def test_plan_gives_the_rows_of_its_sql(result_of, folders, plan, dataset):
+    actual, expected = result_of(plan, dataset), run_sql(folders[dataset], statement_for(plan))
     assert set(actual.column_names) - set(expected.column_names) <= OPEN_COLUMNS
     assert_same_rows(actual.select(expected.column_names), expected)
 
 
+@on_both_datasets
 @pytest.mark.parametrize(
     "plan, stamp",
     [
@@ -62,23 +36,25 @@ def test_plan_gives_the_rows_of_its_sql(result_of, folder, name):
         ("classify_posts", "injected_to_result_at"),
     ],
 )
-def test_published_messages_carry_the_current_utc_time(result_of, plan, stamp):
-    for text in set(result_of(plan)[stamp].to_pylist()):
+def test_published_messages_carry_the_current_utc_time(result_of, plan, dataset, stamp):
+    for text in set(result_of(plan, dataset)[stamp].to_pylist()):
         assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}", text)
         age = datetime.now(UTC) - datetime.fromisoformat(text + "Z")
         assert timedelta(0) <= age < timedelta(hours=1)
 
 
+@on_both_datasets
 @pytest.mark.parametrize(
     "plan, stamps", [("moderate_stream", STAMPS[1:]), ("moderate_sources", STAMPS)]
 )
-def test_the_stamps_of_a_run_never_decrease(result_of, plan, stamps):
-    for row in set(rows_of(result_of(plan).select(stamps))):
+def test_the_stamps_of_a_run_never_decrease(result_of, plan, dataset, stamps):
+    for row in set(rows_of(result_of(plan, dataset).select(stamps))):
         assert list(row) == sorted(row)
 
 
-def test_a_load_run_measures_real_latencies(result_of):
-    hops = {row["hop"]: row for row in result_of("replay_and_measure").to_pylist()}
+@on_both_datasets
+def test_a_load_run_measures_real_latencies(result_of, dataset):
+    hops = {row["hop"]: row for row in result_of("replay_and_measure", dataset).to_pylist()}
     total = hops.pop("total")
     assert total["mean_ms"] == pytest.approx(sum(row["mean_ms"] for row in hops.values()))
     for row in hops.values():
