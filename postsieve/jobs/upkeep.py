@@ -7,7 +7,6 @@ from postsieve import schemas
 from postsieve.functions import documents, times
 from postsieve.models.moderator import Moderator
 from postsieve.operators import posts, records, stored
-from postsieve.operators.frames import with_pinned
 from postsieve.operators.posts import VERDICT
 from postsieve.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP
 from postsieve.scratch import stashed
@@ -48,11 +47,12 @@ def backfill(
 
     Returns the added rows, each with the ``partition_id`` and ``msg_offset`` it came from.
     """
-    linked = with_pinned(raw_posts, "link", posts.string_field(raw_posts, "link"))
-    arrival = F.struct("produced_at", "partition_id", "msg_offset")
-    first = F.min_by(F.struct("partition_id", "msg_offset", "message"), arrival).alias("first")
-    firsts = linked.where(F.isnotnull("link")).groupBy("link").agg(first)
-    missing = firsts.join(stored_posts.select("link").distinct(), "link", "anti").select("first.*")
+    # Only links and positions are shuffled; the few messages that are needed are then read again.
+    arrival = ["produced_at", "partition_id", "msg_offset"]
+    links = raw_posts.select(posts.string_field(raw_posts, "link").alias("link"), *arrival).dropna()
+    firsts = links.groupBy("link").agg(F.min(F.struct(arrival)).alias("first"))
+    wanted = firsts.join(stored_posts.select("link").distinct(), "link", "anti").select("first.*")
+    missing = raw_posts.join(stashed(wanted), arrival, "semi")
     added = stashed(moderator.to_table_rows(missing, table.schema, ["partition_id", "msg_offset"]))
     table.append(added)
     return added

@@ -1,14 +1,16 @@
 """Connected components and PageRank over DataFrames of edges ``source, target``."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.operators.frames import cached, union_all
 from postsieve.scratch import checkpointed, stashed
+from postsieve.session import SHUFFLE_PARTITIONS
 
 # A node's outgoing edges are cut into shards of about this size, which different tasks serve.
 _EDGES_PER_SHARD = 10_000
+_LINKS_PER_TASK = 40_000
 # Power steps run in legs, each ending in a checkpoint, and a cycle of legs ends in a mix.
 _STEPS_PER_LEG = 5
 _LEGS_PER_CYCLE = 10
@@ -76,7 +78,17 @@ def page_rank(
         while True:
             ranks, change, total = _extrapolate(_run_cycle(ranks, placed.hint("merge"), keys))
             if change * shrink / (1 - shrink) <= tolerance * total:
-                return ranks.select("node", (F.col("rank") / total).alias("rank"))
+                normalised = ranks.select("node", (F.col("rank") / total).alias("rank"))
+                return stashed(normalised, into=nodes.sparkSession)
+
+
+def _session_for_steps(spark: SparkSession, links: int) -> SparkSession:
+    """A session whose partitioning suits the graph and stays the same from step to step."""
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), links // _LINKS_PER_TASK + 2)
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, partitions)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
 
 
 def _sharded(
@@ -102,7 +114,10 @@ def _sharded(
         )
     )
     loops = sized.selectExpr("node", "0", "0", "node", "shards")
-    return sized.selectExpr("node", "shards", "1D AS rank"), stashed(links.union(loops))
+    (size,) = _sums(sized, ["1 + coalesce(count, 0)"])
+    session = _session_for_steps(nodes.sparkSession, size)
+    ranks = sized.selectExpr("node", "shards", "1D AS rank")
+    return stashed(ranks, into=session), stashed(links.union(loops), into=session)
 
 
 def _run_cycle(ranks: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,28 +12,36 @@ from pyspark.sql import functions as F
 from postsieve.operators.frames import join_groups
 from postsieve.scratch import stashed
 
-# A block spans 0.07% of its values, so a group has a few ten thousand blocks however large it is.
+# A block spans 0.07% of its values, so a group has some tens of thousands, however large it is.
 _BLOCKS_PER_DOUBLING = 1_024
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], unit: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    unit: int = 1,
+    **tallies: Column,
 ) -> DataFrame:
     """Per group: ``count``, ``mean`` and one column per entry of ``shares``.
 
     ``value`` is a column of whole numbers without nulls, and results are divided by ``unit``.
-    The share q interpolates linearly at position q(n-1) of the n sorted values.
+    The share q interpolates linearly at position q(n-1) of the n sorted values. Each of
+    ``tallies`` is a test on ``value``, and adds a column that counts the rows passing it.
     """
     magnitude = F.floor(F.log2(F.abs(value) + 1) * _BLOCKS_PER_DOUBLING)
     block = (magnitude * F.sign(value).cast("long")).alias("block")
-    values = rows.select(*keys, block, F.col(value).alias("value"))
+    values = rows.withColumns(tallies).select(*keys, block, F.col(value).alias("value"), *tallies)
     positions = {name: (F.col("count") - 1) * share for name, share in shares.items()}
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
-    wanted = stashed(_ranked_blocks(values, keys).where(F.exists(F.array(*ranks), _covers)))
+    per_group = ["count", "mean", *tallies]
+    blocks = _ranked_blocks(values, keys, list(tallies))
+    wanted = stashed(blocks.where(F.exists(F.array(*ranks), _covers)))
 
     counts = (
-        join_groups(values, wanted, [*keys, "block"])
-        .groupBy(*keys, "block", "first_rank", "count", "mean", "value")
+        join_groups(values.drop(*tallies), wanted, [*keys, "block"])
+        .groupBy(*keys, "block", "first_rank", "value", *per_group)
         .agg(F.count("*").alias("copies"))
     )
     in_block = Window.partitionBy(*keys, "block").orderBy("value")
@@ -42,15 +50,18 @@ def exact_percentiles(
     )
     return ranked.groupBy(*keys).agg(
         F.max("count").alias("count"),
+        *[F.max(name).alias(name) for name in tallies],
         (F.max("mean") / unit).alias("mean"),
         *[(_interpolated(position) / unit).alias(name) for name, position in positions.items()],
     )
 
 
-def _ranked_blocks(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each block's size and first rank, beside the count and mean of its whole group."""
+def _ranked_blocks(values: DataFrame, keys: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+    """Each block's size and first rank, beside the count, mean and tallies of its whole group."""
     blocks = values.groupBy(*keys, "block").agg(
-        F.count("*").alias("copies"), F.sum(F.col("value").cast("double")).alias("total")
+        F.count("*").alias("copies"),
+        F.sum(F.col("value").cast("double")).alias("total"),
+        *[F.count_if(name).alias(name) for name in tallies],
     )
     group = Window.partitionBy(*keys)
     count = F.sum("copies").over(group)
@@ -61,6 +72,7 @@ def _ranked_blocks(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.sum("copies").over(group.orderBy("block")) - F.col("copies")).alias("first_rank"),
         count.alias("count"),
         (F.sum("total").over(group) / count).alias("mean"),
+        *[F.sum(name).over(group).alias(name) for name in tallies],
     )
 
 

@@ -62,7 +62,7 @@ def with_targets(rows: DataFrame) -> DataFrame:
     """Add ``targets``: the distinct lower-cased accounts that ``text`` mentions, bar its author."""
     names = F.transform(F.array_distinct("targets"), lambda mention: F.substr(mention, F.lit(2)))
     others = F.array_except(names, F.array(F.lower("author")))
-    return with_markup(rows, "targets", "text", text.MENTION).withColumn("targets", others)
+    return with_pinned(with_markup(rows, "targets", "text", text.MENTION), "targets", others)
 
 
 def explode_hops(stored: DataFrame, hops: Mapping[str, tuple[str, str]] = HOPS) -> DataFrame:

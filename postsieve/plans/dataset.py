@@ -73,6 +73,11 @@ class Dataset:
         """The landed pages of the given kinds, or of both."""
         return {kind: self.table(f"{kind}_pages", spread) for kind in kinds or forum.KINDS}
 
+    def pages_of_links(self) -> dict[str, DataFrame]:
+        """All landed pages, with nothing but the permalink of each record."""
+        locations = {kind: self._location(f"{kind}_pages") for kind in forum.KINDS}
+        return {kind: files.read(schemas.PAGE_OF_LINKS) for kind, files in locations.items()}
+
     def live_posts(self) -> DataFrame:
         return stored.live(self.table("stored_posts", spread=True))
 

@@ -72,7 +72,7 @@ def tweet_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: how often forum calls failed or came back empty or full, and what was new."""
-    return ingestion.page_health(Dataset(spark, data_dir).pages())
+    return ingestion.page_health(Dataset(spark, data_dir).pages_of_links())
 
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -58,11 +58,9 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         offsets, subscriptions, data.table("topic_records"), work.path("checkpoints")
     )
     deliveries = work.table("deliveries", _DELIVERY)
-
-    def note(delivered: DataFrame, batch_key: str) -> None:
-        deliveries.append(delivered.withColumn("value_bytes", records.value_bytes()), batch_key)
-
-    groups.deliver(data.stream("topic_records"), note, work.run()).awaitTermination()
+    size = records.value_bytes().alias("value_bytes")
+    sized = data.stream("topic_records").select(*posts.POSITION, size)
+    groups.deliver(sized, deliveries.append, work.run()).awaitTermination()
     return deliveries.read()
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from postsieve.functions import times
 from postsieve.functions.times import MICROS_PER_MILLI, MICROS_PER_SECOND
 from postsieve.operators import stored
-from postsieve.operators.frames import join_groups
 from postsieve.operators.percentiles import exact_percentiles
 from postsieve.operators.running import earlier_maxima, running_sums
 
@@ -38,14 +37,16 @@ def ingest_freshness(live: DataFrame, late_seconds: int = times.HOUR) -> DataFra
         times.day("injected_to_raw_at").alias("day"),
         times.micros_between("created_at", "injected_to_raw_at").alias("micros"),
     ).where(F.isnotnull("micros"))
-    keys, shares = ["type", "day"], {"p50_seconds": 0.5, "p95_seconds": 0.95}
-    counts = delays.groupBy(keys).agg(
-        F.count("*").alias("posts"),
-        F.count_if(F.col("micros") > late_seconds * MICROS_PER_SECOND).alias("late_posts"),
-        F.count_if(F.col("micros") < 0).alias("future_posts"),
+    summary = exact_percentiles(
+        delays,
+        ["type", "day"],
+        "micros",
+        {"p50_seconds": 0.5, "p95_seconds": 0.95},
+        MICROS_PER_SECOND,
+        late_posts=F.col("micros") > late_seconds * MICROS_PER_SECOND,
+        future_posts=F.col("micros") < 0,
     )
-    summary = exact_percentiles(delays, keys, "micros", shares, MICROS_PER_SECOND)
-    return join_groups(counts, summary.select(*keys, *shares), keys)
+    return summary.withColumnRenamed("count", "posts").drop("mean")
 
 
 def run_throughput(stored_posts: DataFrame) -> DataFrame:

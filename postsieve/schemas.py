@@ -37,6 +37,8 @@ SUBMISSION = struct(struct(title=STRING, selftext=STRING), _FORUM_RECORD)
 COMMENT = struct(struct(body=STRING), _FORUM_RECORD)
 SUBMISSION_PAGE = struct(_PAGE, data=T.ArrayType(SUBMISSION))
 COMMENT_PAGE = struct(_PAGE, data=T.ArrayType(COMMENT))
+# A page of either kind, read without the texts.
+PAGE_OF_LINKS = struct(_PAGE, data=T.ArrayType(struct(permalink=STRING)))
 
 CURSOR = struct(kind=STRING, last_created_utc=LONG)
 GROUP_OFFSET = struct(group_id=STRING, topic=STRING, partition_id=LONG, next_offset=LONG)

@@ -14,15 +14,17 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder. Spark's own
+    checkpoints are sent to the folder if they have no place yet.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    context = spark.sparkContext
+    named, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if not (named or in_use or is_local(spark)):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postsieve-"))
-    return spark.sparkContext.getCheckpointDir()
+    folder = named or in_use or tempfile.mkdtemp(prefix="postsieve-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -32,18 +34,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stashed(rows: DataFrame) -> DataFrame:
+def stashed(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: compact, and of a size the planner knows.
 
-    The table gets a new folder of its own, which is removed when the application ends.
+    The table gets a new folder of its own, which is removed when the application ends. It is read
+    back ``into`` another session if one is given.
     """
     own = Location(rows.sparkSession, fresh_path(rows.sparkSession, "stash"))
     own.write_until_exit(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(own.path)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(own.path)

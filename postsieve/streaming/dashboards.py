@@ -8,8 +8,9 @@ from postsieve import schemas
 from postsieve.functions import documents, times
 from postsieve.models.moderator import Moderator
 from postsieve.operators import posts, stored
-from postsieve.operators.frames import cached, top_per_group
+from postsieve.operators.frames import top_per_group
 from postsieve.schemas import INT, LONG, STRING, TIMESTAMP
+from postsieve.scratch import checkpointed
 from postsieve.sources.tables import KeyedTable, by_column, near_days
 from postsieve.streaming.delivery import traffic
 from postsieve.streaming.runs import Run
@@ -34,7 +35,8 @@ class TopicThroughput:
             *traffic("messages", "total_bytes", "errors")
         )
         changed = counts.withColumn("minute_start", F.col("window.start"))
-        return run.start(changed, self._minutes.merge, mode="update")
+        # The state has one row per topic and minute, however many records there are.
+        return run.start_aggregate(changed, self._minutes.merge, state_partitions=4)
 
     def read(self) -> DataFrame:
         return self._minutes.read()
@@ -95,14 +97,13 @@ class TrendingHashtags:
         return self._ranking.read()
 
     def _add(self, uses: DataFrame, batch_key: str) -> None:
-        counted = uses.groupBy(uses.columns).agg(F.count("*").alias("flagged_posts"))
-        with cached(counted):
-            self._counts.merge(counted, batch_key)
-            nearby = self._counts.read(near_days(counted))
-            touched = nearby.join(counted.select("window_start").distinct(), "window_start", "semi")
-            order = [F.desc("flagged_posts"), "hashtag"]
-            leaders = top_per_group(touched, ["window_start"], order, self._places)
-            self._ranking.merge(leaders, batch_key)
+        counted = checkpointed(uses.groupBy(uses.columns).agg(F.count("*").alias("flagged_posts")))
+        self._counts.merge(counted, batch_key)
+        nearby = self._counts.read(near_days(counted))
+        touched = nearby.join(counted.select("window_start").distinct(), "window_start", "semi")
+        order = [F.desc("flagged_posts"), "hashtag"]
+        leaders = top_per_group(touched, ["window_start"], order, self._places)
+        self._ranking.merge(leaders, batch_key)
 
     @staticmethod
     def _best_holder(places: GroupedData) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
 from postsieve.operators.codecs import Codec
-from postsieve.operators.frames import local_rows
+from postsieve.operators.frames import cached, local_rows
 from postsieve.sources.files import Location
 from postsieve.sources.tables import KeyedTable, by_column
 from postsieve.sources.topics import Source, Topic
@@ -77,9 +77,10 @@ class ReaderGroups:
         """Serve all subscriptions from one stream; each group gets its unread records once."""
 
         def handle(batch: DataFrame, batch_key: str) -> None:
-            delivered = self.unread(batch.join(self.subscriptions, "topic"))
-            on_records(delivered, batch_key)
-            self.commit(delivered)
+            with cached(batch):
+                delivered = self.unread(batch.join(self.subscriptions, "topic"))
+                on_records(delivered, batch_key)
+                self.commit(delivered)
 
         return run.start(stream, handle)
 

@@ -8,9 +8,10 @@ from postsieve import schemas
 from postsieve.functions import times
 from postsieve.models.moderator import Moderator
 from postsieve.operators import forum
-from postsieve.operators.frames import cached, join_groups
+from postsieve.operators.frames import join_groups
 from postsieve.operators.posts import VERDICT
 from postsieve.schemas import LONG, STRING
+from postsieve.scratch import checkpointed
 from postsieve.sources.tables import AppendTable, near_days
 from postsieve.streaming.runs import Run
 
@@ -43,12 +44,12 @@ class FlaggedReplies:
 
         def add(batch: DataFrame, batch_key: str) -> None:
             relevant = moderator.judge(batch).where(forum.is_submission() | F.col(VERDICT))
-            with cached(relevant.select(self.SEEN.names).distinct()) as news:
-                self._seen.append(news, batch_key)
-                nearby = self._seen.read().where(near_days(news, before=1, after=1))
-                pairs = _pairs(news, nearby).union(_pairs(nearby, news)).distinct()
-                unreported = join_groups(pairs, self.read(), self.REPLY.names, "anti")
-                self._replies.append(unreported, batch_key)
+            news = checkpointed(relevant.select(self.SEEN.names).distinct())
+            self._seen.append(news, batch_key)
+            nearby = self._seen.read().where(near_days(news, before=1, after=1))
+            pairs = _pairs(news, nearby).union(_pairs(nearby, news)).distinct()
+            reported = self.read().join(news.select("thread").distinct(), "thread", "semi")
+            self._replies.append(join_groups(pairs, reported, self.REPLY.names, "anti"), batch_key)
 
         records = forum.records(pages).select(
             "kind",

@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from postsieve.session import SHUFFLE_PARTITIONS, is_local
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -32,23 +34,21 @@ class Run:
     follow: bool = False
     poll_seconds: float = 2.0
 
-    def start(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch and a key that stays the same if the batch is retried."""
-        spark = stream.sparkSession
+        return self._writer(stream, handle).start()
 
-        def keyed(batch: DataFrame, number: int) -> None:
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number:010d}")
+    def start_aggregate(
+        self, stream: DataFrame, handle: BatchHandler, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """``start`` for a streaming aggregate: each batch holds the groups that changed.
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(keyed)
-        if self.follow:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds:.3f} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        with _STARTING, _defaults(spark, _STATE_DEFAULTS):
-            return writer.start(checkpointLocation=self.checkpoint)
+        The state is split into ``state_partitions`` for good. By default that is the session's
+        number of shuffle partitions, but no more than a local session has cores.
+        """
+        spark = stream.sparkSession
+        with _STARTING, _overridden(spark, _state_settings(spark, state_partitions)):
+            return self._writer(stream, handle).start(outputMode="update")
 
     def wait(self, query: StreamingQuery, on_idle: Callable[[], None] = lambda: None) -> None:
         """Block until ``query`` ends, calling ``on_idle`` whenever it has nothing left to read."""
@@ -58,15 +58,37 @@ class Run:
         if not self.follow:
             on_idle()
 
+    def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+        def keyed(batch: DataFrame, number: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch, f"{query_id}-{number:010d}")
+
+        writer = stream.writeStream.foreachBatch(keyed).options(checkpointLocation=self.checkpoint)
+        if self.follow:
+            return writer.trigger(processingTime=f"{self.poll_seconds:.3f} seconds")
+        return writer.trigger(availableNow=True)
+
+
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    if partitions is None:
+        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        if is_local(spark):
+            partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    store = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    return {**store, SHUFFLE_PARTITIONS: str(partitions)}
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts and takes its own copy of the session's."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings only while a stream starts and takes its own copy of the session's."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from postsieve.streaming.runs import Run
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that holds it; for use in update mode.
+    """Each distinct row in the first batch that holds it, as a streaming aggregate.
 
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that comes
     millions of times does not swamp one task. The clock is fixed per batch, also on a retry.
@@ -39,8 +39,6 @@ def publish_unique(
     wanted = wanted.select("url", "username", "rendered_content", second)
     if lateness is not None:
         wanted = wanted.withWatermark("tweet_date", lateness)
-    return run.start(
-        first_sightings(wanted),
-        lambda batch, key: target.publish(tweets.to_posts(batch), key),
-        mode="update",
+    return run.start_aggregate(
+        first_sightings(wanted), lambda batch, key: target.publish(tweets.to_posts(batch), key)
     )

@@ -41,8 +41,10 @@ def test_cursors_are_moved_without_reading_any_text(spark, small_tables, explain
     assert "LessThan(status,400)" in plan
 
 
-@pytest.mark.parametrize("name", ["daily_hate_rate", "stage_latency_approx", "run_throughput"])
-def test_reports_on_verdicts_and_stamps_read_no_text(spark, small_tables, explain, name):
+@pytest.mark.parametrize(
+    "name", ["daily_hate_rate", "stage_latency_approx", "run_throughput", "fetch_page_health"]
+)
+def test_reports_that_need_no_text_read_none(spark, small_tables, explain, name):
     assert not re.search("ReadSchema.*text", explain(PLANS[name](spark, small_tables)))
 
 

@@ -1,5 +1,7 @@
 """Live tables are right after every restart, however late rows come. All posts are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from postsieve import schemas
@@ -42,6 +44,12 @@ def test_a_late_record_counts_in_its_own_minute(after):
     assert ("raw", naive(), 2, 3, 1) in after(TopicThroughput, *late, schema=schemas.TOPIC_RECORD)
 
 
+def test_keyed_state_is_kept_off_the_heap_without_changing_the_session(spark, work, after):
+    after(TopicThroughput, record(0, b""), schema=schemas.TOPIC_RECORD)
+    assert "RocksDBStateStoreProvider" in Path(work.run().checkpoint, "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_late_strike_adds_and_revises_alerts(after):
     def strikes(*hours):
         return [stored_post(created_at=at(hours=hour)) for hour in hours]

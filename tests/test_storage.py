@@ -154,8 +154,11 @@ def test_lines_of_a_word_file_are_numbered(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    told = []
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=told.append
+    )
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
-    assert shared_folder(named) == "hdfs:///shared"
+    assert [shared_folder(named)] == told == ["hdfs:///shared"]
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
