@@ -101,7 +101,7 @@ def rescore(use: Wiring) -> None:
 def backfill(use: Wiring) -> None:
     """Add the posts of the raw topic whose link never reached the table."""
     table = use.table()
-    upkeep.backfill(use.source("raw").usable_posts(), table.read(), use.moderator(), table)
+    upkeep.backfill(use.source("raw"), table.read(), use.moderator(), table)
 
 
 def publish_verdicts(use: Wiring) -> None:

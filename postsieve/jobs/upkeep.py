@@ -40,19 +40,20 @@ def rescored(stored_posts: DataFrame, moderator: Moderator) -> DataFrame:
     return moderator.judge(rows).withColumns(renewed).select(stored_posts.columns)
 
 
-def backfill(
-    raw_posts: DataFrame, stored_posts: DataFrame, moderator: Moderator, table: Sink
-) -> DataFrame:
+def backfill(raw: Topic, stored_posts: DataFrame, moderator: Moderator, table: Sink) -> DataFrame:
     """Store the first raw post of every link that ``stored_posts`` lacks.
 
     Returns the added rows, each with the ``partition_id`` and ``msg_offset`` it came from.
     """
-    # Only links and positions are shuffled; the few messages that are needed are then read again.
+    # Only links and positions are shuffled; the messages that are needed are then parsed again.
     arrival = ["produced_at", "partition_id", "msg_offset"]
+    arrived = raw.read()
+    raw_posts = records.usable(records.check(arrived, raw.codec))
     links = raw_posts.select(posts.string_field(raw_posts, "link").alias("link"), *arrival).dropna()
     firsts = links.groupBy("link").agg(F.min(F.struct(arrival)).alias("first"))
     wanted = firsts.join(stored_posts.select("link").distinct(), "link", "anti").select("first.*")
-    missing = raw_posts.join(stashed(wanted), arrival, "semi")
+    needed = arrived.join(stashed(wanted), arrival, "semi")
+    missing = records.usable(records.check(needed, raw.codec))
     added = stashed(moderator.to_table_rows(missing, table.schema, ["partition_id", "msg_offset"]))
     table.append(added)
     return added

@@ -154,7 +154,7 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw posts whose link never reached the table to a copy of it, and return them."""
     data, table = Dataset(spark, data_dir), Workspace.open(spark, "backfill").table()
     table.append(data.table("stored_posts"), "initial")
-    added = upkeep.backfill(data.topic("raw").usable_posts(), table.read(), data.moderator(), table)
+    added = upkeep.backfill(data.topic("raw"), table.read(), data.moderator(), table)
     return added.select(
         *("link", "partition_id", "msg_offset"),
         *("author", "text", "preprocessed_text", "extras", "created_at"),

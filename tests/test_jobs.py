@@ -113,7 +113,7 @@ def test_a_second_backfill_adds_nothing(spark, work, tmp_path, moderator):
     table = work.table()
     table.append(frame(spark, schemas.STORED_POST, [stored_post(link="known"), stored_post()]))
     for _ in range(2):
-        upkeep.backfill(raw.usable_posts(), table.read(), moderator, table)
+        upkeep.backfill(raw, table.read(), moderator, table)
     expected = [("known", None), (None, None), ("lost", "1")]
     assert_same_rows(table.read().select("link", "text"), expected)
 
