@@ -82,25 +82,29 @@ class VersionedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table; if it is partitioned, only the partitions they fall in."""
-        self.location.commit(f"version={self.version() + 1:08d}", lambda to: self._write(rows, to))
+        self.location.commit(_version_name(self.version() + 1), lambda to: self._write(rows, to))
 
     def version(self) -> int:
         """How often the table has been written."""
         names = self.location.children()
         return int(names[-1].removeprefix("version=")) if names else 0
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        current = [history[-1] for history in self._histories()]
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the newest."""
+        current = [history[-1] for history in self._histories(version)]
         return self._scan(*current) if current else self._no_rows()
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
         return [path for history in self._histories() for path in history[:-1]]
 
-    def _histories(self) -> list[list[str]]:
+    def _histories(self, last: int | None = None) -> list[list[str]]:
         """For each partition, or for the whole table, its folders from oldest to newest."""
-        versions = [self.location / name for name in self.location.children()]
+        versions = [
+            self.location / name
+            for name in self.location.children()
+            if last is None or name <= _version_name(last)
+        ]
         if self.partition_by is None:
             return [[version.path for version in versions]] if versions else []
         histories: dict[str, list[str]] = {}
@@ -110,6 +114,10 @@ class VersionedTable(_ParquetTable):
         return list(histories.values())
 
 
+def _version_name(version: int) -> str:
+    return f"version={version:08d}"
+
+
 Fold = Callable[[GroupedData], DataFrame]
 
 
@@ -137,6 +145,9 @@ class KeyedTable:
         check_every: int = 32,
     ):
         self._location = Location(spark, path)
+        names = self._location.children()
+        if not all(name.startswith(("snapshots", "changes-")) for name in names):
+            raise ValueError(f"{path} holds other data; import it with start_from")
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema, partition_by)
         self._keys = list(keys)
         self._fold = fold
@@ -166,7 +177,8 @@ class KeyedTable:
         While the changes are small enough for Spark to broadcast, the snapshot is not shuffled.
         """
         wanted = F.lit(True) if only is None else only
-        snapshot, changes = self._snapshots.read().where(wanted), self._changes()
+        version = self._snapshots.version()
+        snapshot, changes = self._snapshots.read(version).where(wanted), self._changes(version)
         if not changes.location.exists():
             return snapshot
         changed = changes.read().where(wanted)
@@ -178,8 +190,8 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
-        applied = [self._changes_path(version) for version in range(self._snapshots.version())]
-        return self._snapshots.superseded() + applied
+        applied = map(self._changes, range(self._snapshots.version()))
+        return self._snapshots.superseded() + [changes.location.path for changes in applied]
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         names = self._snapshots.schema.names
@@ -187,20 +199,18 @@ class KeyedTable:
             return rows.select(names).distinct()
         return self._fold(rows.groupBy(self._keys)).select(names)
 
-    def _changes(self) -> AppendTable:
+    def _changes(self, version: int | None = None) -> AppendTable:
+        """The changes made after a snapshot, by default after the newest."""
         base = self._snapshots
-        path = self._changes_path(base.version())
-        return AppendTable(base.spark, path, base.schema, base.partition_by)
-
-    def _changes_path(self, version: int) -> str:
-        return (self._location / f"changes-{version:08d}").path
+        folder = self._location / f"changes-{base.version() if version is None else version:08d}"
+        return AppendTable(base.spark, folder.path, base.schema, base.partition_by)
 
     def _is_snapshot_due(self) -> bool:
         changes = self._changes().location
         batches = changes.entry_count()
         if batches == 0 or batches % self._check_every:
             return False
-        snapshot = self._snapshots.location / f"version={self._snapshots.version():08d}"
+        snapshot = self._snapshots.location / _version_name(self._snapshots.version())
         return 2 * changes.size() >= snapshot.size()
 
 

@@ -15,7 +15,7 @@ from postsieve.sources import landing, topics
 from postsieve.sources.database import SqlTable
 from postsieve.sources.tables import AppendTable, KeyedTable, VersionedTable, by_column
 from postsieve.sources.topics import FolderTopic, KafkaTopic
-from tests.builders import at, frame, messages, record, stored_post
+from tests.builders import at, frame, land, messages, record, stored_post
 from tests.comparing import assert_same_rows, rows_of
 
 COUNTS = schemas.struct(name=schemas.STRING, total=schemas.LONG)
@@ -49,6 +49,7 @@ def test_replacing_a_table_deletes_nothing(spark, tmp_path, counts):
     table.replace(counts(("a", 1), ("b", 2)))
     table.replace(table.read().where("total > 1"))
     assert_same_rows(table.read(), [("b", 2)])
+    assert_same_rows(table.read(version=1), [("a", 1), ("b", 2)])
     assert [Path(path).is_dir() for path in table.superseded()] == [True]
 
 
@@ -80,6 +81,11 @@ def test_a_table_is_started_only_once(spark, tmp_path, counts):
     assert_same_rows(table.read(), [("kept", 1), ("updated", 7), ("inserted", 9)])
 
 
+def test_a_plain_table_is_not_mistaken_for_an_empty_keyed_one(spark, tmp_path):
+    with pytest.raises(ValueError, match="holds other data"):
+        KeyedTable(spark, land(tmp_path, COUNTS, [("a", 1)]), COUNTS, ["name", "total"])
+
+
 def test_topics_can_share_a_folder_and_number_their_records(spark, tmp_path, counts):
     first, second = (FolderTopic(spark, str(tmp_path / "t"), name) for name in ("first", "second"))
     for topic in (first, second, first):
