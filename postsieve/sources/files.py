@@ -33,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The path in full, with its scheme, for readers other than Spark's."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make this an empty folder unless something is there already."""
         if not self.exists():
