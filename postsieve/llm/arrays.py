@@ -9,6 +9,9 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# The text, start and exclusive end of each of some ranges, counted from the start of that text.
+type Ranges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, and where the last one ends."""
@@ -69,6 +72,12 @@ def span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, count:
     return lists(owners, pa.StructArray.from_arrays(fields, ["start", "end"]), count)
 
 
+def ranges_of(spans: pa.ListArray) -> Ranges:
+    """The inverse of ``span_lists``; a null list has no spans."""
+    owners = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
+    return owners, *(side.to_numpy() for side in spans.flatten().flatten())
+
+
 @dataclass(frozen=True)
 class Texts:
     """UTF-8 texts laid end to end: text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
@@ -117,6 +126,15 @@ class Texts:
         starts, ends = np.flatnonzero(is_edge & ~is_gap[1:]), np.flatnonzero(is_edge & ~is_gap[:-1])
         return Words(self.data, starts, ends, np.searchsorted(starts, self.bounds))
 
+    def spans(
+        self, words: "Words", owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.Array:
+        """Ordered ranges of the words of their texts as each text's spans in code points."""
+        origins = words.bounds[owners]
+        first = self.code_points(owners, words.starts[origins + starts])
+        last = self.code_points(owners, words.ends[origins + ends - 1])
+        return span_lists(owners, first, last, len(self))
+
     @cached_property
     def _tails(self) -> np.ndarray:
         """The places of the bytes that continue a code point."""
@@ -150,6 +168,17 @@ class Words:
         last_owners = self.owners[width - 1 :]
         return np.flatnonzero(self.owners[: len(last_owners)] == last_owners)
 
+    def merge(self, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ranges:
+        """The union of ranges of words, text by text."""
+        origins = self.bounds + np.arange(len(self.bounds))
+        starts, ends = merge_ranges(origins[owners] + starts, origins[owners] + ends)
+        owners = np.searchsorted(origins, starts, "right") - 1
+        return owners, starts - origins[owners], ends - origins[owners]
+
+    def covered(self, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many words of each text lie in ranges that do not overlap."""
+        return np.bincount(owners, ends - starts, len(self.counts)).astype(np.int64)
+
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's number in a vocabulary of the distinct words, and that vocabulary."""
         cuts = np.append(np.column_stack((self.starts, self.ends)), len(self.data))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Texts, Words, lists, merge_ranges, span_lists, unfold
+from postsieve.llm.arrays import Texts, Words, lists, ranges_of, span_lists, unfold
 from postsieve.llm.fm_index import NO_SYMBOL, FMIndex
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.tasks import Columns, private, utf8, with_computed
@@ -119,20 +119,15 @@ def _search_shard(texts: Texts, known: pa.ListArray, phrases: _Phrases) -> tuple
     origins = words.bounds + np.arange(count + 1)
     windows, positions = _occurrences(words, phrases)
     lengths = np.count_nonzero(phrases.windows[windows] != NO_SYMBOL, axis=1)
-    known_origins = np.repeat(origins[:-1], known.value_lengths().to_numpy())
-    known_starts, known_ends = (known_origins + side.to_numpy() for side in known.flatten().flatten())
-    starts, ends = merge_ranges(
-        np.append(positions, known_starts), np.append(positions + lengths, known_ends)
-    )
-    owners = np.searchsorted(origins, starts, "right") - 1
-    first_bytes, end_bytes = words.starts[starts - owners], words.ends[ends - owners - 1]
-    in_points = texts.code_points(owners, first_bytes), texts.code_points(owners, end_bytes)
+    owners = np.searchsorted(origins, positions, "right") - 1
+    starts = positions - origins[owners]
+    hits = words.merge(*map(np.append, (owners, starts, starts + lengths), ranges_of(known)))
     return (
         words.counts,
-        np.bincount(owners, ends - starts, count).astype(np.int64),
-        span_lists(owners, *in_points, count),
-        span_lists(owners, starts - origins[owners], ends - origins[owners], count),
-        _items_found(np.searchsorted(origins, positions, "right") - 1, windows, phrases, count),
+        words.covered(*hits),
+        texts.spans(words, *hits),
+        span_lists(*hits, count),
+        _items_found(owners, windows, phrases, count),
     )
 
 

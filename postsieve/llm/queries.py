@@ -4,18 +4,28 @@ Each query returns counts and digests in place of the texts and spans that its o
 that runs over a large corpus are cheap to store and to compare.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.llm.decontamination import find_contamination
 from postsieve.llm.language import identify_language, train_language_model
 from postsieve.llm.mixing import mix_sources
+from postsieve.llm.pii import find_personal_data, train_personal_data_model
 from postsieve.llm.quality import judge_quality, train_quality_model
+from postsieve.llm.secret_scan import BASE_RULES, find_secrets
 from postsieve.llm.simhash import find_near_duplicates
+from postsieve.llm.spans import listed
+from postsieve.llm.substring_dedup import remove_repeated_spans
+from postsieve.llm.warc import read_archives, write_archives
+from postsieve.scratch import fresh_path
 from postsieve.sources.files import Location
 
 # Dealt out to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The session setting that names a lasting ledger, so that later runs scan only what is new.
+SECRET_LEDGER = "spark.postsieve.llm.secretLedger"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.read(spark.read.parquet(table.path).schema, spread=True)
 
 
+def ledger_folder(spark: SparkSession) -> str:
+    """The ledger of secret scans that the session names, or else a new one for this run."""
+    return spark.conf.get(SECRET_LEDGER, None) or fresh_path(spark, "ledger")
+
+
 def is_held_out(id_column: str) -> Column:
     """Whether a row is in the quarter that models are tested on; a null id is not."""
     return (F.crc32(F.col(id_column).cast("string")) % 4).eqNullSafe(2)
@@ -39,6 +54,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest for the base rules, and the spans of all."""
+    found = find_secrets(read_table(spark, folder, "documents"), ledger_folder(spark))
+    kinds = [rule.kind for rule in BASE_RULES]
+    return _span_report(found, "secrets", kinds, lambda span: span["kind"].isin(kinds))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id of its group."""
     grouped = find_near_duplicates(read_table(spark, folder, "documents"))
@@ -64,7 +86,49 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    marked = remove_repeated_spans(read_table(spark, folder, "documents"))
+    kept = F.coalesce("kept_text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256)
+    return marked.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
     summary = mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).summary()
     return summary.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The record of each of ``pages``, as read back from archives written to the shared folder."""
+    archives = fresh_path(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
+    )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest for the certain spans, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = find_personal_data(docs, train_personal_data_model(docs))
+    kinds = ("email", "ip", "card", "phone")
+    return _span_report(found, "personal_data", kinds, lambda span: span["is_certain"])
+
+
+def _span_report(
+    docs: DataFrame, spans: str, kinds: Sequence[str], is_base: Callable[[Column], Column]
+) -> DataFrame:
+    base = F.filter(spans, is_base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return docs.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )

@@ -45,8 +45,8 @@ def lookup(
     probes = {name: private(name) for name in keys}
     rows = rows.withColumns({probes[name]: value for name, value in keys.items()})
     on = [F.col(probes[name]) == F.col(working[name]) for name in keys]
-    is_small, table = _is_small(table), table.withColumnsRenamed(working)
-    if is_small:
+    table = table.withColumnsRenamed(working)
+    if is_small(table):
         table = F.broadcast(table)
     elif spread is not None:
         key_names, lanes = [working[name] for name in keys], _lanes(table, working["uses"])
@@ -61,8 +61,8 @@ def lookup(
     return joined.drop(*probes.values(), *working.values())
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether the table is within the bound, counting eight bytes per field and its printed form."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast, at eight bytes a field plus its printed form."""
     limit = int(table.sparkSession.conf.get(MAX_LOOKUP_BYTES, str(_DEFAULT_LOOKUP_BYTES)))
     fixed = 8 * (len(table.columns) + 1) * table.count()
     printed = F.sum(F.octet_length(F.struct("*").cast("string")))

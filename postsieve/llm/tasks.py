@@ -3,7 +3,6 @@
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ from postsieve.session import is_local
 # Working arrays are some tens of times as large as their text; at this size they stay in cache.
 PORTION_BYTES = 256 << 10
 _ROWS_PER_BATCH = 500
+_BYTES_PER_BATCH = 4 << 20
 
 type Columns = Mapping[str, Iterable]
 type Batches = Iterator[pa.RecordBatch]
@@ -95,12 +95,24 @@ def map_records(
                 yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
 
     def mapped(batches: Batches) -> Iterator[Columns]:
-        for results in batched(transform(records(batches)), _ROWS_PER_BATCH):
+        for results in _bundled(transform(records(batches))):
             yield dict(zip(names, map(list, zip(*results))))
 
     return map_batches(rows, mapped, schema)
 
 
+def _bundled(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+    bundle, size = [], 0
+    for result in results:
+        bundle.append(result)
+        size += sum(len(value) for value in result if isinstance(value, (bytes, str)))
+        if len(bundle) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let local workers import this package wherever they start; a cluster gets ``--py-files``."""
     environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
