@@ -41,24 +41,26 @@ def lookup(
     rows as ``uses``; the rows of such a key are then dealt out by the value of ``spread``.
     """
     added = [name for name in table.columns if name not in (*keys, "uses")]
-    working = {name: private(name) for name in [*table.columns, "lane", "lanes"]}
+    working = {name: private(name) for name in table.columns}
     probes = {name: private(name) for name in keys}
     rows = rows.withColumns({probes[name]: value for name, value in keys.items()})
-    on = [F.col(probes[name]) == F.col(working[name]) for name in keys]
     table = table.withColumnsRenamed(working)
+    on = [F.col(probes[name]) == F.col(working[name]) for name in keys]
     if is_small(table):
-        table = F.broadcast(table)
-    elif spread is not None:
+        joined = rows.join(F.broadcast(table), on, how)
+    elif spread is None:
+        joined = rows.join(table, on, how)
+    else:
         key_names, lanes = [working[name] for name in keys], _lanes(table, working["uses"])
-        hot = table.where(lanes > 1).select(*key_names, lanes.alias(working["lanes"]))
+        count, taken, offered = private("lanes"), private("lane"), private("lane")
+        hot = table.where(lanes > 1).select(*key_names, lanes.alias(count))
         rows = rows.join(F.broadcast(hot), on, "left").drop(*key_names)
-        probes["lane"] = private("lane")
-        lane = F.pmod(F.xxhash64(spread), F.coalesce(working["lanes"], F.lit(1)))
-        rows = rows.withColumn(probes["lane"], lane)
-        table = table.withColumn(working["lane"], F.explode(F.sequence(F.lit(0), lanes - 1)))
-        on.append(F.col(probes["lane"]) == F.col(working["lane"]))
-    joined = rows.join(table, on, how).withColumns({name: F.col(working[name]) for name in added})
-    return joined.drop(*probes.values(), *working.values())
+        rows = rows.withColumn(taken, F.pmod(F.xxhash64(spread), F.coalesce(count, F.lit(1))))
+        table = table.withColumn(offered, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        joined = rows.join(table, [*on, F.col(taken) == F.col(offered)], how)
+        joined = joined.drop(count, taken, offered)
+    named = joined.withColumns({name: F.col(working[name]) for name in added})
+    return named.drop(*probes.values(), *working.values())
 
 
 def is_small(table: DataFrame) -> bool:
