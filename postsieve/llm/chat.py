@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ _MARKER = re.compile(
 _ENDINGS = ".?!:,"
 _SPEAKER_BUCKETS = 1 << 14
 # How many values each feature has: marker style, speaker, layout, length, the ending before.
-_FEATURE_SIZES = (_MARKER.groups + 1, _SPEAKER_BUCKETS, 16, 12, len(_ENDINGS) + 1)
-_SPEAKER, _NO_SPEAKER = 1, 0
-_START, _MOVE = -2, -1
-_SMOOTHING = 0.1
+_FEATURE_SIZES = (_MARKER.groups + 1, _SPEAKER_BUCKETS, 5, 12, len(_ENDINGS) + 1)
+_START, _MOVE, _STYLE, _SPEAKER = -2, -1, 0, 1
+_NO_SPEAKER = 0
+_UNSEEN_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -49,17 +50,25 @@ class TranscriptModel:
 
     def parse(self, transcript: str) -> list[tuple[str, str]]:
         """The role and content of each turn."""
-        lines, turns = _lines(transcript.strip()), []
-        if lines == [""]:
+        lines = _lines(transcript.strip())
+        observed = list(_observe(lines))
+        if not observed:
             return []
-        features, marker_ends = _observe(lines)
+        features = np.array([line.features for line in observed])
         evidence = sum(table[values] for table, values in zip(self.emissions, features.T))
-        for line, skip, state in zip(lines, marker_ends, viterbi(self.start, self.moves, evidence)):
-            if state % 2 == 0:
-                turns.append((self.roles[state // 2], [line[skip:]]))
-            else:
-                turns[-1][1].append(line)
-        return [(role, "\n".join(content).strip()) for role, content in turns]
+        states = viterbi(self.start, self.moves, evidence)
+        openings = [(line, state) for line, state in zip(observed, states) if state % 2 == 0]
+        ends = [line.number for line, _ in openings[1:]] + [len(lines)]
+        return [
+            (self.roles[state // 2], "\n".join(lines[line.number : end])[line.marker_end :].strip())
+            for (line, state), end in zip(openings, ends)
+        ]
+
+
+class _Line(NamedTuple):
+    number: int
+    features: tuple[int, ...]
+    marker_end: int
 
 
 def train_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> TranscriptModel:
@@ -130,19 +139,22 @@ def _lines(text: str) -> list[str]:
     return text.replace("\r\n", "\n").split("\n")
 
 
-def _observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
-    """Each line's features, and where its marker ends. Fenced code holds no markers."""
-    features, marker_ends, in_code, after_blank, ending = [], [], False, True, 0
-    for line in lines:
-        bare, marker = line.strip(), None if in_code else _MARKER.match(line)
-        style = marker.lastindex if marker else 0
-        speaker = _speaker_bucket(marker[style]) if marker else _NO_SPEAKER
-        layout = 8 if in_code else after_blank + 2 * (not bare) + 4 * line[:1].isspace()
-        features.append((style, speaker, layout, min(len(bare).bit_length(), 11), ending))
-        marker_ends.append(marker.end() if marker else 0)
-        in_code ^= line.count("```") % 2 == 1
-        after_blank, ending = not bare, _ENDINGS.find(bare[-1]) + 1 if bare else ending
-    return np.array(features), marker_ends
+def _observe(lines: list[str]) -> Iterator[_Line]:
+    """The lines that are not blank, with their features. Fenced code holds no markers."""
+    fences = [number for number, line in enumerate(lines) if line.count("```") % 2]
+    paired = set(fences[: len(fences) // 2 * 2])
+    in_code, after_blank, ending = False, True, 0
+    for number, line in enumerate(lines):
+        if bare := line.strip():
+            marker = None if in_code else _MARKER.match(line)
+            style, marker_end = (marker.lastindex, marker.end()) if marker else (0, 0)
+            speaker = _speaker_bucket(marker[style]) if marker else _NO_SPEAKER
+            layout = 4 if in_code else after_blank + 2 * line[0].isspace()
+            length = min((len(line) - marker_end).bit_length(), 11)
+            yield _Line(number, (style, speaker, layout, length, ending), marker_end)
+            in_code ^= number in paired
+            ending = _ENDINGS.find(bare[-1]) + 1
+        after_blank = not bare
 
 
 def _speaker_bucket(name: str) -> int:
@@ -152,48 +164,46 @@ def _speaker_bucket(name: str) -> int:
 
 def _events(turns: list[dict], roles: Sequence[str]) -> Iterator[tuple[int, int, int]]:
     """``feature, value, state`` for every start, move and observation in a labelled transcript."""
-    lines, states = [], []
-    for turn in (turn for turn in turns if turn and turn["lines"]):
-        own = _lines(turn["lines"])
-        opening = 2 * roles.index(turn["role"]) if turn["role"] in roles else None
-        lines += own
-        states += [opening] + [None if opening is None else opening + 1] * (len(own) - 1)
-    for place, (state, features) in enumerate(zip(states, _observe(lines)[0].tolist())):
-        if state is None:
-            continue
-        if place == 0:
-            yield _START, 0, state
-        elif states[place - 1] is not None:
-            yield _MOVE, states[place - 1], state
-        yield from ((feature, value, state) for feature, value in enumerate(features))
+    turns = [turn for turn in turns if turn and turn["lines"]]
+    split = [_lines(turn["lines"]) for turn in turns]
+    turn_of_line = [number for number, lines in enumerate(split) for _ in lines]
+    last_turn, came_from = None, (_START, 0)
+    for line in _observe([line for lines in split for line in lines]):
+        turn, state = turn_of_line[line.number], None
+        if turns[turn]["role"] in roles:
+            state = 2 * roles.index(turns[turn]["role"]) + (turn == last_turn)
+            yield from ((feature, value, state) for feature, value in enumerate(line.features))
+            if came_from:
+                yield *came_from, state
+        last_turn, came_from = turn, None if state is None else (_MOVE, state)
 
 
 def _estimate(counts: dict[int, np.ndarray], roles: Sequence[str]) -> TranscriptModel:
-    seen = np.flatnonzero(counts[0].sum(axis=0)[::2]).tolist() or [0]
+    seen = np.flatnonzero(counts[_STYLE].sum(axis=0)[::2]).tolist() or [0]
     states = np.array([2 * role + step for role in seen for step in (0, 1)])
     opens = states % 2 == 0
     # A turn can only be carried on by its own role, which is what a line does when in doubt.
     goes_on = ~opens & (states[:, None] // 2 == states // 2)
-    moves = (counts[_MOVE][np.ix_(states, states)] + _SMOOTHING * (1 + goes_on)) * (opens | goes_on)
-    start = (counts[_START][0, states] + _SMOOTHING) * opens
-    emissions = []
-    for feature in range(len(_FEATURE_SIZES)):
-        table = counts[feature][:, states]
-        # A speaker who is absent or was never met says nothing about the state.
-        telling = table.any(axis=1) if feature == _SPEAKER else np.ones(len(table), bool)
-        telling[_NO_SPEAKER] &= feature != _SPEAKER
-        emissions.append(np.zeros(table.shape))
-        emissions[-1][telling] = _log_shares(table[telling] + _prior(feature, table, opens), axis=0)
+    moves = (counts[_MOVE][np.ix_(states, states)] + 1 + goes_on) * (opens | goes_on)
+    start = (counts[_START][0, states] + 1) * opens
+    emissions = (_emissions(it, counts[it][:, states], opens) for it in range(len(_FEATURE_SIZES)))
     names = tuple(roles[role] for role in seen)
     return TranscriptModel(names, _log_shares(start, 0), _log_shares(moves, 1), tuple(emissions))
 
 
-def _prior(feature: int, table: np.ndarray, opens: np.ndarray) -> np.ndarray | float:
-    """Counts to add. Marker styles lend each other a tenth, so that a new style still opens turns."""
-    if feature != 0:
-        return _SMOOTHING
-    is_marked = np.arange(len(table))[:, None] > 0
-    return _SMOOTHING + is_marked * opens * table[1:].mean(axis=0) / 10
+def _emissions(feature: int, counts: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """A feature's log probabilities by value and state.
+
+    Each state spreads a small share evenly over all values, so one that was never seen decides
+    nothing. Marker styles also lend to each other, so that a new style still opens turns.
+    """
+    counts = counts.copy()
+    if feature == _SPEAKER:
+        counts[_NO_SPEAKER] = 0
+    if feature == _STYLE:
+        counts[1:] += opens * counts[1:].mean(axis=0)
+    shares = counts / counts.sum(axis=0).clip(min=1)
+    return np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / len(shares))
 
 
 def _log_shares(counts: np.ndarray, axis: int) -> np.ndarray:
