@@ -2,9 +2,14 @@
 
 A missing key is SQL null and a JSON null is a variant null. The *fields* of an object are its
 top level as a ``map<string, variant>``, the form in which objects are edited.
+
+A variant would round very long or large numbers, and Spark overflows its stack on one that is very
+deep. ``parse`` therefore *carries* such a value as its own JSON text, in an array between two
+marks, and ``restored`` puts it back. Every JSON text made from a variant must pass through that.
 """
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
@@ -12,32 +17,103 @@ from pyspark.sql import functions as F
 
 _FIELDS = "map<string,variant>"
 
-# Spark reads JSON nested 1,000 deep, but overflows its stack, and loses the executor, writing it.
-MAX_DEPTH = 256
+# The mark never leaves this process, so no message can hold it.
+_MARK = uuid.uuid4().hex
+_CARRIED_START, _CARRIED_END = f'["{_MARK}",', f',"{_MARK}"]'
+_SAFE_DEPTH = 200
 _PARSER_DEPTH = 1_000
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+# A variant holds 38 digits exactly, and a number with an exponent as a double.
+_UNFIT_NUMBER = r"-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][-+]?\d{3})"
+
 
 def parse(text: Column | str) -> Column:
-    """The value of ``text`` if it is one standard JSON value within ``MAX_DEPTH``, else null.
+    """The value of ``text`` if it is one standard JSON value, else null.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first of two array elements, and counts only if the second, its own hash, is
-    reached.
+    parsed as the first of two array elements, and counts only if the second, the mark, is reached.
     """
-    seal = F.xxhash64(text)
-    opening = F.when(~_is_too_deep(text), "[")
-    sealed = F.concat(opening, text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _bound(text, _carrying), F.lit(f',"{_MARK}"]'))
     pair = F.try_parse_json(sealed).try_cast("array<variant>")
-    return only_if(F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal, F.get(pair, 0))
+
+    def first_if_sealed(values: Column) -> Column:
+        seal = F.try_variant_get(F.get(values, 1), "$", "string")
+        return F.when(seal == _MARK, F.get(values, 0))
+
+    return _bound(pair, first_if_sealed)
+
+
+def restored(json_text: Column) -> Column:
+    """JSON text that was written from variants, with every carried value back in its place."""
+
+    def unpacked(piece: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, piece).otherwise(F.parse_json(piece).cast("string"))
+
+    def restore(text: Column) -> Column:
+        pieces = F.split(text, rf"\Q{_CARRIED_START}\E|\Q{_CARRIED_END}\E")
+        whole = F.array_join(F.transform(pieces, unpacked), "")
+        return F.when(text.contains(_MARK), whole).otherwise(text)
+
+    return _bound(json_text, restore)
+
+
+def replace_bare(text: Column | str, pattern: str, replacement: str) -> Column:
+    """Replace whole values outside of strings; ``$2`` stands for the value."""
+    passed = rf'(?:{_STRING}|(?!{pattern})[-+.\w]++|[^-+.\w"]++)*+'
+    return F.regexp_replace(text, rf"\G({passed})({pattern})", f"$1{replacement}")
+
+
+def _bound(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if it is used in conditional branches."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def _is_too_deep(text: Column | str) -> Column:
-    """Lets the parser's own limit decide, for the rare text with that many opening brackets."""
+def _carrying(text: Column) -> Column:
+    """The same JSON with all that a variant cannot hold carried. Nearly all texts stay as they are."""
+    carried = replace_bare(text, f"(?={_UNFIT_NUMBER}){_NUMBER}", f'{_CARRIED_START}"$2"{_CARRIED_END}')
+    with_numbers = F.when(text.rlike(rf"[:,\[]\s*+{_UNFIT_NUMBER}"), carried).otherwise(text)
+    return F.when(_is_deep(text), _flattened(carried)).otherwise(with_numbers)
+
+
+def _is_deep(text: Column) -> Column:
+    """Whether the parser takes the text, but no longer with all except the safe depth added."""
+
+    def is_readable(padding: int) -> Column:
+        padded = F.concat(F.lit("[" * padding), text, F.lit("]" * padding))
+        return F.isnotnull(F.json_array_length(padded))
+
     size = F.octet_length(text)
     openings = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
-    padding = _PARSER_DEPTH - MAX_DEPTH
-    padded = F.concat(F.lit("[" * padding), text, F.lit("]" * padding))
-    return (size > 2 * MAX_DEPTH) & (openings > MAX_DEPTH) & F.isnull(F.json_array_length(padded))
+    is_suspect = (size > 2 * _SAFE_DEPTH) & (openings > _SAFE_DEPTH)
+    return is_suspect & ~is_readable(_PARSER_DEPTH - _SAFE_DEPTH) & is_readable(1)
+
+
+def _flattened(text: Column) -> Column:
+    """Carry the values at every multiple of the safe depth, the innermost first, in one loop.
+
+    ``layers`` holds the text so far of each such value that is still open, the innermost first.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        depth, layers = state["depth"], state["layers"]
+        change = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        innermost, outer = F.concat(F.get(layers, 0), piece), F.slice(layers, 2, _PARSER_DEPTH)
+        written = restored(_in_code_point_order(F.to_json(F.try_parse_json(innermost))))
+        escaped = F.regexp_replace(written, r'["\\]', r"\\$0")
+        resumed = F.concat(F.get(outer, 0), F.lit(f'{_CARRIED_START}"'), escaped, F.lit(f'"{_CARRIED_END}'))
+        is_boundary = F.greatest(depth, depth + change) % _SAFE_DEPTH == 0
+        layers = (
+            F.when(is_boundary & (change > 0), F.array_prepend(layers, piece))
+            .when(is_boundary & (change < 0), F.array_prepend(F.slice(outer, 2, _PARSER_DEPTH), resumed))
+            .otherwise(F.array_prepend(outer, innermost))
+        )
+        return F.struct((depth + change).alias("depth"), layers.alias("layers"))
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
+    start = F.expr("named_struct('depth', 0, 'layers', CAST(array('') AS array<string>))")
+    return F.aggregate(pieces, start, step, lambda end: F.when(end["depth"] == 0, end["layers"][0]))
 
 
 def only_if(condition: Column, value: Column) -> Column:
@@ -84,7 +160,8 @@ def json_type(value: Column | str) -> Column:
     """One of ``null``, ``boolean``, ``number``, ``string``, ``array`` and ``object``."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     return (
-        F.when(sql_type.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(sql_type))
+        F.when(F.try_variant_get(value, "$[0]", "string") == _MARK, "number")
+        .when(sql_type.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(sql_type))
         .when(F.is_variant_null(value), "null")
         .when(F.isnotnull(value), "number")
     )
@@ -118,16 +195,23 @@ def merged(base: Column, overrides: Column) -> Column:
 
 
 def canonical_text(object_fields: Column) -> Column:
-    """Compact JSON with non-ASCII unescaped and keys in code point order at every depth.
+    """Compact JSON with non-ASCII unescaped and keys in code point order at every depth."""
+    return restored(_in_code_point_order(F.to_json(F.to_variant_object(object_fields))))
+
 
-    Variants order keys by UTF-16 unit, which puts U+E000 to U+FFFF after the emoji. The rare
-    text with such a character is sorted again with U+D7FF, the last unit before the surrogates,
-    in front of each.
+def _in_code_point_order(json_text: Column) -> Column:
+    """Variants order keys by UTF-16 unit, which puts U+E000 to U+FFFF after the emoji.
+
+    The rare text with such a character is sorted again with U+D7FF, the last unit before the
+    surrogates, in front of each.
     """
-    text = F.to_json(F.to_variant_object(object_fields))
-    marked = F.regexp_replace(text, r"[\ud7ff\ue000-\uffff]", "\ud7ff$0")
-    sorted_again = F.regexp_replace(F.to_json(F.parse_json(marked)), r"\ud7ff(.)", "$1")
-    return F.coalesce(only_if(~text.rlike(r"[\ue000-\uffff]"), text), sorted_again)
+
+    def sort(text: Column) -> Column:
+        marked = F.regexp_replace(text, r"[퟿-￿]", "퟿$0")
+        sorted_again = F.regexp_replace(F.to_json(F.parse_json(marked)), r"퟿(.)", "$1")
+        return F.when(text.rlike(r"[-￿]"), sorted_again).otherwise(text)
+
+    return _bound(json_text, sort)
 
 
 def _path(key: str) -> str:

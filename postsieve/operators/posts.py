@@ -84,9 +84,9 @@ def tag_run(posts: DataFrame, run_name: str | None) -> DataFrame:
 def as_json(posts: DataFrame) -> Column:
     """Each post as the text of one JSON object, null fields included."""
     if "message" in posts.columns:
-        return F.to_json(_fields_except(posts, ()))
+        return documents.restored(F.to_json(_fields_except(posts, ())))
     fields = F.struct([f"`{field.name}`" for field in _updates(posts)])
-    return F.to_json(fields, {"ignoreNullFields": "false"})
+    return documents.restored(F.to_json(fields, {"ignoreNullFields": "false"}))
 
 
 def fold_extras(posts: DataFrame, columns: Sequence[str]) -> Column:

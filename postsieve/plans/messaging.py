@@ -44,7 +44,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").cast("string").alias("message"),
         F.size(documents.fields("message")).alias("key_count"),
         *documents.strings("message", "link", "text", "created_at", "injected_to_result_at"),
-        F.to_json(documents.member("message", posts.VERDICT)).alias("verdict"),
+        documents.restored(F.to_json(documents.member("message", posts.VERDICT))).alias("verdict"),
         documents.object_text("message", "extras"),
     )
 

@@ -59,16 +59,31 @@ def test_each_unusable_record_gets_the_first_reason_that_applies(spark):
     assert records.usable(checked).count() + records.dead_letters(checked).count() == len(rows)
 
 
+def nested(depth: int, core: str = "1") -> str:
+    return '{"a":' * depth + core + "}" * depth
+
+
+@pytest.mark.parametrize("depth", [197, 198, 199, 200, 400, 900, 997])
+def test_deep_values_are_stored_in_canonical_form(spark, depth):
+    core = r'{"😡": [1e400, "]}\"\\"], "ｚ" : "é"}'
+    row = posts.to_table_rows(post_frame(spark, nested(depth, core).encode()).repartition(2)).first()
+    assert row.extras == nested(depth, r'{"ｚ":"é","😡":[1e400,"]}\"\\"]}')
+
+
 def test_hostile_payloads_become_dead_letters_instead_of_failing_the_task(spark):
-    def nested(depth: int) -> bytes:
-        return b'{"a":' * depth + b"1" + b"}" * depth
-
-    fine = [nested(documents.MAX_DEPTH), json.dumps({"a": [[]] * 999, "b": "[" * 999}).encode()]
-    hostile = [nested(documents.MAX_DEPTH + 1), nested(990), rb'{"\ud800": 1, "\ud801": 2}']
-    rows = posts.to_table_rows(post_frame(spark, *fine, *hostile).repartition(2))
-    assert sorted(row.extras for row in rows.collect()) == sorted(
-        each.decode().replace(" ", "") for each in fine
-    )
+    hostile = [nested(900, '{"x": 1, "x": 2}'), nested(900)[:-1], nested(900) + "]", nested(900) + '"']
+    hostile += [nested(100_000), r'{"\ud800": 1, "\ud801": 2}', '{"a": 0%s}' % ("1" * 50), '{"a": 1e400x}']
+    assert post_frame(spark, *map(str.encode, hostile)).repartition(2).isEmpty()
+
+
+def test_numbers_beyond_a_double_keep_their_digits_and_type(spark):
+    numbers = ["1e400", "-1E-400", "9" * 41, "0." + "0" * 40 + "1", "1.234567890123456789e5", "7" * 2_000]
+    payloads = [f'{{"link": {number}, "n": [" {number}, {number}", {number}]}}' for number in numbers]
+    arrived = post_frame(spark, *map(str.encode, payloads))
+    expected = [(None, f'{{"n":[" {number}, {number}",{number}]}}') for number in numbers]
+    assert_same_rows(posts.to_table_rows(arrived).select("link", "extras"), expected)
+    kinds = arrived.select(documents.json_type(documents.member("message", "link")))
+    assert set(rows_of(kinds)) == {("number",)}
 
 
 @settings(max_examples=10, deadline=None, database=None)

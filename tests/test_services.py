@@ -44,6 +44,17 @@ def test_unknown_keys_travel_through_both_topics(work, arrive, moderator):
     assert message == {**post, "preprocessed_text": "bodoh banget", "is_hate_speech": True}
 
 
+def test_deep_values_and_huge_numbers_pass_through_all_services(work, arrive, moderator):
+    unusual = f'"deep":{"[" * 900}{"]" * 900},"far":1e400'
+    raw = arrive(record(0, f'{{"text":"baik",{unusual},"extras":{{"long":{"1" * 41}}}}}'.encode()))
+    cleaned, result = work.topic("preprocessed"), work.topic("result")
+    services.preprocess(work.consumer("a", raw), moderator.cleaner, cleaned).awaitTermination()
+    services.classify(work.consumer("b", cleaned), moderator.classifier, result).awaitTermination()
+    services.store(work.consumer("c", result), work.table()).awaitTermination()
+    expected = f'{{{unusual},"is_hate_speech":false,"long":{"1" * 41}}}'
+    assert rows_of(work.table().read().select("extras")) == [(expected,)]
+
+
 def test_a_crash_after_the_write_repeats_and_loses_nothing(work, arrive, moderator):
     consumer = work.consumer("main", arrive(record(0, {"text": "a"}), record(1, b"\xff")))
     crashing = replace(consumer, on_error=fail)
