@@ -15,7 +15,7 @@ from postsieve.operators import forum
 from postsieve.plans.catalog import PLANS
 from postsieve.sources import landing
 from postsieve.sources.files import Location
-from postsieve.sources.tables import AppendTable, VersionedTable
+from postsieve.sources.tables import AppendTable, ReplacedTable
 from postsieve.streaming import delivery, services, tweets
 from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput, TrendingHashtags
 from postsieve.streaming.latest import LatestPosts
@@ -95,7 +95,7 @@ def train(use: Wiring) -> None:
 def rescore(use: Wiring) -> None:
     """Clean and judge the whole table again, and write the corrected table beside it."""
     corrected = upkeep.rescored(use.table().read(), use.moderator())
-    VersionedTable(use.spark, use.options.output, schemas.STORED_POST).replace(corrected)
+    ReplacedTable(use.spark, use.options.output, schemas.STORED_POST).replace(corrected)
 
 
 def backfill(use: Wiring) -> None:
@@ -109,7 +109,7 @@ def publish_verdicts(use: Wiring) -> None:
     rows = use.table().read()
     if use.options.day:
         rows = rows.where(times.is_on("injected_to_db_at", use.options.day))
-    target = VersionedTable(use.spark, use.options.output, upkeep.VERDICT_ROW, partition_by="day")
+    target = ReplacedTable(use.spark, use.options.output, upkeep.VERDICT_ROW, partition_by="day")
     target.replace(upkeep.verdict_rows(rows))
 
 

@@ -2,6 +2,7 @@
 
 A *plan* is a function ``(spark, data_dir) -> DataFrame``. Plans that write return what they
 read back, and never change ``data_dir``. They write to a new folder under ``spark.checkpoint.dir``
-or, if ``spark.postsieve.workspaces`` is set, go on where they stopped in a folder under that.
+or under ``spark.postsieve.workspaces``. In the latter, those that keep progress (streams, cursors,
+replaced tables) go on where they stopped, and the others get a new folder for each run.
 Beside each module, its ``_sql`` twin states the same results in DuckDB SQL for the tests.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.models import themes
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import networks, sketches, trends
-from postsieve.sources.tables import VersionedTable
+from postsieve.sources.tables import ReplacedTable
 
 
 def daily_hate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def offender_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily sketches of authors and estimate from them their number per day and overall."""
     work = Workspace.open(spark, "author-sketches")
-    daily = VersionedTable(spark, work.path("sketches"), sketches.AUTHOR_SKETCH, partition_by="day")
+    daily = ReplacedTable(spark, work.path("sketches"), sketches.AUTHOR_SKETCH, partition_by="day")
     daily.replace(sketches.author_sketches(Dataset(spark, data_dir).live_posts()))
     day_and_all = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
     return sketches.distinct_authors(daily.read(), day_and_all)

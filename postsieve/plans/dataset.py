@@ -25,7 +25,7 @@ from postsieve.streaming.services import Consumer
 
 log = logging.getLogger(__name__)
 
-# The session setting that gives plans a lasting home, so that running one again resumes it.
+# The session setting that gives plans a lasting home, so that those that keep progress resume.
 WORKSPACES = "spark.postsieve.workspaces"
 
 TABLES = {
@@ -119,6 +119,11 @@ class Workspace:
         log.info("writing to %s", folder)
         return cls(spark, folder)
 
+    @classmethod
+    def anew(cls, spark: SparkSession, label: str) -> "Workspace":
+        """A new workspace for each run, for a plan that keeps no progress to go on from."""
+        return cls(spark, cls.open(spark, label).new_path("run"))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

@@ -14,7 +14,7 @@ from postsieve.reports import ingestion
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fresh, original Indonesian tweets to the raw topic and read the messages back."""
     feed = TweetFeed(Dataset(spark, data_dir).table("tweets", spread=True))
-    return _published(Workspace.open(spark, "ingest-tweets"), [feed])
+    return _published(Workspace.anew(spark, "ingest-tweets"), [feed])
 
 
 def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish tweets, submissions and comments to one raw topic under one schema."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-all")
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "ingest-all")
     forum_feed = ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors")))
     return _published(work, [TweetFeed(data.table("tweets", spread=True)), forum_feed])
 

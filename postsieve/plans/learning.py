@@ -31,22 +31,22 @@ def fit_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the logistic regression, and give its predictions for the held-out posts."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "train-linear")
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "train-linear")
     examples = _prepared(data, work, data.cleaner())
-    return train.train_and_test(examples, training.train_linear, work.new_path("model"))
+    return train.train_and_test(examples, training.train_linear, work.path("model"))
 
 
 def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save boosted trees, and give their predictions for the held-out posts."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "train-boosted")
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "train-boosted")
     examples = _prepared(data, work, data.cleaner())
-    return train.train_and_test(examples, training.train_boosted, work.new_path("model"))
+    return train.train_and_test(examples, training.train_boosted, work.path("model"))
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the penalty by five-fold cross-validation, save that model and give all trials."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "tune")
-    trials = train.tune(_prepared(data, work, data.cleaner()), work.new_path("model"))
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "tune")
+    trials = train.tune(_prepared(data, work, data.cleaner()), work.path("model"))
     best = tuning.best_penalty(trials)
     rows = [(str(t.penalty), t.fold, t.posts, t.log_loss, t.penalty == best) for t in trials]
     schema = "penalty string, fold int, posts long, log_loss double, chosen boolean"

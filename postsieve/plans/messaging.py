@@ -38,7 +38,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the result topic from the stored table and read the messages back."""
-    target = Workspace.open(spark, "encode").topic("result")
+    target = Workspace.anew(spark, "encode").topic("result")
     upkeep.rebuild_topic(Dataset(spark, data_dir).table("stored_posts", spread=True), target)
     return target.messages().select(
         F.col("value").cast("string").alias("message"),
@@ -78,7 +78,7 @@ def custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send raw posts through a topic in a caller's own format, CSV, and read them back."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "custom-codec")
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "custom-codec")
     names = ["author", "link", "text", "created_at", "injected_to_raw_at"]
     target = FolderTopic(spark, work.path("raw_csv"), "raw_csv", codecs.csv(names))
     target.append(records.encode(data.topic("raw").usable_posts(), target.codec))

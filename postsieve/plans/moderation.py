@@ -15,7 +15,7 @@ from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import latency
 from postsieve.session import is_local
 from postsieve.sources.database import SqlTable, embedded_database
-from postsieve.sources.tables import VersionedTable
+from postsieve.sources.tables import ReplacedTable
 from postsieve.sources.topics import Source
 from postsieve.streaming import services
 from postsieve.streaming.groups import ReaderGroups, Subscription, subscribed
@@ -109,7 +109,7 @@ def restart_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moderate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take landed tweets and forum pages to the table in one batch run, and return the table."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "moderate-sources")
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "moderate-sources")
     feeds = [
         TweetFeed(data.table("tweets", spread=True)),
         ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors"))),
@@ -120,7 +120,7 @@ def moderate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw topic twice as the run ``r1`` and read the copies back."""
-    target = Workspace.open(spark, "replay").topic("raw")
+    target = Workspace.anew(spark, "replay").topic("raw")
     replay.replay(Dataset(spark, data_dir).topic("raw"), target, copies=2, run_name="r1")
     return target.messages().select(
         *records.source_position(),
@@ -133,7 +133,7 @@ def replay_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw topic through the three services and report the real latency of each hop."""
-    data, work = Dataset(spark, data_dir), Workspace.open(spark, "load-run")
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "load-run")
     replay.replay(data.topic("raw"), work.topic("raw"), run_name="r1")
     measured = latency.stage_latency(_drain_services(data, work, {}))
     hops = local_rows(spark, [(hop,) for hop in stored.HOPS_AND_TOTAL], "hop string")
@@ -145,7 +145,7 @@ def replay_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and classify the stored table again, write the corrected table and return it."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "rescore")
-    target = VersionedTable(spark, work.path("posts"), schemas.STORED_POST)
+    target = ReplacedTable(spark, work.path("posts"), schemas.STORED_POST)
     target.replace(upkeep.rescored(data.table("stored_posts", spread=True), data.moderator()))
     return target.read()
 
@@ -173,7 +173,7 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_verdict_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analysts' table, split by day, and return it."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "verdicts")
-    target = VersionedTable(spark, work.path("verdicts"), upkeep.VERDICT_ROW, partition_by="day")
+    target = ReplacedTable(spark, work.path("verdicts"), upkeep.VERDICT_ROW, partition_by="day")
     target.replace(upkeep.verdict_rows(data.table("stored_posts")))
     return target.read()
 

@@ -3,7 +3,8 @@
 import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -60,23 +61,41 @@ class Location:
             return 0
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def commit(self, name: str, write: Callable[[str], bool | None]) -> None:
-        """Make the subfolder ``name`` appear whole or not at all, unless it exists already.
+    @contextmanager
+    def draft(self) -> Iterator["Location"]:
+        """A new hidden path inside this folder; what is left of it after the block is removed."""
+        own = self / "_drafts" / f"_{uuid.uuid4().hex}"
+        try:
+            yield own
+        finally:
+            self._file_system.delete(own._hadoop_path, True)
+
+    def move_to(self, target: "Location") -> bool:
+        """Rename this folder unless the target exists, even if another process just made it.
 
-        ``write`` fills a hidden folder, which is then renamed; it returns False to withdraw what
-        it wrote. This needs a file system that renames folders atomically.
+        This needs a file system that renames folders atomically.
         """
-        target = self / name
         if target.exists():
-            return
-        draft = self / "_drafts" / uuid.uuid4().hex
-        try:
-            is_wanted = write(draft.path) is not False
-            if is_wanted and not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
-                raise OSError(f"could not move {draft.path} to {target.path}")
-        finally:
-            # Only a withdrawn or failed draft, which this very call made, is still there.
-            self._file_system.delete(draft._hadoop_path, True)
+            return False
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        # Hadoop moves the loser of such a race inside the winner.
+        nested = target / self._hadoop_path.getName()
+        if nested.exists():
+            self._file_system.rename(nested._hadoop_path, self._hadoop_path)
+            return False
+        return True
+
+    def commit(self, name: str, write: Callable[[str], bool | None]) -> bool:
+        """Make the subfolder ``name`` appear whole or not at all; say whether this call made it.
+
+        ``write`` fills a draft, unless the name is taken; it returns False to withdraw the draft.
+        """
+        if (self / name).exists():
+            return False
+        with self.draft() as draft:
+            return write(draft.path) is not False and draft.move_to(self / name)
 
     def write_until_exit(self, rows: DataFrame) -> None:
         """Write a temporary table. That fails if the path exists, so only it is ever removed."""

@@ -1,7 +1,7 @@
 """Parquet tables that jobs append to, replace or upsert.
 
-Every write adds one folder in one step and no write deletes anything. Readers therefore never see
-half a write, a failed job leaves the table as it was, and a retried batch is recognised by name.
+Data appears by the renaming of whole folders, and no write deletes anything. Readers therefore never
+see half a folder, a failed job leaves the table as it was, and a retried batch is known by name.
 """
 
 import threading
@@ -35,6 +35,14 @@ class _ParquetTable:
         self.schema = schema
         self.partition_by = partition_by
 
+    def read(self) -> DataFrame:
+        """All rows that the table holds now."""
+        if not self.location.exists():
+            return self._no_rows()
+        if self.partition_by is None:
+            return self.location.read(self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.location.path).to(self.schema)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.to(self.schema)
         if self.partition_by is None:
@@ -44,10 +52,6 @@ class _ParquetTable:
             balanced = rows.hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).parquet(path)
 
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(self.schema.names)
-
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(nulls).limit(0)
@@ -68,54 +72,22 @@ class AppendTable(_ParquetTable):
     def has_batch(self, batch_key: str) -> bool:
         return (self.location / (BATCH_PREFIX + batch_key)).exists()
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        if not self.location.exists():
-            return self._no_rows()
-        if self.partition_by is None:
-            return self.location.read(self.schema)
-        return self._scan(self.location.path)
 
+class ReplacedTable(_ParquetTable):
+    """A plain Parquet table that is replaced whole, or partition by partition.
 
-class VersionedTable(_ParquetTable):
-    """A table that is replaced whole, or partition by partition, as ``version=<n>`` folders."""
+    Any reader sees only the current rows. What they replace is moved to the hidden folder
+    ``_superseded``, for a retention job to remove. Different partitions may be replaced at once.
+    """
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table; if it is partitioned, only the partitions they fall in."""
-        self.location.commit(_version_name(self.version() + 1), lambda to: self._write(rows, to))
-
-    def version(self) -> int:
-        """How often the table has been written."""
-        names = self.location.children()
-        return int(names[-1].removeprefix("version=")) if names else 0
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the newest."""
-        current = [history[-1] for history in self._histories(version)]
-        return self._scan(*current) if current else self._no_rows()
-
-    def superseded(self) -> list[str]:
-        """The folders that are no longer read, for a retention job to remove."""
-        return [path for history in self._histories() for path in history[:-1]]
-
-    def _histories(self, last: int | None = None) -> list[list[str]]:
-        """For each partition, or for the whole table, its folders from oldest to newest."""
-        versions = [
-            self.location / name
-            for name in self.location.children()
-            if last is None or name <= _version_name(last)
-        ]
-        if self.partition_by is None:
-            return [[version.path for version in versions]] if versions else []
-        histories: dict[str, list[str]] = {}
-        for version in versions:
-            for partition in version.children():
-                histories.setdefault(partition, []).append((version / partition).path)
-        return list(histories.values())
-
-
-def _version_name(version: int) -> str:
-    return f"version={version:08d}"
+        superseded = self.location / "_superseded"
+        with self.location.draft() as draft:
+            self._write(rows, (draft if self.partition_by else draft / f"{BATCH_PREFIX}all").path)
+            for name in draft.children():
+                while not (draft / name).move_to(self.location / name):
+                    (self.location / name).move_to(superseded / uuid.uuid4().hex / name)
 
 
 Fold = Callable[[GroupedData], DataFrame]
@@ -126,12 +98,12 @@ def by_column(**aggregates: Callable[[str], Column]) -> Fold:
     return lambda groups: groups.agg(*[fold(name).alias(name) for name, fold in aggregates.items()])
 
 
-class KeyedTable:
+class KeyedTable(_ParquetTable):
     """A table with one row per value of ``keys``, upserted by one process at a time.
 
     ``fold`` reduces the rows of each key to one, in any order and grouping; a table of nothing but
-    keys needs none. A merge writes only its own rows, so its cost does not grow with the table.
-    Reads apply the changes to the last snapshot, and once they rival it in size a new one is taken.
+    keys needs none. A merge writes only its own rows, and reads apply these changes to the last
+    snapshot. A new one is taken once they are half its size, or ``max_batches`` in number.
     """
 
     def __init__(
@@ -143,33 +115,35 @@ class KeyedTable:
         fold: Fold | None = None,
         partition_by: str | None = None,
         check_every: int = 32,
+        max_batches: int = 2_048,
     ):
-        self._location = Location(spark, path)
-        names = self._location.children()
-        if not all(name.startswith(("snapshots", "changes-")) for name in names):
+        super().__init__(spark, path, schema, partition_by)
+        if not all(name.startswith(("snapshots", "changes-")) for name in self.location.children()):
             raise ValueError(f"{path} holds other data; import it with start_from")
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema, partition_by)
+        self._snapshots = self.location / "snapshots"
         self._keys = list(keys)
         self._fold = fold
         self._check_every = check_every
+        self._max_batches = max_batches
         self._writing = threading.Lock()
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows`` the first snapshot, unless there is one already."""
         with self._writing:
-            if self._snapshots.version() == 0:
-                merged_so_far = self._changes().read()
-                self._snapshots.replace(self._folded(union_all([rows, merged_so_far])))
+            if self._version() == 0:
+                self._take_snapshot(self._folded(union_all([rows, self._changes(0).read()])))
 
     def merge(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Insert the new keys of ``rows`` and update the others, exactly once per ``batch_key``."""
         with self._writing:
             # A snapshot is taken only before a new batch, so a retried one is still known by name.
-            if batch_key and self._changes().has_batch(batch_key):
+            version = self._version()
+            if batch_key and self._changes(version).has_batch(batch_key):
                 return
-            if self._is_snapshot_due():
-                self._snapshots.replace(self.read().hint("rebalance"))
-            self._changes().append(self._folded(rows), batch_key)
+            if self._is_snapshot_due(version):
+                self._take_snapshot(self.read().hint("rebalance"))
+                version += 1
+            self._changes(version).append(self._folded(rows), batch_key)
 
     def read(self, only: Column | None = None) -> DataFrame:
         """The current row of every key, or ``only`` of the keys that pass a test.
@@ -177,8 +151,8 @@ class KeyedTable:
         While the changes are small enough for Spark to broadcast, the snapshot is not shuffled.
         """
         wanted = F.lit(True) if only is None else only
-        version = self._snapshots.version()
-        snapshot, changes = self._snapshots.read(version).where(wanted), self._changes(version)
+        version = self._version()
+        snapshot, changes = self._snapshot(version).read().where(wanted), self._changes(version)
         if not changes.location.exists():
             return snapshot
         changed = changes.read().where(wanted)
@@ -190,28 +164,37 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
-        applied = map(self._changes, range(self._snapshots.version()))
-        return self._snapshots.superseded() + [changes.location.path for changes in applied]
+        earlier = range(self._version())
+        tables = [*map(self._snapshot, earlier[1:]), *map(self._changes, earlier)]
+        return [table.location.path for table in tables]
 
     def _folded(self, rows: DataFrame) -> DataFrame:
-        names = self._snapshots.schema.names
         if self._fold is None:
-            return rows.select(names).distinct()
-        return self._fold(rows.groupBy(self._keys)).select(names)
+            return rows.select(self.schema.names).distinct()
+        return self._fold(rows.groupBy(self._keys)).select(self.schema.names)
+
+    def _version(self) -> int:
+        """The number of the newest snapshot, 0 before the first."""
+        return max((int(name.split("=")[1]) for name in self._snapshots.children()), default=0)
+
+    def _snapshot(self, version: int) -> _ParquetTable:
+        folder = self._snapshots / f"version={version:08d}"
+        return _ParquetTable(self.spark, folder.path, self.schema, self.partition_by)
+
+    def _changes(self, version: int) -> AppendTable:
+        """The changes made after a snapshot."""
+        folder = self.location / f"changes-{version:08d}"
+        return AppendTable(self.spark, folder.path, self.schema, self.partition_by)
 
-    def _changes(self, version: int | None = None) -> AppendTable:
-        """The changes made after a snapshot, by default after the newest."""
-        base = self._snapshots
-        folder = self._location / f"changes-{base.version() if version is None else version:08d}"
-        return AppendTable(base.spark, folder.path, base.schema, base.partition_by)
+    def _take_snapshot(self, rows: DataFrame) -> None:
+        name = f"version={self._version() + 1:08d}"
+        self._snapshots.commit(name, lambda path: self._write(rows, path))
 
-    def _is_snapshot_due(self) -> bool:
-        changes = self._changes().location
+    def _is_snapshot_due(self, version: int) -> bool:
+        changes, snapshot = self._changes(version).location, self._snapshot(version).location
         batches = changes.entry_count()
-        if batches == 0 or batches % self._check_every:
-            return False
-        snapshot = self._snapshots.location / _version_name(self._snapshots.version())
-        return 2 * changes.size() >= snapshot.size()
+        is_checked = batches > 0 and batches % self._check_every == 0
+        return batches > self._max_batches or (is_checked and 2 * changes.size() >= snapshot.size())
 
 
 def near_days(rows: DataFrame, before: int = 0, after: int = 0) -> Column:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from postsieve import schemas
 from postsieve.operators import posts, records
 from postsieve.operators.codecs import JSON, Codec
+from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable
 
 # ``monotonically_increasing_id`` numbers the rows of a task in its low bits.
@@ -68,6 +70,7 @@ class FolderTopic(Topic):
     def __init__(self, spark: SparkSession, path: str, name: str | None, codec: Codec = JSON):
         super().__init__(name, codec)
         self._table = AppendTable(spark, path, schemas.TOPIC_RECORD)
+        self._last_claim: int | None = None
 
     def read(self) -> DataFrame:
         location = self._table.location
@@ -80,8 +83,10 @@ class FolderTopic(Topic):
         return self._own(self._table.location.stream(schemas.TOPIC_RECORD, spread=True))
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
-        """Each task fills one partition. Offsets rise, with gaps, while producers take turns."""
-        first_offset = self._table.location.entry_count() * _ROWS_PER_TASK
+        """Each task fills one partition, within a range of offsets that this batch alone has."""
+        if batch_key and self._table.has_batch(batch_key):
+            return
+        first_offset = self._claim_range() * _ROWS_PER_TASK
         placed = self._addressed(rows).select(
             "topic",
             F.spark_partition_id().alias("partition_id"),
@@ -93,6 +98,18 @@ class FolderTopic(Topic):
         )
         self._table.append(placed, batch_key)
 
+    def _claim_range(self) -> int:
+        """A number above all that any producer has taken, also if their batches were removed."""
+        folder = self._table.location
+        claims = folder / "_claims"
+        if self._last_claim is None:
+            self._last_claim = max(map(int, claims.children()), default=folder.entry_count() - 1)
+        for number in count(self._last_claim + 1):
+            # A folder that is not empty cannot be replaced by a rename.
+            if claims.commit(str(number), lambda to: Location(folder.spark, f"{to}/taken").create()):
+                self._last_claim = number
+                return number
+
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows if self.name is None else rows.where(F.col("topic") == self.name)
 

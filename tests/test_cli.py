@@ -10,9 +10,8 @@ import pytest
 from postsieve import schemas
 from postsieve.cli import execute
 from postsieve.cli.parser import build_parser
-from postsieve.jobs.upkeep import VERDICT_ROW
 from postsieve.operators.forum import KINDS
-from postsieve.sources.tables import AppendTable, VersionedTable
+from postsieve.sources.tables import AppendTable
 from postsieve.sources.topics import FolderTopic
 from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput
 from postsieve.streaming.latest import LatestPosts
@@ -92,7 +91,7 @@ def test_training_then_rescoring(spark, tmp_path, postsieve, table):
     land(tmp_path / "labelled", schemas.LABELLED_POST, [*contrary, (20, None, None, 1)])
     postsieve(f"train --labelled @labelled --set-aside @aside {LISTS} --model @contrary")
     postsieve(f"rescore --table @posts --output @rescored {LISTS} --model @contrary")
-    rescored = VersionedTable(spark, str(tmp_path / "rescored"), schemas.STORED_POST)
+    rescored = AppendTable(spark, str(tmp_path / "rescored"), schemas.STORED_POST)
     assert [extras for _, extras in judged(rescored)] == [extras for _, extras in JUDGED[::-1]]
     assert spark.read.parquet(str(tmp_path / "aside")).count() == 1
 
@@ -110,7 +109,7 @@ def test_publishing_a_day_again_replaces_only_that_day(spark, tmp_path, postsiev
     for only in ("", "--day 2024-03-10"):
         table.append(frame(spark, schemas.STORED_POST, two_days))
         postsieve(f"publish-verdicts --table @posts --output @verdicts {only}")
-    verdicts = VersionedTable(spark, str(tmp_path / "verdicts"), VERDICT_ROW, "day").read()
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
     assert sorted((row.day.day, row.copies) for row in verdicts.collect()) == [(9, 1), (10, 2)]
 
 

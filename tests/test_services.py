@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from postsieve import schemas
 from postsieve.models.moderator import Moderator
 from postsieve.plans import messaging, moderation
+from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import WORKSPACES
 from postsieve.sources.database import SqlTable
 from postsieve.sources.topics import FolderTopic
@@ -162,6 +163,15 @@ def test_a_plan_with_a_lasting_workspace_resumes(spark, small_tables, tmp_path,
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+@pytest.mark.parametrize(
+    "name", ["replay_posts", "encode_messages", "custom_codec", "ingest_tweets", "ingest_all_sources"]
+)
+def test_a_batch_plan_run_twice_in_one_home_does_not_double(spark, small_tables, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set(WORKSPACES, str(tmp_path))
+    assert PLANS[name](session, small_tables).count() == PLANS[name](session, small_tables).count()
+
+
 def test_a_mirror_counts_a_retried_batch_once(spark, work, arrive):
     lost = record(2, b"x", transport_error="timed out")
     raw = arrive(record(0, b"\xffab"), record(1, None), lost)

@@ -1,6 +1,7 @@
 """Tables, topics, landed files and the shared folder. All rows are made up."""
 
-from pathlib import Path
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,8 @@ from postsieve.operators import forum
 from postsieve.scratch import shared_folder
 from postsieve.sources import landing, topics
 from postsieve.sources.database import SqlTable
-from postsieve.sources.tables import AppendTable, KeyedTable, VersionedTable, by_column
+from postsieve.sources.files import Location
+from postsieve.sources.tables import AppendTable, KeyedTable, ReplacedTable, by_column
 from postsieve.sources.topics import FolderTopic, KafkaTopic
 from tests.builders import at, frame, land, messages, record, stored_post
 from tests.comparing import assert_same_rows, rows_of
@@ -44,20 +46,46 @@ def test_empty_and_failed_batches_leave_nothing_to_read(spark, tmp_path, counts)
     assert_same_rows(table.read(), [("a", 1)])
 
 
-def test_replacing_a_table_deletes_nothing(spark, tmp_path, counts):
-    table = VersionedTable(spark, str(tmp_path), COUNTS)
+def test_any_reader_sees_a_replaced_table_once_and_nothing_is_deleted(spark, tmp_path, counts):
+    table = ReplacedTable(spark, str(tmp_path), COUNTS)
     table.replace(counts(("a", 1), ("b", 2)))
     table.replace(table.read().where("total > 1"))
-    assert_same_rows(table.read(), [("b", 2)])
-    assert_same_rows(table.read(version=1), [("a", 1), ("b", 2)])
-    assert [Path(path).is_dir() for path in table.superseded()] == [True]
+    plain = spark.read.parquet(str(tmp_path)).select(COUNTS.names)
+    for rows in (table.read(), plain, AppendTable(spark, str(tmp_path), COUNTS).read()):
+        assert_same_rows(rows, [("b", 2)])
+    (old,) = tmp_path.glob("_superseded/*/*")
+    assert_same_rows(spark.read.parquet(str(old)), [("a", 1), ("b", 2)])
 
 
-def test_replacing_a_partition_leaves_the_others(spark, tmp_path, counts):
-    table = VersionedTable(spark, str(tmp_path), COUNTS, partition_by="name")
-    table.replace(counts(("a", 1), ("b", 2), ("b", 3)))
-    table.replace(counts(("b", 4), ("c", 5)))
-    assert_same_rows(table.read(), [("a", 1), ("b", 4), ("c", 5)])
+def test_partitions_are_replaced_at_once_and_the_others_stay(spark, tmp_path, counts):
+    def publish(*rows: tuple) -> None:
+        ReplacedTable(spark, str(tmp_path), COUNTS, partition_by="name").replace(counts(*rows))
+
+    publish(("a", 1), ("b", 2), ("b", 3))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(publish, [("b", 4), ("c", 5), ("d", 6)]))
+    plain = spark.read.parquet(str(tmp_path)).select(COUNTS.names)
+    assert_same_rows(plain, [("a", 1), ("b", 4), ("c", 5), ("d", 6)])
+
+
+def test_of_two_commits_of_one_name_the_slower_leaves_no_trace(spark, tmp_path, counts):
+    folder = Location(spark, str(tmp_path))
+
+    def write_and_be_overtaken(path: str) -> None:
+        counts(("slow", 1)).write.parquet(path)
+        assert folder.commit("name", counts(("fast", 1)).write.parquet)
+
+    assert not folder.commit("name", write_and_be_overtaken)
+    assert_same_rows(folder.read(COUNTS), [("fast", 1)])
+
+
+def test_many_small_merges_into_a_large_table_are_folded(spark, tmp_path, counts):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], by_column(total=F.sum), max_batches=3)
+    table.start_from(counts(*((str(number), 0) for number in range(20_000))))
+    for _ in range(7):
+        table.merge(counts(("1", 1)))
+    assert max(len(list(it.glob("batch=*"))) for it in tmp_path.glob("changes-*")) == 3
+    assert_same_rows(table.read().where("total > 0"), [("1", 7)])
 
 
 @pytest.mark.parametrize("partition_by", [None, "name"])
@@ -95,6 +123,21 @@ def test_topics_can_share_a_folder_and_number_their_records(spark, tmp_path, cou
     assert [set(each) for each in messages(second)] == [keys, keys]
 
 
+def test_producers_never_share_a_position_and_offsets_never_fall(spark, tmp_path, counts):
+    def publish(_=None) -> FolderTopic:
+        producer = FolderTopic(spark, str(tmp_path), "raw")
+        producer.publish(counts(*[("a", 1)] * 25))
+        return producer
+
+    with ThreadPoolExecutor(4) as pool:
+        topic, *_ = pool.map(publish, range(4))
+    positions = rows_of(topic.read().select("msg_offset", "partition_id"))
+    assert len(set(positions)) == len(positions) == 100
+    for expired in tmp_path.glob("batch=*"):
+        shutil.rmtree(expired)
+    assert min(rows_of(publish().read().select("msg_offset"))) > max(positions)
+
+
 def test_a_table_split_by_topic_is_read_and_streamed(spark, tmp_path, work):
     rows = frame(spark, schemas.TOPIC_RECORD, [record(0, b"a"), record(1, b"b", "result")])
     rows.write.partitionBy("topic").parquet(str(tmp_path / "split"))
