@@ -133,7 +133,7 @@ class Wiring:
         groups = ReaderGroups.resume(
             OffsetStore(self.spark, options.offsets),
             subscribed(self.spark, {group: topic.name}),
-            topic.read(),
+            topic,
             options.checkpoint,
         )
         return Subscription(groups, group, topic)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -9,6 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve.session import SHUFFLE_PARTITIONS
+
+# The session setting that bounds the tables which a ``Lookup`` broadcasts.
+MAX_LOOKUP_ROWS = "spark.postsieve.maxLookupRows"
+_DEFAULT_LOOKUP_ROWS = 200_000
+_LOOKUP_BYTES_PER_ROW = 160
+_MAX_LANES = 512
+
 
 def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that later steps filter on or use several times.
@@ -51,10 +60,47 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataF
     return spark.createDataFrame(pa.table(columns), declared)
 
 
+def is_within(rows: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether a table of scalar columns is within both bounds; the executors measure it."""
+    size = sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in rows.columns)
+    count, total = rows.select(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    return count <= max_rows and total <= max_bytes
+
+
 def collect_if_small(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
     """All of a lookup table if it is within both bounds and so safe to broadcast, else None."""
-    head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
+    return rows.toArrow() if is_within(rows, max_rows, max_bytes) else None
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table to be joined to rows of which one key may have any share, in a batch or a stream.
+
+    It is broadcast if it is measured to be small. Otherwise it is copied into ``lanes``, over which
+    the rows of every key are dealt.
+    """
+
+    table: DataFrame
+    lanes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        max_rows = int(table.sparkSession.conf.get(MAX_LOOKUP_ROWS, str(_DEFAULT_LOOKUP_ROWS)))
+        if is_within(table, max_rows, _LOOKUP_BYTES_PER_ROW * max_rows):
+            return cls(table, 1)
+        partitions = int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return cls(table, min(4 * partitions, _MAX_LANES))
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """``join_groups`` of the rows and the table; ``spread`` varies among the rows of a key."""
+        if self.lanes == 1:
+            return join_groups(rows, F.broadcast(self.table), keys, how)
+        dealt = rows.withColumn("_lane", F.pmod(F.hash(spread), F.lit(self.lanes)))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1)))
+        copied = self.table.withColumn("_lane", every_lane)
+        return join_groups(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
 @contextmanager

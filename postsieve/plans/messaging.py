@@ -10,9 +10,10 @@ from postsieve.operators import codecs, posts, records
 from postsieve.operators.frames import union_all
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import topics
+from postsieve.sources.files import Location
 from postsieve.sources.topics import FolderTopic
 from postsieve.streaming import delivery, services
-from postsieve.streaming.groups import ReaderGroups
+from postsieve.streaming.groups import START, START_OFFSETS, ReaderGroups, start_offsets
 
 _DELIVERY = schemas.struct(
     group_id=schemas.STRING,
@@ -54,16 +55,24 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "resume")
     offsets = work.offsets(data.table("group_offsets"))
     subscriptions = data.table("group_offsets").select("group_id", "topic").distinct()
-    groups = ReaderGroups.resume(
-        offsets, subscriptions, data.table("topic_records"), work.path("checkpoints")
-    )
+    groups = ReaderGroups.resume(offsets, subscriptions, data.topic(None), work.path("checkpoints"))
     deliveries = work.table("deliveries", _DELIVERY)
     size = records.value_bytes().alias("value_bytes")
-    sized = data.stream("topic_records").select(*posts.POSITION, size)
+    sized = groups.seek(data.topic(None)).select(*posts.POSITION, size)
     groups.deliver(sized, deliveries.append, work.run()).awaitTermination()
     return deliveries.read()
 
 
+def reader_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save where each reader group must start in every partition, and read that back."""
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "start-offsets")
+    committed = data.table("group_offsets")
+    subscriptions = committed.select("group_id", "topic").distinct()
+    saved = Location(spark, work.path("checkpoints")) / START_OFFSETS
+    start_offsets(subscriptions, committed, data.topic(None).extents()).write.parquet(saved.path)
+    return saved.read(START)
+
+
 def custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plug a caller's stage into the raw stream; this one publishes each line of a post alone."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "custom-stage")

@@ -111,3 +111,19 @@ aged AS (
 SELECT topic, minute_start, count(*) AS total_messages, sum(size)::BIGINT AS total_bytes,
        sum(weight) AS messages_per_second, sum(weight * size) AS bytes_per_second
 FROM aged WHERE age > 0 GROUP BY ALL"""
+
+READER_START_OFFSETS = """
+WITH partitions AS (
+    SELECT topic, partition_id, coalesce(min(msg_offset), 0) AS first_offset,
+        coalesce(max(msg_offset) + 1, 0) AS end_offset
+    FROM (FROM topic_records UNION ALL BY NAME FROM group_offsets) GROUP BY ALL
+)
+SELECT group_id, topic, partition_id,
+    CASE WHEN next_offset IS NOT NULL THEN 'committed'
+        WHEN starts_with(group_id, 'multiplier') THEN 'earliest' ELSE 'latest' END AS start_rule,
+    CASE start_rule WHEN 'committed' THEN next_offset WHEN 'earliest' THEN first_offset
+        ELSE end_offset END AS start_offset,
+    end_offset
+FROM (SELECT DISTINCT group_id, topic FROM group_offsets)
+JOIN partitions USING (topic) LEFT JOIN group_offsets USING (group_id, topic, partition_id)
+"""

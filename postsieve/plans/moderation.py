@@ -97,9 +97,7 @@ def restart_services(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "restart")
     offsets = work.offsets(data.table("group_offsets"))
     subscriptions = subscribed(spark, SERVICE_GROUPS)
-    groups = ReaderGroups.resume(
-        offsets, subscriptions, data.table("topic_records"), work.path("checkpoints")
-    )
+    groups = ReaderGroups.resume(offsets, subscriptions, data.topic(None), work.path("checkpoints"))
     backlog = {
         name: Subscription(groups, group, data.topic(name))
         for group, name in SERVICE_GROUPS.items()

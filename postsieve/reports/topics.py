@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import times
+from postsieve.operators.frames import Lookup
 from postsieve.operators.records import is_received, value_bytes
 from postsieve.operators.running import running_sums, with_row_numbers
 from postsieve.scratch import checkpointed, stashed
@@ -138,7 +139,8 @@ def one_minute_rate(records: DataFrame, horizon_minutes: int = 30) -> DataFrame:
 
 
 def _unread(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    return records.join(offsets, _PARTITION).where(F.col("msg_offset") >= F.col("next_offset"))
+    joined = Lookup.of(offsets).join(records, _PARTITION, spread="msg_offset")
+    return joined.where(F.col("msg_offset") >= F.col("next_offset"))
 
 
 def _newest(records: DataFrame) -> DataFrame:

@@ -1,20 +1,28 @@
 """Topics: append-only streams of messages, kept in Kafka or in a folder."""
 
+import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from itertools import count
+from contextlib import closing
+from itertools import batched, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.operators import posts, records
 from postsieve.operators.codecs import JSON, Codec
+from postsieve.operators.frames import local_rows
 from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable
 
 # ``monotonically_increasing_id`` numbers the rows of a task in its low bits.
 _ROWS_PER_TASK = 1 << 33
+_NEVER = 2**63 - 1
+# A scan is told of at most this many partitions, under this many different lower bounds per topic.
+_MAX_PUSHED_PARTITIONS = 10_000
+_MAX_PUSHED_BOUNDS = 32
 
 
 class Source(ABC):
@@ -44,6 +52,16 @@ class Topic(Source):
     def read(self) -> DataFrame:
         """The records that the topic holds now."""
 
+    @abstractmethod
+    def stream(self, starts: DataFrame | None = None) -> DataFrame:
+        """The records as they arrive. A new stream seeks to ``starts``, rows of ``topic,
+        partition_id, start_offset``; it misses none from there on but may give some before."""
+
+    @abstractmethod
+    def extents(self, known: DataFrame | None = None) -> DataFrame:
+        """``topic, partition_id, first_offset, end_offset`` of every partition, though those in
+        ``known``, rows of ``topic, partition_id``, may be left out."""
+
     @abstractmethod
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Add encoded records."""
@@ -78,9 +96,18 @@ class FolderTopic(Topic):
             return self._table.read()
         return self._own(location.read(schemas.TOPIC_RECORD, spread=True))
 
-    def stream(self) -> DataFrame:
+    def stream(self, starts: DataFrame | None = None) -> DataFrame:
         self._table.location.create()
-        return self._own(self._table.location.stream(schemas.TOPIC_RECORD, spread=True))
+        arriving = self._own(self._table.location.stream(schemas.TOPIC_RECORD, spread=True))
+        return arriving if starts is None else arriving.where(_not_before(self._own(starts)))
+
+    def extents(self, known: DataFrame | None = None) -> DataFrame:
+        positions = self._own(self._table.read())
+        if known is not None:
+            positions = positions.where(_not_before(known.withColumn("start_offset", F.lit(_NEVER))))
+        return positions.groupBy("topic", "partition_id").agg(
+            F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+        )
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Each task fills one partition, within a range of offsets that this batch alone has."""
@@ -117,14 +144,16 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A topic in Kafka, through Spark's connector package; appends are at least once.
 
-    A new stream starts at the end, and takes a batch once 100 records wait or 2 seconds have
-    passed. ``options`` go to the connector and override these defaults.
+    A new stream starts where it is told to, or else at the end. It takes a batch once 100 records
+    wait or 2 seconds have passed, and works off a backlog in batches of a bounded size.
+    ``options`` go to the connector and override these defaults.
     """
 
     STREAM_DEFAULTS = {
         "startingOffsets": "latest",
         "minOffsetsPerTrigger": "100",
         "maxTriggerDelay": "2s",
+        "maxOffsetsPerTrigger": "5000000",
     }
 
     def __init__(
@@ -139,24 +168,69 @@ class KafkaTopic(Topic):
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def reader_options(self, streaming: bool) -> dict[str, str]:
+    def reader_options(self, streaming: bool, starts: DataFrame | None = None) -> dict[str, str]:
         """The connector options of a stream, or of a read of the whole topic."""
         subscription = {"subscribePattern": ".*"} if self.name is None else {"subscribe": self.name}
         defaults = self.STREAM_DEFAULTS if streaming else {"startingOffsets": "earliest"}
-        return {**subscription, "includeHeaders": "true", **defaults, **self._options}
+        offsets: dict[str, dict[int, int]] = {}
+        # The connector wants one offset for each partition that the broker has, and for no other.
+        for row in [] if starts is None else self._seekable(starts).collect():
+            offsets.setdefault(row.topic, {})[row.partition_id] = row.start_offset
+        seek = {"startingOffsets": json.dumps(offsets, sort_keys=True)} if offsets else {}
+        return {**subscription, "includeHeaders": "true", **defaults, **self._options, **seek}
 
     def read(self) -> DataFrame:
         reader = self._spark.read.format("kafka").options(**self.reader_options(False))
         return from_kafka(reader.load())
 
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self.reader_options(True))
+    def stream(self, starts: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.readStream.format("kafka").options(**self.reader_options(True, starts))
         return from_kafka(reader.load())
 
+    def extents(self, known: DataFrame | None = None) -> DataFrame:
+        schema = "topic string, partition_id long, first_offset long, end_offset long"
+        return local_rows(self._spark, self.ask_broker(), schema)
+
+    def ask_broker(self) -> list[tuple[str, int, int, int]]:
+        """The rows of ``extents``, from the connector's own Kafka client; no record is read."""
+        jvm, prefix = self._spark._jvm, "kafka."
+        kafka, settings = jvm.org.apache.kafka, jvm.java.util.Properties()
+        for name in (name for name in self._options if name.startswith(prefix)):
+            settings.setProperty(name.removeprefix(prefix), self._options[name])
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as client:
+            partitions = [
+                kafka.common.TopicPartition(name, found.partition())
+                for name in (client.listTopics() if self.name is None else [self.name])
+                for found in client.partitionsFor(name)
+            ]
+            firsts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+            return [(it.topic(), it.partition(), firsts[it], ends[it]) for it in partitions]
+
+    def _seekable(self, starts: DataFrame) -> DataFrame:
+        """The starts, moved on to the first offset where there is none or retention has passed it."""
+        known = self.extents().join(starts, ["topic", "partition_id"], "left")
+        return known.withColumn("start_offset", F.greatest("start_offset", "first_offset"))
+
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         to_kafka(self._addressed(rows)).write.format("kafka").options(**self._options).save()
 
 
+def _not_before(starts: DataFrame) -> Column:
+    """A test that lets a Parquet scan skip what lies before the starts, and nothing after them."""
+    furthest = starts.orderBy(F.desc("start_offset")).take(_MAX_PUSHED_PARTITIONS)
+    is_behind = F.lit(False)
+    for topic in {row.topic for row in furthest}:
+        own = [row for row in furthest if row.topic == topic]
+        bounds = (
+            f"partition_id IN ({', '.join(str(row.partition_id) for row in band)})"
+            f" AND msg_offset < {band[-1].start_offset}"
+            for band in batched(own, math.ceil(len(own) / _MAX_PUSHED_BOUNDS))
+        )
+        is_behind |= (F.col("topic") == topic) & F.expr(" OR ".join(bounds))
+    return ~is_behind
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """The connector's rows as topic records. It retries failed reads, so none has an error."""
     header = F.col("headers")

@@ -9,13 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
 from postsieve.operators.codecs import Codec
-from postsieve.operators.frames import cached, local_rows
+from postsieve.operators.frames import Lookup, cached, local_rows, union_all
 from postsieve.sources.files import Location
 from postsieve.sources.tables import KeyedTable, by_column
 from postsieve.sources.topics import Source, Topic
 from postsieve.streaming.runs import BatchHandler, Run
 
-_READER = ["group_id", "topic", "partition_id"]
+START = schemas.struct(
+    group_id=schemas.STRING,
+    topic=schemas.STRING,
+    partition_id=schemas.LONG,
+    start_rule=schemas.STRING,
+    start_offset=schemas.LONG,
+    end_offset=schemas.LONG,
+)
+# The folder, beside a reader's checkpoints, that holds its rows of ``START``.
+START_OFFSETS = "start-positions"
+
+_PARTITION = ["topic", "partition_id"]
+_READER = ["group_id", *_PARTITION]
 
 
 def reads_from_start() -> Column:
@@ -35,19 +47,34 @@ class OffsetStore(KeyedTable):
         super().__init__(spark, path, schemas.GROUP_OFFSET, _READER, by_column(next_offset=F.max))
 
 
+def start_offsets(subscriptions: DataFrame, committed: DataFrame, extents: DataFrame) -> DataFrame:
+    """Rows of ``START``: where each subscription begins in every known partition of its topic.
+
+    The rule is ``committed`` if the group has an offset there, else ``earliest`` or ``latest``. A
+    partition that is known only from the committed offsets counts as empty.
+    """
+    known = union_all([extents, committed.select(_PARTITION)]).groupBy(_PARTITION)
+    ends = known.agg(*(F.zeroifnull(F.max(end)).alias(end) for end in ("first_offset", "end_offset")))
+    is_committed = F.isnotnull("next_offset")
+    rule = F.when(is_committed, "committed").when(reads_from_start(), "earliest").otherwise("latest")
+    start = F.coalesce("next_offset", F.when(reads_from_start(), F.col("first_offset")), "end_offset")
+    readers = subscriptions.join(ends, "topic").join(committed, _READER, "left")
+    return readers.withColumns({"start_rule": rule, "start_offset": start}).select(START.names)
+
+
 @dataclass(frozen=True)
 class ReaderGroups:
     """Subscriptions ``group_id, topic`` and the offsets ``starts`` from which they are served."""
 
     offsets: OffsetStore
-    subscriptions: DataFrame
-    starts: DataFrame
+    subscriptions: Lookup
+    starts: Lookup
 
     @classmethod
     def resume(
-        cls, offsets: OffsetStore, subscriptions: DataFrame, existing: DataFrame, folder: str
+        cls, offsets: OffsetStore, subscriptions: DataFrame, topics: Topic, folder: str
     ) -> "ReaderGroups":
-        """Go on from the committed offsets, given the records ``existing`` in the topics now.
+        """Go on from the committed offsets; ``topics`` is asked only about partitions without one.
 
         The starting offsets are settled once and kept in ``folder``, which belongs beside the
         streams' checkpoints: from then on those alone decide what has been read.
@@ -55,30 +82,41 @@ class ReaderGroups:
 
         def settle(path: str) -> None:
             committed = offsets.read().join(subscriptions, ["group_id", "topic"], "semi")
-            ends = _next_offsets(existing, ["topic", "partition_id"])
-            skipped = subscriptions.where(~reads_from_start()).join(ends, "topic")
-            committed.unionByName(skipped.join(committed, _READER, "anti")).write.parquet(path)
-
-        home = Location(existing.sparkSession, folder)
-        home.commit("start-offsets", settle)
-        return cls(offsets, subscriptions, (home / "start-offsets").read(schemas.GROUP_OFFSET))
+            partitions = committed.select(_PARTITION).distinct()
+            lacking = subscriptions.join(partitions, "topic").join(committed, _READER, "anti")
+            extents = topics.extents(known=partitions.join(lacking, _PARTITION, "anti"))
+            start_offsets(subscriptions, committed, extents).drop("end_offset").write.parquet(path)
+
+        home = Location(subscriptions.sparkSession, folder)
+        home.commit(START_OFFSETS, settle)
+        starts = (home / START_OFFSETS).read(START).select(*_READER, "start_offset")
+        return cls(offsets, Lookup.of(subscriptions), Lookup.of(starts))
+
+    def seek(self, topics: Topic, group_id: str | None = None) -> DataFrame:
+        """A stream that skips what one group, or every group, has already read."""
+        starts, readers = self.starts.table, self.subscriptions.table
+        readers = readers if group_id is None else readers.where(F.col("group_id") == group_id)
+        wanted = readers.join(starts.select(_PARTITION).distinct(), "topic").join(starts, _READER, "left")
+        least = F.min(F.zeroifnull("start_offset")).alias("start_offset")
+        return topics.stream(wanted.groupBy(_PARTITION).agg(least))
 
     def unread(self, addressed: DataFrame) -> DataFrame:
         """Of records with a ``group_id``, those which that group has yet to read."""
-        is_unread = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
-        joined = addressed.join(self.starts, _READER, "left")
+        is_unread = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
+        joined = self.starts.join(addressed, _READER, "msg_offset", "left")
         return joined.where(is_unread).select(addressed.columns)
 
     def commit(self, delivered: DataFrame) -> None:
         """Store the offsets after the delivered records, and those of partitions skipped whole."""
-        self.offsets.merge(_next_offsets(delivered, _READER).unionByName(self.starts))
+        reached = delivered.groupBy(_READER).agg(F.max("msg_offset") + 1)
+        self.offsets.merge(reached.union(self.starts.table).toDF(*schemas.GROUP_OFFSET.names))
 
     def deliver(self, stream: DataFrame, on_records: BatchHandler, run: Run) -> StreamingQuery:
         """Serve all subscriptions from one stream; each group gets its unread records once."""
 
         def handle(batch: DataFrame, batch_key: str) -> None:
             with cached(batch):
-                delivered = self.unread(batch.join(self.subscriptions, "topic"))
+                delivered = self.unread(self.subscriptions.join(batch, ["topic"], "msg_offset"))
                 on_records(delivered, batch_key)
                 self.commit(delivered)
 
@@ -98,14 +136,11 @@ class Subscription(Source):
         return self.topic.codec
 
     def stream(self) -> DataFrame:
-        return self.groups.unread(self._addressed(self.topic.stream())).drop("group_id")
+        arriving = self.groups.seek(self.topic, self.group_id)
+        return self.groups.unread(self._addressed(arriving)).drop("group_id")
 
     def acknowledge(self, handled: DataFrame) -> None:
         self.groups.commit(self._addressed(handled))
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("group_id", F.lit(self.group_id))
-
-
-def _next_offsets(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg((F.max("msg_offset") + 1).alias("next_offset"))

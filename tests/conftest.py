@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{SHORT_LIVED_JVM} -Dderby.system.home={scratch}",
             "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,7 @@
 """The streaming services across stops, failures and restarts. All posts are made up."""
 
+import json
+import re
 import time
 from dataclasses import replace
 
@@ -12,7 +14,7 @@ from postsieve.plans import messaging, moderation
 from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import WORKSPACES
 from postsieve.sources.database import SqlTable
-from postsieve.sources.topics import FolderTopic
+from postsieve.sources.topics import FolderTopic, KafkaTopic
 from postsieve.streaming import delivery, services
 from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from tests import builders
@@ -128,8 +130,8 @@ def test_groups_resume_independently(spark, work, arrive):
             given.extend(rows_of(delivered.select("group_id", "msg_offset")))
 
         given.clear()
-        groups = ReaderGroups.resume(offsets, subscriptions, raw.read(), work.path("state"))
-        groups.deliver(raw.stream(), note, work.run()).awaitTermination()
+        groups = ReaderGroups.resume(offsets, subscriptions, raw, work.path("state"))
+        groups.deliver(groups.seek(raw), note, work.run()).awaitTermination()
         return given
 
     assert run() == [("multiplier-0", 2), ("multiplier-0", 4), ("multiplier-0", 9), ("service", 9)]
@@ -141,13 +143,45 @@ def test_groups_resume_independently(spark, work, arrive):
     assert_same_rows(offsets.read(), [(*name, *end) for name in names for end in ends])
 
 
+def test_a_kafka_reader_seeks_to_its_offsets(spark, work):
+    class BrokerlessTopic(KafkaTopic):
+        """Knows three partitions, and gives its stream's starting offsets in place of the stream."""
+
+        def ask_broker(self):
+            return [("raw", 0, 3, 90), ("raw", 1, 7, 40), ("raw", 2, 60, 70)]
+
+        def stream(self, starts=None):
+            return json.loads(self.reader_options(True, starts)["startingOffsets"])
+
+    raw, offsets = BrokerlessTopic(spark, "", "raw"), OffsetStore(spark, work.path("offsets"))
+    committed = [("service", "raw", *position) for position in [(0, 50), (2, 10), (9, 1)]]
+    offsets.merge(frame(spark, schemas.GROUP_OFFSET, committed))
+    subscriptions = subscribed(spark, {"service": "raw", "multiplier-0": "raw"})
+    groups = ReaderGroups.resume(offsets, subscriptions, raw, work.path("state"))
+    assert groups.seek(raw, "service") == {"raw": {"0": 50, "1": 40, "2": 60}}
+    assert groups.seek(raw, "multiplier-0") == {"raw": {"0": 3, "1": 7, "2": 60}}
+
+
+def test_a_folder_reader_does_not_scan_what_its_group_has_read(spark, work, arrive, capsys):
+    arrive(*(record(offset, b"") for offset in range(50)))
+    raw, offsets = arrive(record(50, b""), record(51, b"")), OffsetStore(spark, work.path("offsets"))
+    offsets.merge(frame(spark, schemas.GROUP_OFFSET, [("service", "raw", 0, 50)]))
+    groups = ReaderGroups.resume(offsets, subscribed(spark, {"service": "raw"}), raw, work.folder)
+    writer = groups.seek(raw).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=work.run().checkpoint)
+    query.awaitTermination()
+    query.explain()
+    assert re.search(r"PushedFilters: .*\(msg_offset,50\)", capsys.readouterr().out)
+    assert query.lastProgress.numInputRows == 2
+
+
 def test_committed_offsets_outlive_a_lost_checkpoint(spark, work, arrive):
     raw = arrive(record(0, {"text": "read"}), record(1, {"text": "unread"}))
     offsets = OffsetStore(spark, work.path("offsets"))
     offsets.merge(frame(spark, schemas.GROUP_OFFSET, [("service", "raw", 0, 1)]))
     subscriptions = subscribed(spark, {"service": "raw"})
     for start in ("first", "second"):
-        groups = ReaderGroups.resume(offsets, subscriptions, raw.read(), work.run(start).checkpoint)
+        groups = ReaderGroups.resume(offsets, subscriptions, raw, work.run(start).checkpoint)
         consumer = work.consumer(start, Subscription(groups, "service", raw))
         services.store(consumer, work.table()).awaitTermination()
     assert stored_texts(work.table()) == ["unread"]
