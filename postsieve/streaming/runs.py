@@ -1,14 +1,13 @@
 """Starting a stream whose batches are handed to ordinary batch code."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postsieve.session import SHUFFLE_PARTITIONS, is_local
+from postsieve.session import SHUFFLE_PARTITIONS, is_local, overridden
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -47,7 +46,8 @@ class Run:
         number of shuffle partitions, but no more than a local session has cores.
         """
         spark = stream.sparkSession
-        with _STARTING, _overridden(spark, _state_settings(spark, state_partitions)):
+        # The stream takes its own copy of the settings as it starts.
+        with _STARTING, overridden(spark, _state_settings(spark, state_partitions)):
             return self._writer(stream, handle).start(outputMode="update")
 
     def wait(self, query: StreamingQuery, on_idle: Callable[[], None] = lambda: None) -> None:
@@ -76,19 +76,3 @@ def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, st
             partitions = min(partitions, spark.sparkContext.defaultParallelism)
     store = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     return {**store, SHUFFLE_PARTITIONS: str(partitions)}
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings only while a stream starts and takes its own copy of the session's."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
