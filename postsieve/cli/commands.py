@@ -11,6 +11,7 @@ from postsieve.jobs import ingest as ingest_jobs
 from postsieve.jobs import replay as replay_jobs
 from postsieve.jobs import train as train_jobs
 from postsieve.jobs import upkeep
+from postsieve.jobs.redrive import Redrive
 from postsieve.operators import forum
 from postsieve.plans.catalog import PLANS
 from postsieve.sources import landing
@@ -21,6 +22,7 @@ from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput, Tren
 from postsieve.streaming.latest import LatestPosts
 from postsieve.streaming.offenders import OffenderAlerts, PostingSessions
 from postsieve.streaming.replies import FlaggedReplies
+from postsieve.streaming.tracing import Tracer
 
 TUNED = "tuned-linear"
 TABLE_TRACKERS = {
@@ -43,22 +45,25 @@ def ingest_unique_tweets(use: Wiring) -> None:
 
 def preprocess(use: Wiring) -> None:
     """Clean the posts of the raw topic and publish them to the preprocessed topic."""
-    _wait(services.preprocess(use.consumer("raw"), use.cleaner(), use.target("preprocessed")))
+    target = use.traced(Tracer.topic, use.target("preprocessed"))
+    _wait(services.preprocess(use.consumer("raw"), use.cleaner(), target))
 
 
 def classify(use: Wiring) -> None:
     """Judge the posts of the preprocessed topic and publish them to the result topic."""
-    _wait(services.classify(use.consumer("preprocessed"), use.classifier(), use.target("result")))
+    target = use.traced(Tracer.topic, use.target("result"))
+    _wait(services.classify(use.consumer("preprocessed"), use.classifier(), target))
 
 
 def store(use: Wiring) -> None:
     """Append the posts of the result topic to the table."""
-    _wait(services.store(use.consumer("result"), use.table()))
+    _wait(services.store(use.consumer("result"), use.traced(Tracer.table, use.table())))
 
 
 def moderate(use: Wiring) -> None:
     """Clean, judge and store the posts of the raw topic in one stream."""
-    _wait(services.moderate(use.consumer("raw"), use.moderator(), use.table()))
+    table = use.traced(Tracer.table, use.table())
+    _wait(services.moderate(use.consumer("raw"), use.moderator(), table))
 
 
 def moderate_sources(use: Wiring) -> None:
@@ -72,6 +77,12 @@ def replay(use: Wiring) -> None:
     replay_jobs.replay(use.source("raw"), use.target("raw"), options.copies, options.run_name)
 
 
+def redrive(use: Wiring) -> None:
+    """Publish again the dead letters that repeated keys or NaN kept out; run it as often as needed."""
+    job = Redrive(use.spark, f"{use.options.dead_letters}/redrive")
+    job.run(use.dead_letters().read(), use.target(None))
+
+
 def mirror(use: Wiring) -> None:
     """Copy all topics to a second place, keeping batch reports and a log of failed reads."""
     reports = AppendTable(use.spark, f"{use.options.output}/reports", delivery.BATCH_REPORT)

@@ -44,17 +44,19 @@ def build_parser() -> argparse.ArgumentParser:
     dead_letters = _option("--dead-letters", "the folder for unusable input", required=True)
     day = _option("--day", "only this day, as yyyy-MM-dd", type=date.fromisoformat)
     tracker = _option("tracker", "what to keep", choices=commands.TABLE_TRACKERS)
+    receipts = _option("--receipts", "a folder for one delivery receipt per post and hand-over")
     service = (source, dead_letters, _streaming, _reader_group)
     landed = (partial(_tweets, required=False), partial(_pages, required=False), _cursors)
 
     command(commands.ingest, *landed, target, dead_letters)
     command(commands.ingest_unique_tweets, _tweets, target, dead_letters, _streaming)
-    command(commands.preprocess, *service, target, _word_lists)
-    command(commands.classify, *service, target, model)
-    command(commands.store, *service, table)
-    command(commands.moderate, *service, table, _word_lists, model)
+    command(commands.preprocess, *service, receipts, target, _word_lists)
+    command(commands.classify, *service, receipts, target, model)
+    command(commands.store, *service, receipts, table)
+    command(commands.moderate, *service, receipts, table, _word_lists, model)
     command(commands.moderate_sources, *landed, table, dead_letters, _word_lists, model)
     command(commands.replay, source, target, _load_run)
+    command(commands.redrive, dead_letters, target)
     command(commands.mirror, source, target, output, _streaming)
     command(commands.train, _word_lists, model, _training)
     command(commands.rescore, table, output, _word_lists, model)

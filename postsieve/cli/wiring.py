@@ -2,6 +2,7 @@
 
 import os
 from argparse import Namespace
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from postsieve.sources.topics import FolderTopic, KafkaTopic, Source, Topic
 from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from postsieve.streaming.runs import Run
 from postsieve.streaming.services import Consumer
+from postsieve.streaming.tracing import Tracer
 
 PASSWORD_VARIABLE = "POSTSIEVE_DB_PASSWORD"
 
@@ -73,7 +75,13 @@ class Wiring:
 
     def consumer(self, topic_name: str) -> Consumer:
         source = self._subscription(self.source(topic_name))
-        return Consumer([source], self.dead_letters().append, self.run())
+        dead_letters = self.traced(Tracer.dead_letters, self.dead_letters())
+        return Consumer([source], dead_letters.append, self.run())
+
+    def traced[T](self, wrap: Callable[[Tracer, T], T], output: T) -> T:
+        """The output, leaving receipts if the command was given a folder for them."""
+        folder = getattr(self.options, "receipts", None)
+        return wrap(Tracer(self.spark, folder), output) if folder else output
 
     def cleaner(self) -> Cleaner:
         spark, options = self.spark, self.options

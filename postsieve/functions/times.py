@@ -14,6 +14,11 @@ MICROS_PER_SECOND = 1_000_000
 _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{6})?\z"
 
 
+def now() -> Column:
+    """The clock, read anew for each row and each use; ``current_timestamp`` is fixed for a batch."""
+    return F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
+
+
 def format_seconds(time: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with the fraction cut off, as used for the time of posting."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

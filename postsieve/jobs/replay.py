@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions import documents
 from postsieve.operators import posts, records
 from postsieve.sources.topics import Topic
 
@@ -26,4 +27,5 @@ def replay(source: Topic, target: Topic, copies: int = 1, run_name: str | None =
     encoded = records.encode(tagged, target.codec)
     repeated = encoded.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     copy_header = F.create_map(F.lit(COPY_HEADER), F.col("copy").cast("string"))
-    target.append(repeated.withColumn("headers", F.map_concat("headers", copy_header)))
+    others = documents.without(F.col("headers"), [COPY_HEADER])
+    target.append(repeated.withColumn("headers", F.map_concat(others, copy_header)))

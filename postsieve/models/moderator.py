@@ -39,6 +39,7 @@ class Moderator:
     def to_table_rows(
         self, posts: DataFrame, schema: StructType = schemas.STORED_POST, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """Take raw posts through all stages at once; their later stamps are one instant."""
-        judged = stamp(self.judge(posts), "preprocessed", "result")
+        """Take raw posts through all stages in one pass, stamping each as it is done."""
+        cleaned = stamp(preprocess(posts, self.cleaner), "preprocessed")
+        judged = stamp(classify(cleaned, self.classifier), "result")
         return to_table_rows(judged, schema, keep=keep)

@@ -42,9 +42,11 @@ def stamp_name(stage: str) -> str:
 
 
 def stamp(posts: DataFrame, *stages: str, clock: Column | None = None) -> DataFrame:
-    """Record that the posts reach ``stages`` now. The default clock ticks once per batch."""
-    now = times.format_micros(F.current_timestamp() if clock is None else clock)
-    return posts.withColumns({stamp_name(stage): now for stage in stages})
+    """Record that the posts reach ``stages``; by default the clock is read for each post."""
+    for name in map(stamp_name, stages):
+        posts = posts.withColumn(name, times.now() if clock is None else clock)
+        posts = posts.withColumn(name, times.format_micros(name))
+    return posts
 
 
 def string_field(posts: DataFrame, name: str) -> Column:

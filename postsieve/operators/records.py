@@ -13,7 +13,10 @@ from postsieve.operators.frames import with_pinned
 
 # The string field without which the service that reads a topic cannot do its work.
 REQUIRED_TEXT = {"raw": "text", "preprocessed": "preprocessed_text"}
+# The columns that say where a post in flight came from.
+ORIGIN = (*posts.POSITION, "headers")
 
+_PLACE = ("partition_id", "msg_offset")
 _DECODED = schemas.struct(
     author=schemas.STRING,
     link=schemas.STRING,
@@ -70,7 +73,7 @@ def check(
 
 def usable(checked: DataFrame) -> DataFrame:
     """The post frame of the records that passed ``check``."""
-    return checked.where(F.isnull("reason")).select(*posts.POSITION, "produced_at", "message")
+    return checked.where(F.isnull("reason")).select(*ORIGIN, "produced_at", "message")
 
 
 def dead_letters(checked: DataFrame) -> DataFrame:
@@ -96,32 +99,45 @@ def decode(records: DataFrame, codec: Codec = JSON) -> DataFrame:
 
 
 def encode(post_frame: DataFrame, codec: Codec = JSON) -> DataFrame:
-    """``key, value, headers`` for each post.
-
-    A post that came from a topic names the record it came from in the headers ``source_topic``,
-    ``source_partition_id`` and ``source_msg_offset``.
-    """
-    present = post_frame.columns
-    origin = [
-        part
-        for name in posts.POSITION
-        if name in present
-        for part in (F.lit(f"source_{name}"), F.col(name).cast("string"))
-    ]
-    headers = F.create_map(*origin).cast("map<string,string>")
+    """``key, value, headers`` for each post."""
     return post_frame.select(
-        "key" if "key" in present else F.lit(None).cast("string").alias("key"),
+        "key" if "key" in post_frame.columns else F.lit(None).cast("string").alias("key"),
         codec.encode(post_frame).alias("value"),
-        (F.map_concat(headers, "headers") if "headers" in present else headers).alias("headers"),
+        outgoing_headers(post_frame).alias("headers"),
     )
 
 
+def outgoing_headers(rows: DataFrame) -> Column:
+    """The rows' own ``headers`` and, if they came from a topic, where they came from.
+
+    ``source_topic``, ``source_partition_id`` and ``source_msg_offset`` name the record just read.
+    ``raw_partition_id`` and ``raw_msg_offset`` name the raw record that it goes back to.
+    """
+    own = F.coalesce("headers" if "headers" in rows.columns else F.lit(None), F.create_map())
+    added = {f"source_{name}": F.col(name) for name in posts.POSITION if name in rows.columns}
+    if not added:
+        return own.cast("map<string,string>")
+    added |= {f"raw_{name}": value for name, value in zip(_PLACE, raw_position(rows))}
+    pairs = (part for name, value in added.items() for part in (F.lit(name), value.cast("string")))
+    others = F.map_filter(own.cast("map<string,string>"), lambda key, _: ~key.isin(*added))
+    return F.map_concat(others, F.create_map(*pairs))
+
+
 def source_position() -> list[Column]:
     """``partition_id`` and ``msg_offset`` of the record that a published one was made from."""
-    return [
-        F.col("headers")[f"source_{name}"].cast("long").alias(name)
-        for name in ("partition_id", "msg_offset")
-    ]
+    return [F.col("headers")[f"source_{name}"].cast("long").alias(name) for name in _PLACE]
+
+
+def raw_position(rows: DataFrame) -> list[Column]:
+    """``partition_id`` and ``msg_offset`` of the raw record that a row goes back to, if known."""
+
+    def place(name: str) -> Column:
+        inherited = F.col("headers")[f"raw_{name}"] if "headers" in rows.columns else F.lit(None)
+        is_placed = {"topic", name} <= set(rows.columns)
+        own = F.when(F.col("topic") == "raw", F.col(name)) if is_placed else F.lit(None)
+        return F.coalesce(own, inherited.try_cast("long")).alias(name)
+
+    return [place(name) for name in _PLACE]
 
 
 def _is_object() -> Column:

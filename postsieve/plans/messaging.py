@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postsieve import schemas
 from postsieve.functions import documents
 from postsieve.jobs import upkeep
+from postsieve.jobs.redrive import Redrive
 from postsieve.operators import codecs, posts, records
 from postsieve.operators.frames import union_all
 from postsieve.plans.dataset import Dataset, Workspace
@@ -32,6 +33,19 @@ def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([usable.read(), rejected.read()]).select(*posts.POSITION, "reason")
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the dead letters that can be repaired, and say what became of each."""
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "redrive")
+    work.consumer("letters", data.topic(None)).start(lambda usable, key: None).awaitTermination()
+    redrive, target = Redrive(spark, work.path("redrive")), FolderTopic(spark, work.path("topics"), None)
+    redrive.run(work.dead_letters().read(), target)
+    published = records.decode(target.read().select("topic", *records.source_position(), "value"))
+    return redrive.outcomes().join(published, list(posts.POSITION), "left").select(
+        *(*posts.POSITION, "reason", "reason_after"),
+        *("link", "text", "preprocessed_text", "extras", "rest"),
+    )
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as typed columns, with unknown keys kept and bad payloads marked."""
     return records.decode(Dataset(spark, data_dir).topic(None).read())

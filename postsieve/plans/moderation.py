@@ -1,9 +1,12 @@
 """The moderation services, alone and together, and the jobs that maintain their table."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
 from postsieve.functions import documents
@@ -16,10 +19,11 @@ from postsieve.reports import latency
 from postsieve.session import is_local
 from postsieve.sources.database import SqlTable, embedded_database
 from postsieve.sources.tables import ReplacedTable
-from postsieve.sources.topics import Source
+from postsieve.sources.topics import Source, Topic
 from postsieve.streaming import services
 from postsieve.streaming.groups import ReaderGroups, Subscription, subscribed
 from postsieve.streaming.latest import LatestPosts
+from postsieve.streaming.tracing import Tracer
 
 # Session settings that name the database of ``materialize_to_sql``.
 JDBC_URL = "spark.postsieve.jdbc.url"
@@ -105,6 +109,19 @@ def restart_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain_services(data, work, backlog)
 
 
+def trace_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw topic through the three services, and return a receipt for each hand-over."""
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "trace")
+    tracer, cleaner, model = Tracer(spark, work.path("trace")), data.cleaner(), data.model()
+    cleaned, result = (tracer.topic(work.topic(name)) for name in ("preprocessed", "result"))
+    dead_letters = tracer.dead_letters(work.dead_letters())
+    raw = replace(work.consumer("raw", data.topic("raw")), on_error=dead_letters.append)
+    services.preprocess(raw, cleaner, cleaned).awaitTermination()
+    services.classify(work.consumer("preprocessed", cleaned), model, result).awaitTermination()
+    services.store(work.consumer("result", result), tracer.table(work.table())).awaitTermination()
+    return tracer.receipts.read()
+
+
 def moderate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take landed tweets and forum pages to the table in one batch run, and return the table."""
     data, work = Dataset(spark, data_dir), Workspace.anew(spark, "moderate-sources")
@@ -130,10 +147,30 @@ def replay_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the raw topic through the three services and report the real latency of each hop."""
+    """Replay the raw topic into the three running services and report each hop's real latency."""
     data, work = Dataset(spark, data_dir), Workspace.anew(spark, "load-run")
-    replay.replay(data.topic("raw"), work.topic("raw"), run_name="r1")
-    measured = latency.stage_latency(_drain_services(data, work, {}))
+    cleaner, model = data.cleaner(), data.model()
+    raw, cleaned, result = map(work.topic, SERVICE_GROUPS.values())
+
+    def following(topic: Topic) -> services.Consumer:
+        consumer = work.consumer(topic.name, topic)
+        return replace(consumer, run=replace(consumer.run, follow=True, poll_seconds=0.05))
+
+    with ExitStack() as running:
+
+        def started(query: StreamingQuery) -> StreamingQuery:
+            running.callback(query.stop)
+            return query
+
+        queries = [
+            started(services.preprocess(following(raw), cleaner, cleaned)),
+            started(services.classify(following(cleaned), model, result)),
+            started(services.store(following(result), work.table())),
+        ]
+        replay.replay(data.topic("raw"), raw, run_name="r1")
+        for query in queries:
+            query.processAllAvailable()
+    measured = latency.stage_latency(work.table().read())
     hops = local_rows(spark, [(hop,) for hop in stored.HOPS_AND_TOTAL], "hop string")
     return hops.join(measured, "hop", "left").select(
         "hop", F.zeroifnull("posts").alias("posts"), "mean_ms", "p50_ms", "p95_ms", "p99_ms"

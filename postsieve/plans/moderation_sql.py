@@ -118,3 +118,12 @@ WITH {STORED}
 SELECT injected_to_db_at::DATE AS day, link, author, type, text, created_at, injected_to_db_at,
        verdict AS is_hate_speech, run AS attempt, is_replay, copies
 FROM (SELECT *, count(*) AS copies FROM annotated GROUP BY ALL)"""
+
+TRACE_POSTS = f"""
+WITH {SCORED_RAW}
+SELECT partition_id, msg_offset, target, NULL AS reason, link,
+       if(target = 'preprocessed', NULL, flagged) AS is_hate_speech
+FROM (SELECT *, unnest(['preprocessed', 'result', 'db']) AS target FROM scored)
+UNION ALL
+SELECT partition_id, msg_offset, 'dead_letter', reason, NULL, NULL
+FROM routed WHERE topic = 'raw' AND reason IS NOT NULL"""

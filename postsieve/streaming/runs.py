@@ -1,8 +1,9 @@
 """Starting a stream whose batches are handed to ordinary batch code."""
 
 import threading
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_COUNTING_SECONDS = 0.25
 _STARTING = threading.Lock()
 
 
@@ -37,6 +39,29 @@ class Run:
         """Call ``handle`` with each batch and a key that stays the same if the batch is retried."""
         return self._writer(stream, handle).start()
 
+    def start_buffered(self, stream: DataFrame, handle: BatchHandler, rows: int) -> StreamingQuery:
+        """``start``, but a following run does not wait for its timer once that many rows wait.
+
+        A stream over files cannot hold a batch back. So a second stream only counts what arrives,
+        and runs the first over all that waits when the count or the time is reached.
+        """
+        if not self.follow or self.poll_seconds <= _COUNTING_SECONDS:
+            return self.start(stream, handle)
+        waiting, due = rows, 0.0
+
+        def count(arrivals: DataFrame, _: str) -> None:
+            nonlocal waiting, due
+            waiting += arrivals.where("is_row").count()
+            if waiting >= rows or (waiting and time.monotonic() >= due):
+                replace(self, follow=False).start(stream, handle).awaitTermination()
+                waiting = 0
+            if not waiting:
+                due = time.monotonic() + self.poll_seconds
+
+        ticks = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        both = ticks.selectExpr("false AS is_row").union(stream.selectExpr("true"))
+        return Run(f"{self.checkpoint}-counted", True, _COUNTING_SECONDS).start(both, count)
+
     def start_aggregate(
         self, stream: DataFrame, handle: BatchHandler, state_partitions: int | None = None
     ) -> StreamingQuery:

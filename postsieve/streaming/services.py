@@ -32,6 +32,8 @@ class Consumer:
     sources: Sequence[Source]
     on_error: BatchHandler
     run: Run
+    # A following run takes a batch as soon as this many records wait.
+    full_batch: int = 100
 
     def start(self, on_posts: BatchHandler) -> StreamingQuery:
         """Call ``on_posts`` with the post frame of each batch; progress is recorded after that."""
@@ -50,7 +52,7 @@ class Consumer:
             source.stream().withColumn("_source", F.lit(number))
             for number, source in enumerate(self.sources)
         ]
-        return self.run.start(union_all(streams), handle)
+        return self.run.start_buffered(union_all(streams), handle, self.full_batch)
 
 
 def relay(consumer: Consumer, stage: Stage, target: Topic) -> StreamingQuery:
@@ -70,13 +72,16 @@ def classify(consumer: Consumer, classifier: Classifier, target: Topic) -> Strea
 
 def store(consumer: Consumer, table: Sink) -> StreamingQuery:
     """Append each post to the table."""
-    return consumer.start(
-        lambda batch, key: table.append(posts.to_table_rows(batch, table.schema), key)
-    )
+    return _fill(consumer, posts.to_table_rows, table)
 
 
 def moderate(consumer: Consumer, moderator: Moderator, table: Sink) -> StreamingQuery:
     """Clean, classify and store in one pass, with no topic and no shuffle in between."""
+    return _fill(consumer, moderator.to_table_rows, table)
+
+
+def _fill(consumer: Consumer, to_rows: Callable[..., DataFrame], table: Sink) -> StreamingQuery:
+    """The rows keep their origin, which a table does not store but may report."""
     return consumer.start(
-        lambda batch, key: table.append(moderator.to_table_rows(batch, table.schema), key)
+        lambda batch, key: table.append(to_rows(batch, table.schema, keep=records.ORIGIN), key)
     )

@@ -14,6 +14,7 @@ STATED = [name for name in PLANS if statement_for(name)]
 
 # The columns that depend on the run, which the SQL leaves out.
 OPEN_COLUMNS = {*STAMPS, "message", "batches", "mean_ms", "p50_ms", "p95_ms", "p99_ms"}
+OPEN_COLUMNS |= {"stamped_at", "confirmed_at"}
 
 on_both_datasets = pytest.mark.parametrize("dataset", ["sample", "awkward"])
 
@@ -58,7 +59,7 @@ def test_a_load_run_measures_real_latencies(result_of, dataset):
     total = hops.pop("total")
     assert total["mean_ms"] == pytest.approx(sum(row["mean_ms"] for row in hops.values()))
     for row in hops.values():
-        assert 0 < row["p50_ms"] <= row["p95_ms"] <= row["p99_ms"]
+        assert 0 < row["p50_ms"] < row["p95_ms"] < row["p99_ms"]
 
 
 @pytest.mark.parametrize(

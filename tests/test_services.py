@@ -7,12 +7,15 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.models.moderator import Moderator
+from postsieve.operators import posts
 from postsieve.plans import messaging, moderation
 from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import WORKSPACES
+from postsieve.reports import latency
 from postsieve.sources.database import SqlTable
 from postsieve.sources.topics import FolderTopic, KafkaTopic
 from postsieve.streaming import delivery, services
@@ -118,6 +121,51 @@ def test_three_running_services_pass_a_new_post_along(work, arrive, moderator):
     assert stored_texts(work.table()) == ["baru"]
 
 
+def test_a_full_batch_is_stored_at_once_and_a_smaller_one_on_time(work, arrive):
+    def store(poll_seconds: float):
+        consumer = work.consumer("main", raw)
+        run = replace(consumer.run, follow=True, poll_seconds=poll_seconds)
+        return services.store(replace(consumer, run=run), work.table())
+
+    def add(count: int) -> None:
+        arrive(*[record(0, {"text": "a"})] * count)
+
+    def stored_after(query, more_looks: int) -> int:
+        wanted = (query.lastProgress or {"batchId": -1})["batchId"] + more_looks
+        while (query.lastProgress or {"batchId": -1})["batchId"] < wanted:
+            assert not query.awaitTermination(0.05)
+        return work.table().read().count()
+
+    raw, query = arrive(), None
+    try:
+        assert stored_after(query := store(poll_seconds=3_600), 1) == 0
+        add(99)
+        assert stored_after(query, 3) == 0
+        add(1)
+        assert stored_after(query, 3) == 100
+        add(5)
+        assert stored_after(query, 3) == 100
+        query.stop()
+        assert stored_after(query := store(poll_seconds=1), 1) == 105
+        add(99)
+        assert stored_after(query, 8) == 204
+    finally:
+        query.stop()
+    assert len(work.table().location.children()) == 3
+
+
+def test_a_delay_on_some_posts_shows_in_the_tail_of_their_hop(work, arrive):
+    def dawdle(batch):
+        pause = F.expr("reflect('java.lang.Thread', 'sleep', if(msg_offset < 97, 0L, 200L))")
+        return posts.stamp(batch, "raw", clock=F.current_timestamp()).withColumn("slept", pause)
+
+    raw, cleaned = arrive(*(record(n, {"text": ""}) for n in range(100))), work.topic("preprocessed")
+    services.relay(work.consumer("main", raw), dawdle, cleaned).awaitTermination()
+    hops = latency.stage_latency(posts.to_table_rows(cleaned.messages().select("message")))
+    (hop,) = hops.where("hop = 'preprocess'").collect()
+    assert hop.posts == 100 and hop.p99_ms > hop.p50_ms + 300
+
+
 def test_groups_resume_independently(spark, work, arrive):
     raw = arrive(record(4, b""), record(9, b""), record(2, b"", partition_id=1))
     offsets, given = OffsetStore(spark, work.path("offsets")), []

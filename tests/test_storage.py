@@ -186,6 +186,21 @@ def test_rows_survive_a_sql_database(spark, tmp_path):
     assert_same_rows(table.read(), stored)
 
 
+def test_rows_are_made_by_many_tasks_and_inserted_by_few(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    made = spark.range(12, numPartitions=12).select(F.spark_partition_id().cast("long").alias("total"))
+    SqlTable(spark, url, "counts", schema=COUNTS, connections=2).append(made)
+    assert spark.read.jdbc(url, "counts").select("total").distinct().count() == 12
+
+
+def test_a_failed_insert_keeps_the_batches_before_it(spark, tmp_path, counts):
+    url, narrow = f"jdbc:derby:{tmp_path}/db;create=true", {"createTableColumnTypes": "name VARCHAR(2)"}
+    table = SqlTable(spark, url, "counts", narrow, COUNTS, batch_size=2, connections=1)
+    with pytest.raises(Py4JJavaError):
+        table.append(counts(*[("ok", 1)] * 4, ("too long", 1)).coalesce(1))
+    assert spark.read.jdbc(url, "counts").count() == 4
+
+
 def test_unreadable_landed_lines_are_set_aside(spark, tmp_path):
     broken = ['{"page_id": 2, "status": 200, "data": [{"bo', "oops", '{"status": "fine"}', "[]"]
     good = '{"page_id": 1, "status": 200, "new": 1, "data": [null, {"body": "", "votes": 3}]}'
