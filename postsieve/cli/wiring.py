@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
-from postsieve.jobs.ingest import Feed, ForumFeed, TweetFeed
+from postsieve.jobs.ingest import FAILED_PAGE, Feed, ForumFeed, TweetFeed
 from postsieve.models.classifiers import Classifier, load_classifier
 from postsieve.models.moderator import Moderator
 from postsieve.operators import forum
@@ -124,7 +124,8 @@ class Wiring:
                 kind: self._landed(path, forum.PAGE_SCHEMAS[kind]) for kind, path in folders.items()
             }
             cursors = CursorStore(self.spark, options.cursors)
-            feeds.append(ForumFeed.open(pages, cursors, options.community, options.page_size))
+            failed = AppendTable(self.spark, f"{options.dead_letters}/pages", FAILED_PAGE)
+            feeds.append(ForumFeed.open(pages, cursors, options.community, options.page_size, failed))
         return feeds
 
     def _topic(self, address: str, name: str | None) -> Topic:

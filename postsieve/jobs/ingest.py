@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve import schemas
 from postsieve.models.moderator import Moderator
 from postsieve.operators import forum, paging, posts, records, tweets
 from postsieve.operators.frames import local_rows, union_all
@@ -18,6 +19,8 @@ from postsieve.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+FAILED_PAGE = schemas.struct(kind=schemas.STRING, page_id=schemas.LONG, status=schemas.INT)
+
 
 @dataclass(frozen=True)
 class TweetFeed:
@@ -52,9 +55,13 @@ class ForumFeed:
         cursors: CursorStore,
         community: str = forum.COMMUNITY,
         page_size: int | None = None,
+        failed_pages: Sink | None = None,
     ) -> "ForumFeed":
-        """Take all unread records or, given a ``page_size``, the oldest page of each kind."""
-        _log_failed_pages(pages)
+        """Take all unread records or, given a ``page_size``, the oldest page of each kind.
+
+        Each page that is skipped goes to ``failed_pages``, or without that to the log.
+        """
+        _report_failed_pages(pages, failed_pages)
         started_from = cursors.values()
         unread = forum.unread(pages, started_from, community)
         seconds = forum.unread(forum.without_content(pages), started_from, community)
@@ -122,10 +129,13 @@ def recover_cursors(
     return moves
 
 
-def _log_failed_pages(pages: forum.Pages) -> None:
+def _report_failed_pages(pages: forum.Pages, sink: Sink | None) -> None:
     failed = union_all(
-        frame.where(~forum.is_good_page()).select(F.lit(kind).alias("kind"), "page_id")
+        frame.where(~forum.is_good_page()).select(F.lit(kind).alias("kind"), "page_id", "status")
         for kind, frame in pages.items()
     )
-    for kind, count, last in failed.groupBy("kind").agg(F.count("*"), F.max("page_id")).collect():
-        log.warning("skipping %d failed %s pages, the last being page %s", count, kind, last)
+    if sink is not None:
+        sink.append(failed)
+        return
+    for kind, page_id, status in failed.toLocalIterator():
+        log.warning("skipping %s page %s, which failed with status %s", kind, page_id, status)

@@ -33,11 +33,12 @@ def train_and_test(examples: DataFrame, trainer: Trainer, path: str) -> DataFram
     """
     train, held_out = training.split(examples)
     trainer(train).save(path)
-    predictions = training.predict(held_out, load_classifier(examples.sparkSession, path))
+    predicted = training.predict(held_out, load_classifier(examples.sparkSession, path))
+    predictions = stashed(predicted.select("label_id", "actual", "score", "predicted"))
     with cached(predictions.agg(*training.confusion_counts())) as confusion:
         confusion.write.json(f"{path}/_held_out")
         log.info("saved the model to %s; held-out counts: %s", path, confusion.first().asDict())
-    return predictions.select("label_id", "actual", "score", "predicted")
+    return predictions
 
 
 def tune(

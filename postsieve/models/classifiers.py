@@ -1,10 +1,12 @@
 """The frozen classifiers that the services load, and their saved form."""
 
+import logging
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from postsieve.models.vocabulary import (
 from postsieve.operators.frames import with_pinned
 from postsieve.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "<intercept>"
+BUCKETED_TERM = schemas.struct(schemas.FITTED_TERM, bucket=schemas.INT)
 
 
 def sigmoid(margin: Column) -> Column:
@@ -45,10 +50,26 @@ class LinearClassifier:
     """
 
     def __init__(self, terms: DataFrame, max_broadcast: int = MAX_BROADCAST_TERMS):
+        """The terms are read when they are first needed; a model that is only saved needs none."""
         self.terms = terms.select(schemas.MODEL_TERM.names)
-        self.vocabulary = Vocabulary.load(self.terms, max_broadcast)
-        intercept = self.terms.where(F.col("term") == INTERCEPT).first()
-        self.intercept = intercept.weight if intercept else 0.0
+        self._max_broadcast = max_broadcast
+
+    @classmethod
+    def load(cls, terms: DataFrame) -> "LinearClassifier":
+        """Read the terms now, as a service does when it starts."""
+        loaded = cls(terms)
+        size, intercept = loaded.vocabulary.size, loaded.intercept
+        log.info("loaded %d terms and the intercept %s", size, intercept)
+        return loaded
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary.load(self.terms, self._max_broadcast)
+
+    @cached_property
+    def intercept(self) -> float:
+        row = self.terms.where(F.col("term") == INTERCEPT).first()
+        return row.weight if row else 0.0
 
     def score(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
         return self._scored(rows, column).select(*rows.columns, "score")
@@ -89,12 +110,37 @@ class LinearClassifier:
         return with_pinned(self.vocabulary.with_vectors(rows, column), "score", score)
 
 
+class TermBuckets:
+    """TF-IDF features summed by each term's ``bucket``, so that trees can take any vocabulary."""
+
+    def __init__(self, terms: DataFrame, count: int):
+        self.terms, self._count = terms.select(BUCKETED_TERM.names), count
+        # A term's weight is the middle of its bucket, so the weighted vector tells the bucket.
+        self._vocabulary = Vocabulary.load(terms.withColumn("weight", F.col("bucket") + 0.5))
+
+    def with_features(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
+        """Add the dense vector ``features``."""
+
+        def cell(value: Column, weighted: Column) -> Column:
+            return F.struct(F.floor(weighted / value).alias("bucket"), value.alias("value"))
+
+        def total(bucket: Column) -> Column:
+            own = F.filter("_cells", lambda it: it["bucket"] == bucket)["value"]
+            return F.aggregate(own, F.lit(0.0), lambda so_far, it: so_far + it / F.col("_length"))
+
+        cells = F.zip_with(vectors.values(COUNTS_BY_IDF), vectors.values(WEIGHTED), cell)
+        measured = self._vocabulary.with_vectors(rows, column)
+        measured = with_pinned(measured, "_length", vectors.length(COUNTS_BY_IDF))
+        sums = F.transform(F.sequence(F.lit(0), F.lit(self._count - 1)), total)
+        features = array_to_vector(sums).alias("features")
+        return with_pinned(measured, "_cells", cells).select(*rows.columns, features)
+
+
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Gradient-boosted trees on TF-IDF features, stored as ``vocabulary`` and ``trees``."""
+    """Boosted trees on bucketed TF-IDF features, stored as ``vocabulary`` and ``trees``."""
 
-    terms: DataFrame
-    vocabulary: Vocabulary
+    vocabulary: TermBuckets
     trees: GBTClassificationModel
 
     def score(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
@@ -104,9 +150,10 @@ class BoostedClassifier:
         return with_pinned(predicted, "score", score).select(*rows.columns, "score")
 
     def save(self, path: str) -> None:
-        if Location(self.terms.sparkSession, path).exists():
+        terms = self.vocabulary.terms
+        if Location(terms.sparkSession, path).exists():
             raise FileExistsError(path)
-        self.terms.select(schemas.FITTED_TERM.names).write.parquet(f"{path}/vocabulary")
+        terms.write.parquet(f"{path}/vocabulary")
         self.trees.save(f"{path}/trees")
 
 
@@ -114,7 +161,7 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """The classifier saved at ``path``, of either family."""
     folder = Location(spark, path)
     if "trees" not in folder.children():
-        return LinearClassifier(folder.read(schemas.MODEL_TERM))
-    terms = (folder / "vocabulary").read(schemas.FITTED_TERM)
+        return LinearClassifier.load(folder.read(schemas.MODEL_TERM))
+    terms = (folder / "vocabulary").read(BUCKETED_TERM)
     trees = GBTClassificationModel.load((folder / "trees").path)
-    return BoostedClassifier(terms, Vocabulary.load(terms), trees)
+    return BoostedClassifier(TermBuckets(terms, trees.numFeatures), trees)

@@ -1,10 +1,10 @@
 """Recurring themes in flagged posts, found by clustering their TF-IDF vectors."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import text, times, vectors
+from postsieve.models.clustering import with_clusters
 from postsieve.models.vocabulary import Vocabulary, fit_vocabulary
 from postsieve.operators.frames import top_per_group, union_all
 from postsieve.scratch import stashed
@@ -12,17 +12,20 @@ from postsieve.scratch import stashed
 # A word in fewer texts than this, or in more than this share of them, says nothing about a theme.
 _MIN_TEXTS = 3
 _MAX_SHARE = 0.08
-# The length of the cluster centres, which every task holds.
-_MAX_TERMS = 100_000
 
 
 def flagged_themes(
-    live: DataFrame, themes: int = 12, leading: int = 10, max_share: float = _MAX_SHARE
+    live: DataFrame,
+    themes: int = 12,
+    leading: int = 10,
+    max_share: float = _MAX_SHARE,
+    width: int = 1 << 17,
 ) -> DataFrame:
     """Per ``theme`` and day of posting: its flagged ``posts`` and their ``share`` of the day's.
 
     Each text counts once in the clustering, so that one pasted message cannot become a theme.
     Posts without a telling word have the theme null, and those without a time the day null.
+    Every telling word counts; if there are more than ``width``, some share a place in the centres.
     """
     texts = stashed(
         live.where(F.col("flagged") & F.isnotnull("preprocessed_text"))
@@ -30,13 +33,11 @@ def flagged_themes(
         .agg(F.count("*").alias("posts"))
         .groupBy("preprocessed_text")
         .agg(F.collect_list(F.struct("day", "posts")).alias("days"))
-        .sortWithinPartitions("preprocessed_text")
     )
     text_count = texts.count()
     is_telling = F.col("doc_count").between(_MIN_TEXTS, max(_MIN_TEXTS, max_share * text_count))
-    telling = fit_vocabulary(texts).where(is_telling)
-    terms = stashed(telling.orderBy(F.desc("doc_count"), "term").limit(_MAX_TERMS))
-    themed = stashed(_with_theme(Vocabulary.load(terms).with_features(texts), themes))
+    terms = stashed(fit_vocabulary(texts).where(is_telling))
+    themed = stashed(_with_theme(texts, Vocabulary.load(terms), themes, width))
 
     volumes = (
         themed.select("theme", F.inline("days"))
@@ -49,16 +50,15 @@ def flagged_themes(
     )
 
 
-def _with_theme(featured: DataFrame, themes: int) -> DataFrame:
-    """Spherical k-means: texts are close if their vectors point the same way."""
-    featured = stashed(featured)
+def _with_theme(texts: DataFrame, vocabulary: Vocabulary, themes: int, width: int) -> DataFrame:
+    featured = stashed(vocabulary.with_features(texts))
     has_words = F.size(vectors.slots("features")) > 0
     worded, wordless = featured.where(has_words), featured.where(~has_words)
     if worded.isEmpty():
         return wordless.withColumn("theme", F.lit(None).cast("int")).drop("features")
-    clusters = KMeans(k=themes, distanceMeasure="cosine", maxIter=30, seed=0).fit(worded)
-    numbered = clusters.transform(worded).withColumn("theme", F.col("prediction") + 1)
-    return union_all([numbered, wordless]).drop("features", "prediction")
+    width = min(width, vocabulary.size)
+    found = with_clusters(worded, "features", width, themes, F.col("preprocessed_text"))
+    return union_all([found.withColumnRenamed("cluster", "theme"), wordless]).drop("features")
 
 
 def _leading_words(themed: DataFrame, terms: DataFrame, text_count: int, count: int) -> DataFrame:

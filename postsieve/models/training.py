@@ -7,19 +7,19 @@ import logging
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions import text
+from postsieve.functions import text, vectors
 from postsieve.models.classifiers import (
     INTERCEPT,
     BoostedClassifier,
     Classifier,
     LinearClassifier,
+    TermBuckets,
     sigmoid,
 )
 from postsieve.models.vocabulary import Vocabulary, fit_vocabulary
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 FOLDS = 5
 DEFAULT_PENALTY = 1e-4
 
+_BALLAST_SLOTS = 1_000
+_LEVELS_PER_CLASS = 20
+
 
 def is_usable() -> Column:
     """Whether a labelled post has both a text and a label."""
@@ -80,13 +83,15 @@ def fit_logistic(
     """Minimise the mean log loss plus ``penalty / 2`` times the squared weights.
 
     MLlib always searches in units of each feature's standard deviation. Rare terms have tiny ones,
-    which makes the search take hundreds of passes. One extra row of huge values and vanishing
-    weight gives all features the same deviation while adding less to the loss than a double can
-    hold, and the same optimum is then reached in about twenty.
+    which makes the search take hundreds of passes. A few extra rows of vanishing weight, in which
+    every slot has one huge value, give all features the same deviation while adding less to the
+    loss than a double can hold, and the same optimum is then reached in about twenty.
     """
     rows = featured.select("features", F.col("actual").cast("double"), F.lit(1.0).alias("weight"))
-    ballast = featured.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.col("id") + 1e20, size)).alias("features"),
+    size, tasks = max(size, 1), size // _BALLAST_SLOTS**2 + 1
+    slots = F.sequence("id", F.least(F.col("id") + _BALLAST_SLOTS, F.lit(size)) - 1)
+    ballast = featured.sparkSession.range(0, size, _BALLAST_SLOTS, tasks).select(
+        vectors.sparse(size, slots, F.array_repeat(F.lit(1e20), F.size(slots))).alias("features"),
         F.lit(0.0).alias("actual"),
         F.lit(1e-42 * counts.total).alias("weight"),
     )
@@ -110,32 +115,30 @@ def train_linear(rows: DataFrame, penalty: float = DEFAULT_PENALTY) -> LinearCla
     if not counts.has_both or vocabulary.size == 0:
         return _base_rate_classifier(terms, counts)
     fitted = fit_logistic(stashed(vocabulary.with_features(rows)), counts, vocabulary.size, penalty)
-    by_slot = {"slot": np.arange(vocabulary.size), "weight": fitted.coefficients.toArray()}
-    weights = rows.sparkSession.createDataFrame(pa.table(by_slot))
-    weighted = terms.join(weights.join(vocabulary.slot_names(), "slot"), "term")
+    # A term's weight is what it alone adds to the margin, which tasks work out slot by slot.
+    alone = vectors.sparse(vocabulary.size, F.array("slot"), F.array(F.lit(1.0)))
+    probed = fitted.transform(vocabulary.slot_names().withColumn("features", alone))
+    weight = vector_to_array("rawPrediction")[1] - fitted.intercept
+    weighted = terms.join(probed.select("term", weight.alias("weight")), "term")
     return _with_intercept(weighted, fitted.intercept)
 
 
-def train_boosted(
-    rows: DataFrame, max_terms: int = 150, trees: int = 10, depth: int = 6
-) -> Classifier:
-    """Fit boosted trees on the ``max_terms`` terms that best tell the classes apart.
+def train_boosted(rows: DataFrame, trees: int = 10, depth: int = 4) -> Classifier:
+    """Fit boosted trees on TF-IDF features in which every term takes part.
 
-    Trees look at a few features per split, so a small chosen vocabulary serves them best.
+    Trees look at a few features per split, so terms that lean alike to one class share a feature.
     """
-    counts = ClassCounts.of(rows)
-    terms = fit_vocabulary(rows)
-    if counts.has_both:
-        terms = checkpointed(terms.join(_telling_terms(rows, counts, max_terms), "term", "semi"))
-    vocabulary = Vocabulary.load(terms)
-    if not counts.has_both or vocabulary.size == 0:
+    counts, terms = ClassCounts.of(rows), fit_vocabulary(rows)
+    if not counts.has_both:
         return _base_rate_classifier(terms, counts)
+    bucketed = checkpointed(terms.join(_leanings(rows, counts, terms.count()), "term"))
+    buckets = TermBuckets(bucketed, 2 * _LEVELS_PER_CLASS + 1)
     label = F.col("actual").cast("double").alias("label")
-    featured = stashed(vocabulary.with_features(rows).select("features", label))
+    featured = stashed(buckets.with_features(rows).select("features", label))
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.5, maxBins=8, minInstancesPerNode=2, seed=0
     )
-    return BoostedClassifier(terms, vocabulary, boosting.fit(featured))
+    return BoostedClassifier(buckets, boosting.fit(featured))
 
 
 def predict(rows: DataFrame, classifier: Classifier) -> DataFrame:
@@ -155,13 +158,19 @@ def confusion_counts() -> list[Column]:
     ]
 
 
-def _telling_terms(rows: DataFrame, counts: ClassCounts, limit: int) -> DataFrame:
-    """The terms whose presence depends most on the class, by the chi-squared statistic."""
+def _leanings(rows: DataFrame, counts: ClassCounts, term_count: int) -> DataFrame:
+    """Each term's ``bucket``, by how many standard deviations its hateful posts lie from chance.
+
+    All terms that chance explains share the middle bucket; each further one spans a factor of √2.
+    """
     term = F.explode(F.array_distinct(text.terms("preprocessed_text"))).alias("term")
-    expected = F.count("*") * (counts.hateful / counts.total)
-    statistic = F.pow(F.count_if("actual") - expected, 2) / expected
-    scored = rows.select("actual", term).groupBy("term").agg(statistic.alias("statistic"))
-    return scored.orderBy(F.desc("statistic"), "term").limit(limit)
+    share, posts = counts.hateful / counts.total, F.count("*")
+    deviations = (F.count_if("actual") - posts * share) / F.sqrt(posts * share * (1 - share))
+    # The more terms there are, the further some of them stray by chance.
+    by_chance = math.sqrt(1 + math.log1p(term_count))
+    level = F.ceil(2 * F.log2(F.greatest(F.abs(deviations) / by_chance, F.lit(1))))
+    bucket = _LEVELS_PER_CLASS + F.sign(deviations) * F.least(level, F.lit(_LEVELS_PER_CLASS))
+    return rows.select("actual", term).groupBy("term").agg(bucket.cast("int").alias("bucket"))
 
 
 def _base_rate_classifier(terms: DataFrame, counts: ClassCounts) -> LinearClassifier:

@@ -5,17 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from statistics import fmean
 
-import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.models import training
 from postsieve.models.training import ClassCounts
-from postsieve.models.vocabulary import COUNTS, COUNTS_BY_IDF, Vocabulary, fit_vocabulary
+from postsieve.models.vocabulary import Vocabulary, fit_vocabulary
 from postsieve.scratch import stashed
 
 PENALTIES = (0.0001, 0.001, 0.01)
@@ -31,12 +28,6 @@ class Trial:
     log_loss: float | None
 
 
-@dataclass(frozen=True)
-class _Fold:
-    classes: ClassCounts
-    doc_counts: np.ndarray
-
-
 def log_loss(margin: Column) -> Column:
     """The natural-log loss of the log-odds ``margin`` against ``actual``, without overflow."""
     error = F.when(F.col("actual"), -margin).otherwise(margin)
@@ -44,25 +35,15 @@ def log_loss(margin: Column) -> Column:
 
 
 def cross_validate(examples: DataFrame, penalties: Sequence[float] = PENALTIES) -> list[Trial]:
-    """Try each penalty on each non-empty fold, with a vocabulary fitted on the other folds only.
-
-    The texts are counted into vectors once. A fold then differs only in its idf values, where 0
-    stands for a term that its training rows lack.
-    """
-    vocabulary = Vocabulary.load(fit_vocabulary(examples))
-    counted = vocabulary.with_vectors(examples, "preprocessed_text")
-    counted = stashed(counted.select("label_id", "actual", COUNTS))
-    sums = F.count_if("actual"), F.count_if(~F.col("actual")), Summarizer.numNonZeros(F.col(COUNTS))
-    by_fold = counted.groupBy(training.fold()).agg(*sums).collect()
-    folds = {
-        number: _Fold(ClassCounts(hateful, harmless), doc_counts.toArray())
-        for number, hateful, harmless, doc_counts in by_fold
-    }
+    """Try each penalty on each non-empty fold, with a vocabulary fitted on the other folds only."""
+    tallies = F.count_if("actual"), F.count_if(~F.col("actual"))
+    by_fold = examples.groupBy(training.fold()).agg(*tallies).collect()
+    folds = {number: ClassCounts(*counts) for number, *counts in by_fold}
 
     def try_fold(number: int) -> list[Trial]:
         others = [fold for other, fold in folds.items() if other != number]
-        losses = _held_out_losses(counted, number, others, penalties)
-        posts = folds[number].classes.total
+        classes = ClassCounts(sum(it.hateful for it in others), sum(it.harmless for it in others))
+        losses, posts = _held_out_losses(examples, number, classes, penalties), folds[number].total
         return [Trial(penalty, number, posts, loss) for penalty, loss in zip(penalties, losses)]
 
     with ThreadPoolExecutor(training.FOLDS) as pool:
@@ -81,19 +62,14 @@ def best_penalty(trials: Sequence[Trial]) -> float | None:
 
 
 def _held_out_losses(
-    counted: DataFrame, held_out: int, others: Sequence[_Fold], penalties: Sequence[float]
+    examples: DataFrame, held_out: int, classes: ClassCounts, penalties: Sequence[float]
 ) -> list[float | None]:
-    classes = ClassCounts(
-        sum(fold.classes.hateful for fold in others), sum(fold.classes.harmless for fold in others)
-    )
     if not classes.has_both:
         return [None] * len(penalties)
-    doc_counts = sum(fold.doc_counts for fold in others)
-    idf = np.where(doc_counts > 0, np.log((1 + classes.total) / (1 + doc_counts)) + 1, 0.0)
-    weigh = ElementwiseProduct(scalingVec=idf, inputCol=COUNTS, outputCol=COUNTS_BY_IDF)
-    scale = Normalizer(inputCol=COUNTS_BY_IDF, outputCol="features")
-    train, test = training.split(scale.transform(weigh.transform(counted)), held_out)
-    models = [training.fit_logistic(train, classes, len(idf), penalty) for penalty in penalties]
+    vocabulary = Vocabulary.load(fit_vocabulary(training.split(examples, held_out)[0]))
+    featured = stashed(vocabulary.with_features(examples).select("label_id", "actual", "features"))
+    train, test = training.split(featured, held_out)
+    models = [training.fit_logistic(train, classes, vocabulary.size, it) for it in penalties]
     return [_mean_loss(model.transform(test)) for model in models]
 
 

@@ -4,14 +4,15 @@ from abc import ABC, abstractmethod
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.functions import text
-from postsieve.functions.vectors import length, slots, values
+from postsieve.functions.vectors import length, slots, sparse, values
 from postsieve.operators.frames import collect_if_small
+from postsieve.operators.matching import with_matches
 from postsieve.operators.running import with_row_numbers
 from postsieve.scratch import checkpointed, stashed
 
@@ -89,7 +90,7 @@ class Vocabulary(ABC):
 
 
 class BroadcastVocabulary(Vocabulary):
-    """Terms in a hash map on every executor: no shuffle, and usable on any stream."""
+    """Terms in a hash map on every executor, which needs no shuffle."""
 
     def __init__(self, spark: SparkSession, terms: pa.Table):
         self._spark = spark
@@ -129,7 +130,7 @@ def _count_vectorizer(spark: SparkSession, terms: list[str]) -> CountVectorizerM
 
 
 class JoinedVocabulary(Vocabulary):
-    """Terms of any number, joined to those of each distinct text in a batch."""
+    """Terms of any number, joined to those of the texts of a batch or a stream."""
 
     def __init__(self, terms: DataFrame):
         numbered = with_row_numbers(terms, [], ["term"], "slot")
@@ -144,32 +145,20 @@ class JoinedVocabulary(Vocabulary):
         return self._terms.select("slot", "term")
 
     def with_vectors(self, rows: DataFrame, column: str) -> DataFrame:
-        cells = {COUNTS: F.col("count").cast("double"), COUNTS_BY_IDF: F.expr("count * idf")}
-        if "weight" in self._terms.columns:
-            cells[WEIGHTED] = F.expr("count * idf * weight")
-        cell = F.struct("slot", *[value.alias(name) for name, value in cells.items()])
-
-        keyed = rows.withColumn("_digest", F.unhex(F.sha2(column, 256)))
-        texts = keyed.select("_digest", column).distinct()
-        # Computed first, so that adaptive execution can split the copies of a very common text.
-        matched = checkpointed(
-            texts.select("_digest", F.explode(text.terms(column)).alias("term"))
-            .groupBy("_digest", "term")
-            .count()
-            .join(self._terms, "term")
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
-        )
-        vectors = [self._sparse("_cells.slot", f"_cells.{name}").alias(name) for name in cells]
-        return keyed.join(matched, "_digest", "left").select(*rows.columns, *vectors)
-
-    def _sparse(self, indices: str, numbers: str) -> Column:
-        """A vector built inside the JVM, by reading the JSON form of its storage layout."""
-        layout = F.struct(
-            F.lit(0).alias("type"),
-            F.lit(max(self._size, 1)).alias("size"),
-            F.coalesce(indices, F.array()).alias("indices"),
-            F.coalesce(numbers, F.array()).alias("values"),
-        )
-        wrapped = F.to_json(F.struct(layout.alias("vector")))
-        return F.from_json(wrapped, schemas.struct(vector=VectorUDT()))["vector"]
+        entries = self._terms.withColumnRenamed("term", "word")
+        found = with_matches(rows, F.sort_array(text.terms(column)), entries, "_found")
+        known = found.withColumn("_found", F.expr("filter(_found, it -> it.slot IS NOT NULL)"))
+        # Slots follow the alphabet too, so the uses of a term are a run in the sorted terms.
+        places = "transform(_found, (it, place) -> place)"
+        ends = f"filter({places}, place -> NOT get(_found, place + 1).slot <=> _found[place].slot)"
+        uses = "double(place - coalesce(get(_ends, run - 1), -1))"
+        cells = {COUNTS: uses, COUNTS_BY_IDF: f"{uses} * _found[place].idf"}
+        if "weight" in entries.columns:
+            cells[WEIGHTED] = f"{cells[COUNTS_BY_IDF]} * _found[place].weight"
+
+        def per_term(value: str) -> Column:
+            return F.expr(f"transform(_ends, (place, run) -> {value})")
+
+        used, size = per_term("_found[place].slot"), max(self._size, 1)
+        vectors = [sparse(size, used, per_term(value)).alias(name) for name, value in cells.items()]
+        return known.withColumn("_ends", F.expr(ends)).select(*rows.columns, *vectors)

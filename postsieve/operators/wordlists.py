@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import text
 from postsieve.operators.frames import collect_if_small
-from postsieve.scratch import checkpointed, stashed
+from postsieve.operators.matching import with_matches
+from postsieve.scratch import stashed
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 MAX_INLINE_WORDS = 5_000
 MAX_INLINE_BYTES = 1 << 20
 
-_REJECTS_IN_LOG = 20
+_NUMBERS_PER_WARNING = 100
 
 
 def parse_abbreviations(lines: DataFrame) -> DataFrame:
@@ -44,12 +46,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def log_rejected_lines(lines: DataFrame) -> None:
-    """Warn about rejected lines, naming the first few by number."""
-    rejected = rejected_lines(lines).select("line_no")
-    numbers = [row.line_no for row in rejected.orderBy("line_no").take(_REJECTS_IN_LOG)]
-    if numbers:
-        total = len(numbers) if len(numbers) < _REJECTS_IN_LOG else rejected.count()
-        log.warning("ignoring %d abbreviation lines without a comma: %s", total, numbers)
+    """Warn about every rejected line, by number."""
+    rejected = rejected_lines(lines).select("line_no").orderBy("line_no")
+    for rows in batched(rejected.toLocalIterator(), _NUMBERS_PER_WARNING):
+        numbers = [row.line_no for row in rows]
+        log.warning("ignoring %d abbreviation lines without a comma: %s", len(numbers), numbers)
 
 
 def _has_comma() -> Column:
@@ -76,7 +77,7 @@ def word_list(entries: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordLis
 
 @dataclass(frozen=True)
 class InlineWordList:
-    """A list held in the plan as a hash set: no shuffle, and usable on any stream."""
+    """A list held in the plan as a hash set, which needs no shuffle."""
 
     replacements: dict[str, str]
 
@@ -104,29 +105,18 @@ def _sql_string(value: str) -> str:
 
 @dataclass(frozen=True)
 class JoinedWordList:
-    """A list of any size, joined to the words of each distinct array in a batch.
-
-    Both lookups are computed before they are joined, which lets adaptive execution split the rows
-    of a very common word or text.
-    """
+    """A list of any size, joined to the words of a batch or a stream."""
 
     entries: DataFrame
 
     def replace(self, rows: DataFrame, column: str) -> DataFrame:
-        return self._rewrite(rows, column, F.coalesce("replacement", "word"))
+        replaced = F.transform("_found", lambda it: F.coalesce(it["replacement"], it["word"]))
+        return self._rewrite(rows, column, replaced)
 
     def discard(self, rows: DataFrame, column: str) -> DataFrame:
-        return self._rewrite(rows, column, F.when(F.isnull("replacement"), F.col("word")))
-
-    def _rewrite(self, rows: DataFrame, column: str, outcome: Column) -> DataFrame:
-        keyed = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(column), 256)))
-        words = keyed.select("_digest", column).distinct()
-        rewritten = checkpointed(
-            words.select("_digest", F.posexplode_outer(column).alias("position", "word"))
-            .join(self.entries, "word", "left")
-            .groupBy("_digest")
-            .agg(F.collect_list(F.struct("position", outcome.alias("word"))).alias("placed"))
-            .select("_digest", F.array_compact(F.sort_array("placed")["word"]).alias("_words"))
-        )
-        joined = keyed.join(rewritten, "_digest", "left")
-        return joined.withColumn(column, F.col("_words")).select(rows.columns)
+        unlisted = F.filter("_found", lambda it: F.isnull(it["replacement"]))
+        return self._rewrite(rows, column, unlisted["word"])
+
+    def _rewrite(self, rows: DataFrame, column: str, words: Column) -> DataFrame:
+        found = with_matches(rows, F.col(column), self.entries, "_found")
+        return found.withColumn(column, F.when(F.isnotnull(column), words)).select(rows.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
+from postsieve.jobs.ingest import FAILED_PAGE, ForumFeed
 from postsieve.models import training
 from postsieve.models.classifiers import LinearClassifier
 from postsieve.models.moderator import Moderator
@@ -88,7 +89,7 @@ class Dataset:
         return Cleaner.load(self.table("abbreviation_lines"), self.table("stop_words"))
 
     def model(self) -> LinearClassifier:
-        return LinearClassifier(self.table("model_terms"))
+        return LinearClassifier.load(self.table("model_terms"))
 
     def moderator(self) -> Moderator:
         return Moderator(self.cleaner(), self.model())
@@ -146,6 +147,11 @@ class Workspace:
         store.start_from(initial)
         return store
 
+    def forum_feed(self, pages: forum.Pages, cursors: DataFrame, **settings) -> ForumFeed:
+        """The unread records of the pages, from a written copy of a cursor table on."""
+        failed = self.table("failed_pages", FAILED_PAGE)
+        return ForumFeed.open(pages, self.cursors(cursors), failed_pages=failed, **settings)
+
     def offsets(self, initial: DataFrame) -> OffsetStore:
         """A written copy of an offset table."""
         store = OffsetStore(self.spark, self.path("group_offsets"))

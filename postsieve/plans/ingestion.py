@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import documents
 from postsieve.jobs import ingest
-from postsieve.jobs.ingest import Feed, ForumFeed, TweetFeed
+from postsieve.jobs.ingest import Feed, TweetFeed
 from postsieve.operators import forum, paging
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import ingestion
@@ -30,26 +30,25 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish tweets, submissions and comments to one raw topic under one schema."""
     data, work = Dataset(spark, data_dir), Workspace.anew(spark, "ingest-all")
-    forum_feed = ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors")))
+    forum_feed = work.forum_feed(data.pages(spread=True), data.table("fetch_cursors"))
     return _published(work, [TweetFeed(data.table("tweets", spread=True)), forum_feed])
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled call: publish the oldest unread page of each kind and store the new cursors."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-page")
-    cursors = work.cursors(data.table("fetch_cursors"))
-    feed = ForumFeed.open(data.pages(), cursors, page_size=forum.PAGE_SIZE)
+    feed = work.forum_feed(data.pages(), data.table("fetch_cursors"), page_size=forum.PAGE_SIZE)
     ingest.publish([feed], work.topic("raw"))
     return forum.to_posts(feed.records, keep=["kind", "created_utc"]).select(
         *("kind", "text", "author", "link", "created_at", "created_utc"),
-        forum.by_kind(cursors.values()).alias("new_cursor"),
+        forum.by_kind(feed.cursors.values()).alias("new_cursor"),
     )
 
 
 def page_through_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all unread forum records at once, and log the pages that this stands for."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-backlog")
-    feed = ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors")))
+    feed = work.forum_feed(data.pages(spread=True), data.table("fetch_cursors"))
     ingest.publish([feed], work.topic("raw"))
     return paging.page_log(feed.seconds, feed.started_from)
 
@@ -77,7 +76,7 @@ def fetch_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.open(spark, f"ingest-{kind}s")
-    feed = ForumFeed.open(data.pages(kind, spread=True), work.cursors(data.table("fetch_cursors")))
+    feed = work.forum_feed(data.pages(kind, spread=True), data.table("fetch_cursors"))
     return _published(work, [feed], F.col("key").alias("message_key"))
 
 

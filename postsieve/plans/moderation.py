@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve import schemas
 from postsieve.functions import documents
 from postsieve.jobs import ingest, replay, upkeep
-from postsieve.jobs.ingest import ForumFeed, TweetFeed
+from postsieve.jobs.ingest import TweetFeed
 from postsieve.operators import records, stored
 from postsieve.operators.frames import local_rows
 from postsieve.plans.dataset import Dataset, Workspace
@@ -127,7 +127,7 @@ def moderate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.anew(spark, "moderate-sources")
     feeds = [
         TweetFeed(data.table("tweets", spread=True)),
-        ForumFeed.open(data.pages(spread=True), work.cursors(data.table("fetch_cursors"))),
+        work.forum_feed(data.pages(spread=True), data.table("fetch_cursors")),
     ]
     ingest.moderate(feeds, data.moderator(), work.table(), work.dead_letters())
     return work.table().read()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from postsieve.models import suggestions
 from postsieve.operators.posts import VERDICT
-from postsieve.operators.wordlists import InlineWordList, log_rejected_lines
-from postsieve.plans.dataset import Dataset
+from postsieve.operators.wordlists import InlineWordList, log_rejected_lines, rejected_lines
+from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import verdicts, words
 
 _RECORD = ("partition_id", "msg_offset")
@@ -22,9 +22,11 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary that the abbreviation file gives; rejected lines are logged."""
-    data = Dataset(spark, data_dir)
-    log_rejected_lines(data.table("abbreviation_lines"))
+    """The dictionary that the abbreviation file gives; rejected lines are logged and kept."""
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "abbreviations")
+    lines = data.table("abbreviation_lines")
+    log_rejected_lines(lines)
+    work.table("rejected_lines", lines.schema).append(rejected_lines(lines))
     return data.abbreviations()
 
 

@@ -1,6 +1,7 @@
 """Text cleaning and its word lists. All texts are made up."""
 
 import logging
+import threading
 
 import pytest
 from hypothesis import given, settings
@@ -101,3 +102,10 @@ def test_abbreviation_lines_are_parsed_and_rejects_reported(spark, caplog):
     with caplog.at_level(logging.WARNING):
         wordlists.log_rejected_lines(lines)
     assert "2 abbreviation lines without a comma: [2, 4]" in caplog.text
+
+
+def test_every_rejected_line_is_named(spark, caplog):
+    with caplog.at_level(logging.WARNING):
+        wordlists.log_rejected_lines(frame(spark, schemas.ABBREVIATION_LINE, enumerate("x" * 125)))
+    warnings = [entry for entry in caplog.records if entry.thread == threading.get_ident()]
+    assert [number for entry in warnings for number in entry.args[1]] == list(range(125))

@@ -84,6 +84,19 @@ def test_the_volumes_of_a_day_sum_to_its_flagged_posts(result_of, folders, plan,
     assert_same_rows(days, run_sql(folders[dataset], abuse_sql.FLAGGED_TEXTS_BY_DAY))
 
 
+def test_themes_do_not_depend_on_partitioning(spark, tables):
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    assert_same_rows(*(flagged_themes(Dataset(it, tables).live_posts()) for it in (spark, other)))
+
+
+def test_terms_beyond_the_width_of_the_centres_still_give_a_theme(spark):
+    rows = [stored_post(preprocessed_text=f"kata{n // 3} sekali{n}") for n in range(90)]
+    found = themes_of(spark, rows, themes=3, width=7)
+    assert None not in {row.theme for row in found} and sum(row.posts for row in found) == 90
+
+
 def test_too_few_posts_have_no_theme(spark):
     (row,) = themes_of(spark, [stored_post(preprocessed_text="satu")])
     assert (row.theme, row.posts) == (None, 1)

@@ -50,7 +50,14 @@ def test_scheduled_calls_publish_each_record_once(spark, work, cursors, caplog):
             progress.append((len(messages(work.topic("raw"))), cursors.values()["comment"]))
     assert progress == [(3, 12), (4, 13), (4, 13)]
     assert_same_rows(cursors.read(), [("comment", 13), ("poll", 7)])
-    assert "1 failed comment pages" in caplog.text
+    assert "comment page 3, which failed with status 503" in caplog.text
+
+
+def test_every_failed_page_is_reported(spark, work, cursors):
+    failed = work.table("failed", ingest.FAILED_PAGE)
+    pages = comments(spark, *(page(number, 11, status=399 + number) for number in range(31)))
+    ForumFeed.open(pages, cursors, failed_pages=failed)
+    assert_same_rows(failed.read(), [("comment", number, 399 + number) for number in range(1, 31)])
 
 
 def test_the_cursor_stays_if_the_posts_were_not_written(spark, cursors):

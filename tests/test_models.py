@@ -98,6 +98,12 @@ def test_boosted_trees_score_alike_after_loading(spark, work):
     assert_same_rows(predictions.select("label_id", "score", "predicted"), expected)
 
 
+def test_boosted_trees_learn_from_any_number_of_terms(spark):
+    rows = examples(spark, *[(f"kata{number}", number % 2 == 0) for number in range(400)] * 12)
+    trained = training.train_boosted(rows, trees=1, depth=1)
+    assert training.predict(rows, trained).where("predicted != actual").isEmpty()
+
+
 def test_held_out_posts_leave_no_trace_in_the_model(spark, work):
     rows = examples(spark, ("rahasia", True), ("jahat", True), ("manis", False))
     train.train_and_test(rows, training.train_linear, work.path("model"))

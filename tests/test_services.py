@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.models.moderator import Moderator
-from postsieve.operators import posts
+from postsieve.operators import posts, records
 from postsieve.plans import messaging, moderation
 from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import WORKSPACES
@@ -98,6 +98,21 @@ def test_lists_and_models_too_large_to_broadcast_serve_a_stream(spark, work, arr
     ]
 
 
+@pytest.mark.parametrize("bound", [0, 100])
+def test_a_streaming_frame_is_judged_alike_with_small_and_large_lists(spark, work, arrive, bound):
+    moderator = Moderator(
+        builders.cleaner(spark, max_inline=bound), builders.classifier(spark, max_broadcast=bound)
+    )
+    texts = ["yg bodoh bgt Bodoh", "otw baik", "otw baik", "yg", "", None]
+    raw = arrive(*(record(offset, {"text": text}) for offset, text in enumerate(texts)))
+    arriving = records.with_message(raw.stream()).select("msg_offset", "headers", "message")
+    writer = moderator.judge(arriving).writeStream.trigger(availableNow=True)
+    writer.start(work.path("judged"), checkpointLocation=work.run().checkpoint).awaitTermination()
+    judged = spark.read.parquet(work.path("judged")).drop("headers", "message")
+    cleaned = ["bodoh banget bodoh", "di jalan baik", "di jalan baik", "", "", None]
+    assert_same_rows(judged, [(offset, text, offset == 0) for offset, text in enumerate(cleaned)])
+
+
 def test_three_running_services_pass_a_new_post_along(work, arrive, moderator):
     def following(topic):
         consumer = work.consumer(topic.name, topic)
