@@ -8,13 +8,16 @@ from postsieve import schemas
 from postsieve.functions import times
 from postsieve.models.moderator import Moderator
 from postsieve.operators import forum
-from postsieve.operators.frames import join_groups
+from postsieve.operators.frames import Lookup, join_groups
 from postsieve.operators.posts import VERDICT
 from postsieve.schemas import LONG, STRING
 from postsieve.scratch import checkpointed
-from postsieve.sources.tables import AppendTable, near_days
+from postsieve.sources.files import BATCH_PREFIX, Location
+from postsieve.sources.tables import AppendTable
 from postsieve.streaming.runs import Run
 
+_LANES_PER_THREAD = 16
+
 
 class FlaggedReplies:
     """Pairs flagged comments with the submission they answer, whichever arrives first.
@@ -36,7 +39,7 @@ class FlaggedReplies:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._seen = AppendTable(spark, f"{path}/seen", self.SEEN, partition_by="day")
+        self._seen = Location(spark, f"{path}/seen")
         self._replies = AppendTable(spark, f"{path}/replies", self.REPLY)
 
     def follow(self, pages: forum.Pages, moderator: Moderator, run: Run) -> StreamingQuery:
@@ -44,12 +47,14 @@ class FlaggedReplies:
 
         def add(batch: DataFrame, batch_key: str) -> None:
             relevant = moderator.judge(batch).where(forum.is_submission() | F.col(VERDICT))
-            news = checkpointed(relevant.select(self.SEEN.names).distinct())
-            self._seen.append(news, batch_key)
-            nearby = self._seen.read().where(near_days(news, before=1, after=1))
-            pairs = _pairs(news, nearby).union(_pairs(nearby, news)).distinct()
-            reported = self.read().join(news.select("thread").distinct(), "thread", "semi")
-            self._replies.append(join_groups(pairs, reported, self.REPLY.names, "anti"), batch_key)
+            arrived = checkpointed(relevant.select(self.SEEN.names).distinct())
+            known = self._seen_near(arrived)
+            news = checkpointed(join_groups(arrived, known, self.SEEN.names, "anti"))
+            # Every pair has a new side, so none was written before. Pairs go first: a retry that
+            # already knows some of the records then has no pair left to find.
+            pairs = _pairs(news, known.union(news)).union(_pairs(known, news))
+            self._replies.append(pairs.distinct(), batch_key)
+            self._remember(news, batch_key)
 
         records = forum.records(pages).select(
             "kind",
@@ -64,7 +69,22 @@ class FlaggedReplies:
         return run.start(records.dropna(subset=["thread", "created_utc"]).where(has_body), add)
 
     def read(self) -> DataFrame:
-        return self._replies.read()
+        """The distinct replies; two pairs of records on other days may give the same one."""
+        return self._replies.read().distinct()
+
+    def _seen_near(self, rows: DataFrame) -> DataFrame:
+        """What was seen within a day of the rows. The folders of other days are not even listed."""
+        nearby = rows.select(F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1))).distinct()
+        folders = (self._seen / f"day={day}" for (day,) in nearby.collect())
+        paths = [folder.path for folder in folders if folder.exists()]
+        reader = rows.sparkSession.read.schema(self.SEEN).option("basePath", self._seen.path)
+        return reader.parquet(*paths).select(self.SEEN.names) if paths else rows.limit(0)
+
+    def _remember(self, rows: DataFrame, batch_key: str) -> None:
+        with self._seen.draft() as draft:
+            rows.hint("rebalance", "day").write.partitionBy("day").parquet(draft.path)
+            for day in draft.children():
+                (draft / day).move_to(self._seen / day / (BATCH_PREFIX + batch_key))
 
 
 def _pairs(with_comments: DataFrame, with_submissions: DataFrame) -> DataFrame:
@@ -74,7 +94,8 @@ def _pairs(with_comments: DataFrame, with_submissions: DataFrame) -> DataFrame:
         F.col("author").alias("submission_author"),
         F.col("created_utc").alias("opened_utc"),
     )
-    pairs = with_comments.where(~forum.is_submission()).join(openings, ["thread", "day"])
+    comments = with_comments.where(~forum.is_submission())
+    pairs = Lookup(openings, _LANES_PER_THREAD).join(comments, ["thread", "day"], F.struct("*"))
     return pairs.select(
         "thread",
         F.col("permalink").alias("comment_permalink"),

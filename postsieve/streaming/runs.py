@@ -65,7 +65,7 @@ class Run:
     def start_aggregate(
         self, stream: DataFrame, handle: BatchHandler, state_partitions: int | None = None
     ) -> StreamingQuery:
-        """``start`` for a streaming aggregate: each batch holds the groups that changed.
+        """``start`` for a stream with keyed state: each batch holds the keys that changed.
 
         The state is split into ``state_partitions`` for good. By default that is the session's
         number of shuffle partitions, but no more than a local session has cores.

@@ -10,16 +10,19 @@ from postsieve.operators.tweets import TweetSearch
 from postsieve.sources.topics import Topic
 from postsieve.streaming.runs import Run
 
+_LANES = 16
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that holds it, as a streaming aggregate.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that comes
-    millions of times does not swamp one task. The clock is fixed per batch, also on a retry.
+def first_sightings(stream: DataFrame, event_time: str) -> DataFrame:
+    """Each distinct row in the first batch that holds it. Only a SHA-256 of it is remembered.
+
+    Copies are first thinned out in a few lanes, so that a row that comes millions of times does not
+    swamp one task. The ``event_time`` is part of the state's key, so a watermark can free it.
     """
-    timed = stream.withColumn("_batch", F.current_timestamp())
-    seen = timed.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(stream.drop(event_time).columns)), 256))
+    keyed = stream.withColumns({"_digest": digest, "_lane": F.spark_partition_id() % _LANES})
+    thinned = keyed.dropDuplicates(["_digest", event_time, "_lane"])
+    return thinned.dropDuplicates(["_digest", event_time]).select(stream.columns)
 
 
 def publish_unique(
@@ -39,6 +42,5 @@ def publish_unique(
     wanted = wanted.select("url", "username", "rendered_content", second)
     if lateness is not None:
         wanted = wanted.withWatermark("tweet_date", lateness)
-    return run.start_aggregate(
-        first_sightings(wanted), lambda batch, key: target.publish(tweets.to_posts(batch), key)
-    )
+    fresh = first_sightings(wanted, "tweet_date")
+    return run.start_aggregate(fresh, lambda batch, key: target.publish(tweets.to_posts(batch), key))

@@ -92,10 +92,12 @@ def test_published_tweets_are_remembered(work, stream_with, lateness):
 
     assert published_after("a", "a", None) == ["None", "a"]
     assert published_after("a", None, "edited") == ["None", "a", "edited"]
+    state = work.spark.read.load(work.run().checkpoint, "statestore")
+    assert "string" not in state.schema.simpleString()
 
 
 def test_a_reply_is_reported_once_both_sides_are_there(spark, work, stream_with, moderator):
-    def delays_after(submitted, commented):
+    def follow(submitted, commented):
         openings = page(1, *submitted, permalink="/r/x/comments/t/")
         answers = page(1, *commented, permalink="/r/x/comments/t/1/", body="bodoh")
         pages = {
@@ -104,12 +106,22 @@ def test_a_reply_is_reported_once_both_sides_are_there(spark, work, stream_with,
         }
         replies = FlaggedReplies(spark, work.path("live"))
         replies.follow(pages, moderator, work.run()).awaitTermination()
-        return sorted(row[-1] for row in rows_of(replies.read()))
+        return replies
+
+    def delays_after(submitted, commented):
+        return sorted(row[-1] for row in rows_of(follow(submitted, commented).read()))
 
     assert delays_after([], [99, 86_500, 86_501]) == []
     assert delays_after([100], []) == [86_400]
     assert delays_after([100], [100, 86_500]) == [0, 86_400]
 
+    # With all earlier output deliberately corrupted, a batch about another day must still work.
+    for earlier in Path(work.path("live")).rglob("*.parquet"):
+        earlier.write_bytes(b"corrupted")
+    follow([9_000_000], [9_000_007])
+    newest = max(Path(work.path("live/replies")).glob("batch=*"))
+    assert [row.delay_seconds for row in spark.read.parquet(str(newest)).collect()] == [7]
+
 
 def test_hours_keep_growing_across_restarts(spark, work, tmp_path, moderator):
     for text in ("bodoh", "baik"):
