@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.operators.frames import join_groups
+from postsieve.operators.frames import Lookup
 from postsieve.scratch import stashed
 
 # A block spans 0.07% of its values, so a group has some tens of thousands, however large it is.
@@ -37,13 +37,13 @@ def exact_percentiles(
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
     per_group = ["count", "mean", *tallies]
     blocks = _ranked_blocks(values, keys, list(tallies))
-    wanted = stashed(blocks.where(F.exists(F.array(*ranks), _covers)))
+    wanted = stashed(blocks.where(F.exists(F.array(*ranks), _covers)).drop("copies"))
 
-    counts = (
-        join_groups(values.drop(*tallies), wanted, [*keys, "block"])
-        .groupBy(*keys, "block", "first_rank", "value", *per_group)
-        .agg(F.count("*").alias("copies"))
-    )
+    lookup, by_block = Lookup.of(wanted), [*keys, "block"]
+    # Only a broadcast can narrow the raw rows, as any number of them may be exactly alike.
+    narrowed = lookup.join(values, by_block, "value", "semi") if lookup.lanes == 1 else values
+    distinct = narrowed.groupBy(*by_block, "value").agg(F.count("*").alias("copies"))
+    counts = lookup.join(distinct, by_block, "value")
     in_block = Window.partitionBy(*keys, "block").orderBy("value")
     ranked = counts.withColumn(
         "first_rank", F.col("first_rank") + F.sum("copies").over(in_block) - F.col("copies")

@@ -17,6 +17,8 @@ AUTHOR_SKETCH = schemas.struct(
 _LOG_REGISTERS = 14
 # Ranks are off by at most one in this many.
 _RANK_ACCURACY = 10_000
+# The sketches of all tasks are merged in this many groups first, and only those in one task.
+_SKETCH_GROUPS = 256
 
 
 def daily_latency(stored_posts: DataFrame) -> DataFrame:
@@ -64,14 +66,19 @@ def distinct_authors(sketches: DataFrame, period: Column) -> DataFrame:
 
 
 def frequent_flagged_words(live: DataFrame, error: float = 0.001) -> DataFrame:
-    """The words that make up a large share of flagged posts, from one pass and one sketch.
+    """The words that make up a large share of flagged posts, from one pass and a sketch.
 
     Every word with at least ``2 * error`` of all occurrences is reported and none below
     ``error``. The sketch is sized so that a count is off by less than half of ``error``.
     """
     word = F.explode(text.stored_words("preprocessed_text")).alias("word")
-    leaders = F.expr(f"approx_top_k(word, {round(2 / error)}, {round(10 / error)})")
-    words = live.where("flagged").select(word)
-    summary = words.agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
+    tracked, reported = round(10 / error), round(2 / error)
+    # Spark cannot combine no sketches at all, so one null, which counts for nothing, is added.
+    words = live.where("flagged").select(word).union(live.sparkSession.sql("SELECT NULL"))
+    groups = words.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("word").alias("words")
+    )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    summary = groups.agg(leaders.alias("leaders"), F.sum("words").alias("total_words"))
     estimates = summary.select(F.inline("leaders").alias("word", "uses"), "total_words")
-    return estimates.where(F.col("uses") >= 1.5 * error * F.col("total_words"))
+    return estimates.dropna().where(F.col("uses") >= 1.5 * error * F.col("total_words"))

@@ -4,10 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postsieve.operators import forum
+from postsieve.operators.frames import MAX_LOOKUP_ROWS, Lookup
 from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import Dataset
+from tests.comparing import assert_same_rows, run_sql, statement_for
 
 
 @pytest.fixture
@@ -56,3 +59,25 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_tables, explain, name)
 @pytest.mark.parametrize("name", ["flagged_term_odds", "threshold_curve", "consumer_lag"])
 def test_no_report_pairs_all_rows(spark, small_tables, explain, name):
     assert not re.search("Cartesian|NestedLoop", explain(PLANS[name](spark, small_tables)))
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(MAX_LOOKUP_ROWS, 0)
+    return session
+
+
+def test_a_lookup_too_large_to_broadcast_gives_no_task_a_whole_key(without_broadcasts):
+    rows = without_broadcasts.range(9_000).withColumn("key", F.col("id") % 1)
+    joined = Lookup.of(without_broadcasts.range(3).toDF("key")).join(rows, ["key"], "id")
+    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 9_000 and max(loads) < 3_000
+
+
+@pytest.mark.parametrize("name", ["consumer_lag", "resume_stream", "stage_latency"])
+def test_results_are_the_same_without_broadcasts(without_broadcasts, small_tables, name):
+    expected = run_sql(small_tables, statement_for(name))
+    assert_same_rows(PLANS[name](without_broadcasts, small_tables), expected)
