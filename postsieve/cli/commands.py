@@ -78,7 +78,7 @@ def replay(use: Wiring) -> None:
 
 
 def redrive(use: Wiring) -> None:
-    """Publish again the dead letters that repeated keys or NaN kept out; run it as often as needed."""
+    """Publish again, once each, the dead letters that only repeated keys or NaN kept out."""
     job = Redrive(use.spark, f"{use.options.dead_letters}/redrive")
     job.run(use.dead_letters().read(), use.target(None))
 

@@ -125,7 +125,8 @@ class Wiring:
             }
             cursors = CursorStore(self.spark, options.cursors)
             failed = AppendTable(self.spark, f"{options.dead_letters}/pages", FAILED_PAGE)
-            feeds.append(ForumFeed.open(pages, cursors, options.community, options.page_size, failed))
+            feed = ForumFeed.open(pages, cursors, options.community, options.page_size, failed)
+            feeds.append(feed)
         return feeds
 
     def _topic(self, address: str, name: str | None) -> Topic:

@@ -71,8 +71,9 @@ def _bound(value: Column | str, use: Callable[[Column], Column]) -> Column:
 
 
 def _carrying(text: Column) -> Column:
-    """The same JSON with all that a variant cannot hold carried. Nearly all texts stay as they are."""
-    carried = replace_bare(text, f"(?={_UNFIT_NUMBER}){_NUMBER}", f'{_CARRIED_START}"$2"{_CARRIED_END}')
+    """The same JSON with all that a variant cannot hold carried; most texts stay as they are."""
+    unfit = f"(?={_UNFIT_NUMBER}){_NUMBER}"
+    carried = replace_bare(text, unfit, f'{_CARRIED_START}"$2"{_CARRIED_END}')
     with_numbers = F.when(text.rlike(rf"[:,\[]\s*+{_UNFIT_NUMBER}"), carried).otherwise(text)
     return F.when(_is_deep(text), _flattened(carried)).otherwise(with_numbers)
 
@@ -102,11 +103,12 @@ def _flattened(text: Column) -> Column:
         innermost, outer = F.concat(F.get(layers, 0), piece), F.slice(layers, 2, _PARSER_DEPTH)
         written = restored(_in_code_point_order(F.to_json(F.try_parse_json(innermost))))
         escaped = F.regexp_replace(written, r'["\\]', r"\\$0")
-        resumed = F.concat(F.get(outer, 0), F.lit(f'{_CARRIED_START}"'), escaped, F.lit(f'"{_CARRIED_END}'))
+        carried = F.concat(F.lit(f'{_CARRIED_START}"'), escaped, F.lit(f'"{_CARRIED_END}'))
+        resumed, further_out = F.concat(F.get(outer, 0), carried), F.slice(outer, 2, _PARSER_DEPTH)
         is_boundary = F.greatest(depth, depth + change) % _SAFE_DEPTH == 0
         layers = (
             F.when(is_boundary & (change > 0), F.array_prepend(layers, piece))
-            .when(is_boundary & (change < 0), F.array_prepend(F.slice(outer, 2, _PARSER_DEPTH), resumed))
+            .when(is_boundary & (change < 0), F.array_prepend(further_out, resumed))
             .otherwise(F.array_prepend(outer, innermost))
         )
         return F.struct((depth + change).alias("depth"), layers.alias("layers"))

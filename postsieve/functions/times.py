@@ -15,7 +15,7 @@ _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{6})?\z"
 
 
 def now() -> Column:
-    """The clock, read anew for each row and each use; ``current_timestamp`` is fixed for a batch."""
+    """The clock, read anew for each row and use; ``current_timestamp`` is fixed for a batch."""
     return F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
 
 

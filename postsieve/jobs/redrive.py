@@ -37,8 +37,9 @@ class Redrive:
         finished by the next, under the same batch key.
         """
         log, drafts = self._table("outcomes", OUTCOME), Location(self.spark, self.path) / "runs"
+        job_id = uuid.uuid5(uuid.NAMESPACE_URL, self.path)
         while True:
-            key = f"redrive-{uuid.uuid5(uuid.NAMESPACE_URL, self.path)}-{len(log.location.children())}"
+            key = f"redrive-{job_id}-{len(log.location.children())}"
             unseen = join_groups(dead_letters.dropDuplicates(_LETTER), log.read(), _LETTER, "anti")
             is_new = not (drafts / key).exists()
             if is_new and (unseen := stashed(unseen)).isEmpty():
@@ -78,6 +79,7 @@ def repair(dead_letters: DataFrame) -> DataFrame:
     tried = stashed(dead_letters.where(is_candidate), into=lenient).withColumn("repaired", standard)
     again = stashed(tried, into=spark).withColumnsRenamed({"value": "original", "reason": "before"})
     checked = records.check(again.withColumn("value", F.coalesce("repaired", "original")))
-    columns = {"value": F.col("original"), "reason": F.col("before"), "reason_after": F.col("reason")}
+    names = {"reason": "reason_after", "before": "reason", "original": "value"}
+    outcomes = checked.drop("value").withColumnsRenamed(names)
     others = dead_letters.where(~is_candidate).withColumn("reason_after", F.col("reason"))
-    return union_all([checked.withColumns(columns), others]).select(OUTCOME.names)
+    return union_all([outcomes, others]).select(OUTCOME.names)

@@ -17,7 +17,7 @@ _LANES_PER_WORD = 16
 
 
 def with_matches(rows: DataFrame, words: Column, entries: DataFrame, name: str) -> DataFrame:
-    """Add, for each of a row's ``words`` in order, a struct of the ``word`` and its entry's columns.
+    """Add, for each of a row's ``words`` in order, a struct of the ``word`` and its entry.
 
     ``entries`` has one row per ``word``. A word without one has nulls there, and null has no words.
     The rows may be a batch or a stream.
@@ -47,11 +47,12 @@ def with_matches(rows: DataFrame, words: Column, entries: DataFrame, name: str)
 
 
 def _regroup(words: DataFrame) -> DataFrame:
-    """Put each row's entries together again. Unlike an aggregate, this keeps no state on a stream."""
+    """Put each row's entries together again; unlike an aggregate, this keeps no stream state."""
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            table = pa.concat_batches(parts).sort_by([("_key", "ascending"), ("_place", "ascending")])
+            order = [("_key", "ascending"), ("_place", "ascending")]
+            table = pa.concat_batches(parts).sort_by(order)
             firsts = np.flatnonzero(table["_place"].to_numpy() == 0)
             entries = pa.ListArray.from_arrays(np.append(firsts, len(table)), table["entry"])
             yield pa.record_batch({"row": table["row"].take(firsts), "entries": entries})

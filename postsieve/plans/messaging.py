@@ -37,7 +37,8 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish again the dead letters that can be repaired, and say what became of each."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "redrive")
     work.consumer("letters", data.topic(None)).start(lambda usable, key: None).awaitTermination()
-    redrive, target = Redrive(spark, work.path("redrive")), FolderTopic(spark, work.path("topics"), None)
+    redrive = Redrive(spark, work.path("redrive"))
+    target = FolderTopic(spark, work.path("topics"), None)
     redrive.run(work.dead_letters().read(), target)
     published = records.decode(target.read().select("topic", *records.source_position(), "value"))
     return redrive.outcomes().join(published, list(posts.POSITION), "left").select(

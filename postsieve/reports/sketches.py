@@ -76,7 +76,8 @@ def frequent_flagged_words(live: DataFrame, error: float = 0.001) -> DataFrame:
     # Spark cannot combine no sketches at all, so one null, which counts for nothing, is added.
     words = live.where("flagged").select(word).union(live.sparkSession.sql("SELECT NULL"))
     groups = words.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group")).agg(
-        F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("word").alias("words")
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
+        F.count("word").alias("words"),
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     summary = groups.agg(leaders.alias("leaders"), F.sum("words").alias("total_words"))

@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 class Reporter:
     """Hands batches over and calls ``hook`` with their rows and a batch key.
 
-    Each row gains its ``target`` and either ``confirmed_at`` or, if the write failed, the ``error``,
-    which is then raised. A batch is first kept in the folder ``outbox``, so that a retry hands over
-    and reports the very same rows, stamps included, under the same key.
+    Each row gains its ``target`` and either ``confirmed_at`` or, if the write failed, the
+    ``error``, which is then raised. A batch is first kept in the folder ``outbox``, so that a retry
+    hands over and reports the very same rows, stamps included, under the same key.
     """
 
     hook: Callable[[DataFrame, str], None]

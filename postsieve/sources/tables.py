@@ -1,7 +1,7 @@
 """Parquet tables that jobs append to, replace or upsert.
 
-Data appears by the renaming of whole folders, and no write deletes anything. Readers therefore never
-see half a folder, a failed job leaves the table as it was, and a retried batch is known by name.
+Data appears by the renaming of whole folders, and no write deletes anything. So readers never see
+half a folder, a failed job leaves the table as it was, and a retried batch is known by its name.
 """
 
 import threading

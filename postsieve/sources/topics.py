@@ -104,7 +104,8 @@ class FolderTopic(Topic):
     def extents(self, known: DataFrame | None = None) -> DataFrame:
         positions = self._own(self._table.read())
         if known is not None:
-            positions = positions.where(_not_before(known.withColumn("start_offset", F.lit(_NEVER))))
+            skipped_whole = known.withColumn("start_offset", F.lit(_NEVER))
+            positions = positions.where(_not_before(skipped_whole))
         return positions.groupBy("topic", "partition_id").agg(
             F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
         )
@@ -133,7 +134,7 @@ class FolderTopic(Topic):
             self._last_claim = max(map(int, claims.children()), default=folder.entry_count() - 1)
         for number in count(self._last_claim + 1):
             # A folder that is not empty cannot be replaced by a rename.
-            if claims.commit(str(number), lambda to: Location(folder.spark, f"{to}/taken").create()):
+            if claims.commit(str(number), lambda to: Location(folder.spark, f"{to}/x").create()):
                 self._last_claim = number
                 return number
 
@@ -208,7 +209,7 @@ class KafkaTopic(Topic):
             return [(it.topic(), it.partition(), firsts[it], ends[it]) for it in partitions]
 
     def _seekable(self, starts: DataFrame) -> DataFrame:
-        """The starts, moved on to the first offset where there is none or retention has passed it."""
+        """The starts, moved to the first offset where there is none or retention has passed it."""
         known = self.extents().join(starts, ["topic", "partition_id"], "left")
         return known.withColumn("start_offset", F.greatest("start_offset", "first_offset"))
 

@@ -54,10 +54,11 @@ def start_offsets(subscriptions: DataFrame, committed: DataFrame, extents: DataF
     partition that is known only from the committed offsets counts as empty.
     """
     known = union_all([extents, committed.select(_PARTITION)]).groupBy(_PARTITION)
-    ends = known.agg(*(F.zeroifnull(F.max(end)).alias(end) for end in ("first_offset", "end_offset")))
-    is_committed = F.isnotnull("next_offset")
-    rule = F.when(is_committed, "committed").when(reads_from_start(), "earliest").otherwise("latest")
-    start = F.coalesce("next_offset", F.when(reads_from_start(), F.col("first_offset")), "end_offset")
+    ends = known.agg(*(F.zeroifnull(F.max(it)).alias(it) for it in ("first_offset", "end_offset")))
+    reset_rule = F.when(reads_from_start(), "earliest").otherwise("latest")
+    reset_offset = F.when(reads_from_start(), F.col("first_offset")).otherwise(F.col("end_offset"))
+    rule = F.when(F.isnotnull("next_offset"), "committed").otherwise(reset_rule)
+    start = F.coalesce("next_offset", reset_offset)
     readers = subscriptions.join(ends, "topic").join(committed, _READER, "left")
     return readers.withColumns({"start_rule": rule, "start_offset": start}).select(START.names)
 
@@ -96,7 +97,8 @@ class ReaderGroups:
         """A stream that skips what one group, or every group, has already read."""
         starts, readers = self.starts.table, self.subscriptions.table
         readers = readers if group_id is None else readers.where(F.col("group_id") == group_id)
-        wanted = readers.join(starts.select(_PARTITION).distinct(), "topic").join(starts, _READER, "left")
+        partitions = starts.select(_PARTITION).distinct()
+        wanted = readers.join(partitions, "topic").join(starts, _READER, "left")
         least = F.min(F.zeroifnull("start_offset")).alias("start_offset")
         return topics.stream(wanted.groupBy(_PARTITION).agg(least))
 

@@ -58,7 +58,8 @@ class Run:
             if not waiting:
                 due = time.monotonic() + self.poll_seconds
 
-        ticks = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        ticker = stream.sparkSession.readStream.format("rate-micro-batch")
+        ticks = ticker.load(rowsPerBatch=1, numPartitions=1)
         both = ticks.selectExpr("false AS is_row").union(stream.selectExpr("true"))
         return Run(f"{self.checkpoint}-counted", True, _COUNTING_SECONDS).start(both, count)
 

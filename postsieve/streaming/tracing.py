@@ -56,7 +56,8 @@ class Tracer:
 
         def describe(rows: DataFrame) -> DataFrame:
             verdict = F.col(VERDICT if VERDICT in rows.columns else "verdict")
-            return _receipts(stored.annotate(rows), F.col("link"), verdict, F.col(stored.STAMPS[-1]))
+            stamp = F.col(posts.stamp_name("db"))
+            return _receipts(stored.annotate(rows), F.col("link"), verdict, stamp)
 
         return self._reporter(describe, F.to_json(F.struct(table.schema.names))).table(table)
 

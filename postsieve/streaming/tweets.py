@@ -42,5 +42,5 @@ def publish_unique(
     wanted = wanted.select("url", "username", "rendered_content", second)
     if lateness is not None:
         wanted = wanted.withWatermark("tweet_date", lateness)
-    fresh = first_sightings(wanted, "tweet_date")
-    return run.start_aggregate(fresh, lambda batch, key: target.publish(tweets.to_posts(batch), key))
+    new = first_sightings(wanted, "tweet_date")
+    return run.start_aggregate(new, lambda batch, key: target.publish(tweets.to_posts(batch), key))

@@ -48,15 +48,16 @@ def test_receipts_match_the_table_across_failures(spark, work, tmp_path, monkeyp
         assert tracer.receipts.read().isEmpty()
     store()
     stored = table.read().selectExpr("7L", "'db'", "link", "injected_to_db_at")
-    assert_same_rows(tracer.receipts.read().select("msg_offset", "target", "link", "stamped_at"), stored)
+    receipts = tracer.receipts.read().select("msg_offset", "target", "link", "stamped_at")
+    assert_same_rows(receipts, stored)
     (failure,) = tracer.failures.read().collect()
     assert (json.loads(failure.message)["text"], failure.error) == ("a", "made-up outage")
 
 
 @pytest.mark.parametrize("plan, dataset", [("trace_posts", "sample")])
 def test_each_post_has_its_own_rising_stamps(result_of, plan, dataset):
-    ways, shared = {}, Counter()
-    for partition, offset, target, reason, *_, stamped, confirmed in rows_of(result_of(plan, dataset)):
+    ways, shared, receipts = {}, Counter(), rows_of(result_of(plan, dataset))
+    for partition, offset, target, reason, *_, stamped, confirmed in receipts:
         assert stamped is confirmed is None if reason else stamped <= confirmed
         if not reason:
             ways.setdefault((partition, offset), {})[target] = stamped
@@ -77,7 +78,8 @@ def test_only_repairable_letters_are_published_and_only_once(spark, work, monkey
     }
     arrived = frame(spark, schemas.TOPIC_RECORD, [record(*it) for it in enumerate(fates)] * 2)
     letters = records.dead_letters(records.check(arrived))
-    redrive, topics = Redrive(spark, work.path("redrive")), FolderTopic(spark, work.path("to"), None)
+    redrive = Redrive(spark, work.path("redrive"))
+    topics = FolderTopic(spark, work.path("topics"), None)
 
     def publish_and_fail(rows, key):
         FolderTopic.append(topics, rows, key)
@@ -111,8 +113,8 @@ def test_the_recovered_letters_are_those_a_lenient_reader_takes(result_of, folde
             and (needed is None or isinstance(post.get(needed), str))
             and isinstance(post.get("extras"), dict | None)
         )
-        text = post.get("text") if is_recovered else None
+        text = post["text"] if is_recovered and isinstance(post.get("text"), str) else None
         place = letter["topic"], letter["partition_id"], letter["msg_offset"]
-        expected.append((*place, letter["reason"], is_recovered, text if isinstance(text, str) else None))
+        expected.append((*place, letter["reason"], is_recovered, text))
     actual = [(*row[:4], row[4] is None, row[6]) for row in rows_of(result_of(plan, dataset))]
     assert sorted(actual) == sorted(expected) and any(row[4] for row in actual)

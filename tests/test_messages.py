@@ -66,19 +66,21 @@ def nested(depth: int, core: str = "1") -> str:
 @pytest.mark.parametrize("depth", [197, 198, 199, 200, 400, 900, 997])
 def test_deep_values_are_stored_in_canonical_form(spark, depth):
     core = r'{"😡": [1e400, "]}\"\\"], "ｚ" : "é"}'
-    row = posts.to_table_rows(post_frame(spark, nested(depth, core).encode()).repartition(2)).first()
+    arrived = post_frame(spark, nested(depth, core).encode())
+    row = posts.to_table_rows(arrived.repartition(2)).first()
     assert row.extras == nested(depth, r'{"ｚ":"é","😡":[1e400,"]}\"\\"]}')
 
 
 def test_hostile_payloads_become_dead_letters_instead_of_failing_the_task(spark):
-    hostile = [nested(900, '{"x": 1, "x": 2}'), nested(900)[:-1], nested(900) + "]", nested(900) + '"']
-    hostile += [nested(100_000), r'{"\ud800": 1, "\ud801": 2}', '{"a": 0%s}' % ("1" * 50), '{"a": 1e400x}']
+    deep = nested(900)
+    hostile = [nested(900, '{"x": 1, "x": 2}'), deep[:-1], deep + "]", deep + '"', nested(100_000)]
+    hostile += [r'{"\ud800": 1, "\ud801": 2}', nested(1, "0" + "1" * 50), nested(1, "1e400x")]
     assert post_frame(spark, *map(str.encode, hostile)).repartition(2).isEmpty()
 
 
 def test_numbers_beyond_a_double_keep_their_digits_and_type(spark):
-    numbers = ["1e400", "-1E-400", "9" * 41, "0." + "0" * 40 + "1", "1.234567890123456789e5", "7" * 2_000]
-    payloads = [f'{{"link": {number}, "n": [" {number}, {number}", {number}]}}' for number in numbers]
+    numbers = ["1e400", "-1E-400", "9" * 41, f"0.{1:041d}", "1.234567890123456789e5", "7" * 2_000]
+    payloads = [f'{{"link": {it}, "n": [" {it}, {it}", {it}]}}' for it in numbers]
     arrived = post_frame(spark, *map(str.encode, payloads))
     expected = [(None, f'{{"n":[" {number}, {number}",{number}]}}') for number in numbers]
     assert_same_rows(posts.to_table_rows(arrived).select("link", "extras"), expected)

@@ -7,7 +7,16 @@ import pytest
 
 from postsieve import schemas
 from postsieve.operators import stored
-from postsieve.reports import evaluation, ingestion, latency, quality, topics, trends, verdicts, words
+from postsieve.reports import (
+    evaluation,
+    ingestion,
+    latency,
+    quality,
+    topics,
+    trends,
+    verdicts,
+    words,
+)
 from tests.builders import at, frame, naive, record, stored_post
 from tests.comparing import assert_same_rows, rows_of
 
@@ -28,7 +37,7 @@ def test_exactly_a_minute_between_calls_is_no_gap(spark):
 
 
 def test_each_tweet_falls_in_the_first_class_that_fits(spark):
-    fresh = {"fetch_id": 1, "fetched_at": at(seconds=60), "lang": "id", "tweet_date": at(), "url": "u"}
+    fresh = dict(fetch_id=1, fetched_at=at(seconds=60), lang="id", tweet_date=at(), url="u")
     changes = [{}, {}, {"lang": "ID", "is_retweet": True}, {"is_retweet": True, "tweet_date": None}]
     changes += [{"tweet_date": at(microseconds=-1)}, {"fetch_id": 2}]
     found = ingestion.fetch_yield(frame(spark, schemas.TWEET, [fresh | it for it in changes]))
@@ -75,7 +84,7 @@ def test_a_record_still_weighs_at_exactly_half_an_hour(spark):
 
 
 def test_lag_counts_records_not_offsets(spark):
-    arrived = [record(4, b"read"), record(5, b"ab"), record(9, None), record(20, b"", partition_id=1)]
+    arrived = [record(4, b"x"), record(5, b"ab"), record(9, None), record(20, b"", partition_id=1)]
     offsets = frame(spark, schemas.GROUP_OFFSET, [("g", "raw", 0, 5), ("g", "raw", 1, 21)])
     lag = topics.consumer_lag(frame(spark, schemas.TOPIC_RECORD, arrived), offsets)
     expected = [(0, 2, 2, naive(seconds=5), 15.0), (1, 0, 0, None, 0.0)]
@@ -99,13 +108,13 @@ def test_an_audit_counts_each_defect_of_a_row(table):
     times = dict.fromkeys(["created_at", *stored.STAMPS], at())
     sound = stored_post(type="twitter-tweet", text="", preprocessed_text="", **times)
     defects = [{}, {}, {"text": None, "created_at": None}, {"type": "reddit-comment"}]
-    defects += [{"injected_to_raw_at": at(microseconds=1)}, {"extras": '{"is_hate_speech": "true"}'}]
+    defects += [{"injected_to_raw_at": at(microseconds=1)}, {"extras": '{"is_hate_speech": 1}'}]
     found = quality.audit(table(*(sound | defect for defect in defects)))
     assert_same_rows(found, [(FIRST_DAY, 6, 1, 1, 1, 1, 1, 1)])
 
 
 def test_drift_judges_the_text_anew(table, moderator):
-    judged = [(True, "Bodoh!"), (True, "baik"), (False, "jelek"), (False, ""), (False, ""), (True, None)]
+    judged = zip([True, True, True, False, False, False], ["Bodoh!", "baik", None, "jelek", "", ""])
     rows = [stored_post(old, text=text, preprocessed_text="bodoh") for old, text in judged]
     found = verdicts.verdict_drift(table(*rows, stored_post(text="bodoh", extras="{}")), moderator)
     assert_same_rows(found, [(FIRST_DAY, None, 1, 1, 1, 2, 0.6)])

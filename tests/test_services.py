@@ -174,7 +174,8 @@ def test_a_delay_on_some_posts_shows_in_the_tail_of_their_hop(work, arrive):
         pause = F.expr("reflect('java.lang.Thread', 'sleep', if(msg_offset < 97, 0L, 200L))")
         return posts.stamp(batch, "raw", clock=F.current_timestamp()).withColumn("slept", pause)
 
-    raw, cleaned = arrive(*(record(n, {"text": ""}) for n in range(100))), work.topic("preprocessed")
+    raw = arrive(*(record(offset, {"text": ""}) for offset in range(100)))
+    cleaned = work.topic("preprocessed")
     services.relay(work.consumer("main", raw), dawdle, cleaned).awaitTermination()
     hops = latency.stage_latency(posts.to_table_rows(cleaned.messages().select("message")))
     (hop,) = hops.where("hop = 'preprocess'").collect()
@@ -208,7 +209,7 @@ def test_groups_resume_independently(spark, work, arrive):
 
 def test_a_kafka_reader_seeks_to_its_offsets(spark, work):
     class BrokerlessTopic(KafkaTopic):
-        """Knows three partitions, and gives its stream's starting offsets in place of the stream."""
+        """Knows three partitions, and gives the starting offsets in place of its stream."""
 
         def ask_broker(self):
             return [("raw", 0, 3, 90), ("raw", 1, 7, 40), ("raw", 2, 60, 70)]
@@ -227,7 +228,8 @@ def test_a_kafka_reader_seeks_to_its_offsets(spark, work):
 
 def test_a_folder_reader_does_not_scan_what_its_group_has_read(spark, work, arrive, capsys):
     arrive(*(record(offset, b"") for offset in range(50)))
-    raw, offsets = arrive(record(50, b""), record(51, b"")), OffsetStore(spark, work.path("offsets"))
+    raw = arrive(record(50, b""), record(51, b""))
+    offsets = OffsetStore(spark, work.path("offsets"))
     offsets.merge(frame(spark, schemas.GROUP_OFFSET, [("service", "raw", 0, 50)]))
     groups = ReaderGroups.resume(offsets, subscribed(spark, {"service": "raw"}), raw, work.folder)
     writer = groups.seek(raw).writeStream.trigger(availableNow=True)
@@ -261,7 +263,8 @@ def test_a_plan_with_a_lasting_workspace_resumes(spark, small_tables, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "name", ["replay_posts", "encode_messages", "custom_codec", "ingest_tweets", "ingest_all_sources"]
+    "name",
+    ["replay_posts", "encode_messages", "custom_codec", "ingest_tweets", "ingest_all_sources"],
 )
 def test_a_batch_plan_run_twice_in_one_home_does_not_double(spark, small_tables, tmp_path, name):
     session = spark.newSession()

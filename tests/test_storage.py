@@ -80,7 +80,8 @@ def test_of_two_commits_of_one_name_the_slower_leaves_no_trace(spark, tmp_path,
 
 
 def test_many_small_merges_into_a_large_table_are_folded(spark, tmp_path, counts):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], by_column(total=F.sum), max_batches=3)
+    summed = ["name"], by_column(total=F.sum)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, *summed, max_batches=3)
     table.start_from(counts(*((str(number), 0) for number in range(20_000))))
     for _ in range(7):
         table.merge(counts(("1", 1)))
@@ -188,13 +189,14 @@ def test_rows_survive_a_sql_database(spark, tmp_path):
 
 def test_rows_are_made_by_many_tasks_and_inserted_by_few(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/db;create=true"
-    made = spark.range(12, numPartitions=12).select(F.spark_partition_id().cast("long").alias("total"))
+    made = spark.range(12, numPartitions=12).selectExpr("bigint(spark_partition_id()) AS total")
     SqlTable(spark, url, "counts", schema=COUNTS, connections=2).append(made)
     assert spark.read.jdbc(url, "counts").select("total").distinct().count() == 12
 
 
 def test_a_failed_insert_keeps_the_batches_before_it(spark, tmp_path, counts):
-    url, narrow = f"jdbc:derby:{tmp_path}/db;create=true", {"createTableColumnTypes": "name VARCHAR(2)"}
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    narrow = {"createTableColumnTypes": "name VARCHAR(2)"}
     table = SqlTable(spark, url, "counts", narrow, COUNTS, batch_size=2, connections=1)
     with pytest.raises(Py4JJavaError):
         table.append(counts(*[("ok", 1)] * 4, ("too long", 1)).coalesce(1))
