@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` is a folder with ``documents.parquet`` and ``benchmark.parquet``. A stage reads the columns
-of ``DOCUMENT_COLUMNS`` and ignores any others. Every column may be null, and an empty table gives
-an empty table.
+``TABLES`` is a folder with ``documents.parquet`` and ``benchmark.parquet``. A stage reads the
+columns of ``DOCUMENT_COLUMNS`` and ignores any others. Every column may be null, and an empty table
+gives an empty table.
 """
 
 import argparse
