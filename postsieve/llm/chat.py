@@ -41,7 +41,7 @@ _UNSEEN_SHARE = 0.05
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities, about 250 KB per role. Role ``r`` opens in state ``2r``, then is ``2r + 1``."""
+    """Log probabilities, 250 KB per role. Role ``r`` opens a turn in state ``2r``, then goes on."""
 
     roles: tuple[str, ...]
     start: np.ndarray
@@ -124,7 +124,7 @@ def render_turns(turns: Column | str) -> Column:
 
 
 def viterbi(start: np.ndarray, moves: np.ndarray, evidence: np.ndarray) -> list[int]:
-    """The likeliest states, given log probabilities of starts, moves and each step's observation."""
+    """The likeliest states, given log probabilities of starts, moves and each observation."""
     best, came_from = start + evidence[0], np.zeros(evidence.shape, np.int8)
     for step in range(1, len(evidence)):
         paths = best[:, None] + moves

@@ -80,7 +80,8 @@ def mix_sources(
     )
     sources, budget = _targets(sized, weights, budget_share, max_epochs)
     shuffled = [F.xxhash64(*document_key(), F.lit(seed)), *document_key(), "row"]
-    lined_up = with_offsets(sized, [F.asc_nulls_last("source"), *shuffled], {"start": F.col("size")})
+    order = [F.asc_nulls_last("source"), *shuffled]
+    lined_up = with_offsets(sized, order, {"start": F.col("size")})
     queues = stashed(lookup(lined_up, sources, {"source_key": _source_key()}, F.col("row")))
 
     served = F.col("epoch") * F.col("source_size") + F.col("start") - F.col("source_start")
@@ -105,7 +106,8 @@ def _targets(
     sized: DataFrame, weights: Weights, budget_share: float, max_epochs: int
 ) -> tuple[DataFrame, float]:
     """The sources with their sizes, weights and targets, and the budget in words."""
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("uses"))
+    sums = F.sum("size").alias("source_size"), F.count("*").alias("uses")
+    totals = sized.groupBy("source").agg(*sums)
     amounts = {"place": F.lit(1), "source_start": F.col("source_size")}
     ranked = with_offsets(totals, [F.asc_nulls_last("source")], amounts)
     keyed = ranked.withColumns({"weight": _weight(weights), "source_key": _source_key()})
@@ -128,7 +130,7 @@ def _weight(weights: Weights) -> Column:
 
 
 def _words_per_weight(sources: DataFrame, supply: Column, budget: float) -> float:
-    """Raise the words per unit of weight until the sources that have not run dry fill the budget."""
+    """Raise the words per unit of weight until the sources that are not dry fill the budget."""
     level = 0.0
     while True:
         is_dry = supply <= level * F.col("weight")

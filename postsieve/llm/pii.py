@@ -21,7 +21,9 @@ from postsieve.llm.pii_labelers import FINDERS, KINDS, LABELERS, Candidate
 from postsieve.llm.tasks import Columns, with_computed
 from postsieve.scratch import stashed
 
-_SPANS = "array<struct<kind: string, start: int, end: int, is_certain: boolean, probability: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: int, end: int, is_certain: boolean, probability: double>>"
+)
 _VOTED = "array<struct<kind: int, votes: array<tinyint>, features: array<int>>>"
 _SCREENS = [finder.screen or finder.pattern.replace(r"\b", "") for finder in FINDERS]
 _SCREEN_BYTES = 4 << 20
@@ -75,7 +77,7 @@ def train_personal_data_model(docs: DataFrame, max_examples: int = 10_000) -> Pe
     sample = slots.withColumn("turn", turn).orderBy("turn", "kind", "votes").take(max_examples)
     say, examples, targets = _log_odds(reliabilities), [], []
     for row in sample:
-        examples += _example(row.kind, row.votes, row.features), _example(row.kind, [], row.features)
+        examples += [_example(row.kind, votes, row.features) for votes in (row.votes, [])]
         targets += [sigmoid(say[row.kind] @ row.votes)] * 2
     prior = np.append(np.zeros(_TEXT_BUCKETS), np.stack((-say, say), axis=-1))
     return PersonalDataModel(reliabilities, fit_weights(examples, np.array(targets), prior))

@@ -137,7 +137,7 @@ FINDERS = (
     Finder("address", r"\b[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}(?:Avenue|Drive|Lane|Road|Street)\b"),
     Finder("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     Finder("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
-    Finder("birthdate", r"\b(?:[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b"),
+    Finder("birthdate", r"\b(?:[0-9]{4}-[01][0-9]-[0-3][0-9]|(?:[0-9]{1,2}[./]){2}[0-9]{4})\b"),
 )
 
 
@@ -225,7 +225,7 @@ def by_counter_cue(candidate: Candidate) -> int:
 
 
 def by_setting(candidate: Candidate) -> int:
-    """Context: identifiers stand alone, not in a path or fraction; any sentence starts in capitals."""
+    """Context: identifiers stand alone, not in paths or fractions; sentences start in capitals."""
     before, after = candidate.before, candidate.after
     if candidate.kind == "name":
         return HARMLESS if regex.search(r"(?:^|\n|\w{4}[.!?] )$", before) else ABSTAIN

@@ -123,7 +123,8 @@ def _address() -> Column:
 
 def _unseen_pairs(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    pending = F.array_except(_strings(rule.version for rule in rules), F.coalesce("seen", F.array()))
+    current = _strings(rule.version for rule in rules)
+    pending = F.array_except(current, F.coalesce("seen", F.array()))
     pairs = blobs.join(seen, "blob", "left").select("blob", pending.alias("rule_versions"))
     return pairs.where(F.size("rule_versions") > 0)
 

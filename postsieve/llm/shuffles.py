@@ -34,7 +34,7 @@ def lookup(
     spread: Column | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Give ``rows`` the columns of a stored ``table``, whose key columns ``keys`` computes for them.
+    """Give ``rows`` the columns of a stored ``table``; ``keys`` computes its key columns for them.
 
     A table that is measured to be small is broadcast, so that the rows stay where they are. Any
     other is joined by a shuffle. If keys can be hot, the table must list them with their number of

@@ -71,13 +71,14 @@ def drop_near_duplicates(
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long.
+    """The bits set in over half of the XXH64 hashes of a text's shingles, as a signed long.
 
     Words lie between ASCII white space, with A to Z in lower case. A shorter text is one shingle.
     """
     words = text.lower().split()
     shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8")
+    shingles = map(b" ".join, zip(*shifted))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
     is_set = 2 * bits.sum(axis=0, dtype=np.uint32) > len(hashes)
     return int(np.packbits(is_set, bitorder="little").view("<i8")[0])
@@ -112,9 +113,8 @@ def _groups(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
         .where(F.col("component").isNotNull() | (F.col("uses") > 1))
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    firsts = members.groupBy("component").agg(
-        F.count("*").alias("uses"), *(F.min(name).alias(name) for name in ("component_id", "keeper"))
-    )
+    least = [F.min(name).alias(name) for name in ("component_id", "keeper")]
+    firsts = members.groupBy("component").agg(F.count("*").alias("uses"), *least)
     by_component = {"component": F.col("component")}
     named = lookup(members, stashed(firsts), by_component, F.col("fingerprint"))
     return stashed(named.drop("component"))

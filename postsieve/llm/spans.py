@@ -1,4 +1,4 @@
-"""Spans of a text: arrays of ``start`` and exclusive ``end`` in code points, some with a ``kind``."""
+"""Spans of a text: ``start`` and exclusive ``end`` in code points, some with a ``kind``."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

@@ -26,7 +26,7 @@ class SuffixAutomaton:
         The words stand at the positions from ``start`` on, so a passage that is itself part of the
         automaton does not match itself.
         """
-        moves, links, lengths, first_ends = self._moves, self._links, self._lengths, self._first_ends
+        moves, first_ends = self._moves, self._first_ends
         state, matched, statistics = 0, 0, []
         for position, word in enumerate(words, start):
             while True:
@@ -36,8 +36,8 @@ class SuffixAutomaton:
                     break
                 if state == 0:
                     break
-                state = links[state]
-                matched = lengths[state]
+                state = self._links[state]
+                matched = self._lengths[state]
             statistics.append(matched)
         return statistics
 

@@ -26,7 +26,9 @@ from postsieve.sources.files import Location
 
 # The standard's name for revisits of a payload that another record holds.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BUFFER_BYTES = 1 << 20
 _RECORDS = (
     "archive string, offset long, fields map<string, string>, payload binary, "
@@ -74,8 +76,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A row has the record's ``archive`` and byte ``offset``, its header ``fields`` and, taken from
     those, ``record_type``, ``url``, ``page_id`` and a revisit's ``refers_to``. ``payload`` is the
-    body without its HTTP head. ``payload_bytes`` and the hexadecimal ``payload_digest`` describe the
-    full payload, also for a revisit. Whatever a record does not state is null.
+    body without its HTTP head. ``payload_bytes`` and the hexadecimal ``payload_digest`` describe
+    the full payload, also for a revisit. Whatever a record does not state is null.
 
     A record with broken compression, a wrong length or a wrong digest gives a row with its place
     and an ``error``, and reading goes on with the next record.

@@ -95,7 +95,7 @@ def _verified(offset: int, fields: dict[str, str], block: bytes) -> Record:
 
 
 def _digest(fields: dict[str, str], name: str, content: bytes | None) -> str | None:
-    """A digest field in hexadecimal, whether it was written so or in Base32, if the content fits."""
+    """A digest field in hexadecimal, whether written so or in Base32, if the content fits it."""
     if name not in fields:
         return None
     algorithm, _, written = fields[name].partition(":")

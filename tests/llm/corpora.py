@@ -38,7 +38,7 @@ def prose(seed: int, words: int, language: str = "aa") -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:
-    """``doc_id, text`` in several partitions, with a column of each clashing name and an odd one."""
+    """``doc_id, text`` in several partitions, with columns of clashing names and of an odd one."""
     frame = local_rows(spark, rows, "doc_id long, text string").repartition(3)
     return frame.withColumns({name: F.lit("mine") for name in (*clashing, "odd.name")})
 

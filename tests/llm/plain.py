@@ -44,7 +44,8 @@ def components(prints: list[int], max_distance: int = 3) -> list[int]:
         waiting = [] if root in found else [root]
         while waiting:
             found[place := waiting.pop()] = root
-            near = (at for at, it in enumerate(prints) if (it ^ prints[place]).bit_count() <= max_distance)
+            distances = ((other ^ prints[place]).bit_count() for other in prints)
+            near = (at for at, distance in enumerate(distances) if distance <= max_distance)
             waiting += [at for at in near if at not in found and at not in waiting]
     return [found[place] for place in range(len(prints))]
 
@@ -100,7 +101,7 @@ def certain_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         text,
         email=(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ip=(r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m[0].split("."))) <= 255),
-        card=(r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        card=(r"[0-9]([ -]?[0-9])+", lambda m: 11 < len(digits(m)) < 20 and passes_luhn(digits(m))),
         phone=(r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     )
 

@@ -20,8 +20,10 @@ STYLES = [
 
 
 def conversation(seed: int) -> list[tuple[str, str]]:
-    roles = ["system"] * (seed % 4 == 0) + ["user", "assistant"] * (1 + seed % 3) + ["user"] * (seed % 5 // 2)
-    draw, endings = random.Random(seed), ["", "", f"\n{prose(seed, 5)}", f"\nNote: {prose(seed, 4)}"]
+    roles = ["system"] * (seed % 4 == 0) + ["user", "assistant"] * (1 + seed % 3)
+    roles += ["user"] * (seed % 5 // 2)
+    endings = ["", "", f"\n{prose(seed, 5)}", f"\nNote: {prose(seed, 4)}"]
+    draw = random.Random(seed)
     return [(role, prose(seed + at, 9) + draw.choice(endings)) for at, role in enumerate(roles)]
 
 
@@ -57,7 +59,8 @@ def test_marked_turns_need_no_blank_line_between_them(model):
 
 def test_markers_in_fenced_code_are_content(model):
     answer = "like this\n```\nUser: example\n```"
-    assert model.parse(f"User: how?\n\nAssistant: {answer}") == [("user", "how?"), ("assistant", answer)]
+    parsed = model.parse(f"User: how?\n\nAssistant: {answer}")
+    assert parsed == [("user", "how?"), ("assistant", answer)]
     assert len(model.parse("User: what is ```?\n\nAssistant: a fence that is never closed")) == 2
 
 

@@ -77,4 +77,5 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 def test_either_table_may_be_empty(spark):
     items, nothing = (local_rows(spark, rows, BENCHMARK) for rows in (ITEMS, []))
     assert find_contamination(documents(spark, []), items).isEmpty()
-    assert {row.n_hit for row in find_contamination(documents(spark, ROWS), nothing).collect()} == {0}
+    found = find_contamination(documents(spark, ROWS), nothing).collect()
+    assert {row.n_hit for row in found} == {0}

@@ -17,7 +17,8 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(seed, 60, name), name) for seed in range(40) for name in SYLLABLES]
-    return local_rows(spark, [*rows, *rows[:5], (None, "zz"), ("123", "zz"), ("text", None)], LABELLED)
+    odd = [*rows[:5], (None, "zz"), ("123", "zz"), ("text", None)]
+    return local_rows(spark, rows + odd, LABELLED)
 
 
 @pytest.fixture(scope="module")

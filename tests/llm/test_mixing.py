@@ -15,7 +15,7 @@ DOCS = "doc_id long, text string, source string"
 
 def corpus(spark, **counts: int):
     """So many documents of ten words for each source; ``_`` stands for null."""
-    sources = [None if name == "_" else name for name, count in counts.items() for _ in range(count)]
+    sources = [None if name == "_" else name for name in Counter(counts).elements()]
     rows = [(doc_id, prose(doc_id, 10), source) for doc_id, source in enumerate(sources)]
     return local_rows(spark, rows, DOCS).withColumns({"size": F.lit("mine"), "epoch": F.lit(-1)})
 
@@ -38,7 +38,8 @@ def test_every_prefix_of_the_mix_has_the_sources_in_proportion(spark):
     rows, served = mix.corpus().orderBy("mix_position").collect(), Counter()
     assert [row.mix_position for row in rows] == list(range(60))
     for row in rows:
-        assert (row.text, row.size, row.epoch) == (prose(row.doc_id, 10), "mine", served[row.source] // 30)
+        assert (row.text, row.size) == (prose(row.doc_id, 10), "mine")
+        assert row.epoch == served[row.source] // 30
         served[row.source] += 1
         assert abs(served["a"] - 3 * served["b"]) <= 3
     assert served == {"a": 45, "b": 15}

@@ -47,7 +47,8 @@ def test_certain_spans_match_their_definition(spark, model):
 
 
 def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark, model):
-    for row in find_personal_data(documents(spark, enumerate([*ADDED, *HARMLESS])), model).collect():
+    docs = documents(spark, enumerate([*ADDED, *HARMLESS]))
+    for row in find_personal_data(docs, model).collect():
         found = [(span.kind, row.text[span.start : span.end]) for span in row.personal_data]
         assert found == ([ADDED[row.text]] if row.text in ADDED else [])
 

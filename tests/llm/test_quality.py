@@ -47,7 +47,8 @@ def test_counts_match_their_definition_on_odd_rows(spark, model):
 
 def test_the_hard_rules_apply_at_their_exact_bounds(spark, model):
     def text(repeated: int, others: int) -> str:
-        return " ".join([f"r{n}" for n in range(repeated // 2)] * 2 + [f"o{n}" for n in range(others)])
+        twice = [f"r{n}" for n in range(repeated // 2)] * 2
+        return " ".join(twice + [f"o{n}" for n in range(others)])
 
     rows = enumerate([text(0, 49), text(0, 50), text(26, 26), text(26, 25)])
     judged = judge_quality(documents(spark, rows), model, min_score=0).orderBy("doc_id").collect()

@@ -73,7 +73,8 @@ def test_near_duplicate_groups(spark, small_tables):
     texts = pq.read_table(f"{small_tables}/documents.parquet").sort_by("doc_id").to_pydict()
     prints, ids = list(map(plain.fingerprint, texts["text"])), texts["doc_id"]
     expected = zip(ids, map("{:016x}".format, prints), (ids[at] for at in plain.components(prints)))
-    assert ordered(queries.near_duplicate_groups(spark, small_tables).collect()) == ordered(expected)
+    actual = queries.near_duplicate_groups(spark, small_tables).collect()
+    assert ordered(actual) == ordered(expected)
 
 
 def test_held_out_languages(spark, tables, docs):

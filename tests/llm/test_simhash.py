@@ -74,7 +74,8 @@ def test_the_pivot_table_discards_no_close_pair(max_distance):
     flips = np.bitwise_or.reduce(1 << random.integers(0, 64, (300, 3), np.uint64) // 5 * 5, axis=1)
     prints = random.integers(0, 2**64, 4, np.uint64).repeat(75) ^ flips
     cell = random.integers(0, 2, len(prints))
-    found = [sorted(pair) for batch in close_pairs(prints, cell, max_distance) for pair in zip(*batch)]
+    batches = close_pairs(prints, cell, max_distance)
+    found = [sorted(pair) for batch in batches for pair in zip(*batch)]
     assert sorted(found) == [
         [a, b]
         for a, b in combinations(range(len(prints)), 2)

@@ -41,9 +41,10 @@ def assert_same_as_plain(session, texts, window=20, **sizes):
 def test_matching_statistics_count_only_earlier_occurrences(passages):
     automaton = SuffixAutomaton((100 * number, words) for number, words in enumerate(passages))
     *others, last = (b"".join(words) for words in passages)
+    earlier = [b" ".join([*others, last[:place]]) for place in range(len(last))]
     expected = [
-        max(n for n in range(end + 1) if last[end - n : end] in b" ".join([*others, last[: end - 1]]))
-        for end in range(1, len(last) + 1)
+        max(n for n in range(end + 1) if last[end - n : end] in before)
+        for end, before in enumerate(earlier, 1)
     ]
     assert automaton.matching_statistics(passages[-1], 100 * len(others)) == expected
 

@@ -56,7 +56,8 @@ def test_each_record_is_a_gzip_member_with_standard_fields(spark, tmp_path):
     [archive] = tmp_path.iterdir()
     assert gzip.decompress(archive.read_bytes()[revisit.offset :]).startswith(b"WARC/1.1\r\n")
     assert revisit.fields["warc-refers-to"] == response.fields["warc-record-id"]
-    assert (response.url, revisit.url) == ("http://example.org/a%20b%0D%0AX:%20%C3%A9", "about:blank")
+    assert response.url == "http://example.org/a%20b%0D%0AX:%20%C3%A9"
+    assert revisit.url == "about:blank"
     with pytest.raises(FileExistsError):
         write_archives(local_rows(spark, rows, PAGES), str(tmp_path))
 
@@ -77,7 +78,7 @@ def edited(old: bytes, new: bytes) -> bytes:
         (edited(b"Length: 6", b"Length: 5"), "does not frame"),
         (edited(b"Length: 6", b"Length: 99999999999999999999"), "does not frame"),
         (edited(b"Length: 6", b"Length: six"), "no WARC header"),
-        (encode_record({"WARC-Payload-Digest": f"sha1:{'A' * 32}"}, b"x"), "payload-digest does not"),
+        (encode_record({"WARC-Payload-Digest": f"sha1:{'A' * 32}"}, b"x"), "payload-digest does"),
         (gzip.compress(b"something else"), "no WARC header"),
         (GOOD[:-6] + b"\0\0" + GOOD[-4:], "incorrect data check"),
         (b"\x1f\x8b\x08 not gzip" * 5_000, "decompressing"),
