@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import text
-from postsieve.operators.frames import top_per_group
+from postsieve.operators.frames import Lookup, top_per_group
 from postsieve.scratch import checkpointed, stashed
 
 # How many words on either side make up a word's context.
@@ -87,10 +87,10 @@ def _profiles(wanted: DataFrame, texts: DataFrame, usage: DataFrame) -> DataFram
     """``word, neighbour, weight``: the positive pointwise mutual information of nearby words."""
     at = F.col("at")
     around = F.array(*[F.get("words", at + step) for step in range(-_REACH, _REACH + 1) if step])
+    uses = texts.select("words", F.posexplode("words").alias("at", "word"))
     meetings = checkpointed(
-        texts.select("words", F.posexplode("words").alias("at", "word"))
-        .select("word", around.alias("around"))
-        .join(checkpointed(wanted), "word", "semi")
+        Lookup.of(checkpointed(wanted))
+        .join(uses.select("word", around.alias("around")), ["word"], "around", "semi")
         .select("word", F.explode("around").alias("neighbour"))
         .dropna()
         .groupBy("word", "neighbour")
@@ -99,7 +99,8 @@ def _profiles(wanted: DataFrame, texts: DataFrame, usage: DataFrame) -> DataFram
     seen = checkpointed(meetings.groupBy("word").agg(F.sum("count").alias("seen")))
     by_chance = F.col("seen") * (F.col("uses") / usage.agg(F.sum("uses")).scalar())
     return (
-        meetings.join(seen, "word")
+        Lookup.of(seen)
+        .join(meetings, ["word"], "neighbour")
         .join(usage.withColumnRenamed("word", "neighbour"), "neighbour")
         .select("word", "neighbour", F.log(F.col("count") / by_chance).alias("weight"))
         .where(F.col("weight") > 0)

@@ -17,6 +17,7 @@ MAX_LOOKUP_ROWS = "spark.postsieve.maxLookupRows"
 _DEFAULT_LOOKUP_ROWS = 200_000
 _LOOKUP_BYTES_PER_ROW = 160
 _MAX_LANES = 512
+_HUBS = 1_000
 
 
 def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -42,6 +43,15 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_with_hubs(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """An inner join to a stored table of one row per ``key``, whose ``uses`` says how hot that is.
+
+    A fixed number of the hottest keys is broadcast, and only the rows of the others are shuffled.
+    """
+    hubs = F.broadcast(table.orderBy(F.desc(uses), key).limit(_HUBS))
+    return rows.join(hubs, key).union(rows.join(hubs, key, "anti").join(table, key))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

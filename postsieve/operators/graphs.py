@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.operators.frames import cached, union_all
+from postsieve.operators.frames import cached, join_with_hubs, union_all
 from postsieve.scratch import checkpointed, stashed
 from postsieve.session import SHUFFLE_PARTITIONS
 
@@ -16,20 +16,22 @@ _STEPS_PER_LEG = 5
 _LEGS_PER_CYCLE = 10
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, hub_links: int = _EDGES_PER_SHARD) -> DataFrame:
     """``node, component`` for each node with an edge to another; its least node names a component.
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014), so long chains need few passes. No neighbour list is ever gathered, and the
-    per-node side of each join is computed first so that adaptive execution can split a hub.
+    links of a hub stay spread over the tasks that hold them.
     """
     ordered = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
     links = stashed(ordered.where("high != low").distinct())
     while True:
         nodes = checkpointed(_neighbourhoods(links))
-        if nodes.where(~F.col("settled")).isEmpty():
+        unsettled, most_links = nodes.select(F.count_if(~F.col("settled")), F.max("links")).first()
+        if not unsettled:
             return nodes.select("node", F.col("least").alias("component"))
-        links = stashed(_small_star(checkpointed(_large_star(links, nodes))))
+        handed_on = checkpointed(_large_star(links, nodes, has_hubs=most_links > hub_links))
+        links = stashed(_small_star(handed_on))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -37,14 +39,17 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     is_centre = F.min("low") == F.col("node")
     return ends.groupBy("node").agg(
-        F.min("low").alias("least"), (is_centre | (F.count("*") == 1)).alias("settled")
+        F.min("low").alias("least"),
+        F.count("*").alias("links"),
+        (is_centre | (F.count("*") == 1)).alias("settled"),
     )
 
 
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
     """Hand each node's greater neighbours on to its least one."""
-    least = nodes.select(F.col("node").alias("low"), "least")
-    return links.join(least, "low").select("high", F.col("least").alias("low"))
+    least = nodes.select(F.col("node").alias("low"), "least", "links")
+    joined = join_with_hubs(links, least, "low", "links") if has_hubs else links.join(least, "low")
+    return joined.select("high", F.col("least").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

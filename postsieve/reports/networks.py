@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators import graphs, stored
+from postsieve.operators.frames import join_with_hubs
 from postsieve.scratch import checkpointed, stashed
 
 
@@ -19,7 +20,7 @@ def flagged_mention_groups(live: DataFrame) -> DataFrame:
         .groupBy("account")
         .agg(F.count("*").alias("neighbours"))
     )
-    joined = members.join(neighbours, "account").join(sizes, "group_name")
+    joined = join_with_hubs(members, sizes, "group_name", "group_size").join(neighbours, "account")
     return joined.select("account", "group_name", "group_size", "neighbours")
 
 

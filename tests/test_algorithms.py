@@ -80,7 +80,8 @@ def test_the_page_log_equals_fetching_page_by_page(spark, size, block_seconds):
     assert_same_rows(paging.page_log(unread, {"comment": 10}, size, block_seconds), expected)
 
 
-def test_components_span_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("hub_links", [100, 10_000])
+def test_components_span_long_chains_and_hubs(spark, hub_links):
     chain = [f"c{number:03d}" for number in range(150)]
     random.Random(3).shuffle(chain)
     spokes = [f"s{number:03d}" for number in range(200)]
@@ -88,7 +89,7 @@ def test_components_span_long_chains_and_hubs(spark):
     edges += [("x", "y"), ("y", "x"), ("x", "y"), ("alone", "alone"), ("x", None)]
     groups = [chain, [*spokes, "z"], ["x", "y"]]
     expected = [(node, min(group)) for group in groups for node in group]
-    assert_same_rows(graphs.connected_components(frame(spark, EDGE, edges)), expected)
+    assert_same_rows(graphs.connected_components(frame(spark, EDGE, edges), hub_links), expected)
 
 
 def solved_page_rank(nodes: list[str], edges: set[tuple[str, str]]) -> dict[str, float]:
