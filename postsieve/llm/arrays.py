@@ -60,6 +60,13 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, is_gap)], reach[np.append(is_gap, True)]
 
 
+def merge_by_owner(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ranges:
+    """``merge_ranges`` text by text."""
+    origins = owners.astype(np.int64) << 32
+    starts, ends = merge_ranges(origins + starts, origins + ends)
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
 def lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
     """``count`` lists, of which the ascending ``owners`` say who gets each value."""
     bounds = np.searchsorted(owners, np.arange(count + 1))
@@ -168,13 +175,6 @@ class Words:
         last_owners = self.owners[width - 1 :]
         return np.flatnonzero(self.owners[: len(last_owners)] == last_owners)
 
-    def merge(self, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ranges:
-        """The union of ranges of words, text by text."""
-        origins = self.bounds + np.arange(len(self.bounds))
-        starts, ends = merge_ranges(origins[owners] + starts, origins[owners] + ends)
-        owners = np.searchsorted(origins, starts, "right") - 1
-        return owners, starts - origins[owners], ends - origins[owners]
-
     def covered(self, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How many words of each text lie in ranges that do not overlap."""
         return np.bincount(owners, ends - starts, len(self.counts)).astype(np.int64)

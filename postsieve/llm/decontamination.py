@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Texts, Words, lists, ranges_of, span_lists, unfold
+from postsieve.llm.arrays import Texts, Words, lists, merge_by_owner, ranges_of, span_lists, unfold
 from postsieve.llm.fm_index import NO_SYMBOL, FMIndex
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.tasks import Columns, private, utf8, with_computed
@@ -121,7 +121,7 @@ def _search_shard(texts: Texts, known: pa.ListArray, phrases: _Phrases) -> tuple
     lengths = np.count_nonzero(phrases.windows[windows] != NO_SYMBOL, axis=1)
     owners = np.searchsorted(origins, positions, "right") - 1
     starts = positions - origins[owners]
-    hits = words.merge(*map(np.append, (owners, starts, starts + lengths), ranges_of(known)))
+    hits = merge_by_owner(*map(np.append, (owners, starts, starts + lengths), ranges_of(known)))
     return (
         words.counts,
         words.covered(*hits),

@@ -10,6 +10,7 @@ rest visits only the shards that may hold one of its windows. Hashes never remov
 """
 
 import pickle
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -19,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Texts, gram_hashes, merge_ranges, ranges_of
+from postsieve.llm.arrays import (
+    Texts,
+    gram_hashes,
+    merge_by_owner,
+    merge_ranges,
+    ranges_of,
+    span_lists,
+)
 from postsieve.llm.shuffles import document_key, lookup, with_offsets
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.suffix_automaton import SuffixAutomaton
@@ -34,6 +42,7 @@ from postsieve.llm.tasks import (
     with_computed,
 )
 from postsieve.scratch import stashed
+from postsieve.session import overridden
 
 _ANCHOR_WORDS = 8
 _WINDOWS_PER_PASSAGE = 500
@@ -41,12 +50,14 @@ _MAX_BROADCAST_SHARDS = 64
 _READERS_PER_LANE = 2_000
 _PLACE = ("doc_order", "text_hash", "first_word")
 _MATCHES = "doc_order long, text_hash long, start int, end int"
+# Every step ends in a stored table, so its shuffle files can go as soon as it is done.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeated_spans(
-    docs: DataFrame, window: int = 20, shard_words: int = 50_000, broadcast_bytes: int = 32 << 20
+    docs: DataFrame, window: int = 20, shard_words: int = 50_000, broadcast_bytes: int = 8 << 20
 ) -> DataFrame:
-    """Mark each word of ``text`` that lies in ``window`` consecutive words which also start earlier.
+    """Mark each word of ``text`` within ``window`` consecutive words that also start earlier.
 
     Words lie between ASCII white space and are compared as they are. Earlier means under a smaller
     ``doc_id`` or further ahead in the same text, and is judged on the input. Adds ``n_words``,
@@ -55,15 +66,16 @@ def remove_repeated_spans(
     Null and short texts stay as they are. Rows that agree in id and text are one document and get
     equal results; between different texts under one id, a hash of the text sets the order.
 
-    The automata of the most visited shards are broadcast, up to ``broadcast_bytes`` in all. Text
-    for any other shard is shuffled to tasks that build its automaton. The result is the same.
+    The automata of the most visited shards are broadcast, up to ``broadcast_bytes`` compressed.
+    Text for any other shard is shuffled to tasks that build its automaton. The result is the same.
     """
     keyed = docs.select("doc_id", "text").withColumns(document_key())
-    passages = _candidate_passages(keyed.withColumn("text", utf8("text")), window)
-    references, readers = _shards(passages, window, shard_words)
-    matches, ranges = _stream(references, readers, window, broadcast_bytes), private("ranges")
-    by_document = matches.groupBy(*document_key())
-    found = stashed(by_document.agg(F.collect_set(F.struct("start", "end")).alias(ranges)))
+    ranges = private("ranges")
+    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+        passages = _candidate_passages(keyed.withColumn("text", utf8("text")), window)
+        matches = _stream(*_shards(passages, window, shard_words), window, broadcast_bytes)
+        by_document = matches.groupBy(*document_key())
+        found = stashed(by_document.agg(F.collect_set(F.struct("start", "end")).alias(ranges)))
     schema = f"n_words long, n_removed long, removal_spans {SPANS}"
     marked = lookup(docs, found, document_key())
     measured = with_computed(marked, _measure, schema, "text", F.col(ranges)).drop(ranges)
@@ -78,19 +90,27 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
             for part in text_portions(batch["text"]):
                 yield _anchors(batch[part], window)
 
+    def merge(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            merged = merge_by_owner(*ranges_of(batch["windows"]))
+            yield {"doc": batch["doc"], "windows": span_lists(*merged, len(batch))}
+
     def cut(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            words, packed = row["text"].split(), np.array(row["windows"])
-            for start, end in zip(*merge_ranges(packed >> 16, (packed >> 16) + (packed & 0xFFFF))):
+            words = row["text"].split()
+            for start, end in (span.values() for span in row["windows"]):
                 for first in range(start, min(end, len(words)), _WINDOWS_PER_PASSAGE):
                     own = words[first : min(first + _WINDOWS_PER_PASSAGE, end) + window - 1]
                     yield row["doc_order"], row["text_hash"], first, len(own), b" ".join(own)
 
     doc = F.xxhash64(*document_key())
     texts = docs.select(doc.alias("doc"), "text")
-    anchors = map_batches(texts, anchor, "anchor long, doc long, windows long")
+    anchors = map_batches(texts, anchor, "anchor long, doc long, run long")
+    start, count = F.shiftright("run", 16).cast("int"), (F.col("run") % (1 << 16)).cast("int")
+    windows = F.collect_set(F.struct(start.alias("start"), (start + count).alias("end")))
     shared = _repeated(anchors, "anchor", spread=F.col("doc"))
-    marks = stashed(shared.groupBy("doc").agg(F.collect_set("windows").alias("windows")))
+    runs = shared.groupBy("doc").agg(windows.alias("windows"))
+    marks = stashed(map_batches(runs, merge, f"doc long, windows {SPANS}"))
     marked = lookup(docs, marks, {"doc": doc}, how="inner").drop("doc_id")
     schema = "doc_order long, text_hash long, first_word int, n_words int, passage binary"
     digest = F.unhex(F.sha2("passage", 256))
@@ -100,8 +120,8 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
 def _anchors(docs: pa.RecordBatch, window: int) -> Columns:
     """A window's anchor is its short phrase of least hash (Schleimer et al., "Winnowing", 2003).
 
-    Equal windows have equal anchors, and neighbours mostly share one. ``windows`` packs the first
-    window of such a run and their number.
+    Equal windows have equal anchors, and neighbours mostly share one. A ``run`` of such neighbours
+    is packed as its first window and their number.
     """
     words, width = Texts.of(docs["text"]).words(), min(_ANCHOR_WORDS, window)
     phrases, starts = gram_hashes(words.hashes(), width), words.windows(window)
@@ -114,7 +134,7 @@ def _anchors(docs: pa.RecordBatch, window: int) -> Columns:
     return {
         "anchor": phrases[chosen[runs]].view(np.int64),
         "doc": docs["doc"].take(owners),
-        "windows": starts[runs] - words.bounds[owners] << 16 | np.diff(runs, append=len(starts)),
+        "run": starts[runs] - words.bounds[owners] << 16 | np.diff(runs, append=len(starts)),
     }
 
 
@@ -124,8 +144,8 @@ def _repeated(rows: DataFrame, key: str, *summaries: Column, spread: Column) ->
     return lookup(rows, stashed(counted.where("uses > 1")), {key: F.col(key)}, spread, "inner")
 
 
-def _shards(passages: DataFrame, window: int, shard_words: int) -> tuple[DataFrame, DataFrame]:
-    """The reference passages of each shard, and the passages to stream through it.
+def _shards(passages: DataFrame, window: int, shard_words: int) -> tuple[DataFrame, ...]:
+    """Per shard: its reference passages, the passages to stream through it, and their number.
 
     The distinct passages are laid end to end in the order of their first appearance, which gives
     each a ``position``. A later copy stands one word further on, so it matches its own original.
@@ -136,7 +156,7 @@ def _shards(passages: DataFrame, window: int, shard_words: int) -> tuple[DataFra
     )
     laid_out = with_offsets(distinct, ["origin"], {"position": F.col("n_words")})
     laid_out = stashed(laid_out.drop("n_words"))
-    texts = passages.select("digest", "passage").distinct()
+    texts = passages.select("digest", "passage").dropDuplicates(["digest"])
     originals = stashed(texts.join(laid_out, "digest").select("position", "passage"))
 
     copied = laid_out.where("uses > 1").select("position", F.col("position").alias("source"))
@@ -144,12 +164,13 @@ def _shards(passages: DataFrame, window: int, shard_words: int) -> tuple[DataFra
     shard = F.expr(f"source DIV {shard_words}").alias("shard")
     needed = sources.select(F.col("source").alias("position"), shard).distinct()
     routes = sources.groupBy("position").agg(F.collect_set(shard).alias("shards"))
-    routed = lookup(passages, stashed(laid_out.join(routes, "position")), by_digest, place, "inner")
+    routes = stashed(laid_out.join(routes, "position"))
+    visited = F.explode("shards").alias("shard")
+    visits = routes.select(visited, "uses").groupBy("shard").agg(F.sum("uses").alias("uses"))
     position = F.col("position") + (place != F.col("origin")).cast("long")
-    readers = routed.select(
-        *_PLACE, position.alias("position"), "passage", F.explode("shards").alias("shard")
-    )
-    return originals.join(needed, "position"), readers
+    routed = lookup(passages, routes, by_digest, place, "inner")
+    readers = routed.select(*_PLACE, position.alias("position"), "passage", visited)
+    return stashed(originals.join(needed, "position")), readers, stashed(visits)
 
 
 def _sources(originals: DataFrame, window: int) -> DataFrame:
@@ -171,16 +192,17 @@ def _sources(originals: DataFrame, window: int) -> DataFrame:
     return shared.select("position", "source")
 
 
-def _stream(references: DataFrame, readers: DataFrame, window: int, limit: int) -> DataFrame:
+def _stream(
+    references: DataFrame, readers: DataFrame, visits: DataFrame, window: int, limit: int
+) -> DataFrame:
     """The ranges of words that the readers match in their shards."""
-    visits = stashed(readers.groupBy("shard").agg(F.count("*").alias("uses")))
     automata = _busiest_automata(references, visits, limit)
     shared = readers.sparkSession.sparkContext.broadcast(automata)
     is_shared = F.col("shard").isin(list(automata))
 
     def through_shared(rows: Iterator[dict]) -> Iterator[tuple]:
         for shard, group in groupby(rows, itemgetter("shard")):
-            yield from _matches(pickle.loads(shared.value[shard]), group, window)
+            yield from _matches(pickle.loads(zlib.decompress(shared.value[shard])), group, window)
 
     def through_own(rows: Iterator[dict]) -> Iterator[tuple]:
         for (_, _, is_reader), group in groupby(rows, itemgetter("shard", "lane", "is_reader")):
@@ -200,7 +222,7 @@ def _busiest_automata(references: DataFrame, visits: DataFrame, limit: int) -> d
 
     def build(rows: Iterator[dict]) -> Iterator[tuple]:
         for shard, group in groupby(rows, itemgetter("shard")):
-            yield shard, pickle.dumps(_automaton(group))
+            yield shard, zlib.compress(pickle.dumps(_automaton(group)), 1)
 
     busiest = visits.orderBy(F.desc("uses"), "shard").take(_MAX_BROADCAST_SHARDS)
     shards = [row.shard for row in busiest]
@@ -208,7 +230,8 @@ def _busiest_automata(references: DataFrame, visits: DataFrame, limit: int) -> d
     ordered = gathered.sortWithinPartitions("shard", "position")
     built = stashed(map_records(ordered, build, "shard long, automaton binary"))
     sizes = dict(built.select("shard", F.length("automaton")).collect())
-    fitting = shards[: np.searchsorted(np.cumsum([sizes[shard] for shard in shards]), limit, "right")]
+    reached = np.cumsum([sizes[shard] for shard in shards])
+    fitting = shards[: np.searchsorted(reached, limit, "right")]
     return dict(built.where(F.col("shard").isin(fitting)).collect())
 
 
@@ -242,7 +265,7 @@ def _measure(column: pa.Array, ranges: pa.ListArray) -> Columns:
     """Merge each text's matched ranges of words, count them and turn them into code points."""
     texts = Texts.of(column)
     words = texts.words()
-    removed = words.merge(*ranges_of(ranges))
+    removed = merge_by_owner(*ranges_of(ranges))
     return {
         "n_words": words.counts,
         "n_removed": words.covered(*removed),
