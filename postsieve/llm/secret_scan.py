@@ -103,9 +103,12 @@ def find_secrets(
     ledger.create()
     blobs = stashed(versions.groupBy(_address().alias("blob")).agg(F.count("*").alias("uses")))
     unseen = stashed(_unseen_pairs(blobs, read_ledger(ledger), rules))
-    if not unseen.isEmpty():
-        scanned = _scan(versions, unseen, rules)
-        ledger.commit(f"scan-{uuid.uuid4().hex}", scanned.write.parquet)
+    if new_blobs := unseen.count():
+        contents = versions.select(_address().alias("blob"), "text")
+        # Where few blobs are new, the others are dropped before anything is compressed or moved.
+        if 2 * new_blobs < blobs.count() and is_small(wanted := unseen.select("blob")):
+            contents = contents.join(F.broadcast(wanted), "blob", "semi")
+        ledger.commit(f"scan-{uuid.uuid4().hex}", _scan(contents, unseen, rules).write.parquet)
     known = blobs.join(_findings(read_ledger(ledger), rules), "blob", "left")
     notable = stashed(known.where(F.col("secrets").isNotNull() | (F.col("uses") > 1)))
     found = lookup(versions, notable, {"blob": _address()}, F.xxhash64(*path_columns))
@@ -129,11 +132,8 @@ def _unseen_pairs(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -
     return pairs.where(F.size("rule_versions") > 0)
 
 
-def _scan(versions: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _scan(contents: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger entries for the unseen pairs. Blobs travel compressed, and once from each task."""
-    contents = versions.select(_address().alias("blob"), "text")
-    if is_small(wanted := unseen.select("blob")):
-        contents = contents.join(F.broadcast(wanted), "blob", "semi")
     packed = with_computed(contents, _pack, "packed binary, size long").drop("text")
 
     def scan(batches: Batches) -> Iterator[Columns]:
