@@ -1,6 +1,8 @@
 """Quality filtering: two hard rules, and a calibrated logistic regression on hashed n-grams."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -8,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import WHITE_SPACE, Texts, Words, gram_hashes
+from postsieve.llm.arrays import WHITE_SPACE, Texts, Words, gram_hashes, offsets
 from postsieve.llm.logistic import Example, fit_calibration, fit_weights, sigmoid
-from postsieve.llm.tasks import Columns, text_portions, utf8, with_computed
+from postsieve.llm.tasks import PORTION_BYTES, Columns, text_portions, utf8, with_computed
 from postsieve.scratch import stashed
 
 SYMBOLS = b"#*$%&|<>"
@@ -117,31 +119,42 @@ def _examples(column: pa.Array) -> list[Example]:
 
 def _features(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, bucket and value of all features, by text. Values are roots of relative frequencies."""
-    keys, word_hashes = [], words.hashes()
-    for width in WORD_GRAMS:
-        first = words.windows(width)
-        buckets = gram_hashes(word_hashes, width)[first] >> 64 - _HASH_BITS
-        keys.append(words.owners[first] << _HASH_BITS | buckets.view(np.int64))
-    keys.extend(_character_keys(texts))
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    parts = chain(_word_keys(words), _character_keys(texts))
+    if len(texts) == 1:
+        # A text that stands alone may be of any length, so its n-grams are tallied as they come.
+        tallies = sum(np.bincount(part, minlength=1 << _HASH_BITS) for part in parts)
+        keys, counts = np.flatnonzero(tallies), tallies[tallies > 0]
+    else:
+        keys, counts = np.unique(np.concatenate(list(parts)), return_counts=True)
     owners = keys >> _HASH_BITS
     values = np.sqrt(counts / np.bincount(owners, counts)[owners], dtype=np.float32)
     return owners, (keys & (1 << _HASH_BITS) - 1).astype(np.int32), values
 
 
-def _character_keys(texts: Texts) -> list[np.ndarray]:
-    """Per width, the text and bucket of every n-gram of code points, packed into one number."""
-    pieces = zip(texts.bounds[:-1], texts.bounds[1:])
-    decoded = [texts.data[start:end].decode(errors="replace") for start, end in pieces]
-    points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(texts)) << _HASH_BITS, list(map(len, decoded)))
-    keys, grams = [], np.zeros(len(points) + 1, np.uint32)
-    for width in range(1, max(CHARACTER_GRAMS) + 1):
-        grams = (grams[:-1] ^ points[width - 1 :]) * np.uint32(0x9E3779B1)
-        if width in CHARACTER_GRAMS:
-            first = owners[: len(grams)]
-            keys.append((first | grams >> 32 - _HASH_BITS)[first == owners[width - 1 :]])
-    return keys
+def _word_keys(words: Words) -> Iterator[np.ndarray]:
+    """The text and bucket of every n-gram of words, packed into one number."""
+    hashes = words.hashes()
+    for width in WORD_GRAMS:
+        first = words.windows(width)
+        buckets = gram_hashes(hashes, width)[first] >> 64 - _HASH_BITS
+        yield words.owners[first] << _HASH_BITS | buckets.view(np.int64)
+
+
+def _character_keys(texts: Texts) -> Iterator[np.ndarray]:
+    """The same for n-grams of code points, a bounded number at a time."""
+    decoded = [texts.data[slice(*it)].decode(errors="replace") for it in pairwise(texts.bounds)]
+    joined, bounds = "".join(decoded), offsets(list(map(len, decoded)))
+    for start in range(0, len(joined), PORTION_BYTES):
+        piece = joined[start : start + PORTION_BYTES + max(CHARACTER_GRAMS) - 1]
+        points = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+        shares = np.diff(bounds.clip(start, start + len(piece)))
+        owners = np.repeat(np.arange(len(texts)) << _HASH_BITS, shares)
+        grams = np.zeros(len(points) + 1, np.uint32)
+        for width in range(1, max(CHARACTER_GRAMS) + 1):
+            grams = (grams[:-1] ^ points[width - 1 :]) * np.uint32(0x9E3779B1)
+            if width in CHARACTER_GRAMS:
+                keys = (owners[: len(grams)] | grams >> 32 - _HASH_BITS)[:PORTION_BYTES]
+                yield keys[(owners[: len(grams)] == owners[width - 1 :])[:PORTION_BYTES]]
 
 
 def _signals(column: pa.Array, model: QualityModel) -> Columns:

@@ -1,8 +1,10 @@
 """Quality counts, the trained classifier and its calibration."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from postsieve.llm.arrays import Texts
 from postsieve.llm.logistic import fit_calibration, sigmoid
 from postsieve.llm.quality import judge_quality, train_quality_model
 from postsieve.operators.frames import local_rows
@@ -45,6 +47,15 @@ def test_counts_match_their_definition_on_odd_rows(spark, model):
     assert ordered(judged.select("doc_id", "`odd.name`", *COUNTS).collect()) == ordered(expected)
 
 
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    def scores(*rows: str) -> list[float]:
+        texts = Texts.of(pa.array(rows))
+        return model.probabilities(texts, texts.words()).tolist()
+
+    rows = ["é", prose(1, 100_000, "bb"), "", prose(2, 50)]
+    assert scores(*rows) == [score for row in rows for score in scores(row)]
+
+
 def test_the_hard_rules_apply_at_their_exact_bounds(spark, model):
     def text(repeated: int, others: int) -> str:
         twice = [f"r{n}" for n in range(repeated // 2)] * 2
