@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Texts, unfold
 from postsieve.llm.tasks import Columns, utf8, with_computed
-from postsieve.scratch import stashed
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -26,7 +25,6 @@ _WIDEST = max(FILTER_WIDTHS)
 # This byte never occurs in UTF-8.
 _PADDING = 0xFF
 _WINDOWS_PER_BATCH = 48
-_EXCERPT_BYTES = 4 * WINDOW_BYTES
 _LEARNING_RATE = 0.02
 
 
@@ -103,25 +101,27 @@ def has_letter(text: str = "text") -> Column:
 
 
 def train_language_model(
-    docs: DataFrame, max_per_language: int = 2_000, max_languages: int = 200, steps: int = 800
+    docs: DataFrame, max_examples: int = 8_000, excerpt_bytes: int = 512, steps: int = 800
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, ignoring rows without a language or without a letter.
 
-    The network is fitted on one excerpt, from anywhere in the text, of each of at most
-    ``max_per_language`` distinct texts per language. They are chosen by content, so neither copies
-    nor partitioning sway the model. More than ``max_languages`` labels raise a ``ValueError``.
+    The network is fitted on a sample: one excerpt, from anywhere in the text, of each of at most
+    ``max_examples`` distinct texts, shared equally among the languages. They are chosen by content,
+    so neither copies nor partitioning sway the model. It is an error to have more languages.
     """
+    labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
+    share = max_examples // max(1, labelled.select("lang").distinct().count())
+    if not share:
+        raise ValueError(f"lang has more than {max_examples} distinct values")
     draw, content = F.xxhash64("text"), utf8("text")
-    room = F.greatest(F.length(content) - _EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring(content, F.pmod(F.shiftright(draw, 24), room) + 1, _EXCERPT_BYTES)
-    sample = stashed(
-        docs.where(F.col("lang").isNotNull() & has_letter())
-        .select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-        .groupBy("lang", F.pmod("draw", F.lit(max_per_language)).alias("slot"))
+    room = F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))
+    excerpt = F.substring(content, F.pmod(F.shiftright(draw, 24), room) + 1, excerpt_bytes)
+    sample = (
+        labelled.where(has_letter())
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        .groupBy("lang", F.pmod("draw", F.lit(share)).alias("slot"))
         .agg(F.min_by("excerpt", "draw").alias("excerpt"))
     )
-    if sample.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"lang has more than {max_languages} distinct values")
     rows = sample.toArrow().sort_by([("lang", "ascending"), ("slot", "ascending")])
     return fit_network(rows["excerpt"].combine_chunks(), rows["lang"].to_pylist(), steps)
 

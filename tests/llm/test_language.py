@@ -67,7 +67,7 @@ def test_one_language_or_none_can_be_learned(spark):
 
 def test_too_many_labels_are_refused(labelled):
     with pytest.raises(ValueError, match="more than 2"):
-        train_language_model(labelled, max_languages=2)
+        train_language_model(labelled, max_examples=2)
 
 
 @pytest.mark.parametrize("name", ["embedding", "filters", "filter_bias", "output", "output_bias"])
