@@ -132,7 +132,10 @@ FINDERS = (
     ),
     Finder("ip", r"\b(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b"),
     Finder("card", r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4} [0-9]{6} [0-9]{5})\b"),
-    Finder("phone", r"(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b"),
+    Finder(
+        "phone",
+        r"(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+    ),
     Finder("name", r"\b\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+\b", overlapped=True),
     Finder("address", r"\b[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}(?:Avenue|Drive|Lane|Road|Street)\b"),
     Finder("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),

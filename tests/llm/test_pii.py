@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from postsieve.llm.pii import estimate_reliabilities, find_personal_data, train_personal_data_model
+from postsieve.llm.pii_labelers import FINDERS
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
 
@@ -46,6 +49,15 @@ def test_certain_spans_match_their_definition(spark, model):
     assert ordered(actual) == ordered(expected)
 
 
+@given(st.lists(st.sampled_from([*"a_@.-+ (é0", "25", "256", "1.2.", "b.c", "4111", "000000"])))
+@settings(max_examples=1_000, deadline=None)
+def test_certain_spans_match_their_definition_on_any_jumble(pieces):
+    text = "".join(pieces * 2)
+    found = [it for finder in FINDERS for it in finder.find(text) if it.is_certain]
+    spans = [(it.kind, it.start, it.end) for it in found]
+    assert sorted(spans) == sorted(plain.certain_personal_data(text))
+
+
 def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark, model):
     docs = documents(spark, enumerate([*ADDED, *HARMLESS]))
     for row in find_personal_data(docs, model).collect():
