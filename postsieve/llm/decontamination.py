@@ -25,6 +25,7 @@ SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _DOCUMENT_END = 1
 # What an item weighs in a block beside its text and id.
 _ITEM_BYTES = 16
+_IDS = "array<string>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def find_contamination(
 
     * ``n_words`` and ``n_hit``;
     * ``item_ids``, the sorted ids, as strings, of the items with a window that occurs;
-    * ``removal_spans``, the merged runs of hit words in code points, and ``clean_text`` without them;
+    * ``removal_spans``, the runs of hit words in code points, and ``clean_text`` without them;
     * ``contaminated`` if there are hits and they are at least ``min_percent`` of the words.
 
     Null and empty texts have no words, on either side. Items with one id are one item, and a null
@@ -61,9 +62,9 @@ def find_contamination(
     ``block_bytes`` or one item; each further block costs one more pass over the documents.
     """
     hits, found = private("hits"), private("found")
-    schema = f"n_words long, n_hit long, removal_spans {SPANS}, {hits} {SPANS}, {found} array<string>"
+    schema = f"n_words long, n_hit long, removal_spans {SPANS}, {hits} {SPANS}, {found} {_IDS}"
     context = docs.sparkSession.sparkContext
-    none = {hits: F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
+    none = {hits: F.array().cast(SPANS), "item_ids": F.array().cast(_IDS)}
     docs = docs.withColumns(none)
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         phrases = context.broadcast(_phrases(items, window))
@@ -147,7 +148,9 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarra
     return possible[which], index.locate(first_rows[which] + place)
 
 
-def _items_found(owners: np.ndarray, windows: np.ndarray, phrases: _Phrases, count: int) -> pa.Array:
+def _items_found(
+    owners: np.ndarray, windows: np.ndarray, phrases: _Phrases, count: int
+) -> pa.Array:
     owners, windows = _distinct_pairs(owners, windows)
     holders = phrases.holders.take(windows)
     owners = np.repeat(owners, holders.value_lengths().to_numpy())
