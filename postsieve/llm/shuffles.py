@@ -1,4 +1,4 @@
-"""A join and a running sum that stay even when one key has a large share of the rows."""
+"""Joins and a running sum that stay even when one key has a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -33,12 +33,24 @@ def lookup(
     keys: Mapping[str, Column],
     spread: Column | None = None,
     how: str = "left",
+) -> DataFrame:
+    """``spread_join``, but a table measured to be small is broadcast, so that no row moves."""
+    if is_small(table):
+        return spread_join(rows, F.broadcast(table), keys, None, how)
+    return spread_join(rows, table, keys, spread, how)
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Mapping[str, Column],
+    spread: Column | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Give ``rows`` the columns of a stored ``table``; ``keys`` computes its key columns for them.
 
-    A table that is measured to be small is broadcast, so that the rows stay where they are. Any
-    other is joined by a shuffle. If keys can be hot, the table must list them with their number of
-    rows as ``uses``; the rows of such a key are then dealt out by the value of ``spread``.
+    If keys can be hot, the table must list them with their number of rows as ``uses``. The rows of
+    such a key are then dealt over several tasks by the value of ``spread``.
     """
     added = [name for name in table.columns if name not in (*keys, "uses")]
     working = {name: private(name) for name in table.columns}
@@ -46,12 +58,10 @@ def lookup(
     rows = rows.withColumns({probes[name]: value for name, value in keys.items()})
     table = table.withColumnsRenamed(working)
     on = [F.col(probes[name]) == F.col(working[name]) for name in keys]
-    if is_small(table):
-        joined = rows.join(F.broadcast(table), on, how)
-    elif spread is None:
+    if spread is None:
         joined = rows.join(table, on, how)
     else:
-        key_names, lanes = [working[name] for name in keys], _lanes(table, working["uses"])
+        key_names, lanes = [working[name] for name in keys], lane_count(table, working["uses"])
         count, taken, offered = private("lanes"), private("lane"), private("lane")
         hot = table.where(lanes > 1).select(*key_names, lanes.alias(count))
         rows = rows.join(F.broadcast(hot), on, "left").drop(*key_names)
@@ -71,11 +81,11 @@ def is_small(table: DataFrame) -> bool:
     return fixed <= limit and (fixed == 0 or fixed + table.select(printed).first()[0] <= limit)
 
 
-def _lanes(table: DataFrame, uses: str) -> Column:
+def lane_count(table: DataFrame, uses: str, min_rows: int = _MIN_ROWS_PER_LANE) -> Column:
     """Into how many lanes a key is split. Fewer than four keys per partition get more than one."""
     partitions = int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    share = table.select(F.sum(uses)).first()[0] / (_LANES_PER_PARTITION * partitions)
-    return F.ceil(F.col(uses) / max(share, _MIN_ROWS_PER_LANE))
+    share = (table.select(F.sum(uses)).first()[0] or 0) / (_LANES_PER_PARTITION * partitions)
+    return F.ceil(F.col(uses) / max(share, min_rows))
 
 
 def with_offsets(

@@ -28,7 +28,7 @@ from postsieve.llm.arrays import (
     ranges_of,
     span_lists,
 )
-from postsieve.llm.shuffles import document_key, lookup, with_offsets
+from postsieve.llm.shuffles import document_key, lane_count, lookup, spread_join, with_offsets
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.suffix_automaton import SuffixAutomaton
 from postsieve.llm.tasks import (
@@ -47,7 +47,7 @@ from postsieve.session import overridden
 _ANCHOR_WORDS = 8
 _WINDOWS_PER_PASSAGE = 500
 _MAX_BROADCAST_SHARDS = 64
-_READERS_PER_LANE = 2_000
+_MIN_READERS_PER_LANE = 2_000
 _PLACE = ("doc_order", "text_hash", "first_word")
 _MATCHES = "doc_order long, text_hash long, start int, end int"
 # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
@@ -141,7 +141,7 @@ def _anchors(docs: pa.RecordBatch, window: int) -> Columns:
 def _repeated(rows: DataFrame, key: str, *summaries: Column, spread: Column) -> DataFrame:
     """The rows whose key occurs more than once, with summaries of all rows of that key."""
     counted = rows.groupBy(key).agg(F.count("*").alias("uses"), *summaries)
-    return lookup(rows, stashed(counted.where("uses > 1")), {key: F.col(key)}, spread, "inner")
+    return spread_join(rows, stashed(counted.where("uses > 1")), {key: F.col(key)}, spread, "inner")
 
 
 def _shards(passages: DataFrame, window: int, shard_words: int) -> tuple[DataFrame, ...]:
@@ -168,7 +168,7 @@ def _shards(passages: DataFrame, window: int, shard_words: int) -> tuple[DataFra
     visited = F.explode("shards").alias("shard")
     visits = routes.select(visited, "uses").groupBy("shard").agg(F.sum("uses").alias("uses"))
     position = F.col("position") + (place != F.col("origin")).cast("long")
-    routed = lookup(passages, routes, by_digest, place, "inner")
+    routed = spread_join(passages, routes, by_digest, place, "inner")
     readers = routed.select(*_PLACE, position.alias("position"), "passage", visited)
     return stashed(originals.join(needed, "position")), readers, stashed(visits)
 
@@ -236,8 +236,8 @@ def _busiest_automata(references: DataFrame, visits: DataFrame, limit: int) -> d
 
 
 def _in_lanes(references: DataFrame, readers: DataFrame, visits: DataFrame) -> DataFrame:
-    """Groups of a shard's references followed by a bounded share of its readers."""
-    lanes = visits.withColumn("lanes", F.ceil(F.col("uses") / _READERS_PER_LANE))
+    """Groups of a shard's references followed by an even share of its readers."""
+    lanes = visits.withColumn("lanes", lane_count(visits, "uses", _MIN_READERS_PER_LANE))
     copies = references.join(lanes, "shard").withColumn("is_reader", F.lit(False))
     copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     place = F.xxhash64(*_PLACE)
