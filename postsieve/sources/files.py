@@ -97,6 +97,14 @@ class Location:
         with self.draft() as draft:
             return write(draft.path) is not False and draft.move_to(self / name)
 
+    @contextmanager
+    def holding(self, name: str, write: Callable[[str], None]) -> Iterator["Location"]:
+        """``commit`` for the length of a block; if that fails, the folder stays for a retry."""
+        is_own = self.commit(name, write)
+        yield self / name
+        if is_own:
+            self._file_system.delete((self / name)._hadoop_path, True)
+
     def write_until_exit(self, rows: DataFrame) -> None:
         """Write a temporary table. That fails if the path exists, so only it is ever removed."""
         rows.write.mode("errorifexists").parquet(self.path)

@@ -22,8 +22,8 @@ class Reporter:
     """Hands batches over and calls ``hook`` with their rows and a batch key.
 
     Each row gains its ``target`` and either ``confirmed_at`` or, if the write failed, the
-    ``error``, which is then raised. A batch is first kept in the folder ``outbox``, so that a retry
-    hands over and reports the very same rows, stamps included, under the same key.
+    ``error``, which is then raised. Until it is reported, a batch is kept in the folder ``outbox``,
+    so that a retry hands over and reports the very same rows, stamps included, under the same key.
     """
 
     hook: Callable[[DataFrame, str], None]
@@ -38,19 +38,27 @@ class Reporter:
         return _ReportedTable(table, self, target)
 
     def send(self, rows: DataFrame, to: Sink | Topic, target: str, batch_key: str | None) -> None:
-        outbox = Location(rows.sparkSession, self.outbox)
+        """Append one batch and report it."""
         key = f"{target}-{batch_key or uuid.uuid4().hex}"
-        outbox.commit(key, rows.write.parquet)
-        kept = (outbox / key).read(rows.schema)
-        outcomes = kept.withColumns({"target": F.lit(target), "error": F.lit(None).cast("string")})
-        try:
-            to.append(kept, batch_key)
-        except Exception as error:
-            log.error("could not deliver the messages in %s to %s: %s", key, target, error)
-            failure = {"error": F.lit(str(error)), "confirmed_at": F.lit(None).cast("timestamp")}
-            self.hook(outcomes.withColumns(failure), f"failed-{uuid.uuid4().hex}")
-            raise
-        self.hook(outcomes.withColumn("confirmed_at", times.now()), key)
+        with Location(rows.sparkSession, self.outbox).holding(key, rows.write.parquet) as folder:
+            kept = folder.read(rows.schema)
+            try:
+                to.append(kept, batch_key)
+            except Exception as error:
+                log.error("could not deliver the rows in %s to %s: %s", folder.path, target, error)
+                self.hook(_outcomes(kept, target, str(error)), f"failed-{uuid.uuid4().hex}")
+                raise
+            self.hook(_outcomes(kept, target, None), key)
+
+
+def _outcomes(rows: DataFrame, target: str, error: str | None) -> DataFrame:
+    return rows.withColumns(
+        {
+            "target": F.lit(target),
+            "error": F.lit(error).cast("string"),
+            "confirmed_at": F.when(F.lit(error is None), times.now()),
+        }
+    )
 
 
 @dataclass(frozen=True)

@@ -83,7 +83,11 @@ class Topic(Source):
 
 
 class FolderTopic(Topic):
-    """A topic as Parquet files; streams start at its beginning and appends are exactly once."""
+    """A topic as Parquet files; streams start at its beginning and appends are exactly once.
+
+    Any number of producers may append. If they overlap, a batch can appear after one with higher
+    offsets; streams go by files and still read both.
+    """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None, codec: Codec = JSON):
         super().__init__(name, codec)

@@ -43,7 +43,8 @@ class Run:
         """``start``, but a following run does not wait for its timer once that many rows wait.
 
         A stream over files cannot hold a batch back. So a second stream only counts what arrives,
-        and runs the first over all that waits when the count or the time is reached.
+        and runs the first over all that waits when the count or the time is reached. It never
+        runs dry, so do not call ``processAllAvailable`` on it.
         """
         if not self.follow or self.poll_seconds <= _COUNTING_SECONDS:
             return self.start(stream, handle)

@@ -54,12 +54,23 @@ def judged(table) -> list[tuple]:
 
 def test_the_services_one_by_one(spark, tmp_path, postsieve, table):
     postsieve(f"ingest {LANDED} --target @topics")
-    service = "--source @topics --dead-letters @dead --checkpoint @progress"
+    service = "--source @topics --dead-letters @dead --receipts @trace --checkpoint @progress"
     postsieve(f"preprocess {service}/1 --target @topics {LISTS}")
     postsieve(f"classify {service}/2 --target @topics --model @model")
     postsieve(f"store {service}/3 --table @posts --offsets @offsets --group multiplier")
     assert judged(table) == JUDGED
     assert spark.read.parquet(str(tmp_path / "dead/lines")).first().line == "not json"
+    ways = spark.read.parquet(f"{tmp_path}/trace/receipts").groupBy("partition_id", "msg_offset")
+    assert [row[-1] for row in ways.count().dropna().collect()] == [3, 3]
+
+
+def test_a_redriven_post_is_moderated_too(tmp_path, postsieve, table):
+    land(tmp_path / "raw", schemas.TOPIC_RECORD, [record(0, b'{"text": NaN, "text": "baik"}')])
+    service = "--source @raw --dead-letters @dead --checkpoint @progress"
+    for _ in range(2):
+        postsieve(f"moderate {service} --table @posts {LISTS} --model @model")
+        postsieve("redrive --dead-letters @dead --target @raw")
+    assert judged(table) == JUDGED[:1]
 
 
 def test_a_load_run_through_the_single_stream(postsieve, table):
