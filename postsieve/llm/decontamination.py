@@ -13,8 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Texts, Words, lists, merge_by_owner, ranges_of, span_lists, unfold
-from postsieve.llm.fm_index import NO_SYMBOL, FMIndex
+from postsieve.llm.arrays import (
+    Texts,
+    Words,
+    lists,
+    merge_by_owner,
+    offsets,
+    ranges_of,
+    span_lists,
+    unfold,
+)
+from postsieve.llm.fm_index import FMIndex
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.tasks import Columns, private, utf8, with_computed
 from postsieve.scratch import stashed
@@ -29,14 +38,25 @@ _IDS = "array<string>"
 
 
 @dataclass(frozen=True)
-class _Phrases:
-    """The distinct windows of some benchmark items, and the items that hold each."""
+class _Block:
+    """Benchmark items as numbers in a vocabulary, with the start, width and item of each window."""
 
     vocabulary: pa.Array
-    windows: np.ndarray
-    holders: pa.ListArray
+    words: np.ndarray
+    starts: np.ndarray
+    widths: np.ndarray
+    items: np.ndarray
     item_ids: pa.Array
 
+    @classmethod
+    def of(cls, items: list[tuple[str, bytes]], window: int) -> "_Block":
+        texts = Texts.of(pa.array([text for _, text in items], pa.binary()))
+        words = texts.lower().words(SEPARATORS)
+        (numbers, vocabulary), widths = words.encode(), np.minimum(words.counts, window)
+        item, place = unfold(np.where(widths > 0, words.counts - widths + 1, 0))
+        windows = (it.astype(np.int32) for it in (words.bounds[item] + place, widths[item], item))
+        return cls(vocabulary, numbers, *windows, pa.array([it for it, _ in items], pa.string()))
+
 
 def find_contamination(
     docs: DataFrame,
@@ -44,7 +64,7 @@ def find_contamination(
     window: int = 13,
     min_percent: int = 5,
     shard_bytes: int = 2 << 20,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Mark what the ``text`` of ``docs`` shares with ``benchmark``, a table of ``item_id, text``.
 
@@ -57,9 +77,12 @@ def find_contamination(
     * ``contaminated`` if there are hits and they are at least ``min_percent`` of the words.
 
     Null and empty texts have no words, on either side. Items with one id are one item, and a null
-    id is listed as the empty string. Repeated rows get equal results. A text longer than
-    ``shard_bytes`` is a shard of its own. The benchmark is broadcast in blocks of at most
-    ``block_bytes`` or one item; each further block costs one more pass over the documents.
+    id is listed as the empty string. Repeated rows get equal results, either table may be empty,
+    and the added columns replace any of their names.
+
+    The benchmark is broadcast in blocks of at most ``block_bytes`` or one item; each further block
+    costs another pass over the texts. A shard has ``shard_bytes``, or as many as the block so that
+    the search does not outweigh the indexing. A longer text is a shard of its own.
     """
     hits, found = private("hits"), private("found")
     schema = f"n_words long, n_hit long, removal_spans {SPANS}, {hits} {SPANS}, {found} {_IDS}"
@@ -67,14 +90,15 @@ def find_contamination(
     none = {hits: F.array().cast(SPANS), "item_ids": F.array().cast(_IDS)}
     docs = docs.withColumns(none)
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = context.broadcast(_phrases(items, window))
+        block = context.broadcast(_Block.of(items, window))
 
-        def search(shard: pa.Array, known: pa.Array, phrases=phrases) -> Columns:
+        def search(shard: pa.Array, known: pa.Array, block=block) -> Columns:
             names = ("n_words", "n_hit", "removal_spans", hits, found)
-            return dict(zip(names, _search_shard(Texts.of(shard), known, phrases.value)))
+            return dict(zip(names, _search_shard(Texts.of(shard), known, block.value)))
 
         docs = stashed(docs) if number else docs
-        docs = with_computed(docs, search, schema, "text", F.col(hits), portion_bytes=shard_bytes)
+        size = max(shard_bytes, sum(len(text) for _, text in items))
+        docs = with_computed(docs, search, schema, "text", F.col(hits), portion_bytes=size)
         docs = docs.withColumn("item_ids", F.sort_array(F.array_union("item_ids", found)))
     is_much = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     marked = docs.drop(hits, found).withColumn("contaminated", is_much)
@@ -95,67 +119,52 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def _phrases(items: list[tuple[str, bytes]], window: int) -> _Phrases:
-    texts = Texts.of(pa.array([text for _, text in items], pa.binary()))
-    words = texts.lower().words(SEPARATORS)
-    numbers, vocabulary = words.encode()
-    widths = np.minimum(words.counts, window)
-    holders, place = unfold(np.where(widths > 0, words.counts - widths + 1, 0))
-    windows = np.full((len(holders), window), NO_SYMBOL, np.int32)
-    for step in range(window):
-        rows = np.flatnonzero(step < widths[holders])
-        windows[rows, step] = numbers[words.bounds[holders[rows]] + place[rows] + step]
-    distinct, which = np.unique(windows, axis=0, return_inverse=True)
-    which, holders = _distinct_pairs(which, holders)
-    item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-    return _Phrases(vocabulary, distinct, lists(which, pa.array(holders), len(distinct)), item_ids)
-
-
-def _search_shard(texts: Texts, known: pa.ListArray, phrases: _Phrases) -> tuple:
+def _search_shard(texts: Texts, known: pa.ListArray, block: _Block) -> tuple:
     """Per text: words, hit words, their spans in code points and in words, and the items found.
 
     ``known`` has the spans, in words, that earlier blocks of the benchmark have hit.
     """
-    words, count = texts.lower().words(SEPARATORS), len(texts)
-    origins = words.bounds + np.arange(count + 1)
-    windows, positions = _occurrences(words, phrases)
-    lengths = np.count_nonzero(phrases.windows[windows] != NO_SYMBOL, axis=1)
+    words = texts.lower().words(SEPARATORS)
+    origins = words.bounds + np.arange(len(texts) + 1)
+    positions, phrases, widths, holders = _occurrences(words, block)
     owners = np.searchsorted(origins, positions, "right") - 1
     starts = positions - origins[owners]
-    hits = merge_by_owner(*map(np.append, (owners, starts, starts + lengths), ranges_of(known)))
+    found = owners, starts, starts + widths[phrases]
+    hits = merge_by_owner(*map(np.append, found, ranges_of(known)))
+
+    owners, phrases = _distinct_pairs(owners, phrases)
+    holders = holders.take(phrases)
+    owners, items = _distinct_pairs(owners.repeat(holders.value_lengths()), holders.flatten())
     return (
         words.counts,
         words.covered(*hits),
         texts.spans(words, *hits),
-        span_lists(*hits, count),
-        _items_found(owners, windows, phrases, count),
+        span_lists(*hits, len(texts)),
+        lists(owners, block.item_ids.take(items), len(texts)),
     )
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """The window and the position in the indexed shard of every occurrence."""
+def _occurrences(words: Words, block: _Block) -> tuple:
+    """Each occurrence's position in the shard and phrase, and each phrase's width and items."""
     numbers, vocabulary = words.encode()
     symbols = np.full(len(words) + len(words.counts), _DOCUMENT_END, np.int32)
     symbols[np.arange(len(words)) + words.owners] = numbers + _DOCUMENT_END + 1
     index = FMIndex(symbols)
 
-    # Words that the shard lacks translate to the document end, which no window may hold.
-    in_shard = pc.index_in(phrases.vocabulary, vocabulary).fill_null(-1).to_numpy()
-    translated = np.append(in_shard + _DOCUMENT_END + 1, np.int32(NO_SYMBOL))[phrases.windows]
-    possible = np.flatnonzero((translated != _DOCUMENT_END).all(axis=1))
-    first_rows, counts = index.search(translated[possible])
-    which, place = unfold(counts)
-    return possible[which], index.locate(first_rows[which] + place)
-
-
-def _items_found(
-    owners: np.ndarray, windows: np.ndarray, phrases: _Phrases, count: int
-) -> pa.Array:
-    owners, windows = _distinct_pairs(owners, windows)
-    holders = phrases.holders.take(windows)
-    owners = np.repeat(owners, holders.value_lengths().to_numpy())
-    owners, items = _distinct_pairs(owners, holders.flatten().to_numpy())
-    return lists(owners, phrases.item_ids.take(items), count)
+    in_shard = pc.index_in(block.vocabulary, vocabulary).fill_null(-1).to_numpy()[block.words]
+    missing = offsets(in_shard < 0)
+    windows = np.flatnonzero(missing[block.starts] == missing[block.starts + block.widths])
+    wanted = in_shard + _DOCUMENT_END + 1, block.starts[windows], block.widths[windows]
+    rows, counts = index.search(*wanted)
+    windows, rows, counts = (values[counts > 0] for values in (windows, rows, counts))
+
+    # Equal windows end up at the same rows, so each phrase is located only once.
+    widths = block.widths[windows]
+    _, firsts, phrase_of = np.unique(rows << 32 | widths, return_index=True, return_inverse=True)
+    phrases, place = unfold(counts[firsts])
+    phrase_of, items = _distinct_pairs(phrase_of, block.items[windows])
+    holders = lists(phrase_of, pa.array(items), len(firsts))
+    return index.locate(rows[firsts][phrases] + place), phrases, widths[firsts], holders
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,9 +2,6 @@
 
 import numpy as np
 
-# In a phrase, this marks a place that holds no symbol.
-NO_SYMBOL = -1
-
 
 class FMIndex:
     """Finds phrases in a sequence of positive symbols without keeping the sequence.
@@ -21,13 +18,19 @@ class FMIndex:
         self._preceding = WaveletTree(text[suffixes - 1])
         self._sampled, self._positions = BitVector(is_sampled), suffixes[is_sampled]
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By backward search, the first row and the number of rows that start with each phrase."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self._rows)
-        for symbols in phrases.T[::-1]:
-            live = np.flatnonzero((low < high) & (symbols != NO_SYMBOL))
-            ends = np.stack((low[live], high[live]))
-            low[live], high[live] = self._preceding.sorted_rank(ends, symbols[live])
+    def search(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first row and the number of rows that begin with each phrase, by backward search.
+
+        A phrase is that many of the ``symbols`` from its start on; all must occur in the index.
+        """
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self._rows)
+        live, matched = np.arange(len(starts)), 0
+        while len(live := live[(low[live] < high[live]) & (lengths[live] > matched)]):
+            matched += 1
+            ends, wanted = np.stack((low[live], high[live])), starts[live] + lengths[live] - matched
+            low[live], high[live] = self._preceding.sorted_rank(ends, symbols[wanted])
         return low, high - low
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postsieve.llm.decontamination import find_contamination
-from postsieve.llm.fm_index import NO_SYMBOL, FMIndex, suffix_array
+from postsieve.llm.fm_index import FMIndex, suffix_array
 from postsieve.operators.frames import local_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
@@ -44,9 +44,9 @@ def test_suffixes_are_sorted(values):
 @given(symbols, st.lists(st.integers(1, 3), min_size=1, max_size=5), st.integers(1, 9))
 @settings(deadline=None)
 def test_the_index_locates_every_occurrence(values, phrase, sample_rate):
-    text = [*values, 3]
+    text = [*values, 1, 2, 3]
     index = FMIndex(np.array(text), sample_rate)
-    [first], [count] = index.search(np.array([[*phrase, NO_SYMBOL]]))
+    [first], [count] = index.search(np.array([2, *phrase]), np.array([1]), np.array([len(phrase)]))
     expected = [at for at, it in enumerate(plain.windows(text, len(phrase))) if list(it) == phrase]
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
