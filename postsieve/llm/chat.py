@@ -101,7 +101,8 @@ def parse_transcripts(rows: DataFrame, model: TranscriptModel) -> DataFrame:
 
     Markers and the white space around a turn are dropped, and all else is kept. A null or blank
     transcript has no turns and renders as the empty string. Of equally likely readings, that with
-    the earlier roles wins. Repeated rows get equal results. Nothing is shuffled.
+    the earlier roles wins. Repeated rows get equal results, an empty table stays empty, and the
+    added columns replace any of their names. Nothing is shuffled.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 

@@ -130,7 +130,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from all of ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model saw no
-    labels. A tie goes to the first language by name. Repeated rows get equal results.
+    labels. A tie goes to the first language by name. Repeated rows get equal results, an empty
+    table stays empty, and the added columns replace any of their names.
     """
     lettered = F.when(has_letter(), F.col("text"))
     return with_computed(docs, model.predict, "lang_pred string, score double", lettered)

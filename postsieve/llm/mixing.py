@@ -42,7 +42,8 @@ class Mix:
     def corpus(self) -> DataFrame:
         """The input row of every copy taken, with its ``epoch`` and ``mix_position``, both from 0.
 
-        Rows that agree in id, text and source stand in for each other.
+        Rows that agree in id, text and source stand in for each other. The two added columns
+        replace any of their names.
         """
         keys = {**document_key(), "source_key": _source_key()}
         working, copies = {name: private(name) for name in keys}, private("copies")
@@ -69,7 +70,8 @@ def mix_sources(
 
     Null is a source of its own, and the last. Texts without words, null included, have size 0 and
     are never taken. Repeated rows count as separate documents. Equal finish times go to the earlier
-    source. The result depends on ``seed`` and the rows, not on their order or partitioning.
+    source. The result depends on ``seed`` and the rows, not on their order or partitioning. A
+    text is never cut, however long. An empty table gives an empty mix; other columns play no part.
     """
     sized = stashed(
         docs.select("doc_id", F.col("source").cast("string"), "text")

@@ -91,7 +91,8 @@ def find_personal_data(
     Valid e-mail and IP addresses, card numbers and international phone numbers are ``is_certain``
     and always listed. Other candidates are added, the likeliest first, if their ``probability``
     reaches the minimum and they overlap no span already listed. Null and empty texts have no
-    spans. Repeated rows get equal results. Nothing is shuffled.
+    spans. Repeated rows get equal results, an empty table stays empty, and an input column of that
+    name is replaced. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

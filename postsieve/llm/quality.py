@@ -85,7 +85,9 @@ def judge_quality(
     * ``base_failed`` if the text is too short or too repetitive, whatever its score;
     * ``kept`` if it is neither and reaches ``min_score``.
 
-    A null or empty text has counts of zero and is too short. Repeated rows get equal results.
+    A null or empty text has counts of zero and is too short, and a long one is read to its end.
+    Repeated rows get equal results, an empty table stays empty, and the added columns replace any
+    of their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     measured = with_computed(docs, lambda column: _signals(column, shared.value), _SIGNALS)

@@ -96,8 +96,9 @@ def find_secrets(
     These are spans with a ``kind``, ordered by start and then by rule. ``path_columns`` name a
     version, as a path and a commit would; they spread the rows of a blob that is very common.
 
-    Null is the empty blob and has no secrets. Repeated rows get equal results. A run's findings
-    enter the ledger whole or not at all, and runs that overlap at worst repeat each other's work.
+    Null is the empty blob and has no secrets, and a long text is read to its end. Repeated rows get
+    equal results, an empty table stays empty, and an input column ``secrets`` is replaced. Findings
+    enter the ledger all at once or not at all; runs that overlap at worst repeat each other's work.
     """
     ledger = Location(versions.sparkSession, ledger_folder)
     ledger.create()

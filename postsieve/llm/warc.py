@@ -44,7 +44,8 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty for null. Of the pages with one payload of at least
     ``min_revisit_bytes``, that with the smallest id is a response, and the others are revisits that
     refer to it and leave the payload out. A tie goes to the first URL; rows that are equal even in
-    that get equal records. A null URL is ``about:blank``, and white space in one is escaped.
+    that get equal records. A null URL is ``about:blank``, and white space in one is escaped. Pages
+    of any size are stored whole, other columns are ignored, and an empty table gives no archive.
 
     An archive is renamed into place when it is complete, and a repeated task writes the same name,
     so a lost executor leaves neither half an archive nor a second copy.
