@@ -1,13 +1,14 @@
 """Spans of a text: ``start`` and exclusive ``end`` in code points, some with a ``kind``."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.tasks import Columns, private, with_computed
-
 SPANS = "array<struct<start: int, end: int>>"
 
+# With four bytes to every code point, a piece is cut out without reading the text before it.
+_WIDE, _WIDTH = "UTF-32", 4
+_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+
 
 def listed(spans: Column | str) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
@@ -18,25 +19,31 @@ def listed(spans: Column | str) -> Column:
 def replace_spans(docs: DataFrame, spans: str, into: str, placeholder: str = "") -> DataFrame:
     """Add ``text`` as ``into``, with a placeholder in place of each span; null stays null.
 
-    The spans must be ordered by their start. The placeholder may name a span's fields, as in
-    ``<{kind}>``; spans that overlap share that of the first. Texts without spans stay in the JVM.
+    The spans must be ordered by their start. In the placeholder, ``{kind}`` stands for a span's
+    kind; spans that overlap share that of the first.
     """
-    changed, has_spans = private("changed"), F.size(spans) > 0
 
-    def replace(texts: pa.Array, span_lists: pa.Array) -> Columns:
-        pairs = zip(texts.to_pylist(), span_lists.to_pylist())
-        return {changed: [_replaced(text, found or [], placeholder) for text, found in pairs]}
+    def filler(span: Column) -> Column:
+        if "{kind}" not in placeholder:
+            return F.lit(placeholder)
+        return F.replace(F.lit(placeholder), F.lit("{kind}"), span["kind"])
+
+    def rebuild(prepared: Column) -> Column:
+        wide, ends = prepared["wide"], prepared["ends"]
+
+        def cut(start: Column, size: Column) -> Column:
+            piece = F.substring(wide, _WIDTH * start + 1, size)
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), _WIDE)
 
-    affected = F.when(has_spans, F.col("text"))
-    docs = with_computed(docs, replace, f"{changed} string", affected, F.col(spans))
-    result = F.when(has_spans, F.col(changed)).otherwise(F.col("text"))
-    return docs.withColumn(into, result).drop(changed)
+        def up_to(span: Column, place: Column) -> Column:
+            done = F.zeroifnull(F.get(ends, place - 1))
+            gap = span["start"] - done
+            return F.when(gap >= 0, F.concat(cut(done, _WIDTH * gap), filler(span)))
 
+        rest = cut(F.array_max(ends), F.length(wide))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-def _replaced(content: bytes, spans: list[dict], placeholder: str) -> str:
-    text, pieces, done = content.decode(errors="replace"), [], 0
-    for span in spans:
-        if span["start"] >= done:
-            pieces += text[done : span["start"]], placeholder.format_map(span)
-        done = max(done, span["end"])
-    return "".join(pieces) + text[done:]
+    wide = F.encode(F.make_valid_utf8("text"), _WIDE).alias("wide")
+    once = F.array(F.struct(wide, F.sort_array(F.col(spans)["end"]).alias("ends")))
+    result = F.when(F.size(spans) > 0, F.transform(once, rebuild)[0]).otherwise(F.col("text"))
+    return docs.withColumn(into, result)

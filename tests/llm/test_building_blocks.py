@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Texts, merge_ranges, portions
-from postsieve.llm.shuffles import lookup, with_offsets
+from postsieve.llm.shuffles import spread_join, with_offsets
 from postsieve.llm.spans import replace_spans
 from postsieve.llm.tasks import with_computed
 from postsieve.operators.frames import local_rows
@@ -49,20 +49,24 @@ def test_a_computed_column_is_computed_once_even_under_a_filter(spark):
 def test_overlapping_spans_share_one_placeholder(spark):
     schema = "text string, found array<struct<kind: string, start: int, end: int>>"
     spans = [("a", 1, 4), ("b", 2, 5), ("c", 6, 7)]
-    rows = spark.createDataFrame([("é😀23456", spans), ("same", []), (None, [])], schema)
+    rows = spark.createDataFrame([("é😀234\ufeff6", spans), ("same", []), (None, [])], schema)
     replaced = replace_spans(rows, "found", "text", "<{kind}>")
-    assert [row.text for row in replaced.collect()] == ["é<a>5<c>", "same", None]
+    assert [row.text for row in replaced.collect()] == ["é<a>\ufeff<c>", "same", None]
 
 
-def test_a_shuffled_lookup_spreads_a_hot_key(shuffling):
-    session = shuffling.newSession()
-    for name, value in shuffling.conf.getAll.items():
-        if "Lookup" in name or "Broadcast" in name:
-            session.conf.set(name, value)
+def test_very_many_spans_in_a_very_long_text_take_linear_time(spark):
+    spans = "transform(sequence(0, 299999), n -> named_struct('start', 3 * n, 'end', 3 * n + 2))"
+    rows = spark.range(1).selectExpr("repeat('éé.', 300000 + int(id)) AS text", f"{spans} AS found")
+    assert replace_spans(rows, "found", "text").select("text").first().text == "." * 300_000
+
+
+def test_a_hot_key_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, -1, id)"))
     table = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("least"))
-    joined = lookup(rows, table, {"key": F.col("key")}, spread=F.col("id"))
+    joined = spread_join(rows, table, {"key": F.col("key")}, spread=F.col("id"))
     assert joined.where("least = greatest(key, 0)").count() == joined.count() == 30_000
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("least")).collect()
     assert max(load for _, load in loads) < 7_500
