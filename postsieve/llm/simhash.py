@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from postsieve.llm.arrays import portions, scrambled
-from postsieve.llm.shuffles import document_key, lookup
+from postsieve.llm.shuffles import document_key, lookup, spread_join
 from postsieve.llm.tasks import Batches, Columns, map_batches, private, with_computed
 from postsieve.operators.frames import union_all
 from postsieve.operators.graphs import connected_components
@@ -37,16 +37,17 @@ def find_near_duplicates(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that
     links reach. Its id is its smallest ``doc_id``, and null only if all are null. Texts without
     words, null included, have the fingerprint zero and are linked like any other. Every row is
-    returned, and rows that share an id are still judged by their own texts.
+    returned, and rows that share an id are still judged by their own, whole texts. An empty table
+    stays empty, and the added columns replace any of their names.
 
     Cells with more than ``cell_size`` distinct fingerprints are split until they fit.
     """
     prints = _fingerprints(docs, shingle_words)
     groups = _groups(prints, max_distance, cell_size).drop("keeper")
-    grouped = lookup(prints, groups, {"fingerprint": F.col("fingerprint")}, F.col("doc_order"))
+    grouped = spread_join(prints, groups, {"fingerprint": F.col("fingerprint")}, F.col("doc_order"))
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     table = grouped.select(*document_key(), "fingerprint", component_id)
-    return lookup(docs, stashed(table), document_key())
+    return spread_join(docs, stashed(table), document_key())
 
 
 def drop_near_duplicates(
@@ -59,7 +60,7 @@ def drop_near_duplicates(
     prints, key, stays = _fingerprints(docs, shingle_words), document_key(), private("stays")
     groups = _groups(prints, max_distance, cell_size)
     by_print = {"fingerprint": F.col("fingerprint")}
-    grouped = lookup(prints, groups, by_print, F.col("doc_order"), how="inner")
+    grouped = spread_join(prints, groups, by_print, F.col("doc_order"), how="inner")
     is_keeper = F.struct(*key) == F.col("keeper")
     exceptions = grouped.where(~is_keeper | (F.col("rows") > 1))
     exceptions = stashed(exceptions.select(*key, is_keeper.alias(stays)))
@@ -116,7 +117,7 @@ def _groups(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     least = [F.min(name).alias(name) for name in ("component_id", "keeper")]
     firsts = members.groupBy("component").agg(F.count("*").alias("uses"), *least)
     by_component = {"component": F.col("component")}
-    named = lookup(members, stashed(firsts), by_component, F.col("fingerprint"))
+    named = spread_join(members, stashed(firsts), by_component, F.col("fingerprint"))
     return stashed(named.drop("component"))
 
 
