@@ -50,8 +50,12 @@ _MAX_BROADCAST_SHARDS = 64
 _MIN_READERS_PER_LANE = 2_000
 _PLACE = ("doc_order", "text_hash", "first_word")
 _MATCHES = "doc_order long, text_hash long, start int, end int"
-# Every step ends in a stored table, so its shuffle files can go as soon as it is done.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SEARCH_SETTINGS = {
+    # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The sorts fill the heap, which leaves little room for large batches beside it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def remove_repeated_spans(
@@ -64,14 +68,15 @@ def remove_repeated_spans(
     ``n_removed``, the ``removal_spans`` in code points, and ``kept_text`` without them.
 
     Null and short texts stay as they are. Rows that agree in id and text are one document and get
-    equal results; between different texts under one id, a hash of the text sets the order.
+    equal results; between different texts under one id, a hash of the text sets the order. Long
+    texts are read whole, an empty table stays empty, and added columns replace any of their names.
 
     The automata of the most visited shards are broadcast, up to ``broadcast_bytes`` compressed.
     Text for any other shard is shuffled to tasks that build its automaton. The result is the same.
     """
     keyed = docs.select("doc_id", "text").withColumns(document_key())
     ranges = private("ranges")
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+    with overridden(docs.sparkSession, _SEARCH_SETTINGS):
         passages = _candidate_passages(keyed.withColumn("text", utf8("text")), window)
         matches = _stream(*_shards(passages, window, shard_words), window, broadcast_bytes)
         by_document = matches.groupBy(*document_key())
