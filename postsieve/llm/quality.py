@@ -101,7 +101,8 @@ def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
     judged = labels.select("doc_id", (F.col("quality").cast("double") != 0).alias("is_good"))
-    chosen = judged.dropna().distinct().orderBy(F.xxhash64("doc_id"), "is_good").limit(max_rows)
+    usable = judged.dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "is_good").limit(max_rows)
     texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     drawn = texts.select("text", "is_good", F.xxhash64("text", "is_good").alias("draw"))
     sample = stashed(drawn.distinct()).where(F.length("text") <= max_bytes)

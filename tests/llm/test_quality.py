@@ -74,6 +74,11 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score
     assert [row.quality_score for row in judged.collect()] == pytest.approx([score] * 4)
 
 
+def test_labels_of_other_documents_do_not_use_up_the_sample(spark):
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 4 AS quality")
+    assert train_quality_model(documents(spark, sample(range(40))), labels, max_rows=30).slope > 0
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, train_quality_model(docs, local_rows(spark, [], LABELS))).isEmpty()
