@@ -101,7 +101,10 @@ def has_letter(text: str = "text") -> Column:
 
 
 def train_language_model(
-    docs: DataFrame, max_examples: int = 8_000, excerpt_bytes: int = 512, steps: int = 800
+    docs: DataFrame,
+    max_examples: int = 8_000,
+    excerpt_bytes: int = 512,
+    steps_per_language: int = 200,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, ignoring rows without a language or without a letter.
 
@@ -123,6 +126,7 @@ def train_language_model(
         .agg(F.min_by("excerpt", "draw").alias("excerpt"))
     )
     rows = sample.toArrow().sort_by([("lang", "ascending"), ("slot", "ascending")])
+    steps = steps_per_language * len(rows["lang"].unique())
     return fit_network(rows["excerpt"].combine_chunks(), rows["lang"].to_pylist(), steps)
 
 

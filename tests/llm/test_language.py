@@ -23,7 +23,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return train_language_model(labelled, steps=150)
+    return train_language_model(labelled, steps_per_language=50)
 
 
 def predictions(spark, model, *texts):
@@ -54,7 +54,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_partitioning_and_copies_do_not_change_the_model(labelled, model):
-    again = train_language_model(labelled.union(labelled).repartition(5), steps=150)
+    again = train_language_model(labelled.union(labelled).repartition(5), steps_per_language=50)
     assert np.array_equal(again.filters, model.filters)
 
 
