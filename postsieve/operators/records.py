@@ -1,6 +1,7 @@
 """Topic records: telling usable posts from dead letters, and decoding payloads into columns."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def value_bytes() -> Column:
 
 def with_message(records: DataFrame, codec: Codec = JSON) -> DataFrame:
     """Add the decoded payload as ``message``; null if it cannot be decoded."""
-    return with_pinned(records, "message", codec.decode(F.col("value")))
+    return with_pinned(records, "message", _decoded_value(codec))
 
 
 def check(
@@ -140,6 +141,12 @@ def raw_position(rows: DataFrame) -> list[Column]:
     return [place(name) for name in _PLACE]
 
 
+@lru_cache(maxsize=16)
+def _decoded_value(codec: Codec) -> Column:
+    """The expression is large, so it is built once and not for every batch."""
+    return codec.decode(F.col("value"))
+
+
 def _is_object() -> Column:
     """Finding one key that nearly all messages have is much cheaper than the general test."""
     return F.isnotnull(documents.string("message", "type")) | documents.is_object("message")

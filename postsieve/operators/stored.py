@@ -1,6 +1,7 @@
 """Rows of the post table: what their ``extras`` say, and the hops their stamps record."""
 
 from collections.abc import Mapping
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,13 @@ def known_author() -> Column:
 
 def with_parsed_extras(stored: DataFrame) -> DataFrame:
     """Add ``extras`` as the variant ``parsed_extras``; null, and so without keys, if unreadable."""
-    return with_pinned(stored, "parsed_extras", documents.parse("extras"))
+    return with_pinned(stored, "parsed_extras", _parsed_extras())
+
+
+@cache
+def _parsed_extras() -> Column:
+    """The expression is large, so it is built once and not for every batch."""
+    return documents.parse("extras")
 
 
 def annotate(stored: DataFrame) -> DataFrame:
