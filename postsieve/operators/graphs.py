@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.operators.frames import cached, join_with_hubs, union_all
+from postsieve.operators.frames import Lookup, cached, join_with_hubs, union_all
 from postsieve.scratch import checkpointed, stashed
 from postsieve.session import SHUFFLE_PARTITIONS
 
@@ -30,8 +30,9 @@ def connected_components(edges: DataFrame, hub_links: int = _EDGES_PER_SHARD) ->
         unsettled, most_links = nodes.select(F.count_if(~F.col("settled")), F.max("links")).first()
         if not unsettled:
             return nodes.select("node", F.col("least").alias("component"))
-        handed_on = checkpointed(_large_star(links, nodes, has_hubs=most_links > hub_links))
-        links = stashed(_small_star(handed_on))
+        has_hubs = most_links > hub_links
+        handed_on = checkpointed(_large_star(links, nodes, has_hubs))
+        links = stashed(_small_star(handed_on, has_hubs))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -48,16 +49,19 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
     """Hand each node's greater neighbours on to its least one."""
     least = nodes.select(F.col("node").alias("low"), "least", "links")
-    joined = join_with_hubs(links, least, "low", "links") if has_hubs else links.join(least, "low")
-    return joined.select("high", F.col("least").alias("low"))
+    return _with_least(links, least, "low", has_hubs).select("high", F.col("least").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    least = checkpointed(links.groupBy("high").agg(F.min("low").alias("least")))
+    least = links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("links"))
+    joined = _with_least(links, checkpointed(least), "high", has_hubs)
     other_end = F.coalesce(F.nullif("low", "least"), "high")
-    moved = links.join(least, "high").select(other_end.alias("high"), F.col("least").alias("low"))
-    return moved.distinct()
+    return joined.select(other_end.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _with_least(links: DataFrame, least: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    return join_with_hubs(links, least, end, "links") if has_hubs else links.join(least, end)
 
 
 def page_rank(
@@ -106,17 +110,14 @@ def _sharded(
     out = edges.groupBy(F.col("source").alias("node")).count()
     shards = F.ceil(F.coalesce("count", F.lit(1)) / edges_per_shard)
     sized = stashed(nodes.join(out, "node", "left").withColumn("shards", shards))
-    targets = sized.selectExpr("node AS target", "shards AS target_shards")
-    links = (
-        edges.withColumnRenamed("source", "node")
-        .join(sized, "node")
-        .join(targets, "target")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-            (damping / F.col("count")).alias("share"),
-            *targets.columns,
-        )
+    split = sized.where("shards > 1").selectExpr("node AS target", "shards AS target_shards")
+    leaving = join_with_hubs(edges.withColumnRenamed("source", "node"), sized, "node", "count")
+    links = Lookup.of(split).join(leaving, ["target"], spread="node", how="left").select(
+        "node",
+        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+        (damping / F.col("count")).alias("share"),
+        "target",
+        F.coalesce("target_shards", F.lit(1)).alias("target_shards"),
     )
     loops = sized.selectExpr("node", "0", "0", "node", "shards")
     (size,) = _sums(sized, ["1 + coalesce(count, 0)"])
