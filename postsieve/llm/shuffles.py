@@ -27,6 +27,11 @@ def document_key() -> dict[str, Column]:
     return {"doc_order": null_last("doc_id"), "text_hash": F.xxhash64("text")}
 
 
+def holding_task() -> Column:
+    """What spreads rows that are equal in every column. A repeated task gets the same rows."""
+    return F.spark_partition_id()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -50,7 +55,7 @@ def spread_join(
     """Give ``rows`` the columns of a stored ``table``; ``keys`` computes its key columns for them.
 
     If keys can be hot, the table must list them with their number of rows as ``uses``. The rows of
-    such a key are then dealt over several tasks by the value of ``spread``.
+    such a key are then dealt over several tasks, by ``spread`` and by the task that holds them.
     """
     added = [name for name in table.columns if name not in (*keys, "uses")]
     working = {name: private(name) for name in table.columns}
@@ -65,7 +70,8 @@ def spread_join(
         count, taken, offered = private("lanes"), private("lane"), private("lane")
         hot = table.where(lanes > 1).select(*key_names, lanes.alias(count))
         rows = rows.join(F.broadcast(hot), on, "left").drop(*key_names)
-        rows = rows.withColumn(taken, F.pmod(F.xxhash64(spread), F.coalesce(count, F.lit(1))))
+        draw = F.xxhash64(spread, holding_task())
+        rows = rows.withColumn(taken, F.pmod(draw, F.coalesce(count, F.lit(1))))
         table = table.withColumn(offered, F.explode(F.sequence(F.lit(0), lanes - 1)))
         joined = rows.join(table, [*on, F.col(taken) == F.col(offered)], how)
         joined = joined.drop(count, taken, offered)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from postsieve.llm.arrays import portions, scrambled
-from postsieve.llm.shuffles import document_key, lookup, spread_join
+from postsieve.llm.shuffles import document_key, holding_task, lookup, spread_join
 from postsieve.llm.tasks import Batches, Columns, map_batches, private, with_computed
 from postsieve.operators.frames import union_all
 from postsieve.operators.graphs import connected_components
@@ -46,8 +46,9 @@ def find_near_duplicates(
     groups = _groups(prints, max_distance, cell_size).drop("keeper")
     grouped = spread_join(prints, groups, {"fingerprint": F.col("fingerprint")}, F.col("doc_order"))
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    table = grouped.select(*document_key(), "fingerprint", component_id)
-    return spread_join(docs, stashed(table), document_key())
+    uses = F.col("rows").alias("uses")
+    table = grouped.select(*document_key(), "fingerprint", component_id, uses)
+    return spread_join(docs, stashed(table), document_key(), holding_task())
 
 
 def drop_near_duplicates(
@@ -63,9 +64,10 @@ def drop_near_duplicates(
     grouped = spread_join(prints, groups, by_print, F.col("doc_order"), how="inner")
     is_keeper = F.struct(*key) == F.col("keeper")
     exceptions = grouped.where(~is_keeper | (F.col("rows") > 1))
-    exceptions = stashed(exceptions.select(*key, is_keeper.alias(stays)))
-    single = lookup(docs, exceptions, key).where(F.col(stays).isNull()).drop(stays)
-    repeated = lookup(docs, exceptions.where(stays), key, how="inner").drop(stays)
+    exceptions = exceptions.select(*key, is_keeper.alias(stays), F.col("rows").alias("uses"))
+    exceptions = stashed(exceptions)
+    single = lookup(docs, exceptions, key, holding_task()).where(F.isnull(stays)).drop(stays)
+    repeated = lookup(docs, exceptions.where(stays), key, holding_task(), "inner").drop(stays)
     row = F.struct("*")
     one_each = repeated.groupBy(*key.values()).agg(F.min_by(row, F.to_json(row)).alias(stays))
     return single.union(one_each.select(f"{stays}.*"))

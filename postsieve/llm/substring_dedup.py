@@ -28,7 +28,14 @@ from postsieve.llm.arrays import (
     ranges_of,
     span_lists,
 )
-from postsieve.llm.shuffles import document_key, lane_count, lookup, spread_join, with_offsets
+from postsieve.llm.shuffles import (
+    document_key,
+    holding_task,
+    lane_count,
+    lookup,
+    spread_join,
+    with_offsets,
+)
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.suffix_automaton import SuffixAutomaton
 from postsieve.llm.tasks import (
@@ -79,14 +86,20 @@ def remove_repeated_spans(
     with overridden(docs.sparkSession, _SEARCH_SETTINGS):
         passages = _candidate_passages(keyed.withColumn("text", utf8("text")), window)
         matches = _stream(*_shards(passages, window, shard_words), window, broadcast_bytes)
-        by_document = matches.groupBy(*document_key())
-        found = stashed(by_document.agg(F.collect_set(F.struct("start", "end")).alias(ranges)))
+        found = stashed(_distinct_ranges(matches, list(document_key()), ranges))
     schema = f"n_words long, n_removed long, removal_spans {SPANS}"
-    marked = lookup(docs, found, document_key())
+    marked = lookup(docs, found, document_key(), holding_task())
     measured = with_computed(marked, _measure, schema, "text", F.col(ranges)).drop(ranges)
     return replace_spans(measured, "removal_spans", "kept_text")
 
 
+def _distinct_ranges(rows: DataFrame, document: list[str], name: str) -> DataFrame:
+    """Each document's ranges of ``start, end``. They come once per row, which gives ``uses``."""
+    ranges = F.collect_set(F.struct("start", "end"))
+    uses = F.floor(F.count("*") / F.size(ranges))
+    return rows.groupBy(*document).agg(ranges.alias(name), uses.alias("uses"))
+
+
 def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     """Stretches of bounded length that hold every window whose anchor occurs more than once."""
 
@@ -97,8 +110,8 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
 
     def merge(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            merged = merge_by_owner(*ranges_of(batch["windows"]))
-            yield {"doc": batch["doc"], "windows": span_lists(*merged, len(batch))}
+            merged = span_lists(*merge_by_owner(*ranges_of(batch["windows"])), len(batch))
+            yield {"doc": batch["doc"], "windows": merged, "uses": batch["uses"]}
 
     def cut(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
@@ -112,11 +125,11 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.select(doc.alias("doc"), "text")
     anchors = map_batches(texts, anchor, "anchor long, doc long, run long")
     start, count = F.shiftright("run", 16).cast("int"), (F.col("run") % (1 << 16)).cast("int")
-    windows = F.collect_set(F.struct(start.alias("start"), (start + count).alias("end")))
     shared = _repeated(anchors, "anchor", spread=F.col("doc"))
-    runs = shared.groupBy("doc").agg(windows.alias("windows"))
-    marks = stashed(map_batches(runs, merge, f"doc long, windows {SPANS}"))
-    marked = lookup(docs, marks, {"doc": doc}, how="inner").drop("doc_id")
+    shared = shared.withColumns({"start": start, "end": start + count})
+    runs = _distinct_ranges(shared, ["doc"], "windows")
+    marks = stashed(map_batches(runs, merge, f"doc long, windows {SPANS}, uses long"))
+    marked = lookup(docs, marks, {"doc": doc}, holding_task(), "inner").drop("doc_id")
     schema = "doc_order long, text_hash long, first_word int, n_words int, passage binary"
     digest = F.unhex(F.sha2("passage", 256))
     return stashed(map_records(marked, cut, schema).withColumn("digest", digest))
@@ -245,7 +258,7 @@ def _in_lanes(references: DataFrame, readers: DataFrame, visits: DataFrame) -> D
     lanes = visits.withColumn("lanes", lane_count(visits, "uses", _MIN_READERS_PER_LANE))
     copies = references.join(lanes, "shard").withColumn("is_reader", F.lit(False))
     copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    place = F.xxhash64(*_PLACE)
+    place = F.xxhash64(*_PLACE, holding_task())
     dealt = lookup(readers, lanes, {"shard": F.col("shard")}, place, "inner")
     dealt = dealt.withColumns({"is_reader": F.lit(True), "lane": F.pmod(place, "lanes")})
     both = copies.unionByName(dealt, allowMissingColumns=True).drop("uses", "lanes")

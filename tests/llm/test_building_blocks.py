@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -60,13 +61,15 @@ def test_very_many_spans_in_a_very_long_text_take_linear_time(spark):
     assert replace_spans(rows, "found", "text").select("text").first().text == "." * 300_000
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("spread", ["id", "key"], ids=["different rows", "equal rows"])
+def test_a_hot_key_is_spread_over_tasks(spark, spread):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, -1, id)"))
+    rows = session.range(30_000, numPartitions=64)
+    rows = rows.withColumn("key", F.expr("if(id % 2 = 0, -1, id)"))
     table = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("least"))
-    joined = spread_join(rows, table, {"key": F.col("key")}, spread=F.col("id"))
+    joined = spread_join(rows, table, {"key": F.col("key")}, spread=F.col(spread))
     assert joined.where("least = greatest(key, 0)").count() == joined.count() == 30_000
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("least")).collect()
     assert max(load for _, load in loads) < 7_500
