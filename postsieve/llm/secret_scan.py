@@ -103,12 +103,14 @@ def find_secrets(
     ledger = Location(versions.sparkSession, ledger_folder)
     ledger.create()
     blobs = stashed(versions.groupBy(_address().alias("blob")).agg(F.count("*").alias("uses")))
-    unseen = stashed(_unseen_pairs(blobs, read_ledger(ledger), rules))
+    entries, blob_count = read_ledger(ledger), blobs.count()
+    if ledger.children() and 2 * blob_count < entries.count():
+        entries = _narrowed(entries, blobs)
+    unseen = stashed(_unseen_pairs(blobs, entries, rules))
     if new_blobs := unseen.count():
         contents = versions.select(_address().alias("blob"), "text")
-        # Where few blobs are new, the others are dropped before anything is compressed or moved.
-        if 2 * new_blobs < blobs.count() and is_small(wanted := unseen.select("blob")):
-            contents = contents.join(F.broadcast(wanted), "blob", "semi")
+        if 2 * new_blobs < blob_count:
+            contents = _narrowed(contents, unseen)
         ledger.commit(f"scan-{uuid.uuid4().hex}", _scan(contents, unseen, rules).write.parquet)
     known = blobs.join(_findings(read_ledger(ledger), rules), "blob", "left")
     notable = stashed(known.where(F.col("secrets").isNotNull() | (F.col("uses") > 1)))
@@ -125,6 +127,12 @@ def _address() -> Column:
     return F.unhex(F.sha2(utf8("text"), 256))
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """If the wanted blobs are few enough to broadcast, drop the others before anything is moved."""
+    addresses = wanted.select("blob")
+    return rows.join(F.broadcast(addresses), "blob", "semi") if is_small(addresses) else rows
+
+
 def _unseen_pairs(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     current = _strings(rule.version for rule in rules)

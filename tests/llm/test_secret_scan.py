@@ -66,6 +66,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scans() == {hex_rule.version: 3, pin.version: 2, longer_pin.version: 3}
 
 
+def test_a_small_commit_is_answered_from_a_long_history(either_session, tmp_path):
+    def scan(texts: list[str]) -> list[int]:
+        found = find_secrets(documents(either_session, enumerate(texts)), str(tmp_path))
+        return [len(row.secrets) for row in found.orderBy("doc_id").collect()]
+
+    scan([f"{number} {HEX}" for number in range(30)])
+    assert scan([f"7 {HEX}", "new", f"new {HEX}"]) == [1, 0, 1]
+    assert read_ledger(Location(either_session, str(tmp_path))).count() == 32
+
+
 def test_an_empty_table_leaves_the_ledger_empty(spark, tmp_path):
     assert find_secrets(documents(spark, []), str(tmp_path)).isEmpty()
     assert not list(tmp_path.iterdir())
