@@ -80,23 +80,25 @@ def find_contamination(
     id is listed as the empty string. Repeated rows get equal results, either table may be empty,
     and the added columns replace any of their names.
 
-    The benchmark is broadcast in blocks of at most ``block_bytes`` or one item; each further block
-    costs another pass over the texts. A shard has ``shard_bytes``, or as many as the block so that
-    the search does not outweigh the indexing. A longer text is a shard of its own.
+    The benchmark is broadcast a block at a time, each of at most ``block_bytes`` or one item; each
+    further block costs another pass over the texts. A shard has ``shard_bytes``, or as many as the
+    block so that the search does not outweigh the indexing. A longer text is a shard of its own.
     """
     hits, found = private("hits"), private("found")
     schema = f"n_words long, n_hit long, removal_spans {SPANS}, {hits} {SPANS}, {found} {_IDS}"
     context = docs.sparkSession.sparkContext
     none = {hits: F.array().cast(SPANS), "item_ids": F.array().cast(_IDS)}
-    docs = docs.withColumns(none)
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+    docs, block = docs.withColumns(none), None
+    for items in _blocks(benchmark, block_bytes):
+        if block is not None:
+            docs = stashed(docs)
+            block.destroy()
         block = context.broadcast(_Block.of(items, window))
 
         def search(shard: pa.Array, known: pa.Array, block=block) -> Columns:
             names = ("n_words", "n_hit", "removal_spans", hits, found)
             return dict(zip(names, _search_shard(Texts.of(shard), known, block.value)))
 
-        docs = stashed(docs) if number else docs
         size = max(shard_bytes, sum(len(text) for _, text in items))
         docs = with_computed(docs, search, schema, "text", F.col(hits), portion_bytes=size)
         docs = docs.withColumn("item_ids", F.sort_array(F.array_union("item_ids", found)))
