@@ -19,6 +19,7 @@ from postsieve.session import is_local
 PORTION_BYTES = 256 << 10
 _ROWS_PER_BATCH = 500
 _BYTES_PER_BATCH = 4 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Mapping[str, Iterable]
 type Batches = Iterator[pa.RecordBatch]
@@ -52,7 +53,7 @@ def with_computed(
 
     Only the text and the ``others`` travel to Python, and only once however the result is used.
     """
-    _share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
@@ -74,7 +75,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    _share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Batches) -> Batches:
@@ -113,6 +114,16 @@ def _bundled(results: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield bundle
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Bound the Arrow batches of a session that has no bound of its own.
+
+    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, _BYTES_PER_BATCH)
+    _share_package(spark)
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let local workers import this package wherever they start; a cluster gets ``--py-files``."""
     environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postsieve.llm.arrays import Texts, merge_ranges, portions
 from postsieve.llm.shuffles import spread_join, with_offsets
 from postsieve.llm.spans import replace_spans
-from postsieve.llm.tasks import with_computed
+from postsieve.llm.tasks import ARROW_BATCH_BYTES, map_batches, with_computed
 from postsieve.operators.frames import local_rows
 from tests.llm import plain
 
@@ -47,6 +47,16 @@ def test_a_computed_column_is_computed_once_even_under_a_filter(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("own_bound, megabytes", [(None, 4), ("1m", 1)])
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark, own_bound, megabytes):
+    session = spark.newSession()
+    if own_bound:
+        session.conf.set(ARROW_BATCH_BYTES, own_bound)
+    rows = session.range(100, numPartitions=1).selectExpr("repeat('x', 100000 + int(id)) AS text")
+    sizes = map_batches(rows, lambda batches: ({"n": [it.nbytes]} for it in batches), "n long")
+    assert round(max(row.n for row in sizes.collect()) / 2**20) == megabytes
+
+
 def test_overlapping_spans_share_one_placeholder(spark):
     schema = "text string, found array<struct<kind: string, start: int, end: int>>"
     spans = [("a", 1, 4), ("b", 2, 5), ("c", 6, 7)]
