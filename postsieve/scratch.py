@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from postsieve.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -41,9 +46,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stashed(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: compact, and of a size the planner knows.
 
-    The table gets a new folder of its own, which is removed when the application ends. It is read
-    back ``into`` another session if one is given.
+    The table gets a new folder of its own, which is removed when the application ends or, inside
+    ``distilled``, when that has its result. It is read back ``into`` another session if given one.
     """
     own = Location(rows.sparkSession, fresh_path(rows.sparkSession, "stash"))
-    own.write_until_exit(rows)
+    remove = own.write_temporary(rows)
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(own.path)
+
+
+def distilled(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stashed(compute())``, after which the tables that were stashed on the way are removed."""
+    with ExitStack() as removals:
+        outer = _removals.set(removals)
+        try:
+            rows = compute()
+        finally:
+            _removals.reset(outer)
+        return stashed(rows)

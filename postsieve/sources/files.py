@@ -105,10 +105,14 @@ class Location:
         if is_own:
             self._file_system.delete((self / name)._hadoop_path, True)
 
-    def write_until_exit(self, rows: DataFrame) -> None:
-        """Write a temporary table. That fails if the path exists, so only it is ever removed."""
+    def write_temporary(self, rows: DataFrame) -> Callable[[], object]:
+        """Write a table that lasts until the application ends or the returned function is called.
+
+        Writing fails if the path exists, so only this table is ever removed.
+        """
         rows.write.mode("errorifexists").parquet(self.path)
         self._file_system.deleteOnExit(self._hadoop_path)
+        return lambda: self._file_system.delete(self._hadoop_path, True)
 
     def holds_rows(self) -> bool:
         """Whether the output of one Parquet write has rows; without any it is one empty file."""
