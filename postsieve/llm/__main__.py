@@ -17,6 +17,9 @@ QUERIES = {
         queries.source_mix,
         queries.archived_pages,
         queries.document_personal_data,
+        queries.shared_openings,
+        queries.leading_collocations,
+        queries.similar_text_groups,
     )
 }
 

@@ -9,10 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.llm.collocations import mine_collocations
 from postsieve.llm.decontamination import find_contamination
+from postsieve.llm.jaccard_join import find_similar_groups
 from postsieve.llm.language import identify_language, train_language_model
 from postsieve.llm.mixing import mix_sources
 from postsieve.llm.pii import find_personal_data, train_personal_data_model
+from postsieve.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from postsieve.llm.quality import judge_quality, train_quality_model
 from postsieve.llm.secret_scan import BASE_RULES, find_secrets
 from postsieve.llm.simhash import find_near_duplicates
@@ -118,6 +121,31 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(found, "personal_data", kinds, lambda span: span["is_certain"])
 
 
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct opening of ``conversations``: who shares it, and what caching it would save."""
+    return trie_report(build_prefix_trie(read_table(spark, folder, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie under their smallest members, with each byte counted as a token."""
+    return trie.with_ending_digests().select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        *(F.col("saved_bytes").alias("saved_tokens"), "ends_sha256"),
+    )
+
+
+def leading_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases, with the counts in their score ``1000 a n / (l r)``."""
+    symbols = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return mine_collocations(read_table(spark, folder, "documents")).withColumnsRenamed(symbols)
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that similar texts lead to."""
+    grouped = find_similar_groups(read_table(spark, folder, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def _span_report(
     docs: DataFrame, spans: str, kinds: Sequence[str], is_base: Callable[[Column], Column]
 ) -> DataFrame:

@@ -73,3 +73,67 @@ SELECT page_id, payload_bytes, payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to, NULL::VARCHAR AS error
 FROM originals
 """
+
+LEADING_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (
+        SELECT lang, size, unnest(list_transform(range(1, len(words) - size + 2),
+            lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+        FROM pieces, range(1, 6) AS sizes(size)
+    )
+    GROUP BY ALL HAVING f >= 100
+), candidates AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, size, f AS a, n
+    FROM counts
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    WHERE size > 1
+), weakest AS (
+    SELECT cut.lang, cut.phrase, a, head.f AS l, tail.f AS r, n,
+        (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) AS cut
+    JOIN counts AS head ON head.lang = cut.lang
+        AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts AS tail ON tail.lang = cut.lang
+        AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    WHERE NOT EXISTS (
+        FROM candidates AS longer
+        WHERE longer.lang = cut.lang AND longer.size > cut.size AND longer.a >= cut.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || cut.phrase || ' ')
+    )
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
+
+SIMILAR_TEXT_GROUPS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
+        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+    FROM split WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM sized AS one JOIN sized AS other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY ALL
+"""

@@ -1,13 +1,13 @@
 """Joins and a running sum that stay even when one key has a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.tasks import private
-from postsieve.scratch import stashed
-from postsieve.session import SHUFFLE_PARTITIONS
+from postsieve.scratch import distilled, stashed
+from postsieve.session import SHUFFLE_PARTITIONS, overridden
 
 # The session setting that bounds the tables which ``lookup`` broadcasts.
 MAX_LOOKUP_BYTES = "spark.postsieve.llm.maxLookupBytes"
@@ -15,6 +15,22 @@ _DEFAULT_LOOKUP_BYTES = 16 << 20
 _LANES_PER_PARTITION = 4
 _MIN_ROWS_PER_LANE = 50
 _GREATEST_LONG = 2**63 - 1
+# ``monotonically_increasing_id`` numbers the rows of a task in so many low bits.
+_ROW_BITS = 33
+
+
+def in_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``distilled`` for work whose steps end in stored tables and then free their shuffles."""
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return distilled(compute)
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows, each under a number of its own. Few numbers are skipped; nothing shuffles."""
+    stored = stashed(rows.withColumn(name, F.monotonically_increasing_id()))
+    task, place = F.shiftright(name, _ROW_BITS), F.col(name) % (1 << _ROW_BITS)
+    tasks = (stored.select(F.max(task)).first()[0] or 0) + 1
+    return stored.withColumn(name, place * tasks + task)
 
 
 def null_last(id_column: str) -> Column:

@@ -25,7 +25,7 @@ def run(query, spark, tables, docs) -> list[tuple]:
     return [(row, docs[row.doc_id]) for row in rows]
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "repeated_passages", "archived_pages"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper()])
 def test_results_match_their_sql(spark, tables, name):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark", "pages"):
