@@ -5,7 +5,9 @@ top level as a ``map<string, variant>``, the form in which objects are edited.
 
 A variant would round very long or large numbers, and Spark overflows its stack on one that is very
 deep. ``parse`` therefore *carries* such a value as its own JSON text, in an array between two
-marks, and ``restored`` puts it back. Every JSON text made from a variant must pass through that.
+marks. The parser refuses very long keys, so such a member is carried as two neighbours under
+shorter keys, one holding the key and one the value. ``restored`` puts all of this back, and every
+JSON text made from a variant must pass through it.
 """
 
 import uuid
@@ -15,6 +17,10 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The option of Spark's JSON parser that lifts its limit on the length of a string.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 _FIELDS = "map<string,variant>"
 
 # The mark never leaves this process, so no message can hold it.
@@ -22,8 +28,12 @@ _MARK = uuid.uuid4().hex
 _CARRIED_START, _CARRIED_END = f'["{_MARK}",', f',"{_MARK}"]'
 _SAFE_DEPTH = 200
 _PARSER_DEPTH = 1_000
+# The parser takes keys of 50,000 UTF-16 units, and a character may need two.
+_SAFE_KEY_LENGTH = 24_000
+_KEY_END, _VALUE_END = f"{_MARK}k", f"{_MARK}v"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_KEY = rf'(?="(?:[^"\\]|\\.){{{_SAFE_KEY_LENGTH}}}+){_STRING}\s*+:'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 # A variant holds 38 digits exactly, and a number with an exponent as a double.
 _UNFIT_NUMBER = r"-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][-+]?\d{3})"
@@ -35,8 +45,7 @@ def parse(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first of two array elements, and counts only if the second, the mark, is reached.
     """
-    sealed = F.concat(F.lit("["), _bound(text, _carrying), F.lit(f',"{_MARK}"]'))
-    pair = F.try_parse_json(sealed).try_cast("array<variant>")
+    pair = _values(_bound(_bound(text, _with_short_keys), _carrying), F.lit(f',"{_MARK}"'))
 
     def first_if_sealed(values: Column) -> Column:
         seal = F.try_variant_get(F.get(values, 1), "$", "string")
@@ -49,10 +58,12 @@ def restored(json_text: Column) -> Column:
     """JSON text that was written from variants, with every carried value back in its place."""
 
     def unpacked(piece: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, piece).otherwise(F.parse_json(piece).cast("string"))
+        return F.when(place % 2 == 0, piece).otherwise(_value(piece).cast("string"))
 
     def restore(text: Column) -> Column:
-        pieces = F.split(text, rf"\Q{_CARRIED_START}\E|\Q{_CARRIED_END}\E")
+        two_members = rf'(?<=[{{,]){_STRING}(?<={_KEY_END}"):({_STRING}),{_STRING}:'
+        keyed = F.regexp_replace(text, two_members, "$1:")
+        pieces = F.split(keyed, rf"\Q{_CARRIED_START}\E|\Q{_CARRIED_END}\E")
         whole = F.array_join(F.transform(pieces, unpacked), "")
         return F.when(text.contains(_MARK), whole).otherwise(text)
 
@@ -70,6 +81,37 @@ def _bound(value: Column | str, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _values(*text: Column) -> Column:
+    """The comma-separated JSON values in the concatenated text, as an array of variants."""
+    return F.from_json(F.concat(F.lit("["), *text, F.lit("]")), "array<variant>", _STANDARD)
+
+
+def _value(text: Column) -> Column:
+    return F.get(_values(text), 0)
+
+
+def _with_short_keys(text: Column) -> Column:
+    """The same JSON with its long keys carried. Their beginnings stay, and so does their order."""
+
+    def quoted(*parts: Column) -> Column:
+        return F.to_json(F.concat(*parts).cast("variant"))
+
+    def two_members(key: Column) -> Column:
+        short = (F.left(key, F.lit(_SAFE_KEY_LENGTH)), F.sha2(key, 256))
+        first, second = (quoted(*short, F.lit(end)) for end in (_KEY_END, _VALUE_END))
+        members = F.format_string("%s:%s,%s:", first, quoted(key), second)
+        return F.when(F.length(key) > _SAFE_KEY_LENGTH, members)
+
+    def shortened(piece: Column) -> Column:
+        key = _value(F.left(piece, F.length(piece) - 1)).cast("string")
+        return F.coalesce(F.when(piece.rlike(rf"\A{_LONG_KEY}"), _bound(key, two_members)), piece)
+
+    piece = rf'(?s)(?:(?!{_LONG_KEY}){_STRING}|[^"]++)++|{_LONG_KEY}|.+'
+    pieces = F.regexp_extract_all(text, F.lit(piece), 0)
+    rewritten = F.array_join(F.transform(pieces, shortened), "")
+    return F.when(F.octet_length(text) > _SAFE_KEY_LENGTH, rewritten).otherwise(text)
+
+
 def _carrying(text: Column) -> Column:
     """The same JSON with all that a variant cannot hold carried; most texts stay as they are."""
     unfit = f"(?={_UNFIT_NUMBER}){_NUMBER}"
@@ -101,7 +143,7 @@ def _flattened(text: Column) -> Column:
         depth, layers = state["depth"], state["layers"]
         change = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
         innermost, outer = F.concat(F.get(layers, 0), piece), F.slice(layers, 2, _PARSER_DEPTH)
-        written = restored(_in_code_point_order(F.to_json(F.try_parse_json(innermost))))
+        written = restored(_in_code_point_order(F.to_json(_value(innermost))))
         escaped = F.regexp_replace(written, r'["\\]', r"\\$0")
         carried = F.concat(F.lit(f'{_CARRIED_START}"'), escaped, F.lit(f'"{_CARRIED_END}'))
         resumed, further_out = F.concat(F.get(outer, 0), carried), F.slice(outer, 2, _PARSER_DEPTH)
@@ -174,6 +216,20 @@ def fields(value: Column | str) -> Column:
     return F.coalesce(F.try_variant_get(value, "$", _FIELDS), fields_from({}))
 
 
+def members(value: Column | str) -> Column:
+    """The ``key, value`` of each member of an object; unlike in its fields, long keys are whole."""
+
+    def named(entries: Column) -> Column:
+        def whole(entry: Column, place: Column) -> Column:
+            carried = F.get(entries, place - 1)["value"].cast("string")
+            key = F.when(entry["key"].endswith(_VALUE_END), carried).otherwise(entry["key"])
+            return entry.withField("key", key)
+
+        return F.filter(F.transform(entries, whole), lambda entry: ~entry["key"].endswith(_KEY_END))
+
+    return _bound(F.map_entries(fields(value)), named)
+
+
 def fields_from(values: Mapping[str, Column]) -> Column:
     """Fields made of scalar or variant columns, SQL null becoming JSON null."""
     null = F.parse_json(F.lit("null"))
@@ -210,7 +266,7 @@ def _in_code_point_order(json_text: Column) -> Column:
 
     def sort(text: Column) -> Column:
         marked = F.regexp_replace(text, r"[퟿-￿]", "퟿$0")
-        sorted_again = F.regexp_replace(F.to_json(F.parse_json(marked)), r"퟿(.)", "$1")
+        sorted_again = F.regexp_replace(F.to_json(_value(marked)), r"퟿(.)", "$1")
         return F.when(text.rlike(r"[-￿]"), sorted_again).otherwise(text)
 
     return _bound(json_text, sort)

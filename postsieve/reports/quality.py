@@ -44,7 +44,7 @@ def audit(stored_posts: DataFrame) -> DataFrame:
 def extras_key_profile(stored_posts: DataFrame) -> DataFrame:
     """Each top-level key of ``extras`` by JSON type: how common it is and when it was seen."""
     all_rows = stored_posts.agg(F.count("*")).scalar()
-    member = F.explode(documents.fields("parsed_extras")).alias("extras_key", "value")
+    member = F.inline(documents.members("parsed_extras")).alias("extras_key", "value")
     members = stored.with_parsed_extras(stored_posts).select("injected_to_db_at", member)
     return members.groupBy("extras_key", documents.json_type("value").alias("json_type")).agg(
         F.count("*").alias("posts"),
