@@ -70,6 +70,12 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataF
     return spark.createDataFrame(pa.table(columns), declared)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the planner knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
+
+
 def is_within(rows: DataFrame, max_rows: int, max_bytes: int) -> bool:
     """Whether a table of scalar columns is within both bounds; the executors measure it."""
     size = sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in rows.columns)

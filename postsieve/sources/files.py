@@ -36,20 +36,28 @@ class Location:
 
     def uri(self) -> str:
         """The path in full, with its scheme, for readers other than Spark's."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return self._qualified.toUri().toASCIIString()
 
     def create(self) -> None:
         """Make this an empty folder unless something is there already."""
         if not self.exists():
             self._file_system.mkdirs(self._hadoop_path)
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._qualified.getParent().toString())
+
+    @property
+    def name(self) -> str:
+        return self._qualified.getName()
+
+    def children(self, hidden: bool = False) -> list[str]:
+        """The sorted names in this folder, by default without those that Spark treats as hidden."""
         if not self.exists():
             return []
         listing = self._file_system.listStatus(self._hadoop_path)
         names = (status.getPath().getName() for status in listing)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def entry_count(self) -> int:
         """How many names this folder holds, hidden ones included."""
@@ -129,15 +137,24 @@ class Location:
 
     def stream(self, schema: StructType, spread: bool = False) -> DataFrame:
         """Like ``read``, as a stream of the files that are here and those that arrive."""
+        rows = self._arriving("parquet", schema, recursive=not self._is_partitioned())
+        return (self._spread(rows) if spread else rows).select(schema.names)
+
+    def stream_lines(self) -> DataFrame:
+        """Like ``stream``, for text files: each line is a ``value``."""
+        return self._arriving("text", "value string", recursive=True)
+
+    def _arriving(self, form: str, schema: StructType | str, recursive: bool) -> DataFrame:
         default_bytes = _DEFAULT_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(schema).options(
-            recursiveFileLookup=not self._is_partitioned(),
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=recursive,
             maxBytesPerTrigger=self.spark.conf.get(MAX_BATCH_BYTES, str(default_bytes)),
+            # By default, a file that arrives with a date a week before the newest is never read.
+            maxFileAge="36500d",
         )
         # The file source takes a single file only if its name is written as a pattern.
         path = re.sub("([^/]+)$", r"{\1}", self.path) if self._is_file() else self.path
-        rows = reader.parquet(path)
-        return (self._spread(rows) if spread else rows).select(schema.names)
+        return reader.load(path, form, schema)
 
     def _is_partitioned(self) -> bool:
         """Whether subfolders are named ``column=value``, other than those of appended batches."""
@@ -171,6 +188,10 @@ class Location:
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @cached_property
+    def _qualified(self):
+        return self._file_system.makeQualified(self._hadoop_path)
+
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._configuration)

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.operators.frames import join_groups, union_all
+from postsieve.operators.frames import join_groups, no_rows, union_all
 from postsieve.sources.files import BATCH_PREFIX, Location
+from postsieve.sources.swaps import Swap
+
+_REMEMBERED = "_merged_batches"
 
 
 class Sink(Protocol):
@@ -38,7 +41,7 @@ class _ParquetTable:
     def read(self) -> DataFrame:
         """All rows that the table holds now."""
         if not self.location.exists():
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         if self.partition_by is None:
             return self.location.read(self.schema)
         return self.spark.read.schema(self.schema).parquet(self.location.path).to(self.schema)
@@ -52,14 +55,19 @@ class _ParquetTable:
             balanced = rows.hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).parquet(path)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(nulls).limit(0)
-
 
 class AppendTable(_ParquetTable):
     """An append-only table, stored as ``batch=<key>`` folders; any number of jobs may append."""
 
+    @property
+    def swap(self) -> Swap:
+        """What puts merged files in the place of small ones."""
+        return Swap(self.location, self.location)
+
+    def read(self) -> DataFrame:
+        self.swap.repair()
+        return super().read()
+
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Add ``rows`` exactly once per ``batch_key``. An empty batch leaves no trace."""
 
@@ -67,27 +75,47 @@ class AppendTable(_ParquetTable):
             self._write(rows, path)
             return Location(self.spark, path).holds_rows()
 
-        self.location.commit(BATCH_PREFIX + (batch_key or f"once-{uuid.uuid4().hex}"), write)
+        if not (batch_key and self.has_batch(batch_key)):
+            self.location.commit(BATCH_PREFIX + (batch_key or f"once-{uuid.uuid4().hex}"), write)
 
     def has_batch(self, batch_key: str) -> bool:
-        return (self.location / (BATCH_PREFIX + batch_key)).exists()
+        names = (BATCH_PREFIX + batch_key, f"{_REMEMBERED}/{batch_key}")
+        return any((self.location / name).exists() for name in names)
+
+    def remember(self, batch_key: str) -> None:
+        """Keep a batch known after its rows have moved to other files."""
+        (self.location / _REMEMBERED / batch_key).create()
 
 
 class ReplacedTable(_ParquetTable):
     """A plain Parquet table that is replaced whole, or partition by partition.
 
-    Any reader sees only the current rows. What they replace is moved to the hidden folder
-    ``_superseded``, for a retention job to remove. Different partitions may be replaced at once.
+    Any reader sees only the current rows, and a replacement that fails leaves the old ones. If its
+    process is killed, each partition is old or new once the table is next opened. Different
+    partitions may be replaced at once.
+
+    Replaced rows move to ``_superseded`` in the table's folder or, if it has no partitions, in the
+    hidden folder ``_<name>_history`` beside it.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        own = self.location
+        beside = own.parent / f"_{own.name}_history"
+        self._swap = Swap(own, own) if partition_by else Swap(own.parent, beside)
+        self._swap.repair()
+
+    def read(self) -> DataFrame:
+        self._swap.repair()
+        return super().read()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table; if it is partitioned, only the partitions they fall in."""
-        superseded = self.location / "_superseded"
-        with self.location.draft() as draft:
-            self._write(rows, (draft if self.partition_by else draft / f"{BATCH_PREFIX}all").path)
-            for name in draft.children():
-                while not (draft / name).move_to(self.location / name):
-                    (self.location / name).move_to(superseded / uuid.uuid4().hex / name)
+        with self._swap.history.draft() as draft:
+            self._write(rows, (draft if self.partition_by else draft / self.location.name).path)
+            self._swap.put(draft, draft.children() if self.partition_by else [self.location.name])
 
 
 Fold = Callable[[GroupedData], DataFrame]
