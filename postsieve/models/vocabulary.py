@@ -12,7 +12,7 @@ from postsieve import schemas
 from postsieve.functions import text
 from postsieve.functions.vectors import length, slots, sparse, values
 from postsieve.operators.frames import collect_if_small
-from postsieve.operators.matching import with_matches
+from postsieve.operators.matching import with_entries, with_matches
 from postsieve.operators.running import with_row_numbers
 from postsieve.scratch import checkpointed, stashed
 
@@ -69,10 +69,16 @@ class Vocabulary(ABC):
         terms have weights, ``WEIGHTED`` holds the latter times the weight.
         """
 
-    def with_features(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
-        """Add the TF-IDF vector ``features``, scaled to length 1."""
-        scale = Normalizer(inputCol=COUNTS_BY_IDF, outputCol="features")
-        return scale.transform(self.with_vectors(rows, column)).select(*rows.columns, "features")
+    @abstractmethod
+    def with_terms(self, cells: DataFrame, spread: Column) -> DataFrame:
+        """Add the ``term`` of each row's ``slot``; ``spread`` varies among the rows of a slot."""
+
+    def with_features(
+        self, rows: DataFrame, column: str = "preprocessed_text", name: str = "features"
+    ) -> DataFrame:
+        """Add the TF-IDF vector, scaled to length 1."""
+        scale = Normalizer(inputCol=COUNTS_BY_IDF, outputCol=name)
+        return scale.transform(self.with_vectors(rows, column)).select(*rows.columns, name)
 
     def explode_features(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
         """The same features as one row per known ``term``, with ``term_count`` and ``tfidf``."""
@@ -81,7 +87,7 @@ class Vocabulary(ABC):
         exploded = vectors.select(
             *rows.columns, "_length", F.inline(cells).alias("slot", "term_count", "_value")
         )
-        return exploded.join(self.slot_names(), "slot").select(
+        return self.with_terms(exploded, F.col("_length")).select(
             *rows.columns,
             "term",
             F.col("term_count").cast("long"),
@@ -111,6 +117,9 @@ class BroadcastVocabulary(Vocabulary):
         names = {"slot": pa.array(range(self.size), pa.int32()), "term": self._terms["term"]}
         return F.broadcast(self._spark.createDataFrame(pa.table(names)))
 
+    def with_terms(self, cells: DataFrame, spread: Column) -> DataFrame:
+        return cells.join(self.slot_names(), "slot")
+
     def with_vectors(self, rows: DataFrame, column: str) -> DataFrame:
         rows = rows.withColumn("_terms", F.coalesce(text.terms(column), F.array()))
         for stage in self._stages:
@@ -144,6 +153,10 @@ class JoinedVocabulary(Vocabulary):
     def slot_names(self) -> DataFrame:
         return self._terms.select("slot", "term")
 
+    def with_terms(self, cells: DataFrame, spread: Column) -> DataFrame:
+        kept = cells if cells.isStreaming else checkpointed(cells)
+        return with_entries(kept, self.slot_names(), "slot", spread)
+
     def with_vectors(self, rows: DataFrame, column: str) -> DataFrame:
         entries = self._terms.withColumnRenamed("term", "word")
         found = with_matches(rows, F.sort_array(text.terms(column)), entries, "_found")

@@ -1,62 +1,65 @@
 """Looking up the words of every row in a table that is too large to broadcast."""
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from postsieve import schemas
-from postsieve.operators.frames import Lookup
-from postsieve.scratch import checkpointed
+from postsieve.operators.frames import Lookup, join_with_hubs
+from postsieve.scratch import checkpointed, stashed
 
-# A word that is a third of all words is spread over this many tasks.
+# In a stream, a word that is a third of all words is spread over this many tasks.
 _LANES_PER_WORD = 16
 
 
+def with_entries(rows: DataFrame, entries: DataFrame, key: str, spread: Column) -> DataFrame:
+    """A left join to one entry per ``key``, for rows of which a few keys have a large share.
+
+    A batch is counted first, and the entries of its hottest keys are broadcast. A stream cannot be
+    counted ahead, so there the rows of every key are dealt out by ``spread``. No key may be null.
+    """
+    if rows.isStreaming:
+        return Lookup(entries, _LANES_PER_WORD).join(rows, [key], spread, "left")
+    used = rows.groupBy(key).agg(F.count("*").alias("_uses")).join(entries, key, "left")
+    return join_with_hubs(rows, stashed(used), key, "_uses").drop("_uses")
+
+
 def with_matches(rows: DataFrame, words: Column, entries: DataFrame, name: str) -> DataFrame:
     """Add, for each of a row's ``words`` in order, a struct of the ``word`` and its entry.
 
     ``entries`` has one row per ``word``. A word without one has nulls there, and null has no words.
-    The rows may be a batch or a stream.
+    The rows may be a batch or a stream. Each has a key of its own, so copies make no hot one.
     """
-    lookup, rows = Lookup(entries, _LANES_PER_WORD), rows.withColumn(name, words)
-    entry = F.struct(entries.columns).alias("entry")
-
-    def matched(keyed: DataFrame, *carried: Column) -> DataFrame:
-        spread = keyed.select("*", F.posexplode_outer(name).alias("_place", "_word"))
-        spread = spread.select("_key", F.zeroifnull("_place").alias("_place"), "_word", *carried)
-        one_each = spread.withColumnRenamed("_word", "word")
-        joined = lookup.join(one_each, ["word"], "_key", "left")
-        return joined.select(*one_each.drop("word").columns, entry)
-
+    rows, entry = rows.withColumn(name, words), F.struct(entries.columns).alias("entry")
     if rows.isStreaming:
-        row = F.when(F.zeroifnull("_place") == 0, F.struct(rows.columns)).alias("row")
-        regrouped = _regroup(matched(rows.withColumn("_key", F.expr("uuid()")), row))
-        found = regrouped.select(F.col("row").withField(name, F.col("entries")).alias("row"))
-        found = found.select("row.*")
-    else:
-        keyed = rows.withColumn("_key", F.unhex(F.sha2(F.to_json(F.struct(name)), 256)))
-        in_order = F.sort_array(F.collect_list(F.struct("_place", "entry")))["entry"]
-        # Computed first, so that adaptive execution can split the copies of a very common text.
-        by_text = matched(keyed.select("_key", name).distinct()).groupBy("_key")
-        found = keyed.drop(name).join(checkpointed(by_text.agg(in_order.alias(name))), "_key")
-    return found.drop("_key").withColumn(name, F.filter(name, lambda it: F.isnotnull(it["word"])))
+        keyed = rows.select(F.struct("*").alias("row"), F.expr("uuid()").alias("_key"))
+        each = keyed.select("*", F.posexplode_outer(F.col("row")[name]).alias("_place", "word"))
+        each = each.withColumn("row", F.when(F.zeroifnull("_place") == 0, F.col("row")))
+        matched = with_entries(each, entries, "word", F.col("_key"))
+        regrouped = _regroup(matched.select("_key", "_place", "row", entry))
+        real = F.filter("entries", lambda it: F.isnotnull(it["word"]))
+        return regrouped.select(F.col("row").withField(name, real).alias("row")).select("row.*")
+    keyed = checkpointed(rows.withColumn("_key", F.monotonically_increasing_id()))
+    each = keyed.select("_key", F.posexplode(name).alias("_place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("_place", entry)))["entry"].alias(name)
+    lists = with_entries(each, entries, "word", F.col("_key")).groupBy("_key").agg(in_order)
+    found = keyed.drop(name).join(lists, "_key", "left").drop("_key")
+    return found.withColumn(name, F.coalesce(name, F.array()))
 
 
 def _regroup(words: DataFrame) -> DataFrame:
-    """Put each row's entries together again; unlike an aggregate, this keeps no stream state."""
+    """Put each row's entries together again; unlike an aggregate, this keeps no stream state.
+
+    Spark sorts the words by row, spilling if it must, and Python holds one row's at a time.
+    """
 
-    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            order = [("_key", "ascending"), ("_place", "ascending")]
-            table = pa.concat_batches(parts).sort_by(order)
-            firsts = np.flatnonzero(table["_place"].to_numpy() == 0)
-            entries = pa.ListArray.from_arrays(np.append(firsts, len(table)), table["entry"])
-            yield pa.record_batch({"row": table["row"].take(firsts), "entries": entries})
+    def regroup(own: pa.Table) -> pa.Table:
+        own = own.sort_by("_place")
+        entries = pa.ListArray.from_arrays([0, len(own)], own["entry"].combine_chunks())
+        return pa.table({"row": own["row"][:1], "entries": entries})
 
     kinds = {field.name: field.dataType for field in words.schema.toNullable()}
     schema = schemas.struct(row=kinds["row"], entries=ArrayType(kinds["entry"]))
-    return words.repartition("_key").mapInArrow(regroup, schema)
+    loosened = words.withColumns({name: F.col(name).cast(kinds[name]) for name in ("row", "entry")})
+    return loosened.groupBy("_key").applyInArrow(regroup, schema)
