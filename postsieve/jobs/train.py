@@ -4,26 +4,29 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postsieve.models import training, tuning
-from postsieve.models.classifiers import Classifier, load_classifier
+from postsieve.models.classifiers import BinaryClassifier, Classifier, load_classifier
+from postsieve.models.pipelines import PipelineClassifier
+from postsieve.models.portable import fit_portable
+from postsieve.models.stages import TextCleaner
 from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.frames import cached
+from postsieve.operators.posts import VERDICT
 from postsieve.scratch import stashed
 from postsieve.sources.files import Location
 from postsieve.sources.tables import Sink
 
 log = logging.getLogger(__name__)
 
-Trainer = Callable[[DataFrame], Classifier]
+Trainer = Callable[[DataFrame], BinaryClassifier]
 TRAINERS: dict[str, Trainer] = {"linear": training.train_linear, "boosted": training.train_boosted}
 
 
 def prepare(labelled: DataFrame, cleaner: Cleaner, set_aside: Sink | None = None) -> DataFrame:
     """Clean the usable posts once for the many passes of training; the rest go to ``set_aside``."""
-    if set_aside is not None:
-        set_aside.append(labelled.where(~training.is_usable()))
-    return stashed(training.examples(labelled, cleaner).hint("rebalance"))
+    return stashed(training.examples(_usable(labelled, set_aside), cleaner).hint("rebalance"))
 
 
 def train_and_test(examples: DataFrame, trainer: Trainer, path: str) -> DataFrame:
@@ -41,6 +44,29 @@ def train_and_test(examples: DataFrame, trainer: Trainer, path: str) -> DataFram
     return predictions
 
 
+def train_portable(
+    labelled: DataFrame, cleaner: TextCleaner, path: str, set_aside: Sink | None = None
+) -> DataFrame:
+    """Fit one pipeline from uncleaned text to class on four fifths, save it and test it as loaded.
+
+    Returns a row for each held-out post and ``class_label``. The held-out counts of each label and
+    predicted label are logged, and kept as JSON in the model's ``_held_out`` folder.
+    """
+    train, held_out = training.split(_usable(labelled, set_aside))
+    fit_portable(train, cleaner).save(path)
+    model = PipelineClassifier.load(labelled.sparkSession, path)
+    predictions = stashed(model.predict_all(model.cleaner.clean(held_out).drop("text")))
+    with cached(predictions.groupBy("label", "predicted_label").count()) as confusion:
+        confusion.coalesce(1).write.json(f"{path}/_held_out")
+        log.info("saved the model to %s; held-out counts: %s", path, sorted(confusion.collect()))
+    classes = F.arrays_zip(F.lit(model.labels).alias("label"), "probabilities")
+    return predictions.withColumn("class", F.explode(classes)).select(
+        *("label_id", F.col("class.label").alias("class_label"), "preprocessed_text"),
+        *(F.col("class.probabilities").alias("probability"), "predicted_label"),
+        (F.col("predicted_label") != 0).alias(VERDICT),
+    )
+
+
 def tune(
     examples: DataFrame, path: str, penalties: Sequence[float] = tuning.PENALTIES
 ) -> list[tuning.Trial]:
@@ -59,3 +85,9 @@ def load_or_train(models: Location, name: str, train: Callable[[], Classifier])
     """The model saved under ``name``; only if there is none is it trained and saved first."""
     models.commit(name, lambda path: train().save(path))
     return load_classifier(models.spark, (models / name).path)
+
+
+def _usable(labelled: DataFrame, set_aside: Sink | None) -> DataFrame:
+    if set_aside is not None:
+        set_aside.append(labelled.where(~training.is_usable()))
+    return labelled.where(training.is_usable())

@@ -1,6 +1,7 @@
 """The frozen classifiers that the services load, and their saved form."""
 
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postsieve import schemas
 from postsieve.functions import vectors
+from postsieve.models.pipelines import PipelineClassifier
 from postsieve.models.vocabulary import (
     COUNTS,
     COUNTS_BY_IDF,
@@ -19,6 +21,7 @@ from postsieve.models.vocabulary import (
     WEIGHTED,
     Vocabulary,
 )
+from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.frames import with_pinned
 from postsieve.sources.files import Location
 
@@ -34,16 +37,34 @@ def sigmoid(margin: Column) -> Column:
 
 
 class Classifier(Protocol):
-    """Scores cleaned texts one by one; it never learns from them."""
+    """Judges cleaned texts one by one; it never learns from them."""
 
-    def score(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
-        """Add ``score``, the log-odds of hate speech: a text is flagged above 0."""
+    # The cleaning that the model was trained with, if it carries that.
+    cleaner: Cleaner | None
+
+    def predict(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
+        """Add ``predicted_label`` and its ``probability``. Any label but 0 is hate speech."""
 
     def save(self, path: str) -> None:
         """Write what ``load_classifier`` reads. ``path`` must not exist yet."""
 
 
-class LinearClassifier:
+class BinaryClassifier(Classifier, ABC):
+    """Tells the labels 0 and 1 apart by one number."""
+
+    cleaner = None
+
+    @abstractmethod
+    def score(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
+        """Add ``score``, the log-odds of hate speech: a text is flagged above 0."""
+
+    def predict(self, rows: DataFrame, column: str = "preprocessed_text") -> DataFrame:
+        score = F.col("score")
+        added = {"predicted_label": (score > 0).cast("int"), "probability": sigmoid(F.abs(score))}
+        return self.score(rows, column).withColumns(added).drop("score")
+
+
+class LinearClassifier(BinaryClassifier):
     """A weighted sum of TF-IDF features, stored as a table of ``term, idf, weight``.
 
     The row ``<intercept>`` holds the intercept, which alone scores a text with no known term.
@@ -97,7 +118,8 @@ class LinearClassifier:
         leading = flagged.select(
             *rows.columns, "score", F.posexplode(F.slice(raising, 1, count)).alias("_at", "_share")
         )
-        return leading.join(self.vocabulary.slot_names(), F.expr("_share.slot = slot")).select(
+        cells = leading.withColumn("slot", F.col("_share.slot"))
+        return self.vocabulary.with_terms(cells, F.col("score")).select(
             *rows.columns, (F.col("_at") + 1).alias("place"), "term", "_share.contribution", "score"
         )
 
@@ -137,7 +159,7 @@ class TermBuckets:
 
 
 @dataclass(frozen=True)
-class BoostedClassifier:
+class BoostedClassifier(BinaryClassifier):
     """Boosted trees on bucketed TF-IDF features, stored as ``vocabulary`` and ``trees``."""
 
     vocabulary: TermBuckets
@@ -158,8 +180,10 @@ class BoostedClassifier:
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """The classifier saved at ``path``, of either family."""
+    """The classifier saved at ``path``: a table of weights, boosted trees or an MLlib pipeline."""
     folder = Location(spark, path)
+    if "stages" in folder.children():
+        return PipelineClassifier.load(spark, path)
     if "trees" not in folder.children():
         return LinearClassifier.load(folder.read(schemas.MODEL_TERM))
     terms = (folder / "vocabulary").read(BUCKETED_TERM)

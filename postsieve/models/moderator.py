@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
-from postsieve.models.classifiers import Classifier
+from postsieve.models.classifiers import Classifier, load_classifier
 from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.posts import VERDICT, stamp, string_field, to_table_rows
 
@@ -18,11 +18,15 @@ def preprocess(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
     return cleaner.clean(posts, string_field(posts, "text"))
 
 
-def classify(posts: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add the verdict ``is_hate_speech`` on each post's ``preprocessed_text``."""
+def classify(posts: DataFrame, classifier: Classifier, in_detail: bool = False) -> DataFrame:
+    """Add the verdict ``is_hate_speech`` on each post's ``preprocessed_text``: any class but 0.
+
+    ``in_detail`` also adds the ``predicted_label`` and its ``probability``.
+    """
     texts = posts.withColumn("_cleaned", string_field(posts, "preprocessed_text"))
-    scored = classifier.score(texts, "_cleaned")
-    return scored.withColumn(VERDICT, F.col("score") > 0).drop("_cleaned", "score")
+    predicted = classifier.predict(texts, "_cleaned")
+    judged = predicted.withColumn(VERDICT, F.col("predicted_label") != 0)
+    return judged.drop("_cleaned", *(() if in_detail else ("predicted_label", "probability")))
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,14 @@ class Moderator:
     cleaner: Cleaner
     classifier: Classifier
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, cleaner: Cleaner | None = None) -> "Moderator":
+        """A saved model with the word lists that it carries or, if it has none, those given."""
+        classifier = load_classifier(spark, path)
+        if not (classifier.cleaner or cleaner):
+            raise ValueError(f"the model at {path} carries no word lists, so they must be given")
+        return cls(classifier.cleaner or cleaner, classifier)
+
     def judge(self, posts: DataFrame) -> DataFrame:
         """Add ``preprocessed_text`` and ``is_hate_speech``; every post is kept, flagged or not."""
         return classify(preprocess(posts, self.cleaner), self.classifier)

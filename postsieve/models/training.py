@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from postsieve.functions import text, vectors
 from postsieve.models.classifiers import (
     INTERCEPT,
+    BinaryClassifier,
     BoostedClassifier,
-    Classifier,
     LinearClassifier,
     TermBuckets,
     sigmoid,
@@ -123,7 +123,7 @@ def train_linear(rows: DataFrame, penalty: float = DEFAULT_PENALTY) -> LinearCla
     return _with_intercept(weighted, fitted.intercept)
 
 
-def train_boosted(rows: DataFrame, trees: int = 10, depth: int = 4) -> Classifier:
+def train_boosted(rows: DataFrame, trees: int = 10, depth: int = 4) -> BinaryClassifier:
     """Fit boosted trees on TF-IDF features in which every term takes part.
 
     Trees look at a few features per split, so terms that lean alike to one class share a feature.
@@ -141,7 +141,7 @@ def train_boosted(rows: DataFrame, trees: int = 10, depth: int = 4) -> Classifie
     return BoostedClassifier(buckets, boosting.fit(featured))
 
 
-def predict(rows: DataFrame, classifier: Classifier) -> DataFrame:
+def predict(rows: DataFrame, classifier: BinaryClassifier) -> DataFrame:
     """Add ``score``, here the probability of hate speech, and the verdict ``predicted``."""
     scored = classifier.score(rows).withColumn("score", sigmoid(F.col("score")))
     return scored.withColumn("predicted", F.col("score") > 0.5)
