@@ -1,6 +1,6 @@
 """Topic records: telling usable posts from dead letters, and decoding payloads into columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -82,16 +82,18 @@ def dead_letters(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(schemas.DEAD_LETTER.names)
 
 
-def decode(records: DataFrame, codec: Codec = JSON) -> DataFrame:
+def decode(records: DataFrame, codec: Codec = JSON, keep: Sequence[str] = ()) -> DataFrame:
     """Typed columns for every record, with unknown keys as the JSON object ``rest``.
 
-    A payload that is not one object is marked ``corrupt`` and has nulls throughout.
+    A payload that is not one object is marked ``corrupt`` and has nulls throughout. ``keep``
+    names further columns to pass on.
     """
-    messages = with_message(records, codec).select(*posts.POSITION, "message")
+    messages = with_message(records, codec).select(*posts.POSITION, *keep, "message")
     readable = _is_object()
     rest = documents.without(documents.fields("message"), [*_DECODED.names, "extras"])
     return messages.select(
         *posts.POSITION,
+        *keep,
         (~readable).alias("corrupt"),
         *[posts.typed_field(messages, field) for field in _DECODED],
         documents.object_text("message", "extras"),
@@ -108,19 +110,24 @@ def encode(post_frame: DataFrame, codec: Codec = JSON) -> DataFrame:
     )
 
 
+def own_headers(rows: DataFrame) -> Column:
+    """The rows' ``headers``; none where they are null or missing."""
+    own = F.coalesce("headers" if "headers" in rows.columns else F.lit(None), F.create_map())
+    return own.cast("map<string,string>")
+
+
 def outgoing_headers(rows: DataFrame) -> Column:
     """The rows' own ``headers`` and, if they came from a topic, where they came from.
 
     ``source_topic``, ``source_partition_id`` and ``source_msg_offset`` name the record just read.
     ``raw_partition_id`` and ``raw_msg_offset`` name the raw record that it goes back to.
     """
-    own = F.coalesce("headers" if "headers" in rows.columns else F.lit(None), F.create_map())
     added = {f"source_{name}": F.col(name) for name in posts.POSITION if name in rows.columns}
     if not added:
-        return own.cast("map<string,string>")
+        return own_headers(rows)
     added |= {f"raw_{name}": value for name, value in zip(_PLACE, raw_position(rows))}
     pairs = (part for name, value in added.items() for part in (F.lit(name), value.cast("string")))
-    others = F.map_filter(own.cast("map<string,string>"), lambda key, _: ~key.isin(*added))
+    others = F.map_filter(own_headers(rows), lambda key, _: ~key.isin(*added))
     return F.map_concat(others, F.create_map(*pairs))
 
 

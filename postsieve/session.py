@@ -1,11 +1,15 @@
 """The Spark session."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_ARROW_BATCH_BYTES = 4 << 20
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +34,20 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for running this package's Python code in its tasks.
+
+    Arrow batches get a bound unless they have one, as a task holds several copies of a batch
+    outside the heap. Local workers are told where the package is; a cluster gets ``--py-files``.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, _DEFAULT_ARROW_BATCH_BYTES)
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if is_local(spark) and home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change a session's settings for the length of the block."""

@@ -13,6 +13,7 @@ from postsieve.operators.records import check, is_received, value_bytes
 from postsieve.sources.tables import Sink
 from postsieve.sources.topics import Source, Topic
 from postsieve.streaming.runs import BatchHandler, Run
+from postsieve.streaming.supervision import Hooks, Supervisor
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,10 @@ def mirror(
             report = batch.groupBy("topic").agg(*traffic("delivered", "delivered_bytes", "failed"))
             on_report(report, batch_key)
 
-    run.wait(run.start(source, handle), on_idle)
+    hooks = Hooks(on_idle=lambda event: on_idle())
+    with Supervisor(source.sparkSession) as supervisor:
+        supervisor.start("mirror", run, lambda named: named.start(source, handle), hooks)
+        supervisor.wait()
 
 
 def route(source: Source, usable: Sink, dead_letters: Sink, run: Run) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Reader groups: independent readers of a topic whose progress is a table of offsets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
 from postsieve.operators.codecs import Codec
-from postsieve.operators.frames import Lookup, cached, local_rows, union_all
+from postsieve.operators.frames import Lookup, local_rows, union_all
 from postsieve.sources.files import Location
 from postsieve.sources.tables import KeyedTable, by_column
 from postsieve.sources.topics import Source, Topic
+from postsieve.streaming.counting import Tally, tallied
 from postsieve.streaming.runs import BatchHandler, Run
 
 START = schemas.struct(
@@ -113,12 +114,14 @@ class ReaderGroups:
         reached = delivered.groupBy(_READER).agg(F.max("msg_offset") + 1)
         self.offsets.merge(reached.union(self.starts.table).toDF(*schemas.GROUP_OFFSET.names))
 
-    def deliver(self, stream: DataFrame, on_records: BatchHandler, run: Run) -> StreamingQuery:
+    def deliver(
+        self, stream: DataFrame, on_records: BatchHandler, run: Run, tallies: Sequence[Tally] = ()
+    ) -> StreamingQuery:
         """Serve all subscriptions from one stream; each group gets its unread records once."""
 
         def handle(batch: DataFrame, batch_key: str) -> None:
-            with cached(batch):
-                delivered = self.unread(self.subscriptions.join(batch, ["topic"], "msg_offset"))
+            delivered = self.unread(self.subscriptions.join(batch, ["topic"], "msg_offset"))
+            with tallied(delivered, tallies, batch_key):
                 on_records(delivered, batch_key)
                 self.commit(delivered)
 

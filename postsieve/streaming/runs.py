@@ -1,12 +1,11 @@
 """Starting a stream whose batches are handed to ordinary batch code."""
 
 import threading
-import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.session import SHUFFLE_PARTITIONS, is_local, overridden
 
@@ -19,7 +18,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_COUNTING_SECONDS = 0.25
+_IDLE_INTERVAL = "spark.sql.streaming.noDataProgressEventInterval"
 _STARTING = threading.Lock()
 
 
@@ -28,41 +27,19 @@ class Run:
     """Where a stream keeps its progress, and how long it goes on.
 
     By default it works off what is waiting and stops. With ``follow`` it looks for more every
-    ``poll_seconds`` until it is stopped. Starting again from the same ``checkpoint`` resumes it.
+    ``poll_seconds`` until it is stopped, and tells listeners when it has found nothing for
+    ``idle_seconds``. Starting again from the same ``checkpoint`` resumes it.
     """
 
     checkpoint: str
     follow: bool = False
-    poll_seconds: float = 2.0
+    poll_seconds: float = 1.0
+    idle_seconds: float = 1.0
+    name: str | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch and a key that stays the same if the batch is retried."""
-        return self._writer(stream, handle).start()
-
-    def start_buffered(self, stream: DataFrame, handle: BatchHandler, rows: int) -> StreamingQuery:
-        """``start``, but a following run does not wait for its timer once that many rows wait.
-
-        A stream over files cannot hold a batch back. So a second stream only counts what arrives,
-        and runs the first over all that waits when the count or the time is reached. It never
-        runs dry, so do not call ``processAllAvailable`` on it.
-        """
-        if not self.follow or self.poll_seconds <= _COUNTING_SECONDS:
-            return self.start(stream, handle)
-        waiting, due = rows, 0.0
-
-        def count(arrivals: DataFrame, _: str) -> None:
-            nonlocal waiting, due
-            waiting += arrivals.where("is_row").count()
-            if waiting >= rows or (waiting and time.monotonic() >= due):
-                replace(self, follow=False).start(stream, handle).awaitTermination()
-                waiting = 0
-            if not waiting:
-                due = time.monotonic() + self.poll_seconds
-
-        ticker = stream.sparkSession.readStream.format("rate-micro-batch")
-        ticks = ticker.load(rowsPerBatch=1, numPartitions=1)
-        both = ticks.selectExpr("false AS is_row").union(stream.selectExpr("true"))
-        return Run(f"{self.checkpoint}-counted", True, _COUNTING_SECONDS).start(both, count)
+        return self._start(stream, handle, "append", {})
 
     def start_aggregate(
         self, stream: DataFrame, handle: BatchHandler, state_partitions: int | None = None
@@ -72,28 +49,30 @@ class Run:
         The state is split into ``state_partitions`` for good. By default that is the session's
         number of shuffle partitions, but no more than a local session has cores.
         """
-        spark = stream.sparkSession
-        # The stream takes its own copy of the settings as it starts.
-        with _STARTING, overridden(spark, _state_settings(spark, state_partitions)):
-            return self._writer(stream, handle).start(outputMode="update")
-
-    def wait(self, query: StreamingQuery, on_idle: Callable[[], None] = lambda: None) -> None:
-        """Block until ``query`` ends, calling ``on_idle`` whenever it has nothing left to read."""
-        while not query.awaitTermination(max(self.poll_seconds, 0.1)):
-            if query.lastProgress and not query.status["isDataAvailable"]:
-                on_idle()
-        if not self.follow:
-            on_idle()
-
-    def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+        settings = _state_settings(stream.sparkSession, state_partitions)
+        return self._start(stream, handle, "update", settings)
+
+    def _start(
+        self, stream: DataFrame, handle: BatchHandler, mode: str, settings: dict[str, str]
+    ) -> StreamingQuery:
         def keyed(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number:010d}")
+            handle(batch, batch_key(query_id, number))
 
         writer = stream.writeStream.foreachBatch(keyed).options(checkpointLocation=self.checkpoint)
         if self.follow:
-            return writer.trigger(processingTime=f"{self.poll_seconds:.3f} seconds")
-        return writer.trigger(availableNow=True)
+            writer = writer.trigger(processingTime=f"{self.poll_seconds:.3f} seconds")
+            settings = {**settings, _IDLE_INTERVAL: f"{round(1_000 * self.idle_seconds)}ms"}
+        else:
+            writer = writer.trigger(availableNow=True)
+        # The stream takes its own copy of the settings as it starts.
+        with _STARTING, overridden(stream.sparkSession, settings):
+            return writer.start(outputMode=mode, queryName=self.name)
+
+
+def batch_key(query_id: str, number: int) -> str:
+    """What names a batch of a stream in every attempt at it."""
+    return f"{query_id}-{number:010d}"
 
 
 def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:

@@ -18,8 +18,10 @@ from postsieve.models.moderator import Moderator
 from postsieve.operators import posts, records
 from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.frames import cached, union_all
+from postsieve.operators.python_stages import PostCode, apply_code
 from postsieve.sources.tables import Sink
 from postsieve.sources.topics import Source, Topic
+from postsieve.streaming.counting import Tally, tallied
 from postsieve.streaming.runs import BatchHandler, Run
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -27,13 +29,15 @@ Stage = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Consumer:
-    """Reads ``sources``, which share one codec, and hands unusable records to ``on_error``."""
+    """Reads ``sources``, which share one codec, and hands unusable records to ``on_error``.
+
+    The ``tallies`` count among the records of each batch, which have their ``reason`` by then.
+    """
 
     sources: Sequence[Source]
     on_error: BatchHandler
     run: Run
-    # A following run takes a batch as soon as this many records wait.
-    full_batch: int = 100
+    tallies: Sequence[Tally] = ()
 
     def start(self, on_posts: BatchHandler) -> StreamingQuery:
         """Call ``on_posts`` with the post frame of each batch; progress is recorded after that."""
@@ -42,7 +46,7 @@ class Consumer:
             checked = records.check(batch, self.sources[0].codec)
             # A usable record's bytes are not needed again, which halves what is kept.
             checked = checked.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
-            with cached(checked):
+            with tallied(checked, self.tallies, batch_key):
                 on_posts(records.usable(checked), batch_key)
                 self.on_error(records.dead_letters(checked), batch_key)
                 for number, source in enumerate(self.sources):
@@ -52,7 +56,7 @@ class Consumer:
             source.stream().withColumn("_source", F.lit(number))
             for number, source in enumerate(self.sources)
         ]
-        return self.run.start_buffered(union_all(streams), handle, self.full_batch)
+        return self.run.start(union_all(streams), handle)
 
 
 def relay(consumer: Consumer, stage: Stage, target: Topic) -> StreamingQuery:
@@ -60,6 +64,21 @@ def relay(consumer: Consumer, stage: Stage, target: Topic) -> StreamingQuery:
     return consumer.start(lambda batch, key: target.publish(stage(batch), key))
 
 
+def relay_code(consumer: Consumer, code: PostCode, target: Topic) -> StreamingQuery:
+    """Publish what plain Python ``code`` returns for each post; see ``apply_code``.
+
+    The posts that it raises on go to the consumer's ``on_error``, under a batch key of their own.
+    """
+
+    def handle(batch: DataFrame, batch_key: str) -> None:
+        outcomes = apply_code(batch, code)
+        with cached(outcomes.rows):
+            target.publish(outcomes.posts(), batch_key)
+            consumer.on_error(outcomes.failures(), f"{batch_key}-raised")
+
+    return consumer.start(handle)
+
+
 def preprocess(consumer: Consumer, cleaner: Cleaner, target: Topic) -> StreamingQuery:
     """Add each post's cleaned text and publish it."""
     return relay(consumer, lambda batch: stages.preprocess(batch, cleaner), target)
@@ -70,6 +89,16 @@ def classify(consumer: Consumer, classifier: Classifier, target: Topic) -> Strea
     return relay(consumer, lambda batch: stages.classify(batch, classifier), target)
 
 
+def judge(consumer: Consumer, moderator: Moderator, target: Topic) -> StreamingQuery:
+    """Clean and classify raw posts, and publish each with its verdict, class and probability."""
+
+    def stage(batch: DataFrame) -> DataFrame:
+        cleaned = posts.stamp(stages.preprocess(batch, moderator.cleaner), "preprocessed")
+        return stages.classify(cleaned, moderator.classifier, in_detail=True)
+
+    return relay(consumer, stage, target)
+
+
 def store(consumer: Consumer, table: Sink) -> StreamingQuery:
     """Append each post to the table."""
     return _fill(consumer, posts.to_table_rows, table)
