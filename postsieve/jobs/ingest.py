@@ -1,7 +1,7 @@
 """Ingestion: from landed search results to the raw topic, or straight to the table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from postsieve import schemas
 from postsieve.models.moderator import Moderator
 from postsieve.operators import forum, paging, posts, records, tweets
-from postsieve.operators.frames import local_rows, union_all
+from postsieve.operators.frames import join_groups, local_rows, union_all
 from postsieve.operators.tweets import TweetSearch
-from postsieve.scratch import checkpointed
+from postsieve.scratch import checkpointed, stashed
+from postsieve.sources import landing
+from postsieve.sources.catalogue import PageCatalogue, holds_unread
 from postsieve.sources.cursors import CursorStore
-from postsieve.sources.tables import Sink
+from postsieve.sources.tables import AppendTable, Sink
 from postsieve.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -55,11 +57,11 @@ class ForumFeed:
         cursors: CursorStore,
         community: str = forum.COMMUNITY,
         page_size: int | None = None,
-        failed_pages: Sink | None = None,
+        failed_pages: AppendTable | None = None,
     ) -> "ForumFeed":
         """Take all unread records or, given a ``page_size``, the oldest page of each kind.
 
-        Each page that is skipped goes to ``failed_pages``, or without that to the log.
+        Each page that is skipped goes to ``failed_pages`` once, or without that to the log.
         """
         _report_failed_pages(pages, failed_pages)
         started_from = cursors.values()
@@ -68,6 +70,29 @@ class ForumFeed:
         is_taken = F.lit(True) if page_size is None else paging.on_oldest_page(seconds, page_size)
         return cls(unread.where(is_taken), seconds.where(is_taken), cursors, started_from)
 
+    @classmethod
+    def from_catalogue(
+        cls,
+        catalogue: PageCatalogue,
+        cursors: CursorStore,
+        community: str = forum.COMMUNITY,
+        page_size: int | None = None,
+        kinds: Iterable[str] = forum.KINDS,
+    ) -> "ForumFeed":
+        """Like ``open``, but only the files that can hold such records are read, and only once.
+
+        Each record also names its ``file``.
+        """
+        started_from, pages = cursors.values(), {}
+        for kind in kinds:
+            files = catalogue.files_to_open(kind, started_from, community, page_size)
+            pages[kind] = landing.read_files(files, forum.PAGE_SCHEMAS[kind]).located
+        own = forum.in_community(forum.records(pages, keep=["file"]), community)
+        taken = stashed(forum.after_cursors(own, started_from))
+        if page_size is not None:
+            taken = taken.where(paging.on_oldest_page(taken, page_size))
+        return cls(taken, taken, cursors, started_from)
+
     def posts(self) -> DataFrame:
         return forum.to_posts(self.records)
 
@@ -93,6 +118,20 @@ def publish(feeds: list[Feed], raw: Topic) -> None:
     ingest(feeds, raw.publish)
 
 
+def account_for_files(
+    catalogue: PageCatalogue, ingested: ForumFeed, community: str = forum.COMMUNITY
+) -> DataFrame:
+    """Each catalogued file, with what a call has ``taken`` from it and if it was and is needed."""
+    taken = ingested.records.groupBy("kind", "file").agg(F.count("*").alias("taken"))
+    files = catalogue.read(community)
+    return files.join(taken, ["kind", "file"], "left").select(
+        *files.columns,
+        holds_unread(ingested.started_from).alias("needed_before"),
+        F.zeroifnull("taken").alias("taken"),
+        holds_unread(ingested.cursors.values()).alias("needed_after"),
+    )
+
+
 def moderate(feeds: list[Feed], moderator: Moderator, table: Sink, dead_letters: Sink) -> None:
     """Judge and store the posts of all feeds in one batch; those without text are set aside."""
 
@@ -129,13 +168,13 @@ def recover_cursors(
     return moves
 
 
-def _report_failed_pages(pages: forum.Pages, sink: Sink | None) -> None:
+def _report_failed_pages(pages: forum.Pages, table: AppendTable | None) -> None:
     failed = union_all(
         frame.where(~forum.is_good_page()).select(F.lit(kind).alias("kind"), "page_id", "status")
         for kind, frame in pages.items()
     )
-    if sink is not None:
-        sink.append(failed)
+    if table is not None:
+        table.append(join_groups(failed, table.read(), FAILED_PAGE.names, "anti"))
         return
     for kind, page_id, status in failed.toLocalIterator():
         log.warning("skipping %s page %s, which failed with status %s", kind, page_id, status)

@@ -37,12 +37,15 @@ def is_submission() -> Column:
     return F.col("kind") == SUBMISSION
 
 
-def records(pages: Pages) -> DataFrame:
-    """One row per record on the good pages of each kind, with its ``record_no`` from 1."""
-    return union_all(_unnest(kind, frame) for kind, frame in pages.items())
+def records(pages: Pages, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record on the good pages of each kind, with its ``record_no`` from 1.
 
+    ``keep`` names further columns of the pages to pass on.
+    """
+    return union_all(_unnest(kind, frame, keep) for kind, frame in pages.items())
 
-def _unnest(kind: str, pages: DataFrame) -> DataFrame:
+
+def _unnest(kind: str, pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     own_fields = pages.schema["data"].dataType.elementType.names
     fields = [
         f"record.{name}" if name in own_fields else F.lit(None).cast("string").alias(name)
@@ -51,9 +54,9 @@ def _unnest(kind: str, pages: DataFrame) -> DataFrame:
     record_no = (F.col("place") + 1).alias("record_no")
     return (
         pages.where(is_good_page())
-        .select("page_id", F.posexplode("data").alias("place", "record"))
+        .select("page_id", *keep, F.posexplode("data").alias("place", "record"))
         .where(F.isnotnull("record"))
-        .select(F.lit(kind).alias("kind"), "page_id", record_no, *fields)
+        .select(F.lit(kind).alias("kind"), "page_id", record_no, *fields, *keep)
     )
 
 

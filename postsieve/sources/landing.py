@@ -1,45 +1,100 @@
-"""Files that land from outside: search results as JSON lines, and word lists as plain text."""
+"""Files that land from outside: search results as JSON lines or Parquet, word lists as text."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
+from postsieve.functions import documents
 from postsieve.operators import forum
-from postsieve.operators.frames import union_all, with_pinned
-from postsieve.sources.tables import Sink
+from postsieve.operators.frames import no_rows, union_all, with_pinned
+from postsieve.sources.files import Location
+from postsieve.sources.tables import AppendTable, Sink
 
+JSON_LINES, PARQUET = "json", "parquet"
+# The column that holds a line which does not fit the schema, and is null for all others.
+UNREADABLE = "line"
 UNREADABLE_LINE = schemas.struct(file=schemas.STRING, line=schemas.STRING)
 
 
 @dataclass(frozen=True)
 class Landed:
-    """The ``rows`` that fit the schema, and the ``unreadable`` lines with the file of each."""
+    """All landed ``lines``, each with its ``file``, whether they fit the schema or not."""
 
-    rows: DataFrame
-    unreadable: DataFrame
+    lines: DataFrame
 
+    @property
+    def located(self) -> DataFrame:
+        """The rows that fit, with their ``file``."""
+        return self.lines.where(F.isnull(UNREADABLE)).drop(UNREADABLE)
 
-def read_json_lines(
-    spark: SparkSession, path: str, schema: StructType, streaming: bool = False
-) -> Landed:
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that fit."""
+        return self.located.drop("file")
+
+    @property
+    def unreadable(self) -> DataFrame:
+        """Rows of ``UNREADABLE_LINE``."""
+        return self.lines.where(F.isnotnull(UNREADABLE)).select(UNREADABLE_LINE.names)
+
+    def report_unreadable(self, table: AppendTable) -> None:
+        """Add the unreadable lines of those files of which the table has none yet."""
+        table.append(self.unreadable.join(table.read().select("file").distinct(), "file", "anti"))
+
+
+def format_of(path: str) -> str:
+    """Input whose name ends in ``.parquet`` is Parquet."""
+    return PARQUET if path.rstrip("/").endswith(".parquet") else JSON_LINES
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> Landed:
     """Read one JSON object per line. Unknown fields are ignored and missing ones are null.
 
     Times without an offset are UTC. Blank lines are skipped.
     """
-    lines = (spark.readStream if streaming else spark.read).text(path)
-    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    options = {"columnNameOfCorruptRecord": "_unreadable", "timeZone": "UTC"}
-    row = F.from_json("line", schemas.struct(schema, _unreadable=schemas.STRING), options)
-    parsed = with_pinned(lines.where(F.col("line").rlike(r"\S")), "row", row)
-    is_readable = F.isnotnull("row") & F.isnull("row._unreadable")
-    return Landed(
-        rows=parsed.where(is_readable).select([f"row.{name}" for name in schema.names]),
-        unreadable=parsed.where(~is_readable).select(UNREADABLE_LINE.names),
-    )
+    return Landed(_parsed(spark.read.text(path), schema))
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The lines of a ``Landed``, as a stream of the files in and below a path."""
+    if format_of(path) == PARQUET:
+        return _located(Location(spark, path).stream(schema))
+    return _parsed(Location(spark, path).stream_lines(), schema)
+
+
+def read_files(files: DataFrame, schema: StructType) -> Landed:
+    """Read just the listed ``file, format``. As in any scan, the driver holds their names."""
+    spark, paths = files.sparkSession, {JSON_LINES: [], PARQUET: []}
+    for file, form in files.select("file", "format").distinct().collect():
+        # A scan gives a file's name as a URL, and takes it as a pattern.
+        paths[form].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    scans = [no_rows(spark, schemas.struct(schema, UNREADABLE_LINE))]
+    if paths[JSON_LINES]:
+        scans.append(_parsed(spark.read.text(paths[JSON_LINES]), schema))
+    if paths[PARQUET]:
+        scans.append(_located(spark.read.schema(schema).parquet(*paths[PARQUET])))
+    return Landed(union_all(scans))
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    file = F.col("_metadata.file_path").alias("file")
+    return rows.select("*", file, F.lit(None).cast("string").alias(UNREADABLE))
+
+
+def _parsed(text: DataFrame, schema: StructType) -> DataFrame:
+    lines = text.select(F.col("_metadata.file_path").alias("file"), "value")
+    options = {"columnNameOfCorruptRecord": "_unfit", "timeZone": "UTC", **documents.ANY_LENGTH}
+    row = F.from_json("value", schemas.struct(schema, _unfit=schemas.STRING), options)
+    parsed = with_pinned(lines.where(F.col("value").rlike(r"\S")), "row", row)
+    unreadable = F.when(F.isnull("row") | F.isnotnull("row._unfit"), F.col("value"))
+    fields = [f"row.{name}" for name in schema.names]
+    return parsed.select(*fields, "file", unreadable.alias(UNREADABLE))
 
 
 def scan_pages(spark: SparkSession, folders: Mapping[str, str], unreadable: Sink) -> DataFrame:
