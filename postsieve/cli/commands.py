@@ -1,30 +1,34 @@
 """What each command does. A function's name and docstring are the command's name and help."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
-from postsieve.cli.wiring import Wiring, is_parquet
+from postsieve.cli.wiring import Wiring
 from postsieve.functions import times
+from postsieve.jobs import compaction, upkeep
 from postsieve.jobs import ingest as ingest_jobs
 from postsieve.jobs import replay as replay_jobs
 from postsieve.jobs import train as train_jobs
-from postsieve.jobs import upkeep
 from postsieve.jobs.redrive import Redrive
 from postsieve.operators import forum
 from postsieve.plans.catalog import PLANS
 from postsieve.sources import landing
 from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable, ReplacedTable
+from postsieve.sources.topics import Topic
 from postsieve.streaming import delivery, services, tweets
 from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput, TrendingHashtags
+from postsieve.streaming.deployment import start_services
 from postsieve.streaming.latest import LatestPosts
 from postsieve.streaming.offenders import OffenderAlerts, PostingSessions
 from postsieve.streaming.replies import FlaggedReplies
 from postsieve.streaming.tracing import Tracer
 
-TUNED = "tuned-linear"
+TUNED, PORTABLE = "tuned-linear", "portable"
 TABLE_TRACKERS = {
     "alerts": OffenderAlerts,
     "sessions": PostingSessions,
@@ -46,24 +50,56 @@ def ingest_unique_tweets(use: Wiring) -> None:
 def preprocess(use: Wiring) -> None:
     """Clean the posts of the raw topic and publish them to the preprocessed topic."""
     target = use.traced(Tracer.topic, use.target("preprocessed"))
-    _wait(services.preprocess(use.consumer("raw"), use.cleaner(), target))
+    cleaner = use.moderator().cleaner if use.options.model else use.cleaner()
+    use.serve("raw", services.preprocess, cleaner, target)
 
 
 def classify(use: Wiring) -> None:
     """Judge the posts of the preprocessed topic and publish them to the result topic."""
     target = use.traced(Tracer.topic, use.target("result"))
-    _wait(services.classify(use.consumer("preprocessed"), use.classifier(), target))
+    use.serve("preprocessed", services.classify, use.classifier(), target)
+
+
+def judge(use: Wiring) -> None:
+    """Publish each raw post to the result topic with its verdict, class and probability."""
+    target = use.traced(Tracer.topic, use.target("result"))
+    use.serve("raw", services.judge, use.moderator(), target)
 
 
 def store(use: Wiring) -> None:
     """Append the posts of the result topic to the table."""
-    _wait(services.store(use.consumer("result"), use.traced(Tracer.table, use.table())))
+    use.serve("result", services.store, use.traced(Tracer.table, use.table()))
 
 
 def moderate(use: Wiring) -> None:
     """Clean, judge and store the posts of the raw topic in one stream."""
     table = use.traced(Tracer.table, use.table())
-    _wait(services.moderate(use.consumer("raw"), use.moderator(), table))
+    use.serve("raw", services.moderate, use.moderator(), table)
+
+
+def supervise(use: Wiring) -> None:
+    """Run the three services side by side, logging their events and restarting one that fails."""
+
+    def consumer_of(name: str, topic: Topic) -> services.Consumer:
+        consumer = use.consumer(topic, group=name, run_name=name)
+        return replace(consumer, run=replace(consumer.run, follow=True))
+
+    topics = (use.source("raw"), use.target("preprocessed"), use.target("result"))
+    parts = (consumer_of, topics, use.moderator(), use.table())
+    with use.supervisor() as supervisor:
+        start_services(supervisor, *parts, restarts=use.options.restarts)
+        if use.options.follow:
+            supervisor.wait()
+        else:
+            supervisor.drain()
+
+
+def stage(use: Wiring) -> None:
+    """Run a Python function of your own on each post of a topic, and publish what it returns."""
+    options = use.options
+    if options.source.rstrip("/") == options.target.rstrip("/"):
+        raise SystemExit("a stage that publishes to its own source would never end")
+    use.serve(options.topic, services.relay_code, options.code, use.target(options.topic))
 
 
 def moderate_sources(use: Wiring) -> None:
@@ -96,6 +132,9 @@ def train(use: Wiring) -> None:
     spark, options = use.spark, use.options
     labelled = Location(spark, options.labelled).read(schemas.LABELLED_POST, spread=True)
     set_aside = options.set_aside and AppendTable(spark, options.set_aside, schemas.LABELLED_POST)
+    if options.family == PORTABLE:
+        train_jobs.train_portable(labelled, use.cleaning_stage(), options.model, set_aside)
+        return
     examples = train_jobs.prepare(labelled, use.cleaner(), set_aside)
     if options.family == TUNED:
         train_jobs.tune(examples, options.model)
@@ -115,6 +154,14 @@ def backfill(use: Wiring) -> None:
     upkeep.backfill(use.source("raw"), table.read(), use.moderator(), table)
 
 
+def compact(use: Wiring) -> None:
+    """Merge the small files of a table in a folder into a few for each day."""
+    table = use.table()
+    if not isinstance(table, AppendTable):
+        raise SystemExit("only a table in a folder has files to merge")
+    compaction.compact(table, use.options.max_rows)
+
+
 def publish_verdicts(use: Wiring) -> None:
     """Write the table for analysts, replacing only the days that are published."""
     rows = use.table().read()
@@ -138,14 +185,14 @@ def track_throughput(use: Wiring) -> None:
 def track_hate_rate(use: Wiring) -> None:
     """Keep a table of hourly hate-speech counts, judged from the raw topic."""
     hours = HourlyHateRate(use.spark, use.options.output)
-    _wait(hours.follow(use.consumer("raw"), use.moderator()))
+    use.serve("raw", hours.follow, use.moderator())
 
 
 def track_latest(use: Wiring) -> None:
     """Keep a table of the newest version of each post, stored or in the result topic."""
     latest = LatestPosts(use.spark, use.options.output)
     latest.start_from(use.table().read())
-    _wait(latest.follow(use.consumer("result")))
+    use.serve("result", latest.follow)
 
 
 def track_table(use: Wiring) -> None:
@@ -178,9 +225,9 @@ def _landed_stream(
     use: Wiring, name: str, path: str, schema: StructType
 ) -> tuple[DataFrame, list[StreamingQuery]]:
     """The stream of landed rows and, for JSON lines, a query that sets the bad lines aside."""
-    if is_parquet(path):
-        return Location(use.spark, path).stream(schema), []
-    files = landing.read_json_lines(use.spark, path, schema, streaming=True)
+    files = landing.Landed(landing.stream_files(use.spark, path, schema))
+    if landing.format_of(path) == landing.PARQUET:
+        return files.rows, []
     side_run = use.run(f"unreadable-{name}")
     return files.rows, [side_run.start(files.unreadable, use.unreadable_lines().append)]
 

@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from postsieve.cli import commands
 from postsieve.cli.wiring import PASSWORD_VARIABLE
+from postsieve.jobs.compaction import MAX_ROWS_PER_FILE
 from postsieve.jobs.train import TRAINERS
 from postsieve.operators import forum
 from postsieve.operators.tweets import TweetSearch
@@ -45,29 +47,37 @@ def build_parser() -> argparse.ArgumentParser:
     day = _option("--day", "only this day, as yyyy-MM-dd", type=date.fromisoformat)
     tracker = _option("tracker", "what to keep", choices=commands.TABLE_TRACKERS)
     receipts = _option("--receipts", "a folder for one delivery receipt per post and hand-over")
-    service = (source, dead_letters, _streaming, _reader_group)
+    watched = (source, dead_letters, _streaming, _watching)
+    service = (*watched, _reader_group)
+    own_lists = partial(_word_lists, required=False)
+    judging = (own_lists, model)
+    lists_of = _option("--model", "a model whose word lists to use")
     landed = (partial(_tweets, required=False), partial(_pages, required=False), _cursors)
 
     command(commands.ingest, *landed, target, dead_letters)
     command(commands.ingest_unique_tweets, _tweets, target, dead_letters, _streaming)
-    command(commands.preprocess, *service, receipts, target, _word_lists)
+    command(commands.preprocess, *service, receipts, target, own_lists, lists_of)
     command(commands.classify, *service, receipts, target, model)
+    command(commands.judge, *service, receipts, target, *judging)
     command(commands.store, *service, receipts, table)
-    command(commands.moderate, *service, receipts, table, _word_lists, model)
-    command(commands.moderate_sources, *landed, table, dead_letters, _word_lists, model)
+    command(commands.moderate, *service, receipts, table, *judging)
+    command(commands.supervise, *watched, target, table, *judging)
+    command(commands.stage, *service, target, _own_code)
+    command(commands.moderate_sources, *landed, table, dead_letters, *judging)
     command(commands.replay, source, target, _load_run)
     command(commands.redrive, dead_letters, target)
     command(commands.mirror, source, target, output, _streaming)
     command(commands.train, _word_lists, model, _training)
-    command(commands.rescore, table, output, _word_lists, model)
-    command(commands.backfill, source, table, _word_lists, model)
+    command(commands.rescore, table, output, *judging)
+    command(commands.backfill, source, table, *judging)
+    command(commands.compact, table, _file_limit)
     command(commands.publish_verdicts, table, output, day)
     command(commands.rebuild_topic, table, target)
     command(commands.track_throughput, source, output, _streaming)
-    command(commands.track_hate_rate, *service, output, _word_lists, model)
+    command(commands.track_hate_rate, *service, output, *judging)
     command(commands.track_latest, *service, table, output)
     command(commands.track_table, tracker, table, output, _streaming)
-    command(commands.track_replies, _pages, output, dead_letters, _streaming, _word_lists, model)
+    command(commands.track_replies, _pages, output, dead_letters, _streaming, *judging)
     listing = (f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items())
     command(commands.run, _plan, epilog="\n".join(["plans:", *listing]))
     return parser
@@ -111,9 +121,25 @@ def _reader_group(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--group", help="the reader group in it; by default the command's name")
 
 
-def _word_lists(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--abbreviations", required=True, help="lines of token,expansion")
-    parser.add_argument("--stop-words", required=True, help="one word per line")
+def _watching(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--events", help="a folder for starts, batches, idle spells and failures")
+    parser.add_argument("--progress", help="a folder for each group's running count of messages")
+    parser.add_argument("--restarts", type=_positive, default=0, help="how often after failures")
+
+
+def _own_code(parser: argparse.ArgumentParser) -> None:
+    about = "module:function, from one post as a dict to any number of them"
+    parser.add_argument("--code", type=pkgutil.resolve_name, required=True, help=about)
+    parser.add_argument("--topic", default="raw", help="the topic's name in source and target")
+
+
+def _file_limit(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--max-rows", type=_positive, default=MAX_ROWS_PER_FILE, help="per file")
+
+
+def _word_lists(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--abbreviations", required=required, help="lines of token,expansion")
+    parser.add_argument("--stop-words", required=required, help="one word per line")
     parser.add_argument("--strip-retweet-marker", action="store_true", help="remove RT first")
 
 
@@ -147,7 +173,8 @@ def _load_run(parser: argparse.ArgumentParser) -> None:
 def _training(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--labelled", required=True, help="the Parquet table of labelled posts")
     parser.add_argument("--set-aside", help="the folder for rows without text or label")
-    parser.add_argument("--family", choices=[*TRAINERS, commands.TUNED], default="linear")
+    families = [*TRAINERS, commands.TUNED, commands.PORTABLE]
+    parser.add_argument("--family", choices=families, default="linear")
 
 
 def _plan(parser: argparse.ArgumentParser) -> None:

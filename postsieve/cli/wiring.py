@@ -6,25 +6,30 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import schemas
 from postsieve.jobs.ingest import FAILED_PAGE, Feed, ForumFeed, TweetFeed
 from postsieve.models.classifiers import Classifier, load_classifier
 from postsieve.models.moderator import Moderator
+from postsieve.models.stages import TextCleaner
 from postsieve.operators import forum
 from postsieve.operators.cleaning import Cleaner
+from postsieve.operators.python_stages import FAILED_POST
 from postsieve.operators.tweets import TweetSearch
 from postsieve.operators.wordlists import log_rejected_lines
 from postsieve.sources import landing
+from postsieve.sources.catalogue import PageCatalogue
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.database import SqlTable
 from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable
 from postsieve.sources.topics import FolderTopic, KafkaTopic, Source, Topic
+from postsieve.streaming.counting import MessageCounts
 from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from postsieve.streaming.runs import Run
 from postsieve.streaming.services import Consumer
+from postsieve.streaming.supervision import EVENT, Supervisor
 from postsieve.streaming.tracing import Tracer
 
 PASSWORD_VARIABLE = "POSTSIEVE_DB_PASSWORD"
@@ -32,10 +37,6 @@ PASSWORD_VARIABLE = "POSTSIEVE_DB_PASSWORD"
 _KAFKA = "kafka://"
 
 
-def is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
 @dataclass(frozen=True)
 class Wiring:
     """Each method reads the options that its part of a command needs."""
@@ -58,7 +59,7 @@ class Wiring:
         return SqlTable(self.spark, self.options.table, self.options.jdbc_table, settings)
 
     def dead_letters(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.options.dead_letters}/records", schemas.DEAD_LETTER)
+        return AppendTable(self.spark, f"{self.options.dead_letters}/records", FAILED_POST)
 
     def unreadable_lines(self) -> AppendTable:
         path = f"{self.options.dead_letters}/lines"
@@ -73,34 +74,60 @@ class Wiring:
             poll_seconds = 0 if from_kafka else Run.poll_seconds
         return Run(f"{options.checkpoint}/{name}", options.follow, poll_seconds)
 
-    def consumer(self, topic_name: str) -> Consumer:
-        source = self._subscription(self.source(topic_name))
+    def consumer(self, topic: Topic, group: str | None = None, run_name: str = "main") -> Consumer:
+        """A reader of the topic, by default in the group that the options or the command name."""
+        options = self.options
+        group = group or self.group()
         dead_letters = self.traced(Tracer.dead_letters, self.dead_letters())
-        return Consumer([source], dead_letters.append, self.run())
+        counts = options.progress and MessageCounts(self.spark, options.progress)
+        tallies = [counts.of_group(group, topic.name)] if counts else []
+        source = self._subscription(topic, group)
+        return Consumer([source], dead_letters.append, self.run(run_name), tallies)
+
+    def group(self) -> str:
+        return self.options.group or self.options.command.__name__
+
+    def supervisor(self) -> Supervisor:
+        folder = self.options.events
+        return Supervisor(self.spark, AppendTable(self.spark, folder, EVENT) if folder else None)
+
+    def serve(self, topic: str, service: Callable[..., StreamingQuery], *parts: object) -> None:
+        """Run ``service(consumer, *parts)`` under watch until it ends."""
+        consumer, restarts = self.consumer(self.source(topic)), self.options.restarts
+        with self.supervisor() as watch:
+            watch.start(self.group(), consumer, lambda own: service(own, *parts), restarts=restarts)
+            watch.wait()
 
     def traced[T](self, wrap: Callable[[Tracer, T], T], output: T) -> T:
         """The output, leaving receipts if the command was given a folder for them."""
         folder = getattr(self.options, "receipts", None)
         return wrap(Tracer(self.spark, folder), output) if folder else output
 
-    def cleaner(self) -> Cleaner:
+    def cleaning_stage(self) -> TextCleaner:
         spark, options = self.spark, self.options
-        if is_parquet(options.abbreviations):
+        if not (options.abbreviations and options.stop_words):
+            raise SystemExit("give --abbreviations and --stop-words, or a model that carries them")
+        if landing.format_of(options.abbreviations) == landing.PARQUET:
             lines = Location(spark, options.abbreviations).read(schemas.ABBREVIATION_LINE)
         else:
             lines = landing.read_numbered_lines(spark, options.abbreviations)
-        if is_parquet(options.stop_words):
+        if landing.format_of(options.stop_words) == landing.PARQUET:
             words = Location(spark, options.stop_words).read(schemas.STOP_WORD)
         else:
             words = landing.read_words(spark, options.stop_words)
         log_rejected_lines(lines)
-        return Cleaner.load(lines, words, options.strip_retweet_marker)
+        return TextCleaner(lines, words, stripRetweetMarker=options.strip_retweet_marker)
+
+    def cleaner(self) -> Cleaner:
+        return self.cleaning_stage().cleaner
 
     def classifier(self) -> Classifier:
         return load_classifier(self.spark, self.options.model)
 
     def moderator(self) -> Moderator:
-        return Moderator(self.cleaner(), self.classifier())
+        """A model's own word lists come before those of the options."""
+        classifier = self.classifier()
+        return Moderator(classifier.cleaner or self.cleaner(), classifier)
 
     def search(self) -> TweetSearch:
         return TweetSearch(self.options.language, self.options.look_back_seconds)
@@ -118,15 +145,14 @@ class Wiring:
 
         feeds: list[Feed] = []
         if options.tweets:
-            feeds.append(TweetFeed(self._landed(options.tweets, schemas.TWEET), self.search()))
+            feeds.append(TweetFeed(self._tweets(options.tweets), self.search()))
         if folders:
-            pages = {
-                kind: self._landed(path, forum.PAGE_SCHEMAS[kind]) for kind, path in folders.items()
-            }
             cursors = CursorStore(self.spark, options.cursors)
+            catalogue = PageCatalogue(self.spark, f"{options.cursors}/_catalogue")
             failed = AppendTable(self.spark, f"{options.dead_letters}/pages", FAILED_PAGE)
-            feed = ForumFeed.open(pages, cursors, options.community, options.page_size, failed)
-            feeds.append(feed)
+            catalogue.update(folders, failed, self.unreadable_lines())
+            wanted = (options.community, options.page_size, folders)
+            feeds.append(ForumFeed.from_catalogue(catalogue, cursors, *wanted))
         return feeds
 
     def _topic(self, address: str, name: str | None) -> Topic:
@@ -135,11 +161,10 @@ class Wiring:
             return KafkaTopic(self.spark, address.removeprefix(_KAFKA), name, options=settings)
         return FolderTopic(self.spark, address, name)
 
-    def _subscription(self, topic: Topic) -> Source:
+    def _subscription(self, topic: Topic, group: str) -> Source:
         options = self.options
-        if not options.offsets:
+        if not getattr(options, "offsets", None):
             return topic
-        group = options.group or options.command.__name__
         groups = ReaderGroups.resume(
             OffsetStore(self.spark, options.offsets),
             subscribed(self.spark, {group: topic.name}),
@@ -148,9 +173,9 @@ class Wiring:
         )
         return Subscription(groups, group, topic)
 
-    def _landed(self, path: str, schema: StructType) -> DataFrame:
-        if is_parquet(path):
-            return Location(self.spark, path).read(schema, spread=True)
-        files = landing.read_json_lines(self.spark, path, schema)
-        self.unreadable_lines().append(files.unreadable)
+    def _tweets(self, path: str) -> DataFrame:
+        if landing.format_of(path) == landing.PARQUET:
+            return Location(self.spark, path).read(schemas.TWEET, spread=True)
+        files = landing.read_json_lines(self.spark, path, schemas.TWEET)
+        files.report_unreadable(self.unreadable_lines())
         return files.rows

@@ -1,6 +1,7 @@
 """The input folder of a plan, and the folder in which it writes."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,12 +13,15 @@ from postsieve.jobs.ingest import FAILED_PAGE, ForumFeed
 from postsieve.models import training
 from postsieve.models.classifiers import LinearClassifier
 from postsieve.models.moderator import Moderator
+from postsieve.models.stages import TextCleaner
 from postsieve.operators import forum, posts, stored
 from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.wordlists import parse_abbreviations
 from postsieve.scratch import fresh_path
+from postsieve.sources.catalogue import PageCatalogue
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.files import Location
+from postsieve.sources.landing import UNREADABLE_LINE
 from postsieve.sources.tables import AppendTable
 from postsieve.sources.topics import FolderTopic, Source
 from postsieve.streaming.groups import OffsetStore
@@ -74,6 +78,10 @@ class Dataset:
         """The landed pages of the given kinds, or of both."""
         return {kind: self.table(f"{kind}_pages", spread) for kind in kinds or forum.KINDS}
 
+    def page_folders(self, *kinds: str) -> dict[str, str]:
+        """Where the pages of the given kinds, or of both, have landed."""
+        return {kind: self._location(f"{kind}_pages").path for kind in kinds or forum.KINDS}
+
     def pages_of_links(self) -> dict[str, DataFrame]:
         """All landed pages, with nothing but the permalink of each record."""
         locations = {kind: self._location(f"{kind}_pages") for kind in forum.KINDS}
@@ -88,6 +96,9 @@ class Dataset:
     def cleaner(self) -> Cleaner:
         return Cleaner.load(self.table("abbreviation_lines"), self.table("stop_words"))
 
+    def cleaning_stage(self) -> TextCleaner:
+        return TextCleaner(self.table("abbreviation_lines"), self.table("stop_words"))
+
     def model(self) -> LinearClassifier:
         return LinearClassifier.load(self.table("model_terms"))
 
@@ -147,10 +158,17 @@ class Workspace:
         store.start_from(initial)
         return store
 
-    def forum_feed(self, pages: forum.Pages, cursors: DataFrame, **settings) -> ForumFeed:
+    def forum_feed(self, pages: forum.Pages, cursors: DataFrame) -> ForumFeed:
         """The unread records of the pages, from a written copy of a cursor table on."""
         failed = self.table("failed_pages", FAILED_PAGE)
-        return ForumFeed.open(pages, self.cursors(cursors), failed_pages=failed, **settings)
+        return ForumFeed.open(pages, self.cursors(cursors), failed_pages=failed)
+
+    def catalogue(self, folders: Mapping[str, str]) -> PageCatalogue:
+        """The catalogue of the pages in a folder for each kind, brought up to date."""
+        catalogue = PageCatalogue(self.spark, self.path("catalogue"))
+        unreadable = self.table("unreadable_lines", UNREADABLE_LINE)
+        catalogue.update(folders, self.table("failed_pages", FAILED_PAGE), unreadable)
+        return catalogue
 
     def offsets(self, initial: DataFrame) -> OffsetStore:
         """A written copy of an offset table."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import documents
 from postsieve.jobs import ingest
-from postsieve.jobs.ingest import Feed, TweetFeed
+from postsieve.jobs.ingest import Feed, ForumFeed, TweetFeed
 from postsieve.operators import forum, paging
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import ingestion
@@ -37,7 +37,7 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled call: publish the oldest unread page of each kind and store the new cursors."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-page")
-    feed = work.forum_feed(data.pages(), data.table("fetch_cursors"), page_size=forum.PAGE_SIZE)
+    feed = _scheduled_feed(data, work, page_size=forum.PAGE_SIZE)
     ingest.publish([feed], work.topic("raw"))
     return forum.to_posts(feed.records, keep=["kind", "created_utc"]).select(
         *("kind", "text", "author", "link", "created_at", "created_utc"),
@@ -48,7 +48,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_through_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all unread forum records at once, and log the pages that this stands for."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-backlog")
-    feed = work.forum_feed(data.pages(spread=True), data.table("fetch_cursors"))
+    feed = _scheduled_feed(data, work)
     ingest.publish([feed], work.topic("raw"))
     return paging.page_log(feed.seconds, feed.started_from)
 
@@ -76,10 +76,18 @@ def fetch_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.open(spark, f"ingest-{kind}s")
-    feed = work.forum_feed(data.pages(kind, spread=True), data.table("fetch_cursors"))
+    feed = _scheduled_feed(data, work, kind)
     return _published(work, [feed], F.col("key").alias("message_key"))
 
 
+def _scheduled_feed(
+    data: Dataset, work: Workspace, *kinds: str, page_size: int | None = None
+) -> ForumFeed:
+    folders, cursors = data.page_folders(*kinds), work.cursors(data.table("fetch_cursors"))
+    catalogue = work.catalogue(folders)
+    return ForumFeed.from_catalogue(catalogue, cursors, page_size=page_size, kinds=folders)
+
+
 def _published(work: Workspace, feeds: list[Feed], *more: Column) -> DataFrame:
     raw = work.topic("raw")
     ingest.publish(feeds, raw)

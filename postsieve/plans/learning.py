@@ -8,12 +8,14 @@ from postsieve.functions import documents
 from postsieve.jobs import train
 from postsieve.models import moderator, training, tuning
 from postsieve.models.calibration import Calibration
+from postsieve.models.portable import fit_portable
 from postsieve.models.vocabulary import fit_vocabulary
 from postsieve.operators import records
 from postsieve.operators.cleaning import Cleaner
 from postsieve.operators.frames import local_rows
 from postsieve.operators.posts import VERDICT
 from postsieve.plans.dataset import Dataset, Workspace
+from postsieve.plans.serving import serve_saved_model
 from postsieve.reports import evaluation
 from postsieve.scratch import stashed
 from postsieve.sources.files import Location
@@ -76,6 +78,26 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_portable_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one model with its word lists, and give each class's probability for held-out posts."""
+    data, work = Dataset(spark, data_dir), Workspace.anew(spark, "train-portable")
+    labelled = data.table("labelled_posts", spread=True)
+    set_aside = work.table("set_aside", schemas.LABELLED_POST)
+    return train.train_portable(labelled, data.cleaning_stage(), work.path("model"), set_aside)
+
+
+def predict_post_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn all classes of the labelled posts, and name each raw post's with that model alone."""
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "predict-classes")
+    labelled = data.table("labelled_posts", spread=True).where(training.is_usable())
+
+    def fit_and_save(path: str) -> None:
+        fit_portable(labelled, data.cleaning_stage()).save(path)
+
+    Location(spark, work.folder).commit("model", fit_and_save)
+    return serve_saved_model(work, data.topic("raw"), work.path("model"))
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen model against the human labels, per type of post."""
     data = Dataset(spark, data_dir)

@@ -1,5 +1,7 @@
 """Topics themselves: their records, formats, readers and traffic."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,16 @@ from postsieve.jobs import upkeep
 from postsieve.jobs.redrive import Redrive
 from postsieve.operators import codecs, posts, records
 from postsieve.operators.frames import union_all
+from postsieve.operators.python_stages import FAILED_POST, OUTPUT_HEADER, RAISED
 from postsieve.plans.dataset import Dataset, Workspace
 from postsieve.reports import topics
 from postsieve.sources.files import Location
 from postsieve.sources.topics import FolderTopic
 from postsieve.streaming import delivery, services
+from postsieve.streaming.counting import MessageCounts
 from postsieve.streaming.groups import START, START_OFFSETS, ReaderGroups, start_offsets
 
+_ADDRESS = re.compile(r"https?://([a-z0-9.-]+)", re.ASCII | re.IGNORECASE)
 _DELIVERY = schemas.struct(
     group_id=schemas.STRING,
     topic=schemas.STRING,
@@ -68,16 +73,23 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every reader group go on from its committed offsets, and return what each was given."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "resume")
-    offsets = work.offsets(data.table("group_offsets"))
-    subscriptions = data.table("group_offsets").select("group_id", "topic").distinct()
-    groups = ReaderGroups.resume(offsets, subscriptions, data.topic(None), work.path("checkpoints"))
-    deliveries = work.table("deliveries", _DELIVERY)
+    groups, deliveries = _resumed_groups(data, work), work.table("deliveries", _DELIVERY)
     size = records.value_bytes().alias("value_bytes")
     sized = groups.seek(data.topic(None)).select(*posts.POSITION, size)
     groups.deliver(sized, deliveries.append, work.run()).awaitTermination()
     return deliveries.read()
 
 
+def stream_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each reader group's messages while it catches up, and return its progress log."""
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "group-counts")
+    groups, counts = _resumed_groups(data, work), MessageCounts(spark, work.path("progress"))
+    tally = counts.of_subscriptions(groups.subscriptions.table)
+    arriving = groups.seek(data.topic(None)).select(*posts.POSITION, "transport_error")
+    groups.deliver(arriving, lambda delivered, key: None, work.run(), [tally]).awaitTermination()
+    return counts.read()
+
+
 def reader_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save where each reader group must start in every partition, and read that back."""
     data, work = Dataset(spark, data_dir), Workspace.anew(spark, "start-offsets")
@@ -100,6 +112,21 @@ def custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def python_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run plain Python on each raw post; this code publishes a copy for each address it shares."""
+    data, work = Dataset(spark, data_dir), Workspace.open(spark, "python-stage")
+    target, failures = work.topic("raw"), work.table("dead_letters", FAILED_POST)
+    consumer = services.Consumer([data.topic("raw")], failures.append, work.run())
+    services.relay_code(consumer, _copy_per_address, target).awaitTermination()
+    number = F.col("headers")[OUTPUT_HEADER].cast("int").alias("output_no")
+    sourced = target.read().select("topic", *records.source_position(), number, "value")
+    raised = failures.read().where(F.col("reason") == RAISED).withColumn("output_no", F.lit(0))
+    return union_all([records.decode(sourced, keep=["output_no"]), raised]).select(
+        *("partition_id", "msg_offset", "output_no", (F.col("output_no") == 0).alias("failed")),
+        *("link", "extras", "rest"),
+    )
+
+
 def custom_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send raw posts through a topic in a caller's own format, CSV, and read them back."""
     data, work = Dataset(spark, data_dir), Workspace.anew(spark, "custom-codec")
@@ -157,6 +184,18 @@ def topic_one_minute_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.one_minute_rate(Dataset(spark, data_dir).table("topic_records"))
 
 
+def _resumed_groups(data: Dataset, work: Workspace) -> ReaderGroups:
+    offsets = work.offsets(data.table("group_offsets"))
+    subscriptions = data.table("group_offsets").select("group_id", "topic").distinct()
+    return ReaderGroups.resume(offsets, subscriptions, data.topic(None), work.path("checkpoints"))
+
+
+def _copy_per_address(post: dict) -> list[dict]:
+    if not isinstance(post.get("author"), str):
+        raise ValueError("the post has no author")
+    return [post | {"shared_host": host.lower()} for host in _ADDRESS.findall(post["text"])]
+
+
 def _split_lines(batch: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split(posts.string_field(batch, "text"), "\n")).alias("line_no", "text")
     trimmed = {"line_no": F.col("line_no") + 1, "text": F.btrim("text", F.lit(" \t\r"))}

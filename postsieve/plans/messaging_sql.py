@@ -33,6 +33,32 @@ JOIN topic_records USING (topic)
 LEFT JOIN group_offsets USING (group_id, topic, partition_id)
 WHERE coalesce(msg_offset >= next_offset, starts_with(group_id, 'multiplier'))"""
 
+STREAM_GROUP_COUNTS = f"""
+WITH totals AS (
+    SELECT group_id, topic, count(msg_offset) - count(transport_error) AS messages
+    FROM ({RESUME_STREAM}) JOIN topic_records USING (topic, partition_id, msg_offset)
+    RIGHT JOIN (SELECT DISTINCT group_id, topic FROM group_offsets) USING (group_id, topic)
+    GROUP BY group_id, topic
+)
+SELECT group_id, topic, 'total' AS report, messages FROM totals
+UNION ALL SELECT group_id, topic, 'progress', unnest(range(100, messages + 1, 100)) FROM totals"""
+
+PYTHON_STAGE = f"""
+WITH {RAW},
+copies AS (
+    SELECT *, generate_subscripts(hosts, 1)::INT AS output_no, lower(unnest(hosts)) AS host
+    FROM (
+        SELECT *, regexp_extract_all(text, '[hH][tT][tT][pP][sS]?://([A-Za-z0-9.-]+)', 1) AS hosts
+        FROM raw WHERE {sql.string("author")} IS NOT NULL
+    )
+)
+SELECT partition_id, msg_offset, output_no, false AS failed, link,
+       if(json_type(message, '$.extras') = 'OBJECT', {sql.canonical(OWN_EXTRAS)}, NULL) AS extras,
+       {sql.canonical(_REST, "MAP {'shared_host': to_json(host)}")} AS rest
+FROM copies
+UNION ALL SELECT partition_id, msg_offset, 0, true, NULL, NULL, NULL
+FROM raw WHERE {sql.string("author")} IS NULL"""
+
 CUSTOM_STAGE = f"""
 WITH {RAW},
 pieces AS (

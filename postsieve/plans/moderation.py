@@ -21,6 +21,7 @@ from postsieve.sources.database import SqlTable, embedded_database
 from postsieve.sources.tables import ReplacedTable
 from postsieve.sources.topics import Source, Topic
 from postsieve.streaming import services
+from postsieve.streaming.deployment import SERVICE_GROUPS
 from postsieve.streaming.groups import ReaderGroups, Subscription, subscribed
 from postsieve.streaming.latest import LatestPosts
 from postsieve.streaming.tracing import Tracer
@@ -29,9 +30,6 @@ from postsieve.streaming.tracing import Tracer
 JDBC_URL = "spark.postsieve.jdbc.url"
 JDBC_TABLE = "spark.postsieve.jdbc.table"
 
-# The reader group of each service and the topic it reads.
-SERVICE_GROUPS = {"preprocessor": "raw", "analyzer": "preprocessed", "materializer": "result"}
-
 
 def preprocess_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning service over the raw topic and read back what it published."""
