@@ -33,6 +33,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def fitting(sizes: np.ndarray, limit: int) -> np.ndarray:
+    """Which sizes are taken in turn within ``limit``; one that does not fit is passed over."""
+    is_taken = np.zeros(len(sizes), bool)
+    for place, size in enumerate(sizes.tolist()):
+        if size <= limit:
+            is_taken[place], limit = True, limit - size
+    return is_taken
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values after the SplitMix64 finaliser, in which every bit moves all bits."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)

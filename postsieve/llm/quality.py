@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import WHITE_SPACE, Texts, Words, gram_hashes, offsets
+from postsieve.llm.arrays import WHITE_SPACE, Texts, Words, fitting, gram_hashes, offsets
 from postsieve.llm.logistic import Example, fit_calibration, fit_weights, sigmoid
 from postsieve.llm.tasks import PORTION_BYTES, Columns, text_portions, utf8, with_computed
+from postsieve.operators.frames import local_rows
 from postsieve.scratch import stashed
 
 SYMBOLS = b"#*$%&|<>"
@@ -48,9 +49,10 @@ def train_quality_model(
     """Fit the model to the ``docs`` for whose ``doc_id`` the ``labels`` give a ``quality``.
 
     Zero is bad, any other number good, and null no label. The fit takes a fixed pseudo-random
-    sample of at most ``max_rows`` whole texts and ``max_bytes``, in which copies count once. It is
-    calibrated on margins from cross-validation. Without examples of both classes nothing can be
-    learned, and every text gets the smoothed share of good examples: one half if there are none.
+    sample of at most ``max_rows`` whole texts and ``max_bytes``, in which copies count once and a
+    text that no longer fits is passed over. It is calibrated on margins from cross-validation.
+    Without examples of both classes nothing can be learned, and every text gets the smoothed share
+    of good examples: one half if there are none.
     """
     texts, is_good = _training_sample(docs, labels, max_rows, max_bytes)
     untrained = np.zeros(1 << _HASH_BITS)
@@ -107,9 +109,9 @@ def _training_sample(
     drawn = texts.select("text", "is_good", F.xxhash64("text", "is_good").alias("draw"))
     sample = stashed(drawn.distinct()).where(F.length("text") <= max_bytes)
     sizes = sample.select("draw", F.length("text")).orderBy("draw").limit(max_rows).toArrow()
-    fitting = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= max_bytes]
-    is_taken = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    taken = sample.where(is_taken).toArrow().sort_by("draw")
+    draws = zip(sizes[0].filter(fitting(sizes[1].to_numpy(), max_bytes)).to_pylist())
+    wanted = F.broadcast(local_rows(docs.sparkSession, draws, "draw long"))
+    taken = sample.join(wanted, "draw", "semi").toArrow().sort_by("draw")
     return taken["text"].combine_chunks(), taken["is_good"].to_numpy()
 
 

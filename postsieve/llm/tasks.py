@@ -1,25 +1,22 @@
 """Running Python over Arrow batches in Spark tasks, a bounded portion of text at a time."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postsieve.llm.arrays import portions
-from postsieve.session import is_local
+from postsieve.session import prepare_workers
 
 # Working arrays are some tens of times as large as their text; at this size they stay in cache.
 PORTION_BYTES = 256 << 10
 _ROWS_PER_BATCH = 500
 _BYTES_PER_BATCH = 4 << 20
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Mapping[str, Iterable]
 type Batches = Iterator[pa.RecordBatch]
@@ -53,7 +50,7 @@ def with_computed(
 
     Only the text and the ``others`` travel to Python, and only once however the result is used.
     """
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
@@ -75,7 +72,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Batches) -> Batches:
@@ -112,21 +109,3 @@ def _bundled(results: Iterable[tuple]) -> Iterator[list[tuple]]:
             bundle, size = [], 0
     if bundle:
         yield bundle
-
-
-def _prepare(spark: SparkSession) -> None:
-    """Bound the Arrow batches of a session that has no bound of its own.
-
-    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB.
-    """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, _BYTES_PER_BATCH)
-    _share_package(spark)
-
-
-def _share_package(spark: SparkSession) -> None:
-    """Let local workers import this package wherever they start; a cluster gets ``--py-files``."""
-    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if is_local(spark) and home not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, home])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from postsieve.llm.arrays import Texts, merge_ranges, portions
 from postsieve.llm.shuffles import spread_join, with_offsets
 from postsieve.llm.spans import replace_spans
-from postsieve.llm.tasks import ARROW_BATCH_BYTES, map_batches, with_computed
+from postsieve.llm.tasks import map_batches, with_computed
 from postsieve.operators.frames import local_rows
+from postsieve.session import ARROW_BATCH_BYTES
 from tests.llm import plain
 
 texts = st.lists(st.none() | st.text("abé😀 \n\x00 ", max_size=30), max_size=6)

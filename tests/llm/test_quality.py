@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from postsieve.llm.arrays import Texts
+from postsieve.llm import quality
 from postsieve.llm.logistic import fit_calibration, sigmoid
 from postsieve.llm.quality import judge_quality, train_quality_model
 from postsieve.operators.frames import local_rows
@@ -79,6 +80,16 @@ def test_labels_of_other_documents_do_not_use_up_the_sample(spark):
     assert train_quality_model(documents(spark, sample(range(40))), labels, max_rows=30).slope > 0
 
 
+def test_texts_that_do_not_fit_do_not_end_the_sample(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "fit_calibration", lambda it, _: sizes.append(len(it)) or (1, 0))
+    large = [(doc_id, str(doc_id) * 200_000) for doc_id in range(100, 110)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS quality")
+    docs = documents(spark, [*((n, prose(n, 20)) for n in range(40)), *large])
+    train_quality_model(docs, labels, max_bytes=1_000_000)
+    assert sizes == [41]
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, train_quality_model(docs, local_rows(spark, [], LABELS))).isEmpty()
