@@ -3,18 +3,24 @@
 Bytes are embedded, filters of several widths slide over a window of fixed length, each filter keeps
 its strongest response, and a softmax turns these into probabilities (Kim, 2014). A text is tiled
 with such windows, and their probabilities are averaged by length.
+
+A softmax must choose even for a language that it never saw. So a window counts only as far as its
+runs of three bytes are as familiar from the chosen language as those of that language's own texts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Texts, unfold
-from postsieve.llm.tasks import Columns, utf8, with_computed
+from postsieve.llm.arrays import Texts, fitting, unfold
+from postsieve.llm.tasks import Columns, text_portions, utf8, with_computed
+from postsieve.operators.frames import local_rows
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -26,14 +32,52 @@ _WIDEST = max(FILTER_WIDTHS)
 _PADDING = 0xFF
 _WINDOWS_PER_BATCH = 48
 _LEARNING_RATE = 0.02
+_TRIGRAM_BITS = 16
+# A language's familiar trigrams are the commonest ones that make up this share of its text.
+_FAMILIAR_SHARE = 0.98
+# A window hardly counts, and counts fully, at these multiples of the usual familiar share.
+_FOREIGN, _NATIVE = 0.65, 0.85
+_HELD_BACK_EVERY = 5
+_SURE_SHARE = 0.95
+# All ASCII but letters is read as a space, and so is padding.
+_LETTERS = np.array([it if 97 <= it <= 122 or 128 <= it < _PADDING else 0 for it in range(256)])
+
+
+@dataclass(frozen=True)
+class Familiarity:
+    """Per language: which hashed trigrams are familiar, and their usual share in a new text."""
+
+    trigrams: np.ndarray
+    usual: np.ndarray
+
+    @classmethod
+    def of(cls, samples: list[pa.Array]) -> "Familiarity":
+        """A trigram seen once would be new had its text been left out, so it is not usual."""
+        counts = np.zeros((len(samples), 1 << _TRIGRAM_BITS), np.int64)
+        for own, texts in zip(counts, samples):
+            for part in text_portions(texts):
+                hashes = _trigrams(_tiled(Texts.of(texts[part]).lower())[0])
+                own += np.bincount(hashes[hashes > 0], minlength=len(own))
+        totals, falling = counts.sum(axis=1, keepdims=True), -np.sort(-counts)
+        last = (falling.cumsum(axis=1) >= _FAMILIAR_SHARE * totals).argmax(axis=1, keepdims=True)
+        trigrams = counts >= np.take_along_axis(falling, last, axis=1).clip(min=1)
+        return cls(trigrams, (counts * (trigrams & (counts > 1)) / totals.clip(min=1)).sum(axis=1))
+
+    def weigh(self, windows: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """How far each window counts for a language; one without letters is not held against it."""
+        hashes = _trigrams(windows)
+        known = self.trigrams[languages[:, None], hashes].sum(axis=1)
+        expected = np.count_nonzero(hashes, axis=1) * self.usual[languages]
+        return np.interp((known + 1) / (expected + 1), (_FOREIGN, _NATIVE), (1e-6, 1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's parameters: 16 KB, and 200 bytes per language.
+    """The network's parameters and what is familiar: 16 KB, and 64 KB per language.
 
     All filters are columns of one matrix, in which a narrow filter has zeros for the bytes that it
-    does not see, so that one product applies them all.
+    does not see, so that one product applies them all. From ``sure_score`` on, a prediction is as
+    confident as nearly all right ones on texts that were held back from training.
     """
 
     languages: tuple[str, ...]
@@ -42,16 +86,18 @@ class LanguageModel:
     filter_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    familiarity: Familiarity | None = None
+    sure_score: float = 1.0
 
     def predict(self, column: pa.Array) -> Columns:
         """The likeliest language of each text and its probability."""
         texts = Texts.of(column).lower()
         lengths, totals = np.diff(texts.bounds), np.zeros((len(texts), len(self.languages) + 1))
         if self.languages:
-            owners, place = unfold(-(-lengths // WINDOW_BYTES))
-            starts = texts.bounds[owners] + place * WINDOW_BYTES
-            sizes = np.minimum(texts.bounds[owners + 1] - starts, WINDOW_BYTES)
-            shares = self._classify(self._pool(_windows(_sliding(texts), starts, sizes)))
+            windows, owners, sizes = _tiled(texts)
+            shares = self._classify(self._pool(windows))
+            if self.familiarity:
+                sizes = sizes * self.familiarity.weigh(windows, shares.argmax(axis=1))
             np.add.at(totals[:, 1:], owners, shares * (sizes / lengths[owners])[:, None])
         names = pa.array([UNDETERMINED, *self.languages])
         return {"lang_pred": names.take(totals.argmax(axis=1)), "score": totals.max(1).clip(0, 1)}
@@ -103,50 +149,73 @@ def has_letter(text: str = "text") -> Column:
 def train_language_model(
     docs: DataFrame,
     max_examples: int = 8_000,
-    excerpt_bytes: int = 512,
+    max_bytes: int = 8 << 20,
     steps_per_language: int = 200,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, ignoring rows without a language or without a letter.
 
-    The network is fitted on a sample: one excerpt, from anywhere in the text, of each of at most
-    ``max_examples`` distinct texts, shared equally among the languages. They are chosen by content,
-    so neither copies nor partitioning sway the model. It is an error to have more languages.
+    The model is fitted on a sample of whole, distinct texts: at most ``max_examples`` and
+    ``max_bytes``, both shared equally among the languages. A text that does not fit its language's
+    share is passed over. Texts are chosen by content, so neither copies nor partitioning sway the
+    model. It is an error to have more languages than examples.
     """
+    sample = _training_sample(docs, max_examples, max_bytes)
+    texts, names = sample["text"].combine_chunks(), np.array(sample["lang"].to_pylist(), object)
+    languages, counts = np.unique(names, return_counts=True)
+    is_seen = (unfold(counts)[1] + 1) % _HELD_BACK_EVERY > 0
+    model = fit_network(texts.filter(is_seen), names[is_seen], steps_per_language * len(languages))
+    familiarity = Familiarity.of([texts.filter(is_seen & (names == it)) for it in languages])
+    return _calibrated(replace(model, familiarity=familiarity), sample.filter(~is_seen))
+
+
+def _training_sample(docs: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
+    """``lang, text`` by language. Sizes are drawn first, so only the chosen texts ever move."""
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    share = max_examples // max(1, labelled.select("lang").distinct().count())
-    if not share:
+    languages = max(1, labelled.select("lang").distinct().count())
+    if languages > max_examples:
         raise ValueError(f"lang has more than {max_examples} distinct values")
-    draw, content = F.xxhash64("text"), utf8("text")
-    room = F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))
-    excerpt = F.substring(content, F.pmod(F.shiftright(draw, 24), room) + 1, excerpt_bytes)
-    sample = (
-        labelled.where(has_letter())
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .groupBy("lang", F.pmod("draw", F.lit(share)).alias("slot"))
-        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
-    )
-    rows = sample.toArrow().sort_by([("lang", "ascending"), ("slot", "ascending")])
-    steps = steps_per_language * len(rows["lang"].unique())
-    return fit_network(rows["excerpt"].combine_chunks(), rows["lang"].to_pylist(), steps)
+    size, room = F.length(utf8("text")), max_bytes // languages
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    slot = F.pmod("draw", F.lit(max_examples // languages)).alias("slot")
+    slots = drawn.where(has_letter() & (size <= room)).groupBy("lang", slot)
+    offered = slots.agg(F.min("draw").alias("draw"), F.min_by(size, "draw").alias("size"))
+    chosen = []
+    for lang, rows in groupby(sorted(offered.collect()), lambda row: row.lang):
+        _, _, draws, sizes = zip(*rows)
+        chosen += [(lang, draw) for draw in compress(draws, fitting(np.array(sizes), room))]
+    wanted = F.broadcast(local_rows(docs.sparkSession, chosen, "lang string, draw long"))
+    texts = drawn.join(wanted, ["lang", "draw"]).groupBy("lang", "draw")
+    sample = texts.agg(F.min(utf8("text")).alias("text")).toArrow()
+    return sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
+
+
+def _calibrated(model: LanguageModel, held_back: pa.Table) -> LanguageModel:
+    scores = []
+    for part in text_portions(texts := held_back["text"].combine_chunks()):
+        found = model.predict(texts[part])
+        is_right = pc.equal(found["lang_pred"], held_back["lang"][part]).to_numpy()
+        scores.extend(found["score"][is_right])
+    return replace(model, sure_score=float(np.quantile(scores or [1.0], 1 - _SURE_SHARE)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from all of ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model saw no
-    labels. A tie goes to the first language by name. Repeated rows get equal results, an empty
-    table stays empty, and the added columns replace any of their names.
+    labels. One in an unknown language gets the nearest known one, with a score near 0. A tie goes
+    to the first language by name. Repeated rows get equal results, an empty table stays empty, and
+    the added columns replace any of their names.
     """
     lettered = F.when(has_letter(), F.col("text"))
     return with_computed(docs, model.predict, "lang_pred string, score double", lettered)
 
 
-def fit_network(excerpts: pa.Array, names: list[str], steps: int) -> LanguageModel:
-    """Train with Adam on random windows, drawing all languages equally often.
+def fit_network(sample: pa.Array, names: list[str], steps: int) -> LanguageModel:
+    """Train with Adam on windows from anywhere in the texts, all languages equally often.
 
     A third of the windows are cut short, so that the network also learns very short texts.
     """
-    random, texts = np.random.default_rng(0), Texts.of(excerpts).lower()
+    random, texts = np.random.default_rng(0), Texts.of(sample).lower()
     languages, labels, counts = np.unique(names, return_inverse=True, return_counts=True)
     model = _untrained(tuple(map(str, languages)), random)
     if len(languages) < 2:
@@ -186,6 +255,21 @@ def _filter_reach() -> np.ndarray:
     return np.arange(_WIDEST * _EMBEDDING_SIZE)[:, None] < widths * _EMBEDDING_SIZE
 
 
+def _tiled(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that cover all texts, with the text and the size of each."""
+    owners, place = unfold(-(-np.diff(texts.bounds) // WINDOW_BYTES))
+    starts = texts.bounds[owners] + place * WINDOW_BYTES
+    sizes = np.minimum(texts.bounds[owners + 1] - starts, WINDOW_BYTES)
+    return _windows(_sliding(texts), starts, sizes), owners, sizes
+
+
+def _trigrams(windows: np.ndarray) -> np.ndarray:
+    """A hash of each run of three bytes; zero if none of them belongs to a letter."""
+    letters = _LETTERS.astype(np.uint32).take(windows)
+    runs = letters[:, :-2] << 16 | letters[:, 1:-1] << 8 | letters[:, 2:]
+    return runs * np.uint32(0x9E3779B1) >> 32 - _TRIGRAM_BITS
+
+
 def _sliding(texts: Texts) -> np.ndarray:
     """A view of the window that starts at each byte."""
     return sliding_window_view(np.pad(texts.octets, (0, WINDOW_BYTES)), WINDOW_BYTES)

@@ -15,6 +15,14 @@ SYLLABLES = {
     "cc": ("да", "ни", "ро", "ст", "ов", "ли"),
 }
 
+# Chinese, Russian, Indonesian and gibberish, which none of the made-up languages resembles.
+FOREIGN = [
+    "今天天气很好，我们一起去公园散步，然后在河边的小饭馆吃了午饭。",
+    "Вчера вечером мы долго гуляли по набережной и разговаривали о будущем путешествии.",
+    "Kemarin sore kami berjalan bersama menyusuri sungai sambil membicarakan rencana liburan.",
+    "xqzj vbkw plmq zzxv qwrtp jkhg fdsx cvbq wxyz kjqv",
+]
+
 # Null and repeated ids, texts without words, unusual white space, and whole rows twice.
 ODD_ROWS = [
     (900, None),

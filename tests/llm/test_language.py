@@ -9,9 +9,10 @@ import pytest
 from postsieve.llm import language
 from postsieve.llm.language import fit_network, identify_language, train_language_model
 from postsieve.operators.frames import local_rows
-from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose
+from tests.llm.corpora import FOREIGN, ODD_ROWS, SYLLABLES, documents, prose
 
 LABELLED = "text string, lang string"
+PARAMETERS = ["embedding", "filters", "filter_bias", "output", "output_bias"]
 
 
 @pytest.fixture(scope="module")
@@ -70,11 +71,47 @@ def test_too_many_labels_are_refused(labelled):
         train_language_model(labelled, max_examples=2)
 
 
-@pytest.mark.parametrize("name", ["embedding", "filters", "filter_bias", "output", "output_bias"])
+def test_languages_that_were_never_seen_score_low(spark, model):
+    assert all(score < 0.1 < model.sure_score for _, score in predictions(spark, model, *FOREIGN))
+
+
+def test_training_windows_come_from_all_of_a_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "fit_network", lambda *it: seen.extend(it[0]) or fit_network(*it))
+    texts = [prose(seed, words) for seed, words in enumerate([3_000, 2_000, 9_000])]
+    labelled = local_rows(spark, [(text, "aa") for text in texts], LABELLED)
+    train_language_model(labelled, max_bytes=40_000)
+    assert {text.as_py().decode() for text in seen} == set(texts[:2])
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    blank = replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
+    found = predictions(spark, replace(blank, familiarity=None), prose(1, 50, "cc"))
+    assert found == [("aa", pytest.approx(1 / 3))]
+
+
+def test_the_batched_network_equals_plain_loops(model):
+    text, size = (prose(1, 30, "aa") + prose(2, 9, "cc")).encode(), language.WINDOW_BYTES
+    widths = np.repeat(language.FILTER_WIDTHS, len(model.filter_bias) // 4)
+    expected = np.zeros(len(model.languages))
+    for start in range(0, len(text), size):
+        window = text[start : start + size]
+        embedded, pooled = model.embedding[list(window.ljust(2 * size, b"\xff"))], []
+        for weights, width, bias in zip(model.filters.T, widths, model.filter_bias):
+            patches = [embedded[at : at + width].ravel() for at in range(size)]
+            pooled.append(max(0, max(it @ weights[: len(it)] for it in patches) + bias))
+        odds = np.exp(np.array(pooled, float) @ model.output + model.output_bias)
+        expected += odds / odds.sum() * len(window) / len(text)
+    found = replace(model, familiarity=None).predict(pa.array([text]))
+    assert found["lang_pred"].to_pylist() == [model.languages[expected.argmax()]]
+    assert found["score"] == pytest.approx([expected.max()], rel=1e-4)
+
+
+@pytest.mark.parametrize("name", PARAMETERS)
 def test_gradients_match_finite_differences(name):
     texts = [prose(1, 60, it).encode()[: language.WINDOW_BYTES] for it in ("aa", "bb")]
     start = fit_network(pa.array(texts), ["aa", "bb"], steps=0)
-    exact = {key: value.astype(float) for key, value in vars(start).items() if key != "languages"}
+    exact = {key: value.astype(float) for key, value in vars(start).items() if key in PARAMETERS}
     windows = np.frombuffer(b"".join(texts), np.uint8).reshape(2, -1)
     slope = replace(start, **exact).gradients(windows, np.array([0, 1]))[name]
 
