@@ -4,18 +4,19 @@ Every task cuts its documents into shards, indexes one shard at a time and asks
 of the benchmark. Words are compared as they are, never by hash, and no document is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import (
     Texts,
-    Words,
     lists,
     merge_by_owner,
     offsets,
@@ -24,8 +25,10 @@ from postsieve.llm.arrays import (
     unfold,
 )
 from postsieve.llm.fm_index import FMIndex
+from postsieve.llm.shuffles import holding_task, lookup
 from postsieve.llm.spans import SPANS, replace_spans
 from postsieve.llm.tasks import Columns, private, utf8, with_computed
+from postsieve.operators.frames import union_all
 from postsieve.scratch import stashed
 
 # Words are separated by every ASCII character but letters and digits.
@@ -47,6 +50,7 @@ class _Block:
     widths: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
+    size: int
 
     @classmethod
     def of(cls, items: list[tuple[str, bytes]], window: int) -> "_Block":
@@ -55,7 +59,8 @@ class _Block:
         (numbers, vocabulary), widths = words.encode(), np.minimum(words.counts, window)
         item, place = unfold(np.where(widths > 0, words.counts - widths + 1, 0))
         windows = (it.astype(np.int32) for it in (words.bounds[item] + place, widths[item], item))
-        return cls(vocabulary, numbers, *windows, pa.array([it for it, _ in items], pa.string()))
+        item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+        return cls(vocabulary, numbers, *windows, item_ids, len(texts.data))
 
 
 def find_contamination(
@@ -65,6 +70,7 @@ def find_contamination(
     min_percent: int = 5,
     shard_bytes: int = 2 << 20,
     block_bytes: int = 8 << 20,
+    blocks_per_pass: int = 6,
 ) -> DataFrame:
     """Mark what the ``text`` of ``docs`` shares with ``benchmark``, a table of ``item_id, text``.
 
@@ -80,79 +86,89 @@ def find_contamination(
     id is listed as the empty string. Repeated rows get equal results, either table may be empty,
     and the added columns replace any of their names.
 
-    The benchmark is broadcast a block at a time, each of at most ``block_bytes`` or one item; each
-    further block costs another pass over the texts. A shard has ``shard_bytes``, or as many as the
-    block so that the search does not outweigh the indexing. A longer text is a shard of its own.
+    Each shard is indexed once and asked for the benchmark in blocks of at most ``block_bytes`` or
+    one item. Only ``blocks_per_pass`` of them are broadcast at a time; a larger benchmark takes
+    further passes over the texts, which store nothing but their hits. A shard has ``shard_bytes``,
+    or as many as the largest block. A longer text is a shard of its own.
     """
-    hits, found = private("hits"), private("found")
-    schema = f"n_words long, n_hit long, removal_spans {SPANS}, {hits} {SPANS}, {found} {_IDS}"
-    context = docs.sparkSession.sparkContext
+    hits, context = private("hits"), docs.sparkSession.sparkContext
     none = {hits: F.array().cast(SPANS), "item_ids": F.array().cast(_IDS)}
-    docs, block = docs.withColumns(none), None
-    for items in _blocks(benchmark, block_bytes):
-        if block is not None:
-            docs = stashed(docs)
-            block.destroy()
-        block = context.broadcast(_Block.of(items, window))
-
-        def search(shard: pa.Array, known: pa.Array, block=block) -> Columns:
-            names = ("n_words", "n_hit", "removal_spans", hits, found)
-            return dict(zip(names, _search_shard(Texts.of(shard), known, block.value)))
-
-        size = max(shard_bytes, sum(len(text) for _, text in items))
-        docs = with_computed(docs, search, schema, "text", F.col(hits), portion_bytes=size)
-        docs = docs.withColumn("item_ids", F.sort_array(F.array_union("item_ids", found)))
+    digest, earlier, shared, size = F.unhex(F.sha2(utf8("text"), 256)), [], None, shard_bytes
+
+    def searched(rows: DataFrame, blocks: Broadcast, portion_bytes: int) -> DataFrame:
+        def search(shard: pa.Array, known: pa.Array) -> Columns:
+            return dict(zip(names, _search_shard(Texts.of(shard), known, blocks.value)))
+
+        names = ("n_words", "n_hit", "removal_spans", hits, found := private("found"))
+        schema = f"n_words long, n_hit long, removal_spans {SPANS}, {hits} {SPANS}, {found} {_IDS}"
+        rows = with_computed(rows, search, schema, "text", F.col(hits), portion_bytes=portion_bytes)
+        item_ids = F.sort_array(F.array_union(F.coalesce("item_ids", F.array()), found))
+        return rows.withColumn("item_ids", item_ids).drop(found)
+
+    for blocks in batched(_blocks(benchmark, block_bytes, window), blocks_per_pass):
+        if shared is not None:
+            hit = searched(docs.select("text").withColumns(none), shared, size).where("n_hit > 0")
+            by_text = hit.groupBy(digest.alias("digest"), hits, "item_ids")
+            earlier.append(stashed(by_text.agg(F.count("*").alias("uses"))))
+            shared.destroy()
+        shared, size = context.broadcast(blocks), max(shard_bytes, *(it.size for it in blocks))
+    docs = docs.withColumns(none)
+    if earlier:
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in none)
+        known = union_all(earlier).groupBy("digest", "uses").agg(*merged)
+        docs = lookup(docs, stashed(known), {"digest": digest}, holding_task())
     is_much = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    marked = docs.drop(hits, found).withColumn("contaminated", is_much)
+    marked = searched(docs, shared, size).drop(hits).withColumn("contaminated", is_much)
     return replace_spans(marked, "removal_spans", "clean_text")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int, window: int) -> Iterator[_Block]:
     """The items in blocks of bounded size; an empty benchmark is one empty block."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), utf8("text"))
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         weight = len(item_id) + len(text) + _ITEM_BYTES
         if block and size + weight > block_bytes:
-            yield block
+            yield _Block.of(block, window)
             block, size = [], 0
         block.append((item_id, bytes(text)))
         size += weight
-    yield block
+    yield _Block.of(block, window)
 
 
-def _search_shard(texts: Texts, known: pa.ListArray, block: _Block) -> tuple:
+def _search_shard(texts: Texts, known: pa.ListArray, blocks: Sequence[_Block]) -> tuple:
     """Per text: words, hit words, their spans in code points and in words, and the items found.
 
-    ``known`` has the spans, in words, that earlier blocks of the benchmark have hit.
+    ``known`` has the spans, in words, that earlier passes have hit.
     """
     words = texts.lower().words(SEPARATORS)
-    origins = words.bounds + np.arange(len(texts) + 1)
-    positions, phrases, widths, holders = _occurrences(words, block)
-    owners = np.searchsorted(origins, positions, "right") - 1
-    starts = positions - origins[owners]
-    found = owners, starts, starts + widths[phrases]
-    hits = merge_by_owner(*map(np.append, found, ranges_of(known)))
-
-    owners, phrases = _distinct_pairs(owners, phrases)
-    holders = holders.take(phrases)
-    owners, items = _distinct_pairs(owners.repeat(holders.value_lengths()), holders.flatten())
+    origins, (numbers, vocabulary) = words.bounds + np.arange(len(texts) + 1), words.encode()
+    symbols = np.full(origins[-1], _DOCUMENT_END, np.int32)
+    symbols[np.arange(len(words)) + words.owners] = numbers + _DOCUMENT_END + 1
+    index, hits, holding, item_ids = FMIndex(symbols), ranges_of(known), [], []
+    for block in blocks:
+        positions, phrases, widths, holders = _occurrences(index, vocabulary, block)
+        owners = np.searchsorted(origins, positions, "right") - 1
+        starts = positions - origins[owners]
+        hits = merge_by_owner(*map(np.append, (owners, starts, starts + widths[phrases]), hits))
+
+        owners, phrases = _distinct_pairs(owners, phrases)
+        holders = holders.take(phrases)
+        owners, items = _distinct_pairs(owners.repeat(holders.value_lengths()), holders.flatten())
+        holding.append(owners)
+        item_ids.append(block.item_ids.take(items))
+    by_owner = np.argsort(owners := np.concatenate(holding))
     return (
         words.counts,
         words.covered(*hits),
         texts.spans(words, *hits),
         span_lists(*hits, len(texts)),
-        lists(owners, block.item_ids.take(items), len(texts)),
+        lists(owners[by_owner], pa.concat_arrays(item_ids).take(by_owner), len(texts)),
     )
 
 
-def _occurrences(words: Words, block: _Block) -> tuple:
+def _occurrences(index: FMIndex, vocabulary: pa.Array, block: _Block) -> tuple:
     """Each occurrence's position in the shard and phrase, and each phrase's width and items."""
-    numbers, vocabulary = words.encode()
-    symbols = np.full(len(words) + len(words.counts), _DOCUMENT_END, np.int32)
-    symbols[np.arange(len(words)) + words.owners] = numbers + _DOCUMENT_END + 1
-    index = FMIndex(symbols)
-
     in_shard = pc.index_in(block.vocabulary, vocabulary).fill_null(-1).to_numpy()[block.words]
     missing = offsets(in_shard < 0)
     windows = np.flatnonzero(missing[block.starts] == missing[block.starts + block.widths])

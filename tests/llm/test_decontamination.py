@@ -5,9 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postsieve.llm import decontamination
 from postsieve.llm.decontamination import find_contamination
 from postsieve.llm.fm_index import FMIndex, suffix_array
 from postsieve.operators.frames import local_rows
+from postsieve.scratch import stashed
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
 
@@ -51,10 +53,17 @@ def test_the_index_locates_every_occurrence(values, phrase, sample_rate):
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 250}])
-def test_hits_match_a_scan_whatever_the_shards_and_blocks(spark, sizes):
-    docs = documents(spark, ROWS, "item_ids", "n_hit", "item_id")
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"shard_bytes": 300, "block_bytes": 250}, {"block_bytes": 1, "blocks_per_pass": 2}],
+)
+def test_hits_match_a_scan_and_no_text_is_stored(either_session, monkeypatch, sizes):
+    spark, stored = either_session, []
+    monkeypatch.setattr(decontamination, "stashed", lambda it: stored.append(it) or stashed(it))
+    docs = documents(spark, ROWS, "item_ids", "n_hit", "item_id", "digest")
     found = find_contamination(docs, local_rows(spark, ITEMS, BENCHMARK), **sizes)
+    assert bool(stored) == ("blocks_per_pass" in sizes)
+    assert not any(kind == "string" for table in stored for _, kind in table.dtypes)
     expected = [(doc_id, *plain.benchmark_hits(text, ITEMS)) for doc_id, text in ROWS]
     actual = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
     assert ordered(actual) == ordered(expected)
