@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.logistic import Example, fit_weights, sigmoid
-from postsieve.llm.pii_labelers import FINDERS, KINDS, LABELERS, Candidate
+from postsieve.llm.pii_labelers import BUILT_IN, FINDERS, KINDS, LABELERS, Candidate, Gazetteer
 from postsieve.llm.tasks import Columns, with_computed
+from postsieve.operators.frames import collect_if_small
 from postsieve.scratch import stashed
 
 _SPANS = (
@@ -32,13 +33,15 @@ _SCREEN_BYTES = 4 << 20
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
 _MAX_RELIABILITY = 0.95
 _TEXT_BUCKETS = 1 << 16
-_EXAMPLES_PER_PATTERN = 200
+# A gazetteer is broadcast, and refused beyond these bounds.
+MAX_GAZETTEER_ENTRIES, MAX_GAZETTEER_BYTES = 1_000_000, 32 << 20
 
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """Each labeler's reliability for each kind, and the classifier's weights (half a megabyte)."""
+    """A gazetteer, each labeler's reliability for each kind, and the classifier's weights."""
 
+    gazetteer: Gazetteer
     reliabilities: np.ndarray
     weights: np.ndarray
 
@@ -47,22 +50,29 @@ class PersonalDataModel:
         return float(sigmoid(self.weights[features] @ values))
 
 
-def train_personal_data_model(docs: DataFrame, max_examples: int = 10_000) -> PersonalDataModel:
-    """Learn from the ``text`` of ``docs`` alone.
+def train_personal_data_model(
+    docs: DataFrame, max_examples: int = 10_000, gazetteer: DataFrame | None = None
+) -> PersonalDataModel:
+    """Learn from the ``text`` of ``docs``, without labels.
+
+    ``gazetteer`` adds rows of ``kind, entry, is_personal`` to the built-in lists. An entry is a
+    name or one of its words, or how a value of another kind begins. Rows with a null are ignored.
 
     Reliabilities come from the votes on all candidates, counted per pattern of votes. The
     classifier is fitted on at most ``max_examples`` distinct candidates, taken evenly from those
     patterns. It sees each with and without its votes, so it has to learn from the text too. For
     kinds that the corpus lacks, and so for an empty table, it follows the majority of the votes.
     """
+    lists = BUILT_IN if gazetteer is None else BUILT_IN.extended(_entries(gazetteer))
+    shared = docs.sparkSession.sparkContext.broadcast(lists)
 
     def vote(texts: pa.Array) -> Columns:
-        return {"voted": [list(map(_describe, found)) for found in _candidates(texts)]}
+        return {"voted": [list(map(_describe, own)) for own in _candidates(texts, shared.value)]}
 
     texts = docs.select("text")
     per_text = with_computed(texts, vote, f"voted {_VOTED}", portion_bytes=_SCREEN_BYTES)
     voted = per_text.select(F.inline("voted"))
-    slot = F.pmod(F.xxhash64("features"), F.lit(_EXAMPLES_PER_PATTERN)).alias("slot")
+    slot = F.pmod(F.xxhash64("features"), F.lit(max_examples)).alias("slot")
     slots = voted.groupBy("kind", "votes", slot)
     slots = stashed(slots.agg(F.count("*").alias("times"), F.min("features").alias("features")))
 
@@ -80,7 +90,7 @@ def train_personal_data_model(docs: DataFrame, max_examples: int = 10_000) -> Pe
         examples += [_example(row.kind, votes, row.features) for votes in (row.votes, [])]
         targets += [sigmoid(say[row.kind] @ row.votes)] * 2
     prior = np.append(np.zeros(_TEXT_BUCKETS), np.stack((-say, say), axis=-1))
-    return PersonalDataModel(reliabilities, fit_weights(examples, np.array(targets), prior))
+    return PersonalDataModel(lists, reliabilities, fit_weights(examples, np.array(targets), prior))
 
 
 def find_personal_data(
@@ -90,15 +100,16 @@ def find_personal_data(
 
     Valid e-mail and IP addresses, card numbers and international phone numbers are ``is_certain``
     and always listed. Other candidates are added, the likeliest first, if their ``probability``
-    reaches the minimum and they overlap no span already listed. Null and empty texts have no
-    spans. Repeated rows get equal results, an empty table stays empty, and an input column of that
-    name is replaced. Nothing is shuffled.
+    reaches the minimum and they overlap no span already listed. Of equally likely ones, the earlier
+    and then the longer comes first. Null and empty texts have no spans. Repeated rows get equal
+    results, an empty table stays empty, and an input column of that name is replaced. Nothing is
+    shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def find(texts: pa.Array) -> Columns:
-        chosen = (_choose(found, shared.value, min_probability) for found in _candidates(texts))
-        return {"personal_data": list(chosen)}
+        found = _candidates(texts, shared.value.gazetteer)
+        return {"personal_data": [_choose(own, shared.value, min_probability) for own in found]}
 
     return with_computed(docs, find, f"personal_data {_SPANS}", portion_bytes=_SCREEN_BYTES)
 
@@ -124,7 +135,15 @@ def _log_odds(shares: np.ndarray) -> np.ndarray:
     return np.log(shares / (1 - shares))
 
 
-def _candidates(texts: pa.Array) -> Iterator[list[Candidate]]:
+def _entries(gazetteer: DataFrame) -> Iterator[tuple[str, str, bool]]:
+    rows = gazetteer.select("kind", "entry", "is_personal").dropna().where("entry != ''").distinct()
+    small = collect_if_small(rows, MAX_GAZETTEER_ENTRIES, MAX_GAZETTEER_BYTES)
+    if small is None:
+        raise ValueError("the gazetteer is too large to broadcast")
+    return zip(*small.to_pydict().values())
+
+
+def _candidates(texts: pa.Array, gazetteer: Gazetteer) -> Iterator[list[Candidate]]:
     """The candidates of each text. A finder runs only on the texts that pass its screen."""
     strings = texts.cast(pa.large_binary()).view(pa.large_string())
     has_any = pc.match_substring_regex(strings, "|".join(_SCREENS))
@@ -133,7 +152,7 @@ def _candidates(texts: pa.Array) -> Iterator[list[Candidate]]:
     for row, is_screened in enumerate(has_any.to_pylist()):
         finders = [it for it, passed in zip(FINDERS, next(passes)) if passed] if is_screened else []
         text = texts[row].as_py().decode(errors="replace") if finders else ""
-        yield [candidate for finder in finders for candidate in finder.find(text)]
+        yield [candidate for finder in finders for candidate in finder.find(text, gazetteer)]
 
 
 def _describe(candidate: Candidate) -> tuple[int, list[int], list[int]]:
@@ -161,7 +180,8 @@ def _example(kind: int, votes: list[int], buckets: list[int]) -> Example:
 
 
 def _choose(found: list[Candidate], model: PersonalDataModel, minimum: float) -> list[tuple]:
-    scored = [(it, model.probability(it)) for it in found]
+    in_order = sorted(found, key=lambda it: (it.start, -it.end))
+    scored = [(it, model.probability(it)) for it in in_order]
     taken, spans = bytearray(max((it.end for it in found), default=0)), []
     for it, probability in sorted(scored, key=lambda pair: (not pair[0].is_certain, -pair[1])):
         if it.is_certain or (probability >= minimum and not any(taken[it.start : it.end])):

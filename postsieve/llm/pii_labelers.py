@@ -1,6 +1,6 @@
 """Stretches of text that may be personal data, and the weak labelers that vote on them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +8,7 @@ import regex
 
 PERSONAL, ABSTAIN, HARMLESS = 1, 0, -1
 _CONTEXT_CHARACTERS = 40
+_LONGEST_ENTRY = 100
 
 # Common given and family names in English, German, French and Spanish.
 GIVEN_NAMES = frozenset(
@@ -28,10 +29,13 @@ PLACE_WORDS = frozenset(
     "airport avenue bank city college company county hospital hotel inc institute lake ltd museum "
     "new park river road saint san school station street university".split()
 )
-# Per kind, how values begin that belong to a person: card issuers, calling and country codes.
+# Per kind, how values begin that belong to a person: issuers, countries and mobile networks.
 PERSONAL_PREFIXES = {
     "card": ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65"),
-    "phone": ("+1", "+33", "+34", "+39", "+44", "+49", "+52", "+62", "+81", "+86", "+91"),
+    "phone": (
+        *("+1", "+33", "+34", "+39", "+44", "+49", "+52", "+62", "+81", "+86", "+91"),
+        *("015", "016", "017", "06", "07", "081", "082", "085", "087", "089"),
+    ),
     "iban": ("at", "be", "ch", "de", "es", "fr", "gb", "ie", "it", "nl", "pl", "pt"),
 }
 # Per kind, how values begin that do not: role mailboxes, local addresses, toll-free numbers.
@@ -46,7 +50,6 @@ CUES = {
     "ip": {"address", "client", "host", "ip", "login"},
     "card": {"amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa"},
     "phone": {"call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"},
-    "name": {"dear", "dr", "frau", "herr", "mme", "mr", "mrs", "ms", "name", "señor", "señora"},
     "address": {"address", "home", "live", "lives", "ship"},
     "ssn": {"security", "social", "ssn"},
     "iban": {"account", "compte", "cuenta", "iban", "konto"},
@@ -57,7 +60,54 @@ COUNTER_CUES = frozenset(
     "build doi invoice isbn order part published released serial sku tracking updated "
     "version".split()
 )
-KINDS = tuple(CUES)
+KINDS = (*CUES, "name")
+
+# What stands right before a name: greetings and introductions, titles, and the close of a letter.
+_INTRODUCTIONS = (
+    "dear|hello|hi|i am|i'm|name is|named|miss|frau|heiße|herr|lieber?|name ist|ch[eè]re?|madame|"
+    "m'appelle|monsieur|estimad[ao]|me llamo|señora?|bapak|ibu|nama saya"
+)
+_TITLES = "dr|mme|mr|mrs|ms|prof|sr|sra|yth"
+_CLOSINGS = "name|regards|signed|sincerely"
+_NAME_CUE = rf"(?i:{_INTRODUCTIONS}|(?:{_TITLES})\.?|(?:{_CLOSINGS})[,:])"
+# What follows such a cue without being a name, and what may stand inside one.
+_NOT_NAMES = (
+    "All|Colleagues?|Customers?|Everyone|Friends?|Hiring|Madam|Members?|Readers?|Sirs?|Support|"
+    "Team|There|Users?|Valued|World"
+)
+_PARTICLES = "al|bin|binti|da|de|de la|del|di|van|van der|von"
+_NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++|-\p{Ll}++)?\b"
+_ANNOUNCED = rf"\b{_NAME_CUE}(?: |(?<=,)\n)(?!{_NAME_CUE} |(?:{_NOT_NAMES})\b)"
+_AFTER_ANNOUNCEMENT = regex.compile(rf"(?<={_ANNOUNCED})")
+
+
+@dataclass(frozen=True)
+class Gazetteer:
+    """Lower-case entries by ``(kind, is_personal)``: words of names, and how other values begin."""
+
+    entries: Mapping[tuple[str, bool], frozenset[str]]
+
+    def extended(self, rows: Iterable[tuple[str, str, bool]]) -> "Gazetteer":
+        """With further rows of ``kind, entry, is_personal``."""
+        entries = {key: set(own) for key, own in self.entries.items()}
+        for kind, entry, is_personal in rows:
+            entries.setdefault((kind, is_personal), set()).add(entry.lower())
+        return Gazetteer({key: frozenset(own) for key, own in entries.items()})
+
+    def lists(self, kind: str, value: str, is_personal: bool) -> bool:
+        value = value[:_LONGEST_ENTRY].lower()
+        parts = value.split(" ") if kind == "name" else (value[:end] for end in range(len(value)))
+        return not self.entries.get((kind, is_personal), frozenset()).isdisjoint([value, *parts])
+
+
+BUILT_IN = Gazetteer(
+    {
+        ("name", True): GIVEN_NAMES | FAMILY_NAMES,
+        ("name", False): PLACE_WORDS,
+        **{(kind, True): frozenset(own) for kind, own in PERSONAL_PREFIXES.items()},
+        **{(kind, False): frozenset(own) for kind, own in SHARED_PREFIXES.items()},
+    }
+)
 
 
 def _digits(value: str) -> list[int]:
@@ -104,19 +154,20 @@ _LAYOUTS = {
 class Finder:
     """A pattern for one kind. With ``is_certain``, the matches that pass it need no vote.
 
-    Texts are first screened with RE2, by ``screen`` if RE2 cannot run the pattern itself.
+    The candidate is the match or, if the pattern has that, its group ``span``. Texts are first
+    screened with RE2, by ``screen`` if RE2 cannot run the pattern itself.
     """
 
     kind: str
     pattern: str
     is_certain: Callable[[str], bool] | None = None
     screen: str | None = None
-    overlapped: bool = False
 
-    def find(self, text: str) -> Iterator["Candidate"]:
-        for match in regex.finditer(self.pattern, text, overlapped=self.overlapped):
+    def find(self, text: str, gazetteer: Gazetteer = BUILT_IN) -> Iterator["Candidate"]:
+        for match in regex.finditer(self.pattern, text):
             if self.is_certain is None or self.is_certain(match[0]):
-                yield Candidate(self.kind, *match.span(), self.is_certain is not None, text)
+                span = match.span(match.lastgroup or 0)
+                yield Candidate(self.kind, *span, self.is_certain is not None, text, gazetteer)
 
 
 # ``(*SKIP)`` gives up a whole run at once, which keeps the search linear in very long words.
@@ -131,12 +182,24 @@ FINDERS = (
         screen=r"[\[(]at[\])]",
     ),
     Finder("ip", r"\b(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b"),
+    Finder(
+        "ip",
+        r"(?<![\w:])(?=[a-fA-F:]{0,38}[0-9])(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}\b",
+        screen="[0-9A-Fa-f]::[0-9A-Fa-f]",
+    ),
     Finder("card", r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4} [0-9]{6} [0-9]{5})\b"),
     Finder(
         "phone",
         r"(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
     ),
-    Finder("name", r"\b\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+\b", overlapped=True),
+    Finder("phone", r"\b0[1-9][0-9]{7,11}\b"),
+    # An announced name is taken whole; elsewhere, any two capitalised neighbours may be one.
+    Finder(
+        "name",
+        rf"{_ANNOUNCED}(?P<span>{_NAME_WORD}(?: (?:(?:{_PARTICLES}) )?{_NAME_WORD}){{0,3}})"
+        rf"|\b(?=(?P<span>{_NAME_WORD} (?!{_NAME_CUE} ){_NAME_WORD})){_NAME_WORD}",
+        screen=rf"\p{{Lu}}[\p{{Ll}}-]+ \p{{Lu}}|{_NAME_CUE}\s\p{{Lu}}",
+    ),
     Finder("address", r"\b[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}(?:Avenue|Drive|Lane|Road|Street)\b"),
     Finder("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     Finder("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
@@ -153,6 +216,7 @@ class Candidate:
     end: int
     is_certain: bool
     text: str
+    gazetteer: Gazetteer
 
     @cached_property
     def value(self) -> str:
@@ -170,6 +234,21 @@ class Candidate:
     def words_before(self) -> list[str]:
         return regex.findall(r"\p{L}+", self.before.lower())[-4:]
 
+    @cached_property
+    def is_announced(self) -> bool:
+        if self.kind == "name":
+            return bool(_AFTER_ANNOUNCEMENT.match(self.text, self.start))
+        return not CUES[self.kind].isdisjoint(self.words_before)
+
+    @cached_property
+    def is_listed(self) -> bool:
+        return self.gazetteer.lists(self.kind, self.value, is_personal=True)
+
+    @property
+    def needs_cue(self) -> bool:
+        """Most dates are no birth dates, and most bare numbers no phone numbers."""
+        return self.kind == "birthdate" or (self.kind == "phone" and self.value.isdigit())
+
     def votes(self) -> list[int]:
         return [labeler(self) for labeler in LABELERS]
 
@@ -183,12 +262,12 @@ def by_checksum(candidate: Candidate) -> int:
     if candidate.is_certain:
         return PERSONAL
     check = _CHECKS.get(candidate.kind)
-    return _vote(check(candidate.value)) if check else ABSTAIN
+    return _vote(check(candidate.value)) if check and not candidate.needs_cue else ABSTAIN
 
 
 def by_layout(candidate: Candidate) -> int:
     """Pattern: whether the value is written as its kind usually is."""
-    layout = _LAYOUTS.get(candidate.kind)
+    layout = None if candidate.needs_cue else _LAYOUTS.get(candidate.kind)
     return _vote(layout.fullmatch(candidate.value)) if layout else ABSTAIN
 
 
@@ -199,27 +278,28 @@ def by_placeholder(candidate: Candidate) -> int:
 
 
 def by_personal_gazetteer(candidate: Candidate) -> int:
-    """Gazetteer: known names, card issuers, calling codes and countries."""
-    value = candidate.value.lower()
-    if candidate.kind == "name":
-        given, family = value.split(" ")
-        return _vote(given in GIVEN_NAMES or family in FAMILY_NAMES)
-    return PERSONAL if value.startswith(PERSONAL_PREFIXES.get(candidate.kind, ())) else ABSTAIN
+    """Gazetteer: known names, issuers and codes. No list is whole, so it denies nothing."""
+    return PERSONAL if candidate.is_listed else ABSTAIN
 
 
 def by_shared_gazetteer(candidate: Candidate) -> int:
     """Gazetteer: places, organisations, role mailboxes and addresses that many share."""
-    value = candidate.value.lower()
-    is_place = candidate.kind == "name" and not PLACE_WORDS.isdisjoint(value.split(" "))
-    is_shared = value.startswith(SHARED_PREFIXES.get(candidate.kind, ()))
-    return HARMLESS if is_place or is_shared else ABSTAIN
+    is_shared = candidate.gazetteer.lists(candidate.kind, candidate.value, is_personal=False)
+    return HARMLESS if is_shared else ABSTAIN
 
 
 def by_cue(candidate: Candidate) -> int:
-    """Context: a word just before announces the kind. A date needs that to be a birth date."""
-    if not CUES[candidate.kind].isdisjoint(candidate.words_before):
+    """Context: the words just before announce the kind."""
+    if candidate.is_announced:
         return PERSONAL
-    return HARMLESS if candidate.kind == "birthdate" else ABSTAIN
+    return HARMLESS if candidate.needs_cue else ABSTAIN
+
+
+def by_doubt(candidate: Candidate) -> int:
+    """Context: unknown names, dates and bare numbers are personal only where announced."""
+    is_unknown_name = candidate.kind == "name" and not candidate.is_listed
+    is_doubtful = is_unknown_name or candidate.needs_cue
+    return _vote(candidate.is_announced) if is_doubtful else ABSTAIN
 
 
 def by_counter_cue(candidate: Candidate) -> int:
@@ -231,9 +311,10 @@ def by_setting(candidate: Candidate) -> int:
     """Context: identifiers stand alone, not in paths or fractions; sentences start in capitals."""
     before, after = candidate.before, candidate.after
     if candidate.kind == "name":
-        return HARMLESS if regex.search(r"(?:^|\n|\w{4}[.!?] )$", before) else ABSTAIN
+        opens_sentence = regex.search(r"(?:^|\n|[.!?] )$", before)
+        return HARMLESS if opens_sentence and not candidate.is_announced else ABSTAIN
     is_embedded = regex.search(r"(?:[/_=]|\w[.-])$", before) or regex.match(r"[/_]|[.,-]\d", after)
-    return ABSTAIN if candidate.kind == "birthdate" and not is_embedded else _vote(not is_embedded)
+    return ABSTAIN if candidate.needs_cue and not is_embedded else _vote(not is_embedded)
 
 
 LABELERS = (
@@ -243,6 +324,7 @@ LABELERS = (
     by_personal_gazetteer,
     by_shared_gazetteer,
     by_cue,
+    by_doubt,
     by_counter_cue,
     by_setting,
 )

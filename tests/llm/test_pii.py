@@ -1,5 +1,8 @@
 """Personal data. All names, numbers and addresses here are made up for the test."""
 
+import random
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,6 +10,7 @@ from hypothesis import strategies as st
 
 from postsieve.llm.pii import estimate_reliabilities, find_personal_data, train_personal_data_model
 from postsieve.llm.pii_labelers import FINDERS
+from postsieve.operators.frames import local_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
 
@@ -75,6 +79,61 @@ def test_the_classifier_learns_context_that_no_labeler_knows(spark):
     assert person > 3 * place
 
 
+def planted(seed: int, count: int) -> list[tuple[str, str | None]]:
+    """Texts with one span each or with a lookalike. Different seeds share no name or number."""
+    draw, rows = random.Random(seed), []
+    for _ in range(count):
+        name = prose(draw.random(), draw.randint(1, 3), "bb").title()
+        phrase, digits = prose(draw.random(), 2, "bb").title(), f"0812{draw.randrange(10**8):08d}"
+        address = f"2a02:{draw.randrange(2**16):x}::{draw.randrange(2**16):x}"
+        cue = draw.choice(["Dear", "my name is", "ask Dr.", "Regards,", "nama saya", "Hello Mrs."])
+        cases = [(f"{cue} {name},", name)] * 3 + [(f"call {digits}", digits)]
+        cases += [(f"host {address}", address), (f"order {digits}", None), ("Dear Customer,", None)]
+        cases += [(f"we saw {phrase}", None), (f"the end. {phrase}", None), ("use std::add", None)]
+        snippet, span = draw.choice(cases)
+        rows.append((f"{prose(draw.random(), 12)} {snippet} {prose(draw.random(), 12)}", span))
+    return rows
+
+
+@pytest.mark.parametrize("training_texts", [0, 300])
+def test_precision_and_recall_on_spans_that_training_never_saw(spark, training_texts):
+    seen, unseen = ([text for text, _ in planted(*it)] for it in [(1, training_texts), (2, 500)])
+    learned = train_personal_data_model(documents(spark, enumerate(seen)))
+    rows = find_personal_data(documents(spark, enumerate(unseen)), learned).collect()
+    found = {(row.text, row.text[it.start : it.end]) for row in rows for it in row.personal_data}
+    true = {row for row in planted(2, 500) if row[1]}
+    assert len(found & true) >= 0.95 * max(len(true), len(found))
+
+
+@pytest.mark.parametrize(
+    "text, span",
+    [
+        ("Dear Budi Santoso, hello", "Budi Santoso"),
+        ("Yes. Prof. Mary-Jane van der O'Neil spoke", "Mary-Jane van der O'Neil"),
+        ("please call 081234567890 today", "081234567890"),
+    ],
+)
+def test_announced_spans_need_no_list(spark, model, text, span):
+    [row] = find_personal_data(documents(spark, [(1, text)]), model).collect()
+    assert [text[it.start : it.end] for it in row.personal_data] == [span]
+
+
+def test_a_gazetteer_table_adds_names_and_rules_others_out(spark):
+    docs = documents(spark, enumerate(["we met Zork Quux there", "we saw Maria Cafe there"]))
+    entries = [("name", "QUUX", True), ("name", "cafe", False), ("name", None, True)]
+    table = local_rows(spark, entries, "kind string, entry string, is_personal boolean")
+    for gazetteer, flagged in ((None, [1]), (table, [0])):
+        found = find_personal_data(docs, train_personal_data_model(docs, gazetteer=gazetteer))
+        assert [row.doc_id for row in found.collect() if row.personal_data] == flagged
+
+
+def test_of_equally_likely_overlapping_spans_the_earlier_stays(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    docs = documents(spark, [(1, "we met Zork Quux Blat")])
+    [row] = find_personal_data(docs, undecided, min_probability=0.5).collect()
+    assert [span[:3] for span in row.personal_data] == [("name", 7, 16)]
+
+
 def test_very_long_runs_take_linear_time(spark, model):
     rows = enumerate(["a" * 500_000 + " @ ", "1" * 500_000 + " 1.1.1", "9" * 9_000 + ".1.1.1"])
     found = find_personal_data(documents(spark, rows), model).collect()
@@ -90,8 +149,8 @@ def test_an_empty_table_trains_a_majority_vote(spark):
 
 
 def test_reliabilities_are_recovered_without_labels():
-    random, true = np.random.default_rng(0), np.array([0.9, 0.8, 0.7, 0.6, 0.5])
-    truth = random.choice([-1, 1], (40_000, 1))
-    is_right, speaks = random.random((2, len(truth), len(true))) < [[true], [np.full(5, 0.7)]]
+    draw, true = np.random.default_rng(0), np.array([0.9, 0.8, 0.7, 0.6, 0.5])
+    truth = draw.choice([-1, 1], (40_000, 1))
+    is_right, speaks = draw.random((2, len(truth), len(true))) < [[true], [np.full(5, 0.7)]]
     votes, times = np.unique(np.where(is_right, truth, -truth) * speaks, axis=0, return_counts=True)
     assert estimate_reliabilities(votes, times) == pytest.approx(true, abs=0.02)
