@@ -16,6 +16,7 @@ QUERIES = {
         queries.repeated_passages,
         queries.source_mix,
         queries.archived_pages,
+        queries.formatted_transcripts,
         queries.document_personal_data,
         queries.shared_openings,
         queries.leading_collocations,

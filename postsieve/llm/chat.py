@@ -51,7 +51,7 @@ class TranscriptModel:
     def parse(self, transcript: str) -> list[tuple[str, str]]:
         """The role and content of each turn."""
         lines = _lines(transcript.strip())
-        observed = list(_observe(lines))
+        observed = list(observe(lines))
         if not observed:
             return []
         features = np.array([line.features for line in observed])
@@ -140,7 +140,7 @@ def _lines(text: str) -> list[str]:
     return text.replace("\r\n", "\n").split("\n")
 
 
-def _observe(lines: list[str]) -> Iterator[_Line]:
+def observe(lines: list[str]) -> Iterator[_Line]:
     """The lines that are not blank, with their features. Fenced code holds no markers."""
     fences = [number for number, line in enumerate(lines) if line.count("```") % 2]
     paired = set(fences[: len(fences) // 2 * 2])
@@ -169,7 +169,7 @@ def _events(turns: list[dict], roles: Sequence[str]) -> Iterator[tuple[int, int,
     split = [_lines(turn["lines"]) for turn in turns]
     turn_of_line = [number for number, lines in enumerate(split) for _ in lines]
     last_turn, came_from = None, (_START, 0)
-    for line in _observe([line for lines in split for line in lines]):
+    for line in observe([line for lines in split for line in lines]):
         turn, state = turn_of_line[line.number], None
         if turns[turn]["role"] in roles:
             state = 2 * roles.index(turns[turn]["role"]) + (turn == last_turn)

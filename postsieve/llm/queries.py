@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.llm.chat import parse_transcripts, train_transcript_model
 from postsieve.llm.collocations import mine_collocations
 from postsieve.llm.decontamination import find_contamination
 from postsieve.llm.jaccard_join import find_similar_groups
@@ -113,6 +114,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of ``transcripts`` in canonical form, by a model of those that have labelled turns."""
+    return chat_report(read_table(spark, folder, "transcripts"))
+
+
+def chat_report(transcripts: DataFrame) -> DataFrame:
+    """Learn from ``labelled_turns`` where they are given, then parse every whole ``transcript``.
+
+    Both columns give way to ``n_turns``, the comma-joined ``roles`` and the rendered ``chat``. Odd
+    labels and rows are treated as ``train_transcript_model`` and ``parse_transcripts`` say.
+    """
+    model = train_transcript_model(transcripts.where("labelled_turns IS NOT NULL"))
+    summary = {"n_turns": F.size("turns").cast("long"), "roles": F.array_join("turns.role", ",")}
+    parsed = parse_transcripts(transcripts.drop("labelled_turns"), model)
+    return parsed.withColumns(summary).drop("transcript", "turns")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest for the certain spans, and all spans."""
     docs = read_table(spark, folder, "documents")

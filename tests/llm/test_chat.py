@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsieve.llm.chat import parse_transcripts, train_transcript_model, viterbi
+from postsieve.llm.chat import observe, parse_transcripts, train_transcript_model, viterbi
+from postsieve.llm.queries import formatted_transcripts
 from postsieve.operators.frames import local_rows
 from tests.llm.corpora import prose
 
@@ -75,6 +76,42 @@ def test_turns_are_rendered_and_odd_rows_have_defined_results(spark, model):
     assert parse_transcripts(rows.limit(0), model).isEmpty()
 
 
+def test_a_table_of_transcripts_is_formatted_tool_turns_included(spark, tmp_path):
+    speakers = {"user": "User: ", "assistant": "Assistant: ", "tool": "Tool: "}
+
+    def row(conv_id: int, rounds: int, is_labelled: bool) -> tuple:
+        roles = ["user", "assistant", *["tool", "assistant"] * (conv_id % 3)] * rounds
+        turns = [(role, prose(conv_id + at, 9)) for at, role in enumerate(roles)]
+        marked = [(role, f"{speakers[role]}{content}\n") for role, content in turns]
+        chat = "".join(f"<|im_start|>{role}\n{content}<|im_end|>\n" for role, content in turns)
+        return conv_id, "\n".join(it for _, it in marked), chat, marked if is_labelled else None
+
+    rows = [*(row(n, 2, n < 30) for n in range(60)), row(61, 625, False), (None, None, "", None)]
+    schema = f"conv_id long, transcript string, truth string, {LABELLED}"
+    table = spark.createDataFrame(rows, schema)
+    table.withColumn("chat", F.lit("mine")).write.parquet(f"{tmp_path}/transcripts.parquet")
+    formatted = formatted_transcripts(spark, str(tmp_path)).orderBy("conv_id").collect()
+    assert len(formatted) == len(rows) and all(it.chat == it.truth for it in formatted)
+    assert (formatted[0].n_turns, formatted[-1].n_turns) == (0, 2_500)
+    assert formatted[-1].roles.startswith("user,assistant,tool,assistant,user")
+
+
+def test_a_parse_is_the_likeliest_of_all_readings(model):
+    lines = ["User: one", "two", "", "Note: three", "", "four", "[A] five"]
+    observed = list(observe(lines))
+
+    def score(states: tuple) -> float:
+        shown = (zip(model.emissions, line.features) for line in observed)
+        evidence = sum(table[value, at] for at, own in zip(states, shown) for table, value in own)
+        return model.start[states[0]] + sum(model.moves[it] for it in pairwise(states)) + evidence
+
+    best = max(product(range(len(model.start)), repeat=len(observed)), key=score)
+    openings = [(at, line) for at, line in zip(best, observed) if at % 2 == 0]
+    expected = [(model.roles[at // 2], lines[it.number][it.marker_end :]) for at, it in openings]
+    parsed = model.parse("\n".join(lines))
+    assert [(role, content.split("\n")[0]) for role, content in parsed] == expected
+
+
 def test_without_examples_a_transcript_is_one_turn(spark):
     untrained = train_transcript_model(spark.createDataFrame([], LABELLED), ["user", "assistant"])
     assert untrained.parse("one\n\ntwo") == [("user", "one\n\ntwo")]
