@@ -31,6 +31,7 @@ from postsieve.llm.arrays import (
 from postsieve.llm.shuffles import (
     document_key,
     holding_task,
+    in_steps,
     lane_count,
     lookup,
     spread_join,
@@ -49,7 +50,6 @@ from postsieve.llm.tasks import (
     with_computed,
 )
 from postsieve.scratch import stashed
-from postsieve.session import overridden
 
 _ANCHOR_WORDS = 8
 _WINDOWS_PER_PASSAGE = 500
@@ -57,12 +57,6 @@ _MAX_BROADCAST_SHARDS = 64
 _MIN_READERS_PER_LANE = 2_000
 _PLACE = ("doc_order", "text_hash", "first_word")
 _MATCHES = "doc_order long, text_hash long, start int, end int"
-_SEARCH_SETTINGS = {
-    # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # The sorts fill the heap, which leaves little room for large batches beside it.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
 
 
 def remove_repeated_spans(
@@ -83,10 +77,13 @@ def remove_repeated_spans(
     """
     keyed = docs.select("doc_id", "text").withColumns(document_key())
     ranges = private("ranges")
-    with overridden(docs.sparkSession, _SEARCH_SETTINGS):
+
+    def search() -> DataFrame:
         passages = _candidate_passages(keyed.withColumn("text", utf8("text")), window)
         matches = _stream(*_shards(passages, window, shard_words), window, broadcast_bytes)
-        found = stashed(_distinct_ranges(matches, list(document_key()), ranges))
+        return _distinct_ranges(matches, list(document_key()), ranges)
+
+    found = in_steps(docs.sparkSession, search)
     schema = f"n_words long, n_removed long, removal_spans {SPANS}"
     marked = lookup(docs, found, document_key(), holding_task())
     measured = with_computed(marked, _measure, schema, "text", F.col(ranges)).drop(ranges)
