@@ -19,7 +19,7 @@ from postsieve.llm.queries import SOURCE_WEIGHTS, is_held_out, ledger_folder, re
 from postsieve.llm.secret_scan import find_secrets
 from postsieve.llm.simhash import drop_near_duplicates
 from postsieve.llm.spans import replace_spans
-from postsieve.scratch import stashed
+from postsieve.scratch import distilled
 from postsieve.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -28,23 +28,27 @@ SECRET_PLACEHOLDER = "[REDACTED]"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null included, and those with no language of even odds.
+    """Drop texts without a letter, null included, and those in no learned language at even odds.
 
-    A missing ``lang`` is filled with the prediction. If no language can be learned because no
-    document is labelled, every text with a letter stays. Repeated rows stay or go together.
+    A missing ``lang`` is filled with the prediction if the model is sure of it, and else stays
+    null. If no document is labelled, nothing can be learned and every text with a letter stays.
+    Long texts are judged whole. A score of exactly one half stays, a tie between languages goes to
+    the first by name, and repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = train_language_model(docs.where(~is_held_out("doc_id")))
     if not model.languages:
         return docs.where(has_letter())
     kept = identify_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
+    sure = F.when(F.col("score") >= model.sure_score, F.col("lang_pred"))
+    return kept.withColumn("lang", F.coalesce("lang", sure)).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of exact and near copies.
 
-    Repeated rows are copies, and so are all null and empty texts.
+    Repeated rows are copies, and so are all null and empty texts. Long texts are fingerprinted
+    whole. Between different texts under the smallest id, a hash of the text decides.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
@@ -52,7 +56,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut the benchmark passages out of those with only a few.
 
-    Null and empty texts stay as they are. Repeated rows are treated alike.
+    A document goes from exactly a twentieth of its words on. Null and empty texts stay as they
+    are, long ones are searched to their end, and repeated rows are treated alike.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     marked = find_contamination(docs.select(*DOCUMENT_COLUMNS), benchmark)
@@ -60,7 +65,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of every secret. All rows stay, and null stays null."""
+    """Put a placeholder in place of every secret; secrets that overlap get one between them.
+
+    All rows stay, repeated ones too. Null stays null, and long texts are scanned to their end.
+    """
     found = find_secrets(docs.select(*DOCUMENT_COLUMNS), ledger_folder(spark))
     return _with_text(replace_spans(found, "secrets", "redacted", SECRET_PLACEHOLDER), "redacted")
 
@@ -68,7 +76,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each copy that the mix takes, with its ``epoch`` and ``mix_position``.
 
-    Null is a source of its own, and texts without words are never taken.
+    Null is a source of its own, texts without words are never taken, and long ones are taken whole
+    or not at all. Repeated rows are separate documents. Of two copies that are due at the same
+    time, that of the earlier source comes first.
     """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), SOURCE_WEIGHTS).corpus()
 
@@ -83,11 +93,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix that the stages make of the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stashed(stage(spark, docs, sf_dir))
-    return docs
+    """The training mix that the stages make of the folder's documents.
+
+    Once a stage's table is written, its working tables and that of the stage before are removed.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return distilled(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
