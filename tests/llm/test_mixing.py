@@ -46,6 +46,34 @@ def test_every_prefix_of_the_mix_has_the_sources_in_proportion(spark):
     assert "Python" not in mix.corpus()._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_mix_is_that_of_a_plain_fair_queue(spark):
+    weights = {"a": 5, "b": 2, "c": 1}
+    rows = [(n, prose(n, 1 + n * 7 % 23), "abcccb"[n % 6]) for n in range(90)]
+    docs = local_rows(spark, rows, DOCS)
+    mix = mix_sources(docs, weights, seed=4)
+    targets = dict(mix.summary().select("source", "target").collect())
+    shuffled = docs.orderBy(F.xxhash64("doc_id", F.xxhash64("text"), F.lit(4))).collect()
+    queues = {name: [row for row in shuffled if row.source == name] * 3 for name in weights}
+    served, left, expected = Counter(), sum(len(text.split()) for _, text, _ in rows), []
+
+    def finish(name: str) -> float:
+        return (served[name] + len(queues[name][0].text.split())) / weights[name]
+
+    while waiting := [name for name in weights if queues[name] and served[name] < targets[name]]:
+        head = queues[min(waiting, key=finish)].pop(0)
+        served[head.source] += len(head.text.split())
+        if (left := left - len(head.text.split())) >= 0:
+            expected.append(head.doc_id)
+    assert [row.doc_id for row in mix.corpus().orderBy("mix_position").collect()] == expected
+    taken = {doc_id: expected.count(doc_id) * len(text.split()) for doc_id, text, _ in rows}
+    assert dict(mix.summary().select("doc_id", "taken").collect()) == taken
+
+
+def test_equal_finish_times_go_to_the_earlier_source(spark):
+    mixed = mix_sources(corpus(spark, _=3, b=3, a=3), (1,)).corpus().orderBy("mix_position")
+    assert [row.source for row in mixed.collect()] == ["a", "b", None] * 3
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitioning(spark):
     docs = corpus(spark, a=20, b=40)
 

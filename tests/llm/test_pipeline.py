@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postsieve.operators.frames import local_rows
-from tests.llm.corpora import ODD_ROWS, prose
+from postsieve.scratch import CHECKPOINT_DIR
+from tests.llm.corpora import FOREIGN, ODD_ROWS, ordered, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(500, 20)
@@ -40,14 +41,44 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert sorted(row.mix_position for row in mixed) == list(range(len(mixed)))
 
 
-@pytest.mark.parametrize("name, kept", [*zip(dict(corpus_pipeline.STAGES), (7, 7, 11, 11, 7))])
-def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, name, kept):
-    stage = dict(corpus_pipeline.STAGES)[name]
+def test_unknown_languages_go_and_only_sure_ones_are_filled_in(spark):
+    known = [(n, prose(n, 80, name), name) for n, name in enumerate(["aa", "bb"] * 40)]
+    mostly = f"{prose(1, 200, 'aa')} {prose(2, 70, 'bb')}"
+    unlabelled = enumerate([*(prose(n, 80) for n in range(500, 520)), mostly, *FOREIGN], 100)
+    rows = [(*row, "s", 0) for row in [*known, *((*row, None) for row in unlabelled)]]
+    kept = corpus_pipeline.keep_identified(spark, local_rows(spark, rows, DOCUMENTS), "")
+    *pure, mixed = kept.where("doc_id >= 100").orderBy("doc_id").collect()
+    assert (len(pure), mixed.text, mixed.lang) == (20, mostly, None)
+    assert [row.lang for row in pure].count("aa") >= 15 and "bb" not in {row.lang for row in pure}
+
+
+def test_only_the_last_table_of_a_run_stays(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path / "shared"))
+    rows = [(doc_id, text, "aa", "s", 0) for doc_id, text in CLEAN.items()]
+    assert corpus_pipeline.run(session, write_tables(session, tmp_path, rows)).count() > 0
+    assert len(list(tmp_path.glob("shared/postsieve/stash-*"))) == 1
+
+
+WITH_WORDS = [row for row in ODD_ROWS if (row[1] or "").split()]
+KEPT_OF_ODD_ROWS = {
+    "language_id": WITH_WORDS,
+    "simhash_near_dedup": [(900, None), *set(WITH_WORDS)],
+    "benchmark_decontamination": ODD_ROWS,
+    "secret_scan": ODD_ROWS,
+    "source_mixing": WITH_WORDS,
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, name, stage):
     folder = write_tables(spark, tmp_path, [(*row, None, None, None) for row in ODD_ROWS])
     clashing = ("score", "fingerprint", "contaminated", "secrets", "size", "epoch")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.withColumns({name: F.lit("mine") for name in clashing})
     result = stage(spark, docs, folder)
     assert result.dtypes[:5] == docs.dtypes[:5]
-    assert len(result.collect()) == kept
+    expected = [(*row, None, None, None) for row in KEPT_OF_ODD_ROWS[name]]
+    assert ordered(row[:5] for row in result.collect()) == ordered(expected)
     assert stage(spark, docs.limit(0), folder).collect() == []
