@@ -7,8 +7,9 @@ What they point at is counted again by its words, so colliding fingerprints chan
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Texts, Words, offsets, scrambled, unfold
 from postsieve.llm.shuffles import in_steps, lookup, numbered, spread_join
-from postsieve.llm.sieve import heavy_records, records
+from postsieve.llm.sieve import heavy_places, records
 from postsieve.llm.tasks import Batches, Columns, map_batches, utf8
 from postsieve.operators.frames import top_per_group, union_all
 from postsieve.scratch import stashed
-from postsieve.session import overridden
+from postsieve.session import SHUFFLE_PARTITIONS, overridden
 
 UNKNOWN_LANGUAGE = "und"
 # No phrase runs across a break, and blanks part the words between two breaks.
@@ -35,7 +36,10 @@ _BASE = 0x9E3779B97F4A7C15
 _SPARE_BITS = 10
 # Phrases are counted in so many passes, by length, to lower the shuffle data held at one time.
 _PASSES = 2
+_PHRASES_AT_ONCE = 1 << 18
+_LANES_PER_PARTITION = 4
 _RANKING_LANES = 64
+_COUNTED = "lang string, phrase binary, count long"
 
 
 def mine_collocations(
@@ -98,15 +102,15 @@ def count_phrases(
 
         def frequent(lengths: Sequence[int]) -> DataFrame:
             produce = partial(_fingerprinted, lengths, max_words, bits)
-            heavy = heavy_records(source, produce, min_count, expected // _PASSES)
-            return stashed(heavy.drop("key"))
+            return stashed(heavy_places(source, produce, min_count, expected // _PASSES, per_block))
 
         passes = (range(1 + number, max_words + 1, _PASSES) for number in range(_PASSES))
-        phrases = _phrases_at(union_all(map(frequent, passes)), blocks, per_block, max_words)
-        counts = phrases.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-        by_lang = {"lang": F.col("lang")}
+        pointed = blocks.join(union_all(map(frequent, passes)), "block")
+        partitions = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        lanes = max(_LANES_PER_PARTITION * partitions, expected // min_count // _PHRASES_AT_ONCE)
+        counts = _recounted(pointed, max_words, min_count, lanes)
         sized = totals.withColumn("uses", F.col("lang_words"))
-        return lookup(counts.where(F.col("count") >= min_count), sized, by_lang, F.col("phrase"))
+        return lookup(counts, sized, {"lang": F.col("lang")}, F.col("phrase"))
 
     return in_steps(docs.sparkSession, counted)
 
@@ -211,28 +215,61 @@ def _first_of_equals(
     return np.delete(np.arange(len(keys)), repeats)
 
 
-def _phrases_at(found: DataFrame, blocks: DataFrame, per_block: int, max_words: int) -> DataFrame:
-    """``lang, phrase, count`` for each record, read from the text that it points at."""
-
-    def read(batches: Batches) -> Iterator[Columns]:
-        for block in _each_block(batches):
-            codes, vocabulary = _words(block["text"]).encode()
-            starts, further = np.divmod(block["pointers"].flatten().to_numpy(), max_words)
-            phrase, place = unfold(further + 1)
-            spelled = vocabulary.take(codes[starts[phrase] + place])
-            words = pa.LargeListArray.from_arrays(offsets(further + 1), spelled)
-            yield {
-                "lang": pa.repeat(block["lang"][0], len(starts)),
-                "phrase": pc.binary_join(words, pa.scalar(b" ", spelled.type)).cast(pa.binary()),
-                "count": block["counts"].flatten(),
-            }
-
-    wanted = found.groupBy(F.expr(f"pointer div {per_block}").alias("block"))
-    both = F.collect_list(F.struct((F.col("pointer") % per_block).alias("pointer"), "weight"))
-    lists = wanted.agg(both["pointer"].alias("pointers"), both["weight"].alias("counts"))
-    pointed = blocks.join(lists, "block")
-    phrases = map_batches(pointed, read, "lang string, phrase binary, count long")
-    return phrases.withColumn("phrase", F.col("phrase").cast("string"))
+def _recounted(pointed: DataFrame, max_words: int, min_count: int, lanes: int) -> DataFrame:
+    """``lang, phrase, count`` of the frequent phrases, summed by the text that is pointed at.
+
+    A common phrase is pointed at in every block. So tasks sum their own blocks first, and send the
+    sums on as lists, one for each of the ``lanes`` that phrases are hashed to.
+    """
+
+    def spelled(batches: Batches) -> Iterator[Columns]:
+        for own in _summed((_phrases(it, max_words) for it in _each_block(batches)), carry=False):
+            whole = Texts.of(own["phrase"].combine_chunks()).words(separators=b"")
+            lane = (whole.hashes() % np.uint64(lanes)).view(np.int64)
+            numbers, sizes = np.unique(lane, return_counts=True)
+            sums = own.take(np.argsort(lane)).to_struct_array().combine_chunks()
+            yield {"lane": numbers, "sums": pa.ListArray.from_arrays(offsets(sizes), sums)}
+
+    def totalled(batches: Batches) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in zip(batch["lane"], batch["sums"]))
+        for _, own in groupby(rows, lambda row: row[0]):
+            tables = (pa.Table.from_struct_array(sums.values) for _, sums in own)
+            (totals,) = _summed(tables, carry=True)
+            frequent = totals.filter(pc.field("count") >= min_count)
+            yield {name: frequent[name].combine_chunks() for name in frequent.column_names}
+
+    lists = map_batches(pointed, spelled, f"lane long, sums array<struct<{_COUNTED}>>")
+    counts = map_batches(lists.repartition("lane").sortWithinPartitions("lane"), totalled, _COUNTED)
+    return counts.withColumn("phrase", F.col("phrase").cast("string"))
+
+
+def _phrases(block: pa.RecordBatch, max_words: int) -> pa.Table:
+    codes, vocabulary = _words(block["text"]).encode()
+    starts, further = np.divmod(block["places"].flatten().to_numpy(), max_words)
+    phrase, place = unfold(further + 1)
+    words = vocabulary.cast(pa.binary()).take(codes[starts[phrase] + place])
+    phrases = pc.binary_join(pa.ListArray.from_arrays(offsets(further + 1), words), b" ")
+    lang = pa.repeat(block["lang"][0], len(phrases))
+    return pa.table({"lang": lang, "phrase": phrases, "count": block["weights"].flatten()})
+
+
+def _summed(tables: Iterable[pa.Table], carry: bool) -> Iterator[pa.Table]:
+    """Counts by phrase over a bounded number of rows at a time or, with ``carry``, over all."""
+
+    def total(held: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False)
+        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    held, new_rows = [], 0
+    for table in tables:
+        held.append(table)
+        new_rows += len(table)
+        if new_rows >= _PHRASES_AT_ONCE:
+            held, new_rows = [total(held)], 0
+            if not carry:
+                yield held.pop()
+    if held:
+        yield total(held)
 
 
 def _score() -> Column:

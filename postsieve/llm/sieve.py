@@ -15,6 +15,7 @@ from functools import partial
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,14 @@ _KEY, _POINTER, _WEIGHT = range(3)
 _RECORD_BYTES = 24
 _MARKER = -1
 _RECORDS_PER_CHUNK = 1 << 19
-_RECORDS_PER_RANGE = 1 << 20
+_BITS_PER_SHUFFLE = 12
 _PASSED_PER_PACK = 1 << 12
 _RANGES_PER_PARTITION = 4
 # A pack without a range holds records that have passed already.
 _PACKS = "range long, pack binary"
 
+type Producer = Callable[[Batches], Iterable[np.ndarray]]
+
 
 def records(keys: np.ndarray, pointers: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
     """Records from evenly spread 64-bit keys, pointers from 0 up and weights above 0."""
@@ -42,26 +45,62 @@ def records(keys: np.ndarray, pointers: np.ndarray, weights: np.ndarray | int) -
 
 def heavy_records(
     stored: DataFrame,
-    produce: Callable[[Batches], Iterable[np.ndarray]],
+    produce: Producer,
     threshold: int,
     expected: int,
-    bits_per_shuffle: int = 12,
+    bits_per_shuffle: int = _BITS_PER_SHUFFLE,
 ) -> DataFrame:
     """``key, pointer, weight`` of each record whose key weighs at least ``threshold`` in all.
 
     ``produce`` makes about ``expected`` records of a ``stored`` table. It must be stored, so that a
     repeated task reads the same rows in the same order and sends each record the same way.
     """
+
+    def listed(batches: Batches) -> Iterator[Columns]:
+        for passed in _settled(threshold, batches):
+            yield dict(zip(("key", "pointer", "weight"), passed.T))
+
+    packs = _shuffled(stored, produce, threshold, expected, bits_per_shuffle)
+    return map_batches(packs, listed, "key long, pointer long, weight long")
+
+
+def heavy_places(
+    stored: DataFrame, produce: Producer, threshold: int, expected: int, per_block: int
+) -> DataFrame:
+    """Like ``heavy_records``, where ``per_block`` consecutive pointers lead into one ``block``.
+
+    Each block has one row, with the ``places`` in it that the records point at and their
+    ``weights``. That suits a sieve which many records pass, as they never become rows.
+    """
+
+    def listed(batches: Batches) -> Iterator[Columns]:
+        for passed in _chunks(_settled(threshold, batches)):
+            passed = passed.take(np.argsort(passed[:, _POINTER]), axis=0)
+            blocks, places = np.divmod(passed[:, _POINTER], per_block)
+            bounds = np.append(_run_starts(blocks), len(blocks))
+            lists = (pa.ListArray.from_arrays(bounds, it) for it in (places, passed[:, _WEIGHT]))
+            yield dict(zip(("block", "places", "weights"), (blocks[bounds[:-1]], *lists)))
+
+    packs = _shuffled(stored, produce, threshold, expected, _BITS_PER_SHUFFLE)
+    parts = map_batches(packs, listed, "block long, places array<long>, weights array<long>")
+    both = F.collect_list(F.struct("places", "weights"))
+    whole = (F.flatten(both[name]).alias(name) for name in ("places", "weights"))
+    return parts.groupBy("block").agg(*whole)
+
+
+def _shuffled(
+    stored: DataFrame, produce: Producer, threshold: int, expected: int, bits_per_shuffle: int
+) -> DataFrame:
+    """Packs of all records, those of each range together, in ranges that a task can hold."""
     spread = _RANGES_PER_PARTITION * int(stored.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    last_bits = math.ceil(math.log2(max(spread, expected / _RECORDS_PER_RANGE)))
+    last_bits = math.ceil(math.log2(max(spread, expected / _RECORDS_PER_CHUNK)))
     bits = min(bits_per_shuffle, last_bits)
     packs = map_batches(stored, partial(_produced, produce, threshold, bits), _PACKS)
     while bits < last_bits:
         gathered = _gathered(packs, lanes=math.ceil(spread / 2**bits))
         bits = min(bits + bits_per_shuffle, last_bits)
         packs = map_batches(gathered, partial(_narrowed, threshold, bits), _PACKS)
-    schema = "key long, pointer long, weight long"
-    return map_batches(_gathered(packs, lanes=1), partial(_settled, threshold), schema)
+    return _gathered(packs, lanes=1)
 
 
 def _gathered(packs: DataFrame, lanes: int) -> DataFrame:
@@ -71,7 +110,7 @@ def _gathered(packs: DataFrame, lanes: int) -> DataFrame:
     return packs.repartition("range", lane).sortWithinPartitions("range", "pack")
 
 
-def _produced(produce: Callable, threshold: int, bits: int, batches: Batches) -> Iterator[Columns]:
+def _produced(produce: Producer, threshold: int, bits: int, batches: Batches) -> Iterator[Columns]:
     return (_dealt(chunk, threshold, bits) for chunk in _chunks(produce(batches)))
 
 
@@ -81,14 +120,14 @@ def _narrowed(threshold: int, bits: int, batches: Batches) -> Iterator[Columns]:
             yield _dealt(chunk, 0 if key_range is None else threshold, bits)
 
 
-def _settled(threshold: int, batches: Batches) -> Iterator[Columns]:
-    """Only the records of keys that are still too light are held, however many have passed."""
+def _settled(threshold: int, batches: Batches) -> Iterator[np.ndarray]:
+    """The records that pass. Only those of keys that are still too light are held meanwhile."""
     for key_range, parts in _ranges(batches):
         waiting = np.empty((0, 3), np.int64)
-        for passed in _chunks(parts, _RECORDS_PER_RANGE):
+        for passed in _chunks(parts):
             if key_range is not None:
                 passed, waiting = _sift(np.concatenate((waiting, passed)), threshold)
-            yield dict(zip(("key", "pointer", "weight"), passed.T))
+            yield passed
 
 
 def _dealt(chunk: np.ndarray, threshold: int, bits: int) -> Columns:
@@ -135,12 +174,12 @@ def _ranges(batches: Batches) -> Iterator[tuple[int | None, Iterator[np.ndarray]
         yield key_range, (unpack(pack) for _, pack in own)
 
 
-def _chunks(parts: Iterable[np.ndarray], size: int = _RECORDS_PER_CHUNK) -> Iterator[np.ndarray]:
+def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, count = [], 0
     for part in parts:
         held.append(part)
         count += len(part)
-        if count >= size:
+        if count >= _RECORDS_PER_CHUNK:
             chunk, held, count = np.concatenate(held), [], 0
             yield chunk
     if count:
