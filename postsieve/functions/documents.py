@@ -45,7 +45,8 @@ def parse(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first of two array elements, and counts only if the second, the mark, is reached.
     """
-    pair = _values(_bound(_bound(text, _with_short_keys), _carrying), F.lit(f',"{_MARK}"'))
+    carried = _bound(_bound(text, _with_short_keys), _carrying)
+    pair = _value(F.lit("["), carried, F.lit(f',"{_MARK}"]')).try_cast("array<variant>")
 
     def first_if_sealed(values: Column) -> Column:
         seal = F.try_variant_get(F.get(values, 1), "$", "string")
@@ -81,13 +82,11 @@ def _bound(value: Column | str, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _values(*text: Column) -> Column:
-    """The comma-separated JSON values in the concatenated text, as an array of variants."""
-    return F.from_json(F.concat(F.lit("["), *text, F.lit("]")), "array<variant>", _STANDARD)
-
-
-def _value(text: Column) -> Column:
-    return F.get(_values(text), 0)
+def _value(*text: Column) -> Column:
+    """``try_parse_json`` of the joined text, for strings of any length."""
+    # Only a value inside an array or object is read with the options.
+    wrapped = F.concat(F.lit("["), *text, F.lit("]"))
+    return F.get(F.from_json(wrapped, "array<variant>", _STANDARD), 0)
 
 
 def _with_short_keys(text: Column) -> Column:

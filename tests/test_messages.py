@@ -78,6 +78,34 @@ def test_hostile_payloads_become_dead_letters_instead_of_failing_the_task(spark)
     assert post_frame(spark, *map(str.encode, hostile)).repartition(2).isEmpty()
 
 
+def test_very_long_keys_and_strings_are_read_and_written(spark):
+    key, text = 'k"😡' * 30_000, "t" * 21_000_000
+    unknown = {key: {f"{key}ｚ": text, "😡": [{key: 1}], "ｚ": 2}, "a": None, "z": key}
+    buried = nested(900, f'{{"{"k" * 60_000}":1}}')
+    arrived = post_frame(spark, {"text": text, **unknown}, buried.encode())
+    wide, deep = posts.to_table_rows(arrived).orderBy(F.isnull("text")).collect()
+    style = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
+    assert (wide.text == text, wide.extras == json.dumps(unknown, **style)) == (True, True)
+    assert deep.extras == buried
+    keys = arrived.select(F.explode(documents.members("message")["key"]))
+    assert_same_rows(keys, list(zip(["a", "text", *unknown])))
+
+
+def test_long_payloads_are_as_strictly_checked_as_short_ones(spark):
+    key = "k" * 60_000
+    reasons = {
+        f'{{"text":"","{key}":1,"{key}2":1}}': None,
+        f'{{"text":"","{key}":1,"\\u006b{key[1:]}":1}}': "bad_json",
+        f'{{"text":"","{key}\\x":1}}': "bad_json",
+        f'{{"text":"","{key}': "bad_json",
+        f'["{key}":1]': "bad_json",
+        f'"{key}"': "not_object",
+    }
+    rows = [record(offset, payload.encode()) for offset, payload in enumerate(reasons)]
+    checked = records.check(frame(spark, schemas.TOPIC_RECORD, rows))
+    assert_same_rows(checked.select("msg_offset", "reason"), list(enumerate(reasons.values())))
+
+
 def test_numbers_beyond_a_double_keep_their_digits_and_type(spark):
     numbers = ["1e400", "-1E-400", "9" * 41, f"0.{1:041d}", "1.234567890123456789e5", "7" * 2_000]
     payloads = [f'{{"link": {it}, "n": [" {it}, {it}", {it}]}}' for it in numbers]
