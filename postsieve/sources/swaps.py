@@ -9,6 +9,8 @@ from postsieve.sources.files import Location
 
 SUPERSEDED = "_superseded"
 _LEAVING = "_leaving"
+# A younger swap may still be running, and need its old folders to roll back.
+_ABANDONED_AFTER_NANOSECONDS = 24 * 3_600 * 10**9
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,15 @@ class Swap:
     def repair(self) -> None:
         """Into each place that a killed process left empty, bring the folder that left it last."""
         for run in reversed((self.history / _LEAVING).children()):
-            self._bring_back(self.history / _LEAVING / run)
+            self._bring_back(leaving := self.history / _LEAVING / run)
+            if time.time_ns() - int(run.partition("-")[0]) > _ABANDONED_AFTER_NANOSECONDS:
+                leaving.move_to(self.history / SUPERSEDED / run)
 
     def _bring_back(self, leaving: Location) -> None:
         for move in reversed(leaving.children()):
             for name in (leaving / move).children(hidden=True):
-                (leaving / move / name).move_to(self.live / name)
+                if not (self.live / name).exists():
+                    (leaving / move / name).move_to(self.live / name)
 
 
 def _name_by_time() -> str:

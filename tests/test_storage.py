@@ -47,13 +47,12 @@ def test_empty_and_failed_batches_leave_nothing_to_read(spark, tmp_path, counts)
 
 
 def test_any_reader_sees_a_replaced_table_once_and_nothing_is_deleted(spark, tmp_path, counts):
-    table = ReplacedTable(spark, str(tmp_path), COUNTS)
+    table = ReplacedTable(spark, path := str(tmp_path / "t"), COUNTS)
     table.replace(counts(("a", 1), ("b", 2)))
     table.replace(table.read().where("total > 1"))
-    plain = spark.read.parquet(str(tmp_path)).select(COUNTS.names)
-    for rows in (table.read(), plain, AppendTable(spark, str(tmp_path), COUNTS).read()):
+    for rows in (table.read(), spark.read.parquet(path), AppendTable(spark, path, COUNTS).read()):
         assert_same_rows(rows, [("b", 2)])
-    (old,) = tmp_path.glob("_superseded/*/*")
+    (old,) = tmp_path.glob("_t_history/_superseded/*/*/t")
     assert_same_rows(spark.read.parquet(str(old)), [("a", 1), ("b", 2)])
 
 
