@@ -41,13 +41,13 @@ class Outcomes:
 
     def posts(self) -> DataFrame:
         """The post frame of what was returned; a header numbers each input's outputs from 1."""
-        returned = records.with_message(self.rows.where(F.isnull("error")))
+        returned = self.rows.where(F.isnull("error"))
         number = F.create_map(F.lit(OUTPUT_HEADER), F.col("output_no").cast("string"))
         others = F.map_filter(records.own_headers(returned), lambda key, _: key != OUTPUT_HEADER)
         return returned.withColumn("headers", F.map_concat(others, number)).drop(*_OUTCOME.names)
 
     def failures(self) -> DataFrame:
-        """Rows of ``FAILED_POST``, each with the post as it was given to the code."""
+        """Rows of ``FAILED_POST``, each with the post that was given, or the unreadable output."""
         failed = self.rows.where(F.isnotnull("error")).withColumn("reason", F.lit(RAISED))
         return failed.to(FAILED_POST)
 
@@ -70,7 +70,10 @@ def apply_code(post_frame: DataFrame, code: PostCode) -> Outcomes:
                 yield pa.record_batch(arrays, [*envelope, *_OUTCOME.names])
 
     prepare_workers(post_frame.sparkSession)
-    return Outcomes(given.mapInArrow(run, schemas.struct(given.drop("value").schema, _OUTCOME)))
+    outcomes = given.mapInArrow(run, schemas.struct(given.drop("value").schema, _OUTCOME))
+    unreadable = F.when(F.isnull("message"), "an output has a key twice or is nested too deeply")
+    parsed = records.with_message(outcomes).withColumn("error", F.coalesce("error", unreadable))
+    return Outcomes(parsed.withColumn("value", F.when(F.isnotnull("error"), F.col("value"))))
 
 
 def _portions(code: PostCode, values: list[bytes]) -> Iterator[list[tuple]]:

@@ -7,10 +7,12 @@ from functools import cache
 import pyarrow as pa
 import pytest
 
+from postsieve import schemas
 from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import Workspace
 from postsieve.session import build_session
 from postsieve.sources.files import MAX_BATCH_BYTES
+from postsieve.sources.topics import FolderTopic
 from tests import awkward_tables, builders
 
 # Tests run many tiny jobs, which never repay the optimising compiler.
@@ -84,6 +86,16 @@ def work(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "work"))
 
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Adds records to the raw topic and returns that topic."""
+
+    def add(*rows: dict) -> FolderTopic:
+        return FolderTopic(spark, builders.land(tmp_path / "in", schemas.TOPIC_RECORD, rows), "raw")
+
+    return add
+
+
 @pytest.fixture(scope="session")
 def moderator(spark):
     return builders.moderator(spark)

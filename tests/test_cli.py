@@ -13,7 +13,9 @@ from postsieve.cli.parser import build_parser
 from postsieve.operators.forum import KINDS
 from postsieve.sources.tables import AppendTable
 from postsieve.sources.topics import FolderTopic
+from postsieve.streaming.counting import MessageCounts
 from postsieve.streaming.dashboards import HourlyHateRate, TopicThroughput
+from postsieve.streaming.deployment import service_summary
 from postsieve.streaming.latest import LatestPosts
 from postsieve.streaming.offenders import PostingSessions
 from postsieve.streaming.replies import FlaggedReplies
@@ -107,6 +109,41 @@ def test_training_then_rescoring(spark, tmp_path, postsieve, table):
     assert spark.read.parquet(str(tmp_path / "aside")).count() == 1
 
 
+def shout(post: dict) -> list[dict]:
+    return [post | {"text": f"{post['text']} bodoh bodoh"}]
+
+
+def test_a_stage_of_ones_own_and_the_supervised_services(spark, tmp_path, postsieve, table):
+    for target in ("raw", "again"):
+        postsieve(f"ingest {LANDED} --target @{target}")
+    assert spark.read.parquet(str(tmp_path / "dead/lines")).count() == 1
+    watched = "--dead-letters @dead --events @events --progress @counts --checkpoint @progress"
+    postsieve(f"stage --source @raw --target @loud --code {__name__}:shout {watched}/1")
+    outputs = "--target @topics --table @posts"
+    postsieve(f"supervise --source @loud {outputs} {LISTS} --model @model {watched}/2")
+    postsieve("compact --table @posts")
+    assert [extras for _, extras in judged(table)] == ['{"is_hate_speech":true}'] * 2
+    assert len(table.read().inputFiles()) == 1
+    names = ["analyzer", "materializer", "preprocessor", "stage"]
+    summary = service_summary(spark.read.parquet(str(tmp_path / "events")))
+    counts = MessageCounts(spark, str(tmp_path / "counts")).read()
+    for totals in (summary.select("service", "records_in"), counts.select("group_id", "messages")):
+        assert rows_of(totals) == [(name, 2) for name in names]
+
+
+def test_a_portable_model_is_served_without_word_lists(spark, tmp_path, postsieve):
+    examples = [(n, None, ["baik", "banget"][n % 2], 2 * (n % 2)) for n in range(20)]
+    land(tmp_path / "labelled", schemas.LABELLED_POST, examples)
+    land(tmp_path / "raw", schemas.TOPIC_RECORD, [record(0, {"text": "yang BGT"})])
+    postsieve(f"train --labelled @labelled {LISTS} --model @portable --family portable")
+    service = "judge --source @raw --target @result --dead-letters @dead --checkpoint @progress"
+    with pytest.raises(SystemExit, match="carries them"):
+        postsieve(f"{service} --model @model")
+    postsieve(f"{service} --model @portable")
+    (message,) = messages(FolderTopic(spark, str(tmp_path / "result"), "result"))
+    assert (message["preprocessed_text"], message["predicted_label"]) == ("banget", 2)
+
+
 def test_repairing_the_table_and_its_topic(spark, tmp_path, postsieve, table):
     postsieve(f"ingest {LANDED} --target @raw")
     postsieve(f"backfill --source @raw --table @posts {LISTS} --model @model")

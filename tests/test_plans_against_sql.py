@@ -14,7 +14,7 @@ STATED = [name for name in PLANS if statement_for(name)]
 
 # The columns that depend on the run, which the SQL leaves out.
 OPEN_COLUMNS = {*STAMPS, "message", "batches", "mean_ms", "p50_ms", "p95_ms", "p99_ms"}
-OPEN_COLUMNS |= {"stamped_at", "confirmed_at"}
+OPEN_COLUMNS |= {"stamped_at", "confirmed_at", "reported_at"}
 
 on_both_datasets = pytest.mark.parametrize("dataset", ["sample", "awkward"])
 

@@ -17,21 +17,15 @@ from postsieve.plans.catalog import PLANS
 from postsieve.plans.dataset import WORKSPACES
 from postsieve.reports import latency
 from postsieve.sources.database import SqlTable
+from postsieve.sources.files import Location
 from postsieve.sources.topics import FolderTopic, KafkaTopic
 from postsieve.streaming import delivery, services
 from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from tests import builders
-from tests.builders import frame, land, messages, record
+from tests.builders import frame, messages, record
 from tests.comparing import assert_same_rows, rows_of
 
 
-@pytest.fixture
-def arrive(spark, tmp_path):
-    """Adds records to the raw topic and returns that topic."""
-    folder = tmp_path / "in"
-    return lambda *rows: FolderTopic(spark, land(folder, schemas.TOPIC_RECORD, rows), "raw")
-
-
 def stored_texts(table) -> list[str]:
     return [text for (text,) in rows_of(table.read().select("text"))]
 
@@ -136,37 +130,23 @@ def test_three_running_services_pass_a_new_post_along(work, arrive, moderator):
     assert stored_texts(work.table()) == ["baru"]
 
 
-def test_a_full_batch_is_stored_at_once_and_a_smaller_one_on_time(work, arrive):
-    def store(poll_seconds: float):
-        consumer = work.consumer("main", raw)
-        run = replace(consumer.run, follow=True, poll_seconds=poll_seconds)
-        return services.store(replace(consumer, run=run), work.table())
-
-    def add(count: int) -> None:
-        arrive(*[record(0, {"text": "a"})] * count)
-
-    def stored_after(query, more_looks: int) -> int:
-        wanted = (query.lastProgress or {"batchId": -1})["batchId"] + more_looks
-        while (query.lastProgress or {"batchId": -1})["batchId"] < wanted:
-            assert not query.awaitTermination(0.05)
-        return work.table().read().count()
-
-    raw, query = arrive(), None
+def test_a_following_service_is_one_query_and_idles_without_batches(spark, work, arrive, tmp_path):
+    session = spark.newSession()
+    consumer = work.consumer("main", FolderTopic(session, str(tmp_path / "in"), "raw"))
+    following = replace(consumer, run=replace(consumer.run, follow=True))
+    query = services.store(following, work.table())
     try:
-        assert stored_after(query := store(poll_seconds=3_600), 1) == 0
-        add(99)
-        assert stored_after(query, 3) == 0
-        add(1)
-        assert stored_after(query, 3) == 100
-        add(5)
-        assert stored_after(query, 3) == 100
-        query.stop()
-        assert stored_after(query := store(poll_seconds=1), 1) == 105
-        add(99)
-        assert stored_after(query, 8) == 204
+        for stored, count in ((99, 99), (100, 1)):
+            arrive(*[record(0, {"text": "a"})] * count)
+            query.processAllAvailable()
+            assert work.table().read().count() == stored
+        batches = Location(spark, f"{consumer.run.checkpoint}/commits").children()
+        assert not query.awaitTermination(2.5 * following.run.poll_seconds)
+        assert Location(spark, f"{consumer.run.checkpoint}/commits").children() == batches
+        assert len(session.streams.active) == 1 and following.run.poll_seconds <= 2
     finally:
         query.stop()
-    assert len(work.table().location.children()) == 3
+    assert len(work.table().location.children()) == 2
 
 
 def test_a_delay_on_some_posts_shows_in_the_tail_of_their_hop(work, arrive):
