@@ -5,8 +5,8 @@ universe of shingles into segments, the same for all sets of a size band. Lookin
 the sets that do not differ in it; looking up its one-deletion neighbourhood too, as a second step,
 finds those that differ in one shingle. Each step that misses a set proves one more difference, so
 a set need only take one step more than it has differences to spare, and it takes the cheapest (Deng
-et al., "An Efficient Partition Based Method for Exact Set Similarity Joins", 2015). All candidates
-are verified on their words.
+et al., "An Efficient Partition Based Method for Exact Set Similarity Joins", 2015). Where many sets
+meet, their sketches rule most pairs out. All other candidates are verified on their words.
 
 A pair is sought in the band of its smaller set, so a set is a *member* of up to two bands.
 """
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.segments import Band, distinct_shingles, signatures, size_bands
+from postsieve.llm.segments import Band, distinct_shingles, signatures, size_bands, sketches
 from postsieve.llm.shuffles import holding_task, in_steps, lookup, numbered, spread_join
 from postsieve.llm.sieve import heavy_records, records
 from postsieve.llm.tasks import Batches, Columns, text_portions, utf8, with_computed
@@ -100,15 +100,21 @@ class SegmentJoin:
             raise ValueError("shingles need a word, and the similarity lies from 1 to 100 percent")
 
         def measure(texts: pa.Array) -> Columns:
-            return {"size": np.bincount(distinct_shingles(texts, width)[0], minlength=len(texts))}
-
+            owners, shingles = distinct_shingles(texts, width)
+            sizes = np.bincount(owners, minlength=len(texts))
+            own = np.searchsorted(bands.most, sizes)
+            word_counts = bands.sketch_words[[own, (own - 1).clip(min=0)]]
+            both = (sketches(owners, shingles, counts) for counts in word_counts)
+            return dict(zip(("size", "sketch", "lower_sketch"), (sizes, *both)))
+
+        bands = Band(*np.array(size_bands(min_percent)).T)
         distinct = docs.groupBy(_digest().alias("digest")).agg(
             F.first(utf8("text")).alias("text"),
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
         )
-        sets = numbered(with_computed(distinct, measure, "size long"), "set")
-        return cls(sets, width, min_percent)
+        schema = "size long, sketch array<long>, lower_sketch array<long>"
+        return cls(numbered(with_computed(distinct, measure, schema), "set"), width, min_percent)
 
     def postings(self) -> DataFrame:
         """The index: a row for each ``signature`` of a member that another member has too.
@@ -116,8 +122,8 @@ class SegmentJoin:
         Members are left out that can skip all such steps, since nothing is similar to them.
         """
         total, largest = self.sets.select(F.sum("size"), F.max("size")).first()
-        bands = size_bands(largest or 0, self.min_percent)
-        members, per_member = self._members(bands), 2 * bands[-1].segments
+        members = self._members()
+        per_member = 2 * size_bands(self.min_percent, largest or 0)[-1].segments
 
         def shared(number: int) -> DataFrame:
             own = members.where(F.col("band") % _PASSES == number)
@@ -133,8 +139,8 @@ class SegmentJoin:
             "pointer % 2 = 1 AS is_whole",
         )
         own = Window.partitionBy("member")
-        described = found.join(members.select("member", "set", "size", "spare_steps"), "member")
-        counted = described.withColumns(
+        traits = members.select("member", "set", "size", "spare_steps", "sketch_words")
+        counted = found.join(traits, "member").withColumns(
             {"shared": F.count_if("is_whole").over(own), "entries": F.count("*").over(own)}
         )
         return counted.where("entries + shared > spare_steps").drop("entries")
@@ -142,18 +148,20 @@ class SegmentJoin:
     def candidates(self, postings: DataFrame) -> DataFrame:
         """Pairs of sets that include every similar pair of different ``rank``."""
         listed = _with_lists(postings)
+        probes, index = self._with_sketches(stashed(_allocated(listed)), listed)
         lanes = F.ceil(F.col("listed") / _POSTINGS_PER_LANE)
-        probes = _allocated(listed).select(
+        carried = ("set", "size", "rank", "sketch")
+        probes = probes.select(
             *("signature", F.col("seeks_whole").alias("is_whole")),
             F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-            F.struct("set", "size", "rank").alias("probe"),
+            F.struct(*carried).alias("probe"),
         )
         lane = F.pmod(F.xxhash64("set"), lanes).alias("lane")
-        index = listed.select("signature", "is_whole", lane, "set", "size", "rank")
-        sizes = ("size", "probe.size")
-        may_link = 100 * F.least(*sizes) >= self.min_percent * F.greatest(*sizes)
+        index = index.select("signature", "is_whole", lane, *carried)
+        flips = "zip_with(sketch, probe.sketch, (one, other) -> bit_count(one ^ other))"
+        differing = f"greatest(abs(size - probe.size), aggregate({flips}, 0, (sum, n) -> sum + n))"
         met = probes.join(index, ["signature", "is_whole", "lane"])
-        pairs = met.where((F.col("rank") > F.col("probe.rank")) & may_link)
+        pairs = met.where(f"rank > probe.rank AND {differing} <= {self._allowed('probe.size')}")
         return pairs.selectExpr("probe.set AS source", "set AS target").distinct()
 
     def verified(self, candidates: DataFrame) -> DataFrame:
@@ -177,16 +185,30 @@ class SegmentJoin:
         similar = counted.where(100 * F.col("n_shared") >= self.min_percent * F.col("n_union"))
         return similar.select("source", "target", "source_id", "target_id", "n_shared", "n_union")
 
-    def _members(self, bands: list[Band]) -> DataFrame:
+    def _with_sketches(self, probes: DataFrame, index: DataFrame) -> Iterator[DataFrame]:
+        """Add a ``sketch`` on the lists where it is smaller than the pairs that each row makes."""
+        lists = probes.groupBy("signature", F.col("listed").alias("uses"), "sketch_words").count()
+        dense = lists.where("least(count, uses) > sketch_words")
+        dense = stashed(dense.selectExpr("signature", "uses", "true AS is_dense"))
+        own = self._members().selectExpr("member", "if(size > most, lower_sketch, sketch) sketch")
+        for rows in (probes, index):
+            marked = lookup(rows, dense, {"signature": F.col("signature")}, F.col("set"))
+            sketched = marked.where("is_dense").join(own, "member")
+            yield union_all([sketched, marked.where("is_dense IS NULL")])
+
+    def _allowed(self, other_size: str) -> str:
+        """In how many shingles a set may differ from a similar one of another size, as SQL."""
+        return f"(size + {other_size}) * {100 - self.min_percent} div {100 + self.min_percent}"
+
+    def _members(self) -> DataFrame:
         """Each set in each band that can hold the smaller set of a pair with it."""
         percent = self.min_percent
         table = ", ".join(
             f"struct({', '.join(f'{value}L AS {name}' for name, value in band._asdict().items())})"
-            for band in bands
+            for band in size_bands(percent)
         )
         fits = f"size >= it.least AND {percent} * size <= 100 * it.most"
-        largest_partner = f"if(size <= most, 100 * size div {percent}, most)"
-        differences = f"(size + {largest_partner}) * {100 - percent} div {100 + percent}"
+        differences = self._allowed(f"if(size <= most, 100 * size div {percent}, most)")
         members = self.sets.selectExpr("*", f"inline(filter(array({table}), it -> {fits}))")
         return members.selectExpr(
             "*", "2 * set + band % 2 AS member", f"2 * segments - 1 - {differences} AS spare_steps"

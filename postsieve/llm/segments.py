@@ -11,26 +11,30 @@ from postsieve.llm.arrays import Texts, offsets, scrambled, unfold
 _BAND_GROWTH = 1.5
 # Half a segment for each difference allowed would do; more leave a choice of which to look up.
 _SEGMENTS_PER_DIFFERENCE = 0.7
+_SKETCH_BITS_PER_DIFFERENCE = 8
+_MAX_SHINGLES = 1 << 30
 _NO_WORD = -1
 
 
 class Band(NamedTuple):
-    """The sets of ``least`` to ``most`` shingles, for which the universe has ``segments`` parts."""
+    """The sets of ``least`` to ``most`` shingles, with their number of segments and sketch size."""
 
     band: int
     least: int
     most: int
     segments: int
+    sketch_words: int
 
 
-def size_bands(largest: int, min_percent: int) -> list[Band]:
+def size_bands(min_percent: int, largest: int = _MAX_SHINGLES) -> list[Band]:
     """Bands up to the ``largest`` size, so wide that similar sets lie in the same or the next."""
     bands, least = [], 1
     while not bands or least <= largest:
         most = max(math.ceil(least * _BAND_GROWTH), -(-least * 100 // min_percent)) - 1
         differences = most * (100 - min_percent) // min_percent
         segments = math.ceil(_SEGMENTS_PER_DIFFERENCE * (differences + 1))
-        bands.append(Band(len(bands), least, most, segments))
+        sketch_words = math.ceil(_SKETCH_BITS_PER_DIFFERENCE * (differences + 1) / 64)
+        bands.append(Band(len(bands), least, most, segments, sketch_words))
         least = most + 1
     return bands
 
@@ -85,6 +89,19 @@ def signatures(
     return whole, Signatures(scrambled(sums[cells] - shingles), owners, segments)
 
 
+def sketches(owners: np.ndarray, shingles: np.ndarray, word_counts: np.ndarray) -> pa.Array:
+    """For each set, so many 64-bit words in which every shingle has flipped one bit.
+
+    Two sets differ in at least as many shingles as their sketches do in bits (Sandes et al.,
+    "Bitmap Filter", 2020).
+    """
+    bounds = offsets(word_counts)
+    words = np.zeros(bounds[-1], np.int64)
+    places = bounds[owners] + ((shingles >> 33).view(np.int64) * word_counts[owners] >> 31)
+    np.bitwise_xor.at(words, places, 1 << (shingles & 63).view(np.int64))
+    return pa.ListArray.from_arrays(bounds, words)
+
+
 def _distinct_rows(rows: np.ndarray) -> np.ndarray:
     kind = pa.binary(rows.shape[1] * rows.itemsize)
     distinct = pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows)]).unique()

@@ -91,8 +91,9 @@ def test_outsiders_and_second_crowds_keep_their_links(spark):
     assert groups_of(spark, rows, 1) == expected
 
 
-def test_a_crowd_of_near_copies_costs_few_comparisons_each(spark, monkeypatch):
-    draw, original, compared = random.Random(0), prose(1, 150), []
+@pytest.mark.parametrize("edits, groups", [(1, 1), (4, 2_000)])
+def test_a_crowd_costs_few_comparisons_each_linked_or_not(spark, monkeypatch, edits, groups):
+    draw, original, compared = random.Random(0), prose(1, 150).split(), []
     verified = jaccard_join.SegmentJoin.verified
 
     def counting(join, candidates):
@@ -100,9 +101,13 @@ def test_a_crowd_of_near_copies_costs_few_comparisons_each(spark, monkeypatch):
         return verified(join, candidates)
 
     monkeypatch.setattr(jaccard_join.SegmentJoin, "verified", counting)
-    rows = [(doc_id, edited(original, 1, draw)) for doc_id in range(2_000)]
-    assert {row[-1] for row in groups_of(spark, rows)} == {0}
-    assert sum(compared) < 3 * len(rows)
+    places = (draw.sample(range(5, 145, 5), edits) for _ in range(2_000))
+    rows = [
+        (doc_id, " ".join(f"{doc_id}" if at in own else word for at, word in enumerate(original)))
+        for doc_id, own in enumerate(places)
+    ]
+    assert len({row[-1] for row in groups_of(spark, rows)}) == groups
+    assert sum(compared) < (2 + edits) * len(rows)
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -111,7 +116,7 @@ def test_an_empty_table_stays_empty(spark):
 
 @pytest.mark.parametrize("percent", [1, 50, 80, 100])
 def test_bands_cover_all_sizes_and_have_steps_enough(percent):
-    bands = size_bands(10_000, percent)
+    bands = size_bands(percent, 10_000)
     assert [band.least for band in bands] == [1, *(band.most + 1 for band in bands[:-1])]
     for band in bands:
         assert percent * (band.most + 1) >= 100 * band.least
