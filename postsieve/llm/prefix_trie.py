@@ -17,12 +17,12 @@ from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.shuffles import lookup
 from postsieve.llm.tasks import map_records, utf8
-from postsieve.operators.frames import union_all
+from postsieve.operators.frames import join_groups, union_all
 from postsieve.scratch import distilled, stashed
 from postsieve.session import SHUFFLE_PARTITIONS
 
@@ -48,6 +48,17 @@ class PrefixTrie:
 
     nodes: DataFrame
     endings: DataFrame
+    _turns: DataFrame
+
+    def with_turns(self) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turns; the root has nulls.
+
+        With the ``endings``, these rows hold all conversations, and each shared turn only once.
+        """
+        filled = {name: utf8(name).cast("string") for name in ("role", "text")}
+        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", *filled))
+        turns = self._turns.withColumns(filled).select("conv_id", depth.alias("depth"), *filled)
+        return join_groups(self.nodes, turns, ["conv_id", "depth"], "left")
 
     def with_ending_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, of the ids that end there, ascending and comma-joined.
@@ -91,7 +102,7 @@ def build_prefix_trie(
         raise ValueError("at least two forests must be merged at a time")
     paths = stashed(_paths(turns, conv_ids))
     endings = paths.select("conv_id", _short_digest(F.col("path")).alias("node"))
-    return PrefixTrie(distilled(lambda: _with_parents(_nodes(paths, fan_in))), endings)
+    return PrefixTrie(distilled(lambda: _with_parents(_nodes(paths, fan_in))), endings, turns)
 
 
 def _short_digest(content: Column) -> Column:

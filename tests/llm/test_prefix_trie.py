@@ -73,6 +73,17 @@ def test_the_trie_has_every_opening_also_among_odd_rows(either_session, fan_in):
     assert report(either_session, turns, named, fan_in) == plain_trie(turns, (1_000, -9))
 
 
+def test_conversations_can_be_read_back_from_the_trie(spark):
+    trie = build_prefix_trie(local_rows(spark, chats(60), TURNS))
+    nodes = {row.node: row for row in trie.with_turns().collect()}
+    turns = []
+    for conv_id, node in trie.endings.collect():
+        while (own := nodes[node]).depth:
+            turns.append((conv_id, 3 * (own.depth - 1), own.role, own.text))
+            node = own.parent
+    assert sorted(turns) == chats(60) and len(nodes) < len(turns)
+
+
 def test_many_copies_of_one_conversation_are_one_path(spark):
     turns = spark.range(600_000).selectExpr("id div 2 AS conv_id", "id % 2 AS turn")
     trie = build_prefix_trie(turns.withColumns({"role": F.lit("user"), "text": F.lit("abc")}))

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import http.client
 import io
 import os
 
@@ -62,6 +63,26 @@ def test_each_record_is_a_gzip_member_with_standard_fields(spark, tmp_path):
         write_archives(local_rows(spark, rows, PAGES), str(tmp_path))
 
 
+def test_the_archives_agree_with_a_plain_reader_and_plain_deduplication(spark, tmp_path):
+    htmls = [prose(page_id * 7 % 40, page_id * 7 % 40) for page_id in range(150)]
+    pages = [(number, f"http://example.org/{number}", html) for number, html in enumerate(htmls)]
+    write_archives(local_rows(spark, pages, PAGES).repartition(4), str(tmp_path))
+    found = {}
+    for archive in tmp_path.iterdir():
+        stream = io.BytesIO(gzip.decompress(archive.read_bytes()))
+        while stream.readline():
+            fields = http.client.parse_headers(stream)
+            _, _, payload = stream.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")
+            assert stream.read(4) == b"\r\n\r\n"
+            found[int(fields["WARC-Target-URI"].rpartition("/")[2])] = fields["WARC-Type"], payload
+    rows = read_archives(spark, str(tmp_path)).orderBy("page_id").collect()
+    for row, html in zip(rows, htmls, strict=True):
+        is_copy = len(html) >= 100 and htmls.index(html) < row.page_id
+        expected = ("revisit", b"") if is_copy else ("response", html.encode())
+        assert (row.record_type, row.payload) == found[row.page_id] == expected
+        assert row.refers_to == (htmls.index(html) if is_copy else None)
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert write_archives(local_rows(spark, [], PAGES), str(tmp_path)) == 0
     assert read_archives(spark, str(tmp_path)).isEmpty()
