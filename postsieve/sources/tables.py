@@ -113,6 +113,9 @@ class ReplacedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table; if it is partitioned, only the partitions they fall in."""
+        is_own = (name.startswith("part-") for name in self.location.children())
+        if not (self.partition_by or all(is_own)):
+            raise ValueError(f"{self.location.path} holds more than a table, and is not replaced")
         with self._swap.history.draft() as draft:
             self._write(rows, (draft if self.partition_by else draft / self.location.name).path)
             self._swap.put(draft, draft.children() if self.partition_by else [self.location.name])

@@ -71,6 +71,12 @@ def test_a_killed_replacement_is_repaired_on_opening(spark, tmp_path, monkeypatc
         newest = Counter({name: version for version, name in rows})
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="more than a table"):
+        ReplacedTable(spark, str(tmp_path), COUNTS).replace(frame(spark, COUNTS, []))
+
+
 @pytest.fixture
 def posts(spark, tmp_path):
     return AppendTable(spark, str(tmp_path / "posts"), schemas.STORED_POST)
