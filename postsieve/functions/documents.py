@@ -31,6 +31,8 @@ _PARSER_DEPTH = 1_000
 # The parser takes keys of 50,000 UTF-16 units, and a character may need two.
 _SAFE_KEY_LENGTH = 24_000
 _KEY_END, _VALUE_END = f"{_MARK}k", f"{_MARK}v"
+# Posts have no numbers of their own, and one that a variant cannot hold has over three digits.
+_ORDINARY = {**_STANDARD, "maxNumLen": "3", "maxNestingDepth": str(_SAFE_DEPTH)}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _LONG_KEY = rf'(?="(?:[^"\\]|\\.){{{_SAFE_KEY_LENGTH}}}+){_STRING}\s*+:'
@@ -44,15 +46,22 @@ def parse(text: Column | str) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first of two array elements, and counts only if the second, the mark, is reached.
+
+    Searching a text for what must be carried costs more than parsing it. So only the texts are
+    searched that the parser refuses under limits which nothing of that kind can meet.
     """
-    carried = _bound(_bound(text, _with_short_keys), _carrying)
-    pair = _value(F.lit("["), carried, F.lit(f',"{_MARK}"]')).try_cast("array<variant>")
+
+    def sealed(own: Column) -> Column:
+        opening, seal = F.lit("["), F.lit(f',"{_MARK}"]')
+        plainly = _value(opening, own, seal, options=_ORDINARY)
+        carefully = _value(opening, _bound(_with_short_keys(own), _carrying), seal)
+        return F.coalesce(F.when(F.octet_length(own) <= _SAFE_KEY_LENGTH, plainly), carefully)
 
     def first_if_sealed(values: Column) -> Column:
         seal = F.try_variant_get(F.get(values, 1), "$", "string")
         return F.when(seal == _MARK, F.get(values, 0))
 
-    return _bound(pair, first_if_sealed)
+    return _bound(_bound(text, sealed).try_cast("array<variant>"), first_if_sealed)
 
 
 def restored(json_text: Column) -> Column:
@@ -82,11 +91,11 @@ def _bound(value: Column | str, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _value(*text: Column) -> Column:
+def _value(*text: Column, options: Mapping[str, str] = _STANDARD) -> Column:
     """``try_parse_json`` of the joined text, for strings of any length."""
     # Only a value inside an array or object is read with the options.
     wrapped = F.concat(F.lit("["), *text, F.lit("]"))
-    return F.get(F.from_json(wrapped, "array<variant>", _STANDARD), 0)
+    return F.get(F.from_json(wrapped, "array<variant>", options), 0)
 
 
 def _with_short_keys(text: Column) -> Column:

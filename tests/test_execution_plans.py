@@ -33,7 +33,7 @@ def test_a_filter_on_the_verdict_does_not_repeat_the_cleaning(spark, small_table
     data = Dataset(spark, small_tables)
     judged = data.moderator().judge(data.topic("raw").usable_posts())
     filtered = judged.where("is_hate_speech AND preprocessed_text != ''")
-    for costly in ("regexp_replace", "parseJson", "UDF"):
+    for costly in ("regexp_replace", "from_json", "UDF"):
         assert explain(filtered).count(costly) == explain(judged).count(costly) > 0
 
 
