@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Texts, Words, offsets, scrambled, unfold
 from postsieve.llm.shuffles import in_steps, lookup, numbered, spread_join
-from postsieve.llm.sieve import heavy_places, records
+from postsieve.llm.sieve import heavy_places, pass_count, records
 from postsieve.llm.tasks import Batches, Columns, map_batches, utf8
 from postsieve.operators.frames import top_per_group, union_all
 from postsieve.scratch import stashed
@@ -34,7 +34,7 @@ _BLOCK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 # Fingerprints have this many bits more than it takes to number the phrases of the corpus.
 _SPARE_BITS = 10
-# Phrases are counted in so many passes, by length, to lower the shuffle data held at one time.
+# Phrases are counted by length in at least so many passes, to hold less shuffle data at a time.
 _PASSES = 2
 _PHRASES_AT_ONCE = 1 << 18
 _LANES_PER_PARTITION = 4
@@ -94,6 +94,7 @@ def count_phrases(
         totals = stashed(blocks.groupBy("lang").agg(F.sum("n_words").alias("lang_words")))
         all_words, most_words = blocks.select(F.sum("n_words"), F.max("n_words")).first()
         expected = (all_words or 0) * max_words
+        passes = min(pass_count(expected, _PASSES), max_words)
         bits = min(fingerprint_bits or expected.bit_length() + _SPARE_BITS, 64)
         # A pointer is a number whose digits are the block, the first word and the length.
         per_block = (most_words or 1) * max_words
@@ -102,10 +103,10 @@ def count_phrases(
 
         def frequent(lengths: Sequence[int]) -> DataFrame:
             produce = partial(_fingerprinted, lengths, max_words, bits)
-            return stashed(heavy_places(source, produce, min_count, expected // _PASSES, per_block))
+            return stashed(heavy_places(source, produce, min_count, expected // passes, per_block))
 
-        passes = (range(1 + number, max_words + 1, _PASSES) for number in range(_PASSES))
-        pointed = blocks.join(union_all(map(frequent, passes)), "block")
+        by_pass = (range(1 + number, max_words + 1, passes) for number in range(passes))
+        pointed = blocks.join(union_all(map(frequent, by_pass)), "block")
         partitions = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         lanes = max(_LANES_PER_PARTITION * partitions, expected // min_count // _PHRASES_AT_ONCE)
         counts = _recounted(pointed, max_words, min_count, lanes)

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.segments import Band, distinct_shingles, signatures, size_bands, sketches
 from postsieve.llm.shuffles import holding_task, in_steps, lookup, numbered, spread_join
-from postsieve.llm.sieve import heavy_records, records
+from postsieve.llm.sieve import heavy_records, pass_count, records
 from postsieve.llm.tasks import Batches, Columns, text_portions, utf8, with_computed
 from postsieve.operators.frames import top_per_group, union_all
 from postsieve.operators.graphs import connected_components
 from postsieve.scratch import distilled, stashed
 
-# Bands are indexed in so many passes, to lower the shuffle data held at one time.
+# Bands are indexed in at least so many passes, to hold less shuffle data at a time.
 _PASSES = 3
 # A shortened segment weighs 1, so a signature passes the sieve if a whole segment meets anything.
 _WHOLE_WEIGHT = 64
@@ -124,15 +124,16 @@ class SegmentJoin:
         total, largest = self.sets.select(F.sum("size"), F.max("size")).first()
         members = self._members()
         per_member = 2 * size_bands(self.min_percent, largest or 0)[-1].segments
+        expected = 2 * (total or 0)
+        passes = pass_count(expected, _PASSES)
 
         def shared(number: int) -> DataFrame:
-            own = members.where(F.col("band") % _PASSES == number)
+            own = members.where(F.col("band") % passes == number)
             source = own.select("text", "member", "band", "segments")
             produce = partial(_signed, self.width, per_member)
-            expected = 2 * (total or 0) // _PASSES
-            return stashed(heavy_records(source, produce, _WHOLE_WEIGHT + 1, expected))
+            return stashed(heavy_records(source, produce, _WHOLE_WEIGHT + 1, expected // passes))
 
-        found = union_all(map(shared, range(_PASSES))).selectExpr(
+        found = union_all(map(shared, range(passes))).selectExpr(
             "key AS signature",
             f"pointer div {per_member} AS member",
             f"pointer % {per_member} div 2 AS segment",

@@ -43,6 +43,15 @@ def records(keys: np.ndarray, pointers: np.ndarray, weights: np.ndarray | int) -
     return made
 
 
+def pass_count(expected: int, usual: int) -> int:
+    """In how many passes to sieve so many records, to hold one ``usual``-th of them on disk.
+
+    The files of a pass's shuffles exist together, so more shuffles call for more passes.
+    """
+    bits = math.log2(max(2, expected / usual / _RECORDS_PER_CHUNK))
+    return usual * math.ceil(bits / _BITS_PER_SHUFFLE)
+
+
 def heavy_records(
     stored: DataFrame,
     produce: Producer,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from postsieve.llm.arrays import scrambled
-from postsieve.llm.sieve import heavy_records, records
+from postsieve.llm.sieve import heavy_records, pass_count, records
 from postsieve.operators.frames import local_rows
 from postsieve.scratch import stashed
 
@@ -27,3 +27,7 @@ def test_records_pass_if_their_key_weighs_enough(spark, bits_per_shuffle):
     stored = stashed(local_rows(spark, rows, "key long, pointer long, weight long").repartition(5))
     passed = heavy_records(stored, produce, 7, len(rows), bits_per_shuffle).collect()
     assert sorted(map(tuple, passed)) == sorted(row for row in rows if totals[row[0]] >= 7)
+
+
+def test_each_further_shuffle_adds_passes():
+    assert [pass_count(count, 3) for count in (0, 10**9, 10**10, 10**14)] == [3, 3, 6, 9]
