@@ -119,7 +119,7 @@ class LinearClassifier(BinaryClassifier):
             *rows.columns, "score", F.posexplode(F.slice(raising, 1, count)).alias("_at", "_share")
         )
         cells = leading.withColumn("slot", F.col("_share.slot"))
-        return self.vocabulary.with_terms(cells, F.col("score")).select(
+        return self.vocabulary.with_terms(cells).select(
             *rows.columns, (F.col("_at") + 1).alias("place"), "term", "_share.contribution", "score"
         )
 

@@ -70,8 +70,8 @@ class Vocabulary(ABC):
         """
 
     @abstractmethod
-    def with_terms(self, cells: DataFrame, spread: Column) -> DataFrame:
-        """Add the ``term`` of each row's ``slot``; ``spread`` varies among the rows of a slot."""
+    def with_terms(self, cells: DataFrame) -> DataFrame:
+        """Add the ``term`` of each row's ``slot``."""
 
     def with_features(
         self, rows: DataFrame, column: str = "preprocessed_text", name: str = "features"
@@ -87,7 +87,7 @@ class Vocabulary(ABC):
         exploded = vectors.select(
             *rows.columns, "_length", F.inline(cells).alias("slot", "term_count", "_value")
         )
-        return self.with_terms(exploded, F.col("_length")).select(
+        return self.with_terms(exploded).select(
             *rows.columns,
             "term",
             F.col("term_count").cast("long"),
@@ -117,7 +117,7 @@ class BroadcastVocabulary(Vocabulary):
         names = {"slot": pa.array(range(self.size), pa.int32()), "term": self._terms["term"]}
         return F.broadcast(self._spark.createDataFrame(pa.table(names)))
 
-    def with_terms(self, cells: DataFrame, spread: Column) -> DataFrame:
+    def with_terms(self, cells: DataFrame) -> DataFrame:
         return cells.join(self.slot_names(), "slot")
 
     def with_vectors(self, rows: DataFrame, column: str) -> DataFrame:
@@ -153,9 +153,9 @@ class JoinedVocabulary(Vocabulary):
     def slot_names(self) -> DataFrame:
         return self._terms.select("slot", "term")
 
-    def with_terms(self, cells: DataFrame, spread: Column) -> DataFrame:
+    def with_terms(self, cells: DataFrame) -> DataFrame:
         kept = cells if cells.isStreaming else checkpointed(cells)
-        return with_entries(kept, self.slot_names(), "slot", spread)
+        return with_entries(kept, self.slot_names(), "slot")
 
     def with_vectors(self, rows: DataFrame, column: str) -> DataFrame:
         entries = self._terms.withColumnRenamed("term", "word")

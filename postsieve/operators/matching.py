@@ -1,26 +1,30 @@
 """Looking up the words of every row in a table that is too large to broadcast."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from postsieve import schemas
-from postsieve.operators.frames import Lookup, join_with_hubs
+from postsieve.operators.frames import join_with_hubs
 from postsieve.scratch import checkpointed, stashed
-
-# In a stream, a word that is a third of all words is spread over this many tasks.
-_LANES_PER_WORD = 16
+from postsieve.session import prepare_workers
 
 
-def with_entries(rows: DataFrame, entries: DataFrame, key: str, spread: Column) -> DataFrame:
+def with_entries(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """A left join to one entry per ``key``, for rows of which a few keys have a large share.
 
     A batch is counted first, and the entries of its hottest keys are broadcast. A stream cannot be
-    counted ahead, so there the rows of every key are dealt out by ``spread``. No key may be null.
+    counted ahead, so it asks for a key only once per block of rows. No key may be null.
     """
     if rows.isStreaming:
-        return Lookup(entries, _LANES_PER_WORD).join(rows, [key], spread, "left")
+        found = _matched_by_block(rows.withColumn("_found", F.array(key)), "_found", entries, key)
+        added = {name: F.col("_found")[0][name] for name in entries.columns if name != key}
+        return found.withColumns(added).drop("_found")
     used = rows.groupBy(key).agg(F.count("*").alias("_uses")).join(entries, key, "left")
     return join_with_hubs(rows, stashed(used), key, "_uses").drop("_uses")
 
@@ -29,37 +33,67 @@ def with_matches(rows: DataFrame, words: Column, entries: DataFrame, name: str)
     """Add, for each of a row's ``words`` in order, a struct of the ``word`` and its entry.
 
     ``entries`` has one row per ``word``. A word without one has nulls there, and null has no words.
-    The rows may be a batch or a stream. Each has a key of its own, so copies make no hot one.
+    The rows may be a batch or a stream. Neither copies of a row nor common words make a hot key.
     """
     rows, entry = rows.withColumn(name, words), F.struct(entries.columns).alias("entry")
     if rows.isStreaming:
-        keyed = rows.select(F.struct("*").alias("row"), F.expr("uuid()").alias("_key"))
-        each = keyed.select("*", F.posexplode_outer(F.col("row")[name]).alias("_place", "word"))
-        each = each.withColumn("row", F.when(F.zeroifnull("_place") == 0, F.col("row")))
-        matched = with_entries(each, entries, "word", F.col("_key"))
-        regrouped = _regroup(matched.select("_key", "_place", "row", entry))
-        real = F.filter("entries", lambda it: F.isnotnull(it["word"]))
-        return regrouped.select(F.col("row").withField(name, real).alias("row")).select("row.*")
+        return _matched_by_block(rows, name, entries, "word")
     keyed = checkpointed(rows.withColumn("_key", F.monotonically_increasing_id()))
     each = keyed.select("_key", F.posexplode(name).alias("_place", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("_place", entry)))["entry"].alias(name)
-    lists = with_entries(each, entries, "word", F.col("_key")).groupBy("_key").agg(in_order)
+    lists = with_entries(each, entries, "word").groupBy("_key").agg(in_order)
     found = keyed.drop(name).join(lists, "_key", "left").drop("_key")
     return found.withColumn(name, F.coalesce(name, F.array()))
 
 
-def _regroup(words: DataFrame) -> DataFrame:
-    """Put each row's entries together again; unlike an aggregate, this keeps no stream state.
+def requests_by_block(rows: DataFrame, keys: str) -> DataFrame:
+    """``block, key, rows``: a request for each distinct element of ``keys`` in a block of rows.
+
+    A block is one Arrow batch. Its rows travel with one further request, whose key is null.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            distinct = pc.struct_field(batch["row"], [keys]).flatten().unique().drop_null()
+            asked = pa.concat_arrays([pa.nulls(1, distinct.type), distinct])
+            bounds = np.append(0, np.full(len(asked), len(batch)))
+            carried = pa.ListArray.from_arrays(bounds, batch["row"])
+            block = pa.repeat(batch["id"][0], len(asked))
+            yield pa.record_batch({"block": block, "key": asked, "rows": carried})
+
+    prepare_workers(rows.sparkSession)
+    rows = rows.withColumn(keys, F.coalesce(keys, F.array()))
+    row_type = rows.schema.toNullable()
+    key_type = row_type[keys].dataType.elementType
+    # These ids are drawn from a seed for each partition, so a repeated task draws the same.
+    packed = rows.select(F.expr("uuid()").alias("id"), F.struct("*").cast(row_type).alias("row"))
+    schema = schemas.struct(block=schemas.STRING, key=key_type, rows=ArrayType(row_type))
+    return packed.mapInArrow(ask, schema)
+
+
+def _matched_by_block(rows: DataFrame, keys: str, entries: DataFrame, key: str) -> DataFrame:
+    """Put its entry in place of each element of ``keys``, keeping no stream state.
 
-    Spark sorts the words by row, spilling if it must, and Python holds one row's at a time.
+    The table is never copied, and Python holds one block and its entries at a time.
     """
 
-    def regroup(own: pa.Table) -> pa.Table:
-        own = own.sort_by("_place")
-        entries = pa.ListArray.from_arrays([0, len(own)], own["entry"].combine_chunks())
-        return pa.table({"row": own["row"][:1], "entries": entries})
+    def hand_out(answers: pa.Table) -> pa.Table:
+        own = pc.list_flatten(answers["rows"]).combine_chunks()
+        wanted = pc.struct_field(own, [keys])
+        places = pc.index_in(wanted.flatten(), answers["key"].combine_chunks())
+        found = answers["entry"].combine_chunks().take(places)
+        bounds = np.append(0, np.cumsum(wanted.value_lengths()))
+        return pa.table({"row": own, "entries": pa.ListArray.from_arrays(bounds, found)})
 
-    kinds = {field.name: field.dataType for field in words.schema.toNullable()}
-    schema = schemas.struct(row=kinds["row"], entries=ArrayType(kinds["entry"]))
-    loosened = words.withColumns({name: F.col(name).cast(kinds[name]) for name in ("row", "entry")})
-    return loosened.groupBy("_key").applyInArrow(regroup, schema)
+    requests, entry_type = requests_by_block(rows, keys), entries.schema.toNullable()
+    table = entries.select(F.col(key).cast("string").alias("listed"), F.struct("*").alias("entry"))
+    # Null keys would all meet in one task, so a block's rows are routed by the block's id.
+    route = F.coalesce(F.col("key").cast("string"), "block")
+    answered = requests.join(table, route == F.col("listed"), "left")
+    entry = F.struct([F.col("key") if it == key else F.col("entry")[it] for it in entries.columns])
+    answers = answered.select(*requests.columns, entry.cast(entry_type).alias("entry"))
+    row_type = requests.schema["rows"].dataType.elementType
+    schema = schemas.struct(row=row_type, entries=ArrayType(entry_type))
+    matched = answers.groupBy("block").applyInArrow(hand_out, schema)
+    whole = F.col("row").withField(keys, F.col("entries"))
+    return matched.select(whole.alias("row")).select("row.*")
