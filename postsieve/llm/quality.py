@@ -1,7 +1,8 @@
-"""Quality filtering: two hard rules, and a calibrated logistic regression on hashed n-grams."""
+"""Quality filtering: two hard rules, and calibrated logistic regressions on hashed n-grams."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.llm import toxic_words
 from postsieve.llm.arrays import WHITE_SPACE, Texts, Words, fitting, gram_hashes, offsets
 from postsieve.llm.logistic import Example, fit_calibration, fit_weights, sigmoid
 from postsieve.llm.tasks import PORTION_BYTES, Columns, text_portions, utf8, with_computed
@@ -25,9 +27,25 @@ _CALIBRATION_FOLDS = 4
 
 _SIGNALS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "quality_score double"
+    "quality_score double, toxic_score double"
 )
 
+# The text, the bucket and the value of each feature, ordered by text.
+type Features = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """One weight per hashed word (8 MB in all), and the line that calibrates their sum."""
+
+    weights: np.ndarray
+    slope: float
+    shift: float
+
+    def probabilities(self, texts: Texts) -> np.ndarray:
+        margins = _margins(self.weights, toxic_words.features(texts), len(texts))
+        return sigmoid(self.slope * margins + self.shift)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -36,10 +54,10 @@ class QualityModel:
     weights: np.ndarray
     slope: float
     shift: float
+    toxicity: ToxicityModel
 
     def probabilities(self, texts: Texts, words: Words) -> np.ndarray:
-        owners, buckets, values = _features(texts, words)
-        margins = np.bincount(owners, self.weights[buckets] * values, len(texts))
+        margins = _margins(self.weights, _features(texts, words), len(texts))
         return sigmoid(self.slope * margins + self.shift)
 
 
@@ -53,21 +71,18 @@ def train_quality_model(
     text that no longer fits is passed over. It is calibrated on margins from cross-validation.
     Without examples of both classes nothing can be learned, and every text gets the smoothed share
     of good examples: one half if there are none.
+
+    Toxicity is learned likewise from those sampled texts that also have a ``toxic`` label, if the
+    table has that column. A text that is labelled both ways counts as toxic.
     """
-    texts, is_good = _training_sample(docs, labels, max_rows, max_bytes)
-    untrained = np.zeros(1 << _HASH_BITS)
-    if len(np.unique(is_good)) < 2:
-        return QualityModel(untrained, 0.0, np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
-    examples = [example for part in text_portions(texts) for example in _examples(texts[part])]
-    folds = np.argsort(np.argsort(is_good, kind="stable")) % _CALIBRATION_FOLDS
-    margins, fits = np.zeros(len(examples)), []
-    for fold in range(_CALIBRATION_FOLDS):
-        seen = np.flatnonzero(folds != fold)
-        fits.append(fit_weights([examples[row] for row in seen], is_good[seen], untrained))
-        for row in np.flatnonzero(folds == fold):
-            buckets, values = examples[row]
-            margins[row] = fits[-1][buckets] @ values
-    return QualityModel(np.mean(fits, axis=0), *fit_calibration(margins, is_good))
+    sample = _training_sample(docs, labels, max_rows, max_bytes)
+    rated = sample.filter(sample["is_toxic"].is_valid())
+    words = _examples(rated["text"], toxic_words.features)
+    toxicity = _fitted(words, rated["is_toxic"].to_numpy(), toxic_words.BUCKETS, toxic_words.fit)
+    grams = _examples(sample["text"], lambda texts: _features(texts, texts.words()))
+    fit = partial(fit_weights, prior=np.zeros(1 << _HASH_BITS))
+    quality = _fitted(grams, sample["is_good"].to_numpy(), 1 << _HASH_BITS, fit)
+    return QualityModel(*quality, ToxicityModel(*toxicity))
 
 
 def judge_quality(
@@ -76,8 +91,9 @@ def judge_quality(
     min_score: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    max_toxic_score: float = 0.5,
 ) -> DataFrame:
-    """Add counts, a score and a verdict for every whole ``text``, without a shuffle.
+    """Add counts, scores and verdicts for every whole ``text``, without a shuffle.
 
     * ``n_words`` between ASCII white space, and ``word_chars``, their code points;
     * ``n_symbols``, the characters among ``SYMBOLS``;
@@ -85,7 +101,9 @@ def judge_quality(
     * ``n_repeat_words``, the words in three-word windows that the text has more than once;
     * ``quality_score``, the probability that the text is good;
     * ``base_failed`` if the text is too short or too repetitive, whatever its score;
-    * ``kept`` if it is neither and reaches ``min_score``.
+    * ``kept`` if it is neither and reaches ``min_score``;
+    * ``toxic_score``, the probability that the text is toxic, and ``toxic`` if that is above
+      ``max_toxic_score``. Well-written abuse is both, so filter on ``kept AND NOT toxic``.
 
     A null or empty text has counts of zero and is too short, and a long one is read to its end.
     Repeated rows get equal results, an empty table stays empty, and the added columns replace any
@@ -96,33 +114,64 @@ def judge_quality(
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     kept = ~failed & (F.col("quality_score") >= min_score)
-    return measured.withColumns({"base_failed": failed, "kept": kept})
+    toxic = F.col("toxic_score") > max_toxic_score
+    return measured.withColumns({"base_failed": failed, "kept": kept, "toxic": toxic})
+
+
+def _fitted(
+    examples: Sequence[Example],
+    labels: np.ndarray,
+    width: int,
+    fit: Callable[[Sequence[Example], np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, float, float]:
+    """The mean weights of the folds, and the slope and shift for their held-out margins."""
+    if len(np.unique(labels)) < 2:
+        return np.zeros(width), 0.0, np.log((labels.sum() + 1) / ((~labels).sum() + 1))
+    folds = np.argsort(np.argsort(labels, kind="stable")) % _CALIBRATION_FOLDS
+    margins, fits = np.zeros(len(examples)), []
+    for fold in range(_CALIBRATION_FOLDS):
+        seen = np.flatnonzero(folds != fold)
+        fits.append(fit([examples[row] for row in seen], labels[seen]))
+        for row in np.flatnonzero(folds == fold):
+            buckets, values = examples[row]
+            margins[row] = fits[-1][buckets] @ values
+    return np.mean(fits, axis=0), *fit_calibration(margins, labels)
 
 
-def _training_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    judged = labels.select("doc_id", (F.col("quality").cast("double") != 0).alias("is_good"))
-    usable = judged.dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
+def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """``text, is_good, is_toxic``, of which only the last may be null."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
+    judged = labels.groupBy("doc_id", (F.col("quality").cast("double") != 0).alias("is_good")).agg(
+        F.max(toxic.cast("double") != 0).alias("is_toxic")
+    )
+    known = judged.dropna(subset=["doc_id", "is_good"])
+    usable = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "is_good").limit(max_rows)
     texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    drawn = texts.select("text", "is_good", F.xxhash64("text", "is_good").alias("draw"))
-    sample = stashed(drawn.distinct()).where(F.length("text") <= max_bytes)
+    distinct = texts.groupBy("text", "is_good").agg(F.max("is_toxic").alias("is_toxic"))
+    drawn = distinct.withColumn("draw", F.xxhash64("text", "is_good"))
+    sample = stashed(drawn).where(F.length("text") <= max_bytes)
     sizes = sample.select("draw", F.length("text")).orderBy("draw").limit(max_rows).toArrow()
     draws = zip(sizes[0].filter(fitting(sizes[1].to_numpy(), max_bytes)).to_pylist())
     wanted = F.broadcast(local_rows(docs.sparkSession, draws, "draw long"))
-    taken = sample.join(wanted, "draw", "semi").toArrow().sort_by("draw")
-    return taken["text"].combine_chunks(), taken["is_good"].to_numpy()
+    return sample.join(wanted, "draw", "semi").toArrow().sort_by("draw")
 
 
-def _examples(column: pa.Array) -> list[Example]:
-    texts = Texts.of(column)
-    owners, buckets, values = _features(texts, texts.words())
-    cuts = np.searchsorted(owners, np.arange(1, len(texts)))
-    return list(zip(np.split(buckets, cuts), np.split(values, cuts)))
+def _examples(column: pa.ChunkedArray, features: Callable[[Texts], Features]) -> list[Example]:
+    column, examples = column.combine_chunks(), []
+    for texts in (Texts.of(column[part]) for part in text_portions(column)):
+        owners, buckets, values = features(texts)
+        cuts = np.searchsorted(owners, np.arange(1, len(texts)))
+        examples += zip(np.split(buckets, cuts), np.split(values, cuts))
+    return examples
+
+
+def _margins(weights: np.ndarray, features: Features, count: int) -> np.ndarray:
+    owners, buckets, values = features
+    return np.bincount(owners, weights[buckets] * values, count)
 
 
-def _features(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(texts: Texts, words: Words) -> Features:
     """Text, bucket and value of all features, by text. Values are roots of relative frequencies."""
     parts = chain(_word_keys(words), _character_keys(texts))
     if len(texts) == 1:
@@ -172,6 +221,7 @@ def _signals(column: pa.Array, model: QualityModel) -> Columns:
         "n_dup_lines": [_duplicate_lines(text) for text in column.to_pylist()],
         "n_repeat_words": _repeated_words(words),
         "quality_score": model.probabilities(texts, words),
+        "toxic_score": model.toxicity.probabilities(texts),
     }
 
 

@@ -1,5 +1,7 @@
 """Sessions in which lookups are broadcast or, as on a large corpus, shuffled."""
 
+import os
+
 import pytest
 
 from postsieve.llm.shuffles import MAX_LOOKUP_BYTES
@@ -16,3 +18,8 @@ def shuffling(spark):
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_session(request, spark, shuffling):
     return spark if request.param == "broadcast" else shuffling
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"

@@ -90,6 +90,32 @@ def test_texts_that_do_not_fit_do_not_end_the_sample(spark, monkeypatch):
     assert sizes == [41]
 
 
+def with_insults(seed: int, words: int = 150) -> str:
+    """Prose in which every fortieth word is an insult that was made up for the test."""
+    own, insults = prose(seed, words).split(), ("grobnik", "Snarv,", "BLEGH!")
+    return " ".join(word if at % 40 else insults[(seed + at) % 3] for at, word in enumerate(own))
+
+
+def test_a_few_learned_words_make_a_text_of_any_length_toxic(spark):
+    seen = [(seed, prose(seed, 150) if seed % 5 else with_insults(seed)) for seed in range(200)]
+    labels = [(seed, 1, int(seed % 5 == 0)) for seed in range(200)]
+    labels += [(0, 1, 0), (1, 1, None), (2, None, 1), (900, 0, 0), (901, 0, None), (None, 1, 1)]
+    docs = documents(spark, seen + ODD_ROWS, "toxic", "is_toxic")
+    model = train_quality_model(docs, local_rows(spark, labels, f"{LABELS}, toxic int"))
+    toxic = [(words, with_insults(1_000 + words, words)) for words in (90, 500, 500, 60_000)]
+    clean = [(words + 1, prose(2_000 + words, words)) for words in (90, 500, 60_000)]
+    judged = judge_quality(documents(spark, toxic + clean + ODD_ROWS, "toxic_score"), model)
+    assert ordered(judged.where("toxic").select("doc_id", "text").collect()) == ordered(toxic)
+
+
+@pytest.mark.parametrize("toxic, score", [("NULL AS toxic", 0.5), ("0 AS toxic", 0.1), ("1", 0.5)])
+def test_without_toxic_examples_nothing_is_toxic(spark, toxic, score):
+    docs = documents(spark, sample(range(8)))
+    labels = spark.range(8).selectExpr("id AS doc_id", "1 AS quality", toxic)
+    judged = judge_quality(docs, train_quality_model(docs, labels))
+    assert judged.select("toxic", "toxic_score").collect() == [(False, pytest.approx(score))] * 8
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, train_quality_model(docs, local_rows(spark, [], LABELS))).isEmpty()

@@ -52,6 +52,17 @@ def test_quality_scores_are_accurate_and_calibrated_on_held_out_labels(spark, ta
     assert wrong < 0.05 and abs(bias) < 0.05
 
 
+def test_held_out_toxic_documents_are_flagged_and_others_left_alone(spark, large_tables):
+    texts = queries.read_table(spark, large_tables, "documents")
+    labels = queries.read_table(spark, large_tables, "labels")
+    held_out = queries.is_held_out("doc_id")
+    model = train_quality_model(texts, labels.where(~held_out))
+    unseen = texts.join(labels.where(held_out).selectExpr("doc_id", "toxic AS label"), "doc_id")
+    flagged = judge_quality(unseen, model).groupBy("label").agg(F.avg(F.col("toxic").cast("int")))
+    shares = dict(flagged.collect())
+    assert shares[1] > 0.85 and shares[0] < 0.01
+
+
 @pytest.mark.parametrize(
     "query, base",
     [
