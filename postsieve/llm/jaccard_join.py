@@ -72,20 +72,44 @@ def find_similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int
     """``doc_id, other_id, n_shared, n_union`` for each link between two different texts.
 
     Links and odd input are as in ``find_similar_groups``. Exact copies stand under their smallest
-    id, and the smaller id of a pair comes first. Near copies have as many links as they have pairs,
-    so prefer the groups where the links themselves are not needed.
+    id, the ``class_id`` of ``count_links``, and the smaller id of a pair comes first. Near copies
+    have as many links as they have pairs, so prefer the groups where the links are not needed.
     """
 
     def pairs() -> DataFrame:
-        join = SegmentJoin.of(docs, shingle_words, min_percent)
-        unconnected = distilled(join.postings).withColumn("rank", F.col("set"))
-        links = join.verified(join.candidates(unconnected))
+        links = SegmentJoin.of(docs, shingle_words, min_percent).links()
         ids = F.array_sort(F.array("source_id", "target_id"))
         return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "n_shared", "n_union")
 
     return in_steps(docs.sparkSession, pairs)
 
 
+def count_links(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """Add ``n_shingles``, the ``class_id`` of a text's exact copies, and its ``n_links``.
+
+    A class has the smallest id of its copies, and stands under that in ``find_similar_pairs``.
+    ``n_links`` counts every other row that is linked, copies and repeated rows too, though copies
+    are never paired. Odd input is as in ``find_similar_groups``; wordless texts have no links.
+    """
+
+    def counts() -> DataFrame:
+        join = SegmentJoin.of(docs, shingle_words, min_percent)
+        links = stashed(join.links().select("source", "target"))
+        ends = links.union(links.select("target", "source")).toDF("set", "other")
+        degrees = ends.groupBy("set").agg(F.count("*").alias("uses"))
+        weights = stashed(degrees.join(join.sets.select("set", "copies"), "set"))
+        weighed = lookup(ends, weights, {"set": F.col("other")}, F.col("set"), "inner")
+        reached = weighed.groupBy("set").agg(F.sum("copies").alias("others"))
+        return join.sets.join(reached, "set", "left").selectExpr(
+            *("digest", "size AS n_shingles", "doc_id AS class_id", "copies AS uses"),
+            "if(size = 0, 0, copies - 1 + zeroifnull(others)) AS n_links",
+        )
+
+    table = in_steps(docs.sparkSession, counts)
+    counted = spread_join(docs, table, {"digest": _digest()}, holding_task())
+    return counted.withColumn("class_id", F.expr("if(n_shingles = 0, doc_id, class_id)"))
+
+
 @dataclass(frozen=True)
 class SegmentJoin:
     """The steps of the join. ``sets`` numbers the distinct texts, with their sizes and ids."""
@@ -116,6 +140,11 @@ class SegmentJoin:
         schema = "size long, sketch array<long>, lower_sketch array<long>"
         return cls(numbered(with_computed(distinct, measure, schema), "set"), width, min_percent)
 
+    def links(self) -> DataFrame:
+        """Every similar pair of sets, as ``verified`` gives it."""
+        unconnected = distilled(self.postings).withColumn("rank", F.col("set"))
+        return self.verified(self.candidates(unconnected))
+
     def postings(self) -> DataFrame:
         """The index: a row for each ``signature`` of a member that another member has too.
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from postsieve.llm import jaccard_join
-from postsieve.llm.jaccard_join import find_similar_groups, find_similar_pairs
+from postsieve.llm.jaccard_join import count_links, find_similar_groups, find_similar_pairs
 from postsieve.llm.segments import size_bands
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
 
@@ -80,6 +80,20 @@ def test_groups_are_those_of_all_pairs_also_among_odd_rows(either_session):
     assert groups_of(either_session, rows) == plain_groups(rows)
 
 
+def test_links_are_counted_as_among_all_pairs_of_rows(either_session):
+    rows = [*families(5), *ODD_ROWS]
+    hot = max((text for _, text in families(5)), key=len)
+    rows += [(doc_id, hot) for doc_id in range(1_000, 1_000 + len(rows) // 2)]
+    sets, expected = [shingles(text, 5) for _, text in rows], []
+    for (doc_id, text), own in zip(rows, sets):
+        copies = {other_id for other_id, other in rows if other == text} - {None}
+        links = sum(is_similar(own, other, 80) for other in sets if other is not own)
+        expected.append((doc_id, text, min(copies, default=None) if own else doc_id, links))
+    counted = count_links(documents(either_session, rows, "class_id", "n_links", "others"))
+    found = counted.select("doc_id", "text", "class_id", "n_links").collect()
+    assert ordered(found) == ordered(expected)
+
+
 def test_outsiders_and_second_crowds_keep_their_links(spark):
     draw, original = random.Random(0), " ".join(f"word{number}" for number in range(60))
     centres = [original, edited(original, 14, draw)]
@@ -112,6 +126,7 @@ def test_a_crowd_costs_few_comparisons_each_linked_or_not(spark, monkeypatch, ed
 
 def test_an_empty_table_stays_empty(spark):
     assert groups_of(spark, []) == []
+    assert count_links(documents(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize("percent", [1, 50, 80, 100])
