@@ -21,6 +21,8 @@ QUERIES = {
         queries.shared_openings,
         queries.leading_collocations,
         queries.similar_text_groups,
+        queries.similar_text_pairs,
+        queries.similar_text_links,
     )
 }
 

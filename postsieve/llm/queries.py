@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postsieve.llm.chat import parse_transcripts, train_transcript_model
 from postsieve.llm.collocations import mine_collocations
 from postsieve.llm.decontamination import find_contamination
-from postsieve.llm.jaccard_join import find_similar_groups
+from postsieve.llm.jaccard_join import count_links, find_similar_groups, find_similar_pairs
 from postsieve.llm.language import identify_language, train_language_model
 from postsieve.llm.mixing import mix_sources
 from postsieve.llm.pii import find_personal_data, train_personal_data_model
@@ -49,12 +49,12 @@ def is_held_out(id_column: str) -> Column:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts, and whether the rules and a model fitted to ``labels`` keep it."""
+    """Each document's counts, and whether a model fitted to ``labels`` finds it good or toxic."""
     docs = read_table(spark, folder, "documents")
     model = train_quality_model(docs, read_table(spark, folder, "labels"))
     return judge_quality(docs, model).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "quality_score"),
+        *("base_failed", "kept", "quality_score", "toxic", "toxic_score"),
     )
 
 
@@ -164,6 +164,17 @@ def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def similar_text_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link between two different texts, each under the smallest id of its exact copies."""
+    return find_similar_pairs(read_table(spark, folder, "documents"))
+
+
+def similar_text_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The id under which each document stands in those pairs, and how many others it links to."""
+    counted = count_links(read_table(spark, folder, "documents"))
+    return counted.select("doc_id", "class_id", "n_links")
+
+
 def _span_report(
     docs: DataFrame, spans: str, kinds: Sequence[str], is_base: Callable[[Column], Column]
 ) -> DataFrame:
