@@ -8,13 +8,18 @@ from postsieve.functions.times import MICROS_PER_MILLI, MICROS_PER_SECOND
 from postsieve.operators import stored
 from postsieve.operators.percentiles import exact_percentiles
 from postsieve.operators.running import earlier_maxima, running_sums
+from postsieve.scratch import stashed
 
 PERCENTILES_MS = {"p50_ms": 0.5, "p75_ms": 0.75, "p95_ms": 0.95, "p99_ms": 0.99, "p999_ms": 0.999}
 
 
 def stage_latency(stored_posts: DataFrame, *keys: str) -> DataFrame:
-    """Per ``keys`` and hop: the number, mean and exact percentiles of the latencies."""
-    hops = stored.explode_hops(stored_posts, stored.HOPS_AND_TOTAL)
+    """Per ``keys`` and hop: the number, mean and exact percentiles of the latencies.
+
+    Percentiles take two passes, so keys and stamps are stored first and ``extras`` is parsed once.
+    """
+    stamps = stashed(stored_posts.select(*keys, *stored.STAMPS))
+    hops = stored.explode_hops(stamps, stored.HOPS_AND_TOTAL)
     summary = exact_percentiles(hops, [*keys, "hop"], "micros", PERCENTILES_MS, MICROS_PER_MILLI)
     return summary.withColumnsRenamed({"count": "posts", "mean": "mean_ms"})
 
