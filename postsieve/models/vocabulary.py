@@ -14,7 +14,7 @@ from postsieve.functions.vectors import length, slots, sparse, values
 from postsieve.operators.frames import collect_if_small
 from postsieve.operators.matching import with_entries, with_matches
 from postsieve.operators.running import with_row_numbers
-from postsieve.scratch import checkpointed, stashed
+from postsieve.scratch import checkpointed, lasting
 
 # A vocabulary within these bounds is broadcast; a larger one is joined.
 MAX_BROADCAST_TERMS = 1_000_000
@@ -143,7 +143,7 @@ class JoinedVocabulary(Vocabulary):
 
     def __init__(self, terms: DataFrame):
         numbered = with_row_numbers(terms, [], ["term"], "slot")
-        self._terms = stashed(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
+        self._terms = lasting(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
         self._size = self._terms.count()
 
     @property

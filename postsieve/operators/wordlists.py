@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postsieve.functions import text
 from postsieve.operators.frames import collect_if_small
 from postsieve.operators.matching import with_matches
-from postsieve.scratch import stashed
+from postsieve.scratch import lasting
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def word_list(entries: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordLis
     """The lookup that suits the size of ``entries``, which has ``word`` and ``replacement``."""
     small = collect_if_small(entries, max_inline, MAX_INLINE_BYTES)
     if small is None:
-        return JoinedWordList(stashed(entries.distinct()))
+        return JoinedWordList(lasting(entries.distinct()))
     return InlineWordList(dict(zip(small["word"].to_pylist(), small["replacement"].to_pylist())))
 
 

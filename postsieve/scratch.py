@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,8 @@ def stashed(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: compact, and of a size the planner knows.
 
     The table gets a new folder of its own, which is removed when the application ends or, inside
-    ``distilled``, when that has its result. It is read back ``into`` another session if given one.
+    ``distilled`` or ``working_tables``, when that does. It is read back ``into`` another session
+    if given one.
     """
     own = Location(rows.sparkSession, fresh_path(rows.sparkSession, "stash"))
     remove = own.write_temporary(rows)
@@ -56,12 +57,31 @@ def stashed(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(own.path)
 
 
+def lasting(rows: DataFrame) -> DataFrame:
+    """``stashed`` until the application ends, for a table that is made once and used ever after."""
+    with _removed_by(None):
+        return stashed(rows)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the tables that this thread stashes in the block when it ends, even by an error."""
+    with ExitStack() as removals, _removed_by(removals):
+        yield
+
+
 def distilled(compute: Callable[[], DataFrame]) -> DataFrame:
     """``stashed(compute())``, after which the tables that were stashed on the way are removed."""
     with ExitStack() as removals:
-        outer = _removals.set(removals)
-        try:
+        with _removed_by(removals):
             rows = compute()
-        finally:
-            _removals.reset(outer)
         return stashed(rows)
+
+
+@contextmanager
+def _removed_by(removals: ExitStack | None) -> Iterator[None]:
+    outer = _removals.set(removals)
+    try:
+        yield
+    finally:
+        _removals.reset(outer)

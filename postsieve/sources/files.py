@@ -118,9 +118,14 @@ class Location:
 
         Writing fails if the path exists, so only this table is ever removed.
         """
+
+        def remove() -> None:
+            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
         rows.write.mode("errorifexists").parquet(self.path)
         self._file_system.deleteOnExit(self._hadoop_path)
-        return lambda: self._file_system.delete(self._hadoop_path, True)
+        return remove
 
     def holds_rows(self) -> bool:
         """Whether the output of one Parquet write has rows; without any it is one empty file."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postsieve.scratch import working_tables
 from postsieve.session import SHUFFLE_PARTITIONS, is_local, overridden
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -38,7 +39,10 @@ class Run:
     name: str | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Call ``handle`` with each batch and a key that stays the same if the batch is retried."""
+        """Call ``handle`` with each batch and a key that stays the same if the batch is retried.
+
+        Tables that it stashes are removed after their batch, so a service's disk use stays level.
+        """
         return self._start(stream, handle, "append", {})
 
     def start_aggregate(
@@ -57,7 +61,8 @@ class Run:
     ) -> StreamingQuery:
         def keyed(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, batch_key(query_id, number))
+            with working_tables():
+                handle(batch, batch_key(query_id, number))
 
         writer = stream.writeStream.foreachBatch(keyed).options(checkpointLocation=self.checkpoint)
         if self.follow:
