@@ -99,3 +99,15 @@ def test_each_source_ends_within_a_document_of_its_target(spark, tables):
     sources = queries.source_mix(spark, tables).groupBy("source").agg(*sums).collect()
     assert sum(row[1] for row in sources) == pytest.approx(sum(row[4] for row in sources))
     assert all(abs(taken - target) <= largest for _, target, taken, largest, _ in sources)
+
+
+def test_similar_pairs_and_their_classes_account_for_every_link(spark, tables, docs):
+    members = [row for row, _ in run(queries.similar_text_links, spark, tables, docs)]
+    copies = Counter(row.class_id for row in members)
+    links = {class_id: count - 1 for class_id, count in copies.items()}
+    pairs = queries.similar_text_pairs(spark, tables).collect()
+    for pair in pairs:
+        links[pair.doc_id] += copies[pair.other_id]
+        links[pair.other_id] += copies[pair.doc_id]
+    assert pairs and max(copies.values()) > 1
+    assert [row.n_links for row in members] == [links[row.class_id] for row in members]
