@@ -7,6 +7,9 @@ the deepest up, and every merge is a node at which the trie branches.
 A task sees one range of the order. It finishes all nodes but those on the paths to its first and
 its last conversation, which other ranges may share. Its forest is contracted to these two paths,
 and the contracted forests of neighbouring ranges are merged in the same way until one is left.
+
+No row holds more than a *leg* of a conversation, a fixed number of turns. A later leg hangs from
+the node where the one before it ends, so the legs of all depths are sorted and merged at once.
 """
 
 import hashlib
@@ -20,15 +23,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.shuffles import lookup
+from postsieve.llm.shuffles import lookup, with_places
 from postsieve.llm.tasks import map_records, utf8
 from postsieve.operators.frames import join_groups, union_all
 from postsieve.scratch import distilled, stashed
 from postsieve.session import SHUFFLE_PARTITIONS
 
-# A path has one step for each turn: a digest of its role and text, and the text's size.
-_DIGEST_BYTES, _SIZE_BYTES = 16, 4
-_STEP = _DIGEST_BYTES + _SIZE_BYTES
+# A path has a head, the id and depth of the node that it hangs from. Then comes one step for each
+# turn: a digest of its role and text, and the text's size.
+_DIGEST_BYTES, _DEPTH_BYTES, _SIZE_BYTES = 16, 8, 4
+_HEAD, _STEP = _DIGEST_BYTES + _DEPTH_BYTES, _DIGEST_BYTES + _SIZE_BYTES
+_ROOT = bytes(_DIGEST_BYTES)
+_LEG = ["conv_id", "depth"]
 _BYTES_PER_FOREST = 1 << 20
 _IDS_PER_PIECE = 1 << 14
 _COUNTS = "conv_id long, n_convs long, n_children long, n_leaves long, saved_bytes long"
@@ -56,8 +62,8 @@ class PrefixTrie:
         With the ``endings``, these rows hold all conversations, and each shared turn only once.
         """
         filled = {name: utf8(name).cast("string") for name in ("role", "text")}
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", *filled))
-        turns = self._turns.withColumns(filled).select("conv_id", depth.alias("depth"), *filled)
+        placed = with_places(self._turns.withColumns(filled), "conv_id", ["turn", *filled])
+        turns = placed.select("conv_id", (F.col("place") + 1).alias("depth"), *filled)
         return join_groups(self.nodes, turns, ["conv_id", "depth"], "left")
 
     def with_ending_digests(self) -> DataFrame:
@@ -86,7 +92,7 @@ class PrefixTrie:
 
 
 def build_prefix_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, fan_in: int = 256
+    turns: DataFrame, conv_ids: DataFrame | None = None, fan_in: int = 256, leg_turns: int = 512
 ) -> PrefixTrie:
     """The trie of ``conv_id, turn, role, text``, with a node for every distinct opening.
 
@@ -95,42 +101,102 @@ def build_prefix_trie(
     conversation, whose id counts as the greatest. ``conv_ids`` may name conversations that have no
     turns; they end at the root. Other columns are ignored, and an empty table has no nodes.
 
-    Texts of any length are hashed whole. A conversation then is one row of 20 bytes per turn, and
-    no task merges the forests of more than ``fan_in`` others.
+    Texts of any length are hashed whole, and one conversation may have any share of the turns. It
+    travels in rows of ``leg_turns`` turns at 20 bytes each, and no task merges the forests of more
+    than ``fan_in`` others. Neither number changes the shape of the trie or any count in it.
     """
-    if fan_in < 2:
-        raise ValueError("at least two forests must be merged at a time")
-    paths = stashed(_paths(turns, conv_ids))
-    endings = paths.select("conv_id", _short_digest(F.col("path")).alias("node"))
-    return PrefixTrie(distilled(lambda: _with_parents(_nodes(paths, fan_in))), endings, turns)
+    if fan_in < 2 or leg_turns < 1:
+        raise ValueError("at least two forests must be merged at a time, and a leg needs a turn")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    legs = distilled(lambda: _hung(_legs(turns, conv_ids, leg_turns), leg_turns))
+
+    def nodes() -> DataFrame:
+        forest = _nodes(_with_sums_below(legs.drop("node"), fan_in), fan_in)
+        return _with_parents(forest.where("depth = 0 OR parent IS NOT NULL"))
+
+    endings = legs.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
+    return PrefixTrie(distilled(nodes), endings, turns)
 
 
-def _short_digest(content: Column) -> Column:
+def _short_digest(content: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES)
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """``conv_id, path``. Texts take part in the shuffle only where they must break a tie."""
+def _as_bytes(number: Column | str, size: int) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 2 * size, "0"))
+
+
+def _legs(turns: DataFrame, conv_ids: DataFrame | None, leg_turns: int) -> DataFrame:
+    """``conv_id, depth, steps``. Texts take part in the shuffle only where they break a tie."""
     role, text = utf8("role"), utf8("text")
-    size = F.unhex(F.lpad(F.hex(F.length(text)), 2 * _SIZE_BYTES, "0"))
+    size = _as_bytes(F.length(text), _SIZE_BYTES)
     step = F.concat(_short_digest(F.concat(role, text, size)), size)
-    turns = turns.select("conv_id", "turn", "role", "text")
-    place = F.xxhash64("conv_id", "turn")
-    counted = turns.groupBy(place.alias("place")).agg(F.count("*").alias("uses"))
+    slot = F.xxhash64("conv_id", "turn")
+    counted = turns.groupBy(slot.alias("slot")).agg(F.count("*").alias("uses"))
     ties = stashed(counted.where("uses > 1").withColumn("is_tied", F.lit(True)))
-    sortable = F.struct("turn", F.when(F.col("is_tied"), F.struct(role, text)), step.alias("step"))
-    steps = lookup(turns, ties, {"place": place}, step).select("conv_id", sortable.alias("turn"))
+    tie_break = F.when(F.col("is_tied"), F.struct(role, text)).alias("tie_break")
+    marked = lookup(turns, ties, {"slot": slot}, step)
+    steps = marked.select("conv_id", "turn", tie_break, step.alias("step"))
+    placed = with_places(steps, "conv_id", ["turn", "tie_break"])
     if conv_ids is not None:
-        steps = union_all([steps, conv_ids.select("conv_id")])
+        placed = union_all([placed, conv_ids.select("conv_id")])
+    place = F.col("place")
+    depth = F.zeroifnull(place - place % leg_turns).alias("depth")
+    own = F.collect_list(F.when(F.isnotnull(place), F.struct(place, "step")))
     # Strings are joined byte by byte, whatever they hold.
-    in_order = F.sort_array(F.collect_list("turn"))["step"].cast("array<string>")
-    path = F.array_join(in_order, "").cast("binary").alias("path")
-    return steps.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(path)
+    joined = F.array_join(F.sort_array(own)["step"].cast("array<string>"), "").cast("binary")
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    return stashed(placed.groupBy(conv_id, depth).agg(joined.alias("steps")))
+
 
+def _hung(legs: DataFrame, leg_turns: int) -> DataFrame:
+    """Each leg's ``path``, and the ``node`` where it ends. Only a digest of each is chained."""
 
-def _nodes(paths: DataFrame, fan_in: int) -> DataFrame:
-    parts, order = int(paths.sparkSession.conf.get(SHUFFLE_PARTITIONS)), ("path", "conv_id")
-    ranged = paths.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    def chain(digests: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, own in groupby(digests, lambda leg: leg["conv_id"]):
+            top = _ROOT
+            for leg in own:
+                top = _node_id(top, leg["digest"])
+                yield conv_id, leg["depth"] + leg_turns, top
+
+    full = legs.where(F.length("steps") == leg_turns * _STEP)
+    digests = full.select(*_LEG, _short_digest("steps").alias("digest"))
+    in_order = digests.repartition("conv_id").sortWithinPartitions(*_LEG)
+    tops = map_records(in_order, chain, "conv_id long, depth long, top binary")
+    top = F.coalesce("top", F.lit(_ROOT))
+    end = F.when(F.length("steps") > 0, _short_digest(F.concat(top, _short_digest("steps"))))
+    path = F.concat(top, _as_bytes("depth", _DEPTH_BYTES), "steps")
+    hung = join_groups(legs, stashed(tops), _LEG, "left")
+    return hung.select(*_LEG, path.alias("path"), end.otherwise(top).alias("node"))
+
+
+def _with_sums_below(legs: DataFrame, fan_in: int) -> DataFrame:
+    """Give each leg its conversation's share of all that hangs below its last node.
+
+    The later legs form a forest. Each of its trees is credited to its smallest member, and takes
+    the place of one leaf in the tree above.
+    """
+    later = legs.where("depth > 0")
+    if later.isEmpty():
+        return legs
+    trees = _nodes(later, fan_in).where("parent IS NULL")
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
+    below = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    children = F.lag("n_children").over(upwards)
+    shares = {
+        "n_children": children,
+        "n_leaves": F.sum(F.col("n_leaves") - 1).over(below) + F.isnotnull(children).cast("long"),
+        "saved_bytes": F.sum("saved_bytes").over(below),
+    }
+    credited = join_groups(legs.select(_LEG), trees, _LEG, "left").withColumns(shares)
+    sums = stashed(credited.where("saved_bytes IS NOT NULL").select(*_LEG, *shares))
+    return join_groups(legs, sums, _LEG, "left").fillna(0, list(shares))
+
+
+def _nodes(legs: DataFrame, fan_in: int) -> DataFrame:
+    """A tree for each node that legs hang from; its top has no ``parent``."""
+    parts, order = int(legs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), ("path", "conv_id")
+    ranged = legs.drop("depth").repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("part", F.spark_partition_id())
     levels = [stashed(map_records(ranged, _grow_range, _ROWS))]
     parts = (levels[0].select(F.max("part")).first()[0] or 0) + 1
@@ -178,35 +244,42 @@ class _Branch:
 
     def climb(self, to_depth: int) -> Iterator[tuple]:
         """Finish the nodes below ``to_depth`` and become part of the one there; -1 finishes all."""
-        own_depth = len(self.path) // _STEP
+        head, steps = self.path[:_HEAD], self.path[_HEAD:]
+        own_depth, top_depth = len(steps) // _STEP, int.from_bytes(head[_DIGEST_BYTES:])
         if own_depth == to_depth:
             return
-        ids = _prefix_ids(self.path, to_depth)
+        ids = _prefix_ids(head[:_DIGEST_BYTES], steps, to_depth)
         for depth in range(own_depth, to_depth, -1):
-            text_size = int.from_bytes(self.path[depth * _STEP - _SIZE_BYTES : depth * _STEP])
+            text_size = int.from_bytes(steps[depth * _STEP - _SIZE_BYTES : depth * _STEP])
             self.saved_bytes += (self.n_convs - 1) * text_size
             self.n_leaves = self.n_leaves or 1
-            yield ids.pop(), ids[-1], depth, *self.counts(), None, None, None
+            yield ids.pop(), ids[-1], top_depth + depth, *self.counts(), None, None, None
             self.n_children = 1
-        self.path, self.is_end = self.path[: max(to_depth, 0) * _STEP], False
+        self.path, self.is_end = head + steps[: max(to_depth, 0) * _STEP], False
+
+
+def _node_id(top: bytes, digest: bytes) -> bytes:
+    """The id of the node that the steps with this digest lead to from ``top``."""
+    return hashlib.sha256(top + digest[:_DIGEST_BYTES]).digest()[:_DIGEST_BYTES]
 
 
-def _prefix_ids(path: bytes, from_depth: int) -> list[bytes | None]:
-    """The ids of the nodes on a path from a depth on; the root's parent, at -1, has none."""
+def _prefix_ids(top: bytes, steps: bytes, from_depth: int) -> list[bytes | None]:
+    """The ids of the nodes on a path from a depth on; the top's parent, at -1, has none."""
     start = max(from_depth, 0) * _STEP
-    state, ids = hashlib.sha256(path[:start]), [None] * (from_depth < 0)
-    for step in range(start, len(path) + 1, _STEP):
-        ids.append(state.digest()[:_DIGEST_BYTES])
-        state.update(path[step : step + _STEP])
+    state, ids = hashlib.sha256(steps[:start]), [None] * (from_depth < 0)
+    for step in range(start, len(steps) + 1, _STEP):
+        ids.append(_node_id(top, state.digest()) if step else top)
+        state.update(steps[step : step + _STEP])
     return ids
 
 
 def _common_depth(left: bytes, right: bytes) -> int:
-    if left[:_STEP] != right[:_STEP]:
-        return 0
+    """How many steps two paths share; -1 if they hang from different nodes."""
+    if left[: _HEAD + _STEP] != right[: _HEAD + _STEP]:
+        return 0 if left[:_HEAD] == right[:_HEAD] else -1
     size = min(len(left), len(right))
     differs = np.frombuffer(left, np.uint8, size) != np.frombuffer(right, np.uint8, size)
-    return int(np.append(differs, True).argmax()) // _STEP
+    return (int(np.append(differs, True).argmax()) - _HEAD) // _STEP
 
 
 def _contract(branches: list[_Branch], is_all: bool) -> Generator[tuple, None, list[_Branch]]:
@@ -236,18 +309,18 @@ def _contract(branches: list[_Branch], is_all: bool) -> Generator[tuple, None, l
     for place, branch in enumerate(branches):
         if leaders[place] == place:
             yield from branch.climb(open_to[place])
-            if still_open.setdefault(branch.path, branch) is not branch:
+            if open_to[place] >= 0 and still_open.setdefault(branch.path, branch) is not branch:
                 still_open[branch.path].absorb(branch)
-    return [] if is_all else list(still_open.values())
+    return list(still_open.values())
 
 
-def _grow_range(conversations: Iterator[dict]) -> Iterator[tuple]:
-    """Contract a task's sorted conversations a bounded number at a time."""
+def _grow_range(legs: Iterator[dict]) -> Iterator[tuple]:
+    """Contract a task's sorted legs a bounded number at a time."""
     forest, new_bytes, part = [], 0, 0
-    for conversation in conversations:
-        part = conversation.pop("part")
-        forest.append(_Branch(**conversation))
-        new_bytes += _STEP + len(conversation["path"])
+    for leg in legs:
+        part = leg.pop("part")
+        forest.append(_Branch(**leg))
+        new_bytes += len(leg["path"])
         if new_bytes >= _BYTES_PER_FOREST:
             forest, new_bytes = (yield from _contract(forest, is_all=False)), 0
     yield from _open_rows((yield from _contract(forest, is_all=False)), part)

@@ -14,6 +14,7 @@ MAX_LOOKUP_BYTES = "spark.postsieve.llm.maxLookupBytes"
 _DEFAULT_LOOKUP_BYTES = 16 << 20
 _LANES_PER_PARTITION = 4
 _MIN_ROWS_PER_LANE = 50
+_MAX_ROWS_PER_WINDOW = 50_000
 _GREATEST_LONG = 2**63 - 1
 # ``monotonically_increasing_id`` numbers the rows of a task in so many low bits.
 _ROW_BITS = 33
@@ -129,3 +130,25 @@ def with_offsets(
         for name, amount in amounts.items()
     }
     return ranged.join(F.broadcast(starts), part).withColumns(sums).drop(part)
+
+
+def with_places(
+    rows: DataFrame, key: str, order: Sequence[str], max_rows: int = _MAX_ROWS_PER_WINDOW
+) -> DataFrame:
+    """Add each row's ``place``, from 0, in ``order`` among the rows of its ``key``, null included.
+
+    A key with more than ``max_rows`` is sorted by many tasks. Rows that tie take their places in
+    any order, and are spread over tasks too.
+    """
+    rows, group, first, task = rows.drop("place"), F.struct(key), private("first"), private("task")
+    sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("uses"))
+    large = stashed(sizes.where(F.col("uses") > max_rows))
+    in_one_task = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long") - 1
+    if large.isEmpty():
+        return rows.withColumn("place", in_one_task)
+    firsts = stashed(with_offsets(large, ["group"], {first: F.col("uses")}))
+    marked = lookup(rows, firsts, {"group": group}, F.xxhash64(*order))
+    hot = marked.where(F.isnotnull(first)).withColumn(task, holding_task())
+    counted = with_offsets(hot, [first, *order, task], {"place": F.lit(1)}).drop(task)
+    others = marked.where(F.isnull(first)).withColumn("place", in_one_task)
+    return others.union(counted.withColumn("place", F.col("place") - F.col(first))).drop(first)

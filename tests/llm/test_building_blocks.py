@@ -1,5 +1,6 @@
 """The array, span and shuffle helpers that the operators share."""
 
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Texts, merge_ranges, portions
-from postsieve.llm.shuffles import spread_join, with_offsets
+from postsieve.llm.shuffles import spread_join, with_offsets, with_places
 from postsieve.llm.spans import replace_spans
 from postsieve.llm.tasks import map_batches, with_computed
 from postsieve.operators.frames import local_rows
@@ -91,3 +92,11 @@ def test_offsets_run_across_ranges(spark):
     summed = with_offsets(rows, [F.desc("id")], {"before": F.col("amount")}).orderBy(F.desc("id"))
     expected = accumulate((number % 7 for number in range(499, 0, -1)), initial=0)
     assert [row.before for row in summed.collect()] == list(expected)
+
+
+def test_places_are_the_same_whether_one_task_or_many_sort_a_key(either_session):
+    keys = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 100 END AS key"
+    rows = either_session.range(800, numPartitions=5).selectExpr(keys, "nullif(id % 9, 0) AS value")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value) - 1")
+    placed = with_places(rows.withColumn("place", F.lit("mine")), "key", ["value"], max_rows=20)
+    assert Counter(placed.collect()) == Counter(expected.collect())

@@ -73,8 +73,28 @@ def test_the_trie_has_every_opening_also_among_odd_rows(either_session, fan_in):
     assert report(either_session, turns, named, fan_in) == plain_trie(turns, (1_000, -9))
 
 
-def test_conversations_can_be_read_back_from_the_trie(spark):
-    trie = build_prefix_trie(local_rows(spark, chats(60), TURNS))
+@pytest.mark.parametrize("leg_turns", [1, 3])
+def test_cutting_conversations_into_legs_changes_no_node(shuffling, leg_turns):
+    turns = chats(300, leg_turns) + ODD_TURNS
+    named = local_rows(shuffling, [(5,), (1_000,)], "conv_id long")
+    assert report(shuffling, turns, named, 3, leg_turns) == plain_trie(turns, (1_000,))
+
+
+def test_two_conversations_may_hold_all_turns(spark):
+    turns = spark.range(120_000).selectExpr(
+        "id % 2 AS conv_id", "id div 2 AS turn", "'user' AS role", "if(id = 102401, 'b', 'a') text"
+    )
+    nodes = build_prefix_trie(turns).nodes
+    assert nodes.count() == 1 + 51_200 + 2 * 8_800
+    forks = nodes.where("depth = 0 OR n_children != 1")
+    counts = forks.select("depth", "n_convs", "n_children", "n_leaves", "saved_bytes")
+    leaves = [(60_000, 1, 0, 1, 0)] * 2
+    assert sorted(counts.collect()) == [(0, 2, 1, 2, 51_200), (51_200, 2, 2, 2, 1), *leaves]
+
+
+@pytest.mark.parametrize("leg_turns", [2, 512])
+def test_conversations_can_be_read_back_from_the_trie(spark, leg_turns):
+    trie = build_prefix_trie(local_rows(spark, chats(60), TURNS), leg_turns=leg_turns)
     nodes = {row.node: row for row in trie.with_turns().collect()}
     turns = []
     for conv_id, node in trie.endings.collect():
