@@ -1,7 +1,7 @@
 """Watching running services: their starts, batches, idle spells, failures and stops.
 
 Spark tells a listener of each as it happens. The listener only hands it to one worker thread, which
-writes it down, calls the caller's hooks and starts a failed service again.
+writes it down, calls the caller's hooks and starts a failed service again after a pause.
 """
 
 import logging
@@ -68,14 +68,31 @@ class Hooks:
     on_failure: Callable[[Event], None] = log_event
 
 
+@dataclass(frozen=True)
+class Backoff:
+    """The pause before a restart, so that a short outage does not use up all restarts at once."""
+
+    first_seconds: float = 1.0
+    max_seconds: float = 60.0
+
+    def after(self, last_pause: float) -> float:
+        """Twice the last pause within these bounds; the first failure has a last pause of 0."""
+        return max(self.first_seconds, min(2 * last_pause, self.max_seconds))
+
+
 @dataclass
 class _Service:
     name: str
     launch: Callable[[], StreamingQuery]
     hooks: Hooks
     follows: bool
-    restarts_left: int
+    restarts: int
     query: StreamingQuery | None = None
+    # Its failures since it last finished a batch or was idle, and the pause after the last of them.
+    failures: int = 0
+    pause_seconds: float = 0.0
+    # Runs while it waits for a restart.
+    pause: threading.Timer | None = None
     # The last time that it looked for input and found none, if it has had no batch since.
     idle_at: datetime | None = None
     has_ended: bool = False
@@ -84,15 +101,17 @@ class _Service:
 class Supervisor:
     """Runs services for the length of a ``with`` block, and writes their events to a table."""
 
-    def __init__(self, spark: SparkSession, events: Sink | None = None):
-        self._spark, self._events = spark, events
+    def __init__(
+        self, spark: SparkSession, events: Sink | None = None, backoff: Backoff = Backoff()
+    ):
+        self._spark, self._events, self._backoff = spark, events, backoff
         self._services: dict[str, _Service] = {}
         self._runs: dict[uuid.UUID, _Service] = {}
         self._tallied: dict[str, Event] = {}
         self._errors: list[BaseException] = []
         self._changed = threading.Condition()
         self._worker = ThreadPoolExecutor(1, "supervisor")
-        self._listener = _Forwarder(lambda news: self._worker.submit(self._take, news))
+        self._listener = _Forwarder(self._tell)
 
     def __enter__(self) -> Self:
         self._spark.streams.addListener(self._listener)
@@ -116,6 +135,7 @@ class Supervisor:
     ) -> None:
         """Call ``service`` with a consumer or a run, and again after up to ``restarts`` failures.
 
+        Only failures in a row count, and a restart that cannot even begin is one of them.
         Of a stream without a consumer, only the number of rows that it read is known.
         """
         run = reading.run if isinstance(reading, Consumer) else reading
@@ -148,8 +168,13 @@ class Supervisor:
 
     def _stop(self, service: _Service) -> None:
         def halt() -> None:
-            service.restarts_left = 0
-            if not service.has_ended:
+            service.restarts = 0
+            if service.pause:
+                service.pause.cancel()
+                service.pause.join()
+                service.pause, service.has_ended = None, True
+                self._write(Event(service.name, STOP))
+            elif not service.has_ended:
                 service.query.stop()
 
         self._worker.submit(halt).result()
@@ -174,9 +199,15 @@ class Supervisor:
 
         return Tally([F.isnull("reason"), F.isnotnull("reason")], record)
 
+    def _tell(self, news: object) -> None:
+        self._worker.submit(self._take, news)
+
     def _take(self, news: object) -> None:
+        """Handle an event of Spark's, or a service whose pause is over."""
         try:
             match news:
+                case _Service(pause=pause) if pause:
+                    self._restart(news)
                 case listener.QueryStartedEvent(name=name) if name in self._services:
                     self._runs[news.runId] = self._services[name]
                     self._write(Event(self._services[name].name, START))
@@ -192,6 +223,7 @@ class Supervisor:
             self._changed.notify_all()
 
     def _progressed(self, service: _Service, batch: listener.StreamingQueryProgress) -> None:
+        service.failures, service.pause_seconds = 0, 0.0
         service.idle_at, key = None, batch_key(str(batch.id), batch.batchId)
         untallied = Event(service.name, BATCH, records_in=batch.numInputRows)
         event = self._tallied.pop(key, untallied)
@@ -200,31 +232,38 @@ class Supervisor:
         _call(service.hooks.on_progress, event)
 
     def _idled(self, service: _Service, looked_at: datetime) -> None:
+        service.failures, service.pause_seconds = 0, 0.0
         if service.idle_at is None:
             self._write(event := Event(service.name, IDLE))
             _call(service.hooks.on_idle, event)
         service.idle_at = looked_at
 
-    def _ended(self, service: _Service, error: str | None) -> None:
-        goes_on = False
+    def _ended(self, service: _Service, error: str | None, cause: Exception | None = None) -> None:
         try:
             if error is None:
                 if not service.follows:
                     self._idled(service, datetime.now(UTC))
                 self._write(Event(service.name, STOP))
                 return
-            service.idle_at = None
+            service.idle_at, service.failures = None, service.failures + 1
             self._write(event := Event(service.name, FAILURE, error=error))
             _call(service.hooks.on_failure, event)
-            if not service.restarts_left:
-                raise service.query.exception()
-            service.restarts_left -= 1
-            self._launch(service)
-            goes_on = True
+            if service.failures > service.restarts:
+                raise cause or service.query.exception()
+            service.pause_seconds = self._backoff.after(service.pause_seconds)
+            service.pause = threading.Timer(service.pause_seconds, self._tell, [service])
+            service.pause.start()
         except Exception as problem:
             self._errors.append(problem)
         finally:
-            service.has_ended = not goes_on
+            service.has_ended = service.pause is None
+
+    def _restart(self, service: _Service) -> None:
+        service.pause = None
+        try:
+            service.query = service.launch()
+        except Exception as error:
+            self._ended(service, repr(error), error)
 
     def _write(self, event: Event, key: str | None = None) -> None:
         if self._events is not None:

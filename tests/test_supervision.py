@@ -1,8 +1,10 @@
 """Hooks, events and live counts of running services. All posts and failures are made up."""
 
 import queue
+import time
 from dataclasses import replace
 from functools import partial
+from itertools import cycle
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from postsieve.streaming import services
 from postsieve.streaming.counting import MessageCounts
 from postsieve.streaming.deployment import service_summary
-from postsieve.streaming.supervision import EVENT, Hooks, Supervisor
+from postsieve.streaming.supervision import EVENT, Backoff, Hooks, Supervisor
 from tests.builders import messages, record
 from tests.comparing import assert_same_rows, rows_of
 
@@ -72,6 +74,57 @@ def test_a_service_that_fails_for_good_ends_the_others(spark, work, arrive):
     assert_same_rows(ends, [("sound", "stop"), ("broken", "failure"), ("broken", "failure")])
 
 
+def test_pauses_double_up_to_their_bound():
+    assert [Backoff(2, 9).after(last) for last in (0, 2, 4, 8, 9)] == [2, 4, 8, 9, 9]
+
+
+def test_only_failures_in_a_row_use_up_the_restarts(spark, work, arrive):
+    heard, outages, target = queue.Queue(), cycle([True, False]), work.topic("out")
+
+    def every_other_fails(rows):
+        if next(outages):
+            raise OSError("made-up outage")
+        return rows
+
+    consumer = following(work.consumer("own", arrive(record(0, {"text": "a"}))))
+    stage = partial(services.relay, stage=every_other_fails, target=target)
+    with Supervisor(spark, backoff=Backoff(0)) as supervisor:
+        supervisor.start("own", consumer, stage, Hooks(heard.put, on_failure=heard.put), restarts=1)
+        assert [heard.get(timeout=PATIENCE).event for _ in range(2)] == ["failure", "batch"]
+        arrive(record(1, {"text": "b"}))
+        assert [heard.get(timeout=PATIENCE).event for _ in range(2)] == ["failure", "batch"]
+    assert sorted(message["text"] for message in messages(target)) == ["a", "b"]
+
+
+def test_a_restart_that_cannot_begin_is_tried_again_after_a_longer_pause(spark, work, arrive):
+    launched, failures, stage = [], [], failing_first(1)
+
+    def launch(consumer):
+        launched.append(time.monotonic())
+        if len(launched) == 2:
+            raise ConnectionError("made-up refusal")
+        return services.relay(consumer, stage, work.topic("out"))
+
+    consumer = work.consumer("own", arrive(record(0, {"text": "a"})))
+    with Supervisor(spark, backoff=Backoff(0.3)) as supervisor:
+        supervisor.start("own", consumer, launch, Hooks(on_failure=failures.append), restarts=2)
+        supervisor.wait()
+    assert "made-up refusal" in failures[1].error and launched[2] - launched[1] >= 0.6
+    assert work.topic("out").read().count() == 1
+
+
+def test_a_paused_service_holds_up_neither_the_others_nor_the_exit(spark, work, arrive):
+    heard, events = queue.Queue(), work.table("events", EVENT)
+    raw, hooks = arrive(record(0, {"text": "a"})), Hooks(heard.put, on_failure=heard.put)
+    with Supervisor(spark, events, Backoff(3_600)) as supervisor:
+        for name, times, expected in (("paused", 1, "failure"), ("sound", 0, "batch")):
+            own = partial(services.relay, stage=failing_first(times), target=work.topic(name))
+            supervisor.start(name, following(work.consumer(name, raw)), own, hooks, restarts=1)
+            assert heard.get(timeout=PATIENCE).event == expected
+    logged = events.read().where("service = 'paused'").orderBy("happened_at").collect()
+    assert [row.event for row in logged] == ["start", "failure", "stop"]
+
+
 def test_counts_are_reported_per_hundred_and_stay_exact_across_restarts(spark, work, arrive):
     heard = []
 
