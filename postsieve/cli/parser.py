@@ -14,6 +14,7 @@ from postsieve.jobs.train import TRAINERS
 from postsieve.operators import forum
 from postsieve.operators.tweets import TweetSearch
 from postsieve.plans.catalog import PLANS
+from postsieve.streaming.supervision import Backoff
 
 Options = Callable[[argparse.ArgumentParser], object]
 
@@ -124,7 +125,9 @@ def _reader_group(parser: argparse.ArgumentParser) -> None:
 def _watching(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--events", help="a folder for starts, batches, idle spells and failures")
     parser.add_argument("--progress", help="a folder for each group's running count of messages")
-    parser.add_argument("--restarts", type=_positive, default=0, help="how often after failures")
+    parser.add_argument("--restarts", type=_positive, default=0, help="failures allowed in a row")
+    about = "the pause before a restart; it doubles with each failure in a row"
+    parser.add_argument("--restart-seconds", type=float, default=Backoff.first_seconds, help=about)
 
 
 def _own_code(parser: argparse.ArgumentParser) -> None:
@@ -160,7 +163,8 @@ def _pages(parser: argparse.ArgumentParser, required: bool = True) -> None:
 
 
 def _cursors(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--cursors", help="the cursor table, needed for either kind of page")
+    about = "the cursor table; pages need it, and with it each file of tweets is taken only once"
+    parser.add_argument("--cursors", help=about)
     parser.add_argument("--community", default=forum.COMMUNITY, help="the wanted subreddit")
     parser.add_argument("--page-size", type=_positive, help="take one page, not all that is unread")
 

@@ -19,7 +19,7 @@ from postsieve.operators.python_stages import FAILED_POST
 from postsieve.operators.tweets import TweetSearch
 from postsieve.operators.wordlists import log_rejected_lines
 from postsieve.sources import landing
-from postsieve.sources.catalogue import PageCatalogue
+from postsieve.sources.catalogue import FileLedger, PageCatalogue
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.database import SqlTable
 from postsieve.sources.files import Location
@@ -29,7 +29,7 @@ from postsieve.streaming.counting import MessageCounts
 from postsieve.streaming.groups import OffsetStore, ReaderGroups, Subscription, subscribed
 from postsieve.streaming.runs import Run
 from postsieve.streaming.services import Consumer
-from postsieve.streaming.supervision import EVENT, Supervisor
+from postsieve.streaming.supervision import EVENT, Backoff, Supervisor
 from postsieve.streaming.tracing import Tracer
 
 PASSWORD_VARIABLE = "POSTSIEVE_DB_PASSWORD"
@@ -89,7 +89,8 @@ class Wiring:
 
     def supervisor(self) -> Supervisor:
         folder = self.options.events
-        return Supervisor(self.spark, AppendTable(self.spark, folder, EVENT) if folder else None)
+        events = AppendTable(self.spark, folder, EVENT) if folder else None
+        return Supervisor(self.spark, events, Backoff(self.options.restart_seconds))
 
     def serve(self, topic: str, service: Callable[..., StreamingQuery], *parts: object) -> None:
         """Run ``service(consumer, *parts)`` under watch until it ends."""
@@ -145,7 +146,7 @@ class Wiring:
 
         feeds: list[Feed] = []
         if options.tweets:
-            feeds.append(TweetFeed(self._tweets(options.tweets), self.search()))
+            feeds.append(self._tweet_feed(options.tweets))
         if folders:
             cursors = CursorStore(self.spark, options.cursors)
             catalogue = PageCatalogue(self.spark, f"{options.cursors}/_catalogue")
@@ -173,6 +174,12 @@ class Wiring:
         )
         return Subscription(groups, group, topic)
 
+    def _tweet_feed(self, path: str) -> TweetFeed:
+        if not self.options.cursors:
+            return TweetFeed(self._tweets(path), self.search())
+        ledger = FileLedger(self.spark, f"{self.options.cursors}/_tweet_files")
+        return TweetFeed.from_new_files(path, ledger, self.unreadable_lines(), self.search())
+
     def _tweets(self, path: str) -> DataFrame:
         if landing.format_of(path) == landing.PARQUET:
             return Location(self.spark, path).read(schemas.TWEET, spread=True)

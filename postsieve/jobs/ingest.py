@@ -14,8 +14,9 @@ from postsieve.operators.frames import join_groups, local_rows, union_all
 from postsieve.operators.tweets import TweetSearch
 from postsieve.scratch import checkpointed, stashed
 from postsieve.sources import landing
-from postsieve.sources.catalogue import PageCatalogue, holds_unread
+from postsieve.sources.catalogue import FileLedger, PageCatalogue, holds_unread
 from postsieve.sources.cursors import CursorStore
+from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable, Sink
 from postsieve.sources.topics import Topic
 
@@ -30,12 +31,29 @@ class TweetFeed:
 
     landed: DataFrame
     search: TweetSearch = field(default_factory=TweetSearch)
+    on_ingested: Callable[[], None] | None = None
+
+    @classmethod
+    def from_new_files(
+        cls, folder: str, ledger: FileLedger, unreadable: AppendTable, search: TweetSearch
+    ) -> "TweetFeed":
+        """The tweets of the files that no earlier call took. Only those are opened, and only once.
+
+        Their ``unreadable`` lines are reported once, also if this call fails and is made again.
+        """
+        files = ledger.new_files(folder)
+        parsed = landing.read_files(files, schemas.TWEET, Location(files.sparkSession, folder))
+        landed = landing.Landed(stashed(parsed.lines))
+        landed.report_unreadable(unreadable)
+        return cls(landed.rows, search, lambda: ledger.mark_taken(files))
 
     def posts(self) -> DataFrame:
         return tweets.to_posts(self.landed.where(self.search.matches()))
 
     def mark_ingested(self) -> None:
-        """Tweets have no cursor: each search brings its own look-back."""
+        """Tweets have no cursor, as each search brings its own look-back; only files are noted."""
+        if self.on_ingested:
+            self.on_ingested()
 
 
 @dataclass(frozen=True)

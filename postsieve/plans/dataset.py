@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postsieve import schemas
-from postsieve.jobs.ingest import FAILED_PAGE, ForumFeed
+from postsieve.jobs.ingest import FAILED_PAGE, ForumFeed, TweetFeed
 from postsieve.models import training
 from postsieve.models.classifiers import LinearClassifier
 from postsieve.models.moderator import Moderator
 from postsieve.models.stages import TextCleaner
 from postsieve.operators import forum, posts, stored
 from postsieve.operators.cleaning import Cleaner
+from postsieve.operators.tweets import TweetSearch
 from postsieve.operators.wordlists import parse_abbreviations
 from postsieve.scratch import fresh_path
-from postsieve.sources.catalogue import PageCatalogue
+from postsieve.sources.catalogue import FileLedger, PageCatalogue
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.files import Location
 from postsieve.sources.landing import UNREADABLE_LINE
@@ -82,6 +83,9 @@ class Dataset:
         """Where the pages of the given kinds, or of both, have landed."""
         return {kind: self._location(f"{kind}_pages").path for kind in kinds or forum.KINDS}
 
+    def tweet_folder(self) -> str:
+        return self._location("tweets").path
+
     def pages_of_links(self) -> dict[str, DataFrame]:
         """All landed pages, with nothing but the permalink of each record."""
         locations = {kind: self._location(f"{kind}_pages") for kind in forum.KINDS}
@@ -152,6 +156,9 @@ class Workspace:
     def dead_letters(self) -> AppendTable:
         return self.table("dead_letters", schemas.DEAD_LETTER)
 
+    def unreadable_lines(self) -> AppendTable:
+        return self.table("unreadable_lines", UNREADABLE_LINE)
+
     def cursors(self, initial: DataFrame) -> CursorStore:
         """A written copy of a cursor table."""
         store = CursorStore(self.spark, self.path("cursors"))
@@ -163,11 +170,15 @@ class Workspace:
         failed = self.table("failed_pages", FAILED_PAGE)
         return ForumFeed.open(pages, self.cursors(cursors), failed_pages=failed)
 
+    def tweet_feed(self, folder: str) -> TweetFeed:
+        """The tweets of the files in a folder that no earlier call here has taken."""
+        ledger = FileLedger(self.spark, self.path("tweet_files"))
+        return TweetFeed.from_new_files(folder, ledger, self.unreadable_lines(), TweetSearch())
+
     def catalogue(self, folders: Mapping[str, str]) -> PageCatalogue:
         """The catalogue of the pages in a folder for each kind, brought up to date."""
         catalogue = PageCatalogue(self.spark, self.path("catalogue"))
-        unreadable = self.table("unreadable_lines", UNREADABLE_LINE)
-        catalogue.update(folders, self.table("failed_pages", FAILED_PAGE), unreadable)
+        catalogue.update(folders, self.table("failed_pages", FAILED_PAGE), self.unreadable_lines())
         return catalogue
 
     def offsets(self, initial: DataFrame) -> OffsetStore:

@@ -45,6 +45,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled call: publish the wanted tweets of the files that no earlier call took."""
+    work = Workspace.open(spark, "ingest-new-tweets")
+    feed = work.tweet_feed(Dataset(spark, data_dir).tweet_folder())
+    ingest.publish([feed], work.topic("raw"))
+    return feed.posts().withColumn("extras", F.to_json("extras"))
+
+
 def page_through_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all unread forum records at once, and log the pages that this stands for."""
     data, work = Dataset(spark, data_dir), Workspace.open(spark, "ingest-backlog")

@@ -3,6 +3,8 @@
 from postsieve.plans.shared_sql import FORUM, FORUM_POST, TWEET_POST, WANTED_TWEET, seconds
 
 INGEST_TWEETS = f"SELECT {TWEET_POST} FROM tweets WHERE {WANTED_TWEET}"
+# To the first call, every file is new.
+INCREMENTAL_TWEETS = INGEST_TWEETS
 
 _KEYED_POSTS = f"WITH {FORUM} SELECT {FORUM_POST}, md5(text)[:16] AS message_key FROM unread"
 INGEST_SUBMISSIONS = f"{_KEYED_POSTS} WHERE kind = 'submission'"

@@ -1,7 +1,7 @@
-"""A table of the landed files of forum pages, and of the stretch of time that each one covers.
+"""Tables of landed files: the time that each file of forum pages covers, and the tweet files taken.
 
-A scheduled call asks it which files can hold the records it wants, and opens no others. Its cost
-then depends on what is new, not on how much has landed before.
+A scheduled call asks them which files can hold the records it wants, and opens no others. Apart
+from listing names, its cost then depends on what is new, not on how much has landed before.
 """
 
 import uuid
@@ -17,9 +17,10 @@ from postsieve.functions import times
 from postsieve.operators import forum
 from postsieve.operators.frames import cached
 from postsieve.schemas import DATE, LONG, STRING
+from postsieve.scratch import stashed
 from postsieve.sources import landing
 from postsieve.sources.files import Location
-from postsieve.sources.tables import AppendTable, Sink
+from postsieve.sources.tables import KeyedTable, Sink, by_column
 from postsieve.streaming.runs import Run
 
 EXTENT = schemas.struct(records=LONG, min_created_utc=LONG, max_created_utc=LONG)
@@ -40,7 +41,10 @@ class PageCatalogue:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
-        self._files = AppendTable(spark, f"{path}/files", LANDED_FILE)
+        keys = ["kind", "file"]
+        as_entered = by_column(**{name: F.first for name in LANDED_FILE.names if name not in keys})
+        # Its snapshots spare a call one small file for each call before it.
+        self._files = KeyedTable(spark, f"{path}/files", LANDED_FILE, keys, as_entered)
 
     def update(self, folders: Mapping[str, str], failed_pages: Sink, unreadable: Sink) -> None:
         """Enter the files that have landed in each kind's folder since the last update.
@@ -99,7 +103,25 @@ class PageCatalogue:
             )
             entries = files.join(_extents(kind, pages.where(is_readable)), "file", "left")
             origin = {"kind": F.lit(kind), "format": F.lit(form)}
-            self._files.append(entries.withColumns(origin), key)
+            self._files.merge(entries.withColumns(origin), key)
+
+
+class FileLedger:
+    """The landed files that calls have taken whole, for records that have no cursor.
+
+    Files must appear whole and never change afterwards. Their names and dates may be in any order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._taken = KeyedTable(spark, path, schemas.struct(file=STRING), ["file"])
+
+    def new_files(self, folder: str) -> DataFrame:
+        """The ``file, format`` not yet taken, fixed now: later files wait for the next call."""
+        listed = landing.list_files(self._taken.spark, folder)
+        return stashed(listed.join(self._taken.read(), "file", "anti"))
+
+    def mark_taken(self, files: DataFrame) -> None:
+        self._taken.merge(files)
 
 
 def holds_unread(cursors: Mapping[str, int]) -> Column:

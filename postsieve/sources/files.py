@@ -134,15 +134,23 @@ class Location:
         parts = [self / name for name in self.children()]
         return any(not part._is_file() or part._row_groups() > 0 for part in parts)
 
+    def is_partitioned(self) -> bool:
+        """Whether subfolders are named ``column=value``, other than those of appended batches."""
+
+        def count(pattern: str) -> int:
+            return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
+
+        return not self._is_file() and count("*=*") > count(f"{BATCH_PREFIX}*")
+
     def read(self, schema: StructType, spread: bool = False) -> DataFrame:
         """Scan the Parquet data here. ``spread`` keeps all cores busy even if it has few parts."""
         reader = self.spark.read.schema(schema)
-        rows = reader.parquet(self.path, recursiveFileLookup=not self._is_partitioned())
+        rows = reader.parquet(self.path, recursiveFileLookup=not self.is_partitioned())
         return (self._spread(rows) if spread else rows).select(schema.names)
 
     def stream(self, schema: StructType, spread: bool = False) -> DataFrame:
         """Like ``read``, as a stream of the files that are here and those that arrive."""
-        rows = self._arriving("parquet", schema, recursive=not self._is_partitioned())
+        rows = self._arriving("parquet", schema, recursive=not self.is_partitioned())
         return (self._spread(rows) if spread else rows).select(schema.names)
 
     def stream_lines(self) -> DataFrame:
@@ -161,14 +169,6 @@ class Location:
         path = re.sub("([^/]+)$", r"{\1}", self.path) if self._is_file() else self.path
         return reader.load(path, form, schema)
 
-    def _is_partitioned(self) -> bool:
-        """Whether subfolders are named ``column=value``, other than those of appended batches."""
-
-        def count(pattern: str) -> int:
-            return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
-
-        return not self._is_file() and count("*=*") > count(f"{BATCH_PREFIX}*")
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Deal out a small input that few tasks would read; a large one is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism

@@ -68,8 +68,17 @@ def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return _parsed(Location(spark, path).stream_lines(), schema)
 
 
-def read_files(files: DataFrame, schema: StructType) -> Landed:
-    """Read just the listed ``file, format``. As in any scan, the driver holds their names."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file, format`` of all that has landed in and below a path; no file is opened."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.select("_metadata.file_path", F.lit(format_of(path))).toDF("file", "format")
+
+
+def read_files(files: DataFrame, schema: StructType, table: Location | None = None) -> Landed:
+    """Read just the listed ``file, format``. As in any scan, the driver holds their names.
+
+    Files of a partitioned Parquet ``table`` get the columns that their folders name.
+    """
     spark, paths = files.sparkSession, {JSON_LINES: [], PARQUET: []}
     for file, form in files.select("file", "format").distinct().collect():
         # A scan gives a file's name as a URL, and takes it as a pattern.
@@ -78,7 +87,8 @@ def read_files(files: DataFrame, schema: StructType) -> Landed:
     if paths[JSON_LINES]:
         scans.append(_parsed(spark.read.text(paths[JSON_LINES]), schema))
     if paths[PARQUET]:
-        scans.append(_located(spark.read.schema(schema).parquet(*paths[PARQUET])))
+        options = {"basePath": table.path} if table and table.is_partitioned() else {}
+        scans.append(_located(spark.read.load(paths[PARQUET], PARQUET, schema, **options)))
     return Landed(union_all(scans))
 
 

@@ -1,4 +1,4 @@
-"""Scheduled calls over a catalogue of landed files. All pages here are made up."""
+"""Scheduled calls over a catalogue of landed files. All pages and tweets here are made up."""
 
 import json
 import random
@@ -13,7 +13,7 @@ from postsieve.operators.forum import COMMENT
 from postsieve.sources.catalogue import PageCatalogue
 from postsieve.sources.cursors import CursorStore
 from postsieve.sources.landing import UNREADABLE_LINE
-from tests.builders import land, messages, page
+from tests.builders import at, frame, land, messages, page
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -91,3 +91,42 @@ def test_a_stop_before_the_cursor_moves_loses_no_record(work, tmp_path, monkeypa
         call(work, folder)
     assert call(work, folder) == [5]
     assert {message["text"] for message in messages(work.topic("raw"))} == {"kept"}
+
+
+def wanted_tweet(text: str, **fields) -> dict:
+    return {"rendered_content": text, "lang": "id", "tweet_date": at(), "fetched_at": at()} | fields
+
+
+def call_for_tweets(work, folder) -> list[str]:
+    """One scheduled call, and the texts of all that calls have published so far."""
+    ingest.publish([work.tweet_feed(str(folder))], work.topic("raw"))
+    return sorted(message["text"] for message in messages(work.topic("raw")))
+
+
+def test_each_file_of_tweets_is_opened_by_one_call(work, landed):
+    assert call_for_tweets(work, landed) == []
+    first = landed / "b [100%]*.json"
+    write(first, wanted_tweet("one"), "not json", wanted_tweet("foreign", lang="en"))
+    assert call_for_tweets(work, landed) == ["one"]
+    write(first, wanted_tweet("seen only if the file is opened again"))
+    (landed / "late").mkdir()
+    write(landed / "late" / "a.json", wanted_tweet("one"), wanted_tweet("two"))
+    assert call_for_tweets(work, landed) == call_for_tweets(work, landed) == ["one", "one", "two"]
+    assert rows_of(work.unreadable_lines().read().select("line")) == [("not json",)]
+
+
+def test_tweets_of_a_failed_call_and_those_that_land_during_one_are_kept(work, landed):
+    write(landed / "a.json", wanted_tweet("early"), "not json")
+    with pytest.raises(ZeroDivisionError):
+        ingest.ingest([work.tweet_feed(str(landed))], lambda posts: 1 / 0)
+    feed = work.tweet_feed(str(landed))
+    write(landed / "b.json", wanted_tweet("meanwhile"))
+    ingest.publish([feed], work.topic("raw"))
+    assert call_for_tweets(work, landed) == ["early", "meanwhile"]
+    assert work.unreadable_lines().read().count() == 1
+
+
+def test_tweets_keep_a_column_that_only_their_folder_names(spark, work, tmp_path):
+    tweets = frame(spark, schemas.TWEET, [wanted_tweet("own"), wanted_tweet("foreign", lang="en")])
+    tweets.write.partitionBy("lang").parquet(folder := str(tmp_path / "tweets.parquet"))
+    assert call_for_tweets(work, folder) == ["own"]

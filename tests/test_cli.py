@@ -117,6 +117,7 @@ def test_a_stage_of_ones_own_and_the_supervised_services(spark, tmp_path, postsi
     for target in ("raw", "again"):
         postsieve(f"ingest {LANDED} --target @{target}")
     assert spark.read.parquet(str(tmp_path / "dead/lines")).count() == 1
+    assert not list((tmp_path / "again").glob("batch=*"))
     watched = "--dead-letters @dead --events @events --progress @counts --checkpoint @progress"
     postsieve(f"stage --source @raw --target @loud --code {__name__}:shout {watched}/1")
     outputs = "--target @topics --table @posts"
