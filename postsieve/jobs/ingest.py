@@ -16,7 +16,6 @@ from postsieve.scratch import checkpointed, stashed
 from postsieve.sources import landing
 from postsieve.sources.catalogue import FileLedger, PageCatalogue, holds_unread
 from postsieve.sources.cursors import CursorStore
-from postsieve.sources.files import Location
 from postsieve.sources.tables import AppendTable, Sink
 from postsieve.sources.topics import Topic
 
@@ -42,8 +41,7 @@ class TweetFeed:
         Their ``unreadable`` lines are reported once, also if this call fails and is made again.
         """
         files = ledger.new_files(folder)
-        parsed = landing.read_files(files, schemas.TWEET, Location(files.sparkSession, folder))
-        landed = landing.Landed(stashed(parsed.lines))
+        landed = landing.Landed(stashed(landing.read_files(files, schemas.TWEET).lines))
         landed.report_unreadable(unreadable)
         return cls(landed.rows, search, lambda: ledger.mark_taken(files))
 

@@ -27,7 +27,7 @@ EXTENT = schemas.struct(records=LONG, min_created_utc=LONG, max_created_utc=LONG
 LANDED_FILE = schemas.struct(
     kind=STRING,
     file=STRING,
-    format=STRING,
+    folder=STRING,
     landed_day=DATE,
     pages=LONG,
     failed_pages=LONG,
@@ -56,7 +56,7 @@ class PageCatalogue:
             source = uuid.uuid5(uuid.NAMESPACE_URL, Location(self._spark, folder).uri())
             run = Run(f"{self._path}/progress/{kind}-{source}")
             pages = landing.stream_files(self._spark, folder, forum.PAGE_SCHEMAS[kind])
-            enter = partial(self._enter, kind, landing.format_of(folder), failed_pages, unreadable)
+            enter = partial(self._enter, kind, folder, failed_pages, unreadable)
             run.start(pages, enter).awaitTermination()
 
     def read(self, community: str = forum.COMMUNITY) -> DataFrame:
@@ -88,12 +88,12 @@ class PageCatalogue:
         return needed
 
     def _enter(
-        self, kind: str, form: str, failed_pages: Sink, unreadable: Sink, pages: DataFrame, key: str
+        self, kind: str, folder: str, failed: Sink, unreadable: Sink, pages: DataFrame, key: str
     ) -> None:
         is_readable = F.isnull(landing.UNREADABLE)
         is_failed = is_readable & ~forum.is_good_page().eqNullSafe(True)
         with cached(pages):
-            failed_pages.append(pages.where(is_failed).withColumn("kind", F.lit(kind)), key)
+            failed.append(pages.where(is_failed).withColumn("kind", F.lit(kind)), key)
             unreadable.append(landing.Landed(pages).unreadable, key)
             files = pages.groupBy("file").agg(
                 times.day(F.min("fetched_at")).alias("landed_day"),
@@ -102,7 +102,7 @@ class PageCatalogue:
                 F.count_if(~is_readable).alias("unreadable_pages"),
             )
             entries = files.join(_extents(kind, pages.where(is_readable)), "file", "left")
-            origin = {"kind": F.lit(kind), "format": F.lit(form)}
+            origin = {"kind": F.lit(kind), "folder": F.lit(Location(self._spark, folder).in_full)}
             self._files.merge(entries.withColumns(origin), key)
 
 
@@ -116,7 +116,7 @@ class FileLedger:
         self._taken = KeyedTable(spark, path, schemas.struct(file=STRING), ["file"])
 
     def new_files(self, folder: str) -> DataFrame:
-        """The ``file, format`` not yet taken, fixed now: later files wait for the next call."""
+        """The ``file, folder`` not yet taken, fixed now: later files wait for the next call."""
         listed = landing.list_files(self._taken.spark, folder)
         return stashed(listed.join(self._taken.read(), "file", "anti"))
 

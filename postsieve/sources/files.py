@@ -43,6 +43,11 @@ class Location:
         if not self.exists():
             self._file_system.mkdirs(self._hadoop_path)
 
+    @property
+    def in_full(self) -> str:
+        """The path with its scheme, which means the same in any working directory."""
+        return self._qualified.toString()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._qualified.getParent().toString())

@@ -1,6 +1,7 @@
 """Files that land from outside: search results as JSON lines or Parquet, word lists as text."""
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -68,28 +69,30 @@ def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return _parsed(Location(spark, path).stream_lines(), schema)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file, format`` of all that has landed in and below a path; no file is opened."""
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return listing.select("_metadata.file_path", F.lit(format_of(path))).toDF("file", "format")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, folder`` of all that has landed in and below a folder; no file is opened."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select("_metadata.file_path", F.lit(folder)).toDF("file", "folder")
 
 
-def read_files(files: DataFrame, schema: StructType, table: Location | None = None) -> Landed:
-    """Read just the listed ``file, format``. As in any scan, the driver holds their names.
+def read_files(files: DataFrame, schema: StructType) -> Landed:
+    """Read just the listed ``file, folder``. As in any scan, the driver holds their names.
 
-    Files of a partitioned Parquet ``table`` get the columns that their folders name.
+    If a folder is a partitioned Parquet table, its files get the columns that their paths name.
     """
-    spark, paths = files.sparkSession, {JSON_LINES: [], PARQUET: []}
-    for file, form in files.select("file", "format").distinct().collect():
+    spark, by_folder = files.sparkSession, defaultdict(list)
+    for file, folder in files.select("file", "folder").distinct().collect():
         # A scan gives a file's name as a URL, and takes it as a pattern.
-        paths[form].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
-    scans = [no_rows(spark, schemas.struct(schema, UNREADABLE_LINE))]
-    if paths[JSON_LINES]:
-        scans.append(_parsed(spark.read.text(paths[JSON_LINES]), schema))
-    if paths[PARQUET]:
-        options = {"basePath": table.path} if table and table.is_partitioned() else {}
-        scans.append(_located(spark.read.load(paths[PARQUET], PARQUET, schema, **options)))
-    return Landed(union_all(scans))
+        by_folder[folder].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+
+    def scan(folder: str, paths: list[str]) -> DataFrame:
+        if format_of(folder) == JSON_LINES:
+            return _parsed(spark.read.text(paths), schema)
+        options = {"basePath": folder} if Location(spark, folder).is_partitioned() else {}
+        return _located(spark.read.load(paths, PARQUET, schema, **options))
+
+    nothing = no_rows(spark, schemas.struct(schema, UNREADABLE_LINE))
+    return Landed(union_all([nothing, *(scan(*listed) for listed in by_folder.items())]))
 
 
 def _located(rows: DataFrame) -> DataFrame:

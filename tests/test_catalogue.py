@@ -80,7 +80,7 @@ def test_each_failure_is_reported_once_also_after_a_crash(spark, work, landed):
     assert_same_rows(failed.read(), [(COMMENT, 1, 503), (COMMENT, 3, 429)])
     lines = work.table("unreadable_lines", UNREADABLE_LINE).read()
     assert rows_of(lines.select("line")) == [("not json",)]
-    counts = catalogue.read().drop("kind", "file", "format", "landed_day")
+    counts = catalogue.read().drop("kind", "file", "folder", "landed_day")
     assert_same_rows(counts, [(3, 1, 1, 1, 6, 6), (1, 1, 0, 0, None, None)])
 
 
@@ -93,6 +93,12 @@ def test_a_stop_before_the_cursor_moves_loses_no_record(work, tmp_path, monkeypa
     assert {message["text"] for message in messages(work.topic("raw"))} == {"kept"}
 
 
+def test_pages_keep_a_column_that_only_their_folder_names(spark, work, tmp_path):
+    pages = frame(spark, schemas.COMMENT_PAGE, [page(1, 5), page(2, 6, status=503)])
+    pages.write.partitionBy("status").parquet(folder := str(tmp_path / "pages.parquet"))
+    assert call(work, folder) == [5]
+
+
 def wanted_tweet(text: str, **fields) -> dict:
     return {"rendered_content": text, "lang": "id", "tweet_date": at(), "fetched_at": at()} | fields
 
