@@ -28,6 +28,8 @@ from postsieve.sources.files import Location
 log = logging.getLogger(__name__)
 
 INTERCEPT = "<intercept>"
+# The subfolders of a model whose two MLlib parts were saved apart, in the order of their use.
+SEPARATE_PARTS = ("vectorizer", "classifier")
 BUCKETED_TERM = schemas.struct(schemas.FITTED_TERM, bucket=schemas.INT)
 
 
@@ -180,11 +182,17 @@ class BoostedClassifier(BinaryClassifier):
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """The classifier saved at ``path``: a table of weights, boosted trees or an MLlib pipeline."""
+    """The classifier saved at ``path``: a table of weights, boosted trees or any MLlib model.
+
+    The last may be saved whole, or as the two ``SEPARATE_PARTS``.
+    """
     folder = Location(spark, path)
-    if "stages" in folder.children():
+    names = set(folder.children())
+    if "metadata" in names:
         return PipelineClassifier.load(spark, path)
-    if "trees" not in folder.children():
+    if names.issuperset(SEPARATE_PARTS):
+        return PipelineClassifier.load(spark, *((folder / part).path for part in SEPARATE_PARTS))
+    if "trees" not in names:
         return LinearClassifier.load(folder.read(schemas.MODEL_TERM))
     terms = (folder / "vocabulary").read(BUCKETED_TERM)
     trees = GBTClassificationModel.load((folder / "trees").path)

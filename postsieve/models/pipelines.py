@@ -6,6 +6,8 @@ from decimal import Decimal, InvalidOperation
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ class PipelineClassifier:
     prediction, else those of the ``StringIndexer`` of its label, else the predictions themselves;
     they must be whole numbers or booleans. If the pipeline starts with a ``TextCleaner``, that
     becomes its ``cleaner``. The other stages get cleaned text, under whatever name they ask for.
+    The outcome of a search for settings stands for its best model, as the whole or as a stage.
     """
 
-    def __init__(self, model: PipelineModel):
+    def __init__(self, model: Transformer):
         self.model, stages = model, list(_flattened(model))
         deciding = [place for place, it in enumerate(stages) if _columns(it, "predictionCol")]
         if not deciding:
@@ -41,9 +44,13 @@ class PipelineClassifier:
         self._input = _input_column(self._stages)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PipelineClassifier":
-        """Loading imports the Python classes that the model names, so trust its source."""
-        return cls(PipelineModel.read().session(spark).load(path))
+    def load(cls, spark: SparkSession, *paths: str) -> "PipelineClassifier":
+        """One saved model, or several that each feed the next, as a vectorizer does a classifier.
+
+        Loading imports the Python classes that a model names, so trust its source.
+        """
+        parts = [DefaultParamsReader.loadParamsInstance(path, spark) for path in paths]
+        return cls(parts[0] if len(parts) == 1 else PipelineModel(parts))
 
     def save(self, path: str) -> None:
         self.model.save(path)
@@ -58,6 +65,9 @@ class PipelineClassifier:
         text = F.coalesce(column, F.lit("")).alias(self._input)
         staged = rows.select(F.struct("*").alias("_row"), text)
         for stage in self._stages:
+            # A classifier that was fitted apart may know the vectors under another name.
+            for name in _columns(stage, "featuresCol") - set(staged.columns):
+                staged = staged.withColumnRenamed(staged.columns[-1], name)
             staged = stage.transform(staged)
         (prediction,) = _columns(self._predictor, "predictionCol")
         given = map(vector_to_array, map(F.col, _columns(self._predictor, "probabilityCol")))
@@ -78,6 +88,8 @@ def _flattened(stage: Transformer) -> Iterator[Transformer]:
     if isinstance(stage, PipelineModel):
         for inner in stage.stages:
             yield from _flattened(inner)
+    elif isinstance(stage, CrossValidatorModel | TrainValidationSplitModel):
+        yield from _flattened(stage.bestModel)
     else:
         yield stage
 

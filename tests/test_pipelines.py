@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import Pipeline, classification, feature
+from pyspark.ml import Pipeline, classification, evaluation, feature, tuning
 from pyspark.sql import functions as F
 
 from postsieve import schemas
@@ -84,6 +84,35 @@ def test_a_family_without_probabilities_still_gives_verdicts(spark):
     assert_same_rows(predicted, [("bodoh", 1, None), ("baik", 0, None)])
 
 
+def predicted_labels(spark, path: str) -> list[int]:
+    texts = frame(spark, "preprocessed_text string", zip(["bodoh", "baik", "jelek"]))
+    return [row.predicted_label for row in load_classifier(spark, path).predict(texts).collect()]
+
+
+def test_a_vectorizer_and_a_classifier_may_be_fitted_and_saved_apart(spark, work):
+    posts = labelled(spark).withColumn("label", F.abs("label"))
+    vectorizer = foreign_pipeline().fit(posts).stages[1]
+    examples = vectorizer.transform(posts).withColumnRenamed("features", "counts")
+    vectorizer.save(work.path("model/vectorizer"))
+    classifier = classification.NaiveBayes(featuresCol="counts").fit(examples)
+    classifier.save(work.path("model/classifier"))
+    own = {row.text: int(row.prediction) for row in classifier.transform(examples).collect()}
+    assert predicted_labels(spark, work.path("model")) == [own["Bodoh"], 0, 1]
+    assert own["Bodoh"] > 1
+
+
+def test_the_outcome_of_a_search_is_served_by_its_best_model(spark, work):
+    tree = classification.DecisionTreeClassifier(labelCol="index")
+    search = tuning.TrainValidationSplit(
+        estimator=foreign_pipeline(tree),
+        estimatorParamMaps=[{tree.maxDepth: 0}, {tree.maxDepth: 3}],
+        evaluator=evaluation.MulticlassClassificationEvaluator(labelCol="index"),
+        seed=1,
+    )
+    search.fit(labelled(spark).coalesce(1)).save(work.path("model"))
+    assert predicted_labels(spark, work.path("model")) == [7, 0, -1]
+
+
 def test_pipelines_that_name_no_class_by_number_are_refused(spark):
     named = labelled(spark).withColumn("label", F.lit("rude"))
     with pytest.raises(ValueError, match="no stage that predicts"):
